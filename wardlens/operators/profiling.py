@@ -1,0 +1,43 @@
+"""Column profiles: how complete and how varied each column of a table is."""
+
+from __future__ import annotations
+
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, NumericType, StringType, StructField
+
+from wardlens.functions.arithmetic import count_distinct_with_null
+from wardlens.stats.counts import CATEGORICAL, CONTINUOUS, DICHOTOMOUS, MIN_CONTINUOUS_VALUES
+
+
+def profile_columns(rows: DataFrame, identifiers: Collection[str] = ()) -> DataFrame:
+    """One row per column with ``n_rows``, ``n_missing``, the exact ``n_distinct`` and its ``kind``.
+
+    ``kind`` is the type of summary that suits the column; dates, times and ``identifiers`` have none.
+    All columns are profiled in a single scan.
+    """
+    profiles = [
+        F.struct(
+            F.lit(field.name).alias("column_name"),
+            F.count("*").alias("n_rows"),
+            (F.count("*") - F.count(field.name)).alias("n_missing"),
+            count_distinct_with_null(field.name).alias("n_distinct"),
+            (F.lit(None) if field.name in identifiers else _kind(field)).cast("string").alias("kind"),
+        )
+        for field in rows.schema
+    ]
+    return rows.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+
+
+def _kind(field: StructField) -> Column:
+    if isinstance(field.dataType, BooleanType):
+        return F.lit(DICHOTOMOUS)
+    if isinstance(field.dataType, StringType):
+        return F.lit(CATEGORICAL)
+    if not isinstance(field.dataType, NumericType):
+        return F.lit(None)
+    values = F.count_distinct(field.name)
+    is_flag = (values == 2) & (F.min(field.name) == 0) & (F.max(field.name) == 1)
+    return F.when(is_flag, DICHOTOMOUS).when(values < MIN_CONTINUOUS_VALUES, CATEGORICAL).otherwise(CONTINUOUS)

@@ -1,0 +1,176 @@
+"""Results in which a late row can undo earlier ones, which a streaming aggregate cannot express.
+
+Each tracker takes a micro-batch, reads back only the saved rows that it can affect, works them out
+again and saves the difference. Tables are written in an order that makes a repeated batch harmless,
+wherever the first attempt stopped.
+"""
+
+from __future__ import annotations
+
+from abc import ABC, abstractmethod
+from datetime import timedelta
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
+
+from wardlens.amendments import merge
+from wardlens.functions.dates import elapsed, week_start
+from wardlens.operators.intervals import explode_days, merge_intervals
+from wardlens.operators.ordered import join_as_of
+from wardlens.prescribing.treatment import PATIENT_DRUG, identified
+from wardlens.settings import INPATIENT_MODE
+from wardlens.sources.schemas import AMENDMENTS, ORDER_MODE, SCHEMAS
+from wardlens.sources.scratch import materialize, scratch_scope
+from wardlens.sources.store import TableStore, quarantine_of
+from wardlens.sources.validation import REASON
+from wardlens.streaming.tables import SEED_BATCH, BatchTable, KeyedTable
+
+MAX_DOSE_GAP = timedelta(hours=48)
+REVIEW_AFTER = timedelta(hours=72)
+MAX_WAIT = timedelta(hours=24)
+
+
+class Tracker(ABC):
+    """Keeps saved tables current from the micro-batches of a stream."""
+
+    @abstractmethod
+    def take_in(self, rows: DataFrame, batch: int) -> None:
+        """Apply one micro-batch."""
+
+    def follow(self, stream: DataFrame) -> DataStreamWriter:
+        def write(rows: DataFrame, batch: int) -> None:
+            with scratch_scope(rows.sparkSession):
+                self.take_in(rows, batch)
+
+        return stream.writeStream.foreachBatch(write)
+
+
+class CourseTracker(Tracker):
+    """Groups each patient's doses of a drug into courses. A late dose may extend a course or join two."""
+
+    SCHEMA = (
+        "project_id long, drug_code string, first_dose timestamp_ntz, last_dose timestamp_ntz, "
+        "doses long, needs_review boolean"
+    )
+
+    def __init__(
+        self, store: TableStore, name: str, max_gap: timedelta = MAX_DOSE_GAP, review_after: timedelta = REVIEW_AFTER
+    ) -> None:
+        self.courses = KeyedTable(store, name, StructType.fromDDL(self.SCHEMA), [*PATIENT_DRUG, "first_dose"])
+        self.max_gap, self.review_after = max_gap, review_after
+
+    def take_in(self, rows: DataFrame, batch: int) -> None:
+        if self.courses.has(batch):
+            return
+        given = F.col("start_datetime")
+        doses = materialize(
+            identified(rows).select(
+                *PATIENT_DRUG, given.alias("first_dose"), given.alias("last_dose"), F.lit(1).alias("doses")
+            )
+        )
+        known = materialize(self.courses.read(doses.select(PATIENT_DRUG).distinct()).drop("needs_review"))
+        merged = materialize(
+            merge_intervals(known.unionByName(doses), PATIENT_DRUG, "first_dose", "last_dose", {"doses": F.sum}, self.max_gap)
+        )
+        needs_review = F.col("last_dose") >= F.col("first_dose") + F.lit(self.review_after)
+        superseded = known.join(merged, self.courses.keys, "left_anti")
+        self.courses.upsert(merged.withColumn("needs_review", needs_review), batch, removed=superseded)
+
+
+class FirstDoseTracker(Tracker):
+    """Finds the first dose that follows each inpatient order, whichever of the two arrives first."""
+
+    SCHEMA = "project_id long, drug_code string, order_start timestamp_ntz, first_dose timestamp_ntz, wait_minutes double"
+    HISTORY_SCHEMA = "project_id long, drug_code string, dose_time timestamp_ntz"
+
+    def __init__(self, store: TableStore, name: str, max_wait: timedelta = MAX_WAIT) -> None:
+        self.waits = KeyedTable(store, name, StructType.fromDDL(self.SCHEMA), [*PATIENT_DRUG, "order_start"])
+        self.doses_seen = BatchTable(store, f"{name}_doses_seen", StructType.fromDDL(self.HISTORY_SCHEMA))
+        self.max_wait = max_wait
+
+    @staticmethod
+    def events(orders: DataFrame, doses: DataFrame) -> DataFrame:
+        """Both feeds as one, so that a single checkpoint records how far each has been read."""
+        inpatient = identified(orders).where(F.col(ORDER_MODE) == INPATIENT_MODE)
+        return inpatient.select(*PATIENT_DRUG, F.col("start_datetime").alias("order_start")).unionByName(
+            identified(doses).select(*PATIENT_DRUG, F.col("start_datetime").alias("dose_time")),
+            allowMissingColumns=True,
+        )
+
+    def take_in(self, rows: DataFrame, batch: int) -> None:
+        events = materialize(rows.distinct())
+        new_orders, new_doses = (events.select(*PATIENT_DRUG, time).dropna() for time in ("order_start", "dose_time"))
+        if not self.waits.has(batch):
+            self.waits.upsert(self._waits(new_orders, new_doses), batch)
+        self.doses_seen.append(new_doses, batch)
+
+    def _waits(self, new_orders: DataFrame, new_doses: DataFrame) -> DataFrame:
+        limit = F.lit(self.max_wait)
+        order_dates = self._dates(new_doses, F.col("dose_time") - limit, F.col("dose_time"))
+        waiting = self._on(self.waits.read(new_doses.select(PATIENT_DRUG).distinct()), "order_start", order_dates)
+        orders = new_orders.unionByName(waiting.select(new_orders.columns)).distinct()
+
+        dose_dates = self._dates(orders, F.col("order_start"), F.col("order_start") + limit)
+        doses = new_doses.unionByName(self._on(self.doses_seen.read(), "dose_time", dose_dates))
+        first_dose = F.when(F.col("dose_time") <= F.col("order_start") + limit, F.col("dose_time"))
+        return join_as_of(orders, doses, PATIENT_DRUG, "order_start", "dose_time", forward=True).withColumns(
+            {"first_dose": first_dose, "wait_minutes": elapsed("order_start", first_dose, "minute")}
+        )
+
+    @staticmethod
+    def _dates(events: DataFrame, since, until) -> DataFrame:
+        return explode_days(events, F.to_date(since), F.to_date(until)).select(*PATIENT_DRUG, "date").distinct()
+
+    @staticmethod
+    def _on(events: DataFrame, time: str, dates: DataFrame) -> DataFrame:
+        return events.withColumn("date", F.to_date(time)).join(dates, dates.columns, "left_semi").drop("date")
+
+
+class AmendedActivityTracker(Tracker):
+    """Counts stays per week of admission while amendments move, reclassify and withdraw them."""
+
+    def __init__(self, store: TableStore, name: str, admissions: DataFrame) -> None:
+        base = merge.base_versions(admissions)
+        self.stays = KeyedTable(store, f"{name}_stays", base.schema, [merge.STAY_KEY])
+        self.stays.upsert(base, SEED_BATCH)
+        weeks = self._summed(self._contributions(self.stays.read(), 1))
+        self.weeks = KeyedTable(store, name, weeks.schema, ["week_start"])
+        self.weeks.upsert(weeks, SEED_BATCH)
+        self.invalid = BatchTable(store, quarantine_of(name), StructType([*SCHEMAS[AMENDMENTS]]).add(REASON, "string"))
+
+    def take_in(self, rows: DataFrame, batch: int) -> None:
+        if self.stays.has(batch):
+            return
+        self.invalid.append(merge.invalid_amendments(rows), batch)
+        changes = materialize(merge.amended_versions(rows))
+        old = materialize(self.stays.read(changes.select(merge.STAY_KEY)))
+        new = materialize(merge.latest_versions(old.unionByName(changes)))
+
+        corrections = self._contributions(old, -1).unionByName(self._contributions(new, 1))
+        weeks = materialize(self._summed(self.weeks.read().unionByName(corrections)))
+        is_empty = F.col("admissions") == 0
+        self.weeks.upsert(weeks.where(~is_empty), batch, removed=weeks.where(is_empty))
+        # Last, because the corrections above can only be worked out from the stays as they were.
+        self.stays.upsert(new, batch)
+
+    @staticmethod
+    def _contributions(versions: DataFrame, weight: int) -> DataFrame:
+        nights = F.datediff(F.to_date("end_datetime"), F.to_date("start_datetime"))
+        counts_as = {
+            "admissions": F.lit(True),
+            "day_cases": nights == 0,
+            "inpatients": nights > 0,
+            "reversed": nights < 0,
+            "still_open": nights.isNull(),
+        }
+        return merge.remaining_stays(versions).select(
+            week_start("start_datetime").alias("week_start"),
+            *(F.when(applies, weight).otherwise(0).alias(name) for name, applies in counts_as.items()),
+        )
+
+    @staticmethod
+    def _summed(contributions: DataFrame) -> DataFrame:
+        counts = contributions.drop("week_start").columns
+        return contributions.groupBy("week_start").agg(*(F.sum(name).alias(name) for name in counts))
