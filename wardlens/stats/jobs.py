@@ -32,7 +32,8 @@ def summary_continuous(spark: SparkSession, data_dir: str, settings: StudySettin
     keys = ["stratum", "variable"]
     values = measures.unpivot(["stratum", "start_datetime"], None, "variable", "value")
     summary = compare_values(count_by_period(values, [*keys, "value"], _starts_later(settings)), keys)
-    return one_row_per_period(summary, settings.period_labels).select(*keys, "period", "n", "n_missing", *QUARTILES)
+    observed = one_row_per_period(summary, settings.period_labels).where(F.col("n_total") > 0)
+    return observed.select(*keys, "period", "n", "n_missing", *QUARTILES)
 
 
 def summary_categorical(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT_SETTINGS) -> DataFrame:
