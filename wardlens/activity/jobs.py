@@ -35,7 +35,7 @@ def continuous_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_census(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT_SETTINGS) -> DataFrame:
     """Count the stays present, arriving and leaving in every hour, per directorate, for bed planning."""
-    return beds.hourly_census(Study(spark, data_dir, settings).stays)
+    return beds.hourly_census(Study(spark, data_dir, settings).detailed_stays)
 
 
 def episode_bed_days(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT_SETTINGS) -> DataFrame:

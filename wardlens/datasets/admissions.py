@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlens.functions.dates import elapsed, month_start, week_start, weekday_name
+from wardlens.functions.dates import month_start, week_start, weekday_name
 from wardlens.operators.categories import lump_top_n
 from wardlens.operators.intervals import closed_at_latest, explode_days
 from wardlens.operators.joins import join_null_safe
@@ -19,6 +21,14 @@ SPECIALTY = ["tfc_code", "tfc_name", "directorate"]
 # Entries that agree on these columns describe the same stay.
 SAME_STAY = ["project_id", "start_date", "original_end_date", "tfc_name"]
 
+# What is needed to place a stay in time and to link events to it.
+CORE_COLUMNS = (
+    "adms_id project_id encounter_key start_datetime end_datetime start_date original_end_date "
+    "hosp_days_adms patient_class tfc_name"
+).split()
+
+ADMISSION_DETAILS = ["patient_class_booked", "admission_type", "admission_source", "principal_problem"]
+
 STAY_COLUMNS = (
     "adms_id project_id encounter_key start_datetime end_datetime start_date original_end_date "
     "hosp_days_adms patient_class patient_class_booked admission_type admission_source principal_problem "
@@ -33,13 +43,8 @@ SPINE_COLUMNS = (
 
 def recorded_stays(admissions: DataFrame) -> DataFrame:
     """Accepted admissions with the dates as recorded. ``adms_id`` is the position in the extract."""
-    return accepted(admissions).withColumns(
-        {
-            "adms_id": F.col("src_row"),
-            "start_date": F.to_date("start_datetime"),
-            "original_end_date": F.to_date("end_datetime"),
-        }
-    )
+    renamed = accepted(admissions).withColumnsRenamed({"src_row": "adms_id", "patient_class": "patient_class_booked"})
+    return renamed.withColumns({"start_date": F.to_date("start_datetime"), "original_end_date": F.to_date("end_datetime")})
 
 
 def calendar_features(settings: StudySettings) -> dict[str, Column]:
@@ -57,19 +62,20 @@ def calendar_features(settings: StudySettings) -> dict[str, Column]:
     }
 
 
+def close_open_stays(stays: DataFrame) -> DataFrame:
+    """End the stays that are still open at the latest recorded discharge."""
+    return stays.withColumn("end_datetime", closed_at_latest(stays, "end_datetime", "end_datetime"))
+
+
 def classify_stays(stays: DataFrame) -> DataFrame:
-    """Close open stays at the latest recorded discharge, and class each stay by the dates it touches.
+    """Add the number of dates that each stay touches, and the ``patient_class`` that follows from it.
 
     The booked class says what was planned. What counts here is whether the patient stayed past
     midnight. A stay that ends on a date before it starts gets no class.
     """
-    days = F.col("hosp_days_adms")
-    return (
-        stays.withColumn("end_datetime", closed_at_latest(stays, "end_datetime", "end_datetime"))
-        .withColumn("hosp_days_adms", F.datediff(F.to_date("end_datetime"), "start_date") + 1)
-        .withColumnRenamed("patient_class", "patient_class_booked")
-        .withColumn("patient_class", F.when(days == 1, DAY_CASE).when(days > 1, INPATIENT))
-    )
+    days = F.datediff(F.to_date("end_datetime"), "start_date") + 1
+    patient_class = F.when(days == 1, DAY_CASE).when(days > 1, INPATIENT)
+    return stays.withColumns({"hosp_days_adms": days, "patient_class": patient_class})
 
 
 def with_admitting_specialty(stays: DataFrame, episodes: DataFrame) -> DataFrame:
@@ -87,30 +93,31 @@ def screen_repeats(admissions: DataFrame, episodes: DataFrame, settings: StudySe
     trusted. Deciding on counts lets any number of copies collapse before the first shuffle, and the
     window that follows sees one row per end date and specialty.
     """
-    stays = with_admitting_specialty(classify_stays(recorded_stays(admissions)), episodes)
-    is_short = elapsed("start_datetime", "end_datetime", "minute") < settings.short_stay_minutes
+    stays = with_admitting_specialty(close_open_stays(recorded_stays(admissions)), episodes)
+    is_short = F.col("end_datetime") < F.col("start_datetime") + F.lit(timedelta(minutes=settings.short_stay_minutes))
     entries_that_day = F.sum("entries").over(Window.partitionBy("project_id", "start_date"))
-    return (
+    screened = (
         stays.withColumn("is_short", F.coalesce(is_short, F.lit(False)))
         .groupBy(*SAME_STAY)
         .agg(
             F.count("*").alias("entries"),
             F.count_if("is_short").alias("short_entries"),
-            *(F.min_by(name, "is_short").alias(name) for name in STAY_COLUMNS if name not in SAME_STAY),
+            *(F.min_by(name, "is_short").alias(name) for name in stays.columns if name not in SAME_STAY),
         )
         .withColumn("short_repeats", F.when(entries_that_day > 1, F.col("short_entries")).otherwise(0))
-        .select(*STAY_COLUMNS, "short_repeats", (F.col("entries") - F.col("short_repeats")).alias("remaining"))
     )
-
-
-def surviving_stays(screened: DataFrame) -> DataFrame:
-    """The stays that :func:`screen_repeats` lets through."""
-    return screened.where(F.col("remaining") == 1).select(STAY_COLUMNS)
+    remaining = F.col("entries") - F.col("short_repeats")
+    return classify_stays(screened).select(*STAY_COLUMNS, "short_repeats", remaining.alias("remaining"))
 
 
 def clean_stays(admissions: DataFrame, episodes: DataFrame, settings: StudySettings) -> DataFrame:
     """Closed, classified stays with their specialty, without false starts and duplicated entries."""
-    return surviving_stays(screen_repeats(admissions, episodes, settings))
+    return screen_repeats(admissions, episodes, settings).where(F.col("remaining") == 1).select(STAY_COLUMNS)
+
+
+def with_admission_details(stays: DataFrame, admissions: DataFrame) -> DataFrame:
+    """Fetch the text columns of each stay's admission record, which are too wide to carry through linkage."""
+    return stays.join(recorded_stays(admissions).select("adms_id", *ADMISSION_DETAILS), "adms_id", "left")
 
 
 def with_number_of_stays(stays: DataFrame, admissions: DataFrame) -> DataFrame:

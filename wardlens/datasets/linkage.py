@@ -6,14 +6,15 @@ key turns a range join into an equality join and spreads a frequent patient over
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlens.datasets.admissions import hospital_days
+from wardlens.datasets.admissions import hospital_days, with_admission_details
 from wardlens.functions.arithmetic import rate, sum_if_complete
 from wardlens.functions.dates import age_in_years, elapsed, on_or_after
 from wardlens.operators.categories import lump_rare
-from wardlens.operators.joins import matched, unmatched
+from wardlens.operators.joins import matched, never_broadcast, unmatched
+from wardlens.operators.skew import salt_hot_keys
 from wardlens.settings import StudySettings
 from wardlens.sources.schemas import DRUG_CLASSES, THERAPEUTIC_CLASS
 from wardlens.sources.scratch import materialize
@@ -34,6 +35,11 @@ FACT_COLUMNS = (
 ).split()
 
 
+def salted(events: DataFrame) -> DataFrame:
+    """Events ready to be joined row by row, however many of them one patient has on one date."""
+    return salt_hot_keys(events, PATIENT_DAY)
+
+
 def with_demographics(stays: DataFrame, demographics: DataFrame) -> DataFrame:
     """Add ``sex`` and ``age_years`` at admission; null for an unknown patient."""
     return (
@@ -85,12 +91,19 @@ def with_activity(stays: DataFrame, orders_per_stay: DataFrame, surgery_per_stay
     )
 
 
-def admission_facts(stays: DataFrame, settings: StudySettings) -> DataFrame:
-    """One analysis row per stay: its activity, its length, and its type and source with rare ones pooled."""
+def admission_routes(stays: DataFrame, admissions: DataFrame, settings: StudySettings) -> DataFrame:
+    """Why and how each stay began. Types and sources that are rare among these stays are pooled."""
+    routes = with_admission_details(stays.select("adms_id"), admissions)
     for name in ("admission_type", "admission_source"):
-        stays = lump_rare(stays.withColumn(f"{name}_orig", F.col(name)), name, settings.min_level_rows)
+        routes = lump_rare(routes.withColumn(f"{name}_orig", F.col(name)), name, settings.min_level_rows)
+    return routes
+
+
+def admission_facts(stays: DataFrame, routes: DataFrame) -> DataFrame:
+    """One analysis row per stay, with its activity, its length and how it began."""
     return (
-        stays.withColumns({"los_days": elapsed(*STAY_SPAN, "day"), "los_minutes": elapsed(*STAY_SPAN, "minute")})
+        stays.join(routes, "adms_id")
+        .withColumns({"los_days": elapsed(*STAY_SPAN, "day"), "los_minutes": elapsed(*STAY_SPAN, "minute")})
         .withColumn("drugs_per_los", rate("total_drugs_ordered", "los_days"))
         .select(FACT_COLUMNS)
     )
@@ -100,7 +113,7 @@ def admission_theatre(days: DataFrame, operations: DataFrame) -> DataFrame:
     """Each operation with every stay of its patient that is in progress on its date, at any hour."""
     stay_days = days.select("adms_id", *PATIENT_DAY, "patient_class", "tfc_name")
     details = [name for name in operations.columns if name not in PATIENT_DAY]
-    return matched(stay_days, operations, PATIENT_DAY).select(*stay_days.columns, *details)
+    return matched(stay_days, salted(operations), PATIENT_DAY).select(*stay_days.columns, *details)
 
 
 def admission_day_orders(stays: DataFrame, orders: DataFrame) -> DataFrame:
@@ -112,15 +125,19 @@ def admission_day_orders(stays: DataFrame, orders: DataFrame) -> DataFrame:
     days = hospital_days(materialize(flagged.select(*stay_columns, *about_the_stay, "start_date", "last_date")))
     orders = orders.withColumnsRenamed({"start_date": "date", "start_datetime": "start_datetime_meds"})
     return (
-        matched(days, orders, PATIENT_DAY)
+        matched(days, salted(orders), PATIENT_DAY)
         .unionByName(unmatched(days, orders, PATIENT_DAY), allowMissingColumns=True)
         .select(*DAY_COLUMNS, *about_the_order, *about_the_stay)
     )
 
 
+def _within_stay(moment: Column) -> Column:
+    return moment.between(F.col("start_datetime_adms"), F.col("end_datetime_adms"))
+
+
 def doses_in_stay(days: DataFrame, doses: DataFrame) -> DataFrame:
     """Each dose with every stay of its patient whose admission and discharge times contain it."""
-    return matched(days, doses, PATIENT_DAY).where(F.col(DOSE_TIME).between(*map(F.col, STAY_SPAN)))
+    return matched(days, doses, PATIENT_DAY).where(_within_stay(F.col(DOSE_TIME)))
 
 
 def doses_and_empty_days(days: DataFrame, doses: DataFrame) -> DataFrame:
@@ -131,15 +148,30 @@ def doses_and_empty_days(days: DataFrame, doses: DataFrame) -> DataFrame:
     return doses_in_stay(days, doses).unionByName(unmatched(days, doses, PATIENT_DAY), allowMissingColumns=True)
 
 
+def _flagged_empty_days(days: DataFrame, doses: DataFrame, last_discharge: Column) -> DataFrame:
+    """The days without any dose, with ``adm_no_drugs`` if no other day of the stay has one within it.
+
+    A stay of several days is open-ended on at least one side of each of them, once doses after the last
+    discharge on record are ignored. So it holds some dose of a day exactly if it holds the first or last.
+    """
+    in_reach = F.when(F.col(DOSE_TIME) <= last_discharge, F.col(DOSE_TIME))
+    daily = doses.groupBy(*PATIENT_DAY).agg(F.array(F.min(in_reach), F.max(in_reach)).alias("extremes"))
+    first, last = (_within_stay(F.col("extremes")[index]) for index in (0, 1))
+    return (
+        never_broadcast(days)
+        .join(daily, PATIENT_DAY, "left")
+        .withColumn("adm_no_drugs", F.count_if(first | last).over(Window.partitionBy("adms_id")) == 0)
+        .where(F.col("extremes").isNull())
+    )
+
+
 def admission_administrations(stays: DataFrame, doses: DataFrame, demographics: DataFrame) -> DataFrame:
     """:func:`doses_and_empty_days` with sex and age, and ``adm_no_drugs`` on stays without any dose."""
     days = hospital_days(with_demographics(stays, demographics))
-    has_drugs = F.lit(False).alias("adm_no_drugs")
-    dosed_stays = doses_in_stay(hospital_days(stays), doses).select("adms_id", has_drugs).distinct()
-    empty_days = unmatched(days, doses, PATIENT_DAY).join(dosed_stays, "adms_id", "left")
+    empty_days = _flagged_empty_days(days, doses, stays.agg(F.max("end_datetime_adms")).scalar())
     return (
         doses_in_stay(days, doses)
-        .select("*", has_drugs)
-        .unionByName(empty_days.fillna({"adm_no_drugs": True}), allowMissingColumns=True)
+        .withColumn("adm_no_drugs", F.lit(False))
+        .unionByName(empty_days, allowMissingColumns=True)
         .select(*DAY_COLUMNS, DOSE_TIME, "drug_code", "drug_name", *DRUG_CLASSES, "adm_no_drugs", *PATIENT_COLUMNS)
     )

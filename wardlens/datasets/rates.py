@@ -11,12 +11,15 @@ from wardlens.operators.categories import lump_rare
 from wardlens.operators.joins import join_null_safe
 from wardlens.operators.reshape import columns_for_levels, pivot_indicators, pivot_wide
 from wardlens.operators.series import repeat_per_level
-from wardlens.settings import StudySettings
+from wardlens.settings import OTHER_LEVEL, StudySettings
 from wardlens.sources.schemas import PHARMACEUTICAL_CLASS, THERAPEUTIC_CLASS
 from wardlens.sources.scratch import materialize
 
 CLASS_DAY = ["date", "patient_class"]
 
+# Linked doses are already partitioned by patient and date, so grouping on these needs no shuffle.
+STAY_DAY = ["project_id", "date", "adms_id"]
+
 # Column prefixes of the wide tables, by the level of the drug classification.
 CLASS_PREFIXES = {THERAPEUTIC_CLASS: "dtc", PHARMACEUTICAL_CLASS: "dpc"}
 
@@ -83,11 +86,6 @@ def _class_rates(counts: DataFrame, patient_days: DataFrame, per: int, settings:
     )
 
 
-def _days_of_therapy(exposures: DataFrame) -> DataFrame:
-    stays_exposed = F.count_distinct("adms_id").alias("days_of_therapy")
-    return materialize(exposures.groupBy(*CLASS_DAY, "drug_class").agg(stays_exposed))
-
-
 def therapeutic_class_rate(dose_rows: DataFrame, patient_days: DataFrame, settings: StudySettings) -> DataFrame:
     """Daily administrations of each therapeutic class per 100 patient-days."""
     counts = _count_by_therapeutic_class(dose_rows, CLASS_DAY, settings)
@@ -100,14 +98,19 @@ def therapeutic_class_dot(dose_rows: DataFrame, patient_days: DataFrame, setting
 
     A day of therapy is one stay receiving the class on one date, however many doses that took.
     """
-    exposures = _count_by_therapeutic_class(dose_rows, ["adms_id", *CLASS_DAY], settings)
-    return _class_rates(_days_of_therapy(exposures), patient_days, THERAPY_DAYS_PER, settings)
+    exposures = _count_by_therapeutic_class(dose_rows, [*STAY_DAY, "patient_class"], settings)
+    # Only the pooled class can have several rows for one stay and date, so only it is made distinct.
+    is_pooled = F.col("drug_class") == OTHER_LEVEL
+    stays_exposed = F.count_if(~is_pooled) + F.count_distinct(F.when(is_pooled, F.col("adms_id")))
+    counts = materialize(exposures.groupBy(*CLASS_DAY, "drug_class").agg(stays_exposed.alias("days_of_therapy")))
+    return _class_rates(counts, patient_days, THERAPY_DAYS_PER, settings)
 
 
 def pharmaceutical_class_dot(dose_rows: DataFrame, patient_days: DataFrame, settings: StudySettings) -> DataFrame:
     """Daily days of therapy per 1000 patient-days for every pharmaceutical class; null is a class."""
-    exposures = dose_rows.withColumnRenamed(PHARMACEUTICAL_CLASS, "drug_class")
-    return _class_rates(_days_of_therapy(exposures), patient_days, THERAPY_DAYS_PER, settings)
+    exposures = dose_rows.select(*STAY_DAY, "patient_class", F.col(PHARMACEUTICAL_CLASS).alias("drug_class")).distinct()
+    counts = materialize(exposures.groupBy(*CLASS_DAY, "drug_class").agg(F.count("*").alias("days_of_therapy")))
+    return _class_rates(counts, patient_days, THERAPY_DAYS_PER, settings)
 
 
 def wide_rates(rates: DataFrame, level: str) -> DataFrame:
@@ -118,5 +121,5 @@ def wide_rates(rates: DataFrame, level: str) -> DataFrame:
 
 def class_indicator_matrix(dose_rows: DataFrame, settings: StudySettings) -> DataFrame:
     """One row per hospital day, with a 0/1 column for each therapeutic class."""
-    exposures = _count_by_therapeutic_class(dose_rows, ["adms_id", "date"], settings)
+    exposures = _count_by_therapeutic_class(dose_rows, STAY_DAY, settings)
     return pivot_indicators(exposures, ["adms_id", "date"], "drug_class", CLASS_PREFIXES[THERAPEUTIC_CLASS])

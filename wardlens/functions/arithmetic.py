@@ -29,8 +29,3 @@ def sum_or_zero(value: ColumnOrName) -> Column:
 def sum_if_complete(value: ColumnOrName) -> Column:
     """Aggregate: the sum, or null as soon as one of the values is unknown."""
     return F.when(F.count(value) == F.count("*"), F.sum(value))
-
-
-def count_distinct_with_null(value: ColumnOrName) -> Column:
-    """Aggregate: the exact number of distinct values, with null counting as one of them."""
-    return F.count_distinct(value) + (F.count(value) < F.count("*")).cast("long")

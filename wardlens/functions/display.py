@@ -1,4 +1,4 @@
-"""Numbers as they are printed in a report."""
+"""Numbers and dates as they are printed in a report."""
 
 from __future__ import annotations
 
@@ -23,6 +23,16 @@ def plain_number(number: ColumnOrName) -> Column:
     return F.regexp_replace(_six_decimals(number).cast("string"), r"\.?0{1,6}$", "")
 
 
+def as_percent(fraction: ColumnOrName, decimals: int = 0) -> Column:
+    """A fraction as a percentage: ``37%``."""
+    return F.concat(with_thousands(as_column(fraction) * 100, decimals), F.lit("%"))
+
+
+def long_date(day: ColumnOrName) -> Column:
+    """A date in English words: ``05 September 2020``."""
+    return F.date_format(day, "dd MMMM yyyy")
+
+
 def median_cell(median: ColumnOrName, p25: ColumnOrName, p75: ColumnOrName) -> Column:
     """``1,204.5 (998.0, 1,310.3)``; null without a median."""
     middle, low, high = (with_thousands(value, 1) for value in (median, p25, p75))

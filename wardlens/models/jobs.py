@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardlens.datasets.admissions import with_admission_details
 from wardlens.models import dose_change, drug_names, drug_profiles, matching, stay_length, trends, weighting
 from wardlens.plans.study import Study
 from wardlens.settings import DEFAULT_SETTINGS, StudySettings
@@ -81,7 +82,8 @@ def stay_length_survival(spark: SparkSession, data_dir: str, settings: StudySett
 def long_stay_risk(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT_SETTINGS) -> DataFrame:
     """Learn from the stays before the cut-off which admissions exceed a week, and score the later ones."""
     study = Study(spark, data_dir, settings)
-    return stay_length.long_stay_risk(study.stays, study.extracts.demographics, settings)
+    stays, demographics = study.prepare("stays", "demographics")
+    return stay_length.long_stay_risk(with_admission_details(stays, study.extracts.admissions), demographics, settings)
 
 
 def drug_class_from_name(spark: SparkSession, data_dir: str) -> DataFrame:

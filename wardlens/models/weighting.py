@@ -9,11 +9,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.functions.columns import nested_constant
 from wardlens.models.features import age_band, fetch_summary
 from wardlens.models.logistic import fit_logistic
 from wardlens.operators.joins import join_null_safe
-from wardlens.sources.scratch import materialize
+from wardlens.operators.reshape import constant_table
 from wardlens.stats.counts import count_by_period
 
 RAKING_VARIABLES = ["patient_class", "age_band", "tfc_name"]
@@ -35,8 +34,7 @@ def rake(rows: DataFrame, variables: Sequence[str], is_later: str) -> DataFrame:
     cells["weight"] = _proportional_fit(codes, cells["n_before"].to_numpy(float), cells["n_after"].to_numpy(float))
 
     layout = counts.select(*variables, F.lit(1.0).alias("weight")).schema
-    weights = nested_constant(cells[layout.names].to_dict("records"), f"array<{layout.simpleString()}>")
-    weights = rows.sparkSession.range(1, numPartitions=1).select(F.inline(weights))
+    weights = constant_table(rows.sparkSession, layout.toDDL(), cells[layout.names].itertuples(index=False))
     return join_null_safe(rows.where(~F.col(is_later)), F.broadcast(weights), variables)
 
 

@@ -12,6 +12,7 @@ from wardlens.functions.columns import ColumnOrName, as_column
 from wardlens.functions.dates import midnight
 from wardlens.operators.joins import matched
 from wardlens.operators.ordered import OrderedGroups, preceding_max, running_max
+from wardlens.sources.scratch import materialize
 
 # The resolution of Spark's timestamps.
 INSTANT = timedelta(microseconds=1)
@@ -93,7 +94,7 @@ def merge_intervals(
     combined = [F.max(end).alias(end), *(combine(name).alias(name) for name, combine in totals.items())]
     begins_anew = F.col("_reach").isNull() | (F.col(start) > F.col("_reach") + F.lit(max_gap))
     return (
-        OrderedGroups.split(rows.groupBy(*keys, start).agg(*combined), keys, [start])
+        OrderedGroups.split(materialize(rows.groupBy(*keys, start).agg(*combined)), keys, [start])
         .scan(_reach=preceding_max(end))
         .scan(_merged_start=running_max(F.when(begins_anew, F.col(start))))
         .rows.groupBy(*keys, F.col("_merged_start").alias(start))

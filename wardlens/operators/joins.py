@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlens.operators.skew import SALT, with_matching_salts
 from wardlens.sources.scratch import materialize
 
 
@@ -41,8 +42,18 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
 
 
 def matched(days: DataFrame, events: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row for each day and event that agree on the keys."""
-    return never_broadcast(days).join(events, list(keys))
+    """One row for each day and event that agree on the keys. The events may be salted on those keys."""
+    days, keys = with_matching_salts(days, events, keys)
+    return never_broadcast(days).join(events, keys).drop(SALT)
+
+
+def locate_events(events: DataFrame, days: DataFrame, keys: Sequence[str], within: Column) -> DataFrame:
+    """Each event, which may be salted, with the days of its key that satisfy ``within``, or else with nulls."""
+    days, keys = with_matching_salts(days, events, keys)
+    renamed = {key: f"_day_{key}" for key in keys}
+    matches = [F.col(key) == F.col(other) for key, other in renamed.items()]
+    located = events.join(never_broadcast(days.withColumnsRenamed(renamed)), [*matches, within], "left")
+    return located.drop(SALT, *renamed.values())
 
 
 def unmatched(days: DataFrame, events: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,9 +1,9 @@
 """Order-dependent calculations on groups of any size.
 
 A window function sends each group through one task, which fails when one patient, drug or consultant
-holds a third of a table. :class:`OrderedGroups` instead cuts the sorted table into ranges of similar
-size, runs the window inside each range, and corrects the groups that straddle a cut with the totals of
-their other ranges. Row numbering, forward fill and as-of joins are built on it.
+holds a third of a table. :class:`OrderedGroups` finds such groups, cuts their sorted rows into ranges of
+similar size, runs the window inside each range, and corrects it with the totals of the group's other
+ranges. Row numbering, forward fill, as-of joins and exact quantiles are built on it.
 """
 
 from __future__ import annotations
@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.columns import ColumnOrName, as_column
 from wardlens.operators.joins import join_null_safe
+from wardlens.operators.skew import HotKeys
 from wardlens.sources.scratch import materialize
 
 _RANGE = "_range"
+_UNCUT = -1
 _PREVIOUS_ROW = -1
 
 
@@ -67,6 +69,11 @@ def group_sum(value: ColumnOrName) -> Scan:
     return Scan(as_column(value), F.sum, F.coalesce, Window.unboundedFollowing)
 
 
+def _numbered_ranges(ranged: DataFrame) -> DataFrame:
+    """Label the rows of each range. Spark picks the cuts from a sample, so the labels are written down."""
+    return materialize(ranged.withColumn(_RANGE, F.spark_partition_id()))
+
+
 @dataclass(frozen=True)
 class OrderedGroups:
     """Rows grouped by ``keys`` and sorted by ``order``, ready for running aggregates.
@@ -81,9 +88,15 @@ class OrderedGroups:
 
     @classmethod
     def split(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> OrderedGroups:
-        """For groups of any size. The cuts come from a sample, so they are fixed by writing them out."""
-        ranged = rows.repartitionByRange(*keys, *order).withColumn(_RANGE, F.spark_partition_id())
-        return cls(materialize(ranged), keys, order)
+        """For groups of any size. ``rows`` are read more than once, so they should be a stored table."""
+        if not keys:
+            return cls(_numbered_ranges(rows.repartitionByRange(*order)), keys, order)
+        hot = HotKeys.find(rows, keys)
+        if hot is None:
+            return cls.bounded(rows, keys, order)
+        whole_groups = rows.where(~hot.is_hot()).withColumn(_RANGE, F.lit(_UNCUT))
+        cut_groups = _numbered_ranges(rows.where(hot.is_hot()).repartitionByRange(hot.total_tasks, *keys, *order))
+        return cls(whole_groups.unionByName(cut_groups), keys, order)
 
     @classmethod
     def bounded(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> OrderedGroups:
@@ -110,9 +123,8 @@ class OrderedGroups:
         return replace(self, frame=joined.withColumns(merged).drop("_carried"))
 
     def _carried(self, scans: dict[str, Scan]) -> DataFrame:
-        totals = self.frame.groupBy(_RANGE, *self.keys).agg(
-            *(scan.aggregate(scan.value).alias(name) for name, scan in scans.items())
-        )
+        pieces = self.frame.where(F.col(_RANGE) != _UNCUT).groupBy(_RANGE, *self.keys)
+        totals = pieces.agg(*(scan.aggregate(scan.value).alias(name) for name, scan in scans.items()))
         group = Window.partitionBy(*self.keys)
         carried = [scan.across(group.orderBy(_RANGE), F.col(name)).alias(name) for name, scan in scans.items()]
         return (
@@ -176,5 +188,6 @@ def join_as_of(
     )
     order = [F.desc("_time") if forward else F.asc("_time"), F.asc("_asks") if inclusive else F.desc("_asks")]
     nearest = running_min("_partner") if forward else running_max("_partner")
-    timeline = OrderedGroups.split(asking.unionByName(offered, allowMissingColumns=True), keys, order)
-    return timeline.scan(_partner=nearest).rows.where("_asks").select(*left.columns, "_partner.*")
+    timeline = materialize(asking.unionByName(offered, allowMissingColumns=True))
+    answered = OrderedGroups.split(timeline, keys, order).scan(_partner=nearest).rows
+    return answered.where("_asks").select(*left.columns, "_partner.*")

@@ -2,42 +2,75 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, NumericType, StringType, StructField
+from pyspark.sql.types import BooleanType, DataType, NumericType, StringType, StructField
 
-from wardlens.functions.arithmetic import count_distinct_with_null
+from wardlens.operators.reshape import constant_table
 from wardlens.stats.counts import CATEGORICAL, CONTINUOUS, DICHOTOMOUS, MIN_CONTINUOUS_VALUES
 
 
-def profile_columns(rows: DataFrame, identifiers: Collection[str] = ()) -> DataFrame:
-    """One row per column with ``n_rows``, ``n_missing``, the exact ``n_distinct`` and its ``kind``.
+def profile_tables(tables: Mapping[str, DataFrame], identifiers: Collection[str] = ()) -> DataFrame:
+    """One row per table and column with ``n_rows``, ``n_missing``, the exact ``n_distinct`` and ``kind``.
 
-    ``kind`` is the type of summary that suits the column; dates, times and ``identifiers`` have none.
-    All columns are profiled in a single scan.
+    Null counts as one distinct value. ``kind`` is the type of summary that suits the column; dates, times
+    and ``identifiers`` have none. Each table is scanned once. Its cells are stacked into one column per
+    data type, so values are counted as they are, without being turned into text.
     """
-    profiles = [
-        F.struct(
-            F.lit(field.name).alias("column_name"),
-            F.count("*").alias("n_rows"),
-            (F.count("*") - F.count(field.name)).alias("n_missing"),
-            count_distinct_with_null(field.name).alias("n_distinct"),
-            (F.lit(None) if field.name in identifiers else _kind(field)).cast("string").alias("kind"),
+    columns = [(table, field) for table, rows in tables.items() for field in rows.schema]
+    types = dict.fromkeys(field.dataType for _, field in columns)
+    slots = {kind: f"value_{index}" for index, kind in enumerate(types)}
+
+    def cell(position: int, field: StructField) -> Column:
+        values = {slot: F.col(field.name) if kind == field.dataType else F.lit(None).cast(kind) for kind, slot in slots.items()}
+        return F.struct(F.lit(position).alias("position"), *(value.alias(slot) for slot, value in values.items()))
+
+    def cells_of(table: str) -> DataFrame:
+        own = [cell(position, field) for position, (owner, field) in enumerate(columns) if owner == table]
+        return tables[table].select(F.inline(F.array(*own)))
+
+    is_missing = reduce(and_, (F.col(slot).isNull() for slot in slots.values()))
+    is_zero_or_one = F.coalesce(
+        *(F.col(slot).isin(0, 1) for kind, slot in slots.items() if isinstance(kind, NumericType)), F.lit(False)
+    )
+    counts = (
+        reduce(DataFrame.unionByName, map(cells_of, tables))
+        .groupBy("position", *slots.values())
+        .agg(F.count("*").alias("n"))
+        .groupBy("position")
+        .agg(
+            F.sum("n").alias("n_rows"),
+            F.sum(F.when(is_missing, F.col("n"))).alias("n_missing"),
+            F.count("*").alias("n_distinct"),
+            F.count_if(~is_missing).alias("values"),
+            F.count_if(is_zero_or_one).alias("flag_values"),
         )
-        for field in rows.schema
-    ]
-    return rows.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
-
-
-def _kind(field: StructField) -> Column:
-    if isinstance(field.dataType, BooleanType):
-        return F.lit(DICHOTOMOUS)
-    if isinstance(field.dataType, StringType):
-        return F.lit(CATEGORICAL)
-    if not isinstance(field.dataType, NumericType):
-        return F.lit(None)
-    values = F.count_distinct(field.name)
-    is_flag = (values == 2) & (F.min(field.name) == 0) & (F.max(field.name) == 1)
-    return F.when(is_flag, DICHOTOMOUS).when(values < MIN_CONTINUOUS_VALUES, CATEGORICAL).otherwise(CONTINUOUS)
+    )
+    listed = constant_table(
+        counts.sparkSession,
+        "position int, table_name string, column_name string, kind string",
+        [
+            (position, table, field.name, None if field.name in identifiers else _kind_by_type(field.dataType))
+            for position, (table, field) in enumerate(columns)
+        ],
+    )
+    is_number = F.col("kind") == CONTINUOUS
+    kind = (
+        F.when(is_number & (F.col("values") == 2) & (F.col("flag_values") == 2), DICHOTOMOUS)
+        .when(is_number & (F.col("values") < MIN_CONTINUOUS_VALUES), CATEGORICAL)
+        .otherwise(F.col("kind"))
+    )
+    return (
+        listed.join(counts, "position", "left")
+        .fillna(0)
+        .select("table_name", "column_name", "n_rows", "n_missing", "n_distinct", kind.alias("kind"))
+    )
+
+
+def _kind_by_type(data_type: DataType) -> str | None:
+    kinds = {BooleanType: DICHOTOMOUS, StringType: CATEGORICAL, NumericType: CONTINUOUS}
+    return next((kind for family, kind in kinds.items() if isinstance(data_type, family)), None)

@@ -2,14 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from wardlens.functions.columns import nested_constant
 from wardlens.functions.text import MISSING_MARK, sentence_case, snake_case
 
 
+def constant_table(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
+    """A small table of numbers and text. Unlike ``createDataFrame``, reading it starts no Python workers."""
+    layout = StructType.fromDDL(schema)
+    records = nested_constant([dict(zip(layout.names, row)) for row in rows], f"array<{layout.simpleString()}>")
+    return spark.range(1, numPartitions=1).select(F.inline(records))
+
+
 def for_each(rows: DataFrame, **values: Sequence) -> DataFrame:
     """Repeat every row for each combination of a few fixed values, given per new column."""
     for name, choices in values.items():

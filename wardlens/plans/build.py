@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.datasets.rates import wide_rates
-from wardlens.operators.profiling import profile_columns
+from wardlens.operators.profiling import profile_tables
 from wardlens.plans.study import Study
 from wardlens.session import run_together
 from wardlens.settings import DEFAULT_SETTINGS, INPATIENT_MODE, OUTPATIENT_MODE, StudySettings
@@ -21,6 +21,8 @@ from wardlens.sources.validation import rejected
 
 Plan = Callable[[Study], DataFrame]
 
+INPUTS = (*schemas.STUDY_EXTRACTS, schemas.HOLIDAYS)
+
 # The datasets of one stage depend only on those of earlier stages.
 STAGES = (
     ("clean_administrations", "clean_orders", "clean_admissions", "clean_theatre", "eligible_orders"),
@@ -62,7 +64,7 @@ COMPANIONS: dict[str, dict[str, Plan]] = {
     "clean_admissions": _quarantined(schemas.ADMISSIONS, schemas.EPISODES),
     "clean_theatre": {
         **_quarantined(schemas.THEATRE),
-        "theatre_profile": lambda study: profile_columns(study.extracts.theatre, schemas.IDENTIFIERS),
+        "theatre_profile": lambda study: profile_tables({schemas.THEATRE: study.extracts.theatre}, schemas.IDENTIFIERS),
     },
     "clean_administrations": _quarantined(schemas.DOSES),
     "admission_theatre": {"daily_operations": attrgetter("daily_operations")},
@@ -74,7 +76,7 @@ COMPANIONS: dict[str, dict[str, Plan]] = {
 
 def input_stamp(study: Study) -> str:
     """Identify the input files and settings of a study. Equal stamps mean equal datasets."""
-    files = study.extracts.fingerprint([*schemas.STUDY_EXTRACTS, schemas.HOLIDAYS])
+    files = study.extracts.fingerprint(INPUTS)
     return hashlib.sha256(f"{files} {study.settings!r}".encode()).hexdigest()
 
 
@@ -106,7 +108,7 @@ def build_study_datasets(
     same files and settings is kept, so a stopped build carries on where it left off.
     """
     study = Study(spark, data_dir, settings)
-    study.extracts.check(schemas.STUDY_EXTRACTS)
+    study.extracts.check(INPUTS)
     store, stamp = TableStore(spark, output_dir), input_stamp(study)
     for stage in STAGES:
         run_together(spark, lambda dataset: publish(study, store, dataset, stamp), stage)

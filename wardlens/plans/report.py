@@ -39,7 +39,7 @@ def reuse_finished_build(study: Study, store: TableStore) -> None:
 def report_rows(study: Study) -> DataFrame:
     """The four comparison tables as one tidy result. What they share is worked out once, up front."""
     spark = study.extracts.spark
-    run_together(spark, lambda name: getattr(study, name), ["days", "doses"])
+    study.prepare("stays_with_activity", "stay_doses")
     study.use_saved("stays_with_activity", materialize(study.stays_with_activity))
     tables = run_together(spark, lambda name: materialize(getattr(study, name)), REPORT_TABLES)
     return comparisons.combine_tables(tables, study.settings)

@@ -3,17 +3,30 @@
 from __future__ import annotations
 
 from functools import cached_property
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.datasets import admissions, linkage, medication, rates, theatre
 from wardlens.reports import cohort, comparisons, weekly
+from wardlens.session import run_together
 from wardlens.settings import DEFAULT_SETTINGS, StudySettings
 from wardlens.sources.extracts import Extracts
+from wardlens.sources.schemas import ADMISSIONS, EPISODES
 from wardlens.sources.scratch import materialize
 
 
+class planned_once(cached_property):
+    """A cached property that threads wait for instead of each computing it."""
+
+    def __get__(self, study, owner=None):
+        if study is None:
+            return self
+        with vars(study).setdefault(f"_{self.attrname}_lock", Lock()):
+            return super().__get__(study, owner)
+
+
 class Study:
     """Every dataset of one study. Each is planned on first use and then shared by all that need it.
 
@@ -25,102 +38,118 @@ class Study:
         self.extracts = Extracts(spark, data_dir)
         self.settings = settings
 
+    def prepare(self, *datasets: str) -> list[DataFrame]:
+        """Get several datasets at once. The intermediate tables that they need are built side by side."""
+        return run_together(self.extracts.spark, lambda name: getattr(self, name), datasets)
+
     def use_saved(self, dataset: str, rows: DataFrame) -> None:
         """Let everything planned from now on read a saved copy of a dataset."""
         setattr(self, dataset, rows)
         if dataset == "clean_admissions":
-            self.stays = rows.select(admissions.STAY_COLUMNS)
+            self.stays = rows.select(admissions.CORE_COLUMNS)
+            self.patient_day_spine = admissions.patient_day_spine(rows)
         elif dataset == "admission_administrations":
             self.doses_and_empty_days = rows
             self.stay_doses = rows.where(F.col(linkage.DOSE_TIME).isNotNull())
 
     # Cleaned extracts
 
-    @cached_property
+    @planned_once
     def clean_orders(self) -> DataFrame:
         return medication.clean_orders(self.extracts.orders, self.extracts.holidays, self.settings.drugs)
 
-    @cached_property
+    @planned_once
     def eligible_orders(self) -> DataFrame:
         return medication.eligible_orders(self.extracts.orders, self.settings.drugs)
 
-    @cached_property
+    @planned_once
     def clean_administrations(self) -> DataFrame:
         return medication.clean_administrations(self.extracts.doses, self.extracts.orders, self.settings.drugs)
 
-    @cached_property
+    @planned_once
     def doses(self) -> DataFrame:
-        return medication.medication_doses(self.clean_administrations, self.settings.drugs)
+        return linkage.salted(medication.medication_doses(self.clean_administrations, self.settings.drugs))
 
-    @cached_property
+    @planned_once
     def clean_theatre(self) -> DataFrame:
         return theatre.clean_theatre(self.extracts.theatre, self.extracts.holidays)
 
-    @cached_property
+    @planned_once
     def operations(self) -> DataFrame:
         return theatre.operations(self.extracts.theatre)
 
-    @cached_property
+    @planned_once
+    def demographics(self) -> DataFrame:
+        return self.extracts.demographics
+
+    @planned_once
+    def detailed_stays(self) -> DataFrame:
+        self.extracts.check([ADMISSIONS, EPISODES])
+        return admissions.clean_stays(self.extracts.admissions, self.extracts.episodes, self.settings)
+
+    @planned_once
     def clean_admissions(self) -> DataFrame:
-        stays = admissions.clean_stays(self.extracts.admissions, self.extracts.episodes, self.settings)
-        counted = admissions.with_number_of_stays(stays, self.extracts.admissions)
+        counted = admissions.with_number_of_stays(self.detailed_stays, self.extracts.admissions)
         return counted.withColumns(admissions.calendar_features(self.settings))
 
     # Stays and their days
 
-    @cached_property
+    @planned_once
     def stays(self) -> DataFrame:
-        return materialize(admissions.clean_stays(self.extracts.admissions, self.extracts.episodes, self.settings))
+        return materialize(self.detailed_stays.select(admissions.CORE_COLUMNS))
 
-    @cached_property
+    @planned_once
     def patient_day_spine(self) -> DataFrame:
-        return admissions.patient_day_spine(self.stays)
+        return admissions.patient_day_spine(materialize(self.detailed_stays))
 
-    @cached_property
+    @planned_once
     def linkable_stays(self) -> DataFrame:
         return admissions.linkable_stays(self.stays, self.settings)
 
-    @cached_property
+    @planned_once
     def days(self) -> DataFrame:
         return admissions.hospital_days(self.linkable_stays)
 
-    @cached_property
+    @planned_once
     def paediatric_stays(self) -> DataFrame:
-        return linkage.paediatric_stays(self.linkable_stays, self.extracts.demographics, self.settings)
+        return linkage.paediatric_stays(*self.prepare("linkable_stays", "demographics"), self.settings)
 
     # Events linked to stays
 
-    @cached_property
+    @planned_once
     def stays_with_activity(self) -> DataFrame:
+        stays, orders, operations = self.prepare("paediatric_stays", "eligible_orders", "operations")
         return linkage.with_activity(
-            self.paediatric_stays,
-            linkage.order_totals(self.days, self.eligible_orders),
-            linkage.surgery_totals(self.days, self.operations),
+            stays, linkage.order_totals(self.days, orders), linkage.surgery_totals(self.days, operations)
         )
 
-    @cached_property
+    @planned_once
+    def admission_routes(self) -> DataFrame:
+        return linkage.admission_routes(self.paediatric_stays, self.extracts.admissions, self.settings)
+
+    @planned_once
     def admission_facts(self) -> DataFrame:
-        return linkage.admission_facts(self.stays_with_activity, self.settings)
+        return linkage.admission_facts(*self.prepare("stays_with_activity", "admission_routes"))
 
-    @cached_property
+    @planned_once
     def admission_theatre(self) -> DataFrame:
-        return linkage.admission_theatre(self.days, self.operations)
+        return linkage.admission_theatre(*self.prepare("days", "operations"))
 
-    @cached_property
+    @planned_once
     def admission_day_orders(self) -> DataFrame:
         return linkage.admission_day_orders(self.stays_with_activity, self.eligible_orders)
 
-    @cached_property
+    @planned_once
     def admission_administrations(self) -> DataFrame:
-        return linkage.admission_administrations(self.linkable_stays, self.doses, self.extracts.demographics)
+        return linkage.admission_administrations(*self.prepare("linkable_stays", "doses", "demographics"))
 
-    @cached_property
+    @planned_once
     def stay_doses(self) -> DataFrame:
-        return linkage.doses_in_stay(self.days, self.doses)
+        return linkage.doses_in_stay(*self.prepare("days", "doses"))
 
-    @cached_property
+    @planned_once
     def doses_and_empty_days(self) -> DataFrame:
-        return linkage.doses_and_empty_days(self.days, self.doses)
+        return linkage.doses_and_empty_days(*self.prepare("days", "doses"))
 
     # Daily rates
 
@@ -129,76 +158,75 @@ class Study:
         """The rows that the daily rates count."""
         return self.doses_and_empty_days if self.settings.count_empty_days else self.stay_doses
 
-    @cached_property
+    @planned_once
     def patient_days(self) -> DataFrame:
-        return materialize(rates.daily_patient_days(self.days))
+        return rates.daily_patient_days(self.days)
 
-    @cached_property
+    @planned_once
     def occupancy_by_specialty(self) -> DataFrame:
         return rates.occupancy_by_specialty(self.days, self.settings)
 
-    @cached_property
+    @planned_once
     def daily_operations(self) -> DataFrame:
         return rates.daily_operations(self.admission_theatre)
 
-    @cached_property
+    @planned_once
     def daily_administration_rate(self) -> DataFrame:
         return rates.daily_administration_rate(self.dose_rows, self.patient_days)
 
-    @cached_property
+    @planned_once
     def therapeutic_class_rate(self) -> DataFrame:
         return rates.therapeutic_class_rate(self.dose_rows, self.patient_days, self.settings)
 
-    @cached_property
+    @planned_once
     def therapeutic_class_dot(self) -> DataFrame:
         return rates.therapeutic_class_dot(self.dose_rows, self.patient_days, self.settings)
 
-    @cached_property
+    @planned_once
     def pharmaceutical_class_dot(self) -> DataFrame:
         return rates.pharmaceutical_class_dot(self.dose_rows, self.patient_days, self.settings)
 
     # The cohort
 
-    @cached_property
+    @planned_once
     def cohort(self) -> DataFrame:
         return cohort.select_cohort(self.paediatric_stays, self.settings)
 
-    @cached_property
+    @planned_once
     def cohort_with_activity(self) -> DataFrame:
         return cohort.select_cohort(self.stays_with_activity, self.settings)
 
-    @cached_property
+    @planned_once
     def study_cohort(self) -> DataFrame:
         return cohort.study_cohort(self.admission_facts, self.settings)
 
-    @cached_property
+    @planned_once
     def case_mix_measures(self) -> DataFrame:
         return cohort.case_mix_measures(self.study_cohort, self.settings)
 
-    @cached_property
+    @planned_once
     def weekly_day_case_activity(self) -> DataFrame:
         return weekly.weekly_day_case_activity(self.cohort_with_activity, self.settings)
 
-    @cached_property
+    @planned_once
     def weekly_inpatient_activity(self) -> DataFrame:
-        return weekly.weekly_inpatient_activity(self.cohort_with_activity, self.stay_doses, self.settings)
+        return weekly.weekly_inpatient_activity(*self.prepare("cohort_with_activity", "stay_doses"), self.settings)
 
     # Comparison tables
 
-    @cached_property
+    @planned_once
     def weekly_activity_comparison(self) -> DataFrame:
-        return comparisons.weekly_activity_comparison(
-            self.weekly_day_case_activity, self.weekly_inpatient_activity, self.settings
-        )
+        weeks = self.prepare("weekly_day_case_activity", "weekly_inpatient_activity")
+        return comparisons.weekly_activity_comparison(*weeks, self.settings)
 
-    @cached_property
+    @planned_once
     def case_mix_comparison(self) -> DataFrame:
         return comparisons.case_mix_comparison(self.case_mix_measures, self.settings)
 
-    @cached_property
+    @planned_once
     def specialty_bed_day_comparison(self) -> DataFrame:
         return comparisons.specialty_bed_day_comparison(self.cohort, self.settings)
 
-    @cached_property
+    @planned_once
     def therapeutic_class_comparison(self) -> DataFrame:
         return comparisons.therapeutic_class_comparison(self.therapeutic_class_rate, self.settings)

@@ -35,7 +35,7 @@ def antimicrobial_use_by_specialty(
 ) -> DataFrame:
     """Monthly antimicrobial exposure per 1000 patient-days for each specialty and patient class."""
     study = Study(spark, data_dir, settings)
-    return usage.antimicrobial_use(study.days, study.stay_doses, settings.drugs)
+    return usage.antimicrobial_use(*study.prepare("days", "stay_doses"), settings.drugs)
 
 
 def dose_to_order_match(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,11 +9,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.datasets.admissions import occupies_a_bed
-from wardlens.datasets.linkage import DOSE_TIME, PATIENT_DAY, with_demographics
+from wardlens.datasets.linkage import DOSE_TIME, PATIENT_DAY, salted, with_demographics
 from wardlens.functions.arithmetic import rate
 from wardlens.functions.dates import elapsed
 from wardlens.operators.intervals import daily_coverage, overlapping_intervals
-from wardlens.operators.joins import join_null_safe, never_broadcast
+from wardlens.operators.joins import join_null_safe, locate_events
 from wardlens.operators.reshape import combinations
 from wardlens.reports.cohort import admitted_in_window
 from wardlens.settings import StudySettings
@@ -82,12 +82,10 @@ def event_linkage_audit(events: Mapping[str, DataFrame], stays: DataFrame) -> Da
             accepted(rows).select(F.lit(source).alias("source"), "project_id", F.col("start_datetime").alias("at"))
             for source, rows in events.items()
         ),
-    ).withColumn("date", F.to_date("at"))
+    )
+    moments = salted(moments.withColumn("date", F.to_date("at")))
     stretches = daily_coverage(stays, ["project_id"], "start_datetime", "end_datetime", max_depth=2)
-    in_stretch = [F.col(f"event.{key}") == F.col(f"stretch.{key}") for key in PATIENT_DAY] + [
-        F.col("at") >= F.col("since"),
-        F.col("at") < F.col("until"),
-    ]
+    in_stretch = (F.col("at") >= F.col("since")) & (F.col("at") < F.col("until"))
     outcome = (
         F.when(F.col("depth") == 2, "several_stays")
         .when(F.col("depth") == 1, "one_stay")
@@ -96,9 +94,8 @@ def event_linkage_audit(events: Mapping[str, DataFrame], stays: DataFrame) -> Da
         .otherwise("no_stay")
     )
     counts = (
-        moments.alias("event")
-        .join(never_broadcast(stretches).alias("stretch"), in_stretch, "left")
-        .groupBy("source", "event.project_id", "depth")
+        locate_events(moments, stretches, PATIENT_DAY, in_stretch)
+        .groupBy("source", "project_id", "depth")
         .agg(F.count("*").alias("n_events"))
         .join(stays.select("project_id", F.lit(True).alias("has_stay")).distinct(), "project_id", "left")
         .groupBy("source", outcome.alias("outcome"))

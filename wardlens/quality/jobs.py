@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.datasets.admissions import screen_repeats
 from wardlens.datasets.medication import drug_classifications
 from wardlens.operators.ordered import forward_fill, number_rows
-from wardlens.operators.profiling import profile_columns
+from wardlens.operators.profiling import profile_tables
 from wardlens.plans.study import Study
 from wardlens.quality import audits
 from wardlens.settings import DEFAULT_SETTINGS, StudySettings
@@ -22,11 +20,7 @@ def profile_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing and distinct values in every column of the six extracts, and the summary that suits it."""
     extracts = Extracts(spark, data_dir)
     extracts.check(STUDY_EXTRACTS)
-    profiles = (
-        profile_columns(extracts.table(name), IDENTIFIERS).select(F.lit(name).alias("table_name"), "*")
-        for name in STUDY_EXTRACTS
-    )
-    return reduce(DataFrame.unionByName, profiles)
+    return profile_tables({name: extracts.table(name) for name in STUDY_EXTRACTS}, IDENTIFIERS)
 
 
 def forward_fill_specialty(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +62,7 @@ def dose_count_reconciliation(
 ) -> DataFrame:
     """Compare, per stay, the two sources of dose counts that the study uses."""
     study = Study(spark, data_dir, settings)
-    return audits.dose_count_reconciliation(study.stays_with_activity, study.stay_doses)
+    return audits.dose_count_reconciliation(*study.prepare("stays_with_activity", "stay_doses"))
 
 
 def overlapping_stays(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT_SETTINGS) -> DataFrame:

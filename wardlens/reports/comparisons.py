@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 from wardlens.datasets.admissions import hospital_days
 from wardlens.functions.arithmetic import relative_change
 from wardlens.functions.dates import on_or_after, week_start
-from wardlens.functions.display import count_cell, median_cell
+from wardlens.functions.display import as_percent, count_cell, long_date, median_cell, with_thousands
 from wardlens.operators.categories import display_order, lump_rare
+from wardlens.operators.reshape import combinations
 from wardlens.operators.series import repeat_per_level
 from wardlens.settings import DAY_CASE, INPATIENT, StudySettings
 from wardlens.sources.scratch import materialize
 from wardlens.stats.comparison import compare_periods, compare_series
-from wardlens.stats.counts import CONTINUOUS
+from wardlens.stats.counts import CONTINUOUS, PERIODS
 
 SERIES = ["patient_class", "variable"]
 
@@ -30,11 +31,16 @@ TABLE_COLUMNS = "patient_class variable level period kind n pct p25 median p75 t
 
 
 def weekly_activity_comparison(day_cases: DataFrame, inpatients: DataFrame, settings: StudySettings) -> DataFrame:
-    """Compare every weekly measure of both patient classes; each week is one observation."""
+    """Compare every weekly measure of both patient classes; each week is one observation.
+
+    A class without any week still gets its rows, so that the table always has the same shape.
+    """
 
     def observations(weeks: DataFrame, patient_class: str) -> DataFrame:
-        long_form = weeks.drop("period").unpivot("week_start", None, "variable", "value")
-        return long_form.withColumn("patient_class", F.lit(patient_class))
+        measures = weeks.drop("week_start", "period").columns
+        undated = combinations(weeks.sparkSession, variable=measures)
+        long_form = weeks.unpivot("week_start", measures, "variable", "value")
+        return long_form.unionByName(undated, allowMissingColumns=True).withColumn("patient_class", F.lit(patient_class))
 
     weeks = observations(day_cases, DAY_CASE).unionByName(observations(inpatients, INPATIENT))
     return compare_series(weeks, SERIES, "value", on_or_after("week_start", settings.cutoff), settings.period_labels)
@@ -119,3 +125,15 @@ def side_by_side(report: DataFrame, settings: StudySettings) -> DataFrame:
     )
     down_the_page = Window.partitionBy("report_table").orderBy(*display_order("variable"), *display_order("level"))
     return lines.select(*line, F.row_number().over(down_the_page).alias("position"), *lines.columns[len(line) :])
+
+
+def key_figures(totals: DataFrame, changes: DataFrame) -> DataFrame:
+    """The cohort totals and headline changes as the ``text`` that a written account would quote."""
+    counts = totals.drop("patient_class", "last_admission_date").columns
+    printed = {"last_admission_date": long_date("last_admission_date"), **{name: with_thousands(name) for name in counts}}
+    change = F.col("relative_change")
+    direction = F.when(change < 0, "down ").when(change >= 0, "up ")
+    medians = (with_thousands(f"median_{period}", 1) for period in PERIODS)
+    statement = F.concat(direction, as_percent("change_size"), F.format_string(", from %s to %s", *medians))
+    headlines = changes.select("patient_class", F.col("variable").alias("figure"), statement.alias("text"))
+    return totals.withColumns(printed).unpivot("patient_class", None, "figure", "text").unionByName(headlines)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardlens.plans.study import Study
 from wardlens.reports import cohort, comparisons, rolling, weekly
 from wardlens.settings import DEFAULT_SETTINGS, StudySettings
+from wardlens.sources.scratch import materialize
 from wardlens.sources.store import TableStore
 
 _SERIES_COLUMNS = "patient_class variable period n n_missing p25 median p75 statistic p_value".split()
@@ -106,5 +107,14 @@ def therapeutic_class_comparison(
 
 def headline_changes(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT_SETTINGS) -> DataFrame:
     """How far median weekly day cases and inpatient doses per bed day moved at the cut-off."""
+    weeks = Study(spark, data_dir, settings).prepare("weekly_day_case_activity", "weekly_inpatient_activity")
+    return comparisons.headline_changes(*weeks, settings)
+
+
+def key_figures(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT_SETTINGS) -> DataFrame:
+    """The study's size and its two headline changes, formatted for quoting in a written account."""
     study = Study(spark, data_dir, settings)
-    return comparisons.headline_changes(study.weekly_day_case_activity, study.weekly_inpatient_activity, settings)
+    members, _ = study.prepare("cohort_with_activity", "stay_doses")
+    study.use_saved("cohort_with_activity", materialize(members))
+    changes = comparisons.headline_changes(study.weekly_day_case_activity, study.weekly_inpatient_activity, settings)
+    return comparisons.key_figures(cohort.cohort_totals(study.cohort_with_activity), changes)

@@ -35,16 +35,12 @@ class Extracts:
 
     def table(self, name: str) -> DataFrame:
         if name not in self._tables:
-            paths = self._paths(name)
-            if not paths:
-                raise FileNotFoundError(f"No extract {name} in {self.folder.path}")
-            self._tables[name] = conform(self.spark.read.parquet(*paths), schemas.SCHEMAS[name], name)
+            self._tables[name] = self._open(name)
         return self._tables[name]
 
     def check(self, names: Iterable[str]) -> None:
-        """Fail now if one of these tables is absent, or if it or the holiday table has the wrong shape."""
-        optional = [schemas.HOLIDAYS] if self._paths(schemas.HOLIDAYS) else []
-        run_together(self.spark, self.table, [*names, *optional])
+        """Open these tables side by side, and fail now if one is absent or has the wrong shape."""
+        run_together(self.spark, self.table, names)
 
     def fingerprint(self, names: Iterable[str]) -> str:
         """A digest that changes when a file of these tables is added, removed or rewritten."""
@@ -53,6 +49,15 @@ class Extracts:
         digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
         return str(files.agg(F.hex(digest)).first()[0])
 
+    def _open(self, name: str) -> DataFrame:
+        paths = self._paths(name)
+        if paths:
+            return conform(self.spark.read.parquet(*paths), schemas.SCHEMAS[name], name)
+        if name == schemas.HOLIDAYS:
+            dates = F.lit(DEFAULT_HOLIDAYS).cast("array<date>")
+            return self.spark.range(1, numPartitions=1).select(F.explode(dates).alias("holiday_date"))
+        raise FileNotFoundError(f"No extract {name} in {self.folder.path}")
+
     def _paths(self, name: str) -> list[str]:
         plain = self.folder / f"{name}.parquet"
         if plain.exists():
@@ -94,7 +99,4 @@ class Extracts:
 
     @property
     def holidays(self) -> DataFrame:
-        if self._paths(schemas.HOLIDAYS):
-            return self.table(schemas.HOLIDAYS)
-        dates = F.lit(DEFAULT_HOLIDAYS).cast("array<date>")
-        return self.spark.range(1).select(F.explode(dates).alias("holiday_date"))
+        return self.table(schemas.HOLIDAYS)

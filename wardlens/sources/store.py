@@ -12,8 +12,8 @@ from __future__ import annotations
 
 import json
 from collections import defaultdict
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -66,6 +66,7 @@ class TableStore:
         return commit.stamp if commit else None
 
     def read(self, table: str, version: int | None = None) -> DataFrame:
+        """The rows of the given or else the latest version."""
         commit = self.commit(table, version)
         if commit is None:
             raise FileNotFoundError(f"No finished table {table} in {self.root.path}")
@@ -75,11 +76,27 @@ class TableStore:
         self, table: str, rows: DataFrame, *, partition_by: Sequence[str] = (), stamp: str = ""
     ) -> DataFrame:
         """Replace a table and return the rows as they were saved."""
-        return self._publish(table, rows, partition_by, stamp, keep_earlier=False)
+        return self._publish(table, rows, self.commit(table), [], partition_by, stamp)
+
+    def append(
+        self,
+        table: str,
+        rows: DataFrame,
+        *,
+        stamp: str = "",
+        absorb: int = 0,
+        tidy: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> DataFrame:
+        """Add a folder of rows to an unpartitioned table, and return the whole table.
 
-    def append(self, table: str, rows: DataFrame, *, stamp: str = "") -> DataFrame:
-        """Add rows to an unpartitioned table without rewriting it, and return the whole table."""
-        return self._publish(table, rows, (), stamp, keep_earlier=True)
+        To keep the folders few, the newest ``absorb`` of them are merged into the new one through ``tidy``.
+        """
+        previous = self.commit(table)
+        kept = previous.folders if previous else []
+        if kept and absorb:
+            rows = self._rows(table, replace(previous, folders=kept[-absorb:])).unionByName(rows)
+            rows, kept = tidy(rows) if tidy else rows, kept[:-absorb]
+        return self._publish(table, rows, previous, kept, (), stamp)
 
     def superseded(self, table: str) -> list[str]:
         """Folders of replaced versions and unfinished saves, which a retention policy may clear."""
@@ -104,14 +121,18 @@ class TableStore:
         return self.spark.read.schema(schema).parquet(*paths).select(schema.names)
 
     def _publish(
-        self, table: str, rows: DataFrame, partition_by: Sequence[str], stamp: str, keep_earlier: bool
+        self,
+        table: str,
+        rows: DataFrame,
+        previous: Commit | None,
+        kept: list[str],
+        partition_by: Sequence[str],
+        stamp: str,
     ) -> DataFrame:
-        previous = self.commit(table)
         version = previous.version + 1 if previous else 1
         folder = OwnFolder(self.root / table, f"v{version}")
         self._own_folders[table].append(folder)
         rows.write.parquet(folder.path, partitionBy=list(partition_by) or None)
-        earlier = previous.folders if previous and keep_earlier else []
-        commit = Commit(version, [*earlier, folder.name], rows.schema.jsonValue(), stamp)
+        commit = Commit(version, [*kept, folder.name], rows.schema.jsonValue(), stamp)
         self._commit_file(table, version).publish_text(json.dumps(asdict(commit)))
         return self._rows(table, commit)

@@ -33,7 +33,8 @@ def compare_series(
     series: DataFrame, keys: Sequence[str], value: str, is_later: ColumnOrName, labels: tuple[str, str]
 ) -> DataFrame:
     """Quartiles and a rank-sum test for each daily or weekly series; one row per key and period."""
-    counts = count_by_period(series, [*keys, F.col(value).cast("double").alias("value")], is_later)
+    observed = F.when(as_column(is_later).isNotNull(), F.col(value).cast("double"))
+    counts = count_by_period(series, [*keys, observed.alias("value")], is_later)
     return _continuous_rows(compare_values(counts, keys, bounded=True), labels)
 
 
@@ -55,7 +56,7 @@ def compare_periods(
     and a test of independence. Missing values are counted but take no part in the statistics.
     """
     keys = [*strata, "variable"]
-    observations = rows.select(
+    observations = rows.where(as_column(is_later).isNotNull()).select(
         *strata,
         as_column(is_later).alias("_is_later"),
         F.inline(F.array(*(_observation(rows, name) for name in variables))),

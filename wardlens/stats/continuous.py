@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.probability import exact_rank_sum_tail, two_sided_normal_tail
 from wardlens.operators.ordered import OrderedGroups, group_sum, running_sum
+from wardlens.sources.scratch import materialize
 from wardlens.stats.counts import PERIODS
 
 QUARTILES = {"p25": 0.25, "median": 0.5, "p75": 0.75}
@@ -27,10 +28,13 @@ def compare_values(counts: DataFrame, keys: Sequence[str], *, bounded: bool = Fa
 
     No task holds a whole group unless ``bounded`` promises that groups are small.
     """
-    arrange = OrderedGroups.bounded if bounded else OrderedGroups.split
+    if bounded:
+        ascending = OrderedGroups.bounded(counts, keys, ["value"])
+    else:
+        ascending = OrderedGroups.split(materialize(counts), keys, ["value"])
     cumulative = {f"through_{period}": running_sum(_known(period)) for period in PERIODS}
     sizes = {f"size_{period}": group_sum(_known(period)) for period in PERIODS}
-    ranked = arrange(counts, keys, ["value"]).scan(**cumulative, **sizes).rows
+    ranked = ascending.scan(**cumulative, **sizes).rows
 
     tied = (_known("before") + _known("after")).cast("double")
     pooled = F.col("size_before") + F.col("size_after")

@@ -20,13 +20,9 @@ PERIODS = ("before", "after")
 
 
 def count_by_period(rows: DataFrame, keys: Sequence[ColumnOrName], is_later: ColumnOrName) -> DataFrame:
-    """Count rows per key as ``n_before`` and ``n_after``. Rows of unknown period are left out."""
+    """Count rows per key as ``n_before`` and ``n_after``. A row of unknown period counts in neither."""
     is_later = as_column(is_later)
-    return (
-        rows.where(is_later.isNotNull())
-        .groupBy(*keys)
-        .agg(F.count_if(~is_later).alias("n_before"), F.count_if(is_later).alias("n_after"))
-    )
+    return rows.groupBy(*keys).agg(F.count_if(~is_later).alias("n_before"), F.count_if(is_later).alias("n_after"))
 
 
 def one_row_per_period(rows: DataFrame, labels: tuple[str, str]) -> DataFrame:

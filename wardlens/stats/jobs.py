@@ -17,13 +17,17 @@ from wardlens.stats.counts import count_by_period, one_row_per_period
 ADMISSION_CATEGORIES = ["admission_type", "admission_source"]
 
 
+def _dated(rows: DataFrame) -> DataFrame:
+    return accepted(rows, ["start_datetime"])
+
+
 def _starts_later(settings: StudySettings) -> Column:
     return on_or_after("start_datetime", settings.cutoff)
 
 
 def summary_continuous(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT_SETTINGS) -> DataFrame:
     """Exact quartiles and missing counts of reported doses and order duration, per order mode and period."""
-    measures = Extracts(spark, data_dir).orders.select(
+    measures = _dated(Extracts(spark, data_dir).orders).select(
         F.col(ORDER_MODE).alias("stratum"),
         "start_datetime",
         F.col("admins_this_period").cast("double"),
@@ -40,7 +44,8 @@ def summary_categorical(spark: SparkSession, data_dir: str, settings: StudySetti
     """Counts and percentages of admission type, source and male sex, per service and period."""
     extracts = Extracts(spark, data_dir)
     levels = (
-        extracts.admissions.join(extracts.demographics, "project_id", "left")
+        _dated(extracts.admissions)
+        .join(extracts.demographics, "project_id", "left")
         .withColumns({"stratum": F.col("hospital_service"), "male": (F.col("sex") == "M").cast("string")})
         .unpivot(["stratum", "start_datetime"], [*ADMISSION_CATEGORIES, "male"], "variable", "level")
     )
@@ -64,7 +69,7 @@ def rank_sum_test(spark: SparkSession, data_dir: str, settings: StudySettings =
 
 def chi_square_test(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT_SETTINGS) -> DataFrame:
     """Test for every service whether the type and the source of its admissions changed at the cut-off."""
-    admissions = Extracts(spark, data_dir).admissions
+    admissions = _dated(Extracts(spark, data_dir).admissions)
     levels = admissions.unpivot(["hospital_service", "start_datetime"], ADMISSION_CATEGORIES, "variable", "level")
     keys = ["hospital_service", "variable"]
     return chi_square(count_by_period(levels, [*keys, "level"], _starts_later(settings)), keys).drop("cells")

@@ -1,4 +1,4 @@
-"""Reading a folder of arriving files as a stream, and running the queries on it."""
+"""Reading a folder of arriving files as a stream, and running a query on it."""
 
 from __future__ import annotations
 
@@ -6,7 +6,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
 from wardlens.session import apply_defaults
 from wardlens.sources.files import Location
@@ -48,30 +47,12 @@ def read_feed(spark: SparkSession, data_dir: str, table: str, options: FeedOptio
     return reader.option("maxFilesPerTrigger", options.files_per_batch).parquet(pattern.path)
 
 
-def to_files(rows: DataFrame, store: TableStore, name: str) -> DataStreamWriter:
-    """Append a stream to a folder of Parquet files. Spark's own log makes each row appear exactly once."""
-    return rows.writeStream.format("parquet").option("path", (store.root / name).path)
-
-
-def written_files(store: TableStore, name: str, schema: StructType) -> DataFrame:
-    """Read what :func:`to_files` has committed."""
-    return store.spark.read.schema(schema).parquet((store.root / name).path)
-
-
-def run_streams(store: TableStore, options: FeedOptions, **writers: DataStreamWriter) -> None:
-    """Run named streaming queries side by side until they end. If one fails, the others are stopped.
-
-    Their progress is kept next to their output, so a run with the same store resumes the last one.
-    """
+def run_stream(writer: DataStreamWriter, store: TableStore, name: str, options: FeedOptions) -> None:
+    """Run a streaming query until it ends. Its progress is kept in the store, so the next run resumes it."""
     trigger = {"processingTime": options.poll_interval} if options.poll_interval else {"availableNow": True}
-    queries = []
+    progress = store.root / "_progress" / name
+    query = writer.option("checkpointLocation", progress.path).trigger(**trigger).start()
     try:
-        for name, writer in writers.items():
-            progress = store.root / "_progress" / name
-            queries.append(writer.option("checkpointLocation", progress.path).trigger(**trigger).start())
-        running = queries
-        while running:
-            running = [query for query in running if not query.awaitTermination(1)]
+        query.awaitTermination()
     finally:
-        for query in queries:
-            query.stop()
+        query.stop()

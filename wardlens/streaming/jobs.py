@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlens.datasets.medication import drug_orders
 from wardlens.functions.dates import month_start
 from wardlens.plans.study import Study
 from wardlens.settings import DEFAULT_SETTINGS, StudySettings
@@ -16,10 +17,9 @@ from wardlens.sources.extracts import Extracts
 from wardlens.sources.schemas import ADMISSIONS, AMENDMENTS, DOSES, ORDERS, THERAPEUTIC_CLASS
 from wardlens.sources.scratch import materialize
 from wardlens.sources.store import TableStore
-from wardlens.streaming import transforms
-from wardlens.streaming.feeds import DEFAULT_FEED, FeedOptions, read_feed, run_streams, to_files, written_files
+from wardlens.streaming import trackers, transforms
+from wardlens.streaming.feeds import DEFAULT_FEED, FeedOptions, read_feed, run_stream
 from wardlens.streaming.tables import KeyedTable
-from wardlens.streaming.trackers import AmendedActivityTracker, CourseTracker, FirstDoseTracker
 
 
 def stream_order_routing(
@@ -32,9 +32,12 @@ def stream_order_routing(
     """Write arriving orders to one folder per route; return the number written per route and month."""
     store = TableStore(spark, output_dir)
     routed = transforms.route_orders(read_feed(spark, data_dir, ORDERS, feed), settings.drugs)
-    run_streams(store, feed, routed_orders=to_files(routed, store, "routed_orders").partitionBy("route"))
+    folder = (store.root / "routed_orders").path
+    writer = routed.writeStream.format("parquet").partitionBy("route").option("path", folder)
+    run_stream(writer, store, "routed_orders", feed)
     return (
-        written_files(store, "routed_orders", routed.schema)
+        spark.read.schema(routed.schema)
+        .parquet(folder)
         .groupBy("route", month_start("start_datetime").alias("month_start"))
         .agg(F.count("*").alias("n_orders"))
     )
@@ -48,11 +51,10 @@ def stream_daily_class_doses(
     feed: FeedOptions = DEFAULT_FEED,
 ) -> DataFrame:
     """Keep daily dose counts per therapeutic class current, from a feed that delivers late and twice."""
-    store, doses = TableStore(spark, output_dir), read_feed(spark, data_dir, DOSES, feed)
-    counts = transforms.daily_class_doses(doses, Extracts(spark, data_dir).orders, settings.drugs)
-    table = KeyedTable(store, "daily_class_doses", counts.schema, ["date", "drug_class"])
-    run_streams(store, feed, daily_class_doses=table.follow(counts))
-    return table.read()
+    store = TableStore(spark, output_dir)
+    tracker = trackers.ClassDoseTracker(store, "daily_class_doses", drug_orders(Extracts(spark, data_dir).orders, settings.drugs))
+    run_stream(tracker.follow(read_feed(spark, data_dir, DOSES, feed)), store, "daily_class_doses", feed)
+    return tracker.counts.read()
 
 
 def stream_stay_dose_totals(
@@ -62,14 +64,11 @@ def stream_stay_dose_totals(
     settings: StudySettings = DEFAULT_SETTINGS,
     feed: FeedOptions = DEFAULT_FEED,
 ) -> DataFrame:
-    """Keep each cleaned stay's dose totals current. Doses outside every stay go to ``unlinked_doses``."""
-    store, doses = TableStore(spark, output_dir), read_feed(spark, data_dir, DOSES, feed)
-    stay_dates = materialize(transforms.stays_by_date(Study(spark, data_dir, settings).stays))
-    totals = transforms.stay_dose_totals(doses, stay_dates)
-    table = KeyedTable(store, "stay_dose_totals", totals.schema, ["adms_id"])
-    unlinked = to_files(transforms.doses_outside_stays(doses, stay_dates), store, "unlinked_doses")
-    run_streams(store, feed, stay_dose_totals=table.follow(totals), unlinked_doses=unlinked)
-    return table.read()
+    """Keep each cleaned stay's dose totals current, and set aside the doses that belong to no stay."""
+    store = TableStore(spark, output_dir)
+    tracker = trackers.StayDoseTracker(store, "stay_dose_totals", Study(spark, data_dir, settings).stays)
+    run_stream(tracker.follow(read_feed(spark, data_dir, DOSES, feed)), store, "stay_dose_totals", feed)
+    return tracker.totals.read().drop("dates")
 
 
 def stream_rolling_admissions(
@@ -83,7 +82,7 @@ def stream_rolling_admissions(
     store = TableStore(spark, output_dir)
     counts = transforms.rolling_admissions(read_feed(spark, data_dir, ADMISSIONS, feed), settings.rolling_width)
     table = KeyedTable(store, "rolling_admissions", counts.schema, ["hospital_service", "date"])
-    run_streams(store, feed, rolling_admissions=table.follow(counts))
+    run_stream(table.follow(counts), store, "rolling_admissions", feed)
     return table.read()
 
 
@@ -92,8 +91,8 @@ def stream_amended_weekly_activity(
 ) -> DataFrame:
     """Keep weekly counts of day cases, inpatients and open stays current as amendments arrive."""
     store = TableStore(spark, output_dir)
-    tracker = AmendedActivityTracker(store, "amended_weekly_activity", Extracts(spark, data_dir).admissions)
-    run_streams(store, feed, amended_weekly_activity=tracker.follow(read_feed(spark, data_dir, AMENDMENTS, feed)))
+    tracker = trackers.AmendedActivityTracker(store, "amended_weekly_activity", Extracts(spark, data_dir).admissions)
+    run_stream(tracker.follow(read_feed(spark, data_dir, AMENDMENTS, feed)), store, "amended_weekly_activity", feed)
     return tracker.weeks.read()
 
 
@@ -109,8 +108,8 @@ def stream_antimicrobial_courses(
     orders = Extracts(spark, data_dir).orders.where(F.col(THERAPEUTIC_CLASS) == settings.drugs.antimicrobial_class)
     antimicrobials = materialize(orders.select("drug_code").distinct())
     doses = read_feed(spark, data_dir, DOSES, feed).join(antimicrobials, "drug_code", "left_semi")
-    tracker = CourseTracker(store, "antimicrobial_courses")
-    run_streams(store, feed, antimicrobial_courses=tracker.follow(doses))
+    tracker = trackers.CourseTracker(store, "antimicrobial_courses")
+    run_stream(tracker.follow(doses), store, "antimicrobial_courses", feed)
     return tracker.courses.read()
 
 
@@ -119,7 +118,7 @@ def stream_time_to_first_dose(
 ) -> DataFrame:
     """Match a feed of inpatient orders with a feed of doses, to measure the wait for the first dose."""
     store = TableStore(spark, output_dir)
-    tracker = FirstDoseTracker(store, "time_to_first_dose")
+    tracker = trackers.FirstDoseTracker(store, "time_to_first_dose")
     events = tracker.events(read_feed(spark, data_dir, ORDERS, feed), read_feed(spark, data_dir, DOSES, feed))
-    run_streams(store, feed, time_to_first_dose=tracker.follow(events))
+    run_stream(tracker.follow(events), store, "time_to_first_dose", feed)
     return tracker.waits.read()

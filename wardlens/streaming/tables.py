@@ -19,12 +19,17 @@ from wardlens.sources.store import TableStore
 # The batch number under which a table receives the rows it starts with.
 SEED_BATCH = -1
 
-# A keyed table is rewritten in one piece once it consists of this many.
-COMPACT_AFTER = 16
+# This many pieces of similar age are merged into one, so a table of n batches has about log n pieces.
+MERGE_FACTOR = 8
 
 _BATCH, _REMOVED = "_batch", "_removed"
 
 
+def _pieces_to_merge(version: int) -> int:
+    """Pieces merge as the digits of a counter carry."""
+    return 0 if version % MERGE_FACTOR else MERGE_FACTOR - 1 + _pieces_to_merge(version // MERGE_FACTOR)
+
+
 class BatchTable:
     """A table that grows by one append per micro-batch."""
 
@@ -36,12 +41,21 @@ class BatchTable:
         return stamp is not None and int(stamp) >= batch
 
     def append(self, rows: DataFrame, batch: int) -> None:
-        if not self.has(batch):
-            self.store.append(self.name, rows, stamp=str(batch))
+        if self.has(batch):
+            return
+        commit = self.store.commit(self.name)
+        absorb = _pieces_to_merge(commit.version + 1) if commit else 0
+        if absorb:
+            # What the previous merge replaced has had a whole cycle for its readers to finish.
+            self.store.release_superseded(self.name)
+        self.store.append(self.name, rows, stamp=str(batch), absorb=absorb, tidy=self._tidy)
 
     def read(self) -> DataFrame:
         return self.store.read(self.name) if self.store.commit(self.name) else self._no_rows()
 
+    def _tidy(self, pieces: DataFrame) -> DataFrame:
+        return pieces
+
     def _no_rows(self) -> DataFrame:
         nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
         return self.store.spark.range(1).select(nulls).limit(0)
@@ -62,26 +76,16 @@ class KeyedTable(BatchTable):
         changes = self.store.read(self.name, commit.version)
         if matching is not None:
             changes = changes.join(matching, matching.columns, "left_semi")
-        return self._current(changes, is_one_piece=len(commit.folders) == 1).select(self.schema.names)
+        latest = changes if len(commit.folders) == 1 else self._tidy(changes)
+        return latest.where(~F.col(_REMOVED)).select(self.schema.names)
 
     def upsert(self, rows: DataFrame, batch: int, removed: DataFrame | None = None) -> None:
         """Insert or replace ``rows`` and delete the keys in ``removed``, all in one commit."""
-        if self.has(batch):
-            return
         changes = rows.select(*self.schema.names, F.lit(False).alias(_REMOVED))
         if removed is not None:
             markers = removed.select(*self.keys, F.lit(True).alias(_REMOVED))
             changes = changes.unionByName(markers, allowMissingColumns=True)
-        changes = changes.withColumn(_BATCH, F.lit(batch).cast("long"))
-
-        commit = self.store.commit(self.name)
-        if commit and len(commit.folders) >= COMPACT_AFTER:
-            # What the previous rewrite replaced has had a whole cycle for its readers to finish.
-            self.store.release_superseded(self.name)
-            whole = self._current(self.store.read(self.name).unionByName(changes), is_one_piece=False)
-            self.store.save(self.name, whole, stamp=str(batch))
-        else:
-            self.append(changes, batch)
+        self.append(changes.withColumn(_BATCH, F.lit(batch).cast("long")), batch)
 
     def follow(self, aggregate: DataFrame) -> DataStreamWriter:
         """A writer that upserts the rows of a streaming aggregate whenever they change."""
@@ -94,6 +98,5 @@ class KeyedTable(BatchTable):
 
         return aggregate.writeStream.outputMode("update").foreachBatch(write)
 
-    def _current(self, changes: DataFrame, is_one_piece: bool) -> DataFrame:
-        latest = changes if is_one_piece else last_row_per_key(changes, self.keys, [_BATCH])
-        return latest.where(~F.col(_REMOVED))
+    def _tidy(self, pieces: DataFrame) -> DataFrame:
+        return last_row_per_key(pieces, self.keys, [_BATCH])

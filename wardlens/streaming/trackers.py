@@ -1,4 +1,4 @@
-"""Results in which a late row can undo earlier ones, which a streaming aggregate cannot express.
+"""Results that depend on the whole history of a feed, or in which a late row can undo earlier ones.
 
 Each tracker takes a micro-batch, reads back only the saved rows that it can affect, works them out
 again and saves the difference. Tables are written in an order that makes a repeated batch harmless,
@@ -10,21 +10,23 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from wardlens.amendments import merge
+from wardlens.datasets.linkage import PATIENT_DAY, salted
 from wardlens.functions.dates import elapsed, week_start
 from wardlens.operators.intervals import explode_days, merge_intervals
+from wardlens.operators.joins import join_null_safe, locate_events
 from wardlens.operators.ordered import join_as_of
 from wardlens.prescribing.treatment import PATIENT_DRUG, identified
 from wardlens.settings import INPATIENT_MODE
-from wardlens.sources.schemas import AMENDMENTS, ORDER_MODE, SCHEMAS
+from wardlens.sources.schemas import AMENDMENTS, DOSES, ORDER_MODE, SCHEMAS, THERAPEUTIC_CLASS
 from wardlens.sources.scratch import materialize, scratch_scope
 from wardlens.sources.store import TableStore, quarantine_of
-from wardlens.sources.validation import REASON
+from wardlens.sources.validation import REASON, accepted
 from wardlens.streaming.tables import SEED_BATCH, BatchTable, KeyedTable
 
 MAX_DOSE_GAP = timedelta(hours=48)
@@ -47,6 +49,91 @@ class Tracker(ABC):
         return stream.writeStream.foreachBatch(write)
 
 
+def _between(history: DataFrame, time: str, recent: DataFrame, earliest: Column, latest: Column) -> DataFrame:
+    """The history within the time span of a batch. Files follow arrival order, so most are skipped unread."""
+    return history.where(F.col(time).between(recent.agg(F.min(earliest)).scalar(), recent.agg(F.max(latest)).scalar()))
+
+
+class ClassDoseTracker(Tracker):
+    """Counts distinct doses per date and therapeutic class, each under every class that its drug has.
+
+    A dose may be delivered again at any distance, so every dose ever seen must be remembered. As a table
+    that history needs no room on the executors, and copies collapse before they are shuffled.
+    """
+
+    SCHEMA = "date date, drug_class string, doses long"
+
+    def __init__(self, store: TableStore, name: str, drug_orders: DataFrame) -> None:
+        self.counts = KeyedTable(store, name, StructType.fromDDL(self.SCHEMA), ["date", "drug_class"])
+        self.doses_seen = BatchTable(store, f"{name}_doses_seen", SCHEMAS[DOSES])
+        self.classes = materialize(drug_orders.select("drug_code", F.col(THERAPEUTIC_CLASS).alias("drug_class")).distinct())
+
+    def take_in(self, rows: DataFrame, batch: int) -> None:
+        if self.doses_seen.has(batch):
+            return
+        doses, given = materialize(accepted(rows).distinct()), F.col("start_datetime")
+        seen = _between(self.doses_seen.read(), "start_datetime", doses, given, given)
+        unseen = join_null_safe(doses, seen, doses.columns, "left_anti")
+        counted = join_null_safe(unseen, self.classes, ["drug_code"]).select(
+            F.to_date(given).alias("date"), "drug_class", F.lit(1).alias("doses"), F.lit(True).alias("is_new")
+        )
+        totals = (
+            counted.unionByName(self.counts.read(), allowMissingColumns=True)
+            .groupBy(*self.counts.keys)
+            .agg(F.sum("doses").alias("doses"), F.bool_or("is_new").alias("has_changed"))
+        )
+        self.counts.upsert(totals.where("has_changed"), batch)
+        # Last, because afterwards the doses of this batch no longer look new.
+        self.doses_seen.append(unseen, batch)
+
+
+class StayDoseTracker(Tracker):
+    """Totals the doses within each stay, and sets aside those within none.
+
+    Each saved row lists its dosed ``dates``, so that a late dose on a known date does not count it again.
+    """
+
+    SCHEMA = (
+        "adms_id long, doses long, dosed_days long, first_dose timestamp_ntz, last_dose timestamp_ntz, "
+        "dates array<date>"
+    )
+
+    def __init__(self, store: TableStore, name: str, stays: DataFrame) -> None:
+        self.totals = KeyedTable(store, name, StructType.fromDDL(self.SCHEMA), ["adms_id"])
+        self.unlinked = BatchTable(store, f"{name}_unlinked_doses", SCHEMAS[DOSES])
+        self.stay_dates = explode_days(stays, "start_date", F.to_date("end_datetime")).select(
+            "adms_id", *PATIENT_DAY, F.col("start_datetime").alias("admitted"), F.col("end_datetime").alias("discharged")
+        )
+
+    def take_in(self, rows: DataFrame, batch: int) -> None:
+        if self.totals.has(batch):
+            return
+        given = F.col("start_datetime")
+        doses = salted(rows.withColumn("date", F.to_date(given)))
+        in_stay = given.between(F.col("admitted"), F.col("discharged"))
+        linked = materialize(locate_events(doses, self.stay_dates, PATIENT_DAY, in_stay).select("adms_id", *rows.columns))
+        self.unlinked.append(linked.where(F.col("adms_id").isNull()).drop("adms_id"), batch)
+
+        arrived = (
+            linked.where(F.col("adms_id").isNotNull())
+            .groupBy("adms_id")
+            .agg(
+                F.count("*").alias("doses"),
+                F.min(given).alias("first_dose"),
+                F.max(given).alias("last_dose"),
+                F.collect_set(F.to_date(given)).alias("dates"),
+            )
+        )
+        known = self.totals.read(arrived.select("adms_id")).drop("dosed_days")
+        totals = arrived.unionByName(known).groupBy("adms_id").agg(
+            F.sum("doses").alias("doses"),
+            F.min("first_dose").alias("first_dose"),
+            F.max("last_dose").alias("last_dose"),
+            F.array_distinct(F.flatten(F.collect_list("dates"))).alias("dates"),
+        )
+        self.totals.upsert(totals.withColumn("dosed_days", F.size("dates").cast("long")), batch)
+
+
 class CourseTracker(Tracker):
     """Groups each patient's doses of a drug into courses. A late dose may extend a course or join two."""
 
@@ -112,15 +199,16 @@ class FirstDoseTracker(Tracker):
         waiting = self._on(self.waits.read(new_doses.select(PATIENT_DRUG).distinct()), "order_start", order_dates)
         orders = new_orders.unionByName(waiting.select(new_orders.columns)).distinct()
 
-        dose_dates = self._dates(orders, F.col("order_start"), F.col("order_start") + limit)
-        doses = new_doses.unionByName(self._on(self.doses_seen.read(), "dose_time", dose_dates))
+        dose_span = F.col("order_start"), F.col("order_start") + limit
+        seen = _between(self.doses_seen.read(), "dose_time", orders, *dose_span)
+        doses = new_doses.unionByName(self._on(seen, "dose_time", self._dates(orders, *dose_span)))
         first_dose = F.when(F.col("dose_time") <= F.col("order_start") + limit, F.col("dose_time"))
         return join_as_of(orders, doses, PATIENT_DRUG, "order_start", "dose_time", forward=True).withColumns(
             {"first_dose": first_dose, "wait_minutes": elapsed("order_start", first_dose, "minute")}
         )
 
     @staticmethod
-    def _dates(events: DataFrame, since, until) -> DataFrame:
+    def _dates(events: DataFrame, since: Column, until: Column) -> DataFrame:
         return explode_days(events, F.to_date(since), F.to_date(until)).select(*PATIENT_DRUG, "date").distinct()
 
     @staticmethod

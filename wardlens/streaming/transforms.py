@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.datasets.medication import drug_orders, names_a_drug
+from wardlens.datasets.medication import names_a_drug
 from wardlens.operators.intervals import explode_days
-from wardlens.operators.joins import look_up
 from wardlens.settings import INPATIENT_MODE, OUTPATIENT_MODE, DrugRules
-from wardlens.sources.schemas import ORDER_MODE, THERAPEUTIC_CLASS
+from wardlens.sources.schemas import ORDER_MODE
 from wardlens.sources.validation import accepted, is_complete
 
 
@@ -25,16 +24,6 @@ def route_orders(orders: DataFrame, rules: DrugRules) -> DataFrame:
     return orders.withColumn("route", route)
 
 
-def daily_class_doses(doses: DataFrame, orders: DataFrame, rules: DrugRules) -> DataFrame:
-    """Distinct doses per date and therapeutic class. A dose counts under each class its drug has."""
-    classes = drug_orders(orders, rules).select("drug_code", F.col(THERAPEUTIC_CLASS).alias("drug_class"))
-    return (
-        look_up(accepted(doses).dropDuplicates(), classes.distinct(), ["drug_code"])
-        .groupBy(F.to_date("start_datetime").alias("date"), "drug_class")
-        .agg(F.count("*").alias("doses"))
-    )
-
-
 def rolling_admissions(admissions: DataFrame, width: int) -> DataFrame:
     """Admissions per service in the ``width`` calendar days centred on each date, and their daily mean."""
     admitted = F.to_date("start_datetime")
@@ -43,39 +32,3 @@ def rolling_admissions(admissions: DataFrame, width: int) -> DataFrame:
         .groupBy("hospital_service", "date")
         .agg(F.count("*").alias("admissions"), (F.count("*") / width).alias("daily_mean"))
     )
-
-
-def stays_by_date(stays: DataFrame) -> DataFrame:
-    """Each stay under every date it touches, so that a dose finds its stays by an equality join."""
-    return explode_days(stays, "start_date", F.to_date("end_datetime")).select(
-        "adms_id",
-        "date",
-        F.col("project_id").alias("patient"),
-        F.col("start_datetime").alias("admitted"),
-        F.col("end_datetime").alias("discharged"),
-    )
-
-
-def _stay_contains_dose() -> Column:
-    given = F.col("start_datetime")
-    on_same_day = (F.col("project_id") == F.col("patient")) & (F.to_date(given) == F.col("date"))
-    return on_same_day & given.between(F.col("admitted"), F.col("discharged"))
-
-
-def stay_dose_totals(doses: DataFrame, stay_dates: DataFrame) -> DataFrame:
-    """Per stay, the doses within it, their distinct dates, and the first and last of them."""
-    return (
-        doses.join(stay_dates, _stay_contains_dose())
-        .groupBy("adms_id")
-        .agg(
-            F.count("*").alias("doses"),
-            F.size(F.collect_set("date")).cast("long").alias("dosed_days"),
-            F.min("start_datetime").alias("first_dose"),
-            F.max("start_datetime").alias("last_dose"),
-        )
-    )
-
-
-def doses_outside_stays(doses: DataFrame, stay_dates: DataFrame) -> DataFrame:
-    """The doses that no stay contains, unchanged."""
-    return doses.join(stay_dates, _stay_contains_dose(), "left_anti")
