@@ -6,7 +6,8 @@ from pathlib import Path
 import pytest
 
 from tests.awkward_hospital import awkward_tables
-from tests.support import write_extracts
+from tests.support import spark_settings, write_extracts
+from wardlens.operators.skew import MIN_SPLIT_ROWS_SETTING
 from wardlens.session import build_session
 
 
@@ -42,3 +43,17 @@ def awkward_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_extracts(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture
+def splitting(spark):
+    """Treat even a handful of rows as a hot key, and keep small partitions apart."""
+    settings = {MIN_SPLIT_ROWS_SETTING: "1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with spark_settings(spark, settings):
+        yield
+
+
+@pytest.fixture(params=["whole", "split"])
+def with_and_without_splitting(request):
+    if request.param == "split":
+        request.getfixturevalue("splitting")

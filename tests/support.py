@@ -7,14 +7,19 @@ from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from wardlens.definitions import definition
+from wardlens.functions.columns import ColumnOrName
+from wardlens.sources.files import Location
 from wardlens.sources.schemas import SCHEMAS
 
 # Far-out tail probabilities must agree in their leading digits; other numbers may differ by noise near 0.
@@ -75,7 +80,12 @@ def sql_database(folder: str) -> duckdb.DuckDBPyConnection:
     return database
 
 
-def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
+def by_definition(name: str, folder: str) -> pa.Table:
+    """What the SQL definition of a result gives on an input folder."""
+    return sql_database(folder).sql(definition(name)).to_arrow_table()
+
+
+def rows_of(rows: DataFrame, *columns: ColumnOrName) -> list[tuple]:
     """The rows as sorted tuples, with nulls last."""
     chosen = rows.select(*columns) if columns else rows
     return sorted((tuple(row) for row in chosen.collect()), key=lambda row: [(v is None, v) for v in row])
@@ -112,3 +122,22 @@ def spark_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+class Interrupted(Exception):
+    """Stands in for a job being killed."""
+
+
+@contextmanager
+def interrupted_before_commit(table: str, version: int | None = None) -> Iterator[None]:
+    """Expect the block to stop when it has written a table's files but not yet published them."""
+    publish = Location.publish_text
+    target = f"/{table}/_commits/" + (f"{version:010d}" if version else "")
+
+    def publish_or_stop(file: Location, text: str) -> None:
+        if target in file.path:
+            raise Interrupted("made to stop here")
+        publish(file, text)
+
+    with patch.object(Location, "publish_text", publish_or_stop), pytest.raises(Exception, match="made to stop here"):
+        yield
