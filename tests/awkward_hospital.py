@@ -150,7 +150,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         for row in invent.numbered(invent.table(invent.amendment, 400), "amendment_id")
     ]
     patients = invent.table(invent.patient, 50)
-    lines = ["header", *CSV_LINES]
+    lines = [{"file_name": "a.csv", "line_no": n, "line": line} for n, line in enumerate(["header", *CSV_LINES], 1)]
     return {
         schemas.ADMISSIONS: invent.numbered(stays, "src_row"),
         schemas.EPISODES: invent.numbered(episodes, "src_row"),
@@ -160,6 +160,6 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         schemas.DEMOGRAPHICS: [{**row, "project_id": number} for number, row in enumerate(patients)],
         schemas.LEGACY_ADMISSIONS: invent.table(invent.legacy_stay, 400),
         schemas.AMENDMENTS: invent.repeated(amendments),
-        schemas.ADMISSION_LINES: [{"file_name": "a.csv", "line_no": n, "line": line} for n, line in enumerate(lines, 1)],
+        schemas.ADMISSION_LINES: lines,
         schemas.HOLIDAYS: [{"holiday_date": day} for day in ("2019-04-19", "2020-05-08", "2020-05-08")],
     }

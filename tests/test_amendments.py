@@ -61,7 +61,8 @@ def test_a_new_admission_lengthens_open_stays_and_a_new_extract_starts_afresh(sp
 
     message = {"amendment_id": 1, "changed_at": "2020-10-09", "change_type": "upsert"}
     admissions = [{"src_row": 1, **stay(1, "2020-10-01", None)}]
-    write_extracts(tmp_path / "in", {ADMISSIONS: admissions, AMENDMENTS: [message | stay(2, "2020-10-02", "2020-10-02")]})
+    amendments = [message | stay(2, "2020-10-02", "2020-10-02")]
+    write_extracts(tmp_path / "in", {ADMISSIONS: admissions, AMENDMENTS: amendments})
     assert refreshed() == [(1, 1, 1), (2, 0, 2)]
     assert refreshed() == [(1, 1, 1), (2, 2, 2)]
     deliver(tmp_path / "in", ADMISSIONS, [{"src_row": 2, **stay(1, "2020-10-01", "2020-10-01")}])

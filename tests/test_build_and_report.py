@@ -55,7 +55,8 @@ def test_rejected_rows_are_quarantined(spark, built, awkward_dir, extract):
 
 def test_side_tables(built, awkward_dir):
     for table, mode in (("inpatient_orders", "Inpatient"), ("outpatient_orders", "Outpatient")):
-        assert rows_of(built.read(table)) == rows_of(built.read("clean_orders").where(f"{schemas.ORDER_MODE} = '{mode}'"))
+        of_mode = built.read("clean_orders").where(f"{schemas.ORDER_MODE} = '{mode}'")
+        assert rows_of(built.read(table)) == rows_of(of_mode)
     assert set(by_definition("stay_calendar", awkward_dir).column_names) <= set(built.read("clean_admissions").columns)
     assert built.read("theatre_profile").count() == len(schemas.SCHEMAS[schemas.THEATRE])
     assert_same_table(built.read("daily_operations").toArrow(), by_definition("daily_operations", awkward_dir))
@@ -100,7 +101,8 @@ def test_the_report_reads_a_finished_build_and_a_rerun_replaces_it(spark, built,
         assert_same_table(built.read(figure).toArrow(), by_definition(figure, awkward_dir))
 
     study_report(spark, awkward_dir, built.root.path, StudySettings(cutoff=day("2021-01-04")))
-    assert rows_of(built.read("study_report").where("period = 'COVID-19'").select("n", "p_value").distinct()) == [(0, None)]
+    later = built.read("study_report").where("period = 'COVID-19'")
+    assert set(rows_of(later, "n", "p_value")) == {(0, None)}
 
 
 def test_the_command_line_saves_a_result(spark, tmp_path):

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from tests.support import day, frame, rows_of, spark_settings
 from wardlens.operators import categories
 from wardlens.operators.categories import display_order, lump_rare, lump_top_n, top_k_with_ties
-from wardlens.operators.profiling import profile_tables
 from wardlens.operators.reshape import columns_for_levels, pivot_indicators, unique_column_names
 from wardlens.operators.series import complete_dates, repeat_per_level, rolling_mean, with_working_day
 from wardlens.settings import OTHER_LEVEL
+from wardlens.stats.profiling import profile_tables
 
 
 @pytest.fixture(params=["listed", "joined"])
@@ -36,7 +36,7 @@ def test_rare_levels_are_pooled_but_null_stays(levels):
 
 
 def test_null_is_pooled_on_request_however_common(levels):
-    assert tally(lump_rare(levels, "level", 2, lump_missing=True)) == {"a": 4, "A": 3, "b": 2, OTHER_LEVEL: 4}
+    assert tally(lump_rare(levels, "level", 2, keep_missing=False)) == {"a": 4, "A": 3, "b": 2, OTHER_LEVEL: 4}
 
 
 def test_top_levels_keep_ties_and_null_competes(levels):
@@ -98,7 +98,8 @@ def test_completed_dates_end_where_each_series_does(spark):
 
 def test_repeating_a_series_adds_no_dates(spark):
     mondays = [day("2020-01-06"), day("2020-01-20")]
-    grid = repeat_per_level(frame(spark, "d date", zip(mondays)), "d", frame(spark, "level string", [("a",), (None,)]), 7)
+    levels = frame(spark, "level string", [("a",), (None,)])
+    grid = repeat_per_level(frame(spark, "d date", zip(mondays)), "d", levels, step_days=7)
     assert rows_of(grid, "level", "d") == [(level, monday) for level in ("a", None) for monday in mondays]
 
 

@@ -25,7 +25,8 @@ def load(spark, path, layout=LAYOUT, **options):
     return split_csv_rows(read_csv_text(spark, str(path), schema, **options), schema)
 
 
-notes = st.none() | st.text(st.sampled_from(' ,"\n\r\t\\#NA0') | st.characters(codec="utf-8", min_codepoint=1), max_size=8)
+characters = st.sampled_from(' ,"\n\r\t\\#NA0') | st.characters(codec="utf-8", min_codepoint=1)
+notes = st.none() | st.text(characters, max_size=8)
 moments = st.datetimes(datetime(1000, 1, 1))
 
 
@@ -45,8 +46,8 @@ def test_values_survive_writing_and_loading(spark, tmp_path_factory, records):
 
 @pytest.mark.parametrize("multiline", [True, False])
 def test_bad_rows_are_quarantined_with_their_reason(spark, tmp_path, multiline):
-    lines = ["note,unused,start_datetime,project_id", " fine ,x,2020-01-02T03:04:05Z, 1 ", "b,x,NA,2", "c,x,2020-01-01,"]
-    lines += ["d,x,2020-02-30,4", "e,x,2020-01-01,5,surplus", "f,x"]
+    lines = ["note,unused,start_datetime,project_id", " fine ,x,2020-01-02T03:04:05Z, 1 ", "b,x,NA,2"]
+    lines += ["c,x,2020-01-01,", "d,x,2020-02-30,4", "e,x,2020-01-01,5,surplus", "f,x"]
     (tmp_path / "a.csv").write_bytes("\r\n".join(lines).encode())
     loaded, quarantined = load(spark, tmp_path, multiline=multiline)
     assert rows_of(loaded) == [(1, at("2020-01-02 03:04:05"), "fine")]

@@ -14,7 +14,7 @@ from tests.support import by_definition, extract, frame, rows_of, sql_database
 from wardlens import Study, StudySettings
 from wardlens.activity.beds import STAY_QUANTILES, approx_stay_quantiles
 from wardlens.catalog import JOBS
-from wardlens.datasets.admissions import with_admission_details
+from wardlens.datasets.admissions import admission_details
 from wardlens.definitions import has_definition
 from wardlens.models import dose_change, drug_names, drug_profiles, matching, stay_length, trends, weighting
 from wardlens.models.features import fetch_summary
@@ -71,7 +71,8 @@ def test_raking_matches_raking_stay_by_stay(study):
             weights = weights * (earlier[name].map(later[name].value_counts()).fillna(0) / have).where(have > 0, 1)
         if (weights - previous).abs().max() <= 1e-10:
             break
-    assert list(local(weighting.case_mix_raking(study.study_cohort), "adms_id").weight) == approx(list(weights), abs=1e-9)
+    raked = local(weighting.case_mix_raking(study.study_cohort), "adms_id")
+    assert list(raked.weight) == approx(list(weights), abs=1e-9)
 
 
 def test_propensities_match_a_dense_fit(study):
@@ -111,7 +112,8 @@ def test_matching_is_one_to_one_close_and_repeatable(study):
 
 
 def test_matching_removes_a_difference_that_is_only_case_mix(sample):
-    confounded = sample.study_cohort.withColumn("total_drugs_admin", (F.col("tfc_name").eqNullSafe("Oncology")).cast("long"))
+    set_by_specialty = F.col("tfc_name").eqNullSafe("Oncology").cast("long")
+    confounded = sample.study_cohort.withColumn("total_drugs_admin", set_by_specialty)
     lines = local(matching.matched_comparison(weighting.with_propensity(confounded)))
     balance = lines[lines.role == "balance"]
     assert lines.share_matched.min() > 0.85 and balance.balanced.mean() > 0.85
@@ -157,7 +159,8 @@ def test_bootstrap_agrees_with_drawing_patients(sample):
     found = local(dose_change.bootstrap_change(sample.study_cohort), "patient_class")
     assert local(dose_change.bootstrap_change(sample.study_cohort.repartition(3)), "patient_class").equals(found)
     for patient_class, stays in local_cohort(sample).groupby("patient_class"):
-        patients = stays.pivot_table(["hosp_days_adms", "total_drugs_admin"], "project_id", "covid", "sum", 0).to_numpy()
+        totals = stays.pivot_table(["hosp_days_adms", "total_drugs_admin"], "project_id", "covid", "sum", fill_value=0)
+        patients = totals.to_numpy()
         draws = np.random.default_rng(0).multinomial(len(patients), [1 / len(patients)] * len(patients), 10_000)
         days_before, days_after, doses_before, doses_after = (np.r_[[np.ones(len(patients))], draws] @ patients).T
         changes = doses_after / days_after / (doses_before / days_before) - 1
@@ -190,7 +193,7 @@ def area_under_curve(score: pd.Series, outcome: pd.Series) -> float:
 
 
 def test_long_stay_risk_beats_the_booked_class_and_ignores_later_outcomes(sample):
-    stays = with_admission_details(sample.stays, sample.extracts.admissions)
+    stays = sample.stays.join(admission_details(sample.extracts.admissions), "adms_id")
     scored = local(stay_length.long_stay_risk(stays, sample.demographics, SETTINGS), "adms_id")
     known = local(stays, "adms_id").assign(long=lambda table: table.hosp_days_adms > 7)
     training = known[(known.start_date < SETTINGS.cutoff) & known.original_end_date.notna()]
@@ -213,7 +216,8 @@ def test_risk_is_given_even_without_anything_to_learn_from(spark, awkward_dir):
 def test_classes_are_told_from_held_out_names(sample):
     names = local(drug_names.drug_class_from_name(sample.extracts.orders), "name_key")
     known = names.dropna(subset="known_class")
-    assert (known.predicted_class == known.known_class).mean() > known.known_class.value_counts(normalize=True).max() + 0.4
+    commonest_share = known.known_class.value_counts(normalize=True).max()
+    assert (known.predicted_class == known.known_class).mean() > commonest_share + 0.4
     assert set(names.predicted_class) <= set(known.known_class)
     assert names.n_orders.sum() == sample.extracts.orders.where("drug_name IS NOT NULL").count()
 
@@ -223,7 +227,8 @@ def test_a_name_never_votes_for_itself(spark):
         rows = [{"drug_name": name, THERAPEUTIC_CLASS: drug_class} for name, drug_class in orders]
         return rows_of(drug_names.drug_class_from_name(extract(spark, ORDERS, rows)))
 
-    alone = classes((" abamir 5 µg", "Skin"), ("ABAMIR 5 µG ", "Blood"), ("ABAMIR 5 µG", None), ("", None), (None, "Eye"))
+    spellings = [(" abamir 5 µg", "Skin"), ("ABAMIR 5 µG ", "Blood"), ("ABAMIR 5 µG", None)]
+    alone = classes(*spellings, ("", None), (None, "Eye"))
     assert alone == [("", 1, None, "Blood", "Blood"), ("ABAMIR 5 µG", 3, "Blood", None, "Blood")]
     family = classes(("ABAMIR", "Skin"), ("OBAMIR", "Blood"), ("UBAMIR", "Blood"), ("EBAMIR", "Blood"))
     assert family[0] == ("ABAMIR", 1, "Skin", "Blood", "Skin")
@@ -252,7 +257,8 @@ def test_clusters_are_tight_settled_and_repeatable(study):
 
 def test_sketched_quantiles_are_within_their_rank_error(sample, sample_dir):
     exact = sql_database(sample_dir).sql(
-        "SELECT hospital_service, start_datetime >= '2020-03-23', list_sort(list(epoch(end_datetime - start_datetime))) "
+        "SELECT hospital_service, start_datetime >= '2020-03-23', "
+        "list_sort(list(epoch(end_datetime - start_datetime))) "
         "FROM patient_hospital_admissions WHERE end_datetime >= start_datetime GROUP BY ALL"
     )
     hours = {(service, later): np.array(seconds) / 3600 for service, later, seconds in exact.fetchall()}
@@ -272,7 +278,8 @@ def test_sketched_patient_counts_are_close_and_unmoved_by_repeats(spark):
         F.make_date(F.lit(2020), F.col("id") % 3 + 1, F.lit(9)).cast("timestamp_ntz").alias("start_datetime"),
     )
     estimates = rows_of(approx_distinct_patients(doses))
-    exact = rows_of(doses.dropna().cube("drug_code", "start_datetime").agg(F.count("*"), F.count_distinct("project_id")))
+    groups = doses.dropna().cube("drug_code", "start_datetime")
+    exact = rows_of(groups.agg(F.count("*"), F.count_distinct("project_id")))
     assert [row[2] for row in estimates] == [row[2] for row in exact]
     assert [row[3] for row in estimates] == approx([row[3] for row in exact], rel=0.04)
     repeated = rows_of(approx_distinct_patients(doses.union(doses).repartition(7)))

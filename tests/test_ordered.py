@@ -101,8 +101,9 @@ def test_as_of_join(spark, forward, inclusive):
     )
 
     def partner(key, asked):
-        times = [t for k, t in right if k == key and ((t == asked and inclusive) or (t > asked if forward else t < asked))]
-        nearest = min(times, key=lambda time: abs(time - asked), default=None)
+        distances = {time: time - asked if forward else asked - time for owner, time in right if owner == key}
+        times = [time for time, distance in distances.items() if distance >= (0 if inclusive else 1)]
+        nearest = min(times, key=distances.get, default=None)
         return nearest, None if nearest is None else f"at {nearest}"
 
     assert rows_of(joined) == [(*row, *partner(*row)) for row in sorted(left)]

@@ -26,7 +26,8 @@ def study(spark, ward_dir) -> Study:
 
 
 def test_a_false_start_goes_before_duplicates_are_looked_for(study):
-    assert rows_of(study.clean_admissions, "adms_id", "patient_class", "hosp_days_adms", "tfc_name", "number_of_stays") == [
+    columns = ("adms_id", "patient_class", "hosp_days_adms", "tfc_name", "number_of_stays")
+    assert rows_of(study.clean_admissions, *columns) == [
         (1, "Inpatient", 5, "Oncology", 1),
         (3, "Day Case", 1, "Renal", 2),
         (6, "Inpatient", 3, None, 1),
@@ -45,8 +46,8 @@ def test_facts_count_orders_at_any_hour_and_apply_the_age_limit(study):
 
 
 def test_a_day_whose_only_dose_follows_the_discharge_disappears(study):
-    linked = rows_of(study.admission_administrations, "adms_id", F.day("date"), "drug_therapeutic_class_name", "adm_no_drugs")
-    assert linked == [
+    columns = ("adms_id", F.day("date"), "drug_therapeutic_class_name", "adm_no_drugs")
+    assert rows_of(study.admission_administrations, *columns) == [
         (1, 20, "Infection", False),
         (1, 20, "Infection", False),
         (1, 21, "Parenteral nutrition", False),
@@ -84,7 +85,8 @@ def test_bed_use_and_census(study):
 
 
 def test_series_gaps_can_be_filled(study):
-    series = rolling.rolling_admissions_discharges(study.cohort, replace(SETTINGS, rolling_width=3, fill_series_gaps=True))
+    settings = replace(SETTINGS, rolling_width=3, fill_series_gaps=True)
+    series = rolling.rolling_admissions_discharges(study.cohort, settings)
     admissions = rows_of(series.where("type = 'Admissions'"), F.day("date"), "n", "roll_mean")
     assert admissions == [(20, 1, None), (21, 0, 2 / 3), (22, 1, None)]
 
@@ -120,7 +122,8 @@ def test_an_open_stay_shorter_than_its_days_still_finds_its_dose(spark, tmp_path
             {"src_row": n, "project_id": n, "start_datetime": start, "end_datetime": end} for n, start, end in stays
         ],
         "patient_medication_admins": [
-            {"project_id": 1, "drug_name": "SALINE", "start_datetime": f"2020-03-20 {hour}:00"} for hour in ("07", "10", "13")
+            {"project_id": 1, "drug_name": "SALINE", "start_datetime": f"2020-03-20 {hour}:00"}
+            for hour in ("07", "10", "13")
         ],
     }
     linked = Study(spark, write_extracts(tmp_path, tables)).admission_administrations.where("adms_id = 1")

@@ -80,10 +80,10 @@ def test_a_cluster_needs_a_shared_folder(master):
 
 
 def test_defaults_leave_chosen_settings_alone(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.pivotMaxValues", "5")
-    apply_defaults(session, {"spark.sql.pivotMaxValues": "6", "spark.sql.broadcastTimeout": "7"})
-    assert (session.conf.get("spark.sql.pivotMaxValues"), session.conf.get("spark.sql.broadcastTimeout")) == ("5", "7")
+    key, chosen = "spark.sql.adaptive.forceOptimizeSkewedJoin", spark.newSession()
+    chosen.conf.set(key, "false")
+    assert apply_defaults(chosen).conf.get(key) == "false"
+    assert apply_defaults(spark.newSession()).conf.get(key) == "true"
 
 
 def test_inputs_are_widened_and_reordered_but_not_reinterpreted(spark):

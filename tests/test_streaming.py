@@ -27,6 +27,7 @@ from wardlens.sources.extracts import Extracts
 from wardlens.sources.schemas import ADMISSIONS, AMENDMENTS, DOSES, ORDERS, THERAPEUTIC_CLASS
 from wardlens.sources.store import TableStore, quarantine_of
 from wardlens.streaming import jobs, tables
+from wardlens.streaming.courses import CourseTracker
 from wardlens.streaming.feeds import FeedOptions
 
 ONE_FILE_AT_A_TIME = FeedOptions(files_per_batch=1)
@@ -108,7 +109,7 @@ def test_a_late_dose_joins_two_courses_while_the_stream_keeps_running(spark, tmp
 
     folder, output = tmp_path / "in", str(tmp_path / "out")
     write_extracts(folder, {ORDERS: [{"drug_code": "d", THERAPEUTIC_CLASS: "Infection"}], DOSES: doses(1, 5)})
-    tracker = jobs.trackers.CourseTracker(TableStore(spark, output), "antimicrobial_courses")
+    tracker = CourseTracker(TableStore(spark, output), "antimicrobial_courses")
     with ThreadPoolExecutor(1) as pool:
         polling = FeedOptions(poll_interval="1 second")
         running = pool.submit(jobs.stream_antimicrobial_courses, spark, str(folder), output, feed=polling)
@@ -130,6 +131,6 @@ def test_a_keyed_table_stays_in_few_pieces(spark, tmp_path, monkeypatch):
         table.upsert(frame(spark, layout, changed.items()), batch, removed=frame(spark, "key int", [(gone,)]))
         table.upsert(frame(spark, layout, [(0, 99)]), batch)
         expected = {key: value for key, value in (expected | changed).items() if key != gone}
-        assert sorted(table.read().collect(), key=str) == sorted(frame(spark, layout, expected.items()).collect(), key=str)
+        assert rows_of(table.read()) == rows_of(frame(spark, layout, expected.items()))
         assert len(store.commit("t").folders) == (batch + 1).bit_count()
     assert len(store.superseded("t")) == 1

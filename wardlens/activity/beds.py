@@ -46,7 +46,8 @@ def hourly_census(stays: DataFrame) -> DataFrame:
         hour_number(F.col("end_datetime") - F.lit(INSTANT)),
         departs=F.col("original_end_date").isNotNull(),
     )
-    return census.select("directorate", hour_from_number("tick").alias("hour_start"), "present", "arrivals", "departures")
+    hour_start = hour_from_number("tick").alias("hour_start")
+    return census.select("directorate", hour_start, "present", "arrivals", "departures")
 
 
 def _periods_of_care(episodes: DataFrame) -> DataFrame:
@@ -61,10 +62,11 @@ def _periods_of_care(episodes: DataFrame) -> DataFrame:
     waiting = F.struct(
         F.lit(None).alias("since"), F.date_sub("day", 1).alias("until"), F.lit(None).alias("treating_tfc_name")
     )
+    periods = F.when(F.col("position") == 1, F.array(waiting, treated)).otherwise(F.array(treated))
     return (
         last_row_per_key(dated, [*ENCOUNTER, "day"], order)
         .withColumns({"until": F.date_sub(F.lead("day").over(by_day), 1), "position": F.row_number().over(by_day)})
-        .select(*ENCOUNTER, F.inline(F.when(F.col("position") == 1, F.array(waiting, treated)).otherwise(F.array(treated))))
+        .select(*ENCOUNTER, F.inline(periods))
     )
 
 
@@ -73,7 +75,8 @@ def episode_bed_days(stays: DataFrame, episodes: DataFrame) -> DataFrame:
     cared_for = join_null_safe(with_last_date(stays), _periods_of_care(episodes), ENCOUNTER)
     return (
         explode_days(cared_for, F.greatest("start_date", "since"), F.least("last_date", "until"))
-        .groupBy(week_start("date").alias("week_start"), F.col("tfc_name").alias("admitting_tfc_name"), "treating_tfc_name")
+        .withColumnRenamed("tfc_name", "admitting_tfc_name")
+        .groupBy(week_start("date").alias("week_start"), "admitting_tfc_name", "treating_tfc_name")
         .agg(F.count("*").alias("bed_days"))
     )
 

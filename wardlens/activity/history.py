@@ -35,7 +35,8 @@ def stay_endpoints(admissions: DataFrame) -> DataFrame:
     """Two dated rows per admission, its start and its end. An open stay's end has a null date."""
     stays = _with_dates(accepted(admissions)).withColumnRenamed("src_row", "adms_id")
     details = ["project_id", "hospital_service"]
-    return stays.unpivot(["adms_id", *details], list(MEASURES), "type", "date").select("adms_id", "type", "date", *details)
+    endpoints = stays.unpivot(["adms_id", *details], list(MEASURES), "type", "date")
+    return endpoints.select("adms_id", "type", "date", *details)
 
 
 def comparable_stays(admissions: DataFrame) -> DataFrame:
@@ -57,7 +58,8 @@ def seasonal_baseline(
         return comparable_stays(rows).withColumnsRenamed(MEASURES).unpivot("patient_class", None, "measure", "date")
 
     observed = movements(admissions).groupBy(*series, week_start("date").alias("week_start"))
-    usual = movements(legacy).where(iso_year("date").isin(*years)).groupBy(*series, F.weekofyear("date").alias("iso_week"))
+    in_years = movements(legacy).where(iso_year("date").isin(*years))
+    usual = in_years.groupBy(*series, F.weekofyear("date").alias("iso_week"))
     first_monday = settings.window_start + timedelta(days=-settings.window_start.weekday() % 7)
     weeks = calendar(admissions.sparkSession, "week_start", first_monday, settings.last_whole_day, step_days=7)
     return (

@@ -1,6 +1,7 @@
 -- Weekly admissions and discharges against the same weeks of 2016 to 2018.
 WITH movements AS (
-    SELECT source, patient_class, unnest(['admissions', 'discharges']) AS measure, unnest([start_date, end_date]) AS date
+    SELECT source, patient_class, unnest(['admissions', 'discharges']) AS measure,
+           unnest([start_date, end_date]) AS date
     FROM ($comparable_stays)
 )
 SELECT k.measure, c.patient_class, monday::DATE AS week_start, week(monday)::INT AS iso_week,

@@ -27,8 +27,6 @@ CORE_COLUMNS = (
     "hosp_days_adms patient_class tfc_name"
 ).split()
 
-ADMISSION_DETAILS = ["patient_class_booked", "admission_type", "admission_source", "principal_problem"]
-
 STAY_COLUMNS = (
     "adms_id project_id encounter_key start_datetime end_datetime start_date original_end_date "
     "hosp_days_adms patient_class patient_class_booked admission_type admission_source principal_problem "
@@ -43,8 +41,11 @@ SPINE_COLUMNS = (
 
 def recorded_stays(admissions: DataFrame) -> DataFrame:
     """Accepted admissions with the dates as recorded. ``adms_id`` is the position in the extract."""
-    renamed = accepted(admissions).withColumnsRenamed({"src_row": "adms_id", "patient_class": "patient_class_booked"})
-    return renamed.withColumns({"start_date": F.to_date("start_datetime"), "original_end_date": F.to_date("end_datetime")})
+    return (
+        accepted(admissions)
+        .withColumnsRenamed({"src_row": "adms_id", "patient_class": "patient_class_booked"})
+        .withColumns({"start_date": F.to_date("start_datetime"), "original_end_date": F.to_date("end_datetime")})
+    )
 
 
 def calendar_features(settings: StudySettings) -> dict[str, Column]:
@@ -115,9 +116,11 @@ def clean_stays(admissions: DataFrame, episodes: DataFrame, settings: StudySetti
     return screen_repeats(admissions, episodes, settings).where(F.col("remaining") == 1).select(STAY_COLUMNS)
 
 
-def with_admission_details(stays: DataFrame, admissions: DataFrame) -> DataFrame:
-    """Fetch the text columns of each stay's admission record, which are too wide to carry through linkage."""
-    return stays.join(recorded_stays(admissions).select("adms_id", *ADMISSION_DETAILS), "adms_id", "left")
+def admission_details(admissions: DataFrame) -> DataFrame:
+    """The text columns of each admission by ``adms_id``. They are too wide to carry through linkage."""
+    return recorded_stays(admissions).select(
+        "adms_id", "patient_class_booked", "admission_type", "admission_source", "principal_problem"
+    )
 
 
 def with_number_of_stays(stays: DataFrame, admissions: DataFrame) -> DataFrame:

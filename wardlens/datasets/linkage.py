@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlens.datasets.admissions import hospital_days, with_admission_details
+from wardlens.datasets.admissions import admission_details, hospital_days
 from wardlens.functions.arithmetic import rate, sum_if_complete
 from wardlens.functions.dates import age_in_years, elapsed, on_or_after
-from wardlens.operators.categories import lump_rare
+from wardlens.operators.categories import common_levels, keep_levels
 from wardlens.operators.joins import matched, never_broadcast, unmatched
 from wardlens.operators.skew import salt_hot_keys
 from wardlens.settings import StudySettings
@@ -20,6 +20,10 @@ from wardlens.sources.schemas import DRUG_CLASSES, THERAPEUTIC_CLASS
 from wardlens.sources.scratch import materialize
 
 PATIENT_DAY = ["project_id", "date"]
+
+# Linked rows are already partitioned by patient and date, so grouping on these needs no further shuffle.
+STAY_DAY = [*PATIENT_DAY, "adms_id"]
+
 STAY_SPAN = ["start_datetime_adms", "end_datetime_adms"]
 DOSE_TIME = "start_datetime_meds_given"
 
@@ -92,10 +96,12 @@ def with_activity(stays: DataFrame, orders_per_stay: DataFrame, surgery_per_stay
 
 
 def admission_routes(stays: DataFrame, admissions: DataFrame, settings: StudySettings) -> DataFrame:
-    """Why and how each stay began. Types and sources that are rare among these stays are pooled."""
-    routes = with_admission_details(stays.select("adms_id"), admissions)
-    for name in ("admission_type", "admission_source"):
-        routes = lump_rare(routes.withColumn(f"{name}_orig", F.col(name)), name, settings.min_level_rows)
+    """Why and how each admission began, with the types and sources that are rare among ``stays`` pooled."""
+    routes, pooled = admission_details(admissions), ["admission_type", "admission_source"]
+    sizes = materialize(routes.join(stays, "adms_id", "left_semi").groupBy(*pooled).count())
+    for name in pooled:
+        common = common_levels(sizes, name, settings.min_level_rows, weight="count")
+        routes = keep_levels(routes.withColumn(f"{name}_orig", F.col(name)), name, common)
     return routes
 
 

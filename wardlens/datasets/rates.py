@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardlens.datasets.linkage import PATIENT_DAY, STAY_DAY
 from wardlens.functions.arithmetic import rate
 from wardlens.functions.dates import on_or_after
 from wardlens.operators.categories import lump_rare
-from wardlens.operators.joins import join_null_safe
+from wardlens.operators.joins import join_null_safe, matched
 from wardlens.operators.reshape import columns_for_levels, pivot_indicators, pivot_wide
 from wardlens.operators.series import repeat_per_level
 from wardlens.settings import OTHER_LEVEL, StudySettings
@@ -17,9 +18,6 @@ from wardlens.sources.scratch import materialize
 
 CLASS_DAY = ["date", "patient_class"]
 
-# Linked doses are already partitioned by patient and date, so grouping on these needs no shuffle.
-STAY_DAY = ["project_id", "date", "adms_id"]
-
 # Column prefixes of the wide tables, by the level of the drug classification.
 CLASS_PREFIXES = {THERAPEUTIC_CLASS: "dtc", PHARMACEUTICAL_CLASS: "dpc"}
 
@@ -39,9 +37,10 @@ def daily_patient_days(days: DataFrame) -> DataFrame:
     return days.groupBy(*CLASS_DAY).agg(F.count("*").alias("patient_days"))
 
 
-def daily_operations(linked_operations: DataFrame) -> DataFrame:
-    """Surgical encounters per date and patient class."""
-    return linked_operations.groupBy(*CLASS_DAY).agg(F.count("*").alias("theatre_encounter"))
+def daily_operations(days: DataFrame, operations: DataFrame) -> DataFrame:
+    """Surgical encounters per date and patient class. An operation counts for each stay on its date."""
+    per_stay = matched(days, operations.groupBy(*PATIENT_DAY).count(), PATIENT_DAY)
+    return per_stay.groupBy(*CLASS_DAY).agg(F.sum("count").alias("theatre_encounter"))
 
 
 def daily_administration_rate(dose_rows: DataFrame, patient_days: DataFrame) -> DataFrame:
@@ -59,7 +58,7 @@ def _count_by_therapeutic_class(dose_rows: DataFrame, keys: list[str], settings:
     """
     classes = dose_rows.groupBy(*keys, F.col(THERAPEUTIC_CLASS).alias("drug_class"))
     counts = materialize(classes.agg(F.count("*").alias("meds_given")))
-    return lump_rare(counts, "drug_class", settings.min_level_rows, weight="meds_given", lump_missing=True)
+    return lump_rare(counts, "drug_class", settings.min_level_rows, weight="meds_given", keep_missing=False)
 
 
 def _class_rates(counts: DataFrame, patient_days: DataFrame, per: int, settings: StudySettings) -> DataFrame:

@@ -48,7 +48,8 @@ def case_mix_decomposition(cohort: DataFrame) -> DataFrame:
     parts = _period_totals(cohort, "patient_class", "tfc_name").select(
         "patient_class",
         "tfc_name",
-        *(rate(f"days_{period}", F.sum(f"days_{period}").over(in_class)).alias(f"share_{period}") for period in PERIODS),
+        rate("days_before", F.sum("days_before").over(in_class)).alias("share_before"),
+        rate("days_after", F.sum("days_after").over(in_class)).alias("share_after"),
         F.coalesce(before, after).alias("rate_before"),
         F.coalesce(after, before).alias("rate_after"),
     )

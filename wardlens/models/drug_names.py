@@ -28,12 +28,13 @@ def _commonest(level: Column, weight: Column) -> Column:
 
 def known_classes(orders: DataFrame) -> DataFrame:
     """One row per drug name, ignoring case and padding, with the class that its orders most often give."""
+    known_class = _commonest(F.col(THERAPEUTIC_CLASS), F.col("orders"))
     return (
         orders.where(F.col("drug_name").isNotNull())
         .groupBy(upper_ascii(F.trim("drug_name")).alias("name_key"), THERAPEUTIC_CLASS)
         .agg(F.count("*").alias("orders"))
         .groupBy("name_key")
-        .agg(F.sum("orders").alias("n_orders"), _commonest(F.col(THERAPEUTIC_CLASS), F.col("orders")).alias("known_class"))
+        .agg(F.sum("orders").alias("n_orders"), known_class.alias("known_class"))
     )
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlens.datasets.admissions import with_admission_details
+from wardlens.datasets.admissions import admission_details
 from wardlens.models import dose_change, drug_names, drug_profiles, matching, stay_length, trends, weighting
 from wardlens.plans.study import Study
 from wardlens.settings import DEFAULT_SETTINGS, StudySettings
@@ -83,7 +83,8 @@ def long_stay_risk(spark: SparkSession, data_dir: str, settings: StudySettings =
     """Learn from the stays before the cut-off which admissions exceed a week, and score the later ones."""
     study = Study(spark, data_dir, settings)
     stays, demographics = study.prepare("stays", "demographics")
-    return stay_length.long_stay_risk(with_admission_details(stays, study.extracts.admissions), demographics, settings)
+    detailed = stays.join(admission_details(study.extracts.admissions), "adms_id")
+    return stay_length.long_stay_risk(detailed, demographics, settings)
 
 
 def drug_class_from_name(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,8 @@ CALIPER = 0.2
 # A covariate whose standardised difference is smaller than this is conventionally called balanced.
 BALANCED_BELOW = 0.1
 
+OUTCOMES = ("total_drugs_admin", "theatre_procedure_ever", "hosp_days_adms")
+
 _NORMAL_95 = 1.959963984540054
 
 
@@ -71,7 +73,7 @@ def _measurements() -> Column:
         *(measurement("balance", name, F.col(name)) for name in ("propensity", "age_years")),
         *(measurement("balance", name, F.lit(1), F.col(name)) for name in categories),
         measurement("outcome", "drug_admins_per_hosp_days", rate("total_drugs_admin", "hosp_days_adms")),
-        *(measurement("outcome", name, F.col(name)) for name in ("total_drugs_admin", "theatre_procedure_ever", "hosp_days_adms")),
+        *(measurement("outcome", name, F.col(name)) for name in OUTCOMES),
     )
 
 
@@ -91,13 +93,14 @@ def matched_comparison(scored: DataFrame, caliper: float = CALIPER) -> DataFrame
     later, is_matched = F.col("covid"), F.col("is_matched")
     samples = {"before": ~later & is_matched, "after": later & is_matched, "all_before": ~later, "all_after": later}
     sizes = stays.groupBy("patient_class").agg(*(F.count_if(held).alias(f"n_{name}") for name, held in samples.items()))
+    values = {name: F.when(held, F.col("value")) for name, held in samples.items()}
     line = ["patient_class", "role", "variable", "level"]
     sums = (
         stays.select("patient_class", "covid", "is_matched", F.inline(_measurements()))
         .groupBy(*line)
         .agg(
-            *(sum_or_zero(F.when(held, F.col("value"))).alias(f"sum_{name}") for name, held in samples.items()),
-            *(sum_or_zero(F.when(held, F.col("value") ** 2)).alias(f"squares_{name}") for name, held in samples.items()),
+            *(sum_or_zero(value).alias(f"sum_{name}") for name, value in values.items()),
+            *(sum_or_zero(value * value).alias(f"squares_{name}") for name, value in values.items()),
         )
     )
 

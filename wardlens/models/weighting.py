@@ -39,7 +39,7 @@ def rake(rows: DataFrame, variables: Sequence[str], is_later: str) -> DataFrame:
 
 
 def _proportional_fit(codes: list[np.ndarray], sample: np.ndarray, target: np.ndarray) -> np.ndarray:
-    weights = np.ones(len(sample))
+    weights = (sample > 0).astype(float)
     for _ in range(MAX_RAKING_SWEEPS):
         previous = weights
         for level in codes:

@@ -43,19 +43,23 @@ def keep_levels(rows: DataFrame, column: str, kept: DataFrame, other: str = OTHE
     return rows.withColumn(column, F.when(is_kept, value).otherwise(other))
 
 
-def lump_rare(
-    rows: DataFrame, column: str, min_rows: int, *, weight: str | None = None, lump_missing: bool = False
+def common_levels(
+    rows: DataFrame, column: str, min_rows: int, *, weight: str | None = None, keep_missing: bool = True
 ) -> DataFrame:
-    """Pool the levels held by fewer than ``min_rows`` rows as ``Other/missing``.
+    """The levels held by at least ``min_rows`` rows. Whether null is one depends only on ``keep_missing``.
 
-    ``weight`` names a count column of rows that are already aggregated. Null stays null, however rare
-    or common it is, unless ``lump_missing`` pools it too.
+    ``weight`` names a count column of rows that are already aggregated.
     """
-    is_common = F.col("_rows") >= min_rows
-    is_missing = F.col(column).isNull()
     sizes = rows.groupBy(column).agg((F.sum(weight) if weight else F.count("*")).alias("_rows"))
-    kept = sizes.where(is_common & ~is_missing if lump_missing else is_common | is_missing)
-    return keep_levels(rows, column, kept)
+    is_kept = F.when(F.col(column).isNull(), keep_missing).otherwise(F.col("_rows") >= min_rows)
+    return sizes.where(is_kept).select(column)
+
+
+def lump_rare(
+    rows: DataFrame, column: str, min_rows: int, *, weight: str | None = None, keep_missing: bool = True
+) -> DataFrame:
+    """Pool all but the :func:`common_levels` as ``Other/missing``."""
+    return keep_levels(rows, column, common_levels(rows, column, min_rows, weight=weight, keep_missing=keep_missing))
 
 
 def lump_top_n(rows: DataFrame, column: str, n: int) -> DataFrame:

@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.datasets.rates import wide_rates
-from wardlens.operators.profiling import profile_tables
 from wardlens.plans.study import Study
 from wardlens.session import run_together
 from wardlens.settings import DEFAULT_SETTINGS, INPATIENT_MODE, OUTPATIENT_MODE, StudySettings
 from wardlens.sources import schemas
 from wardlens.sources.store import TableStore, quarantine_of
 from wardlens.sources.validation import rejected
+from wardlens.stats.profiling import profile_tables
 
 Plan = Callable[[Study], DataFrame]
 

@@ -1,7 +1,8 @@
 -- The report as printable lines.
 WITH cells AS (
     SELECT *,
-           list_transform([median, p25, p75, pct], lambda x: format('{:,.1f}', round(x::DECIMAL(38, 6), 1)::DOUBLE)) AS f,
+           list_transform([median, p25, p75, pct],
+                          lambda x: format('{:,.1f}', round(x::DECIMAL(38, 6), 1)::DOUBLE)) AS f,
            CASE kind WHEN 'continuous' THEN f[1] || ' (' || f[2] || ', ' || f[3] || ')'
                      ELSE format('{:,}', n) || ' (' || f[4] || '%)' END AS cell
     FROM ($study_report)

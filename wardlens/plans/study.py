@@ -160,7 +160,7 @@ class Study:
 
     @planned_once
     def patient_days(self) -> DataFrame:
-        return rates.daily_patient_days(self.days)
+        return materialize(rates.daily_patient_days(self.days))
 
     @planned_once
     def occupancy_by_specialty(self) -> DataFrame:
@@ -168,7 +168,7 @@ class Study:
 
     @planned_once
     def daily_operations(self) -> DataFrame:
-        return rates.daily_operations(self.admission_theatre)
+        return rates.daily_operations(*self.prepare("days", "operations"))
 
     @planned_once
     def daily_administration_rate(self) -> DataFrame:

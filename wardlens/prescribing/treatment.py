@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlens.datasets.linkage import PATIENT_DAY
+from wardlens.datasets.linkage import PATIENT_DAY, STAY_DAY
 from wardlens.operators.ordered import join_as_of
 from wardlens.operators.pairs import co_occurrences
 from wardlens.operators.series import run_id
@@ -51,7 +51,7 @@ def therapy_courses(stay_doses: DataFrame) -> DataFrame:
     return (
         stay_doses.withColumnRenamed(PHARMACEUTICAL_CLASS, "drug_class")
         .where(F.col("drug_class").isNotNull())
-        .groupBy(*therapy, *PATIENT_DAY)
+        .groupBy(*STAY_DAY, "drug_class")
         .agg(F.count("*").alias("doses"))
         .withColumn("run", run_id(therapy, "date"))
         .groupBy(*therapy, "run")

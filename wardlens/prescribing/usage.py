@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardlens.datasets.linkage import STAY_DAY
 from wardlens.datasets.rates import CLASS_PREFIXES, THERAPY_DAYS_PER
 from wardlens.functions.arithmetic import rate
 from wardlens.functions.dates import month_start
@@ -84,7 +85,7 @@ def antimicrobial_use(days: DataFrame, stay_doses: DataFrame, rules: DrugRules)
     month = month_start("date").alias("month_start")
     exposure = (
         stay_doses.where(F.col(THERAPEUTIC_CLASS) == rules.antimicrobial_class)
-        .groupBy("project_id", "date", "adms_id", *ward)
+        .groupBy(*STAY_DAY, *ward)
         .agg(F.count_distinct(F.struct("drug_code")).alias("agents"))
         .groupBy(month, *ward)
         .agg(F.count("*").alias("days_of_therapy"), F.sum("agents").alias("agent_days"))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.datasets.admissions import occupies_a_bed
-from wardlens.datasets.linkage import DOSE_TIME, PATIENT_DAY, salted, with_demographics
+from wardlens.datasets.linkage import DOSE_TIME, PATIENT_DAY, STAY_DAY, salted, with_demographics
 from wardlens.functions.arithmetic import rate
 from wardlens.functions.dates import elapsed
 from wardlens.operators.intervals import daily_coverage, overlapping_intervals
@@ -111,8 +111,11 @@ def event_linkage_audit(events: Mapping[str, DataFrame], stays: DataFrame) -> Da
 
 def dose_count_reconciliation(stays: DataFrame, stay_doses: DataFrame) -> DataFrame:
     """Per stay, the doses that its orders report against the dose rows recorded during it."""
-    recorded = stay_doses.groupBy("adms_id").agg(
-        F.count("*").alias("recorded"), F.count_distinct(F.struct("drug_code", DOSE_TIME)).alias("recorded_distinct")
+    recorded = (
+        stay_doses.groupBy(*STAY_DAY)
+        .agg(F.count("*").alias("rows"), F.count_distinct(F.struct("drug_code", DOSE_TIME)).alias("doses"))
+        .groupBy("adms_id")
+        .agg(F.sum("rows").alias("recorded"), F.sum("doses").alias("recorded_distinct"))
     )
     difference = F.col("recorded") - F.col("reported")
     status = F.when(difference > 0, "more_recorded").when(difference < 0, "more_reported").otherwise("equal")

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from wardlens.datasets.admissions import screen_repeats
 from wardlens.datasets.medication import drug_classifications
 from wardlens.operators.ordered import forward_fill, number_rows
-from wardlens.operators.profiling import profile_tables
 from wardlens.plans.study import Study
 from wardlens.quality import audits
 from wardlens.settings import DEFAULT_SETTINGS, StudySettings
 from wardlens.sources.extracts import Extracts
 from wardlens.sources.schemas import IDENTIFIERS, STUDY_EXTRACTS
+from wardlens.stats.profiling import profile_tables
 
 
 def profile_extracts(spark: SparkSession, data_dir: str) -> DataFrame:

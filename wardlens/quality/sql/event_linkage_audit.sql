@@ -21,6 +21,6 @@ WITH happenings AS (
 SELECT source, outcome, count(event) AS n_events,
        count(event) / nullif(sum(count(event)) OVER (PARTITION BY source), 0) AS share
 FROM (VALUES ('order'), ('dose'), ('theatre')) AS sources(source)
-JOIN (VALUES ('several_stays'), ('one_stay'), ('date_only'), ('outside_stays'), ('no_stay')) AS outcomes(outcome) ON true
+JOIN (VALUES ('several_stays'), ('one_stay'), ('date_only'), ('outside_stays'), ('no_stay')) AS o(outcome) ON true
 LEFT JOIN placed USING (source, outcome)
 GROUP BY source, outcome

@@ -14,7 +14,8 @@ WITH records AS (
 )
 SELECT table_name, column_name, count(*) FILTER (is_row) AS n_rows, n_rows - count(value) AS n_missing,
        count(DISTINCT value) + (n_missing > 0)::INT AS n_distinct,
-       CASE WHEN data_type IN ('DATE', 'TIMESTAMP') OR column_name IN ('src_row', 'project_id', 'encounter_key') THEN NULL
+       CASE WHEN data_type IN ('DATE', 'TIMESTAMP') THEN NULL
+            WHEN column_name IN ('src_row', 'project_id', 'encounter_key') THEN NULL
             WHEN data_type = 'VARCHAR' THEN 'categorical'
             WHEN count(DISTINCT value) = 2 AND bool_and(value IN ('0', '1')) THEN 'dichotomous'
             WHEN count(DISTINCT value) < 10 THEN 'categorical'

@@ -38,9 +38,11 @@ def weekly_activity_comparison(day_cases: DataFrame, inpatients: DataFrame, sett
 
     def observations(weeks: DataFrame, patient_class: str) -> DataFrame:
         measures = weeks.drop("week_start", "period").columns
-        undated = combinations(weeks.sparkSession, variable=measures)
-        long_form = weeks.unpivot("week_start", measures, "variable", "value")
-        return long_form.unionByName(undated, allowMissingColumns=True).withColumn("patient_class", F.lit(patient_class))
+        return (
+            weeks.unpivot("week_start", measures, "variable", "value")
+            .unionByName(combinations(weeks.sparkSession, variable=measures), allowMissingColumns=True)
+            .withColumn("patient_class", F.lit(patient_class))
+        )
 
     weeks = observations(day_cases, DAY_CASE).unionByName(observations(inpatients, INPATIENT))
     return compare_series(weeks, SERIES, "value", on_or_after("week_start", settings.cutoff), settings.period_labels)
@@ -60,7 +62,7 @@ def specialty_bed_day_comparison(cohort: DataFrame, settings: StudySettings) ->
         .groupBy(week_start("date").alias("week_start"), "patient_class", F.col("tfc_name").alias("variable"))
         .agg(F.count("*").alias("value"))
     )
-    pooled = lump_rare(bed_days, "variable", settings.min_level_rows, weight="value", lump_missing=True)
+    pooled = lump_rare(bed_days, "variable", settings.min_level_rows, weight="value", keep_missing=False)
     zeros = repeat_per_level(
         bed_days.select(class_week).distinct(), "week_start", pooled.select("variable").distinct(), step_days=7
     ).withColumn("value", F.lit(0))
@@ -130,7 +132,8 @@ def side_by_side(report: DataFrame, settings: StudySettings) -> DataFrame:
 def key_figures(totals: DataFrame, changes: DataFrame) -> DataFrame:
     """The cohort totals and headline changes as the ``text`` that a written account would quote."""
     counts = totals.drop("patient_class", "last_admission_date").columns
-    printed = {"last_admission_date": long_date("last_admission_date"), **{name: with_thousands(name) for name in counts}}
+    printed = {name: with_thousands(name) for name in counts}
+    printed["last_admission_date"] = long_date("last_admission_date")
     change = F.col("relative_change")
     direction = F.when(change < 0, "down ").when(change >= 0, "up ")
     medians = (with_thousands(f"median_{period}", 1) for period in PERIODS)

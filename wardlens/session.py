@@ -27,9 +27,9 @@ STARTUP_DEFAULTS = {
 }
 
 
-def apply_defaults(spark: SparkSession, defaults: Mapping[str, str] = JOB_DEFAULTS) -> SparkSession:
-    """Set each of ``defaults`` on the session, unless its owner has already chosen a value."""
-    for key, value in defaults.items():
+def apply_defaults(spark: SparkSession) -> SparkSession:
+    """Set each of ``JOB_DEFAULTS`` on the session, unless its owner has already chosen a value."""
+    for key, value in JOB_DEFAULTS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

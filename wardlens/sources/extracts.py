@@ -14,10 +14,24 @@ from wardlens.sources.store import TableStore
 from wardlens.sources.validation import conform
 
 # Bank holidays of England and Wales in 2019 and 2020, used when the folder has no holiday table.
-DEFAULT_HOLIDAYS = (
-    "2019-01-01 2019-04-19 2019-04-22 2019-05-06 2019-05-27 2019-08-26 2019-12-25 2019-12-26 "
-    "2020-01-01 2020-04-10 2020-04-13 2020-05-08 2020-05-25 2020-08-31 2020-12-25 2020-12-28"
-).split()
+DEFAULT_HOLIDAYS = [
+    "2019-01-01",
+    "2019-04-19",
+    "2019-04-22",
+    "2019-05-06",
+    "2019-05-27",
+    "2019-08-26",
+    "2019-12-25",
+    "2019-12-26",
+    "2020-01-01",
+    "2020-04-10",
+    "2020-04-13",
+    "2020-05-08",
+    "2020-05-25",
+    "2020-08-31",
+    "2020-12-25",
+    "2020-12-28",
+]
 
 
 class Extracts:
@@ -60,10 +74,7 @@ class Extracts:
 
     def _paths(self, name: str) -> list[str]:
         plain = self.folder / f"{name}.parquet"
-        if plain.exists():
-            return [plain.path]
-        commit = self._ingested.commit(name)
-        return [(self.folder / name / folder).path for folder in commit.folders] if commit else []
+        return [plain.path] if plain.exists() else self._ingested.paths(name)
 
     @property
     def admissions(self) -> DataFrame:

@@ -65,6 +65,11 @@ class TableStore:
         commit = self.commit(table)
         return commit.stamp if commit else None
 
+    def paths(self, table: str) -> list[str]:
+        """The Parquet folders that make up the latest version, for other tools to read."""
+        commit = self.commit(table)
+        return self._paths(table, commit) if commit else []
+
     def read(self, table: str, version: int | None = None) -> DataFrame:
         """The rows of the given or else the latest version."""
         commit = self.commit(table, version)
@@ -115,10 +120,12 @@ class TableStore:
     def _commit_file(self, table: str, version: int) -> Location:
         return self.root / table / _COMMITS / f"{version:010d}.json"
 
+    def _paths(self, table: str, commit: Commit) -> list[str]:
+        return [(self.root / table / folder).path for folder in commit.folders]
+
     def _rows(self, table: str, commit: Commit) -> DataFrame:
         schema = StructType.fromJson(commit.schema)
-        paths = [(self.root / table / folder).path for folder in commit.folders]
-        return self.spark.read.schema(schema).parquet(*paths).select(schema.names)
+        return self.spark.read.schema(schema).parquet(*self._paths(table, commit)).select(schema.names)
 
     def _publish(
         self,

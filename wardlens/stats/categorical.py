@@ -6,6 +6,7 @@ the missing values.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -122,30 +123,28 @@ def fisher_exact(tables: DataFrame, cells: Column, result: str = "p_value") -> D
     grows only with the square root of the counts.
     """
     a, b, c, d = (cells[index].cast("double") for index in range(4))
-    top, bottom, left, right = margins = [F.col(name) for name in ("_top", "_bottom", "_left", "_right")]
+    observed = {"_observed": a, "_top": a + b, "_bottom": c + d, "_left": a + c, "_right": b + d}
+    top, bottom, left, right = (F.col(name) for name in ("_top", "_bottom", "_left", "_right"))
     total = top + bottom
 
     def log_weight(corner: Column) -> Column:
-        return (
-            cell_log_weight(corner, top * left / total)
-            + cell_log_weight(top - corner, top * right / total)
-            + cell_log_weight(left - corner, bottom * left / total)
-            + cell_log_weight(bottom - left + corner, bottom * right / total)
-        )
+        counts = (corner, top - corner, left - corner, bottom - left + corner)
+        expected = (row * column / total for row in (top, bottom) for column in (left, right))
+        return sum(map(cell_log_weight, counts, expected))
 
     deviation = F.sqrt(top * bottom * left * right / (total - 1)) / total
     reach = _REACH_IN_DEVIATIONS * deviation + _REACH_SLACK
     limits = {
         "_lowest": F.ceil(F.greatest(F.lit(0.0), left - bottom, top * left / total - reach)),
         "_highest": F.floor(F.least(top, left, top * left / total + reach)),
-        "_threshold": log_weight(F.col("_observed")) + F.log(F.lit(_EQUALLY_LIKELY)),
-        "_scale": margins_log_weight(margins, total),
+        "_threshold": log_weight(F.col("_observed")) + math.log(_EQUALLY_LIKELY),
+        "_scale": margins_log_weight([top, bottom, left, right], total),
     }
     is_testable = top * bottom * left * right > 0
     chunk_end = F.least(F.col("_chunk") + _TABLES_PER_CHUNK - 1, "_highest")
     tail = F.sum(F.when(F.col("_weight") <= F.col("_threshold"), F.exp(F.col("_weight") + F.col("_scale"))))
     return (
-        tables.withColumns({"_observed": a, "_top": a + b, "_bottom": c + d, "_left": a + c, "_right": b + d})
+        tables.withColumns(observed)
         .withColumns({name: F.when(is_testable, limit) for name, limit in limits.items()})
         .withColumn("_chunk", F.explode_outer(F.sequence("_lowest", "_highest", F.lit(_TABLES_PER_CHUNK))))
         .withColumn("_corner", F.explode_outer(F.sequence("_chunk", chunk_end)))

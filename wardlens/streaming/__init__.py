@@ -1,5 +1,5 @@
 """Tables that are kept current from feeds of arriving files.
 
 Clinical records can be entered weeks late and must still count, so no stream here has a watermark.
-State is kept on disk instead: in RocksDB for aggregates, and in saved tables for everything else.
+Spark's state store holds only what the calendar bounds. History that grows is kept in saved tables.
 """

@@ -12,15 +12,6 @@ from wardlens.sources.files import Location
 from wardlens.sources.schemas import SCHEMAS
 from wardlens.sources.store import TableStore
 
-STREAM_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Counting the keys in the state costs a read before every write.
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 @dataclass(frozen=True)
 class FeedOptions:
@@ -43,7 +34,7 @@ def read_feed(spark: SparkSession, data_dir: str, table: str, options: FeedOptio
     """Stream ``<data_dir>/<table>.parquet``, a file or a growing folder, with its declared schema."""
     # The file source insists on a folder unless it is given a pattern, so the name is made into one.
     pattern = Location(spark, data_dir) / f"{{{table}.parquet}}"
-    reader = apply_defaults(spark, STREAM_DEFAULTS).readStream.schema(SCHEMAS[table])
+    reader = apply_defaults(spark).readStream.schema(SCHEMAS[table])
     return reader.option("maxFilesPerTrigger", options.files_per_batch).parquet(pattern.path)
 
 

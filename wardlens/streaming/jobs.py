@@ -17,8 +17,12 @@ from wardlens.sources.extracts import Extracts
 from wardlens.sources.schemas import ADMISSIONS, AMENDMENTS, DOSES, ORDERS, THERAPEUTIC_CLASS
 from wardlens.sources.scratch import materialize
 from wardlens.sources.store import TableStore
-from wardlens.streaming import trackers, transforms
+from wardlens.streaming import transforms
+from wardlens.streaming.amended_activity import AmendedActivityTracker
+from wardlens.streaming.courses import CourseTracker
+from wardlens.streaming.dose_counts import ClassDoseTracker, StayDoseTracker
 from wardlens.streaming.feeds import DEFAULT_FEED, FeedOptions, read_feed, run_stream
+from wardlens.streaming.first_dose import FirstDoseTracker, orders_and_doses
 from wardlens.streaming.tables import KeyedTable
 
 
@@ -52,7 +56,8 @@ def stream_daily_class_doses(
 ) -> DataFrame:
     """Keep daily dose counts per therapeutic class current, from a feed that delivers late and twice."""
     store = TableStore(spark, output_dir)
-    tracker = trackers.ClassDoseTracker(store, "daily_class_doses", drug_orders(Extracts(spark, data_dir).orders, settings.drugs))
+    orders = drug_orders(Extracts(spark, data_dir).orders, settings.drugs)
+    tracker = ClassDoseTracker(store, "daily_class_doses", orders)
     run_stream(tracker.follow(read_feed(spark, data_dir, DOSES, feed)), store, "daily_class_doses", feed)
     return tracker.counts.read()
 
@@ -66,7 +71,7 @@ def stream_stay_dose_totals(
 ) -> DataFrame:
     """Keep each cleaned stay's dose totals current, and set aside the doses that belong to no stay."""
     store = TableStore(spark, output_dir)
-    tracker = trackers.StayDoseTracker(store, "stay_dose_totals", Study(spark, data_dir, settings).stays)
+    tracker = StayDoseTracker(store, "stay_dose_totals", Study(spark, data_dir, settings).stays)
     run_stream(tracker.follow(read_feed(spark, data_dir, DOSES, feed)), store, "stay_dose_totals", feed)
     return tracker.totals.read().drop("dates")
 
@@ -91,7 +96,7 @@ def stream_amended_weekly_activity(
 ) -> DataFrame:
     """Keep weekly counts of day cases, inpatients and open stays current as amendments arrive."""
     store = TableStore(spark, output_dir)
-    tracker = trackers.AmendedActivityTracker(store, "amended_weekly_activity", Extracts(spark, data_dir).admissions)
+    tracker = AmendedActivityTracker(store, "amended_weekly_activity", Extracts(spark, data_dir).admissions)
     run_stream(tracker.follow(read_feed(spark, data_dir, AMENDMENTS, feed)), store, "amended_weekly_activity", feed)
     return tracker.weeks.read()
 
@@ -108,7 +113,7 @@ def stream_antimicrobial_courses(
     orders = Extracts(spark, data_dir).orders.where(F.col(THERAPEUTIC_CLASS) == settings.drugs.antimicrobial_class)
     antimicrobials = materialize(orders.select("drug_code").distinct())
     doses = read_feed(spark, data_dir, DOSES, feed).join(antimicrobials, "drug_code", "left_semi")
-    tracker = trackers.CourseTracker(store, "antimicrobial_courses")
+    tracker = CourseTracker(store, "antimicrobial_courses")
     run_stream(tracker.follow(doses), store, "antimicrobial_courses", feed)
     return tracker.courses.read()
 
@@ -118,7 +123,7 @@ def stream_time_to_first_dose(
 ) -> DataFrame:
     """Match a feed of inpatient orders with a feed of doses, to measure the wait for the first dose."""
     store = TableStore(spark, output_dir)
-    tracker = trackers.FirstDoseTracker(store, "time_to_first_dose")
-    events = tracker.events(read_feed(spark, data_dir, ORDERS, feed), read_feed(spark, data_dir, DOSES, feed))
+    tracker = FirstDoseTracker(store, "time_to_first_dose")
+    events = orders_and_doses(read_feed(spark, data_dir, ORDERS, feed), read_feed(spark, data_dir, DOSES, feed))
     run_stream(tracker.follow(events), store, "time_to_first_dose", feed)
     return tracker.waits.read()

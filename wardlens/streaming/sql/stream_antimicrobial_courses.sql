@@ -5,7 +5,8 @@ WITH given AS (
                              + INTERVAL 48 HOUR, true) AS begins
     FROM patient_medication_admins
     WHERE project_id IS NOT NULL AND start_datetime IS NOT NULL
-        AND drug_code IN (SELECT drug_code FROM patient_medication_orders WHERE drug_therapeutic_class_name = 'Infection')
+        AND drug_code IN (SELECT drug_code FROM patient_medication_orders
+                          WHERE drug_therapeutic_class_name = 'Infection')
 )
 SELECT project_id, drug_code, min(moment) AS first_dose, max(moment) AS last_dose, count(*) AS doses,
        last_dose >= first_dose + INTERVAL 72 HOUR AS needs_review

@@ -33,14 +33,17 @@ def _pieces_to_merge(version: int) -> int:
 class BatchTable:
     """A table that grows by one append per micro-batch."""
 
-    def __init__(self, store: TableStore, name: str, schema: StructType) -> None:
-        self.store, self.name, self.schema = store, name, schema
+    def __init__(self, store: TableStore, name: str, schema: StructType | str) -> None:
+        self.store, self.name = store, name
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
     def has(self, batch: int) -> bool:
+        """Whether this batch has been saved already."""
         stamp = self.store.stamp(self.name)
         return stamp is not None and int(stamp) >= batch
 
     def append(self, rows: DataFrame, batch: int) -> None:
+        """Save the rows of a batch, unless that has been done."""
         if self.has(batch):
             return
         commit = self.store.commit(self.name)
@@ -51,6 +54,7 @@ class BatchTable:
         self.store.append(self.name, rows, stamp=str(batch), absorb=absorb, tidy=self._tidy)
 
     def read(self) -> DataFrame:
+        """All saved rows; none before the first batch."""
         return self.store.read(self.name) if self.store.commit(self.name) else self._no_rows()
 
     def _tidy(self, pieces: DataFrame) -> DataFrame:
@@ -64,7 +68,7 @@ class BatchTable:
 class KeyedTable(BatchTable):
     """A table with one row per key. A batch saves only the rows it changes, and reading takes the latest."""
 
-    def __init__(self, store: TableStore, name: str, schema: StructType, keys: Sequence[str]) -> None:
+    def __init__(self, store: TableStore, name: str, schema: StructType | str, keys: Sequence[str]) -> None:
         super().__init__(store, name, schema)
         self.keys = keys
 
