@@ -18,6 +18,7 @@ def spark():
         "spark.driver.memory": "4g",
         # A zone whose clocks change, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "Europe/London",
+        "spark.sql.crossJoin.enabled": "false",
         # On small tables the time goes into compiling code and clearing memory, not into the rows.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.buffer.pageSize": "1m",

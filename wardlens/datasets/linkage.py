@@ -13,7 +13,7 @@ from wardlens.datasets.admissions import admission_details, hospital_days
 from wardlens.functions.arithmetic import rate, sum_if_complete
 from wardlens.functions.dates import age_in_years, elapsed, on_or_after
 from wardlens.operators.categories import common_levels, keep_levels
-from wardlens.operators.joins import matched, never_broadcast, unmatched
+from wardlens.operators.joins import matched, matched_or_alone, never_broadcast, unmatched
 from wardlens.operators.skew import salt_hot_keys
 from wardlens.settings import StudySettings
 from wardlens.sources.schemas import DRUG_CLASSES, THERAPEUTIC_CLASS
@@ -126,15 +126,10 @@ def admission_day_orders(stays: DataFrame, orders: DataFrame) -> DataFrame:
     """One row per hospital day and order written on it; a day without orders appears once, with nulls."""
     about_the_stay = ["adm_no_drugs", *SURGERY_COLUMNS, *PATIENT_COLUMNS]
     about_the_order = ["start_datetime_meds", "drug_code", THERAPEUTIC_CLASS, "admins_this_period"]
-    stay_columns = [name for name in DAY_COLUMNS if name != "date"]
-    flagged = stays.withColumn("adm_no_drugs", F.col("total_drugs_ordered") == 0)
-    days = hospital_days(materialize(flagged.select(*stay_columns, *about_the_stay, "start_date", "last_date")))
+    days = hospital_days(stays.withColumn("adm_no_drugs", F.col("total_drugs_ordered") == 0))
     orders = orders.withColumnsRenamed({"start_date": "date", "start_datetime": "start_datetime_meds"})
-    return (
-        matched(days, salted(orders), PATIENT_DAY)
-        .unionByName(unmatched(days, orders, PATIENT_DAY), allowMissingColumns=True)
-        .select(*DAY_COLUMNS, *about_the_order, *about_the_stay)
-    )
+    linked = matched_or_alone(days, salted(orders.select(*PATIENT_DAY, *about_the_order)), PATIENT_DAY)
+    return linked.select(*DAY_COLUMNS, *about_the_order, *about_the_stay)
 
 
 def _within_stay(moment: Column) -> Column:
@@ -151,7 +146,8 @@ def doses_and_empty_days(days: DataFrame, doses: DataFrame) -> DataFrame:
 
     A day whose doses all lie outside the stay's hours gets neither.
     """
-    return doses_in_stay(days, doses).unionByName(unmatched(days, doses, PATIENT_DAY), allowMissingColumns=True)
+    given = F.col(DOSE_TIME)
+    return matched_or_alone(days, doses, PATIENT_DAY).where(given.isNull() | _within_stay(given))
 
 
 def _flagged_empty_days(days: DataFrame, doses: DataFrame, last_discharge: Column) -> DataFrame:

@@ -65,7 +65,8 @@ def lump_rare(
 def lump_top_n(rows: DataFrame, column: str, n: int) -> DataFrame:
     """Keep the ``n`` commonest levels, and any that tie with the last. Null competes like the others."""
     sizes = rows.groupBy(column).agg(F.count("*").alias("_rows"))
-    return keep_levels(rows, column, top_k_with_ties(sizes, n, "_rows"))
+    smallest_kept = sizes.orderBy(F.desc("_rows")).limit(n).agg(F.min("_rows")).scalar()
+    return keep_levels(rows, column, sizes.where(F.col("_rows") >= smallest_kept))
 
 
 def display_order(level: ColumnOrName, last: str = OTHER_LEVEL) -> list[Column]:

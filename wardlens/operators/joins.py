@@ -1,8 +1,8 @@
-"""Joins that treat null as a key and stay splittable when one key is hot.
+"""Joins that treat null as a key, and joins between a table of days and a table of events.
 
-Adaptive execution splits an oversized join partition only on a side whose rows need not meet in one
-task: either side of an inner join, and the left side of a left, semi or anti join. The joins here keep
-the large table on such a side.
+A lookup keeps the large table on the left, the side of a left join on which adaptive execution can split
+an oversized partition. The day joins expect events that have been through ``salt_hot_keys`` or have been
+aggregated to one row per key.
 """
 
 from __future__ import annotations
@@ -42,13 +42,13 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
 
 
 def matched(days: DataFrame, events: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row for each day and event that agree on the keys. The events may be salted on those keys."""
+    """One row for each day and event that agree on the keys."""
     days, keys = with_matching_salts(days, events, keys)
     return never_broadcast(days).join(events, keys).drop(SALT)
 
 
 def locate_events(events: DataFrame, days: DataFrame, keys: Sequence[str], within: Column) -> DataFrame:
-    """Each event, which may be salted, with the days of its key that satisfy ``within``, or else with nulls."""
+    """Each event with the days of its key that satisfy ``within``, or else with nulls."""
     days, keys = with_matching_salts(days, events, keys)
     renamed = {key: f"_day_{key}" for key in keys}
     matches = [F.col(key) == F.col(other) for key, other in renamed.items()]
@@ -57,8 +57,16 @@ def locate_events(events: DataFrame, days: DataFrame, keys: Sequence[str], withi
 
 
 def unmatched(days: DataFrame, events: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The days that have no event. Events are reduced to their keys before they are shuffled.
+    """The days that have no event. Events are reduced to their keys before they are shuffled."""
+    return never_broadcast(days).join(events.select(*keys).distinct(), list(keys), "left_anti")
+
 
-    Together with :func:`matched` this gives a left join that tolerates hot keys among the events.
+def matched_or_alone(days: DataFrame, events: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each day with each of its events, or once with nulls if it has none.
+
+    A salted day cannot tell from its own share of the events that there are none, so in that case the
+    days without events are found separately.
     """
-    return never_broadcast(days).join(events.select(*keys).distinct(), list(keys), "left_anti")
+    if SALT in events.columns:
+        return matched(days, events, keys).unionByName(unmatched(days, events, keys), allowMissingColumns=True)
+    return never_broadcast(days).join(events, list(keys), "left")

@@ -148,21 +148,18 @@ def forward_fill(rows: DataFrame, keys: Sequence[str], order: str, columns: Sequ
     return filled.withColumns({name: F.col(name)[name] for name in columns})
 
 
-def _one_row_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[[Column], Column]
-) -> DataFrame:
-    ranked = F.struct(*order, *(name for name in rows.columns if name not in (*keys, *order)))
-    return rows.groupBy(*keys).agg(pick(ranked).alias("_row")).select(*keys, "_row.*").select(rows.columns)
-
+def first_row_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
+    """The whole earliest row of each key.
 
-def first_row_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The whole earliest row of each key. As an aggregate, it shrinks hot keys before the shuffle."""
-    return _one_row_per_key(rows, keys, order, F.min)
+    Spark applies a limit of this kind in every task before the shuffle, so a hot key sends one row per task.
+    """
+    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("_position", position).where(F.col("_position") == 1).drop("_position")
 
 
 def last_row_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The whole latest row of each key; a null in ``order`` counts as earliest."""
-    return _one_row_per_key(rows, keys, order, F.max)
+    return first_row_per_key(rows, keys, [F.desc_nulls_last(name) for name in order])
 
 
 def join_as_of(

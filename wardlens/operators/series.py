@@ -64,6 +64,7 @@ def repeat_per_level(series: DataFrame, day: str, levels: DataFrame, step_days:
     """One copy of the series for each row of ``levels``: the frame for zero-filling counts by level.
 
     Each level generates its own dates and joins the series on them, so any number of levels is fine.
+    The series, being bounded by the calendar, is the side that is broadcast.
     """
     dates = series.agg(_dates_between(F.min(day), F.max(day), step_days)).scalar()
     return levels.withColumn(day, dates).withColumn(day, F.explode(day)).join(F.broadcast(series), day)

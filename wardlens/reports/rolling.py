@@ -54,6 +54,7 @@ def rolling_occupancy(cohort: DataFrame, settings: StudySettings) -> DataFrame:
     """Inpatient stays present at some time of each date. Leaving at 00:00 is leaving the day before."""
     first_day = F.unix_date(F.to_date("start_datetime_adms"))
     last_day = F.unix_date(F.to_date(F.col("end_datetime_adms") - F.lit(INSTANT)))
-    census = interval_census(cohort.where(F.col("patient_class") == INPATIENT), [], first_day, last_day)
-    daily = census.select(F.date_from_unix_date("tick").alias("base_date"), F.col("present").alias("n"))
-    return _smoothed(daily, [], "base_date", "n", settings)
+    inpatients = cohort.where(F.col("patient_class") == INPATIENT)
+    census = interval_census(inpatients, ["patient_class"], first_day, last_day)
+    daily = census.withColumns({"base_date": F.date_from_unix_date("tick"), "n": F.col("present")})
+    return _smoothed(daily, ["patient_class"], "base_date", "n", settings).drop("patient_class")
