@@ -51,6 +51,14 @@ def test_a_stopped_merge_leaves_the_old_table(spark, awkward_dir, store):
     assert_same_table(left.toArrow(), by_definition("unamended_stays", awkward_dir))
 
 
+def test_occupancy_is_rebuilt_if_the_stays_it_counted_were_cleared_away(spark, awkward_dir, store):
+    save_occupancy(store)
+    merge_amendments(store, Extracts(spark, awkward_dir).amendments)
+    store.release_superseded(AMENDED_STAYS)
+    refresh_occupancy(store)
+    assert rows_of(store.read(DAILY_OCCUPANCY)) == rows_of(daily_occupancy(store.read(AMENDED_STAYS)))
+
+
 def test_a_new_admission_lengthens_open_stays_and_a_new_extract_starts_afresh(spark, tmp_path):
     def stay(number: int, start: str, end: str | None) -> dict:
         return {"encounter_key": number, "project_id": 1, "start_datetime": start, "end_datetime": end}

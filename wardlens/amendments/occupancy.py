@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wardlens.amendments.merge import AMENDED_STAYS, STAY_KEY, remaining_stays
 from wardlens.functions.arithmetic import sum_or_zero
 from wardlens.operators.intervals import closed_at_latest, interval_census
+from wardlens.sources.files import Location
 from wardlens.sources.scratch import materialize
 from wardlens.sources.store import TableStore
 
@@ -57,11 +58,14 @@ def occupancy_difference(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def _counted_version(store: TableStore) -> int | None:
-    """The version of the stays that the saved occupancy reflects, if it grew from the current extract."""
-    counted = store.stamp(DAILY_OCCUPANCY)
-    if counted and store.commit(AMENDED_STAYS, int(counted)).stamp == store.stamp(AMENDED_STAYS):
-        return int(counted)
-    return None
+    """The version of the stays that the saved occupancy counts, if it is of this extract and still stored."""
+    stamp = store.stamp(DAILY_OCCUPANCY)
+    if stamp is None:
+        return None
+    version = int(stamp)
+    is_same_extract = store.commit(AMENDED_STAYS, version).stamp == store.stamp(AMENDED_STAYS)
+    is_stored = all(Location(store.spark, path).exists() for path in store.paths(AMENDED_STAYS, version))
+    return version if is_same_extract and is_stored else None
 
 
 def save_occupancy(store: TableStore) -> None:

@@ -91,8 +91,8 @@ def screen_repeats(admissions: DataFrame, episodes: DataFrame, settings: StudySe
 
     A short entry is a false start if the patient has any other entry that day. If exactly one entry
     remains after those, it is the stay and the row shows its columns. If several remain, none can be
-    trusted. Deciding on counts lets any number of copies collapse before the first shuffle, and the
-    window that follows sees one row per end date and specialty.
+    trusted. Deciding on counts lets any number of copies collapse inside each task, and the window that
+    follows sees one row per end date and specialty.
     """
     stays = with_admitting_specialty(close_open_stays(recorded_stays(admissions)), episodes)
     is_short = F.col("end_datetime") < F.col("start_datetime") + F.lit(timedelta(minutes=settings.short_stay_minutes))

@@ -20,6 +20,7 @@ from wardlens.operators.skew import HotKeys
 from wardlens.sources.scratch import materialize
 
 _RANGE = "_range"
+_WHOLE_TABLE = "_whole_table"
 _UNCUT = -1
 _PREVIOUS_ROW = -1
 
@@ -90,7 +91,8 @@ class OrderedGroups:
     def split(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> OrderedGroups:
         """For groups of any size. ``rows`` are read more than once, so they should be a stored table."""
         if not keys:
-            return cls(_numbered_ranges(rows.repartitionByRange(*order)), keys, order)
+            one_group = rows.repartitionByRange(*order).withColumn(_WHOLE_TABLE, F.lit(True))
+            return cls(_numbered_ranges(one_group), [_WHOLE_TABLE], order)
         hot = HotKeys.find(rows, keys)
         if hot is None:
             return cls.bounded(rows, keys, order)
@@ -105,7 +107,7 @@ class OrderedGroups:
 
     @property
     def rows(self) -> DataFrame:
-        return self.frame.drop(_RANGE)
+        return self.frame.drop(_RANGE, _WHOLE_TABLE)
 
     def scan(self, **scans: Scan) -> OrderedGroups:
         """Add or replace one column per scan. A further scan may use them and reuses the same ranges."""

@@ -31,7 +31,8 @@ class Study:
     """Every dataset of one study. Each is planned on first use and then shared by all that need it.
 
     Only the extracts that a dataset depends on are opened. The cleaned stays feed nearly everything, so
-    they are computed once and written to shared scratch space.
+    they are computed once and written to shared scratch space. A property that is named after a job
+    holds that job's table; the others are the steps in between.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT_SETTINGS) -> None:
@@ -43,7 +44,7 @@ class Study:
         return run_together(self.extracts.spark, lambda name: getattr(self, name), datasets)
 
     def use_saved(self, dataset: str, rows: DataFrame) -> None:
-        """Let everything planned from now on read a saved copy of a dataset."""
+        """Let everything planned from now on read a saved copy of a dataset, also for the steps it contains."""
         setattr(self, dataset, rows)
         if dataset == "clean_admissions":
             self.stays = rows.select(admissions.CORE_COLUMNS)
@@ -68,6 +69,7 @@ class Study:
 
     @planned_once
     def doses(self) -> DataFrame:
+        """Doses of real drugs with their classes, ready to be joined to hospital days."""
         return linkage.salted(medication.medication_doses(self.clean_administrations, self.settings.drugs))
 
     @planned_once
@@ -76,6 +78,7 @@ class Study:
 
     @planned_once
     def operations(self) -> DataFrame:
+        """The bookings that took place."""
         return theatre.operations(self.extracts.theatre)
 
     @planned_once
@@ -84,6 +87,7 @@ class Study:
 
     @planned_once
     def detailed_stays(self) -> DataFrame:
+        """The cleaned stays with all their columns, not yet computed."""
         self.extracts.check([ADMISSIONS, EPISODES])
         return admissions.clean_stays(self.extracts.admissions, self.extracts.episodes, self.settings)
 
@@ -96,6 +100,7 @@ class Study:
 
     @planned_once
     def stays(self) -> DataFrame:
+        """The cleaned stays without their text columns, computed once."""
         return materialize(self.detailed_stays.select(admissions.CORE_COLUMNS))
 
     @planned_once
@@ -104,20 +109,24 @@ class Study:
 
     @planned_once
     def linkable_stays(self) -> DataFrame:
+        """The stays that occupy a bed, with the smaller specialties pooled."""
         return admissions.linkable_stays(self.stays, self.settings)
 
     @planned_once
     def days(self) -> DataFrame:
+        """One row per linkable stay and date."""
         return admissions.hospital_days(self.linkable_stays)
 
     @planned_once
     def paediatric_stays(self) -> DataFrame:
+        """The linkable stays within the age limit, with sex and age."""
         return linkage.paediatric_stays(*self.prepare("linkable_stays", "demographics"), self.settings)
 
     # Events linked to stays
 
     @planned_once
     def stays_with_activity(self) -> DataFrame:
+        """The paediatric stays with their order and surgery totals."""
         stays, orders, operations = self.prepare("paediatric_stays", "eligible_orders", "operations")
         return linkage.with_activity(
             stays, linkage.order_totals(self.days, orders), linkage.surgery_totals(self.days, operations)
@@ -125,6 +134,7 @@ class Study:
 
     @planned_once
     def admission_routes(self) -> DataFrame:
+        """Each admission's problem, type and source, with the rare ones pooled."""
         return linkage.admission_routes(self.paediatric_stays, self.extracts.admissions, self.settings)
 
     @planned_once
@@ -145,10 +155,12 @@ class Study:
 
     @planned_once
     def stay_doses(self) -> DataFrame:
+        """One row per dose and stay that contains it."""
         return linkage.doses_in_stay(*self.prepare("days", "doses"))
 
     @planned_once
     def doses_and_empty_days(self) -> DataFrame:
+        """The stay doses, plus a placeholder for each day without doses."""
         return linkage.doses_and_empty_days(*self.prepare("days", "doses"))
 
     # Daily rates
@@ -160,6 +172,7 @@ class Study:
 
     @planned_once
     def patient_days(self) -> DataFrame:
+        """The number of hospital days per date and patient class."""
         return materialize(rates.daily_patient_days(self.days))
 
     @planned_once
@@ -190,10 +203,12 @@ class Study:
 
     @planned_once
     def cohort(self) -> DataFrame:
+        """The cohort's stays, for work that needs neither orders nor surgery."""
         return cohort.select_cohort(self.paediatric_stays, self.settings)
 
     @planned_once
     def cohort_with_activity(self) -> DataFrame:
+        """The cohort's stays with their order and surgery totals."""
         return cohort.select_cohort(self.stays_with_activity, self.settings)
 
     @planned_once

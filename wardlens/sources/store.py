@@ -49,25 +49,21 @@ class TableStore:
         self.spark = spark
         self.root = Location(spark, root) if root else scratch_folder(spark)
         self._own_folders: dict[str, list[OwnFolder]] = defaultdict(list)
+        self._seen_versions: dict[str, int] = {}
 
     def commit(self, table: str, version: int | None = None) -> Commit | None:
         """The given or else the latest version of a table; ``None`` if no save has finished."""
-        commits = self.root / table / _COMMITS
-        if version is None:
-            published = [name for name in commits.names() if name.endswith(".json")]
-            if not published:
-                return None
-            version = int(published[-1].removesuffix(".json"))
-        return Commit(**json.loads(self._commit_file(table, version).read_text()))
+        version = version or self._latest_version(table)
+        return Commit(**json.loads(self._commit_file(table, version).read_text())) if version else None
 
     def stamp(self, table: str) -> str | None:
         """The stamp of the latest version; ``None`` if no save has finished."""
         commit = self.commit(table)
         return commit.stamp if commit else None
 
-    def paths(self, table: str) -> list[str]:
-        """The Parquet folders that make up the latest version, for other tools to read."""
-        commit = self.commit(table)
+    def paths(self, table: str, version: int | None = None) -> list[str]:
+        """The Parquet folders of the given or else the latest version, for other tools to read."""
+        commit = self.commit(table, version)
         return self._paths(table, commit) if commit else []
 
     def read(self, table: str, version: int | None = None) -> DataFrame:
@@ -77,9 +73,7 @@ class TableStore:
             raise FileNotFoundError(f"No finished table {table} in {self.root.path}")
         return self._rows(table, commit)
 
-    def save(
-        self, table: str, rows: DataFrame, *, partition_by: Sequence[str] = (), stamp: str = ""
-    ) -> DataFrame:
+    def save(self, table: str, rows: DataFrame, *, partition_by: Sequence[str] = (), stamp: str = "") -> DataFrame:
         """Replace a table and return the rows as they were saved."""
         return self._publish(table, rows, self.commit(table), [], partition_by, stamp)
 
@@ -104,7 +98,7 @@ class TableStore:
         return self._publish(table, rows, previous, kept, (), stamp)
 
     def superseded(self, table: str) -> list[str]:
-        """Folders of replaced versions and unfinished saves, which a retention policy may clear."""
+        """Folders of replaced versions and unfinished saves. They can be cleared while no job is running."""
         commit = self.commit(table)
         in_use = {_COMMITS, *(commit.folders if commit else ())}
         folder = self.root / table
@@ -117,6 +111,17 @@ class TableStore:
             folder.remove()
             self._own_folders[table].remove(folder)
 
+    def _latest_version(self, table: str) -> int:
+        """The commits are listed once. After that it is enough to look for the next, however many there are."""
+        version = self._seen_versions.get(table)
+        if version is None:
+            names = (self.root / table / _COMMITS).names()
+            version = max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
+        while self._commit_file(table, version + 1).exists():
+            version += 1
+        self._seen_versions[table] = version
+        return version
+
     def _commit_file(self, table: str, version: int) -> Location:
         return self.root / table / _COMMITS / f"{version:010d}.json"
 
