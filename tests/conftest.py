@@ -20,7 +20,7 @@ def spark():
         "spark.sql.session.timeZone": "Europe/London",
         "spark.sql.crossJoin.enabled": "false",
         # On small tables the time goes into compiling code and clearing memory, not into the rows.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC -Xms2g",
         "spark.buffer.pageSize": "1m",
         "spark.ui.showConsoleProgress": "false",
     }

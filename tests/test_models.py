@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
-from tests.support import by_definition, extract, frame, rows_of, sql_database
+from tests.support import at, by_definition, extract, frame, rows_of, sql_database
 from wardlens import Study, StudySettings
 from wardlens.activity.beds import STAY_QUANTILES, approx_stay_quantiles
 from wardlens.catalog import JOBS
@@ -20,7 +20,7 @@ from wardlens.models import dose_change, drug_names, drug_profiles, matching, st
 from wardlens.models.features import fetch_summary
 from wardlens.models.poisson import period_rate_ratio
 from wardlens.prescribing.usage import approx_distinct_patients
-from wardlens.sources.schemas import ORDERS, THERAPEUTIC_CLASS
+from wardlens.sources.schemas import ADMISSIONS, DEMOGRAPHICS, LEGACY_ADMISSIONS, ORDERS, THERAPEUTIC_CLASS
 from wardlens.sources.scratch import materialize
 
 SETTINGS = StudySettings()
@@ -170,6 +170,33 @@ def test_bootstrap_agrees_with_drawing_patients(sample):
         assert (row.ci_low, row.ci_high) == approx((low, high), abs=0.15 * (high - low))
 
 
+def test_bootstrap_on_degenerate_classes(spark):
+    doses = {"always doubles": (2, 4), "no earlier doses": (0, 3), "only later": (None, 3)}
+    stays = [
+        (name, patient, bool(later), count * (patient + 1), patient + 1)
+        for name, counts in doses.items()
+        for later, count in enumerate(counts)
+        for patient in range(5)
+        if count is not None
+    ]
+    layout = "patient_class string, project_id long, covid boolean, total_drugs_admin long, hosp_days_adms int"
+    assert rows_of(dose_change.bootstrap_change(frame(spark, layout, stays * 2))) == [
+        ("always doubles", 5, 1.0, 1.0, 1.0),
+        ("no earlier doses", 5, None, None, None),
+        ("only later", 5, None, None, None),
+    ]
+
+
+def test_forecast_continues_a_regular_week(spark):
+    mondays = [at("2019-04-29 09:00") + timedelta(weeks=week) for week in range(47)]
+    stays = [{"project_id": n, "start_datetime": start, "end_datetime": start} for start in mondays for n in (1, 2)]
+    ignored = [stays[0], {**stays[0], "project_id": None}, {**stays[0], "end_datetime": at("2019-01-01")}]
+    admissions, legacy = extract(spark, ADMISSIONS, stays + ignored), extract(spark, LEGACY_ADMISSIONS, [])
+    for row in trends.expected_admissions(admissions, legacy, SETTINGS).collect():
+        usual = 2 * (row.patient_class == "Day Case" and row.date.weekday() == 0)
+        assert (row.expected, row.shortfall) == (usual, usual * (row.date >= SETTINGS.cutoff))
+
+
 def test_forecast_holds_up_and_cannot_see_ahead(sample, sample_dir):
     admissions, legacy = sample.extracts.admissions, sample.extracts.legacy_admissions
     key = ["patient_class", "date"]
@@ -208,6 +235,18 @@ def test_long_stay_risk_beats_the_booked_class_and_ignores_later_outcomes(sample
     assert list(local(altered, "adms_id").risk) == approx(list(scored.risk))
 
 
+def test_risk_for_null_and_unseen_values_and_open_stays(spark):
+    earlier = [("2020-01-01", "2020-02-01", days, booked) for days, booked in [(9, "major"), (1, None)] * 40]
+    later = [("2020-04-01", None, 8, "major"), ("2020-04-01", None, 7, "new"), ("2020-04-01", "2020-04-07", 7, None)]
+    layout = "adms_id long, start_date date, original_end_date date, hosp_days_adms int, patient_class_booked string"
+    unknown = ", project_id long, admission_type string, admission_source string, tfc_name string"
+    stays = frame(spark, layout + unknown, [(n, *stay) for n, stay in enumerate(earlier + later)])
+    scored = rows_of(stay_length.long_stay_risk(stays, extract(spark, DEMOGRAPHICS, []), SETTINGS))
+    _, outcomes, (major, unseen, null) = zip(*scored)
+    assert outcomes == (True, None, False)
+    assert null < 0.3 and unseen == approx(0.5) and major > 0.7
+
+
 def test_risk_is_given_even_without_anything_to_learn_from(spark, awkward_dir):
     scored = JOBS["long_stay_risk"](spark, awkward_dir, StudySettings(cutoff=date(2000, 1, 3)))
     assert rows_of(scored.select("risk").distinct()) == [(0.5,)]
@@ -255,14 +294,14 @@ def test_clusters_are_tight_settled_and_repeatable(study):
     assert (found.distance**2).sum() <= spread * (1 + 1e-9)
 
 
-def test_sketched_quantiles_are_within_their_rank_error(sample, sample_dir):
-    exact = sql_database(sample_dir).sql(
+def test_sketched_quantiles_are_within_their_rank_error(study):
+    exact = sql_database(study.extracts.folder.path).sql(
         "SELECT hospital_service, start_datetime >= '2020-03-23', "
-        "list_sort(list(epoch(end_datetime - start_datetime))) "
+        "list_sort(list((epoch_us(end_datetime) - epoch_us(start_datetime)) / 1e6)) "
         "FROM patient_hospital_admissions WHERE end_datetime >= start_datetime GROUP BY ALL"
     )
     hours = {(service, later): np.array(seconds) / 3600 for service, later, seconds in exact.fetchall()}
-    for row in approx_stay_quantiles(sample.extracts.admissions.repartition(4), SETTINGS, rank_error=0.01).collect():
+    for row in approx_stay_quantiles(study.extracts.admissions.repartition(4), SETTINGS, rank_error=0.01).collect():
         values = hours.pop((row.hospital_service, row.period == "COVID-19"))
         assert row.n == len(values)
         for name, share in STAY_QUANTILES.items():

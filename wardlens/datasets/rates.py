@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlens.datasets.linkage import PATIENT_DAY, STAY_DAY
+from wardlens.datasets.linkage import DOSE_TIME, PATIENT_DAY, STAY_DAY
 from wardlens.functions.arithmetic import rate
 from wardlens.functions.dates import on_or_after
 from wardlens.operators.categories import lump_rare
@@ -51,13 +51,21 @@ def daily_administration_rate(dose_rows: DataFrame, patient_days: DataFrame) ->
     )
 
 
-def _count_by_therapeutic_class(dose_rows: DataFrame, keys: list[str], settings: StudySettings) -> DataFrame:
-    """Dose rows per key and ``drug_class``. Rare and missing classes share a name but keep their rows.
+def daily_doses(stay_doses: DataFrame) -> DataFrame:
+    """The ``doses`` given within stays, per date and patient class."""
+    return stay_doses.groupBy(*CLASS_DAY).agg(F.count("*").alias("doses"))
 
-    Counting comes first, so one pass over the doses gives both the class sizes and the result.
+
+def count_by_therapeutic_class(dose_rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Per key and ``drug_class``, all rows as ``meds_given`` and those that are not placeholders as ``doses``.
+
+    The counts are written out, so that one pass over the doses gives both the class sizes and the result.
     """
     classes = dose_rows.groupBy(*keys, F.col(THERAPEUTIC_CLASS).alias("drug_class"))
-    counts = materialize(classes.agg(F.count("*").alias("meds_given")))
+    return materialize(classes.agg(F.count("*").alias("meds_given"), F.count(DOSE_TIME).alias("doses")))
+
+
+def _pool_rare_classes(counts: DataFrame, settings: StudySettings) -> DataFrame:
     return lump_rare(counts, "drug_class", settings.min_level_rows, weight="meds_given", keep_missing=False)
 
 
@@ -85,9 +93,9 @@ def _class_rates(counts: DataFrame, patient_days: DataFrame, per: int, settings:
     )
 
 
-def therapeutic_class_rate(dose_rows: DataFrame, patient_days: DataFrame, settings: StudySettings) -> DataFrame:
-    """Daily administrations of each therapeutic class per 100 patient-days."""
-    counts = _count_by_therapeutic_class(dose_rows, CLASS_DAY, settings)
+def therapeutic_class_rate(daily_counts: DataFrame, patient_days: DataFrame, settings: StudySettings) -> DataFrame:
+    """Daily administrations of each therapeutic class per 100 patient-days, from the daily class counts."""
+    counts = _pool_rare_classes(daily_counts, settings)
     pooled = counts.groupBy(*CLASS_DAY, "drug_class").agg(F.sum("meds_given").alias("meds_given"))
     return _class_rates(pooled, patient_days, DOSES_PER, settings)
 
@@ -97,7 +105,7 @@ def therapeutic_class_dot(dose_rows: DataFrame, patient_days: DataFrame, setting
 
     A day of therapy is one stay receiving the class on one date, however many doses that took.
     """
-    exposures = _count_by_therapeutic_class(dose_rows, [*STAY_DAY, "patient_class"], settings)
+    exposures = _pool_rare_classes(count_by_therapeutic_class(dose_rows, [*STAY_DAY, "patient_class"]), settings)
     # Only the pooled class can have several rows for one stay and date, so only it is made distinct.
     is_pooled = F.col("drug_class") == OTHER_LEVEL
     stays_exposed = F.count_if(~is_pooled) + F.count_distinct(F.when(is_pooled, F.col("adms_id")))
@@ -120,5 +128,5 @@ def wide_rates(rates: DataFrame, level: str) -> DataFrame:
 
 def class_indicator_matrix(dose_rows: DataFrame, settings: StudySettings) -> DataFrame:
     """One row per hospital day, with a 0/1 column for each therapeutic class."""
-    exposures = _count_by_therapeutic_class(dose_rows, STAY_DAY, settings)
+    exposures = _pool_rare_classes(count_by_therapeutic_class(dose_rows, STAY_DAY), settings)
     return pivot_indicators(exposures, ["adms_id", "date"], "drug_class", CLASS_PREFIXES[THERAPEUTIC_CLASS])

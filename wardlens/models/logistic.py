@@ -32,8 +32,8 @@ class LogisticModel:
     levels: dict[str, list[str | None]]
     coefficients: np.ndarray
 
-    def terms(self) -> Column:
-        """A row's non-zero terms as ``(index, value)``. A level that the model does not know has none."""
+    def terms(self) -> list[Column]:
+        """A row's terms as ``(index, value)``, one per column. An unknown level has a null index."""
         terms = [(F.lit(0), F.lit(1.0))]
         terms += [(F.lit(index), F.col(name)) for index, name in enumerate(self.numeric, 1)]
         offset = len(terms)
@@ -43,16 +43,15 @@ class LogisticModel:
             known = nested_constant(index_of, "map<string,int>")[F.col(name).cast("string")]
             terms.append((F.when(F.col(name).isNull(), if_null).otherwise(known), F.lit(1.0)))
             offset += len(levels)
-        structs = [F.struct(index.alias("index"), value.cast("double").alias("value")) for index, value in terms]
-        return F.filter(F.array(*structs), lambda term: term["index"].isNotNull())
+        return [F.struct(index.alias("index"), value.cast("double").alias("value")) for index, value in terms]
 
-    def log_odds(self, terms: Column | None = None) -> Column:
+    def log_odds(self, terms: Sequence[Column]) -> Column:
         weights = nested_constant(self.coefficients.tolist(), "array<double>")
-        terms = self.terms() if terms is None else terms
-        return F.aggregate(terms, F.lit(0.0), lambda total, term: total + weights[term["index"]] * term["value"])
+        return sum(F.zeroifnull(weights[term["index"]] * term["value"]) for term in terms)
 
     def probability(self) -> Column:
-        return 1 / (1 + F.exp(-self.log_odds()))
+        """The fitted chance of the outcome for a row that has the model's columns."""
+        return 1 / (1 + F.exp(-self.log_odds(self.terms())))
 
 
 def fit_logistic(
@@ -94,7 +93,8 @@ def fit_logistic(
 
 
 def _minimise(patterns: DataFrame, model: LogisticModel, penalty: float) -> LogisticModel:
-    design = materialize(patterns.select("trials", "events", model.terms().alias("terms")))
+    terms = [term.alias(f"term_{position}") for position, term in enumerate(model.terms())]
+    design = materialize(patterns.select("trials", "events", *terms))
     ridge = np.r_[0.0, np.full(len(model.coefficients) - 1, penalty)]
     lowest, step = np.inf, np.zeros_like(ridge)
     for _ in range(MAX_STEPS):
@@ -124,11 +124,12 @@ def _derivatives(design: DataFrame, model: LogisticModel) -> tuple[float, np.nda
         "slope": trials * chance - events,
         "curvature": trials * chance * (1 - chance),
     }
+    terms = [F.col(name) for name in design.drop("trials", "events").columns]
     sums = (
-        design.withColumn("log_odds", model.log_odds(F.col("terms")))
+        design.withColumn("log_odds", model.log_odds(terms))
         .withColumns(per_pattern)
-        .withColumn("row", F.explode("terms"))
-        .withColumn("column", F.explode("terms"))
+        .withColumn("row", F.explode(F.array(*terms)))
+        .withColumn("column", F.explode(F.array(*terms)))
         .where(F.col("row.index") <= F.col("column.index"))
         .groupBy("row.index", "column.index")
         .agg(*(F.sum(F.col(name) * F.col("row.value") * F.col("column.value")) for name in per_pattern))

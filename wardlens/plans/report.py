@@ -37,10 +37,13 @@ def reuse_finished_build(study: Study, store: TableStore) -> None:
 
 
 def report_rows(study: Study) -> DataFrame:
-    """The four comparison tables as one tidy result. What they share is worked out once, up front."""
+    """The four comparison tables as one tidy result. Orders and doses are linked once for all of them."""
     spark = study.extracts.spark
-    study.prepare("stays_with_activity", "stay_doses")
-    study.use_saved("stays_with_activity", materialize(study.stays_with_activity))
+    shared = {
+        "stays_with_activity": lambda: materialize(study.stays_with_activity),
+        "daily_doses": lambda: study.daily_class_doses,
+    }
+    run_together(spark, lambda name: study.use_saved(name, shared[name]()), shared)
     tables = run_together(spark, lambda name: materialize(getattr(study, name)), REPORT_TABLES)
     return comparisons.combine_tables(tables, study.settings)
 

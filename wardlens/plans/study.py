@@ -175,6 +175,16 @@ class Study:
         """The number of hospital days per date and patient class."""
         return materialize(rates.daily_patient_days(self.days))
 
+    @planned_once
+    def daily_doses(self) -> DataFrame:
+        """The doses given within stays per date and patient class."""
+        return rates.daily_doses(self.stay_doses)
+
+    @planned_once
+    def daily_class_doses(self) -> DataFrame:
+        """The same by therapeutic class, with and without placeholders."""
+        return rates.count_by_therapeutic_class(self.dose_rows, rates.CLASS_DAY)
+
     @planned_once
     def occupancy_by_specialty(self) -> DataFrame:
         return rates.occupancy_by_specialty(self.days, self.settings)
@@ -189,7 +199,7 @@ class Study:
 
     @planned_once
     def therapeutic_class_rate(self) -> DataFrame:
-        return rates.therapeutic_class_rate(self.dose_rows, self.patient_days, self.settings)
+        return rates.therapeutic_class_rate(*self.prepare("daily_class_doses", "patient_days"), self.settings)
 
     @planned_once
     def therapeutic_class_dot(self) -> DataFrame:
@@ -225,7 +235,7 @@ class Study:
 
     @planned_once
     def weekly_inpatient_activity(self) -> DataFrame:
-        return weekly.weekly_inpatient_activity(*self.prepare("cohort_with_activity", "stay_doses"), self.settings)
+        return weekly.weekly_inpatient_activity(*self.prepare("cohort_with_activity", "daily_doses"), self.settings)
 
     # Comparison tables
 

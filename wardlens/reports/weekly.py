@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.datasets.admissions import hospital_days
-from wardlens.datasets.linkage import DOSE_TIME
 from wardlens.functions.arithmetic import rate
 from wardlens.functions.columns import with_labels
 from wardlens.functions.dates import on_or_after, period_label, week_start
@@ -69,7 +68,7 @@ def weekly_day_case_activity(cohort: DataFrame, settings: StudySettings) -> Data
     return _with_rates(_admitted_per_week(cohort, DAY_CASE), "weekly_admissions", settings)
 
 
-def weekly_inpatient_activity(cohort: DataFrame, stay_doses: DataFrame, settings: StudySettings) -> DataFrame:
+def weekly_inpatient_activity(cohort: DataFrame, daily_doses: DataFrame, settings: StudySettings) -> DataFrame:
     """Inpatient activity in each week that has an admission; a count is null where there was none.
 
     Doses are those recorded in the week for any inpatient, in the cohort or not, and bed use covers the
@@ -77,12 +76,12 @@ def weekly_inpatient_activity(cohort: DataFrame, stay_doses: DataFrame, settings
     """
     is_inpatient = F.col("patient_class") == INPATIENT
     discharges = cohort.where(is_inpatient & F.col("discharged")).groupBy(_week_of("end_datetime_adms"))
-    doses = stay_doses.where(is_inpatient).groupBy(_week_of(DOSE_TIME))
+    doses = daily_doses.where(is_inpatient & (F.col("doses") > 0)).groupBy(_week_of("date"))
     weeks = _admitted_per_week(cohort, INPATIENT).drop("weekly_drugs_given")
     for series in (
         discharges.agg(F.count("*").alias("weekly_discharges")),
         weekly_bed_use(cohort),
-        doses.agg(F.count("*").alias("weekly_drugs_given")),
+        doses.agg(F.sum("doses").alias("weekly_drugs_given")),
     ):
         weeks = weeks.join(series, "week_start", "left")
     return _with_rates(weeks, "weekly_bed_days", settings)
