@@ -12,65 +12,110 @@ from wardlens.sources.extracts import Extracts
 
 
 def union_admission_systems(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stack the stays of the previous and the current record system into one history."""
+    """All admissions on record, from both record systems.
+
+    Columns are matched by name and nothing is cleaned. ``source`` says where a row came from.
+    """
     extracts = Extracts(spark, data_dir)
     return history.admission_history(extracts.admissions, extracts.legacy_admissions)
 
 
 def unpivot_stay_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the start and the end of every recorded stay as dated movements."""
+    """Admissions and discharges as a single list of events.
+
+    Every recorded stay gives two rows, and an open stay's second has no date.
+    """
     return history.stay_endpoints(Extracts(spark, data_dir).admissions)
 
 
 def seasonal_baseline(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Check whether a change is only seasonal, by comparing each week with the same week of earlier years."""
+    """Is the change just the time of year?
+
+    Each study week's admissions and discharges are divided by the mean of the same ISO week in the years of
+    the previous record system.
+    """
     extracts = Extracts(spark, data_dir)
     return history.seasonal_baseline(extracts.admissions, extracts.legacy_admissions, settings)
 
 
 def continuous_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge each patient's touching and overlapping stays into continuous spells in hospital."""
+    """How long patients were really in hospital.
+
+    Transfers and repeated entries split one visit over several rows. Rows that overlap or touch, directly
+    or in a chain, are joined into one spell.
+    """
     return beds.continuous_spells(Extracts(spark, data_dir).admissions)
 
 
 def hourly_census(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Count the stays present, arriving and leaving in every hour, per directorate, for bed planning."""
+    """Bed demand around the clock.
+
+    A daily count hides the midday peak, when arrivals overlap with patients who have not left. This counts
+    both, and everyone present, per directorate and hour.
+    """
     return beds.hourly_census(Study(spark, data_dir, settings).detailed_stays)
 
 
 def episode_bed_days(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Credit each bed day to the specialty treating the patient that day as well as the admitting one."""
+    """Which specialties really used the beds.
+
+    The study credits a whole stay to the specialty that admitted it. Here each day also names the one in
+    charge at its end, summed by week.
+    """
     study = Study(spark, data_dir, settings)
     return beds.episode_bed_days(study.stays, study.extracts.episodes)
 
 
 def readmission_rates(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Thirty-day inpatient readmission rates by specialty, before and after the cut-off."""
+    """How often inpatients came back within thirty days.
+
+    Given per specialty and period of discharge, as a check that shorter or fewer stays did not simply
+    return.
+    """
     return beds.readmission_rates(Study(spark, data_dir, settings).stays, settings)
 
 
 def approx_stay_quantiles(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Estimate the quartiles and the long tail of length of stay per service and period, in one pass."""
+    """A quick view of how long stays last, per service and period.
+
+    One pass over the uncleaned admissions gives quartiles and the 95th percentile, each within 0.1% of its
+    true rank.
+    """
     return beds.approx_stay_quantiles(Extracts(spark, data_dir).admissions, settings)
 
 
 def weekly_theatre_use(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekly surgery bookings, cancellations and theatre minutes, whether or not a stay followed."""
+    """What became of each week's surgery bookings.
+
+    Unlike ``admission_theatre`` this covers all bookings, so cancellations that never led to an admission
+    are seen.
+    """
     return workload.weekly_theatre_use(Extracts(spark, data_dir).theatre)
 
 
 def working_day_activity(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Compare orders and surgery per day on working days and days off, before and after the cut-off."""
+    """Did the drop hit working days more than days off?
+
+    Inpatient orders, outpatient orders and operations are averaged over each kind of day in each period,
+    counting days without any.
+    """
     study = Study(spark, data_dir, settings)
     orders = drug_orders(study.extracts.orders, settings.drugs)
     return workload.working_day_activity(orders, study.operations, study.extracts.holidays, settings)
 
 
 def pivot_specialty_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cross-tabulate consultant episodes by week and specialty."""
+    """Consultant episodes per week, with a column for each tracked specialty.
+
+    The columns are fixed, so the table can feed a dashboard whichever specialties occur.
+    """
     return workload.weekly_episodes_by_specialty(Extracts(spark, data_dir).episodes)
 
 
 def care_team_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the groups of consultants who are linked, directly or not, by repeatedly sharing stays."""
+    """Which consultants work together.
+
+    Two who shared at least two stays are linked, and everyone connected by such links forms a team. A
+    consultant without links is a team alone.
+    """
     return workload.care_teams(Extracts(spark, data_dir).episodes)

@@ -11,9 +11,10 @@ from wardlens.sources.store import TableStore
 
 
 def merge_admission_amendments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge later discharges, corrections, new stays and withdrawals into the saved admissions.
+    """Bring the saved admissions up to date with the amendments.
 
-    Run it again with the same ``output_dir`` whenever more amendments have arrived.
+    For each stay the latest valid amendment replaces or withdraws it, and invalid ones are quarantined. Run
+    it again with the same ``output_dir`` whenever more have arrived.
     """
     extracts, store = Extracts(spark, data_dir), TableStore(spark, output_dir)
     save_base(extracts, store)
@@ -21,7 +22,11 @@ def merge_admission_amendments(spark: SparkSession, data_dir: str, output_dir: s
 
 
 def refresh_daily_occupancy(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the amendments, update the saved daily occupancy to match, and show what changed in it."""
+    """Carry the amendments through to the saved daily occupancy.
+
+    The result has each date and service before and after, so that figures already published can be
+    corrected.
+    """
     extracts, store = Extracts(spark, data_dir), TableStore(spark, output_dir)
     save_base(extracts, store)
     save_occupancy(store)

@@ -28,14 +28,23 @@ def _build(
 def clean_orders(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: StudySettings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Orders of real drugs with calendar features; inpatient and outpatient orders are also saved apart."""
+    """Real drug orders with their calendar features.
+
+    Prescribing systems also carry feeds, devices and deliveries, which would inflate every count, so
+    entries on the denylist or without a name are removed. Repeated rows stay. Inpatient and outpatient
+    orders are also saved as tables of their own.
+    """
     return _build("clean_orders", spark, data_dir, output_dir, settings)
 
 
 def clean_admissions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: StudySettings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """One row per real stay, closed, classed and given its specialty; saved with calendar features added."""
+    """One trustworthy row per hospital stay.
+
+    Open stays are closed, each stay is classed by the dates it touches and given its first specialty, and
+    false starts and double entries are removed. The saved table also has the columns of ``stay_calendar``.
+    """
     stays = _build("clean_admissions", spark, data_dir, output_dir, settings)
     return stays.select(*admissions.STAY_COLUMNS, "number_of_stays")
 
@@ -43,84 +52,131 @@ def clean_admissions(
 def patient_day_spine(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: StudySettings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """One row per cleaned stay and calendar day in hospital."""
+    """Who was in hospital on which date.
+
+    There is a row for each cleaned stay and each date from admission to discharge. These rows are the
+    denominator of every rate, and what orders, doses and operations are joined to.
+    """
     return _build("patient_day_spine", spark, data_dir, output_dir, settings)
 
 
 def clean_theatre(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: StudySettings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Surgery bookings with their length and calendar features; a profile of the input is saved too."""
+    """Surgery bookings that have a length.
+
+    Cancelled bookings stay, so that they can still be counted. The missing and distinct values of each
+    input column are saved as ``theatre_profile``.
+    """
     return _build("clean_theatre", spark, data_dir, output_dir, settings)
 
 
 def clean_administrations(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: StudySettings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Doses with the drug classes found in the orders, and their date, week and month."""
+    """Doses, classified through the orders.
+
+    The dose feed carries no drug classes, so each dose takes those under which its code was ever ordered:
+    one row for each, or one with nulls if it never was.
+    """
     return _build("clean_administrations", spark, data_dir, output_dir, settings)
 
 
 def occupancy_by_specialty(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: StudySettings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Patient-days per date, patient class and specialty, with the smaller specialties pooled."""
+    """Beds in use each day, by patient class and specialty.
+
+    The specialties with the most stays keep their names and the rest are pooled. Patients of all ages
+    count, from the first day of the study on.
+    """
     return _build("occupancy_by_specialty", spark, data_dir, output_dir, settings)
 
 
 def admission_theatre(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: StudySettings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Operations linked to the stays in progress on their date; their daily count is saved too."""
+    """Which stay each operation belongs to.
+
+    Bookings have no stay number, so one that went ahead counts for every stay of its patient on that date.
+    Their number per date and class is saved as ``daily_operations``.
+    """
     return _build("admission_theatre", spark, data_dir, output_dir, settings)
 
 
 def admission_day_orders(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: StudySettings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Hospital days linked to their orders, with surgery totals, sex and age, within the age limit."""
+    """What was prescribed on each day of each stay.
+
+    There is a row per day and order, or one without an order for a day that had none. Each row repeats the
+    stay's surgery total and the patient's sex and age; patients over the age limit are left out.
+    """
     return _build("admission_day_orders", spark, data_dir, output_dir, settings)
 
 
 def admission_facts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: StudySettings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """One analysis row per stay within the age limit, with its drug, surgery and length measures."""
+    """The table of stays that the analyses start from.
+
+    Each stay within the age limit has its orders, reported doses, procedures and length. Rare admission
+    types and sources are pooled. The study window is not applied yet.
+    """
     return _build("admission_facts", spark, data_dir, output_dir, settings)
 
 
 def admission_administrations(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: StudySettings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Doses linked to the stays that contain them, with a placeholder for each day without doses."""
+    """What was given during each stay.
+
+    A dose belongs to a stay only between its admission and discharge times. A day on which the patient had
+    no dose at all is kept as a row with empty drug columns. There is no age limit.
+    """
     return _build("admission_administrations", spark, data_dir, output_dir, settings)
 
 
 def daily_administration_rate(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: StudySettings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Administrations per patient-day for each date and patient class."""
+    """How heavily medicated the hospital was on each date.
+
+    Rows of ``admission_administrations`` are divided by patient-days, per patient class, so that a fall in
+    occupancy is not mistaken for less treatment.
+    """
     return _build("daily_administration_rate", spark, data_dir, output_dir, settings)
 
 
 def therapeutic_class_dot(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: StudySettings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Daily days of therapy per 1000 patient-days for each therapeutic class; also saved wide."""
+    """How many patients in a thousand received each therapeutic class, day by day.
+
+    Days of therapy ignore how often a drug is given, so classes with different dosing can be compared. Rare
+    and missing classes are pooled. A wide copy with a column per class is saved too.
+    """
     return _build("therapeutic_class_dot", spark, data_dir, output_dir, settings)
 
 
 def therapeutic_class_rate(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: StudySettings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Daily administrations per 100 patient-days for each therapeutic class; also saved wide."""
+    """How many doses of each therapeutic class were given per 100 occupied beds, day by day.
+
+    Rare and missing classes are pooled, and a class that was not given has a rate of 0. A wide copy with a
+    column per class is saved too.
+    """
     return _build("therapeutic_class_rate", spark, data_dir, output_dir, settings)
 
 
 def pharmaceutical_class_dot(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: StudySettings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Daily days of therapy per 1000 patient-days for every pharmaceutical class; also saved wide."""
+    """Like ``therapeutic_class_dot``, for the finer pharmaceutical classes.
+
+    Nothing is pooled, and unclassified rows form a class of their own. A wide copy is saved too.
+    """
     return _build("pharmaceutical_class_dot", spark, data_dir, output_dir, settings)
 
 
@@ -144,17 +200,28 @@ def pivot_class_indicators(
 
 
 def eligible_orders(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT_SETTINGS) -> DataFrame:
-    """The inpatient orders that count as medication: no nutrition, ingredients or equipment."""
+    """The orders behind the per-stay medication totals.
+
+    Only inpatient orders count. Intravenous feeding, recognised by name where its class is missing, and
+    ingredients and equipment are not medication.
+    """
     return Study(spark, data_dir, settings).eligible_orders
 
 
 def daily_operations(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Surgical encounters of admitted patients per date and patient class."""
+    """How many operations admitted patients had each day, by patient class.
+
+    An operation counts once for each stay in progress on its date, whatever its number of procedures.
+    """
     return Study(spark, data_dir, settings).daily_operations
 
 
 def stay_calendar(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Weekdays, weeks and nights of every recorded stay, and whether it predates the record system."""
+    """Where each recorded stay falls in the calendar.
+
+    Nothing is cleaned or closed, so this shows the weekdays, weeks and nights as entered, and which stays
+    began before the record system went live.
+    """
     stays = admissions.recorded_stays(Extracts(spark, data_dir).admissions)
     features = admissions.calendar_features(settings)
     return stays.withColumns(features).select("adms_id", "start_date", *features)

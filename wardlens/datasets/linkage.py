@@ -13,7 +13,7 @@ from wardlens.datasets.admissions import admission_details, hospital_days
 from wardlens.functions.arithmetic import rate, sum_if_complete
 from wardlens.functions.dates import age_in_years, elapsed, on_or_after
 from wardlens.operators.categories import common_levels, keep_levels
-from wardlens.operators.joins import matched, matched_or_alone, never_broadcast, unmatched
+from wardlens.operators.joins import matched, matched_or_alone, never_broadcast
 from wardlens.operators.skew import salt_hot_keys
 from wardlens.settings import StudySettings
 from wardlens.sources.schemas import DRUG_CLASSES, THERAPEUTIC_CLASS
@@ -98,7 +98,7 @@ def with_activity(stays: DataFrame, orders_per_stay: DataFrame, surgery_per_stay
 def admission_routes(stays: DataFrame, admissions: DataFrame, settings: StudySettings) -> DataFrame:
     """Why and how each admission began, with the types and sources that are rare among ``stays`` pooled."""
     routes, pooled = admission_details(admissions), ["admission_type", "admission_source"]
-    sizes = materialize(routes.join(stays, "adms_id", "left_semi").groupBy(*pooled).count())
+    sizes = materialize(stays.join(routes, "adms_id").groupBy(*pooled).count())
     for name in pooled:
         common = common_levels(sizes, name, settings.min_level_rows, weight="count")
         routes = keep_levels(routes.withColumn(f"{name}_orig", F.col(name)), name, common)

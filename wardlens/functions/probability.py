@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,9 +11,6 @@ _GAMMA = "org.apache.commons.math3.special.Gamma"
 # Counts of rank orders reach 1e28 for two samples of 49, which is beyond both longs and exact doubles.
 _BIG_COUNT = "decimal(38,0)"
 
-# Below this, Stirling's series is too coarse and the factorial is taken exactly.
-_STIRLING_FROM = 16
-
 
 def chi_square_tail(statistic: Column, degrees_of_freedom: Column) -> Column:
     """The chance of a chi-square value at least as large as ``statistic``."""
@@ -60,29 +55,3 @@ def exact_rank_sum_tail(n1: Column, n2: Column, u: Column) -> Column:
     in_tail = F.aggregate(counts, F.lit(0.0), lambda total, count: total + count)
     in_all = F.aggregate(ranks, F.lit(1.0), lambda orders, i: orders * (n + i) / i)
     return F.least(2 * in_tail / in_all, F.lit(1.0))
-
-
-def _log_factorial_excess(count: Column) -> Column:
-    """``log(n!) - (n log n - n)``, which stays small however large ``n`` is."""
-    exact = [0.0] + [math.lgamma(n + 1) - n * math.log(n) + n for n in range(1, _STIRLING_FROM)]
-    square = count * count
-    series = (1 / 12 - (1 / 360 - (1 / 1260 - 1 / 1680 / square) / square) / square) / count
-    return F.when(count < _STIRLING_FROM, F.get(F.lit(exact), count.cast("int"))).otherwise(
-        F.log(2 * math.pi * count) / 2 + series
-    )
-
-
-def cell_log_weight(count: Column, expected: Column) -> Column:
-    """What one cell adds to the log probability of a contingency table with fixed margins.
-
-    This is the saddle-point form of Loader (2000). It works with the distance from the expected count
-    and never subtracts two huge log factorials, so it keeps its precision for counts in the billions.
-    """
-    gap = count - expected
-    deviance = F.when(count == 0, expected).otherwise(count * F.log1p(gap / expected) - gap)
-    return -deviance - _log_factorial_excess(count)
-
-
-def margins_log_weight(margins: list[Column], total: Column) -> Column:
-    """What the row and column totals add to the sum of :func:`cell_log_weight` over the cells."""
-    return sum((_log_factorial_excess(margin) for margin in margins), -_log_factorial_excess(total))

@@ -13,6 +13,7 @@ from wardlens.functions.arithmetic import rate, relative_change
 from wardlens.functions.columns import ColumnOrName, nested_constant
 from wardlens.models.features import age_band, fetch_summary
 from wardlens.models.poisson import period_rate_ratio
+from wardlens.operators.skew import spread_out
 from wardlens.sources.scratch import materialize
 from wardlens.stats.counts import PERIODS
 
@@ -100,10 +101,8 @@ def bootstrap_change(cohort: DataFrame, resamples: int = RESAMPLES, seed: int =
     """
     patients = materialize(_period_totals(cohort, "patient_class", "project_id"))
     change = relative_change(_dose_rate("before"), _dose_rate("after"))
-    # Resampling multiplies the work a thousandfold, which the size of the table does not tell Spark.
-    tasks = int(cohort.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     limits = (
-        patients.repartition(tasks, "project_id")
+        spread_out(patients, "project_id")
         .withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(resamples))))
         .withColumn("drawn", _times_drawn(F.lit(seed), "project_id", "resample"))
         .groupBy("patient_class", "resample")

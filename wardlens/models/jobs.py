@@ -13,31 +13,50 @@ from wardlens.sources.scratch import materialize
 
 
 def case_mix_decomposition(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Split the change in doses per hospital day into a shift between specialties and a change within them."""
+    """Are there more doses per day because the specialties changed, or their practice?
+
+    Within a patient class, the two effects of all specialties add up to the whole change.
+    """
     return dose_change.case_mix_decomposition(Study(spark, data_dir, settings).cohort_with_activity)
 
 
 def adjusted_dose_rate_ratios(
     spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Estimate how doses per hospital day changed once specialty and age are allowed for."""
+    """The later dose rate as a multiple of the earlier, for like patients.
+
+    A Poisson model per patient class holds specialty and age band fixed. The crude ratio is given for
+    comparison.
+    """
     return dose_change.adjusted_rate_ratios(Study(spark, data_dir, settings).cohort_with_activity)
 
 
 def bootstrap_dose_change(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Put an interval on the change in doses per hospital day that allows for patients with many stays."""
+    """How certain the change in doses per hospital day is.
+
+    A few patients have very many stays, which are not independent, so the 95% interval resamples patients
+    rather than stays.
+    """
     return dose_change.bootstrap_change(Study(spark, data_dir, settings).cohort_with_activity)
 
 
 def case_mix_raking(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Weight the stays before the cut-off until their case mix matches that of the stays after it."""
+    """Weights under which the earlier period looks like the later.
+
+    Weighted, the earlier stays have the later counts in each patient class, age band and specialty, so any
+    of their averages can be compared fairly.
+    """
     return weighting.case_mix_raking(Study(spark, data_dir, settings).cohort)
 
 
 def period_propensity_scores(
     spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Learn from its case mix how likely each stay is to belong to the later period."""
+    """How typical of the later period each cohort stay is.
+
+    A ridge logistic model uses age, sex, class, specialty and route of admission. ``overlap_weight``
+    balances the periods on all of them.
+    """
     return weighting.propensity_scores(Study(spark, data_dir, settings).study_cohort)
 
 
@@ -50,37 +69,59 @@ def matched_stay_pairs(spark: SparkSession, data_dir: str, settings: StudySettin
 def matched_cohort_comparison(
     spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Match later with similar earlier stays, check the balance, and compare doses, surgery and length."""
+    """Do the periods still differ between comparable stays?
+
+    Stays are paired by propensity. ``balance`` rows show how alike the pairs are, and ``outcome`` rows what
+    differs in doses, surgery and length of stay.
+    """
     return matching.matched_comparison(weighting.with_propensity(Study(spark, data_dir, settings).study_cohort))
 
 
 def cutoff_sensitivity(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Repeat the weekly admissions comparison for every possible cut-off, to see where activity changed."""
+    """Is the cut-off really where admissions changed?
+
+    Every week is tried as the cut-off, with the medians on both sides and a rank-sum test.
+    """
     return trends.cutoff_sensitivity(Study(spark, data_dir, settings).cohort)
 
 
 def interrupted_time_series(
     spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Fit the step and the change of trend at the cut-off in the daily rate of each therapeutic class."""
+    """Did each drug class's use jump at the cut-off, or was it already drifting?
+
+    Comparing medians cannot tell. ``level_change`` is the jump and ``trend_change`` the change in slope per
+    day.
+    """
     return trends.interrupted_time_series(Study(spark, data_dir, settings).therapeutic_class_rate, settings)
 
 
 def expected_admissions_forecast(
     spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Forecast the daily admissions that would have come without the emergency, and the shortfall."""
+    """How many admissions were lost.
+
+    The forecast starts nine weeks before the cut-off, so its error can be seen on undisturbed weeks before
+    ``shortfall`` is trusted.
+    """
     extracts = Extracts(spark, data_dir)
     return trends.expected_admissions(extracts.admissions, extracts.legacy_admissions, settings)
 
 
 def stay_length_survival(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Estimate the chance of still being in hospital after each length of stay, per period."""
+    """How quickly inpatients went home in each period.
+
+    Recent stays are more often still open, which would make them look short, so the curve is a Kaplan-Meier
+    estimate.
+    """
     return stay_length.stay_length_survival(Study(spark, data_dir, settings).cohort, settings)
 
 
 def long_stay_risk(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Learn from the stays before the cut-off which admissions exceed a week, and score the later ones."""
+    """Which admissions are likely to need a bed for over a week.
+
+    Trained on the earlier period and applied to the later, with the real outcome beside each ``risk``.
+    """
     study = Study(spark, data_dir, settings)
     stays, demographics = study.prepare("stays", "demographics")
     detailed = stays.join(admission_details(study.extracts.admissions), "adms_id")
@@ -88,11 +129,19 @@ def long_stay_risk(spark: SparkSession, data_dir: str, settings: StudySettings =
 
 
 def drug_class_from_name(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn therapeutic classes from drug names, to fill missing classes and to flag doubtful ones."""
+    """Suggest a therapeutic class for every drug name.
+
+    The suggestion fills a missing class, and where it differs from the recorded one it points to a record
+    worth checking.
+    """
     return drug_names.drug_class_from_name(Extracts(spark, data_dir).orders)
 
 
 def drug_profile_clusters(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Group stays by the mix of drug classes they received, to show how the treated population shifted."""
+    """Typical patterns of treatment.
+
+    Stays with doses are clustered by each therapeutic class's share of them. Counting the clusters by
+    ``covid`` shows which patterns became more common.
+    """
     profiles = drug_profiles.drug_profiles(Study(spark, data_dir, settings).stay_doses, settings)
     return drug_profiles.cluster_profiles(profiles)

@@ -25,6 +25,15 @@ SALT = "_salt"
 _SLOTS_PER_TASK = 16
 
 
+def _task_count(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Use all tasks for rows that each expand into much work. By their size alone, Spark would use few."""
+    return rows.repartition(_task_count(rows), *keys)
+
+
 def _slot(keys: Sequence[str], slots: int) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(slots)).cast("int")
 
@@ -42,9 +51,8 @@ class HotKeys:
 
         Counting per slot rather than per key makes this a plain scan with a small result of fixed size.
         """
-        settings = rows.sparkSession.conf
-        tasks = int(settings.get("spark.sql.shuffle.partitions"))
-        min_rows = int(settings.get(MIN_SPLIT_ROWS_SETTING, str(MIN_SPLIT_ROWS)))
+        tasks = _task_count(rows)
+        min_rows = int(rows.sparkSession.conf.get(MIN_SPLIT_ROWS_SETTING, str(MIN_SPLIT_ROWS)))
         slots = tasks * _SLOTS_PER_TASK
         sizes = dict(rows.groupBy(_slot(keys, slots)).count().collect())
         share = max(min_rows, sum(sizes.values()) / tasks, 1)

@@ -11,44 +11,74 @@ from wardlens.sources.extracts import Extracts
 
 
 def top_drugs_with_ties(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the 20 most given drugs of each month, keeping ties at the boundary."""
+    """The drugs that make up most of each month's doses.
+
+    A drug is listed if fewer than twenty others were given more often that month, so a tie for the last
+    place lengthens the list.
+    """
     return usage.top_drugs(Extracts(spark, data_dir).doses)
 
 
 def complete_drug_dates(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Give every drug a daily dose series without gaps, with a centred rolling mean."""
+    """Daily use of each drug, ready for charting or forecasting.
+
+    Dates without doses between a drug's first and last count as 0, so the rolling mean spans calendar days.
+    """
     return usage.daily_doses_per_drug(Extracts(spark, data_dir).doses, settings.rolling_width)
 
 
 def approx_distinct_patients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the distinct patients dosed per drug and month, with totals, in one pass over the doses."""
+    """How many different patients had each drug, per month and overall.
+
+    Distinct counts cannot be added up, so exact totals would need a shuffle of the patients for every
+    level. Sketches give all levels from one pass.
+    """
     return usage.approx_distinct_patients(Extracts(spark, data_dir).doses)
 
 
 def clean_class_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the drug class names found in the orders into unique column names and readable labels."""
+    """A dictionary for the columns of wide tables.
+
+    Class names that differ only in case or punctuation would collide, so each gets a unique column name,
+    with a label and its number of orders.
+    """
     return usage.class_column_names(Extracts(spark, data_dir).orders)
 
 
 def antimicrobial_use_by_specialty(
     spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Monthly antimicrobial exposure per 1000 patient-days for each specialty and patient class."""
+    """The monthly stewardship report.
+
+    For each specialty and patient class: on how many of 1000 hospital days an antimicrobial was given, and
+    how many drug-days that makes.
+    """
     study = Study(spark, data_dir, settings)
     return usage.antimicrobial_use(*study.prepare("days", "stay_doses"), settings.drugs)
 
 
 def dose_to_order_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match each dose to its order, and flag doses given without a running one."""
+    """Was each dose covered by an order?
+
+    The order that applies is the last one written for that patient and drug. ``status`` is ``covered``,
+    ``expired`` if it had ended, or ``no_order``.
+    """
     extracts = Extracts(spark, data_dir)
     return treatment.match_doses_to_orders(extracts.doses, extracts.orders)
 
 
 def therapy_courses(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Find the unbroken runs of treatment days per stay and pharmaceutical class."""
+    """How long treatment with each pharmaceutical class lasted.
+
+    A course runs within one stay for as long as no date is missed.
+    """
     return treatment.therapy_courses(Study(spark, data_dir, settings).stay_doses)
 
 
 def drug_pairs_same_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the drugs that are given together, and by how much this exceeds chance."""
+    """Drugs that tend to be given together.
+
+    Useful for spotting regimens and possible interactions. A pair must share five patient-days, and
+    ``lift`` compares that with chance.
+    """
     return treatment.drug_pairs_same_day(Extracts(spark, data_dir).doses)

@@ -17,41 +17,64 @@ from wardlens.stats.profiling import profile_tables
 
 
 def profile_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing and distinct values in every column of the six extracts, and the summary that suits it."""
+    """A first look at a new delivery.
+
+    For each column of the six extracts: its rows, how many are null, how many values differ, and whether it
+    is best summarised as a flag, a category or a quantity.
+    """
     extracts = Extracts(spark, data_dir)
     extracts.check(STUDY_EXTRACTS)
     return profile_tables({name: extracts.table(name) for name in STUDY_EXTRACTS}, IDENTIFIERS)
 
 
 def forward_fill_specialty(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill a consultant's missing main specialty from their nearest earlier episode in the extract."""
+    """Complete the consultants' main specialty.
+
+    It is often entered only once, so a missing code or name is carried down from that consultant's previous
+    episode in the extract.
+    """
     specialty = ["spect_nat_code", "spect_nat_name"]
     episodes = Extracts(spark, data_dir).episodes.select("src_row", "consultant_code", *specialty)
     return forward_fill(episodes, ["consultant_code"], "src_row", specialty)
 
 
 def surrogate_admission_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number all admissions from 1 without gaps, once in the extract's order and once by time."""
+    """Dense row numbers for tools that need them.
+
+    ``src_row`` has gaps. ``file_position`` counts from 1 in its order and ``time_position`` by admission
+    time, with undated rows last.
+    """
     admissions = Extracts(spark, data_dir).admissions.select("src_row", "start_datetime")
     in_file_order = number_rows(admissions, "file_position", ["src_row"])
     return number_rows(in_file_order, "time_position", [F.asc_nulls_last("start_datetime"), "src_row"])
 
 
 def cohort_attrition(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Account for every raw admission on the way to the study cohort, rule by rule."""
+    """Why admissions drop out before the cohort: the numbers for a flow diagram.
+
+    Every raw row counts once, under the first rule that removes it or as a member of the cohort.
+    """
     extracts = Extracts(spark, data_dir)
     screened = screen_repeats(extracts.admissions, extracts.episodes, settings)
     return audits.cohort_attrition(extracts.admissions, screened, extracts.demographics, settings)
 
 
 def drug_lookup_conflicts(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Find the drug codes with several classifications, whose doses are counted more than once."""
+    """Drug codes that the orders classify in more than one way.
+
+    Each further classification repeats all doses of the code in ``clean_administrations``; ``extra_rows``
+    says by how much.
+    """
     extracts = Extracts(spark, data_dir)
     return audits.drug_lookup_conflicts(drug_classifications(extracts.orders, settings.drugs), extracts.doses)
 
 
 def event_linkage_audit(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Show how well the raw orders, doses and surgery bookings can be placed in a cleaned stay."""
+    """How well the raw orders, doses and bookings can be placed in a cleaned stay.
+
+    Events in several stays are counted twice by the study, and those that only share a stay's date count as
+    orders but not as doses, so this shows how much the linkage rules matter.
+    """
     study = Study(spark, data_dir, settings)
     events = {"order": study.extracts.orders, "dose": study.extracts.doses, "theatre": study.extracts.theatre}
     return audits.event_linkage_audit(events, study.stays)
@@ -60,11 +83,18 @@ def event_linkage_audit(spark: SparkSession, data_dir: str, settings: StudySetti
 def dose_count_reconciliation(
     spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Compare, per stay, the two sources of dose counts that the study uses."""
+    """Do the two sources of dose counts agree?
+
+    The study uses both what the orders report and the recorded dose rows. This sets them side by side for
+    each stay within the age limit.
+    """
     study = Study(spark, data_dir, settings)
     return audits.dose_count_reconciliation(*study.prepare("stays_with_activity", "stay_doses"))
 
 
 def overlapping_stays(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Find the cleaned stays that overlap another of the same patient and so inflate bed days."""
+    """Patients who appear to occupy two beds at once.
+
+    Cleaning keeps such stays and each counts its own bed days. Stays that merely touch are not listed.
+    """
     return audits.overlapping_stays(Study(spark, data_dir, settings).stays)

@@ -14,67 +14,105 @@ _SERIES_COLUMNS = "patient_class variable period n n_missing p25 median p75 stat
 
 
 def study_cohort(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT_SETTINGS) -> DataFrame:
-    """The day cases and inpatients admitted in the study window, marked if also discharged in it."""
+    """The stays that the study is about.
+
+    These are the rows of ``admission_facts`` that have a class and begin in the study window.
+    ``discharged`` says whether a stay also ended in it.
+    """
     return Study(spark, data_dir, settings).study_cohort
 
 
 def cohort_totals(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Stays, patients, doses, procedures and weeks in the study, overall and per patient class."""
+    """How large the study is.
+
+    One row for each patient class and one for ``All``, in which a patient seen in both counts once.
+    """
     return cohort.cohort_totals(Study(spark, data_dir, settings).cohort_with_activity)
 
 
 def case_mix_measures(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT_SETTINGS) -> DataFrame:
-    """The labelled per-stay measures on which the two periods are compared."""
+    """What describes each cohort stay in the case-mix table.
+
+    Age, sex, length, route of admission, medication per day and surgery, each with a display label in its
+    column metadata.
+    """
     return Study(spark, data_dir, settings).case_mix_measures
 
 
 def weekly_bed_use(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT_SETTINGS) -> DataFrame:
-    """The cohort's bed days and bed nights per week."""
+    """How many beds the cohort needed each week, by day and by night.
+
+    Day cases add a day but no night. Stays count until they end, also after the study window.
+    """
     return weekly.weekly_bed_use(Study(spark, data_dir, settings).cohort)
 
 
 def weekly_inpatient_activity(
     spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Weekly inpatient admissions, discharges, bed use, doses and procedures, with rates per bed day."""
+    """The inpatient workload, week by week.
+
+    Each week that has an admission shows admissions, discharges, bed days and nights, doses and procedures.
+    The last two are also given per 1000 bed days.
+    """
     return Study(spark, data_dir, settings).weekly_inpatient_activity
 
 
 def weekly_day_case_activity(
     spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Weekly day cases with their doses and procedures, also per 1000 day cases."""
+    """The day-case workload, week by week.
+
+    Doses are those that the orders report. Doses and procedures are also scaled to 1000 admissions.
+    """
     return Study(spark, data_dir, settings).weekly_day_case_activity
 
 
 def rolling_admissions_discharges(
     spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Daily inpatient admissions, inpatient discharges and day cases, with a centred rolling mean."""
+    """Arrivals and departures per day, smoothed.
+
+    ``type`` tells inpatient admissions, inpatient discharges and day cases apart. The rolling mean takes
+    out the weekly rhythm, which would otherwise hide the trend.
+    """
     return rolling.rolling_admissions_discharges(Study(spark, data_dir, settings).cohort, settings)
 
 
 def rolling_administrations(
     spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Doses by patient class and the admission date of their stay, with a centred rolling mean."""
+    """The medication that each day's admissions went on to need, smoothed.
+
+    All doses of a stay count for the date on which it began.
+    """
     return rolling.rolling_administrations(Study(spark, data_dir, settings).stay_doses, settings)
 
 
 def rolling_theatre(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Daily surgical encounters by patient class, with a centred rolling mean."""
+    """Operations on admitted patients per day, smoothed.
+
+    There is one series per patient class; dates without surgery have no row.
+    """
     return rolling.rolling_theatre(Study(spark, data_dir, settings).daily_operations, settings)
 
 
 def rolling_occupancy(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT_SETTINGS) -> DataFrame:
-    """The daily census of the cohort's inpatients, with a centred rolling mean."""
+    """Inpatients in hospital per day, smoothed.
+
+    Only cohort stays count, so the series starts low and runs on past the study window.
+    """
     return rolling.rolling_occupancy(Study(spark, data_dir, settings).cohort, settings)
 
 
 def weekly_activity_comparison(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: StudySettings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Compare every weekly activity measure between the periods; saved per patient class."""
+    """Did the weekly workload change? The first table of the report.
+
+    Each weekly measure gets its quartiles per period and a rank-sum test. The table is saved per patient
+    class.
+    """
     table = Study(spark, data_dir, settings).weekly_activity_comparison.select(_SERIES_COLUMNS)
     return TableStore(spark, output_dir).save("weekly_activity_comparison", table, partition_by=["patient_class"])
 
@@ -82,9 +120,10 @@ def weekly_activity_comparison(
 def case_mix_comparison(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: StudySettings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Compare the patients admitted in the two periods.
+    """Did the kind of patient change? The second table of the report.
 
-    The table is saved per patient class, together with labels, missing counts and test statistics.
+    Each measure gets the summary and test that suit its type. The table is saved per patient class,
+    together with labels, missing counts and test statistics.
     """
     table = Study(spark, data_dir, settings).case_mix_comparison
     saved = TableStore(spark, output_dir).save("case_mix_comparison", table, partition_by=["patient_class"])
@@ -94,19 +133,29 @@ def case_mix_comparison(
 def specialty_bed_day_comparison(
     spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Compare the weekly bed days of each specialty between the periods."""
+    """Which specialties gained or lost beds? The third table of the report.
+
+    Weekly bed days get their quartiles per period and a rank-sum test. Specialties with few are pooled.
+    """
     return Study(spark, data_dir, settings).specialty_bed_day_comparison.select(_SERIES_COLUMNS).drop("n_missing")
 
 
 def therapeutic_class_comparison(
     spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Compare the daily administration rate of each therapeutic class between the periods."""
+    """Which drugs were used more or less? The fourth table of the report.
+
+    The daily rates of ``therapeutic_class_rate`` get their quartiles per period and a rank-sum test.
+    """
     return Study(spark, data_dir, settings).therapeutic_class_comparison.select(_SERIES_COLUMNS).drop("n_missing")
 
 
 def headline_changes(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT_SETTINGS) -> DataFrame:
-    """How far median weekly day cases and inpatient doses per bed day moved at the cut-off."""
+    """The study in two numbers.
+
+    They are the relative changes, from the earlier period to the later, in the median number of day cases
+    per week and in the median inpatient doses per bed day.
+    """
     weeks = Study(spark, data_dir, settings).prepare("weekly_day_case_activity", "weekly_inpatient_activity")
     return comparisons.headline_changes(*weeks, settings)
 

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlens.functions.probability import cell_log_weight, chi_square_tail, margins_log_weight
+from wardlens.functions.probability import chi_square_tail
 from wardlens.stats.counts import PERIODS
 
 # With a smaller expected count in any cell, the chi-square approximation is doubtful.
@@ -119,38 +119,35 @@ def fisher_exact(tables: DataFrame, cells: Column, result: str = "p_value") -> D
     """Add the two-sided p-value of Fisher's exact test to distinct rows that each hold a 2x2 table.
 
     ``cells`` is an array of the four counts, row by row. The result is null for a null array or a zero
-    margin. All tables with the same margins are generated as rows and summed; the number that matter
-    grows only with the square root of the counts.
+    margin. Every table with the same margins becomes a row, identified by its top-left ``corner``; the
+    number that matter grows only with the square root of the counts. Each is weighted relative to its
+    neighbour, so no factorial is needed and counts in the billions keep their precision.
     """
     a, b, c, d = (cells[index].cast("double") for index in range(4))
-    observed = {"_observed": a, "_top": a + b, "_bottom": c + d, "_left": a + c, "_right": b + d}
-    top, bottom, left, right = (F.col(name) for name in ("_top", "_bottom", "_left", "_right"))
-    total = top + bottom
-
-    def log_weight(corner: Column) -> Column:
-        counts = (corner, top - corner, left - corner, bottom - left + corner)
-        expected = (row * column / total for row in (top, bottom) for column in (left, right))
-        return sum(map(cell_log_weight, counts, expected))
-
-    deviation = F.sqrt(top * bottom * left * right / (total - 1)) / total
-    reach = _REACH_IN_DEVIATIONS * deviation + _REACH_SLACK
-    limits = {
-        "_lowest": F.ceil(F.greatest(F.lit(0.0), left - bottom, top * left / total - reach)),
-        "_highest": F.floor(F.least(top, left, top * left / total + reach)),
-        "_threshold": log_weight(F.col("_observed")) + math.log(_EQUALLY_LIKELY),
-        "_scale": margins_log_weight([top, bottom, left, right], total),
-    }
+    margins = {"_top": a + b, "_bottom": c + d, "_left": a + c, "_right": b + d}
+    top, bottom, left, right = map(F.col, margins)
+    total, corner, weight = top + bottom, F.col("_corner"), F.col("_log_weight")
+
     is_testable = top * bottom * left * right > 0
-    chunk_end = F.least(F.col("_chunk") + _TABLES_PER_CHUNK - 1, "_highest")
-    tail = F.sum(F.when(F.col("_weight") <= F.col("_threshold"), F.exp(F.col("_weight") + F.col("_scale"))))
+    reach = _REACH_IN_DEVIATIONS * F.sqrt(top * bottom * left * right / (total - 1)) / total + _REACH_SLACK
+    lowest = F.ceil(F.greatest(F.lit(0.0), left - bottom, top * left / total - reach))
+    highest = F.floor(F.least(top, left, top * left / total + reach))
+
+    over_previous = (top - corner + 1) * (left - corner + 1) / (corner * (bottom - left + corner))
+    log_step = F.when(corner > F.col("_lowest"), F.log(over_previous)).when(is_testable, 0.0)
+    same_margins = Window.partitionBy(*tables.columns)
+    chance = F.exp(weight - F.col("_peak"))
+    is_as_extreme = weight <= F.col("_observed") + math.log(_EQUALLY_LIKELY)
     return (
-        tables.withColumns(observed)
-        .withColumns({name: F.when(is_testable, limit) for name, limit in limits.items()})
-        .withColumn("_chunk", F.explode_outer(F.sequence("_lowest", "_highest", F.lit(_TABLES_PER_CHUNK))))
-        .withColumn("_corner", F.explode_outer(F.sequence("_chunk", chunk_end)))
-        .withColumn("_weight", F.when(is_testable, log_weight(F.col("_corner").cast("double"))))
+        tables.withColumns(margins)
+        .withColumns({"_lowest": F.when(is_testable, lowest), "_highest": F.when(is_testable, highest)})
+        .withColumn("_corner", F.explode_outer(F.sequence("_lowest", "_highest", F.lit(_TABLES_PER_CHUNK))))
+        .withColumn("_corner", F.explode_outer(F.sequence(corner, F.least(corner + _TABLES_PER_CHUNK - 1, "_highest"))))
+        .withColumn("_log_weight", F.sum(log_step).over(same_margins.orderBy(corner)))
+        .withColumn("_peak", F.max(weight).over(same_margins))
+        .withColumn("_observed", F.max(F.when(corner == a, weight)).over(same_margins))
         .groupBy(*tables.columns)
-        .agg(F.when(F.count("_corner") > 0, F.least(F.zeroifnull(tail), F.lit(1.0))).alias(result))
+        .agg((F.sum(F.when(is_as_extreme, chance).otherwise(0.0)) / F.sum(chance)).alias(result))
     )
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.functions.dates import elapsed, on_or_after
+from wardlens.operators.skew import spread_out
 from wardlens.settings import DEFAULT_SETTINGS, StudySettings
 from wardlens.sources.extracts import Extracts
 from wardlens.sources.schemas import ORDER_MODE
@@ -26,7 +27,11 @@ def _starts_later(settings: StudySettings) -> Column:
 
 
 def summary_continuous(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Exact quartiles and missing counts of reported doses and order duration, per order mode and period."""
+    """The typical size and length of an order, per order mode and period.
+
+    Quartiles of reported doses and of hours are exact and cover all dated orders, uncleaned, with the
+    missing values counted beside them.
+    """
     measures = _dated(Extracts(spark, data_dir).orders).select(
         F.col(ORDER_MODE).alias("stratum"),
         "start_datetime",
@@ -41,7 +46,11 @@ def summary_continuous(spark: SparkSession, data_dir: str, settings: StudySettin
 
 
 def summary_categorical(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Counts and percentages of admission type, source and male sex, per service and period."""
+    """Who each service admitted in each period, and by which route.
+
+    Covers all dated admissions, uncleaned. Percentages of type, source and male sex are of the known
+    values.
+    """
     extracts = Extracts(spark, data_dir)
     levels = (
         _dated(extracts.admissions)
@@ -58,7 +67,11 @@ def summary_categorical(spark: SparkSession, data_dir: str, settings: StudySetti
 
 
 def rank_sum_test(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Test for every drug whether its orders ran longer or shorter after the cut-off."""
+    """Did each drug's orders run longer or shorter after the cut-off?
+
+    Durations are far from normal, so they are compared by rank. Small samples without ties get an exact
+    p-value, others the normal approximation with tie and continuity corrections.
+    """
     orders = accepted(Extracts(spark, data_dir).orders, ["drug_code", "start_datetime", "end_datetime"])
     duration = elapsed("start_datetime", "end_datetime", "second").alias("value")
     counts = count_by_period(orders, ["drug_code", duration], _starts_later(settings))
@@ -68,7 +81,10 @@ def rank_sum_test(spark: SparkSession, data_dir: str, settings: StudySettings =
 
 
 def chi_square_test(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Test for every service whether the type and the source of its admissions changed at the cut-off."""
+    """Did each service's types and sources of admission change at the cut-off?
+
+    Covers all dated admissions, uncleaned. ``low_expected`` warns where the approximation is doubtful.
+    """
     admissions = _dated(Extracts(spark, data_dir).admissions)
     levels = admissions.unpivot(["hospital_service", "start_datetime"], ADMISSION_CATEGORIES, "variable", "level")
     keys = ["hospital_service", "variable"]
@@ -76,7 +92,10 @@ def chi_square_test(spark: SparkSession, data_dir: str, settings: StudySettings
 
 
 def fisher_exact_test(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Test for every drug whether the share of orders that were never given changed at the cut-off."""
+    """Did each drug's orders go unused more or less often after the cut-off?
+
+    An order is unused if it reports no dose. Many drugs have few orders, so the test is the exact one.
+    """
     orders = accepted(Extracts(spark, data_dir).orders, ["drug_code", "start_datetime", "admins_this_period"])
     is_unused, is_later = F.col("admins_this_period") == 0, _starts_later(settings)
     cells = {
@@ -86,4 +105,4 @@ def fisher_exact_test(spark: SparkSession, data_dir: str, settings: StudySetting
         "used_after": ~is_unused & is_later,
     }
     tables = orders.groupBy("drug_code").agg(*(F.count_if(holds).alias(name) for name, holds in cells.items()))
-    return fisher_exact(tables, F.array(*cells))
+    return fisher_exact(spread_out(tables, "drug_code"), F.array(*cells))

@@ -33,7 +33,11 @@ def stream_order_routing(
     settings: StudySettings = DEFAULT_SETTINGS,
     feed: FeedOptions = DEFAULT_FEED,
 ) -> DataFrame:
-    """Write arriving orders to one folder per route; return the number written per route and month."""
+    """Sort arriving orders into one folder per route.
+
+    Incomplete rows go to ``rejected`` and entries that are not drugs to ``denied``; the rest go by order
+    mode. The result counts what was written per route and month.
+    """
     store = TableStore(spark, output_dir)
     routed = transforms.route_orders(read_feed(spark, data_dir, ORDERS, feed), settings.drugs)
     folder = (store.root / "routed_orders").path
@@ -54,7 +58,10 @@ def stream_daily_class_doses(
     settings: StudySettings = DEFAULT_SETTINGS,
     feed: FeedOptions = DEFAULT_FEED,
 ) -> DataFrame:
-    """Keep daily dose counts per therapeutic class current, from a feed that delivers late and twice."""
+    """Live dose counts by date and therapeutic class.
+
+    Identical rows are one dose, however far apart they arrive, and a late dose counts for its own date.
+    """
     store = TableStore(spark, output_dir)
     orders = drug_orders(Extracts(spark, data_dir).orders, settings.drugs)
     tracker = ClassDoseTracker(store, "daily_class_doses", orders)
@@ -69,7 +76,11 @@ def stream_stay_dose_totals(
     settings: StudySettings = DEFAULT_SETTINGS,
     feed: FeedOptions = DEFAULT_FEED,
 ) -> DataFrame:
-    """Keep each cleaned stay's dose totals current, and set aside the doses that belong to no stay."""
+    """Live dose totals for each cleaned stay.
+
+    A dose counts for every stay whose times contain it. Those within no stay are saved as
+    ``stay_dose_totals_unlinked_doses``.
+    """
     store = TableStore(spark, output_dir)
     tracker = StayDoseTracker(store, "stay_dose_totals", Study(spark, data_dir, settings).stays)
     run_stream(tracker.follow(read_feed(spark, data_dir, DOSES, feed)), store, "stay_dose_totals", feed)
@@ -83,7 +94,10 @@ def stream_rolling_admissions(
     settings: StudySettings = DEFAULT_SETTINGS,
     feed: FeedOptions = DEFAULT_FEED,
 ) -> DataFrame:
-    """Keep seven-day admission counts per service current as admissions arrive."""
+    """Live admission pressure per service.
+
+    Each date counts the admissions of the seven calendar days centred on it.
+    """
     store = TableStore(spark, output_dir)
     counts = transforms.rolling_admissions(read_feed(spark, data_dir, ADMISSIONS, feed), settings.rolling_width)
     table = KeyedTable(store, "rolling_admissions", counts.schema, ["hospital_service", "date"])
@@ -94,7 +108,11 @@ def stream_rolling_admissions(
 def stream_amended_weekly_activity(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, feed: FeedOptions = DEFAULT_FEED
 ) -> DataFrame:
-    """Keep weekly counts of day cases, inpatients and open stays current as amendments arrive."""
+    """Live weekly counts that follow corrections.
+
+    Starts from the admissions extract. An amended stay leaves its old week and category, and an older
+    version that arrives late changes nothing.
+    """
     store = TableStore(spark, output_dir)
     tracker = AmendedActivityTracker(store, "amended_weekly_activity", Extracts(spark, data_dir).admissions)
     run_stream(tracker.follow(read_feed(spark, data_dir, AMENDMENTS, feed)), store, "amended_weekly_activity", feed)
@@ -108,7 +126,11 @@ def stream_antimicrobial_courses(
     settings: StudySettings = DEFAULT_SETTINGS,
     feed: FeedOptions = DEFAULT_FEED,
 ) -> DataFrame:
-    """Group arriving antimicrobial doses into courses, and flag those that have run for three days."""
+    """Live list of antimicrobial courses.
+
+    Doses of one drug at most 48 hours apart form a course, and ``needs_review`` is set once it has lasted
+    72 hours.
+    """
     store = TableStore(spark, output_dir)
     orders = Extracts(spark, data_dir).orders.where(F.col(THERAPEUTIC_CLASS) == settings.drugs.antimicrobial_class)
     antimicrobials = materialize(orders.select("drug_code").distinct())
@@ -121,7 +143,10 @@ def stream_antimicrobial_courses(
 def stream_time_to_first_dose(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, feed: FeedOptions = DEFAULT_FEED
 ) -> DataFrame:
-    """Match a feed of inpatient orders with a feed of doses, to measure the wait for the first dose."""
+    """Live waits between an inpatient order and its first dose.
+
+    The wait is null until a dose of that drug within 24 hours of the order has arrived.
+    """
     store = TableStore(spark, output_dir)
     tracker = FirstDoseTracker(store, "time_to_first_dose")
     events = orders_and_doses(read_feed(spark, data_dir, ORDERS, feed), read_feed(spark, data_dir, DOSES, feed))
