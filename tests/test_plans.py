@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_table, by_definition, rows_of, spark_settings
 from wardlens import Study
-from wardlens.operators.joins import join_null_safe, matched, matched_or_alone
+from wardlens.operators.joins import MAX_BROADCAST_BYTES_SETTING, join_null_safe, matched, matched_or_alone
 from wardlens.operators.ordered import OrderedGroups, first_row_per_key, running_sum
 from wardlens.operators.skew import SALT, salt_hot_keys
 
@@ -57,10 +57,11 @@ def test_cleaning_shuffles_dates_but_no_orders_or_doses(study, plan_of):
     assert steps(plan_of(study.clean_administrations), "Exchange") == 0
 
 
-def test_a_drug_lookup_too_large_to_broadcast_is_shuffled(spark, sample_dir, plan_of):
-    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100"}):
+@pytest.mark.usefixtures("splitting")
+def test_a_drug_lookup_too_large_to_broadcast_is_shuffled_with_salt(spark, sample_dir, plan_of):
+    with spark_settings(spark, {MAX_BROADCAST_BYTES_SETTING: "100", **MANY_TASKS}):
         doses = Study(spark, sample_dir).clean_administrations
-        assert steps(plan_of(doses), "BroadcastExchange") == 0
+        assert steps(plan_of(doses), "BroadcastExchange") == 0 and SALT in plan_of(doses)
         assert_same_table(doses.toArrow(), by_definition("clean_administrations", sample_dir))
 
 

@@ -109,7 +109,7 @@ def test_a_late_dose_joins_two_courses_while_the_stream_keeps_running(spark, tmp
 
     folder, output = tmp_path / "in", str(tmp_path / "out")
     write_extracts(folder, {ORDERS: [{"drug_code": "d", THERAPEUTIC_CLASS: "Infection"}], DOSES: doses(1, 5)})
-    tracker = CourseTracker(TableStore(spark, output), "antimicrobial_courses")
+    tracker = CourseTracker(TableStore(spark, output), "antimicrobial_courses", frame(spark, "drug_code string", []))
     with ThreadPoolExecutor(1) as pool:
         polling = FeedOptions(poll_interval="1 second")
         running = pool.submit(jobs.stream_antimicrobial_courses, spark, str(folder), output, feed=polling)

@@ -12,6 +12,7 @@ from wardlens.operators.categories import lump_top_n
 from wardlens.operators.intervals import closed_at_latest, explode_days
 from wardlens.operators.joins import join_null_safe
 from wardlens.operators.ordered import first_row_per_key
+from wardlens.operators.skew import salt_hot_keys
 from wardlens.settings import DAY_CASE, INPATIENT, StudySettings
 from wardlens.sources.validation import accepted
 
@@ -83,7 +84,7 @@ def with_admitting_specialty(stays: DataFrame, episodes: DataFrame) -> DataFrame
     """Attach the specialty of each stay's first consultant episode."""
     order = ["start_datetime", "src_row"]
     first = first_row_per_key(accepted(episodes).select(*ENCOUNTER, *order, *SPECIALTY), ENCOUNTER, order)
-    return join_null_safe(stays, first.drop(*order), ENCOUNTER)
+    return join_null_safe(salt_hot_keys(stays, ENCOUNTER), first.drop(*order), ENCOUNTER)
 
 
 def screen_repeats(admissions: DataFrame, episodes: DataFrame, settings: StudySettings) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.dates import month_start, week_start, weekday_name
 from wardlens.functions.text import contains_any
-from wardlens.operators.joins import look_up
+from wardlens.operators.joins import Lookup
 from wardlens.operators.series import with_working_day
 from wardlens.settings import INPATIENT_MODE, DrugRules
 from wardlens.sources.schemas import (
@@ -105,8 +105,8 @@ def clean_administrations(doses: DataFrame, orders: DataFrame, rules: DrugRules)
 
     A code that is classified in two ways doubles its doses; ``drug_lookup_conflicts`` lists such codes.
     """
-    classes = drug_classifications(orders, rules).drop("n_orders")
-    return look_up(accepted(doses), classes, ["drug_code"]).withColumns(
+    classes = Lookup(drug_classifications(orders, rules).drop("n_orders"), ["drug_code"])
+    return classes.join_to(accepted(doses)).withColumns(
         {
             "start_date": F.to_date("start_datetime"),
             "start_year_month": month_start("start_datetime"),

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.functions.columns import ColumnOrName, as_column
-from wardlens.operators.joins import look_up
+from wardlens.operators.joins import Lookup
 from wardlens.settings import OTHER_LEVEL
 
 # Up to this many levels are tested as a literal list; more are joined.
@@ -35,7 +35,7 @@ def keep_levels(rows: DataFrame, column: str, kept: DataFrame, other: str = OTHE
     value = F.col(column)
     levels = [row[0] for row in kept.select(column).take(MAX_LISTED_LEVELS + 1)]
     if len(levels) > MAX_LISTED_LEVELS:
-        marked = look_up(rows, kept.select(column, F.lit(True).alias("_kept")), [column])
+        marked = Lookup(kept.select(column, F.lit(True).alias("_kept")), [column]).join_to(rows)
         return marked.withColumn(column, F.when(F.col("_kept"), value).otherwise(other)).drop("_kept")
     is_kept = value.isin(sorted(level for level in levels if level is not None))
     if None in levels:

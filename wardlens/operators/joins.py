@@ -1,8 +1,6 @@
 """Joins that treat null as a key, and joins between a table of days and a table of events.
 
-A lookup keeps the large table on the left, the side of a left join on which adaptive execution can split
-an oversized partition. The day joins expect events that have been through ``salt_hot_keys`` or have been
-aggregated to one row per key.
+The day joins expect events that have been through ``salt_hot_keys`` or are aggregated to one row per key.
 """
 
 from __future__ import annotations
@@ -12,24 +10,49 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.operators.skew import SALT, with_matching_salts
+from wardlens.operators.skew import SALT, salt_hot_keys, with_matching_salts
 from wardlens.sources.scratch import materialize
 
+# No larger lookup is broadcast. The session setting overrides it.
+MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+MAX_BROADCAST_BYTES_SETTING = "spark.wardlens.maxBroadcastBytes"
+
+_BYTES_PER_FIELD = 16
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """An inner, left, semi or anti join on equally named keys, in which null matches null."""
+    """An inner, left, semi or anti join on equally named keys, in which null matches null.
+
+    ``left`` may have been through ``salt_hot_keys`` on those keys.
+    """
+    right, keys = with_matching_salts(right, left, keys)
     renamed = {key: f"_right_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+    return left.join(right.withColumnsRenamed(renamed), matches, how).drop(SALT, *renamed.values())
 
 
-def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join a large table to a lookup that is derived from data and therefore of unknown size.
+def _size_in_bytes(table: DataFrame) -> int:
+    """Roughly what a table of flat columns takes in memory. Its compressed files can be far smaller."""
+    text = [F.zeroifnull(F.octet_length(name)) for name, kind in table.dtypes if kind in ("string", "binary")]
+    return table.agg(F.sum(sum(text, F.lit(_BYTES_PER_FIELD * len(table.columns))))).first()[0] or 0
 
-    The lookup is written out first, so Spark plans with its measured size: within the broadcast
-    threshold ``rows`` are not shuffled at all, and beyond it they are shuffled with hot keys split.
+
+class Lookup:
+    """A table to join to large ones, derived from data and therefore of unknown size.
+
+    It is computed once and measured. If it is small it is broadcast, and the large side is not shuffled
+    at all. Otherwise the large side is shuffled with its hot keys salted. Null matches null.
     """
-    return join_null_safe(rows, materialize(table), keys, how)
+
+    def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:
+        self.table, self.keys = materialize(table), keys
+        limit = int(table.sparkSession.conf.get(MAX_BROADCAST_BYTES_SETTING, str(MAX_BROADCAST_BYTES)))
+        self.is_small = _size_in_bytes(self.table) <= limit
+
+    def join_to(self, rows: DataFrame, how: str = "left") -> DataFrame:
+        if self.is_small:
+            return join_null_safe(rows, F.broadcast(self.table), self.keys, how)
+        return join_null_safe(salt_hot_keys(rows, self.keys), never_broadcast(self.table), self.keys, how)
 
 
 def never_broadcast(rows: DataFrame) -> DataFrame:

@@ -91,5 +91,7 @@ def with_matching_salts(rows: DataFrame, salted: DataFrame, keys: Sequence[str])
     if SALT not in salted.columns:
         return rows, list(keys)
     hot = HotKeys(**salted.schema[SALT].metadata)
+    if not set(hot.keys) <= set(keys):
+        raise ValueError(f"Rows salted on {hot.keys} cannot be joined on {list(keys)}")
     alike = rows.withColumns({key: F.col(key).cast(salted.schema[key].dataType) for key in hot.keys})
     return alike.withColumn(SALT, F.explode(F.sequence(F.lit(0), hot.tasks_needed() - 1))), [*keys, SALT]

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.datasets.linkage import PATIENT_DAY, STAY_DAY
+from wardlens.operators.joins import Lookup
 from wardlens.operators.ordered import join_as_of
 from wardlens.operators.pairs import co_occurrences
 from wardlens.operators.series import run_id
@@ -75,9 +76,9 @@ def drug_pairs_same_day(doses: DataFrame, min_days: int = MIN_DAYS_TOGETHER) ->
     given = materialize(
         identified(doses).select("project_id", F.to_date("start_datetime").alias("date"), "drug_code").distinct()
     )
-    frequent = materialize(given.groupBy("drug_code").agg(F.count("*").alias("days")).where(F.col("days") >= min_days))
+    frequent = Lookup(given.groupBy("drug_code").count().where(F.col("count") >= min_days), ["drug_code"])
     pairs = (
-        co_occurrences(given.join(frequent, "drug_code", "left_semi"), PATIENT_DAY, "drug_code", by=["project_id"])
+        co_occurrences(frequent.join_to(given, "left_semi"), PATIENT_DAY, "drug_code", by=["project_id"])
         .groupBy(F.col("item_a").alias("drug_code_a"), F.col("item_b").alias("drug_code_b"))
         .agg(F.sum("occasions").alias("days_together"), F.count("*").alias("patients"))
         .where(F.col("days_together") >= min_days)
@@ -85,7 +86,7 @@ def drug_pairs_same_day(doses: DataFrame, min_days: int = MIN_DAYS_TOGETHER) ->
     treatment_days = given.agg(F.count_distinct(*PATIENT_DAY).cast("double")).scalar()
     lift = F.col("days_together") * treatment_days / (F.col("days_a").cast("double") * F.col("days_b"))
     return (
-        pairs.join(frequent.toDF("drug_code_a", "days_a"), "drug_code_a")
-        .join(frequent.toDF("drug_code_b", "days_b"), "drug_code_b")
+        pairs.join(frequent.table.toDF("drug_code_a", "days_a"), "drug_code_a")
+        .join(frequent.table.toDF("drug_code_b", "days_b"), "drug_code_b")
         .select(*pairs.columns, "days_a", "days_b", lift.alias("lift"))
     )

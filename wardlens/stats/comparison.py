@@ -10,7 +10,7 @@ from pyspark.sql.types import BooleanType, NumericType
 
 from wardlens.functions.columns import ColumnOrName, as_column, label_of
 from wardlens.functions.display import plain_number
-from wardlens.operators.joins import join_null_safe, look_up
+from wardlens.operators.joins import Lookup, join_null_safe
 from wardlens.sources.scratch import materialize
 from wardlens.stats.categorical import describe_levels, independence_test
 from wardlens.stats.continuous import compare_values
@@ -21,6 +21,7 @@ from wardlens.stats.counts import (
     MIN_CONTINUOUS_VALUES,
     count_by_period,
     one_row_per_period,
+    regroup,
 )
 
 SUMMARY_COLUMNS = (
@@ -66,15 +67,12 @@ def compare_periods(
     fixed_kind = _per_variable({name: _fixed_kind(rows, name, kinds or {}) for name in variables})
     inferred_kind = F.when(F.count("value") < MIN_CONTINUOUS_VALUES, CATEGORICAL).otherwise(CONTINUOUS)
     kind = counts.groupBy(*keys).agg(F.coalesce(fixed_kind, inferred_kind).alias("kind"))
-    counts = look_up(counts, kind, keys)
+    counts = Lookup(kind, keys).join_to(counts)
 
     is_continuous = F.col("kind") == CONTINUOUS
     continuous = _continuous_rows(compare_values(counts.where(is_continuous), keys), labels)
-    levels = (
-        counts.where(~is_continuous)
-        .groupBy(*keys, "kind", F.coalesce("level", plain_number("value")).alias("level"))
-        .agg(F.sum("n_before").alias("n_before"), F.sum("n_after").alias("n_after"))
-    )
+    level = F.coalesce("level", plain_number("value")).alias("level")
+    levels = regroup(counts.where(~is_continuous), [*keys, "kind", level])
     described = describe_levels(levels, [*keys, "kind"], F.col("kind") == DICHOTOMOUS)
     tested = join_null_safe(described, independence_test(levels, keys, yates=yates), keys)
     return (

@@ -25,6 +25,11 @@ def count_by_period(rows: DataFrame, keys: Sequence[ColumnOrName], is_later: Col
     return rows.groupBy(*keys).agg(F.count_if(~is_later).alias("n_before"), F.count_if(is_later).alias("n_after"))
 
 
+def regroup(counts: DataFrame, keys: Sequence[ColumnOrName]) -> DataFrame:
+    """Add up a table of counts under coarser keys."""
+    return counts.groupBy(*keys).agg(F.sum("n_before").alias("n_before"), F.sum("n_after").alias("n_after"))
+
+
 def one_row_per_period(rows: DataFrame, labels: tuple[str, str]) -> DataFrame:
     """Unfold the structs ``before`` and ``after`` into two rows, told apart by ``period``."""
     periods = [F.col(period).withField("period", F.lit(label)) for period, label in zip(PERIODS, labels)]

@@ -13,7 +13,7 @@ from wardlens.sources.schemas import ORDER_MODE
 from wardlens.sources.validation import accepted
 from wardlens.stats.categorical import chi_square, describe_levels, fisher_exact
 from wardlens.stats.continuous import QUARTILES, compare_values
-from wardlens.stats.counts import count_by_period, one_row_per_period
+from wardlens.stats.counts import count_by_period, one_row_per_period, regroup
 
 ADMISSION_CATEGORIES = ["admission_type", "admission_source"]
 
@@ -51,15 +51,16 @@ def summary_categorical(spark: SparkSession, data_dir: str, settings: StudySetti
     Covers all dated admissions, uncleaned. Percentages of type, source and male sex are of the known
     values.
     """
-    extracts = Extracts(spark, data_dir)
-    levels = (
-        _dated(extracts.admissions)
+    extracts, is_later, keys = Extracts(spark, data_dir), _starts_later(settings), ["stratum", "variable"]
+    admissions = _dated(extracts.admissions).withColumnRenamed("hospital_service", "stratum")
+    routes = admissions.unpivot(["stratum", "start_datetime"], ADMISSION_CATEGORIES, "variable", "level")
+    # Counting per patient first keeps a frequent patient out of the join.
+    by_sex = (
+        count_by_period(admissions, ["stratum", "project_id"], is_later)
         .join(extracts.demographics, "project_id", "left")
-        .withColumns({"stratum": F.col("hospital_service"), "male": (F.col("sex") == "M").cast("string")})
-        .unpivot(["stratum", "start_datetime"], [*ADMISSION_CATEGORIES, "male"], "variable", "level")
+        .withColumns({"variable": F.lit("male"), "level": (F.col("sex") == "M").cast("string")})
     )
-    keys = ["stratum", "variable"]
-    counts = count_by_period(levels, [*keys, "level"], _starts_later(settings))
+    counts = count_by_period(routes, [*keys, "level"], is_later).unionByName(regroup(by_sex, [*keys, "level"]))
     summary = describe_levels(counts, keys, is_flag=F.col("variable") == "male")
     return one_row_per_period(summary, settings.period_labels).select(
         *keys, "level", "period", "n", "n_total", "n_missing", "pct"

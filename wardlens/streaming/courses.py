@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.operators.intervals import merge_intervals
+from wardlens.operators.joins import Lookup
 from wardlens.prescribing.treatment import PATIENT_DRUG, identified
 from wardlens.sources.scratch import materialize
 from wardlens.sources.store import TableStore
@@ -19,7 +20,7 @@ REVIEW_AFTER = timedelta(hours=72)
 
 
 class CourseTracker(Tracker):
-    """Groups each patient's doses of a drug into courses. A late dose may extend a course or join two.
+    """Groups a patient's doses of each of ``drugs`` into courses. A late dose may extend one or join two.
 
     A course is all that needs remembering of its doses: new ones merge with it as intervals of no length.
     """
@@ -30,8 +31,14 @@ class CourseTracker(Tracker):
     )
 
     def __init__(
-        self, store: TableStore, name: str, max_gap: timedelta = MAX_DOSE_GAP, review_after: timedelta = REVIEW_AFTER
+        self,
+        store: TableStore,
+        name: str,
+        drugs: DataFrame,
+        max_gap: timedelta = MAX_DOSE_GAP,
+        review_after: timedelta = REVIEW_AFTER,
     ) -> None:
+        self.drugs = Lookup(drugs.select("drug_code").distinct(), ["drug_code"])
         self.courses = KeyedTable(store, name, self.SCHEMA, [*PATIENT_DRUG, "first_dose"])
         self.max_gap, self.review_after = max_gap, review_after
 
@@ -40,7 +47,7 @@ class CourseTracker(Tracker):
             return
         given = F.col("start_datetime")
         as_course = [given.alias("first_dose"), given.alias("last_dose"), F.lit(1).alias("doses")]
-        doses = materialize(identified(rows).select(*PATIENT_DRUG, *as_course))
+        doses = materialize(self.drugs.join_to(identified(rows), "left_semi").select(*PATIENT_DRUG, *as_course))
         known = materialize(self.courses.read(doses.select(PATIENT_DRUG).distinct()).drop("needs_review"))
 
         pieces = known.unionByName(doses)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardlens.datasets.linkage import PATIENT_DAY, salted
 from wardlens.operators.intervals import explode_days
-from wardlens.operators.joins import join_null_safe, locate_events
+from wardlens.operators.joins import Lookup, join_null_safe, locate_events
 from wardlens.sources.schemas import DOSES, SCHEMAS, THERAPEUTIC_CLASS
 from wardlens.sources.scratch import materialize
 from wardlens.sources.store import TableStore
@@ -27,7 +27,7 @@ class ClassDoseTracker(Tracker):
         self.counts = KeyedTable(store, name, "date date, drug_class string, doses long", ["date", "drug_class"])
         self.doses_seen = BatchTable(store, f"{name}_doses_seen", SCHEMAS[DOSES])
         classes = drug_orders.select("drug_code", F.col(THERAPEUTIC_CLASS).alias("drug_class"))
-        self.classes = materialize(classes.distinct())
+        self.classes = Lookup(classes.distinct(), ["drug_code"])
 
     def take_in(self, rows: DataFrame, batch: int) -> None:
         if self.doses_seen.has(batch):
@@ -35,7 +35,7 @@ class ClassDoseTracker(Tracker):
         given = F.col("start_datetime")
         seen = within_span(self.doses_seen.read(), "start_datetime", rows, given, given)
         unseen = materialize(join_null_safe(accepted(rows).distinct(), seen, rows.columns, "left_anti"))
-        counted = join_null_safe(unseen, self.classes, ["drug_code"]).select(
+        counted = self.classes.join_to(unseen).select(
             F.to_date(given).alias("date"), "drug_class", F.lit(1).alias("doses"), F.lit(True).alias("is_new")
         )
         totals = (

@@ -15,7 +15,6 @@ from wardlens.plans.study import Study
 from wardlens.settings import DEFAULT_SETTINGS, StudySettings
 from wardlens.sources.extracts import Extracts
 from wardlens.sources.schemas import ADMISSIONS, AMENDMENTS, DOSES, ORDERS, THERAPEUTIC_CLASS
-from wardlens.sources.scratch import materialize
 from wardlens.sources.store import TableStore
 from wardlens.streaming import transforms
 from wardlens.streaming.amended_activity import AmendedActivityTracker
@@ -133,10 +132,8 @@ def stream_antimicrobial_courses(
     """
     store = TableStore(spark, output_dir)
     orders = Extracts(spark, data_dir).orders.where(F.col(THERAPEUTIC_CLASS) == settings.drugs.antimicrobial_class)
-    antimicrobials = materialize(orders.select("drug_code").distinct())
-    doses = read_feed(spark, data_dir, DOSES, feed).join(antimicrobials, "drug_code", "left_semi")
-    tracker = CourseTracker(store, "antimicrobial_courses")
-    run_stream(tracker.follow(doses), store, "antimicrobial_courses", feed)
+    tracker = CourseTracker(store, "antimicrobial_courses", drugs=orders)
+    run_stream(tracker.follow(read_feed(spark, data_dir, DOSES, feed)), store, "antimicrobial_courses", feed)
     return tracker.courses.read()
 
 
