@@ -50,6 +50,7 @@ class Lookup:
         self.is_small = _size_in_bytes(self.table) <= limit
 
     def join_to(self, rows: DataFrame, how: str = "left") -> DataFrame:
+        """Join with ``rows`` on the left."""
         if self.is_small:
             return join_null_safe(rows, F.broadcast(self.table), self.keys, how)
         return join_null_safe(salt_hot_keys(rows, self.keys), never_broadcast(self.table), self.keys, how)

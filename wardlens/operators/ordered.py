@@ -136,9 +136,7 @@ class OrderedGroups:
         )
 
 
-def number_rows(
-    rows: DataFrame, name: str, order: Sequence[ColumnOrName], keys: Sequence[str] = ()
-) -> DataFrame:
+def number_rows(rows: DataFrame, name: str, order: Sequence[ColumnOrName], keys: Sequence[str] = ()) -> DataFrame:
     """Number rows from 1 without gaps in a unique ``order``, over the whole table or per group."""
     return OrderedGroups.split(rows, keys, order).scan(**{name: running_sum(F.lit(1))}).rows
 

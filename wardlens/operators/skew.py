@@ -65,6 +65,7 @@ class HotKeys:
         return sum(tasks for tasks in self.tasks_per_slot if tasks > 1)
 
     def tasks_needed(self) -> Column:
+        """For each row, the number of tasks that its key's slot needs."""
         return nested_constant(self.tasks_per_slot, "array<int>")[_slot(self.keys, len(self.tasks_per_slot))]
 
     def is_hot(self) -> Column:

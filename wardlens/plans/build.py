@@ -46,6 +46,10 @@ def _quarantined(*extracts: str) -> dict[str, Plan]:
     return {quarantine_of(extract): partial(rejected_rows, extract) for extract in extracts}
 
 
+def _theatre_profile(study: Study) -> DataFrame:
+    return profile_tables({schemas.THEATRE: study.extracts.theatre}, schemas.IDENTIFIERS)
+
+
 def _orders_of_mode(mode: str) -> Plan:
     return lambda study: study.clean_orders.where(F.col(schemas.ORDER_MODE) == mode)
 
@@ -54,19 +58,20 @@ def _wide(dataset: str, level: str) -> dict[str, Plan]:
     return {f"{dataset}_wide": lambda study: wide_rates(getattr(study, dataset), level)}
 
 
-# Further tables that are saved whenever the dataset is.
+# Tables about a dataset's inputs, which are saved alongside it.
+INPUT_REPORTS: dict[str, dict[str, Plan]] = {
+    "clean_orders": _quarantined(schemas.ORDERS),
+    "clean_admissions": _quarantined(schemas.ADMISSIONS, schemas.EPISODES),
+    "clean_theatre": {**_quarantined(schemas.THEATRE), "theatre_profile": _theatre_profile},
+    "clean_administrations": _quarantined(schemas.DOSES),
+}
+
+# Other cuts and shapes of a dataset, which are saved after it.
 COMPANIONS: dict[str, dict[str, Plan]] = {
     "clean_orders": {
-        **_quarantined(schemas.ORDERS),
         "inpatient_orders": _orders_of_mode(INPATIENT_MODE),
         "outpatient_orders": _orders_of_mode(OUTPATIENT_MODE),
     },
-    "clean_admissions": _quarantined(schemas.ADMISSIONS, schemas.EPISODES),
-    "clean_theatre": {
-        **_quarantined(schemas.THEATRE),
-        "theatre_profile": lambda study: profile_tables({schemas.THEATRE: study.extracts.theatre}, schemas.IDENTIFIERS),
-    },
-    "clean_administrations": _quarantined(schemas.DOSES),
     "admission_theatre": {"daily_operations": attrgetter("daily_operations")},
     "therapeutic_class_dot": _wide("therapeutic_class_dot", schemas.THERAPEUTIC_CLASS),
     "therapeutic_class_rate": _wide("therapeutic_class_rate", schemas.THERAPEUTIC_CLASS),
@@ -81,16 +86,16 @@ def input_stamp(study: Study) -> str:
 
 
 def publish(study: Study, store: TableStore, dataset: str, stamp: str = "") -> DataFrame:
-    """Save a dataset and its companions, and return it as saved. Tables that carry ``stamp`` are kept."""
+    """Save a dataset and the tables that go with it, except those that carry ``stamp``; return it as saved."""
 
-    def save(table: str, plan: Plan) -> DataFrame:
-        if stamp and store.stamp(table) == stamp:
-            return store.read(table)
-        return store.save(table, plan(study), stamp=stamp)
+    def save(plans: dict[str, Plan]) -> None:
+        due = [table for table in plans if not stamp or store.stamp(table) != stamp]
+        run_together(store.spark, lambda table: store.save(table, plans[table](study), stamp=stamp), due)
 
-    rows = save(dataset, attrgetter(dataset))
+    save({dataset: attrgetter(dataset), **INPUT_REPORTS.get(dataset, {})})
+    rows = store.read(dataset)
     study.use_saved(dataset, rows)
-    run_together(store.spark, lambda companion: save(*companion), COMPANIONS.get(dataset, {}).items())
+    save(COMPANIONS.get(dataset, {}))
     return rows
 
 

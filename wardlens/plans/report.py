@@ -41,6 +41,7 @@ def report_rows(study: Study) -> DataFrame:
     spark = study.extracts.spark
     shared = {
         "stays_with_activity": lambda: materialize(study.stays_with_activity),
+        # The fourth table needs the counts per drug class anyway, and the first can add those up.
         "daily_doses": lambda: study.daily_class_doses,
     }
     run_together(spark, lambda name: study.use_saved(name, shared[name]()), shared)
