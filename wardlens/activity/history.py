@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -60,8 +59,7 @@ def seasonal_baseline(
     observed = movements(admissions).groupBy(*series, week_start("date").alias("week_start"))
     in_years = movements(legacy).where(iso_year("date").isin(*years))
     usual = in_years.groupBy(*series, F.weekofyear("date").alias("iso_week"))
-    first_monday = settings.window_start + timedelta(days=-settings.window_start.weekday() % 7)
-    weeks = calendar(admissions.sparkSession, "week_start", first_monday, settings.last_whole_day, step_days=7)
+    weeks = calendar(admissions.sparkSession, "week_start", settings.first_monday, settings.last_whole_day, step_days=7)
     return (
         for_each(weeks, measure=MEASURES.values(), patient_class=PATIENT_CLASSES)
         .withColumn("iso_week", F.weekofyear("week_start"))

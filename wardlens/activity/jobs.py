@@ -93,6 +93,15 @@ def weekly_theatre_use(spark: SparkSession, data_dir: str) -> DataFrame:
     return workload.weekly_theatre_use(Extracts(spark, data_dir).theatre)
 
 
+def surgery_backlog(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT_SETTINGS) -> DataFrame:
+    """How much surgery each specialty has to catch up on.
+
+    Postponed operations are mostly still needed, so the weekly gaps to the earlier pace are added up. A
+    negative backlog means that a specialty has done more than before.
+    """
+    return workload.surgery_backlog(*Study(spark, data_dir, settings).prepare("days", "operations"), settings)
+
+
 def working_day_activity(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT_SETTINGS) -> DataFrame:
     """Did the drop hit working days more than days off?
 

@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.datasets.admissions import ENCOUNTER
+from wardlens.datasets.linkage import PATIENT_DAY
 from wardlens.datasets.theatre import procedure_minutes, went_ahead
 from wardlens.functions.arithmetic import rate, sum_or_zero
 from wardlens.functions.dates import on_or_after, period_label, week_start
 from wardlens.operators.graph import connected_components
-from wardlens.operators.joins import join_null_safe
+from wardlens.operators.joins import join_null_safe, matched
 from wardlens.operators.pairs import PAIR, repeated_partners
 from wardlens.operators.reshape import combinations, pivot_wide
-from wardlens.operators.series import calendar, with_working_day
+from wardlens.operators.series import calendar, repeat_per_level, with_working_day
 from wardlens.settings import INPATIENT_MODE, OTHER_LEVEL, OUTPATIENT_MODE, StudySettings
 from wardlens.sources.schemas import ORDER_MODE
 from wardlens.sources.scratch import materialize
@@ -57,6 +59,32 @@ def weekly_theatre_use(theatre: DataFrame) -> DataFrame:
     )
 
 
+def surgery_backlog(days: DataFrame, operations: DataFrame, settings: StudySettings) -> DataFrame:
+    """Per specialty and week from the cut-off on, its operations and how far it has fallen behind.
+
+    ``usual`` is the specialty's mean over the earlier weeks, and ``backlog`` adds up each week's gap to
+    that. Only weeks wholly inside the study window count, those without operations as 0.
+    """
+    first, last = settings.first_monday, settings.last_whole_day - timedelta(days=6)
+    performed = materialize(
+        matched(days, operations.groupBy(*PATIENT_DAY).count(), PATIENT_DAY)
+        .groupBy("tfc_name", week_start("date").alias("week_start"))
+        .agg(F.sum("count").alias("operations"))
+        .where(F.col("week_start").between(first, last))
+    )
+    weeks = calendar(days.sparkSession, "week_start", first, last, step_days=7)
+    grid = repeat_per_level(weeks, "week_start", performed.select("tfc_name").distinct())
+    specialty, is_later = Window.partitionBy("tfc_name"), on_or_after("week_start", settings.cutoff)
+    backlog = F.sum(F.col("usual") - F.col("operations")).over(specialty.orderBy("week_start"))
+    return (
+        join_null_safe(grid, performed, ["tfc_name", "week_start"])
+        .fillna({"operations": 0})
+        .withColumn("usual", F.avg(F.when(~is_later, F.col("operations"))).over(specialty))
+        .where(is_later)
+        .select("tfc_name", "week_start", "operations", "usual", backlog.alias("backlog"))
+    )
+
+
 def working_day_activity(
     orders: DataFrame, operations: DataFrame, holidays: DataFrame, settings: StudySettings
 ) -> DataFrame:

@@ -254,4 +254,4 @@ class Study:
 
     @planned_once
     def therapeutic_class_comparison(self) -> DataFrame:
-        return comparisons.therapeutic_class_comparison(self.therapeutic_class_rate, self.settings)
+        return comparisons.drug_class_comparison(self.therapeutic_class_rate, self.settings)

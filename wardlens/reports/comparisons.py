@@ -70,8 +70,8 @@ def specialty_bed_day_comparison(cohort: DataFrame, settings: StudySettings) ->
     return compare_series(weeks, SERIES, "value", on_or_after("week_start", settings.cutoff), settings.period_labels)
 
 
-def therapeutic_class_comparison(rates: DataFrame, settings: StudySettings) -> DataFrame:
-    """Compare each therapeutic class's administration rate; each day is one observation."""
+def drug_class_comparison(rates: DataFrame, settings: StudySettings) -> DataFrame:
+    """Compare each drug class in a table of daily rates; each day is one observation."""
     days = rates.where(F.col("patient_class").isNotNull() & on_or_after("date", settings.window_start))
     days = days.withColumnRenamed("drug_class", "variable")
     return compare_series(days, SERIES, "rate", "covid", settings.period_labels)

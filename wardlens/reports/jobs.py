@@ -150,6 +150,18 @@ def therapeutic_class_comparison(
     return Study(spark, data_dir, settings).therapeutic_class_comparison.select(_SERIES_COLUMNS).drop("n_missing")
 
 
+def pharmaceutical_class_comparison(
+    spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Which families of drugs reached more or fewer patients?
+
+    A therapeutic class can hold steady while its members trade places, or rise only because dosing became
+    more frequent. Comparing the days of therapy in ``pharmaceutical_class_dot`` shows both.
+    """
+    compared = comparisons.drug_class_comparison(Study(spark, data_dir, settings).pharmaceutical_class_dot, settings)
+    return compared.select(_SERIES_COLUMNS).drop("n_missing")
+
+
 def headline_changes(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT_SETTINGS) -> DataFrame:
     """The study in two numbers.
 

@@ -96,6 +96,11 @@ class StudySettings:
         if len(set(self.period_labels)) != 2:
             raise ValueError("period_labels must be two different names")
 
+    @property
+    def first_monday(self) -> date:
+        """The start of the first week that lies entirely inside the study window."""
+        return self.window_start + timedelta(days=-self.window_start.weekday() % 7)
+
     @property
     def last_whole_day(self) -> date:
         """The last day that lies entirely inside the study window."""
