@@ -9,11 +9,13 @@ from tests.awkward_hospital import awkward_tables
 from tests.support import spark_settings, write_extracts
 from wardlens.operators.skew import MIN_SPLIT_ROWS_SETTING
 from wardlens.session import build_session
+from wardlens.sources.scratch import CHECKPOINT_SETTING
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     options = {
+        CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         # A zone whose clocks change, so that any dependence on the session's zone shows.
@@ -32,6 +34,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Realistic extracts with some six thousand stays."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -12,7 +12,14 @@ from wardlens.session import apply_defaults
 from wardlens.sources.extracts import Extracts
 from wardlens.sources.files import Location
 from wardlens.sources.schemas import DEMOGRAPHICS, SCHEMAS
-from wardlens.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_scope, shared_folder
+from wardlens.sources.scratch import (
+    CHECKPOINT_SETTING,
+    WAREHOUSE_SETTING,
+    materialize,
+    materialize_only,
+    scratch_scope,
+    shared_folder,
+)
 from wardlens.sources.store import TableStore
 from wardlens.sources.validation import SchemaError, conform
 
@@ -72,11 +79,24 @@ def test_scratch_tables_go_to_the_shared_folder_and_a_scope_clears_only_its_own(
     assert outside.count() == 2
 
 
-@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
-def test_a_cluster_needs_a_shared_folder(master):
-    session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
-    with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
-        shared_folder(session)
+def test_only_the_result_of_a_computation_is_left(spark):
+    files = []
+
+    def doubled():
+        step = materialize(spark.range(3))
+        files.extend(step.inputFiles())
+        return step.select((step.id * 2).alias("id"))
+
+    assert rows_of(materialize_only(spark, doubled)) == [(0,), (2,), (4,)]
+    assert files and not any(Location(spark, file).exists() for file in files)
+
+
+def test_the_shared_folder_is_the_setting_or_the_output_or_the_warehouse():
+    session = SimpleNamespace(conf={WAREHOUSE_SETTING: "warehouse"}, sparkContext=SimpleNamespace(getCheckpointDir=str))
+    assert shared_folder(session).path == "warehouse"
+    assert shared_folder(session, "output").path == "output"
+    session.conf[CHECKPOINT_SETTING] = "checkpoints"
+    assert shared_folder(session, "output").path == "checkpoints"
 
 
 def test_defaults_leave_chosen_settings_alone(spark):

@@ -21,6 +21,17 @@ def nested_constant(value: list | dict, sql_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), sql_type)
 
 
+def count_at_most(ascending: Column, value: Column) -> Column:
+    """How many elements of a sorted array are no greater than ``value``, by binary search."""
+    top_bit = F.floor(F.log2(F.array_size(ascending) + 1)).cast("int")
+
+    def advance(count: Column, bit: Column) -> Column:
+        further = count + F.call_function("shiftleft", F.lit(1), bit)
+        return F.when(F.get(ascending, further - 1) <= value, further).otherwise(count)
+
+    return F.aggregate(F.sequence(top_bit, F.lit(0)), F.lit(0), advance)
+
+
 def with_labels(rows: DataFrame, labels: Mapping[str, str]) -> DataFrame:
     """Attach display labels as column metadata, which is saved with the table and shown in summaries."""
     labelled = {name: F.col(name).alias(name, metadata={"label": label}) for name, label in labels.items()}

@@ -18,6 +18,7 @@ MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 MAX_BROADCAST_BYTES_SETTING = "spark.wardlens.maxBroadcastBytes"
 
 _BYTES_PER_FIELD = 16
+_BYTES_PER_ELEMENT = 8
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -32,9 +33,11 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 def _size_in_bytes(table: DataFrame) -> int:
-    """Roughly what a table of flat columns takes in memory. Its compressed files can be far smaller."""
-    text = [F.zeroifnull(F.octet_length(name)) for name, kind in table.dtypes if kind in ("string", "binary")]
-    return table.agg(F.sum(sum(text, F.lit(_BYTES_PER_FIELD * len(table.columns))))).first()[0] or 0
+    """Roughly what flat columns and arrays of numbers take in memory. Their compressed files can be far smaller."""
+    text = [F.octet_length(name) for name, kind in table.dtypes if kind in ("string", "binary")]
+    arrays = [F.array_size(name) * _BYTES_PER_ELEMENT for name, kind in table.dtypes if kind.startswith("array")]
+    row = sum(map(F.zeroifnull, text + arrays), F.lit(_BYTES_PER_FIELD * len(table.columns)))
+    return table.agg(F.sum(row)).first()[0] or 0
 
 
 class Lookup:
@@ -53,7 +56,12 @@ class Lookup:
         """Join with ``rows`` on the left."""
         if self.is_small:
             return join_null_safe(rows, F.broadcast(self.table), self.keys, how)
-        return join_null_safe(salt_hot_keys(rows, self.keys), never_broadcast(self.table), self.keys, how)
+        return salted_join(rows, self.table, self.keys, how)
+
+
+def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Shuffle both sides, with the hot keys of ``rows`` dealt out over several tasks. Null matches null."""
+    return join_null_safe(salt_hot_keys(rows, keys), never_broadcast(table), keys, how)
 
 
 def never_broadcast(rows: DataFrame) -> DataFrame:

@@ -25,13 +25,14 @@ SALT = "_salt"
 _SLOTS_PER_TASK = 16
 
 
-def _task_count(rows: DataFrame) -> int:
+def task_count(rows: DataFrame) -> int:
+    """The number of tasks that the session uses after a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def spread_out(rows: DataFrame, *keys: str) -> DataFrame:
     """Use all tasks for rows that each expand into much work. By their size alone, Spark would use few."""
-    return rows.repartition(_task_count(rows), *keys)
+    return rows.repartition(task_count(rows), *keys)
 
 
 def _slot(keys: Sequence[str], slots: int) -> Column:
@@ -51,7 +52,7 @@ class HotKeys:
 
         Counting per slot rather than per key makes this a plain scan with a small result of fixed size.
         """
-        tasks = _task_count(rows)
+        tasks = task_count(rows)
         min_rows = int(rows.sparkSession.conf.get(MIN_SPLIT_ROWS_SETTING, str(MIN_SPLIT_ROWS)))
         slots = tasks * _SLOTS_PER_TASK
         sizes = dict(rows.groupBy(_slot(keys, slots)).count().collect())

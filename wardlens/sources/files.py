@@ -21,6 +21,12 @@ class Location:
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    @property
+    def uri(self) -> str:
+        """The full address, which means the same on every machine."""
+        storage, path = self._hadoop()
+        return storage.makeQualified(path).toUri().toString()
+
     def exists(self) -> bool:
         storage, path = self._hadoop()
         return storage.exists(path)

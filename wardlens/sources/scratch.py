@@ -6,8 +6,7 @@ loss of any executor, and Spark knows its true size when it decides whether to b
 
 from __future__ import annotations
 
-import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -16,39 +15,50 @@ from pyspark.sql import DataFrame, SparkSession
 from wardlens.sources.files import Location, OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+WAREHOUSE_SETTING = "spark.sql.warehouse.dir"
 
 _scope: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
 
 
-def shared_folder(spark: SparkSession) -> Location:
-    """The folder that all executors can reach. Only a local session may do without the setting."""
-    path = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if path:
-        return Location(spark, path)
-    if spark.sparkContext.master.partition("[")[0] != "local":
-        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    return Location(spark, tempfile.gettempdir())
+def shared_folder(spark: SparkSession, output_dir: str | None = None) -> Location:
+    """A folder that all executors can reach: the checkpoint folder, else the job's output, else the warehouse."""
+    checkpoints = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    return Location(spark, checkpoints or output_dir or spark.conf.get(WAREHOUSE_SETTING))
 
 
-def scratch_folder(spark: SparkSession) -> OwnFolder:
+def scratch_folder(spark: SparkSession, output_dir: str | None = None) -> OwnFolder:
     """A new, empty folder on shared storage that lasts until the application ends."""
-    folder = OwnFolder(shared_folder(spark), "wardlens")
+    folder = OwnFolder(shared_folder(spark, output_dir), "scratch")
     folder.remove_at_exit()
     return folder
 
 
+def scratch_table(spark: SparkSession) -> OwnFolder:
+    """An unused path for one table. It lasts as long as the enclosing ``scratch_scope``, or the application."""
+    return OwnFolder(_scope.get() or scratch_folder(spark), "table")
+
+
+def _written(rows: DataFrame, table: Location) -> DataFrame:
+    rows.write.parquet(table.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(table.path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and return them as a table without lineage."""
-    spark = rows.sparkSession
-    table = OwnFolder(_scope.get() or scratch_folder(spark), "table")
-    rows.write.parquet(table.path)
-    return spark.read.schema(rows.schema).parquet(table.path)
+    return _written(rows, scratch_table(rows.sparkSession))
+
+
+def materialize_only(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the result of ``compute`` and remove the tables that it wrote on the way."""
+    table = scratch_table(spark)
+    with scratch_scope(spark, _scope.get().path if _scope.get() else None):
+        return _written(compute(), table)
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the tables materialized inside the block when it ends; for jobs that run indefinitely."""
-    folder = scratch_folder(spark)
+def scratch_scope(spark: SparkSession, output_dir: str | None = None) -> Iterator[None]:
+    """Remove the tables materialized inside the block when it ends. Its results must have been saved by then."""
+    folder = scratch_folder(spark, output_dir)
     token = _scope.set(folder)
     try:
         yield
