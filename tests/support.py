@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import json
 import math
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
 from unittest.mock import patch
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -85,10 +88,14 @@ def by_definition(name: str, folder: str) -> pa.Table:
     return sql_database(folder).sql(definition(name)).to_arrow_table()
 
 
+def sorted_rows(rows: Iterable[tuple]) -> list[tuple]:
+    """Sorted tuples, with nulls last."""
+    return sorted(map(tuple, rows), key=lambda row: [(v is None, v) for v in row])
+
+
 def rows_of(rows: DataFrame, *columns: ColumnOrName) -> list[tuple]:
-    """The rows as sorted tuples, with nulls last."""
-    chosen = rows.select(*columns) if columns else rows
-    return sorted((tuple(row) for row in chosen.collect()), key=lambda row: [(v is None, v) for v in row])
+    """The rows as ``sorted_rows``."""
+    return sorted_rows((rows.select(*columns) if columns else rows).collect())
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
@@ -124,6 +131,31 @@ def spark_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def task_totals(spark: SparkSession, folder: Path) -> Iterator[Counter]:
+    """The rows that the tasks of a block ``read``, ``shuffled`` and ``wrote``, from an event log of that block."""
+    context, jvm, name = spark.sparkContext._jsc.sc(), spark._jvm, f"events-{uuid4().hex}"
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        name, jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), plain
+    )
+    totals = Counter()
+    context.listenerBus().waitUntilEmpty()
+    log.start()
+    context.addSparkListener(log)
+    try:
+        yield totals
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    for event in map(json.loads, (folder / name).read_text().splitlines()):
+        if metrics := event.get("Task Metrics"):
+            totals["read"] += metrics["Input Metrics"]["Records Read"]
+            totals["shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+            totals["wrote"] += metrics["Output Metrics"]["Records Written"]
+
+
 class Interrupted(Exception):
     """Stands in for a job being killed."""
 
