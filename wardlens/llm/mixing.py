@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.columns import count_at_most
 from wardlens.functions.probability import chi_square_tail
-from wardlens.llm.documents import DOCUMENT_KEY, document_id, keyed
+from wardlens.llm.documents import DOCUMENT_KEY, document_key
 from wardlens.llm.tasks import whole_text
 from wardlens.operators.joins import Lookup, join_null_safe
 from wardlens.operators.ordered import number_rows
@@ -64,11 +64,15 @@ def mix_sources(documents: DataFrame, rates: DataFrame, seed: int = 0) -> DataFr
     partitions. A source that ``rates`` lacks is left out. Every row draws for itself, whether its id is null or
     repeated or its text is null or empty.
     """
-    tables = Lookup(_poisson_tables(rates), ["source"])
-    rows = _with_occurrence(documents).withColumn("source", F.col("document.source").cast("string"))
+    # Under these names the input's columns cannot clash with the working ones.
+    carried = {name: f"column_{place}" for place, name in enumerate(documents.columns)}
+    rows = documents.select(*document_key(), F.col("source").cast("string"), "*")
+    rows = _with_occurrence(rows.toDF(*DOCUMENT_KEY, "source", *carried.values()))
+
     identity = F.xxhash64(F.lit(seed), *DOCUMENT_KEY, "occurrence")
     copies = F.col("fewest") + count_at_most(F.col("cumulative"), _uniform(identity))
-    counted = tables.join_to(rows, "inner").select("document", identity.alias("identity"), copies.alias("copies"))
+    counted = Lookup(_poisson_tables(rates), ["source"]).join_to(rows, "inner")
+    counted = counted.select(*carried.values(), identity.alias("identity"), copies.alias("copies"))
 
     chunk_starts = F.when(F.col("copies") > 0, F.sequence(F.lit(0), F.col("copies") - 1, F.lit(COPIES_PER_TASK)))
     chunks = counted.withColumn("first_copy", F.explode(chunk_starts))
@@ -77,9 +81,9 @@ def mix_sources(documents: DataFrame, rates: DataFrame, seed: int = 0) -> DataFr
     last_copy = F.least(F.col("first_copy") + COPIES_PER_TASK, "copies") - 1
     copied = chunks.withColumn("copy", F.explode(F.sequence("first_copy", last_copy)))
 
-    shuffle_key = _uniform(F.xxhash64("identity", "copy"))
-    document = F.col("document").withField("copy", F.col("copy")).withField("shuffle_key", shuffle_key)
-    mixed, tasks = copied.select(document.alias("document")).select("document.*"), task_count(documents)
+    added = {"copy": F.col("copy"), "shuffle_key": _uniform(F.xxhash64("identity", "copy"))}
+    columns = {name: F.col(working) for name, working in carried.items() if name.lower() not in added} | added
+    mixed, tasks = copied.select([column.alias(name) for name, column in columns.items()]), task_count(documents)
     # The keys are uniform, so equal ranges of them are known without the sampling pass of a general sort.
     return mixed.repartitionById(tasks, (F.col("shuffle_key") * tasks).cast("int")).sortWithinPartitions("shuffle_key")
 
@@ -97,14 +101,13 @@ def _poisson_tables(rates: DataFrame) -> DataFrame:
     return rates.where(rate > 0).select("source", counts[0].alias("fewest"), cumulative.alias("cumulative"))
 
 
-def _with_occurrence(documents: DataFrame) -> DataFrame:
+def _with_occurrence(rows: DataFrame) -> DataFrame:
     """Number the rows that have the same id and text, which would otherwise share a draw and a place."""
-    rows = keyed(documents)
-    shared_ids = Lookup(documents.groupBy(document_id()).count().where("count > 1").select("doc_id"), ["doc_id"])
+    shared_ids = Lookup(rows.groupBy("doc_id").count().where("count > 1").select("doc_id"), ["doc_id"])
     only_one = F.lit(1).cast("long")
     if shared_ids.table.isEmpty():
         return rows.withColumn("occurrence", only_one)
-    order = {"content": F.xxhash64(F.col("document").cast("string")), "position": F.monotonically_increasing_id()}
+    order = {"content": F.xxhash64(F.struct(*rows.columns).cast("string")), "position": F.monotonically_increasing_id()}
     sharing = materialize(shared_ids.join_to(rows, "left_semi").withColumns(order))
     numbered = number_rows(sharing, "occurrence", list(order), DOCUMENT_KEY).drop(*order)
     return shared_ids.join_to(rows, "left_anti").withColumn("occurrence", only_one).unionByName(numbered)
