@@ -45,17 +45,16 @@ def mixed_corpus() -> list[str | None]:
     return texts
 
 
-@pytest.mark.parametrize(("similarity", "block"), [(Similarity(3, 85), 16), (Similarity(), None)])
-def test_components_match_comparing_all_pairs(spark, request, monkeypatch, similarity, block):
-    if block:
-        request.getfixturevalue("splitting")
-        monkeypatch.setattr(linking, "PIVOT_BLOCK", block)
-        monkeypatch.setattr(linking, "CROSS_BLOCK", 2 * block)
+@pytest.mark.parametrize(("similarity", "narrow_above"), [(Similarity(3, 85), 0), (Similarity(), 1000)])
+def test_components_match_comparing_all_pairs(spark, monkeypatch, similarity, narrow_above):
+    for name, value in {"PIVOT_BLOCK": 8, "CROSS_BLOCK": 32, "NARROW_ABOVE_BLOCKS": narrow_above}.items():
+        monkeypatch.setattr(linking, name, value)
     texts = mixed_corpus()
     found = find_near_duplicates(documents(spark, enumerate(texts)), similarity)
     assert rows_of(found, *RESULT) == by_comparing_all_pairs(texts, similarity)
 
 
+@pytest.mark.usefixtures("splitting")
 def test_a_crowd_of_near_copies_is_settled_by_its_pivot_alone(spark, monkeypatch):
     monkeypatch.delattr(linking, "_cross_tiles")
     original = prose("crowd", 200)
@@ -64,6 +63,15 @@ def test_a_crowd_of_near_copies_is_settled_by_its_pivot_alone(spark, monkeypatch
     assert rows_of(found.groupBy("component_id", "kept").count()) == [(0, False, 2999), (0, True, 1)]
 
 
+def test_twins_among_pages_of_one_template_are_found_without_pairing_blocks(spark, monkeypatch):
+    monkeypatch.delattr(linking, "_cross_tiles")
+    monkeypatch.setattr(linking, "NARROW_ABOVE_BLOCKS", 0)
+    pages = [f"{prose('template', 100)} {prose(number, 25)}" for number in range(1500)]
+    twins = [f"{page} again" for page in pages[:500]]
+    found = find_near_duplicates(documents(spark, enumerate(pages + twins)))
+    assert rows_of(found, "doc_id", "component_id") == [(doc_id, doc_id % 1500) for doc_id in range(2000)]
+
+
 def test_null_ids_shared_ids_and_repeated_rows(spark):
     first, second, third = (prose(seed, 100) for seed in "abc")
     rows = [(None, first), (3, first), (3, first), (4, f"{first} more"), (4, second), (None, third), (None, third)]

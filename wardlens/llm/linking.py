@@ -3,12 +3,13 @@
 A task compares the sets of one tile of bounded size and returns only a spanning forest of its links. A small
 group is one tile. A large one is dealt into blocks that each get a copy of its most central member, the pivot;
 whatever connects to the pivot there is settled. For a crowd of near copies that is all the work, and it is
-linear. Members that stay unsettled then meet every other block, so no connection is lost.
+linear. The members that are still open then meet every other block, so no connection is lost. That costs a copy
+of the group per open block, so where many are open the caller first gets to narrow them down.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import Protocol
 
 import numpy as np
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from wardlens.llm.ragged import Ragged
 from wardlens.llm.tasks import runs
-from wardlens.operators.joins import matched, never_broadcast
+from wardlens.operators.joins import matched, never_broadcast, salted_join
 from wardlens.operators.skew import salt_hot_keys, spread_out
 from wardlens.sources.scratch import materialize
 
@@ -26,12 +27,17 @@ from wardlens.sources.scratch import materialize
 # larger, as a member is sent once for every block.
 PIVOT_BLOCK = 128
 CROSS_BLOCK = 512
+NARROW_ABOVE_BLOCKS = 4
 
 # A member with a larger set counts as several.
 _ITEMS_PER_MEMBER = 512
 
 _TILE = ["group", "block", "other_block"]
 
+# Takes members with ``pivot``, ``payload``, ``is_settled`` and ``is_open``. Returns links, and the same members with
+# fewer open, such that every link which is still missing has an open member.
+Narrowing = Callable[[DataFrame], tuple[DataFrame, DataFrame]]
+
 
 class LinkRule(Protocol):
     def sets(self, payloads: pa.Array) -> Ragged:
@@ -41,7 +47,7 @@ class LinkRule(Protocol):
         """Those of ``others`` that link with ``probe``, given how many items each has in common with it."""
 
 
-def spanning_links(members: DataFrame, payloads: DataFrame, rule: LinkRule) -> DataFrame:
+def spanning_links(members: DataFrame, payloads: DataFrame, rule: LinkRule, narrow: Narrowing | None) -> DataFrame:
     """Rows of ``node`` and ``root`` that connect exactly what the links inside the groups connect.
 
     ``members`` has ``group``, ``node``, the ``items`` in its set and its ``centrality``, and is read more than
@@ -52,18 +58,28 @@ def spanning_links(members: DataFrame, payloads: DataFrame, rule: LinkRule) -> D
     first = materialize(_link_tiles(_pivot_tiles(placed.join(never_broadcast(payloads), "node")), rule))
     links = first.select("node", "root")
 
-    large = first.where("is_passed_on")
-    blocks = [
-        F.ceil(F.sum(F.when(F.col("is_settled") == settled, F.col("weight"))) / CROSS_BLOCK).alias(name)
-        for name, settled in (("open_blocks", False), ("settled_blocks", True))
-    ]
-    unfinished = materialize(large.groupBy("group").agg(*blocks).where(F.col("open_blocks") > 0))
+    large = first.where("is_passed_on").withColumn("is_open", ~F.col("is_settled"))
+    unfinished = _unfinished(large)
+    costly = unfinished.where(F.col("open_blocks") > NARROW_ABOVE_BLOCKS).select("group")
+    if narrow and not costly.isEmpty():
+        found, narrowed = narrow(materialize(salted_join(large, costly, ["group"], "left_semi")))
+        large = materialize(salted_join(large, costly, ["group"], "left_anti").unionByName(narrowed))
+        links, unfinished = links.unionByName(found), _unfinished(large)
     if not unfinished.isEmpty():
         tiles = _cross_tiles(matched(unfinished, salt_hot_keys(large, ["group"]), ["group"]))
         links = links.unionByName(_link_tiles(tiles, rule).select("node", "root"))
     return links
 
 
+def _unfinished(members: DataFrame) -> DataFrame:
+    """The groups that have open members, with the blocks that these and the others fill."""
+    blocks = [
+        F.ceil(F.sum(F.when(F.col("is_open") == is_open, F.col("weight"))) / CROSS_BLOCK).alias(name)
+        for name, is_open in (("open_blocks", True), ("closed_blocks", False))
+    ]
+    return materialize(members.groupBy("group").agg(*blocks).where(F.col("open_blocks") > 0))
+
+
 def _distinct_groups(members: DataFrame) -> DataFrame:
     """Each group of two or more with its pivot and number of blocks. Of groups with the same members, one is enough."""
     groups = members.groupBy("group").agg(
@@ -94,10 +110,10 @@ def _pivot_tiles(members: DataFrame) -> DataFrame:
 
 
 def _cross_tiles(members: DataFrame) -> DataFrame:
-    """Pair each block of unsettled members with every later block. The settled blocks come last."""
-    settled, open_blocks = F.col("is_settled"), F.col("open_blocks")
-    home = F.when(settled, open_blocks + _block_among("settled_blocks")).otherwise(_block_among("open_blocks"))
-    partners = F.sequence(F.lit(0), open_blocks + F.when(settled, 0).otherwise(F.col("settled_blocks")) - 1)
+    """Pair each block of open members with every later block. The blocks of the others come last."""
+    is_open, open_blocks = F.col("is_open"), F.col("open_blocks")
+    home = F.when(is_open, _block_among("open_blocks")).otherwise(open_blocks + _block_among("closed_blocks"))
+    partners = F.sequence(F.lit(0), open_blocks + F.when(is_open, F.col("closed_blocks")).otherwise(0) - 1)
     paired = members.withColumn("home", home).withColumn("partner", F.explode(partners)).where("partner != home")
     return paired.withColumns(
         {
@@ -128,7 +144,8 @@ def _link_tiles(tiles: DataFrame, rule: LinkRule) -> DataFrame:
 
     needed = tiles.select(*columns, "block", "other_block", "payload", "is_settled", "is_probe")
     ordered = spread_out(needed, *_TILE).sortWithinPartitions(*_TILE, F.desc("is_probe"), F.desc("centrality"))
-    return ordered.mapInArrow(link, tiles.select(*columns, "payload", "is_settled").schema.toNullable().add("root", "long"))
+    unchanged = tiles.select(*columns, "payload", "is_settled").schema.toNullable()
+    return ordered.mapInArrow(link, unchanged.add("root", "long"))
 
 
 def _components(sets: Ragged, n_probes: int, settled: np.ndarray, rule: LinkRule) -> np.ndarray:

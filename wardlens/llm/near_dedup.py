@@ -8,12 +8,16 @@
 3. Within a list, the k smallest values of two sketches together estimate their similarity. Documents that are
    connected by high enough estimates form a neighbourhood.
 4. Within a neighbourhood, the exact Jaccard similarity of the full sets decides. Only these texts are shuffled.
+
+Pages made from one template pass the estimate in crowds without being duplicates. Such a crowd is thinned by
+counting its shingles, which shows exactly which members have too little in common with the rest to link.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +25,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardlens.llm import linking
 from wardlens.llm.documents import DOCUMENT_KEY, document_key, survivors
-from wardlens.llm.linking import spanning_links
 from wardlens.llm.ragged import Ragged, offsets_of, ranges
 from wardlens.llm.tasks import map_texts, struct_of, whole_text
 from wardlens.llm.words import Words
@@ -124,13 +128,15 @@ def _find(documents: DataFrame, similarity: Similarity) -> DataFrame:
 
     lists = listed.select(F.explode("rarest").alias("group"), "node", F.col("retained").alias("items"), "centrality")
     estimate = _UnionSketchFilter(similarity.sketch_size, similarity.max_mismatches(), similarity.min_percent)
-    likely = spanning_links(lists, nodes.select("node", F.col("sketch").alias("payload")), estimate)
+    sketches = nodes.select("node", F.col("sketch").alias("payload"))
+    likely = linking.spanning_links(lists, sketches, estimate, _leave_to_verification)
 
     details = listed.select("node", "first.*", F.col("n_shingles").alias("items"), "centrality")
     neighbours = materialize(_groups(likely).join(never_broadcast(details), "node"))
     wanted = Lookup(neighbours.select(*DOCUMENT_KEY, "node"), DOCUMENT_KEY)
     texts = wanted.join_to(documents.select(*document_key(), whole_text().alias("payload")), "inner")
-    confirmed = spanning_links(neighbours, texts.select("node", "payload").dropDuplicates(["node"]), similarity)
+    texts = texts.select("node", "payload").dropDuplicates(["node"])
+    confirmed = linking.spanning_links(neighbours, texts, similarity, partial(_narrow_by_counting, similarity))
 
     return _decide(sketched, nodes, _groups(confirmed))
 
@@ -156,17 +162,20 @@ def _distinct_sets(sketched: DataFrame) -> DataFrame:
     ).withColumn("node", F.monotonically_increasing_id())
 
 
+def _shared_values(postings: DataFrame) -> DataFrame:
+    """Per ``node``, as ``shared``, the ``count`` and ``value`` of those that others have too, rarest first."""
+    repeated = materialize(postings.groupBy("value").count().where(F.col("count") > 1))
+    shared = matched(repeated, salt_hot_keys(postings, ["value"]), ["value"]).groupBy("node")
+    return shared.agg(F.sort_array(F.collect_list(F.struct("count", "value"))).alias("shared"))
+
+
 def _with_rarest_values(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """The nodes that can have a link, each with the ``rarest`` values under which to list it.
 
     If at most m values of each of two sketches are missing from the other, their rarest common value is among
     the m + 1 rarest of both. Values that no other sketch has are the rarest of all, and need no list.
     """
-    postings = nodes.select("node", F.explode("sketch").alias("value"))
-    repeated = materialize(postings.groupBy("value").count().where(F.col("count") > 1))
-    shared = matched(repeated, salt_hot_keys(postings, ["value"]), ["value"]).groupBy("node")
-    shared = shared.agg(F.sort_array(F.collect_list(F.struct("count", "value"))).alias("shared"))
-
+    shared = _shared_values(nodes.select("node", F.explode("sketch").alias("value")))
     retained = F.least("n_shingles", F.lit(similarity.sketch_size))
     unshared_in_full_sets = F.floor(F.col("n_shingles") * (100 - similarity.min_percent) / similarity.min_percent)
     mismatches = F.least(unshared_in_full_sets, F.lit(similarity.max_mismatches()))
@@ -186,6 +195,41 @@ def _with_rarest_values(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
+def _leave_to_verification(members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The estimate only saves work, so a list on which it would cost too much passes whole."""
+    return members.select("node", F.col("pivot").alias("root")), members.withColumn("is_open", F.lit(False))
+
+
+def _narrow_by_counting(similarity: Similarity, members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Link the members that share a shingle which is rare in their group, and close those that can have no other link.
+
+    Any other pair overlaps in common shingles only. Its shorter member then has enough of those for a link with a
+    set of its own size, and each member enough for the other. This is the positional filter of Xiao et al. (2008).
+    """
+    shingles = map_texts(lambda texts: similarity.sets(texts).to_lists(), "array<long>", "payload")
+    sets = materialize(members.select("group", "node", "centrality", "is_settled", shingles.alias("shingles")))
+    postings = sets.select("node", "group", F.explode("shingles").alias("shingle"))
+    shared = _shared_values(postings.select("node", F.xxhash64("group", "shingle").alias("value")))
+
+    items, percent = F.col("items"), similarity.min_percent
+    rare = F.filter("shared", lambda value: value["count"] <= linking.PIVOT_BLOCK)["value"]
+    to_list = F.floor(items * (100 - percent) / 100) + 1 - (items - F.size("shared"))
+    counted = sets.withColumn("items", F.size("shingles").cast("long")).join(never_broadcast(shared), "node")
+    counted = materialize(
+        counted.withColumn("common", (F.size("shared") - F.size(rare)).cast("long"))
+        .withColumn("rarest", F.slice(rare, 1, F.greatest(to_list, F.lit(0)).cast("int")))
+        .drop("shingles", "shared")
+    )
+    lists = counted.select(F.explode("rarest").alias("group"), "node", "items", "centrality")
+    links = linking.spanning_links(lists, members.select("node", "payload"), similarity, narrow=None)
+
+    shortest = counted.where("is_settled").groupBy("group").agg(F.min("items").alias("shortest_settled"))
+    can_link = F.col("common") * (100 + percent) >= percent * (items + F.least(items, "shortest_settled"))
+    verdicts = salted_join(counted, shortest, ["group"]).select("node", can_link.alias("can_link"))
+    narrowed = members.join(never_broadcast(verdicts), "node", "left")
+    return links, narrowed.withColumn("is_open", F.col("is_open") & F.col("can_link").eqNullSafe(True)).drop("can_link")
+
+
 def _groups(links: DataFrame) -> DataFrame:
     """Each linked ``node`` with the ``group`` of all that it is connected to."""
     components = connected_components(links, "node", "root")
