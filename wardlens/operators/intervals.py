@@ -12,6 +12,7 @@ from wardlens.functions.columns import ColumnOrName, as_column
 from wardlens.functions.dates import midnight
 from wardlens.operators.joins import matched
 from wardlens.operators.ordered import OrderedGroups, preceding_max, running_max
+from wardlens.operators.skew import salt_hot_keys
 from wardlens.sources.scratch import materialize
 
 # The resolution of Spark's timestamps.
@@ -119,7 +120,7 @@ def overlapping_intervals(rows: DataFrame, keys: Sequence[str], row_id: str, sta
         (later[start] == earlier[start]) & (later[row_id] > earlier[row_id])
     )
     return (
-        matched(in_progress, starting, [*keys, "date"])
+        matched(in_progress, salt_hot_keys(starting, [*keys, "date"], against=in_progress), [*keys, "date"])
         .where(starts_second & (later[start] < earlier[end]))
         .select(*keys, "earlier", "later")
     )

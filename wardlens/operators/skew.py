@@ -41,50 +41,70 @@ def _slot(keys: Sequence[str], slots: int) -> Column:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """For each hash slot of ``keys``, the number of tasks that its rows need."""
+    """Of ``n_slots`` hash slots of ``keys``, the ``slots`` whose rows need several tasks, and how many ``tasks``."""
 
     keys: list[str]
-    tasks_per_slot: list[int]
+    n_slots: int
+    slots: list[int]
+    tasks: list[int]
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
-        """Look for keys with more than one task's share of the rows; ``None`` if there are none.
+    def find(cls, rows: DataFrame, keys: Sequence[str], weight: Column | None = None) -> HotKeys | None:
+        """Look for keys with more than one task's share of the rows, or of their ``weight``; else ``None``.
 
         Counting per slot rather than per key makes this a plain scan with a small result of fixed size.
         """
         tasks = task_count(rows)
         min_rows = int(rows.sparkSession.conf.get(MIN_SPLIT_ROWS_SETTING, str(MIN_SPLIT_ROWS)))
-        slots = tasks * _SLOTS_PER_TASK
-        sizes = dict(rows.groupBy(_slot(keys, slots)).count().collect())
+        n_slots = tasks * _SLOTS_PER_TASK
+        sizes = dict(rows.groupBy(_slot(keys, n_slots)).agg(F.count("*") if weight is None else F.sum(weight)).collect())
         share = max(min_rows, sum(sizes.values()) / tasks, 1)
-        needed = [math.ceil(sizes.get(slot, 1) / share) for slot in range(slots)]
-        return cls(list(keys), needed) if max(needed) > 1 else None
+        hot = sorted(slot for slot, size in sizes.items() if size > share)
+        return cls(list(keys), n_slots, hot, [math.ceil(sizes[slot] / share) for slot in hot]) if hot else None
 
     @property
     def total_tasks(self) -> int:
         """The number of tasks that all hot keys need together."""
-        return sum(tasks for tasks in self.tasks_per_slot if tasks > 1)
+        return sum(self.tasks)
 
     def tasks_needed(self) -> Column:
         """For each row, the number of tasks that its key's slot needs."""
-        return nested_constant(self.tasks_per_slot, "array<int>")[_slot(self.keys, len(self.tasks_per_slot))]
+        by_slot = F.map_from_arrays(*(nested_constant(values, "array<int>") for values in (self.slots, self.tasks)))
+        return F.coalesce(by_slot[_slot(self.keys, self.n_slots)], F.lit(1))
 
     def is_hot(self) -> Column:
         """True for every row of a hot key, and for the few other keys that share its slot."""
         return self.tasks_needed() > 1
 
 
-def salt_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _join_work(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key, the ``work`` of joining: its rows times those of the other side that each of them meets."""
+    sides = rows.select(*keys, F.lit(True).alias("_own")).unionByName(other.select(*keys, F.lit(False).alias("_own")))
+    met = F.greatest(F.count_if(~F.col("_own")), F.lit(1))
+    return sides.groupBy(*keys).agg((F.count_if("_own").cast("double") * met).alias("work"))
+
+
+def salt_hot_keys(rows: DataFrame, keys: Sequence[str], against: DataFrame | None = None) -> DataFrame:
     """Prepare the large side of a join by dealing the rows of each hot key out over several salts.
 
-    Rows without a hot key come back unchanged. Identical rows can only be told apart by position, which
-    a retried task might not repeat, so the salted rows are written down.
+    Give the other side as ``against`` if it too can have many rows for a key. A key is then hot by the number
+    of pairs that it makes.
+    """
+    if against is None:
+        return salt(rows, HotKeys.find(rows, keys))
+    return salt(rows, HotKeys.find(_join_work(rows, against, keys), keys, F.col("work")))
+
+
+def salt(rows: DataFrame, hot: HotKeys | None) -> DataFrame:
+    """Deal out the rows of keys that are known to be hot. Without any, the rows come back unchanged.
+
+    Identical rows can only be told apart by position, which a retried task might not repeat, so the salted
+    rows are written down.
     """
-    hot = HotKeys.find(rows, keys)
     if hot is None:
         return rows
-    salt = F.pmod(F.hash(F.monotonically_increasing_id()), hot.tasks_needed())
-    dealt = materialize(rows.where(hot.is_hot()).withColumn(SALT, salt))
+    drawn = F.pmod(F.hash(F.monotonically_increasing_id()), hot.tasks_needed())
+    dealt = materialize(rows.where(hot.is_hot()).withColumn(SALT, drawn))
     return rows.where(~hot.is_hot()).withColumn(SALT, F.lit(0)).unionByName(dealt).withMetadata(SALT, asdict(hot))
 
 
