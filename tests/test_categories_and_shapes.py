@@ -72,10 +72,11 @@ def test_indicator_columns_for_awkward_levels(spark):
     assert rows_of(wide) == [(1, 0, 1, 0, 1), (2, 1, 0, 1, 0)]
 
 
-def test_too_many_levels_for_a_wide_table_are_refused(spark):
-    rows = frame(spark, "level string", zip("abc"))
-    with spark_settings(spark, {"spark.sql.pivotMaxValues": "2"}), pytest.raises(ValueError, match="long form"):
-        columns_for_levels(rows, "level", "x")
+def test_a_wide_table_is_not_held_to_the_limit_for_open_ended_pivots(spark):
+    rows = frame(spark, "id int, level string", [(1, "a"), (1, "b"), (2, "c")])
+    with spark_settings(spark, {"spark.sql.pivotMaxValues": "2"}):
+        assert list(columns_for_levels(rows, "level", "x")) == ["x_a", "x_b", "x_c"]
+        assert rows_of(pivot_indicators(rows, ["id"], "level", "x")) == [(1, 1, 1, 0), (2, 0, 0, 1)]
 
 
 def test_rolling_mean_is_centred_on_rows(spark):

@@ -16,8 +16,8 @@ from wardlens.activity.beds import STAY_QUANTILES, approx_stay_quantiles
 from wardlens.catalog import JOBS
 from wardlens.datasets.admissions import admission_details
 from wardlens.definitions import has_definition
-from wardlens.models import dose_change, drug_names, drug_profiles, matching, stay_length, trends, weighting
-from wardlens.models.features import fetch_summary
+from wardlens.models import dose_change, drug_names, drug_profiles, matching, poisson, stay_length, trends, weighting
+from wardlens.models.logistic import fit_logistic
 from wardlens.models.poisson import period_rate_ratio
 from wardlens.prescribing.usage import approx_distinct_patients
 from wardlens.sources.schemas import ADMISSIONS, DEMOGRAPHICS, LEGACY_ADMISSIONS, ORDERS, THERAPEUTIC_CLASS
@@ -57,7 +57,10 @@ def local_cohort(study) -> pd.DataFrame:
 @pytest.mark.parametrize("job", [name for name in JOBS if not has_definition(name) and name != "ingest_csv_extracts"])
 def test_no_data_is_no_error(spark, empty_dir, job):
     result = JOBS[job](spark, empty_dir).collect()
-    assert not result or {row.expected for row in result} == {0}
+    if job == "approx_distinct_patients":
+        assert list(map(tuple, result)) == [(None, None, 0, 0)]
+    else:
+        assert not result or {row.expected for row in result} == {0}
 
 
 def test_raking_matches_raking_stay_by_stay(study):
@@ -98,13 +101,15 @@ def test_one_period_has_no_propensity_and_no_matches(sample):
 @pytest.mark.usefixtures("splitting")
 def test_matching_is_one_to_one_close_and_repeatable(study):
     scored = materialize(weighting.with_propensity(study.study_cohort))
-    stays, pairs = local(scored, "adms_id"), local(matching.match_stays(scored), "adms_id_after")
+    stays, listed = local(scored, "adms_id"), local(matching.match_stays(scored), "adms_id_after")
+    assert list(listed.index) == list(stays.index[stays.covid])
+    pairs = listed.dropna()
     before, after = stays.loc[pairs.adms_id_before], stays.loc[pairs.index]
     assert before.index.is_unique and after.index.is_unique and len(pairs) > 0
     assert after.covid.all() and not before.covid.any() and list(before.patient_class) == list(after.patient_class)
     odds = np.log(stays.propensity / (1 - stays.propensity))
     assert np.abs(odds[before.index].to_numpy() - odds[after.index].to_numpy()).max() < 0.2 * odds.std()
-    assert local(matching.match_stays(scored.repartition(5)), "adms_id_after").equals(pairs)
+    assert local(matching.match_stays(scored.repartition(5)), "adms_id_after").equals(listed)
 
     lengths = local(matching.matched_comparison(scored).where("variable = 'hosp_days_adms'"), "patient_class")
     for column, side in (("mean_before", before), ("mean_after", after)):
@@ -325,6 +330,44 @@ def test_sketched_patient_counts_are_close_and_unmoved_by_repeats(spark):
     assert [row[3] for row in repeated] == [row[3] for row in estimates]
 
 
-def test_an_oversized_summary_is_refused(spark):
-    with pytest.raises(ValueError, match="More than 2"):
-        fetch_summary(frame(spark, "level int", zip(range(3))), limit=2)
+def test_a_later_stay_without_a_partner_is_still_listed(spark):
+    stays = [(1, "Day Case", False, 0.2), (2, "Day Case", True, 0.2), (3, "Day Case", True, 0.9)]
+    scored = frame(spark, "adms_id long, patient_class string, covid boolean, propensity double", stays)
+    assert rows_of(matching.match_stays(scored), "adms_id_after", "adms_id_before") == [(2, 1), (3, None)]
+
+
+def test_five_thousand_levels_match_coordinate_descent(spark):
+    level = F.col("id") % 5000
+    is_event = F.pmod(F.hash("id"), F.lit(100)) < level % 7 * 10 + F.col("id") % 3 * 10
+    rows = spark.range(40_000).select("id", level.alias("many"), (F.col("id") % 3).alias("few"), is_event.alias("y"))
+    fitted = local(rows.withColumn("chance", fit_logistic(rows, "y", [], ["many", "few"]).probability()), "id")
+
+    # The penalty is least when each column's coefficients have mean 0, so their mean moves into the intercept.
+    odds, effects = np.zeros(len(fitted)), {"many": np.zeros(5000), "few": np.zeros(3)}
+    for name in list(effects) * 100:
+        codes, chance = fitted[name].to_numpy(), 1 / (1 + np.exp(-odds))
+        step = (np.bincount(codes, fitted.y - chance) - effects[name]) / (np.bincount(codes, chance * (1 - chance)) + 1)
+        odds, effects[name] = odds + step[codes], effects[name] + step - step.mean()
+    assert fitted.chance.to_numpy() == approx(1 / (1 + np.exp(-odds)), abs=1e-8)
+
+
+def test_a_level_with_a_thousandth_of_the_stays_moves_the_risk(spark):
+    number = F.col("id")
+    stays = spark.range(40_002).select(
+        number.alias("adms_id"),
+        number.alias("project_id"),
+        F.when(number < 40_000, date(2020, 1, 1)).otherwise(date(2020, 4, 1)).alias("start_date"),
+        F.lit(date(2020, 5, 1)).alias("original_end_date"),
+        F.when(number % 10 == 0, 9).otherwise(1).alias("hosp_days_adms"),
+        F.when(number % 1000 == 0, "rare").otherwise("usual").alias("patient_class_booked"),
+        *(F.lit("same").alias(name) for name in ("admission_type", "admission_source", "tfc_name")),
+    )
+    rare, usual = rows_of(stay_length.long_stay_risk(stays, extract(spark, DEMOGRAPHICS, []), SETTINGS))
+    assert rare[2] > 0.4 and usual[2] == approx(0.1, abs=0.01)
+
+
+def test_an_unconverged_ratio_is_not_returned(monkeypatch):
+    monkeypatch.setattr(poisson, "MAX_STEPS", 1)
+    columns = "tfc_name age_band doses_before days_before doses_after days_after".split()
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        period_rate_ratio(pd.DataFrame([("a", 0, 10, 5, 90, 5)], columns=columns))

@@ -11,15 +11,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.functions.text import upper_ascii
-from wardlens.operators.joins import join_null_safe
+from wardlens.operators.joins import salted_join
 from wardlens.sources.schemas import THERAPEUTIC_CLASS
 from wardlens.sources.scratch import materialize
 
 STEM_LENGTHS = range(2, 7)
 
-# The empty ending is shared by all names. Its faint vote decides only where no stem does.
-FALLBACK_WEIGHT = 1e-3
-
 
 def _commonest(level: Column, weight: Column) -> Column:
     """Aggregate: the non-null level of greatest weight, and of tied ones the first in code-point order."""
@@ -38,10 +35,20 @@ def known_classes(orders: DataFrame) -> DataFrame:
     )
 
 
+def _commonest_among_others(names: DataFrame) -> Column:
+    """The class of most other names, for a name that shares no stem. Its own vote can only swap the first two."""
+    sizes = names.where(F.col("known_class").isNotNull()).groupBy("known_class").count()
+    choices = [F.lit(None).cast("struct<minus_votes: long, level: string>")]
+    for level, size in sizes.orderBy(F.desc("count"), "known_class").take(2):
+        votes = size - F.col("known_class").eqNullSafe(level).cast("long")
+        choices.append(F.when(votes > 0, F.struct((-votes).alias("minus_votes"), F.lit(level).alias("level"))))
+    return F.array_min(F.array(*choices))["level"]
+
+
 def predict_classes(names: DataFrame) -> DataFrame:
     """Add the ``predicted_class`` of each ``name_key``, learned from the other names' ``known_class``."""
     first_word = F.substring_index("name_key", " ", 1)
-    endings = F.array(F.lit(""), first_word, *(F.right(first_word, F.lit(length)) for length in STEM_LENGTHS))
+    endings = F.array(first_word, *(F.right(first_word, F.lit(length)) for length in STEM_LENGTHS))
     clues = names.select("name_key", "known_class", F.explode(F.array_distinct(endings)).alias("ending"))
     votes = (
         clues.where(F.col("known_class").isNotNull())
@@ -52,16 +59,17 @@ def predict_classes(names: DataFrame) -> DataFrame:
     in_favour = F.col("in_favour") - F.col("candidate").eqNullSafe(F.col("known_class")).cast("int")
     voters = F.col("voters") - F.col("known_class").isNotNull().cast("int")
     # Squaring favours endings whose names agree. Decimals add up the same in any order.
-    support = (in_favour / (voters + 1)) ** 2 * F.when(F.col("ending") == "", FALLBACK_WEIGHT).otherwise(1.0)
+    support = (in_favour / (voters + 1)) ** 2
     predictions = (
-        join_null_safe(clues, votes, ["ending"], "inner")
+        salted_join(clues, votes, ["ending"], "inner")
         .where(in_favour > 0)
         .groupBy("name_key", "candidate")
         .agg(F.sum(support.cast("decimal(18,15)")).alias("support"))
         .groupBy("name_key")
         .agg(_commonest(F.col("candidate"), F.col("support")).alias("predicted_class"))
     )
-    return names.join(predictions, "name_key", "left")
+    predicted = names.join(predictions, "name_key", "left")
+    return predicted.withColumn("predicted_class", F.coalesce("predicted_class", _commonest_among_others(names)))
 
 
 def drug_class_from_name(orders: DataFrame) -> DataFrame:

@@ -6,53 +6,22 @@ at random per partition, so its clusters would change whenever the input is stor
 
 from __future__ import annotations
 
-from collections import defaultdict
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.columns import nested_constant
 from wardlens.functions.dates import on_or_after
-from wardlens.models.features import fetch_summary
+from wardlens.operators.joins import Lookup
 from wardlens.settings import OTHER_LEVEL, StudySettings
 from wardlens.sources.schemas import THERAPEUTIC_CLASS
 from wardlens.sources.scratch import materialize
 
 CLUSTERS = 8
-MAX_PASSES = 50
 
 # The division is final once another pass would move no more than this share of the stays.
 SETTLED_SHARE = 0.02
 
 
-@dataclass(frozen=True)
-class Centres:
-    """The mean profiles of ``clusters``: for each drug class, its share in each of them."""
-
-    clusters: list[int]
-    shares: dict[str, list[float]]
-
-    def squared_distances(self) -> Column:
-        """From a row's ``profile`` to each centre. Only the classes that the stay received are visited."""
-        shares = nested_constant(self.shares, "map<string,array<double>>")
-        from_nothing = [sum(share * share for share in centre) for centre in zip(*self.shares.values())]
-
-        def add(distances: Column, part: Column) -> Column:
-            own = part["share"]
-            return F.zip_with(distances, shares[part["drug_class"]], lambda total, mean: total + own * (own - 2 * mean))
-
-        return F.aggregate("profile", nested_constant(from_nothing, "array<double>"), add)
-
-    def nearest(self) -> Column:
-        clusters = nested_constant(self.clusters, "array<int>").alias("cluster")
-        return F.array_min(F.arrays_zip(self.squared_distances(), clusters))["cluster"]
-
-    def distance(self, cluster: Column) -> Column:
-        by_cluster = F.map_from_arrays(nested_constant(self.clusters, "array<int>"), self.squared_distances())
-        return F.sqrt(F.greatest(by_cluster[cluster], F.lit(0.0)))
-
-
 def drug_profiles(stay_doses: DataFrame, settings: StudySettings) -> DataFrame:
     """Per stay, its ``profile``: the share of its doses in each therapeutic class, largest first."""
     drug_class = F.coalesce(THERAPEUTIC_CLASS, F.lit(OTHER_LEVEL)).alias("drug_class")
@@ -70,46 +39,43 @@ def drug_profiles(stay_doses: DataFrame, settings: StudySettings) -> DataFrame:
     )
 
 
-def _regroup(profiles: DataFrame, cluster: Column, previous: Column) -> tuple[Centres, float]:
-    """The mean profile of each cluster, and the share of stays that ``previous`` put in another."""
-    is_first = F.col("pos") == 0
-    sums = fetch_summary(
-        profiles.select(cluster.alias("cluster"), previous.alias("previous"), "profile")
-        .select("cluster", "previous", F.posexplode("profile"))
-        .groupBy("cluster", "col.drug_class")
-        .agg(
-            # Decimals add up the same in any order, which keeps the division repeatable.
-            F.sum(F.col("col.share").cast("decimal(18,15)")).alias("share"),
-            F.count_if(is_first).alias("stays"),
-            F.count_if(is_first & (F.col("cluster") != F.col("previous"))).alias("moved"),
-        )
-    )
-    sizes = defaultdict(int)
-    for row in sums:
-        sizes[row["cluster"]] += row["stays"]
-    clusters = sorted(sizes)
-    shares = defaultdict(lambda: [0.0] * len(clusters))
-    for row in sums:
-        shares[row["drug_class"]][clusters.index(row["cluster"])] = float(row["share"]) / sizes[row["cluster"]]
-    return Centres(clusters, dict(shares)), sum(row["moved"] for row in sums) / max(sum(sizes.values()), 1)
-
-
 def cluster_profiles(profiles: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
-    """Give each stay one of at most ``clusters`` clusters, and its ``distance`` from that cluster's mean."""
+    """Give each stay one of at most ``clusters`` clusters, and its ``distance`` from that cluster's mean.
+
+    Every pass that moves a stay lowers the summed squared distance, so the passes come to an end.
+    """
     profiles = materialize(profiles)
     main_class = F.col("profile")[0]["drug_class"]
     commonest = profiles.groupBy(main_class.alias("main_class")).count().orderBy(F.desc("count"), "main_class")
     named = nested_constant([row["main_class"] for row in commonest.take(clusters - 1)], "array<string>")
 
-    division = F.array_position(named, main_class).cast("int")
-    centres, _ = _regroup(profiles, division, division)
-    for _ in range(MAX_PASSES):
-        next_centres, moved = _regroup(profiles, centres.nearest(), division)
-        if moved <= SETTLED_SHARE:
-            break
-        division, centres = centres.nearest(), next_centres
-
-    numbered = F.array_position(nested_constant(centres.clusters, "array<int>"), F.col("cluster")).cast("int") - 1
-    return profiles.withColumn("cluster", division).select(
-        "adms_id", "doses", "covid", numbered.alias("cluster"), centres.distance(F.col("cluster")).alias("distance")
-    )
+    stays = _measured(profiles, F.array_position(named, main_class))
+    nearest = F.array_position("squared", F.array_min("squared")) - 1
+    while (stays.agg(F.avg((nearest != F.col("cluster")).cast("int"))).first()[0] or 0) > SETTLED_SHARE:
+        stays = _measured(stays, nearest)
+    distance = F.sqrt(F.greatest(F.col("squared")[F.col("cluster")], F.lit(0.0)))
+    return stays.select("adms_id", "doses", "covid", "cluster", distance.alias("distance"))
+
+
+def _exact_sum(value: Column) -> Column:
+    """Decimals add up the same in any order, which keeps the division repeatable."""
+    return F.zeroifnull(F.sum(value.cast("decimal(18,17)"))).cast("double")
+
+
+def _measured(stays: DataFrame, division: Column) -> DataFrame:
+    """Number the division's clusters from 0, and give each stay its ``squared`` distance from each one's mean.
+
+    The means are a table with a row per drug class, and a stay meets only those of the classes it received.
+    """
+    sizes = dict(sorted(stays.groupBy(division).count().collect())) or {0: 1}
+    cluster = F.array_position(nested_constant(list(sizes), "array<long>"), division).cast("int") - 1
+    stay = ["adms_id", "doses", "covid", "cluster"]
+    parts = stays.withColumn("cluster", cluster).select(*stay, F.inline("profile"))
+
+    share, numbers = F.col("share"), range(len(sizes))
+    means = (_exact_sum(F.when(F.col("cluster") == number, share)) / size for number, size in enumerate(sizes.values()))
+    centres = Lookup(parts.groupBy("drug_class").agg(F.array(*means).alias("means")), ["drug_class"])
+    from_nothing = centres.table.agg(*(_exact_sum(F.col("means")[number] ** 2) for number in numbers)).first()
+    squared = (from_nothing[number] + _exact_sum(share * (share - 2 * F.col("means")[number])) for number in numbers)
+    profile = F.collect_list(F.struct("drug_class", "share")).alias("profile")
+    return materialize(centres.join_to(parts).groupBy(*stay).agg(profile, F.array(*squared).alias("squared")))

@@ -1,4 +1,4 @@
-"""Features and limits that the models share."""
+"""Features and helpers that the models share."""
 
 from __future__ import annotations
 
@@ -8,17 +8,15 @@ from pyspark.sql import functions as F
 # The ages in years at which a child moves up a band: infant, pre-school, school age, adolescent.
 AGE_BAND_STARTS = (1, 5, 12)
 
-MAX_SUMMARY_ROWS = 200_000
-
 
 def age_band(age: str = "age_years") -> Column:
     """0 under one year, 1 under five, 2 under twelve, else 3; null for an unknown age."""
     return sum((F.col(age) >= start).cast("int") for start in AGE_BAND_STARTS).alias("age_band")
 
 
-def fetch_summary(summary: DataFrame, limit: int = MAX_SUMMARY_ROWS) -> list[Row]:
-    """Fetch a table of sums per category, in a fixed order, refusing one with too many categories."""
-    rows = summary.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"More than {limit} combinations of {', '.join(summary.columns)}; pool the rare ones")
-    return sorted(rows, key=repr)
+def fetch_summary(summary: DataFrame) -> list[Row]:
+    """Fetch sums per patient class, age band and pooled specialty, in a fixed order.
+
+    There are 2 x 4 x 21 such cells by default, apart from specialties that tie for the last place.
+    """
+    return sorted(summary.collect(), key=repr)

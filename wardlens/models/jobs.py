@@ -61,7 +61,7 @@ def period_propensity_scores(
 
 
 def matched_stay_pairs(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT_SETTINGS) -> DataFrame:
-    """List each later stay with the earlier stay it is matched to, for analyses of further outcomes."""
+    """List each later stay with the earlier stay it is matched to, if any, for analyses of further outcomes."""
     scored = weighting.with_propensity(Study(spark, data_dir, settings).study_cohort)
     return matching.match_stays(materialize(scored.select("adms_id", "patient_class", "covid", "propensity")))
 

@@ -1,73 +1,59 @@
-"""Ridge logistic regression by Newton's method.
+"""Ridge logistic regression by Newton's method with conjugate gradients.
 
-Each step is one aggregation over the distinct covariate patterns. Some six steps reach full precision,
-where Spark ML's quasi-Newton solver needs a pass for each of a hundred or more on unscaled indicators.
+The Hessian is never formed. Its product with a vector is one aggregation over the distinct covariate patterns, so
+Python holds only vectors with an entry per term, however many levels there are. A block of fixed size for the
+commonest terms preconditions the solve, which keeps the aggregations few on unscaled indicators.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.functions.columns import nested_constant
-from wardlens.models.features import fetch_summary
+from wardlens.functions.columns import count_at_most, nested_constant
 from wardlens.sources.scratch import materialize
 
-MAX_TERMS = 2000
 MAX_STEPS = 100
+BLOCK_TERMS = 256
 
 # Newton's method squares its error, so the step that is smaller than this lands on the optimum.
 _FINAL_STEP = 1e-5
+# A step is solved for until this share of the gradient is left unexplained.
+_SOLVED = 1e-4
 
 
 @dataclass(frozen=True)
 class LogisticModel:
-    """Coefficients for an intercept, the ``numeric`` columns, and each level in ``levels``, in this order."""
+    """Coefficients for an intercept, the ``numeric`` columns, and the levels at the indices that ``levels`` gives."""
 
     numeric: Sequence[str]
-    levels: dict[str, list[str | None]]
+    levels: dict[str, dict[str | None, int]]
     coefficients: np.ndarray
 
     def terms(self) -> list[Column]:
         """A row's terms as ``(index, value)``, one per column. An unknown level has a null index."""
         terms = [(F.lit(0), F.lit(1.0))]
         terms += [(F.lit(index), F.col(name)) for index, name in enumerate(self.numeric, 1)]
-        offset = len(terms)
-        for name, levels in self.levels.items():
-            index_of = {level: offset + position for position, level in enumerate(levels)}
-            if_null = index_of.pop(None, None)
-            known = nested_constant(index_of, "map<string,int>")[F.col(name).cast("string")]
-            terms.append((F.when(F.col(name).isNull(), if_null).otherwise(known), F.lit(1.0)))
-            offset += len(levels)
+        terms += [(_index_of(F.col(name).cast("string"), indices), F.lit(1.0)) for name, indices in self.levels.items()]
         return [F.struct(index.alias("index"), value.cast("double").alias("value")) for index, value in terms]
 
-    def log_odds(self, terms: Sequence[Column]) -> Column:
-        weights = nested_constant(self.coefficients.tolist(), "array<double>")
-        return sum(F.zeroifnull(weights[term["index"]] * term["value"]) for term in terms)
-
     def probability(self) -> Column:
         """The fitted chance of the outcome for a row that has the model's columns."""
-        return 1 / (1 + F.exp(-self.log_odds(self.terms())))
+        return 1 / (1 + F.exp(-_weighted_sum(self.terms(), self.coefficients)))
 
 
 def fit_logistic(
-    rows: DataFrame,
-    outcome: str,
-    numeric: Sequence[str],
-    categorical: Sequence[str],
-    *,
-    penalty: float = 1.0,
-    min_level_share: float = 0.0,
+    rows: DataFrame, outcome: str, numeric: Sequence[str], categorical: Sequence[str], *, penalty: float = 1.0
 ) -> LogisticModel | None:
     """Minimise the negative log-likelihood plus ``penalty / 2`` times the squared coefficients.
 
-    The intercept is not penalised and nothing is rescaled. Every level of a categorical column, null
-    included, gets an indicator unless it has under ``min_level_share`` of the rows. Numeric columns must
-    not be null. There is no fit, and the result is ``None``, unless both outcomes occur.
+    The intercept is not penalised and nothing is rescaled. Every level of a categorical column gets an
+    indicator, null and the rarest included. Numeric columns must not be null. There is no fit, and the
+    result is ``None``, unless both outcomes occur.
     """
     patterns = materialize(
         rows.groupBy(*numeric, *categorical).agg(F.count(outcome).alias("trials"), F.count_if(outcome).alias("events"))
@@ -76,66 +62,110 @@ def fit_logistic(
     if not events or events == trials:
         return None
 
-    common_levels = (
+    sizes = (
         patterns.select("trials", *(F.col(name).cast("string") for name in categorical))
         .unpivot("trials", None, "name", "level")
         .groupBy("name", "level")
         .agg(F.sum("trials").alias("trials"))
-        .where(F.col("trials") >= min_level_share * trials)
     )
-    levels = {name: [] for name in categorical}
-    for found in fetch_summary(common_levels.drop("trials"), MAX_TERMS):
-        levels[found["name"]].append(found["level"])
+    commonest_first = sorted(sizes.collect(), key=lambda found: (-found["trials"], repr(found)))
+    levels = {name: {} for name in categorical}
+    for index, found in enumerate(commonest_first, 1 + len(numeric)):
+        levels[found["name"]][found["level"]] = index
 
-    start = np.zeros(1 + len(numeric) + sum(map(len, levels.values())))
+    start = np.zeros(1 + len(numeric) + len(commonest_first))
     start[0] = np.log(events / (trials - events))
     return _minimise(patterns, LogisticModel(numeric, levels, start), penalty)
 
 
+def _index_of(level: Column, indices: dict[str | None, int]) -> Column:
+    names = sorted(name for name in indices if name is not None)
+    known = nested_constant(names, "array<string>")
+    place = count_at_most(known, level) - 1
+    index = F.get(nested_constant([indices[name] for name in names], "array<int>"), place)
+    return F.when(level.isNull(), indices.get(None)).when(F.get(known, place) == level, index)
+
+
+def _weighted_sum(terms: Sequence[Column], weights: np.ndarray) -> Column:
+    weight = nested_constant(weights.tolist(), "array<double>")
+    return sum(F.zeroifnull(weight[term["index"]] * term["value"]) for term in terms)
+
+
 def _minimise(patterns: DataFrame, model: LogisticModel, penalty: float) -> LogisticModel:
     terms = [term.alias(f"term_{position}") for position, term in enumerate(model.terms())]
     design = materialize(patterns.select("trials", "events", *terms))
-    ridge = np.r_[0.0, np.full(len(model.coefficients) - 1, penalty)]
+    at, ridge = model.coefficients, np.r_[0.0, np.full(len(model.coefficients) - 1, penalty)]
     lowest, step = np.inf, np.zeros_like(ridge)
     for _ in range(MAX_STEPS):
-        at = model.coefficients
-        loss, gradient, hessian = _derivatives(design, model)
-        loss += ridge @ at**2 / 2
-        if loss > lowest * (1 + 1e-9):
+        here = _Objective(design, at, ridge)
+        if here.loss > lowest * (1 + 1e-9):
             step = step / 2
-            model = replace(model, coefficients=at - step)
+            at = at - step
             continue
-        lowest, step = loss, -np.linalg.solve(hessian + np.diag(ridge), gradient + ridge * at)
-        model = replace(model, coefficients=at + step)
+        lowest, step = here.loss, _conjugate_gradients(here.hessian_times, here.precondition, -here.gradient)
+        at = at + step
         if np.abs(step).max() < _FINAL_STEP:
-            return model
+            return replace(model, coefficients=at)
     raise ArithmeticError(f"The logistic fit did not converge in {MAX_STEPS} steps")
 
 
-def _derivatives(design: DataFrame, model: LogisticModel) -> tuple[float, np.ndarray, np.ndarray]:
-    """The negative log-likelihood with its gradient and Hessian, from one aggregation.
-
-    The intercept's value is 1, so its row of the outer product also yields the gradient and the loss.
-    """
-    odds, trials, events = F.col("log_odds"), F.col("trials"), F.col("events")
-    chance = 1 / (1 + F.exp(-odds))
-    per_pattern = {
-        "loss": trials * (F.greatest(odds, F.lit(0.0)) + F.log1p(F.exp(-F.abs(odds)))) - events * odds,
-        "slope": trials * chance - events,
-        "curvature": trials * chance * (1 - chance),
-    }
-    terms = [F.col(name) for name in design.drop("trials", "events").columns]
-    sums = (
-        design.withColumn("log_odds", model.log_odds(terms))
-        .withColumns(per_pattern)
-        .withColumn("row", F.explode(F.array(*terms)))
-        .withColumn("column", F.explode(F.array(*terms)))
-        .where(F.col("row.index") <= F.col("column.index"))
-        .groupBy("row.index", "column.index")
-        .agg(*(F.sum(F.col(name) * F.col("row.value") * F.col("column.value")) for name in per_pattern))
-    )
-    size = len(model.coefficients)
-    loss, slope, curvature = totals = np.zeros((len(per_pattern), size, size))
-    for row, column, *values in sums.collect():
-        totals[:, row, column] = totals[:, column, row] = values
-    return loss[0, 0], slope[0], curvature
+class _Objective:
+    """The penalised loss and its derivatives at one point."""
+
+    def __init__(self, design: DataFrame, at: np.ndarray, ridge: np.ndarray) -> None:
+        odds, trials, events = F.col("log_odds"), F.col("trials"), F.col("events")
+        chance = 1 / (1 + F.exp(-odds))
+        per_pattern = {
+            "loss": trials * (F.greatest(odds, F.lit(0.0)) + F.log1p(F.exp(-F.abs(odds)))) - events * odds,
+            "slope": trials * chance - events,
+            "curvature": trials * chance * (1 - chance),
+        }
+        self._ridge, self._terms = ridge, [F.col(name) for name in design.drop("trials", "events").columns]
+        self._patterns = design.withColumn("log_odds", _weighted_sum(self._terms, at)).withColumns(per_pattern)
+
+        # The intercept's value is 1, so its row of the outer product yields the loss, the gradient and, as an
+        # indicator is its own square, the diagonal beyond the block.
+        row, column, block = F.col("row.index"), F.col("column.index"), min(len(at), BLOCK_TERMS)
+        sums = (
+            self._patterns.withColumn("row", F.explode(F.array(*self._terms)))
+            .withColumn("column", F.explode(F.array(*self._terms)))
+            .where((row == 0) | ((row <= column) & (column < block)))
+            .groupBy(row, column)
+            .agg(*(F.sum(F.col(name) * F.col("row.value") * F.col("column.value")) for name in per_pattern))
+        )
+        first_row, curvature = np.zeros((len(per_pattern), len(at))), np.zeros((block, block))
+        for first, second, *values in sums.collect():
+            if first == 0:
+                first_row[:, second] = values
+            if second < block:
+                curvature[first, second] = curvature[second, first] = values[-1]
+        self.loss = first_row[0, 0] + ridge @ at**2 / 2
+        self.gradient = first_row[1] + ridge * at
+        self._block, self._diagonal = curvature + np.diag(ridge[:block]), (np.abs(first_row[2]) + ridge)[block:]
+
+    def hessian_times(self, vector: np.ndarray) -> np.ndarray:
+        along = (F.col("curvature") * _weighted_sum(self._terms, vector)).alias("along")
+        sums = self._patterns.select(along, F.inline(F.array(*self._terms))).groupBy("index")
+        product = self._ridge * vector
+        for index, total in sums.agg(F.sum(F.col("along") * F.col("value"))).collect():
+            product[index] += total
+        return product
+
+    def precondition(self, vector: np.ndarray) -> np.ndarray:
+        block = len(self._block)
+        return np.r_[np.linalg.solve(self._block, vector[:block]), vector[block:] / self._diagonal]
+
+
+def _conjugate_gradients(times: Callable, precondition: Callable, target: np.ndarray) -> np.ndarray:
+    """Solve ``times(x) = target`` for a positive definite ``times``."""
+    solution, residual = np.zeros_like(target), target
+    direction = precondition(residual)
+    left = at_first = residual @ direction
+    while left > _SOLVED**2 * at_first:
+        image = times(direction)
+        length = left / (direction @ image)
+        solution, residual = solution + length * direction, residual - length * image
+        steepest = precondition(residual)
+        left, before = residual @ steepest, left
+        direction = steepest + left / before * direction
+    return solution

@@ -27,10 +27,10 @@ def match_stays(scored: DataFrame, caliper: float = CALIPER) -> DataFrame:
     Greedy nearest-neighbour matching takes one stay after another. Here the log-odds are cut into bands
     one caliper wide, and within a band each stay of the smaller period takes the stay at the same
     quantile of the larger. Ranks decide everything, so all stays are matched at once and no candidate
-    pairs are formed.
+    pairs are formed. A later stay that finds no partner is listed with nulls in its place.
     """
     log_odds = F.log(F.col("propensity")) - F.log1p(-F.col("propensity"))
-    stays = scored.select("adms_id", "patient_class", "covid", "propensity", log_odds.alias("log_odds")).dropna()
+    stays = scored.select("adms_id", "patient_class", "covid", "propensity", log_odds.alias("log_odds"))
     spread = stays.agg(F.round(F.stddev_pop("log_odds"), 6)).scalar()
     stays = stays.withColumn("band", F.zeroifnull(F.floor(F.try_divide("log_odds", caliper * spread))))
 
@@ -57,7 +57,7 @@ def match_stays(scored: DataFrame, caliper: float = CALIPER) -> DataFrame:
             of(later, "propensity").alias("propensity_after"),
             of(~later, "propensity").alias("propensity_before"),
         )
-        .dropna()
+        .dropna(subset="adms_id_after")
         .drop("band", "slot")
     )
 
@@ -87,7 +87,7 @@ def matched_comparison(scored: DataFrame, caliper: float = CALIPER) -> DataFrame
     """
     scored = materialize(scored)
     partners = F.explode(F.array("adms_id_before", "adms_id_after")).alias("adms_id")
-    members = materialize(match_stays(scored, caliper).select(partners, F.lit(True).alias("is_matched")))
+    members = materialize(match_stays(scored, caliper).dropna().select(partners, F.lit(True).alias("is_matched")))
     stays = scored.join(members, "adms_id", "left")
 
     later, is_matched = F.col("covid"), F.col("is_matched")

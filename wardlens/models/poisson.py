@@ -73,5 +73,5 @@ def _log_ratio(doses: np.ndarray, days: np.ndarray) -> float:
             step /= 2
         coefficients = coefficients + step
         if np.abs(step).max() < _TOLERANCE:
-            break
-    return coefficients[-1]
+            return coefficients[-1]
+    raise ArithmeticError(f"The Poisson fit did not converge in {MAX_STEPS} steps")

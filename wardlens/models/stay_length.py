@@ -15,9 +15,7 @@ LONG_STAY_DAYS = 7
 
 KNOWN_AT_ADMISSION = ["patient_class_booked", "admission_type", "admission_source", "tfc_name", "age_band"]
 
-# Levels rarer than this get no term of their own, which also bounds the size of the model.
-MIN_LEVEL_SHARE = 0.003
-
+# Rare levels keep a term of their own, and this shrinks it towards 0.
 RISK_PENALTY = 5.0
 
 
@@ -50,9 +48,7 @@ def long_stay_risk(stays: DataFrame, demographics: DataFrame, settings: StudySet
     stays = with_demographics(stays, demographics).select("*", age_band(), long_stay.alias("long_stay"))
 
     training = stays.where(is_closed & ~is_later)
-    model = fit_logistic(
-        training, "long_stay", [], KNOWN_AT_ADMISSION, penalty=RISK_PENALTY, min_level_share=MIN_LEVEL_SHARE
-    )
+    model = fit_logistic(training, "long_stay", [], KNOWN_AT_ADMISSION, penalty=RISK_PENALTY)
     smoothed_share = training.agg((F.count_if("long_stay") + 1) / (F.count("*") + 2))
     risk = model.probability() if model else smoothed_share.scalar()
     return stays.where(is_later).select("adms_id", "long_stay", risk.alias("risk"))

@@ -26,7 +26,7 @@ def rake(rows: DataFrame, variables: Sequence[str], is_later: str) -> DataFrame:
     """Add a ``weight`` to the earlier rows so that they match the later rows' count in every level.
 
     Rows that agree on all variables get the same weight, so iterative proportional fitting runs on one
-    count per combination, and the weights, whose number has been checked, are broadcast back.
+    count per combination. The variables must have few levels each, as the cells are fetched and broadcast back.
     """
     counts = count_by_period(rows, variables, is_later)
     cells = pd.DataFrame(fetch_summary(counts), columns=counts.columns, dtype=object)

@@ -59,14 +59,8 @@ def unique_column_names(levels: DataFrame, prefix: Column, level: str) -> DataFr
 
 
 def columns_for_levels(rows: DataFrame, column: str, prefix: str) -> dict[str, str | None]:
-    """Map a clean column name to each level found in ``column``, sorted by name.
-
-    The levels become a schema, so their number is checked against Spark's limit for pivots.
-    """
-    limit = int(rows.sparkSession.conf.get("spark.sql.pivotMaxValues"))
-    named = unique_column_names(rows.select(column).distinct(), F.lit(prefix), column).take(limit + 1)
-    if len(named) > limit:
-        raise ValueError(f"{column} has more than {limit} levels; use the long form of the table")
+    """Map a clean column name to each level found in ``column``, sorted by name. They make a table's schema."""
+    named = unique_column_names(rows.select(column).distinct(), F.lit(prefix), column).collect()
     return {row["column_name"]: row[column] for row in sorted(named, key=lambda row: row["column_name"])}
 
 

@@ -11,7 +11,7 @@ from wardlens.functions.arithmetic import rate
 from wardlens.functions.dates import month_start
 from wardlens.operators.categories import top_k_with_ties
 from wardlens.operators.joins import join_null_safe
-from wardlens.operators.reshape import unique_column_names
+from wardlens.operators.reshape import combinations, unique_column_names
 from wardlens.operators.series import complete_dates, rolling_mean
 from wardlens.settings import DrugRules
 from wardlens.sources.schemas import THERAPEUTIC_CLASS
@@ -57,12 +57,17 @@ def approx_distinct_patients(doses: DataFrame, sketch_bits: int = SKETCH_BITS) -
     on the set of patients, so neither repeats nor the order of the rows can move an estimate.
     """
     patients = F.theta_sketch_estimate(F.theta_union_agg("sketch", sketch_bits))
+    # A cube of no rows has no total either.
+    empty_total = combinations(doses.sparkSession, doses=[0], patients=[0])
     return (
         accepted(doses, ["project_id", "drug_code", "start_datetime"])
         .groupBy("drug_code", month_start("start_datetime").alias("month_start"))
         .agg(F.count("*").alias("doses"), F.theta_sketch_agg("project_id", sketch_bits).alias("sketch"))
         .cube("drug_code", "month_start")
         .agg(F.sum("doses").alias("doses"), patients.alias("patients"))
+        .unionByName(empty_total, allowMissingColumns=True)
+        .groupBy("drug_code", "month_start")
+        .agg(F.max("doses").alias("doses"), F.max("patients").alias("patients"))
     )
 
 
