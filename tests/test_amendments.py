@@ -13,7 +13,14 @@ from tests.support import (
     write_extracts,
 )
 from wardlens.amendments import jobs
-from wardlens.amendments.merge import AMENDED_STAYS, invalid_amendments, merge_amendments, remaining_stays, save_base
+from wardlens.amendments.merge import (
+    AMENDED_STAYS,
+    invalid_amendments,
+    merge_amendments,
+    remaining_stays,
+    save_base,
+    saved_versions,
+)
 from wardlens.amendments.occupancy import DAILY_OCCUPANCY, daily_occupancy, refresh_occupancy, save_occupancy
 from wardlens.sources.extracts import Extracts
 from wardlens.sources.schemas import ADMISSIONS, AMENDMENTS
@@ -33,30 +40,32 @@ def test_batches_newest_first_and_repeated_give_the_same_tables(spark, awkward_d
     for batch in (newest_first[::7], newest_first[:250], newest_first[200:]):
         merged = merge_amendments(store, extract(spark, AMENDMENTS, batch))
         refresh_occupancy(store)
-        assert rows_of(store.read(DAILY_OCCUPANCY)) == rows_of(daily_occupancy(store.read(AMENDED_STAYS)))
+        assert rows_of(store.read(DAILY_OCCUPANCY)) == rows_of(daily_occupancy(saved_versions(store)))
 
     assert_same_table(merged.toArrow(), by_definition("merge_admission_amendments", awkward_dir))
     invalid = invalid_amendments(extract(spark, AMENDMENTS, newest_first)).distinct()
     assert rows_of(store.read(quarantine_of(AMENDMENTS))) == rows_of(invalid)
 
     refreshed = store.commit(DAILY_OCCUPANCY)
-    assert refresh_occupancy(store).where("difference != 0").isEmpty()
+    merge_amendments(store, extract(spark, AMENDMENTS, newest_first))
+    refresh_occupancy(store)
     assert store.commit(DAILY_OCCUPANCY) == refreshed
 
 
 def test_a_stopped_merge_leaves_the_old_table(spark, awkward_dir, store):
     with interrupted_before_commit(AMENDED_STAYS):
         merge_amendments(store, Extracts(spark, awkward_dir).amendments)
-    left = remaining_stays(store.read(AMENDED_STAYS)).drop("amendment_id")
+    left = remaining_stays(saved_versions(store)).drop("amendment_id")
     assert_same_table(left.toArrow(), by_definition("unamended_stays", awkward_dir))
 
 
-def test_occupancy_is_rebuilt_if_the_stays_it_counted_were_cleared_away(spark, awkward_dir, store):
+def test_occupancy_is_rebuilt_if_the_stays_it_counted_were_cleared_away(spark, awkward_dir, store, monkeypatch):
+    monkeypatch.setattr("wardlens.sources.store.MERGE_FACTOR", 2)
     save_occupancy(store)
     merge_amendments(store, Extracts(spark, awkward_dir).amendments)
     store.release_superseded(AMENDED_STAYS)
     refresh_occupancy(store)
-    assert rows_of(store.read(DAILY_OCCUPANCY)) == rows_of(daily_occupancy(store.read(AMENDED_STAYS)))
+    assert rows_of(store.read(DAILY_OCCUPANCY)) == rows_of(daily_occupancy(saved_versions(store)))
 
 
 def test_a_new_admission_lengthens_open_stays_and_a_new_extract_starts_afresh(spark, tmp_path):
@@ -72,6 +81,6 @@ def test_a_new_admission_lengthens_open_stays_and_a_new_extract_starts_afresh(sp
     amendments = [message | stay(2, "2020-10-02", "2020-10-02")]
     write_extracts(tmp_path / "in", {ADMISSIONS: admissions, AMENDMENTS: amendments})
     assert refreshed() == [(1, 1, 1), (2, 0, 2)]
-    assert refreshed() == [(1, 1, 1), (2, 2, 2)]
+    assert refreshed() == [(1, 1, 1), (2, 0, 2)]
     deliver(tmp_path / "in", ADMISSIONS, [{"src_row": 2, **stay(1, "2020-10-01", "2020-10-01")}])
     assert refreshed() == [(1, 1, 1), (2, 0, 1)]

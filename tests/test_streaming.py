@@ -8,12 +8,14 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark.sql.types import StructType
 
+from tests import small_ward
 from tests.awkward_hospital import awkward_tables
 from tests.support import (
     assert_same_table,
     at,
     by_definition,
     deliver,
+    extract,
     frame,
     interrupted_before_commit,
     rows_of,
@@ -23,6 +25,7 @@ from tests.support import (
 from wardlens.amendments.merge import invalid_amendments
 from wardlens.catalog import JOBS
 from wardlens.definitions import definition
+from wardlens.sources.csv_files import ingest_csv_extracts, write_csv
 from wardlens.sources.extracts import Extracts
 from wardlens.sources.schemas import ADMISSIONS, AMENDMENTS, DOSES, ORDERS, THERAPEUTIC_CLASS
 from wardlens.sources.store import TableStore, quarantine_of
@@ -96,6 +99,24 @@ def test_a_batch_that_was_saved_but_not_acknowledged_is_not_repeated(spark, awkw
     assert_same_table(JOBS[job](spark, str(folder), str(output)).toArrow(), by_definition(job, awkward_dir))
 
 
+def test_ingested_tables_feed_streams_and_ingesting_again_counts_nothing_twice(spark, tmp_path):
+    plain, ingested = write_extracts(tmp_path / "plain", small_ward.TABLES), str(tmp_path / "ingested")
+    for table, rows in small_ward.TABLES.items():
+        write_csv(extract(spark, table, rows), str(tmp_path / "csv" / f"{table}.csv"))
+    for _ in range(2):
+        ingest_csv_extracts(spark, str(tmp_path / "csv"), ingested)
+        for job in ("stream_order_routing", "stream_stay_dose_totals"):
+            result = JOBS[job](spark, ingested, str(tmp_path / "out")).toArrow()
+            assert result.num_rows
+            assert_same_table(result, by_definition(job, plain))
+
+
+@pytest.mark.parametrize("job", [name for name in JOBS if name.startswith("stream_")])
+def test_an_absent_feed_is_an_error(spark, tmp_path, job):
+    with pytest.raises(FileNotFoundError, match="No extract"):
+        JOBS[job](spark, str(tmp_path))
+
+
 def test_a_late_dose_joins_two_courses_while_the_stream_keeps_running(spark, tmp_path):
     def doses(*days: int) -> list[dict]:
         return [{"project_id": 1, "drug_code": "d", "start_datetime": f"2020-01-0{day}"} for day in days]
@@ -123,7 +144,7 @@ def test_a_late_dose_joins_two_courses_while_the_stream_keeps_running(spark, tmp
 
 
 def test_a_keyed_table_stays_in_few_pieces(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "MERGE_FACTOR", 2)
+    monkeypatch.setattr("wardlens.sources.store.MERGE_FACTOR", 2)
     store, layout, expected = TableStore(spark, str(tmp_path)), "key int, value int", {}
     table = tables.KeyedTable(store, "t", StructType.fromDDL(layout), ["key"])
     for batch in range(10):

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.amendments.merge import merge_amendments, save_base
-from wardlens.amendments.occupancy import refresh_occupancy, save_occupancy
+from wardlens.amendments.occupancy import compare_occupancy, refresh_occupancy, unamended_occupancy
 from wardlens.sources.extracts import Extracts
+from wardlens.sources.scratch import scratch_scope
 from wardlens.sources.store import TableStore
 
 
@@ -18,17 +19,19 @@ def merge_admission_amendments(spark: SparkSession, data_dir: str, output_dir: s
     """
     extracts, store = Extracts(spark, data_dir), TableStore(spark, output_dir)
     save_base(extracts, store)
-    return merge_amendments(store, extracts.amendments)
+    with scratch_scope(spark, output_dir):
+        return merge_amendments(store, extracts.amendments)
 
 
 def refresh_daily_occupancy(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Carry the amendments through to the saved daily occupancy.
 
-    The result has each date and service before and after, so that figures already published can be
-    corrected.
+    The result has each date and service by the extract alone and with all amendments so far, so that
+    figures already published can be corrected. A rerun gives the same result.
     """
     extracts, store = Extracts(spark, data_dir), TableStore(spark, output_dir)
     save_base(extracts, store)
-    save_occupancy(store)
-    merge_amendments(store, extracts.amendments)
-    return refresh_occupancy(store)
+    with scratch_scope(spark, output_dir):
+        before = unamended_occupancy(extracts.admissions, store)
+        merge_amendments(store, extracts.amendments)
+        return compare_occupancy(before, refresh_occupancy(store))

@@ -2,6 +2,7 @@
 
 Each row of the saved table remembers the amendment that wrote it, and a withdrawn stay remains as a
 marker. That is what lets amendments arrive twice, late or in any order and still give the same table.
+A merge appends only the versions that win, and :func:`saved_versions` reads the latest of each stay.
 """
 
 from __future__ import annotations
@@ -9,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.operators.ordered import last_row_per_key
+from wardlens.operators.ordered import last_row_per_key, number_rows
+from wardlens.sources.clustering import BUCKET, by_key, clustered, in_buckets_of
 from wardlens.sources.extracts import Extracts
 from wardlens.sources.schemas import ADMISSIONS, AMENDMENTS, STAY_SCHEMA
 from wardlens.sources.scratch import materialize
@@ -66,26 +68,50 @@ def remaining_stays(versions: DataFrame) -> DataFrame:
     return versions.where(~F.col("withdrawn")).select(STAY_KEY, *STAY_FIELDS, "amendment_id")
 
 
+def amended_admissions(admissions: DataFrame, amendments: DataFrame) -> DataFrame:
+    """The admissions extract as it would be with the winning amendments entered; all other rows stay as they are."""
+    winners = materialize(amended_versions(amendments))
+    added = number_rows(remaining_stays(winners), "src_row", [STAY_KEY])
+    added = added.withColumn("src_row", F.col("src_row") + (admissions.agg(F.max("src_row")).first()[0] or 0))
+    return materialize(admissions.join(winners, STAY_KEY, "left_anti").unionByName(added.drop("amendment_id")))
+
+
+def _arranged(versions: DataFrame) -> DataFrame:
+    return clustered(versions, by_key(STAY_KEY))
+
+
 def save_base(extracts: Extracts, store: TableStore) -> None:
     """Start the saved table from the admissions extract, unless it was already started from these files."""
     stamp = extracts.fingerprint([ADMISSIONS])
     if store.stamp(AMENDED_STAYS) != stamp:
         store.save(quarantine_of(AMENDED_STAYS), rejected(extracts.admissions, _REQUIRED))
-        store.save(AMENDED_STAYS, base_versions(extracts.admissions), stamp=stamp)
+        store.save(AMENDED_STAYS, _arranged(base_versions(extracts.admissions)), stamp=stamp)
+
+
+def saved_versions(store: TableStore, version: int | None = None) -> DataFrame:
+    """The winning version of each saved stay. Only the amended ones have to be ranked."""
+    saved, is_amended = store.read(AMENDED_STAYS, version).drop(BUCKET), F.col("amendment_id").isNotNull()
+    untouched = saved.where(~is_amended).join(saved.where(is_amended).select(STAY_KEY), STAY_KEY, "left_anti")
+    return untouched.unionByName(latest_versions(saved.where(is_amended)))
+
+
+def quarantine_invalid(store: TableStore, amendments: DataFrame) -> None:
+    """Add the invalid amendments to their quarantine, each once."""
+    invalid, quarantine = invalid_amendments(amendments), quarantine_of(AMENDMENTS)
+    store.append(quarantine, invalid.subtract(store.read(quarantine)) if store.commit(quarantine) else invalid.distinct())
 
 
 def merge_amendments(store: TableStore, amendments: DataFrame) -> DataFrame:
     """Apply a batch of amendments to the saved table in one step, and return the remaining stays.
 
-    Only the stays that the batch names are compared. While the batch is small enough to broadcast, all
-    others are copied to the new version without a shuffle.
+    Only the parts of the table that hold the batch's stays are read, and only those that change are written.
     """
-    invalid, quarantine = invalid_amendments(amendments), quarantine_of(AMENDMENTS)
-    if store.commit(quarantine):
-        invalid = invalid.unionByName(store.read(quarantine))
-    store.save(quarantine, invalid.distinct())
-
-    saved, changes = store.read(AMENDED_STAYS), materialize(amended_versions(amendments))
-    contested = saved.join(changes, STAY_KEY, "left_semi").unionByName(changes)
-    merged = saved.join(changes, STAY_KEY, "left_anti").unionByName(latest_versions(contested))
-    return remaining_stays(store.save(AMENDED_STAYS, merged, stamp=store.stamp(AMENDED_STAYS)))
+    quarantine_invalid(store, amendments)
+    changes = materialize(amended_versions(amendments))
+    saved = in_buckets_of(store.read(AMENDED_STAYS), changes, by_key(STAY_KEY))
+    rivals = saved.select(F.col(STAY_KEY).alias("rival_key"), F.struct(*PRECEDENCE).alias("rival"))
+    is_outdone = (F.col("rival_key") == F.col(STAY_KEY)) & (F.col("rival") >= F.struct(*PRECEDENCE))
+    winners = materialize(changes.join(rivals, is_outdone, "left_anti"))
+    if not winners.isEmpty():
+        store.append(AMENDED_STAYS, winners, stamp=store.stamp(AMENDED_STAYS), tidy=latest_versions, arrange=_arranged)
+    return remaining_stays(saved_versions(store))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.amendments.merge import AMENDED_STAYS, STAY_KEY, remaining_stays
+from wardlens.amendments.merge import AMENDED_STAYS, STAY_KEY, base_versions, remaining_stays, saved_versions
 from wardlens.functions.arithmetic import sum_or_zero
 from wardlens.operators.intervals import closed_at_latest, interval_census
 from wardlens.sources.files import Location
@@ -13,6 +13,7 @@ from wardlens.sources.scratch import materialize
 from wardlens.sources.store import TableStore
 
 DAILY_OCCUPANCY = "daily_occupancy"
+UNAMENDED_OCCUPANCY = "daily_occupancy_unamended"
 
 SERVICE_DAY = ["date", "hospital_service"]
 
@@ -72,25 +73,42 @@ def save_occupancy(store: TableStore) -> None:
     """Compute and save occupancy in full, unless there is a saved table that can be refreshed."""
     if _counted_version(store) is None:
         version = store.commit(AMENDED_STAYS).version
-        store.save(DAILY_OCCUPANCY, daily_occupancy(store.read(AMENDED_STAYS, version)), stamp=str(version))
+        store.save(DAILY_OCCUPANCY, daily_occupancy(saved_versions(store, version)), stamp=str(version))
+
+
+def unamended_occupancy(admissions: DataFrame, store: TableStore) -> DataFrame:
+    """Occupancy by the extract alone. It is saved once, so every later run reports its changes against the same."""
+    stamp = store.stamp(AMENDED_STAYS)
+    if store.stamp(UNAMENDED_OCCUPANCY) != stamp:
+        if store.read(AMENDED_STAYS).where(F.col("amendment_id").isNotNull()).isEmpty():
+            occupancy = refresh_occupancy(store)
+        else:
+            occupancy = daily_occupancy(base_versions(admissions))
+        store.save(UNAMENDED_OCCUPANCY, occupancy, stamp=stamp)
+    return store.read(UNAMENDED_OCCUPANCY)
 
 
 def refresh_occupancy(store: TableStore) -> DataFrame:
-    """Bring the saved occupancy up to date with the saved stays; return each row before and after.
+    """Bring the saved occupancy up to date with the saved stays, and return it.
 
     The table's stamp names the version of the stays that it counts, so a repeated refresh does nothing.
     """
     save_occupancy(store)
     counted, latest = _counted_version(store), store.commit(AMENDED_STAYS).version
-    difference = occupancy_difference(store.read(AMENDED_STAYS, counted), store.read(AMENDED_STAYS, latest))
-    before, change = sum_or_zero("patient_days"), sum_or_zero("difference")
-    compared = materialize(
-        store.read(DAILY_OCCUPANCY)
-        .unionByName(difference, allowMissingColumns=True)
+    if counted != latest:
+        difference = occupancy_difference(saved_versions(store, counted), saved_versions(store, latest))
+        both = store.read(DAILY_OCCUPANCY).unionByName(difference.withColumnRenamed("difference", "patient_days"))
+        totals = both.groupBy(*SERVICE_DAY).agg(F.sum("patient_days").alias("patient_days"))
+        store.save(DAILY_OCCUPANCY, totals.where(F.col("patient_days") > 0), stamp=str(latest))
+    return store.read(DAILY_OCCUPANCY)
+
+
+def compare_occupancy(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each date and service that either table has, with both counts and their ``difference``."""
+    old, new = sum_or_zero("patient_days_before"), sum_or_zero("patient_days")
+    return (
+        before.withColumnRenamed("patient_days", "patient_days_before")
+        .unionByName(after, allowMissingColumns=True)
         .groupBy(*SERVICE_DAY)
-        .agg(before.alias("patient_days_before"), (before + change).alias("patient_days"), change.alias("difference"))
+        .agg(old.alias("patient_days_before"), new.alias("patient_days"), (new - old).alias("difference"))
     )
-    if counted != latest:
-        occupied = compared.where(F.col("patient_days") > 0).select(*SERVICE_DAY, "patient_days")
-        store.save(DAILY_OCCUPANCY, occupied, stamp=str(latest))
-    return compared

@@ -1,10 +1,5 @@
 -- The stays after each one's latest valid amendment.
-WITH winners AS (
-    SELECT * FROM admission_amendments
-    WHERE encounter_key IS NOT NULL
-        AND (change_type = 'delete' OR change_type = 'upsert' AND project_id IS NOT NULL AND start_datetime IS NOT NULL)
-    QUALIFY row_number() OVER (PARTITION BY encounter_key ORDER BY changed_at DESC, amendment_id DESC) = 1
-)
+WITH winners AS ($winning_amendments)
 SELECT *, NULL::BIGINT AS amendment_id
 FROM ($unamended_stays)
 WHERE encounter_key NOT IN (SELECT encounter_key FROM winners)

@@ -58,13 +58,22 @@ class Extracts:
 
     def fingerprint(self, names: Iterable[str]) -> str:
         """A digest that changes when a file of these tables is added, removed or rewritten."""
-        paths = [path for name in names for path in self._paths(name)]
+        paths = [path for name in names for path in self.paths(name)]
         files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
         digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
         return str(files.agg(F.hex(digest)).first()[0])
 
+    def paths(self, name: str) -> list[str]:
+        """Where a table's Parquet files are; nowhere if it is absent."""
+        plain = self.folder / f"{name}.parquet"
+        return [plain.path] if plain.exists() else self._ingested.paths(name)
+
+    def replace(self, name: str, rows: DataFrame) -> None:
+        """Use these rows in place of a table of the folder."""
+        self._tables[name] = conform(rows, schemas.SCHEMAS[name], name)
+
     def _open(self, name: str) -> DataFrame:
-        paths = self._paths(name)
+        paths = self.paths(name)
         if paths:
             return conform(self.spark.read.parquet(*paths), schemas.SCHEMAS[name], name)
         if name == schemas.HOLIDAYS:
@@ -72,10 +81,6 @@ class Extracts:
             return self.spark.range(1, numPartitions=1).select(F.explode(dates).alias("holiday_date"))
         raise FileNotFoundError(f"No extract {name} in {self.folder.path}")
 
-    def _paths(self, name: str) -> list[str]:
-        plain = self.folder / f"{name}.parquet"
-        return [plain.path] if plain.exists() else self._ingested.paths(name)
-
     @property
     def admissions(self) -> DataFrame:
         return self.table(schemas.ADMISSIONS)

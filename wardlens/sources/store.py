@@ -21,9 +21,21 @@ from pyspark.sql.types import StructType
 from wardlens.sources.files import Location, OwnFolder
 from wardlens.sources.scratch import scratch_folder
 
+# This many appended pieces of similar age are merged into one, so n appends leave about log n pieces.
+MERGE_FACTOR = 8
+
 _COMMITS = "_commits"
 
 
+def _pieces_to_merge(version: int) -> int:
+    """Pieces merge as the digits of a counter carry."""
+    return 0 if version % MERGE_FACTOR else MERGE_FACTOR - 1 + _pieces_to_merge(version // MERGE_FACTOR)
+
+
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 def quarantine_of(source: str) -> str:
     """The name of the table that holds the unusable rows of an input."""
     return f"quarantine/{source}"
@@ -37,24 +49,26 @@ class Commit:
     folders: list[str]
     schema: dict
     stamp: str
+    origin: str = ""
 
 
 class TableStore:
     """A folder of saved tables, each written by one job at a time.
 
-    Without ``root`` the tables go to scratch space and last as long as the application.
+    Without ``root`` the tables go to scratch space and last as long as the application. With an ``origin``,
+    the store sees only the versions that were saved under it, and so replaces tables that came from elsewhere.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None) -> None:
-        self.spark = spark
+    def __init__(self, spark: SparkSession, root: str | None = None, origin: str = "") -> None:
+        self.spark, self.origin = spark, origin
         self.root = Location(spark, root) if root else scratch_folder(spark)
         self._own_folders: dict[str, list[OwnFolder]] = defaultdict(list)
         self._seen_versions: dict[str, int] = {}
 
     def commit(self, table: str, version: int | None = None) -> Commit | None:
         """The given or else the latest version of a table; ``None`` if no save has finished."""
-        version = version or self._latest_version(table)
-        return Commit(**json.loads(self._commit_file(table, version).read_text())) if version else None
+        commit = self._commit_of_any_origin(table, version)
+        return commit if commit and self.origin in ("", commit.origin) else None
 
     def stamp(self, table: str) -> str | None:
         """The stamp of the latest version; ``None`` if no save has finished."""
@@ -75,7 +89,7 @@ class TableStore:
 
     def save(self, table: str, rows: DataFrame, *, partition_by: Sequence[str] = (), stamp: str = "") -> DataFrame:
         """Replace a table and return the rows as they were saved."""
-        return self._publish(table, rows, self.commit(table), [], partition_by, stamp)
+        return self._publish(table, rows, [], partition_by, stamp)
 
     def append(
         self,
@@ -83,23 +97,26 @@ class TableStore:
         rows: DataFrame,
         *,
         stamp: str = "",
-        absorb: int = 0,
-        tidy: Callable[[DataFrame], DataFrame] | None = None,
+        tidy: Callable[[DataFrame], DataFrame] = _unchanged,
+        arrange: Callable[[DataFrame], DataFrame] = _unchanged,
     ) -> DataFrame:
-        """Add a folder of rows to an unpartitioned table, and return the whole table.
+        """Add a folder of rows, laid out by ``arrange``, to an unpartitioned table, and return the whole table.
 
-        To keep the folders few, the newest ``absorb`` of them are merged into the new one through ``tidy``.
+        To keep the folders few, the newest of them are now and then merged into the new one through ``tidy``.
         """
         previous = self.commit(table)
         kept = previous.folders if previous else []
-        if kept and absorb:
-            rows = self._rows(table, replace(previous, folders=kept[-absorb:])).unionByName(rows)
-            rows, kept = tidy(rows) if tidy else rows, kept[:-absorb]
-        return self._publish(table, rows, previous, kept, (), stamp)
+        absorb = _pieces_to_merge(previous.version + 1) if previous else 0
+        if absorb:
+            # What the previous merge replaced has had a whole cycle for its readers to finish.
+            self.release_superseded(table)
+            absorbed = self._rows(table, replace(previous, folders=kept[-absorb:])).select(rows.columns)
+            rows, kept = tidy(absorbed.unionByName(rows)), kept[:-absorb]
+        return self._publish(table, arrange(rows), kept, (), stamp)
 
     def superseded(self, table: str) -> list[str]:
         """Folders of replaced versions and unfinished saves. They can be cleared while no job is running."""
-        commit = self.commit(table)
+        commit = self._commit_of_any_origin(table)
         in_use = {_COMMITS, *(commit.folders if commit else ())}
         folder = self.root / table
         return [(folder / name).path for name in folder.names() if name not in in_use]
@@ -111,6 +128,10 @@ class TableStore:
             folder.remove()
             self._own_folders[table].remove(folder)
 
+    def _commit_of_any_origin(self, table: str, version: int | None = None) -> Commit | None:
+        version = version or self._latest_version(table)
+        return Commit(**json.loads(self._commit_file(table, version).read_text())) if version else None
+
     def _latest_version(self, table: str) -> int:
         """The commits are listed once. After that it is enough to look for the next, however many there are."""
         version = self._seen_versions.get(table)
@@ -133,18 +154,12 @@ class TableStore:
         return self.spark.read.schema(schema).parquet(*self._paths(table, commit)).select(schema.names)
 
     def _publish(
-        self,
-        table: str,
-        rows: DataFrame,
-        previous: Commit | None,
-        kept: list[str],
-        partition_by: Sequence[str],
-        stamp: str,
+        self, table: str, rows: DataFrame, kept: list[str], partition_by: Sequence[str], stamp: str
     ) -> DataFrame:
-        version = previous.version + 1 if previous else 1
+        version = self._latest_version(table) + 1
         folder = OwnFolder(self.root / table, f"v{version}")
         self._own_folders[table].append(folder)
         rows.write.parquet(folder.path, partitionBy=list(partition_by) or None)
-        commit = Commit(version, [*kept, folder.name], rows.schema.jsonValue(), stamp)
+        commit = Commit(version, [*kept, folder.name], rows.schema.jsonValue(), stamp, self.origin)
         self._commit_file(table, version).publish_text(json.dumps(asdict(commit)))
         return self._rows(table, commit)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wardlens.amendments import merge
 from wardlens.functions.dates import week_start
+from wardlens.sources.clustering import by_date, by_key
 from wardlens.sources.schemas import AMENDMENTS, SCHEMAS
 from wardlens.sources.scratch import materialize
 from wardlens.sources.store import TableStore, quarantine_of
@@ -44,10 +45,10 @@ class AmendedActivityTracker(Tracker):
 
     def __init__(self, store: TableStore, name: str, admissions: DataFrame) -> None:
         base = merge.base_versions(admissions)
-        self.stays = KeyedTable(store, f"{name}_stays", base.schema, [merge.STAY_KEY])
+        self.stays = KeyedTable(store, f"{name}_stays", base.schema, [merge.STAY_KEY], by_key(merge.STAY_KEY))
         self.stays.upsert(base, SEED_BATCH)
         weeks = _per_week(_contributions(self.stays.read(), 1))
-        self.weeks = KeyedTable(store, name, weeks.schema, ["week_start"])
+        self.weeks = KeyedTable(store, name, weeks.schema, ["week_start"], by_date("week_start"))
         self.weeks.upsert(weeks, SEED_BATCH)
         self.invalid = BatchTable(store, quarantine_of(name), f"{SCHEMAS[AMENDMENTS].toDDL()}, {REASON} string")
 
@@ -56,11 +57,11 @@ class AmendedActivityTracker(Tracker):
             return
         self.invalid.append(merge.invalid_amendments(rows), batch)
         changes = materialize(merge.amended_versions(rows))
-        old = materialize(self.stays.read(changes.select(merge.STAY_KEY)))
+        old = materialize(self.stays.matching(changes.select(merge.STAY_KEY)))
         new = merge.latest_versions(old.unionByName(changes))
 
-        corrections = _contributions(old, -1).unionByName(_contributions(new, 1))
-        weeks = materialize(_per_week(self.weeks.read().unionByName(corrections)))
+        corrections = materialize(_per_week(_contributions(old, -1).unionByName(_contributions(new, 1))))
+        weeks = _per_week(self.weeks.read(near=corrections).unionByName(corrections))
         is_empty = F.col("admissions") == 0
         self.weeks.upsert(weeks.where(~is_empty), batch, removed=weeks.where(is_empty))
         self.stays.upsert(new, batch)

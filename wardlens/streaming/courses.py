@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wardlens.operators.intervals import merge_intervals
 from wardlens.operators.joins import Lookup
 from wardlens.prescribing.treatment import PATIENT_DRUG, identified
+from wardlens.sources.clustering import by_key
 from wardlens.sources.scratch import materialize
 from wardlens.sources.store import TableStore
 from wardlens.streaming.tables import KeyedTable
@@ -39,7 +40,7 @@ class CourseTracker(Tracker):
         review_after: timedelta = REVIEW_AFTER,
     ) -> None:
         self.drugs = Lookup(drugs.select("drug_code").distinct(), ["drug_code"])
-        self.courses = KeyedTable(store, name, self.SCHEMA, [*PATIENT_DRUG, "first_dose"])
+        self.courses = KeyedTable(store, name, self.SCHEMA, [*PATIENT_DRUG, "first_dose"], by_key("project_id"))
         self.max_gap, self.review_after = max_gap, review_after
 
     def take_in(self, rows: DataFrame, batch: int) -> None:
@@ -48,10 +49,11 @@ class CourseTracker(Tracker):
         given = F.col("start_datetime")
         as_course = [given.alias("first_dose"), given.alias("last_dose"), F.lit(1).alias("doses")]
         doses = materialize(self.drugs.join_to(identified(rows), "left_semi").select(*PATIENT_DRUG, *as_course))
-        known = materialize(self.courses.read(doses.select(PATIENT_DRUG).distinct()).drop("needs_review"))
+        known = materialize(self.courses.matching(doses.select(PATIENT_DRUG).distinct()).drop("needs_review"))
 
         pieces = known.unionByName(doses)
         merged = merge_intervals(pieces, PATIENT_DRUG, "first_dose", "last_dose", {"doses": F.sum}, self.max_gap)
         needs_review = F.col("last_dose") >= F.col("first_dose") + F.lit(self.review_after)
         courses = materialize(merged.withColumn("needs_review", needs_review))
-        self.courses.upsert(courses, batch, removed=known.join(courses, self.courses.keys, "left_anti"))
+        changed = courses.join(known, known.columns, "left_anti")
+        self.courses.upsert(changed, batch, removed=known.join(courses, self.courses.keys, "left_anti"))

@@ -5,15 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.datasets.linkage import PATIENT_DAY, salted
+from wardlens.datasets.linkage import PATIENT_DAY
 from wardlens.operators.intervals import explode_days
 from wardlens.operators.joins import Lookup, join_null_safe, locate_events
+from wardlens.operators.skew import salt_hot_keys
+from wardlens.sources.clustering import by_date, by_key, clustered, in_buckets_of
 from wardlens.sources.schemas import DOSES, SCHEMAS, THERAPEUTIC_CLASS
 from wardlens.sources.scratch import materialize
 from wardlens.sources.store import TableStore
 from wardlens.sources.validation import accepted
 from wardlens.streaming.tables import BatchTable, KeyedTable
-from wardlens.streaming.tracker import Tracker, within_span
+from wardlens.streaming.tracker import Tracker
 
 
 class ClassDoseTracker(Tracker):
@@ -24,22 +26,23 @@ class ClassDoseTracker(Tracker):
     """
 
     def __init__(self, store: TableStore, name: str, drug_orders: DataFrame) -> None:
-        self.counts = KeyedTable(store, name, "date date, drug_class string, doses long", ["date", "drug_class"])
-        self.doses_seen = BatchTable(store, f"{name}_doses_seen", SCHEMAS[DOSES])
+        schema = "date date, drug_class string, doses long"
+        self.counts = KeyedTable(store, name, schema, ["date", "drug_class"], by_date("date"))
+        self.doses_seen = BatchTable(store, f"{name}_doses_seen", SCHEMAS[DOSES], by_date("start_datetime"))
         classes = drug_orders.select("drug_code", F.col(THERAPEUTIC_CLASS).alias("drug_class"))
         self.classes = Lookup(classes.distinct(), ["drug_code"])
 
     def take_in(self, rows: DataFrame, batch: int) -> None:
         if self.doses_seen.has(batch):
             return
-        given = F.col("start_datetime")
-        seen = within_span(self.doses_seen.read(), "start_datetime", rows, given, given)
-        unseen = materialize(join_null_safe(accepted(rows).distinct(), seen, rows.columns, "left_anti"))
+        given, arrived = F.col("start_datetime"), accepted(rows)
+        unseen = join_null_safe(arrived.distinct(), self.doses_seen.read(near=arrived), rows.columns, "left_anti")
+        unseen = materialize(unseen)
         counted = self.classes.join_to(unseen).select(
             F.to_date(given).alias("date"), "drug_class", F.lit(1).alias("doses"), F.lit(True).alias("is_new")
         )
         totals = (
-            counted.unionByName(self.counts.read(), allowMissingColumns=True)
+            counted.unionByName(self.counts.read(near=counted), allowMissingColumns=True)
             .groupBy(*self.counts.keys)
             .agg(F.sum("doses").alias("doses"), F.bool_or("is_new").alias("has_changed"))
         )
@@ -59,23 +62,30 @@ class StayDoseTracker(Tracker):
     )
 
     def __init__(self, store: TableStore, name: str, stays: DataFrame) -> None:
-        self.totals = KeyedTable(store, name, self.SCHEMA, ["adms_id"])
+        self.totals = KeyedTable(store, name, self.SCHEMA, ["adms_id"], by_key("adms_id"))
         self.unlinked = BatchTable(store, f"{name}_unlinked_doses", SCHEMAS[DOSES])
         spans = stays.withColumnsRenamed({"start_datetime": "admitted", "end_datetime": "discharged"})
-        self.stay_dates = explode_days(spans, "start_date", F.to_date("discharged")).select(
-            "adms_id", *PATIENT_DAY, "admitted", "discharged"
-        )
+        spans = spans.select("adms_id", "project_id", "admitted", "discharged")
+        self.spans = materialize(clustered(spans, by_key("project_id")))
 
     def take_in(self, rows: DataFrame, batch: int) -> None:
         if self.totals.has(batch):
             return
-        doses = salted(rows.withColumn("date", F.to_date("start_datetime")))
+        doses, stay_dates = rows.withColumn("date", F.to_date("start_datetime")), self._dates_in_hospital(rows)
         in_stay = F.col("start_datetime").between(F.col("admitted"), F.col("discharged"))
-        located = locate_events(doses, self.stay_dates, PATIENT_DAY, in_stay)
+        located = locate_events(salt_hot_keys(doses, PATIENT_DAY, against=stay_dates), stay_dates, PATIENT_DAY, in_stay)
         located = materialize(located.select("adms_id", *rows.columns))
         self.unlinked.append(located.where(F.col("adms_id").isNull()).drop("adms_id"), batch)
         self.totals.upsert(self._new_totals(located.where(F.col("adms_id").isNotNull())), batch)
 
+    def _dates_in_hospital(self, doses: DataFrame) -> DataFrame:
+        """The days of only these patients' stays, from each one's first dose in the batch to their last."""
+        given = F.to_date("start_datetime")
+        patients = doses.groupBy("project_id").agg(F.min(given).alias("since"), F.max(given).alias("until"))
+        spans = in_buckets_of(self.spans, doses, by_key("project_id")).join(patients, "project_id")
+        first, last = F.greatest(F.to_date("admitted"), "since"), F.least(F.to_date("discharged"), "until")
+        return explode_days(spans, first, last).select("adms_id", *PATIENT_DAY, "admitted", "discharged")
+
     def _new_totals(self, linked: DataFrame) -> DataFrame:
         arrived = linked.groupBy("adms_id").agg(
             F.count("*").alias("doses"),
@@ -84,7 +94,7 @@ class StayDoseTracker(Tracker):
             F.collect_set(F.to_date("start_datetime")).alias("dates"),
         )
         return (
-            arrived.unionByName(self.totals.read(arrived.select("adms_id")).drop("dosed_days"))
+            arrived.unionByName(self.totals.matching(linked.select("adms_id").distinct()).drop("dosed_days"))
             .groupBy("adms_id")
             .agg(
                 F.sum("doses").alias("doses"),

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from wardlens.session import apply_defaults
-from wardlens.sources.files import Location
+from wardlens.sources.extracts import Extracts
 from wardlens.sources.schemas import SCHEMAS
 from wardlens.sources.store import TableStore
+from wardlens.sources.validation import conform
 
 
 @dataclass(frozen=True)
@@ -30,20 +32,42 @@ class FeedOptions:
 DEFAULT_FEED = FeedOptions()
 
 
-def read_feed(spark: SparkSession, data_dir: str, table: str, options: FeedOptions) -> DataFrame:
-    """Stream ``<data_dir>/<table>.parquet``, a file or a growing folder, with its declared schema."""
-    # The file source insists on a folder unless it is given a pattern, so the name is made into one.
-    pattern = Location(spark, data_dir) / f"{{{table}.parquet}}"
-    reader = apply_defaults(spark).readStream.schema(SCHEMAS[table])
-    return reader.option("maxFilesPerTrigger", options.files_per_batch).parquet(pattern.path)
+class Feeds:
+    """The input tables of one streaming job, and the ``store`` that keeps its results and progress.
 
+    Each table must exist and have its declared columns. ``<table>.parquet`` may be a file or a growing folder.
+    An ingested table never grows but is replaced whole, so after a new ingestion the job starts afresh and
+    replaces its results too.
+    """
+
+    def __init__(
+        self, spark: SparkSession, data_dir: str, output_dir: str | None, tables: Sequence[str], options: FeedOptions
+    ) -> None:
+        self.extracts, self.options = Extracts(spark, data_dir), options
+        self.extracts.check(tables)
+        self._paths = {table: self.extracts.paths(table)[0].rpartition("/") for table in tables}
+        names = " ".join(name for _, _, name in self._paths.values())
+        self.store = TableStore(spark, output_dir, origin=hashlib.sha256(names.encode()).hexdigest()[:12])
+
+    def read(self, table: str) -> DataFrame:
+        """Stream one of the tables with its declared schema."""
+        folder, _, name = self._paths[table]
+        spark = self.extracts.spark
+        reader = spark.readStream.schema(spark.read.parquet(f"{folder}/{name}").schema)
+        # The file source insists on a folder unless it is given a pattern, so the name is made into one.
+        stream = reader.option("maxFilesPerTrigger", self.options.files_per_batch).parquet(f"{folder}/{{{name}}}")
+        return conform(stream, SCHEMAS[table], table)
+
+    def folder(self, name: str) -> str:
+        """A path for files that Spark manages itself. It changes whenever the job starts afresh."""
+        return (self.store.root / f"{name}-{self.store.origin}").path
 
-def run_stream(writer: DataStreamWriter, store: TableStore, name: str, options: FeedOptions) -> None:
-    """Run a streaming query until it ends. Its progress is kept in the store, so the next run resumes it."""
-    trigger = {"processingTime": options.poll_interval} if options.poll_interval else {"availableNow": True}
-    progress = store.root / "_progress" / name
-    query = writer.option("checkpointLocation", progress.path).trigger(**trigger).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    def run(self, writer: DataStreamWriter, name: str) -> None:
+        """Run a streaming query until it ends. Its progress is kept, so the next run resumes it."""
+        interval = self.options.poll_interval
+        trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        query = writer.option("checkpointLocation", self.folder(f"_progress/{name}")).trigger(**trigger).start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()

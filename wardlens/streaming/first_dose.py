@@ -12,11 +12,12 @@ from wardlens.operators.intervals import explode_days
 from wardlens.operators.ordered import join_as_of
 from wardlens.prescribing.treatment import PATIENT_DRUG, identified
 from wardlens.settings import INPATIENT_MODE
+from wardlens.sources.clustering import by_date
 from wardlens.sources.schemas import ORDER_MODE
 from wardlens.sources.scratch import materialize
 from wardlens.sources.store import TableStore
 from wardlens.streaming.tables import BatchTable, KeyedTable
-from wardlens.streaming.tracker import Tracker, within_span
+from wardlens.streaming.tracker import Tracker
 
 MAX_WAIT = timedelta(hours=24)
 
@@ -31,10 +32,10 @@ def orders_and_doses(orders: DataFrame, doses: DataFrame) -> DataFrame:
     return written.unionByName(given, allowMissingColumns=True)
 
 
-def _within_reach(history: DataFrame, time: str, recent: DataFrame, since: Column, until: Column) -> DataFrame:
+def _within_reach(history: BatchTable, time: str, recent: DataFrame, since: Column, until: Column) -> DataFrame:
     """The history that shares patient and drug with a ``recent`` row and falls on one of that row's dates."""
     dates = explode_days(recent, F.to_date(since), F.to_date(until)).select(*PATIENT_DRUG, "date").distinct()
-    dated = within_span(history, time, recent, since, until).withColumn("date", F.to_date(time))
+    dated = history.read(near=dates.withColumnRenamed("date", time)).withColumn("date", F.to_date(time))
     return dated.join(dates, dates.columns, "left_semi").select(*PATIENT_DRUG, time)
 
 
@@ -43,8 +44,9 @@ class FirstDoseTracker(Tracker):
 
     def __init__(self, store: TableStore, name: str, max_wait: timedelta = MAX_WAIT) -> None:
         schema = f"{_PATIENT_DRUG_SCHEMA}, order_start timestamp_ntz, first_dose timestamp_ntz, wait_minutes double"
-        self.waits = KeyedTable(store, name, schema, [*PATIENT_DRUG, "order_start"])
-        self.doses_seen = BatchTable(store, f"{name}_doses_seen", f"{_PATIENT_DRUG_SCHEMA}, dose_time timestamp_ntz")
+        self.waits = KeyedTable(store, name, schema, [*PATIENT_DRUG, "order_start"], by_date("order_start"))
+        dose_schema = f"{_PATIENT_DRUG_SCHEMA}, dose_time timestamp_ntz"
+        self.doses_seen = BatchTable(store, f"{name}_doses_seen", dose_schema, by_date("dose_time"))
         self.max_wait = max_wait
 
     def take_in(self, rows: DataFrame, batch: int) -> None:
@@ -57,9 +59,9 @@ class FirstDoseTracker(Tracker):
 
     def _new_waits(self, new_orders: DataFrame, new_doses: DataFrame) -> DataFrame:
         written, given, limit = F.col("order_start"), F.col("dose_time"), F.lit(self.max_wait)
-        saved = self.waits.read(new_doses.select(PATIENT_DRUG).distinct())
-        orders = new_orders.union(_within_reach(saved, "order_start", new_doses, given - limit, given)).distinct()
-        doses = new_doses.union(_within_reach(self.doses_seen.read(), "dose_time", orders, written, written + limit))
+        affected = _within_reach(self.waits, "order_start", new_doses, given - limit, given)
+        orders = materialize(new_orders.union(affected).distinct())
+        doses = new_doses.union(_within_reach(self.doses_seen, "dose_time", orders, written, written + limit))
 
         first_dose = F.when(given <= written + limit, given)
         return join_as_of(orders, doses, PATIENT_DRUG, "order_start", "dose_time", forward=True).withColumns(

@@ -13,14 +13,13 @@ from wardlens.datasets.medication import drug_orders
 from wardlens.functions.dates import month_start
 from wardlens.plans.study import Study
 from wardlens.settings import DEFAULT_SETTINGS, StudySettings
-from wardlens.sources.extracts import Extracts
 from wardlens.sources.schemas import ADMISSIONS, AMENDMENTS, DOSES, ORDERS, THERAPEUTIC_CLASS
-from wardlens.sources.store import TableStore
+from wardlens.sources.scratch import scratch_scope
 from wardlens.streaming import transforms
 from wardlens.streaming.amended_activity import AmendedActivityTracker
 from wardlens.streaming.courses import CourseTracker
 from wardlens.streaming.dose_counts import ClassDoseTracker, StayDoseTracker
-from wardlens.streaming.feeds import DEFAULT_FEED, FeedOptions, read_feed, run_stream
+from wardlens.streaming.feeds import DEFAULT_FEED, FeedOptions, Feeds
 from wardlens.streaming.first_dose import FirstDoseTracker, orders_and_doses
 from wardlens.streaming.tables import KeyedTable
 
@@ -37,11 +36,9 @@ def stream_order_routing(
     Incomplete rows go to ``rejected`` and entries that are not drugs to ``denied``; the rest go by order
     mode. The result counts what was written per route and month.
     """
-    store = TableStore(spark, output_dir)
-    routed = transforms.route_orders(read_feed(spark, data_dir, ORDERS, feed), settings.drugs)
-    folder = (store.root / "routed_orders").path
-    writer = routed.writeStream.format("parquet").partitionBy("route").option("path", folder)
-    run_stream(writer, store, "routed_orders", feed)
+    feeds = Feeds(spark, data_dir, output_dir, [ORDERS], feed)
+    routed, folder = transforms.route_orders(feeds.read(ORDERS), settings.drugs), feeds.folder("routed_orders")
+    feeds.run(routed.writeStream.format("parquet").partitionBy("route").option("path", folder), "routed_orders")
     return (
         spark.read.schema(routed.schema)
         .parquet(folder)
@@ -61,10 +58,10 @@ def stream_daily_class_doses(
 
     Identical rows are one dose, however far apart they arrive, and a late dose counts for its own date.
     """
-    store = TableStore(spark, output_dir)
-    orders = drug_orders(Extracts(spark, data_dir).orders, settings.drugs)
-    tracker = ClassDoseTracker(store, "daily_class_doses", orders)
-    run_stream(tracker.follow(read_feed(spark, data_dir, DOSES, feed)), store, "daily_class_doses", feed)
+    feeds = Feeds(spark, data_dir, output_dir, [DOSES], feed)
+    with scratch_scope(spark, output_dir):
+        tracker = ClassDoseTracker(feeds.store, "daily_class_doses", drug_orders(feeds.extracts.orders, settings.drugs))
+        feeds.run(tracker.follow(feeds.read(DOSES), output_dir), "daily_class_doses")
     return tracker.counts.read()
 
 
@@ -80,9 +77,10 @@ def stream_stay_dose_totals(
     A dose counts for every stay whose times contain it. Those within no stay are saved as
     ``stay_dose_totals_unlinked_doses``.
     """
-    store = TableStore(spark, output_dir)
-    tracker = StayDoseTracker(store, "stay_dose_totals", Study(spark, data_dir, settings).stays)
-    run_stream(tracker.follow(read_feed(spark, data_dir, DOSES, feed)), store, "stay_dose_totals", feed)
+    feeds = Feeds(spark, data_dir, output_dir, [DOSES], feed)
+    with scratch_scope(spark, output_dir):
+        tracker = StayDoseTracker(feeds.store, "stay_dose_totals", Study(spark, data_dir, settings).detailed_stays)
+        feeds.run(tracker.follow(feeds.read(DOSES), output_dir), "stay_dose_totals")
     return tracker.totals.read().drop("dates")
 
 
@@ -97,10 +95,10 @@ def stream_rolling_admissions(
 
     Each date counts the admissions of the seven calendar days centred on it.
     """
-    store = TableStore(spark, output_dir)
-    counts = transforms.rolling_admissions(read_feed(spark, data_dir, ADMISSIONS, feed), settings.rolling_width)
-    table = KeyedTable(store, "rolling_admissions", counts.schema, ["hospital_service", "date"])
-    run_stream(table.follow(counts), store, "rolling_admissions", feed)
+    feeds = Feeds(spark, data_dir, output_dir, [ADMISSIONS], feed)
+    counts = transforms.rolling_admissions(feeds.read(ADMISSIONS), settings.rolling_width)
+    table = KeyedTable(feeds.store, "rolling_admissions", counts.schema, ["hospital_service", "date"])
+    feeds.run(table.follow(counts), "rolling_admissions")
     return table.read()
 
 
@@ -112,9 +110,9 @@ def stream_amended_weekly_activity(
     Starts from the admissions extract. An amended stay leaves its old week and category, and an older
     version that arrives late changes nothing.
     """
-    store = TableStore(spark, output_dir)
-    tracker = AmendedActivityTracker(store, "amended_weekly_activity", Extracts(spark, data_dir).admissions)
-    run_stream(tracker.follow(read_feed(spark, data_dir, AMENDMENTS, feed)), store, "amended_weekly_activity", feed)
+    feeds = Feeds(spark, data_dir, output_dir, [ADMISSIONS, AMENDMENTS], feed)
+    tracker = AmendedActivityTracker(feeds.store, "amended_weekly_activity", feeds.extracts.admissions)
+    feeds.run(tracker.follow(feeds.read(AMENDMENTS), output_dir), "amended_weekly_activity")
     return tracker.weeks.read()
 
 
@@ -130,10 +128,11 @@ def stream_antimicrobial_courses(
     Doses of one drug at most 48 hours apart form a course, and ``needs_review`` is set once it has lasted
     72 hours.
     """
-    store = TableStore(spark, output_dir)
-    orders = Extracts(spark, data_dir).orders.where(F.col(THERAPEUTIC_CLASS) == settings.drugs.antimicrobial_class)
-    tracker = CourseTracker(store, "antimicrobial_courses", drugs=orders)
-    run_stream(tracker.follow(read_feed(spark, data_dir, DOSES, feed)), store, "antimicrobial_courses", feed)
+    feeds = Feeds(spark, data_dir, output_dir, [DOSES], feed)
+    orders = feeds.extracts.orders.where(F.col(THERAPEUTIC_CLASS) == settings.drugs.antimicrobial_class)
+    with scratch_scope(spark, output_dir):
+        tracker = CourseTracker(feeds.store, "antimicrobial_courses", drugs=orders)
+        feeds.run(tracker.follow(feeds.read(DOSES), output_dir), "antimicrobial_courses")
     return tracker.courses.read()
 
 
@@ -144,8 +143,7 @@ def stream_time_to_first_dose(
 
     The wait is null until a dose of that drug within 24 hours of the order has arrived.
     """
-    store = TableStore(spark, output_dir)
-    tracker = FirstDoseTracker(store, "time_to_first_dose")
-    events = orders_and_doses(read_feed(spark, data_dir, ORDERS, feed), read_feed(spark, data_dir, DOSES, feed))
-    run_stream(tracker.follow(events), store, "time_to_first_dose", feed)
+    feeds = Feeds(spark, data_dir, output_dir, [ORDERS, DOSES], feed)
+    tracker = FirstDoseTracker(feeds.store, "time_to_first_dose")
+    feeds.run(tracker.follow(orders_and_doses(feeds.read(ORDERS), feeds.read(DOSES)), output_dir), "time_to_first_dose")
     return tracker.waits.read()

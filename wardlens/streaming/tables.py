@@ -8,33 +8,26 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from wardlens.operators.ordered import last_row_per_key
+from wardlens.sources.clustering import clustered, in_buckets_of
 from wardlens.sources.store import TableStore
 
 # The batch number under which a table receives the rows it starts with.
 SEED_BATCH = -1
 
-# This many pieces of similar age are merged into one, so a table of n batches has about log n pieces.
-MERGE_FACTOR = 8
-
 _BATCH, _REMOVED = "_batch", "_removed"
 
 
-def _pieces_to_merge(version: int) -> int:
-    """Pieces merge as the digits of a counter carry."""
-    return 0 if version % MERGE_FACTOR else MERGE_FACTOR - 1 + _pieces_to_merge(version // MERGE_FACTOR)
-
-
 class BatchTable:
-    """A table that grows by one append per micro-batch."""
+    """A table that grows by one append per micro-batch. With a ``locator``, parts of it can be read alone."""
 
-    def __init__(self, store: TableStore, name: str, schema: StructType | str) -> None:
-        self.store, self.name = store, name
+    def __init__(self, store: TableStore, name: str, schema: StructType | str, locator: Column | None = None) -> None:
+        self.store, self.name, self.locator = store, name, locator
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
     def has(self, batch: int) -> bool:
@@ -44,44 +37,48 @@ class BatchTable:
 
     def append(self, rows: DataFrame, batch: int) -> None:
         """Save the rows of a batch, unless that has been done."""
-        if self.has(batch):
-            return
+        if not self.has(batch):
+            self.store.append(self.name, rows, stamp=str(batch), tidy=self._tidy, arrange=self._arranged)
+
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The current rows; none before the first batch.
+
+        With ``near``, only those that share their locator's bucket with one of its rows.
+        """
         commit = self.store.commit(self.name)
-        absorb = _pieces_to_merge(commit.version + 1) if commit else 0
-        if absorb:
-            # What the previous merge replaced has had a whole cycle for its readers to finish.
-            self.store.release_superseded(self.name)
-        self.store.append(self.name, rows, stamp=str(batch), absorb=absorb, tidy=self._tidy)
+        if commit is None:
+            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
+            return self.store.spark.range(1).select(nulls).limit(0)
+        saved = self.store.read(self.name, commit.version)
+        if near is not None:
+            saved = in_buckets_of(saved, near, self.locator)
+        return self._current(saved if len(commit.folders) == 1 else self._tidy(saved)).select(self.schema.names)
 
-    def read(self) -> DataFrame:
-        """All saved rows; none before the first batch."""
-        return self.store.read(self.name) if self.store.commit(self.name) else self._no_rows()
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return rows if self.locator is None else clustered(rows, self.locator)
 
     def _tidy(self, pieces: DataFrame) -> DataFrame:
         return pieces
 
-    def _no_rows(self) -> DataFrame:
-        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-        return self.store.spark.range(1).select(nulls).limit(0)
+    def _current(self, tidied: DataFrame) -> DataFrame:
+        return tidied
 
 
 class KeyedTable(BatchTable):
-    """A table with one row per key. A batch saves only the rows it changes, and reading takes the latest."""
+    """A table with one row per key. A batch saves only the rows it changes, and reading takes the latest.
+
+    The ``locator`` may depend on the keys only, so that all versions of a row lie in the same bucket.
+    """
 
-    def __init__(self, store: TableStore, name: str, schema: StructType | str, keys: Sequence[str]) -> None:
-        super().__init__(store, name, schema)
+    def __init__(
+        self, store: TableStore, name: str, schema: StructType | str, keys: Sequence[str], locator: Column | None = None
+    ) -> None:
+        super().__init__(store, name, schema, locator)
         self.keys = keys
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``matching``, only those that agree with one of its rows on its key columns."""
-        commit = self.store.commit(self.name)
-        if commit is None:
-            return self._no_rows()
-        changes = self.store.read(self.name, commit.version)
-        if matching is not None:
-            changes = changes.join(matching, matching.columns, "left_semi")
-        latest = changes if len(commit.folders) == 1 else self._tidy(changes)
-        return latest.where(~F.col(_REMOVED)).select(self.schema.names)
+    def matching(self, wanted: DataFrame) -> DataFrame:
+        """The current rows that agree with a ``wanted`` row on its columns, which must determine the locator."""
+        return self.read(near=wanted).join(wanted, wanted.columns, "left_semi")
 
     def upsert(self, rows: DataFrame, batch: int, removed: DataFrame | None = None) -> None:
         """Insert or replace ``rows`` and delete the keys in ``removed``, all in one commit."""
@@ -104,3 +101,6 @@ class KeyedTable(BatchTable):
 
     def _tidy(self, pieces: DataFrame) -> DataFrame:
         return last_row_per_key(pieces, self.keys, [_BATCH])
+
+    def _current(self, tidied: DataFrame) -> DataFrame:
+        return tidied.where(~F.col(_REMOVED))

@@ -9,8 +9,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from wardlens.sources.scratch import scratch_scope
@@ -23,17 +22,11 @@ class Tracker(ABC):
     def take_in(self, rows: DataFrame, batch: int) -> None:
         """Apply one micro-batch. It may be repeated, so a table that others are derived from is written last."""
 
-    def follow(self, stream: DataFrame) -> DataStreamWriter:
+    def follow(self, stream: DataFrame, output_dir: str | None = None) -> DataStreamWriter:
         """A writer that hands each micro-batch of the stream to this tracker."""
 
         def write(rows: DataFrame, batch: int) -> None:
-            with scratch_scope(rows.sparkSession):
+            with scratch_scope(rows.sparkSession, output_dir):
                 self.take_in(rows, batch)
 
         return stream.writeStream.foreachBatch(write)
-
-
-def within_span(history: DataFrame, time: str, recent: DataFrame, since: Column, until: Column) -> DataFrame:
-    """The history in the time span of ``recent`` rows. Files follow arrival order, so most are skipped unread."""
-    earliest, latest = recent.agg(F.min(since)).scalar(), recent.agg(F.max(until)).scalar()
-    return history.where(F.col(time).between(earliest, latest))
