@@ -5,8 +5,10 @@ from collections import Counter
 from itertools import combinations, pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import frame, rows_of
+from wardlens.activity.workload import care_teams
 from wardlens.operators import graph, pairs
 from wardlens.operators.graph import connected_components
 from wardlens.operators.pairs import co_occurrences, repeated_partners
@@ -45,6 +47,28 @@ def test_a_catch_all_occasion_is_never_expanded(spark):
     assert rows_of(repeated_partners(memberships(spark, baskets), ["occasion"], "item")) == [(1, 2)]
 
 
+def test_teams_among_crowds_match_listing_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(pairs, "ITEMS_PER_TILE", 3)
+    crowds = [range(0, 9), range(3, 12), range(6, 30), range(25, 33), range(28, 33)]
+    baskets = [basket for basket in random_baskets(5) if len(basket) < 9] + crowds
+    links = [pair for pair, count in shared_occasions(baskets).items() if count > 1]
+    team = {item: {item} for basket in baskets for item in basket}
+    for a, b in links:
+        team.update(dict.fromkeys(team[a] | team[b], team[a] | team[b]))
+    expected = [(item, min(team[item]), len(team[item]), sum(item in link for link in links)) for item in sorted(team)]
+    episodes = memberships(spark, baskets).toDF("encounter_key", "consultant_code").withColumn("project_id", F.lit(1))
+    assert rows_of(care_teams(episodes)) == expected
+
+
+def test_two_catch_all_stays_make_one_team_without_listing_its_pairs(spark):
+    # Besides both catch-all stays, each consultant shares a stay with one colleague.
+    stays = F.array(F.lit(-1), F.lit(-2), F.floor(F.col("id") / 2))
+    episodes = spark.range(50_000).select(
+        F.lit(1).alias("project_id"), F.explode(stays).alias("encounter_key"), F.col("id").alias("consultant_code")
+    )
+    assert rows_of(care_teams(episodes).groupBy("team", "team_size", "partners").count()) == [(0, 50_000, 49_999, 50_000)]
+
+
 def test_components_match_merging_sets(spark):
     draw = random.Random(4)
     links = [(draw.randrange(120), draw.randrange(120)) for _ in range(80)] + [(7, 7), (200, 200)]

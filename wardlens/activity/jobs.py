@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.activity import beds, history, workload
+from wardlens.datasets.admissions import hospital_days, with_last_date
 from wardlens.datasets.medication import drug_orders
 from wardlens.plans.study import Study
 from wardlens.settings import DEFAULT_SETTINGS, StudySettings
@@ -99,7 +100,8 @@ def surgery_backlog(spark: SparkSession, data_dir: str, settings: StudySettings
     Postponed operations are mostly still needed, so the weekly gaps to the earlier pace are added up. A
     negative backlog means that a specialty has done more than before.
     """
-    return workload.surgery_backlog(*Study(spark, data_dir, settings).prepare("days", "operations"), settings)
+    stays, operations = Study(spark, data_dir, settings).prepare("stays", "operations")
+    return workload.surgery_backlog(hospital_days(with_last_date(stays)), operations, settings)
 
 
 def working_day_activity(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT_SETTINGS) -> DataFrame:

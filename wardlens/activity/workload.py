@@ -14,10 +14,11 @@ from wardlens.datasets.theatre import procedure_minutes, went_ahead
 from wardlens.functions.arithmetic import rate, sum_or_zero
 from wardlens.functions.dates import on_or_after, period_label, week_start
 from wardlens.operators.graph import connected_components
-from wardlens.operators.joins import join_null_safe, matched
-from wardlens.operators.pairs import PAIR, repeated_partners
+from wardlens.operators.joins import join_null_safe, locate_events, salted_join
+from wardlens.operators.pairs import partner_links
 from wardlens.operators.reshape import combinations, pivot_wide
 from wardlens.operators.series import calendar, repeat_per_level, with_working_day
+from wardlens.operators.skew import salt_hot_keys
 from wardlens.settings import INPATIENT_MODE, OTHER_LEVEL, OUTPATIENT_MODE, StudySettings
 from wardlens.sources.schemas import ORDER_MODE
 from wardlens.sources.scratch import materialize
@@ -64,13 +65,21 @@ def surgery_backlog(days: DataFrame, operations: DataFrame, settings: StudySetti
 
     ``usual`` is the specialty's mean over the earlier weeks, and ``backlog`` adds up each week's gap to
     that. Only weeks wholly inside the study window count, those without operations as 0.
+
+    Each operation counts once. Of the patient's stays on its date it goes to one whose hours hold its start,
+    then to the last admitted, then to the last entered. Without a stay its specialty is null.
     """
     first, last = settings.first_monday, settings.last_whole_day - timedelta(days=6)
+    began = F.col("start_datetime_theatre")
+    operation = [*PATIENT_DAY, "start_datetime_theatre", "count"]
+    counted = operations.where(week_start("date").between(first, last)).groupBy(*PATIENT_DAY, began).count()
+    fit = F.struct(began.between(F.col("start_datetime"), F.col("end_datetime")), "start_datetime", "adms_id")
     performed = materialize(
-        matched(days, operations.groupBy(*PATIENT_DAY).count(), PATIENT_DAY)
+        locate_events(salt_hot_keys(counted, PATIENT_DAY, against=days), days, PATIENT_DAY, F.lit(True))
+        .groupBy(*operation)
+        .agg(F.max_by("tfc_name", fit).alias("tfc_name"))
         .groupBy("tfc_name", week_start("date").alias("week_start"))
         .agg(F.sum("count").alias("operations"))
-        .where(F.col("week_start").between(first, last))
     )
     weeks = calendar(days.sparkSession, "week_start", first, last, step_days=7)
     grid = repeat_per_level(weeks, "week_start", performed.select("tfc_name").distinct())
@@ -132,11 +141,11 @@ def care_teams(episodes: DataFrame) -> DataFrame:
     """
     involvement = [*ENCOUNTER, "consultant_code"]
     involved = materialize(accepted(episodes, involvement).select(involvement).distinct())
-    links = materialize(repeated_partners(involved, ENCOUNTER, "consultant_code"))
-    partners = links.select(F.explode(F.array(*PAIR)).alias("node")).groupBy("node").agg(F.count("*").alias("partners"))
-    components = connected_components(links, *PAIR)
+    links = materialize(partner_links(involved, ENCOUNTER, "consultant_code"))
+    partners = links.groupBy(F.col("item").alias("node")).agg(F.sum("partners").alias("partners"))
+    components = connected_components(links, "item", "other")
     sizes = components.groupBy(F.col("component").alias("team")).agg((F.count("*") + 1).alias("team_size"))
-    members = (
+    members = materialize(
         involved.select(F.col("consultant_code").alias("node"))
         .distinct()
         .join(components, "node", "left")
@@ -144,7 +153,7 @@ def care_teams(episodes: DataFrame) -> DataFrame:
         .withColumn("team", F.coalesce("component", "node"))
     )
     return (
-        join_null_safe(members, sizes, ["team"])
+        salted_join(members, sizes, ["team"])
         .fillna({"team_size": 1, "partners": 0})
         .select(F.col("node").alias("consultant_code"), "team", "team_size", "partners")
     )

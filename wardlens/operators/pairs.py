@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.operators.joins import join_null_safe
+from wardlens.operators.joins import salted_join
 from wardlens.operators.ordered import last_row_per_key
 from wardlens.sources.scratch import materialize
 
@@ -19,9 +19,10 @@ PAIR = ["item_a", "item_b"]
 def co_occurrences(rows: DataFrame, occasion: Sequence[str], item: str, by: Sequence[str] = ()) -> DataFrame:
     """Count the ``occasions`` that each two items share, with ``item_a`` before ``item_b``.
 
-    ``by`` names columns of ``occasion`` to count apart. An occasion's items are cut into tiles, and it
-    is pairs of tiles that are shuffled: a crowded occasion spreads over many tasks, and a combination
-    that recurs, such as a daily regimen, is expanded once with a weight.
+    This is for items from a list of bounded length, such as drugs. ``by`` names columns of ``occasion`` to
+    count apart. An occasion's items are cut into tiles, and it is pairs of tiles that are shuffled: a crowded
+    occasion spreads over many tasks, and a combination that recurs, such as a daily regimen, is expanded once
+    with a weight.
     """
     tile_starts = F.sequence(F.lit(1), F.size("_items"), F.lit(ITEMS_PER_TILE))
     later_starts = F.sequence("_first", F.size("_items"), F.lit(ITEMS_PER_TILE))
@@ -52,17 +53,99 @@ def repeated_partners(memberships: DataFrame, occasion: Sequence[str], item: str
     item, so candidates can be drawn without each item's largest occasion and then checked against just
     that one. A catch-all occasion that holds a great many items therefore generates no pairs.
     """
-    sizes = memberships.groupBy(*occasion).agg(F.count("*").alias("_size")).where(F.col("_size") > 1)
-    ranked = F.struct("_size", *occasion).alias("_occasion")
-    shared = materialize(join_null_safe(memberships, sizes, occasion, "inner").select(item, ranked))
-    largest = materialize(last_row_per_key(shared, [item], ["_occasion"]))
-    candidates = co_occurrences(shared.join(largest, [item, "_occasion"], "left_anti"), ["_occasion"], item)
+    shared = _shared_occasions(memberships, occasion, item)
+    largest = materialize(last_row_per_key(shared, ["item"], ["occasion"]))
+    candidates = _pair_counts(shared.join(largest, ["item", "occasion"], "left_anti"))
 
     for own, other in (PAIR, PAIR[::-1]):
-        attends = shared.select(F.col(item).alias(other), "_occasion", F.lit(1).alias("_attends"))
+        attends = shared.select(F.col("item").alias(other), "occasion", F.lit(1).alias("attends"))
         candidates = (
-            candidates.join(largest.withColumnRenamed(item, own), own)
-            .join(attends, [other, "_occasion"], "left")
-            .select(*PAIR, (F.col("occasions") + F.zeroifnull("_attends")).alias("occasions"))
+            candidates.join(largest.withColumnRenamed("item", own), own)
+            .join(attends, [other, "occasion"], "left")
+            .select(*PAIR, (F.col("occasions") + F.zeroifnull("attends")).alias("occasions"))
         )
     return candidates.where(F.col("occasions") > 1).select(PAIR)
+
+
+def partner_links(memberships: DataFrame, occasion: Sequence[str], item: str) -> DataFrame:
+    """A condensed form of :func:`repeated_partners`, for when crowds share several occasions.
+
+    Each row of ``item``, ``other`` and ``partners`` stands for that many of the item's partners. The rows connect
+    the same items as all pairs would. Items with the same crowded occasions form a circle, and circles are paired
+    through their first items. Single items are paired only within small occasions.
+    """
+    shared = _shared_occasions(memberships, occasion, item)
+    is_crowded = F.col("occasion.size") > ITEMS_PER_TILE
+    crowds, pairs = shared.where(is_crowded), _pair_counts(shared.where(~is_crowded))
+    if crowds.isEmpty():
+        return _both_ways(pairs.where(F.col("occasions") > 1)).withColumn("partners", F.lit(1))
+
+    circles, circle_of = _circles(crowds)
+    circle_crowds = materialize(crowds.join(circles.select(F.col("circle").alias("item")), "item"))
+    between = _both_ways(repeated_partners(circle_crowds, ["occasion"], "item"))
+    within = circles.where(F.col("crowds") > 1).select(F.col("circle").alias("item"), F.col("circle").alias("other"))
+    reached = materialize(between.unionByName(within).join(circles, F.col("other") == F.col("circle")))
+    # A circle that reaches any other also reaches itself, and an item is not its own partner.
+    reach = reached.groupBy(F.col("item").alias("circle")).agg((F.sum("members") - 1).alias("partners"))
+    through_circles = salted_join(circle_of, reach, ["circle"], "inner").withColumnRenamed("circle", "other")
+
+    in_crowds = F.zeroifnull("shared_crowds")
+    pairs = _with_shared_crowds(pairs, circle_of, circle_crowds)
+    further = _both_ways(pairs.where((in_crowds < 2) & (F.col("occasions") + in_crowds > 1)))
+    return (
+        further.withColumn("partners", F.lit(1))
+        .unionByName(through_circles)
+        .unionByName(reached.select("item", "other", F.lit(0).alias("partners")))
+    )
+
+
+def _shared_occasions(memberships: DataFrame, occasion: Sequence[str], item: str) -> DataFrame:
+    """Rows of ``item`` and ``occasion`` where that has two or more. It is a struct that starts with its ``size``."""
+    sizes = memberships.groupBy(*occasion).agg(F.count("*").alias("_size")).where(F.col("_size") > 1)
+    ranked = F.struct(F.col("_size").alias("size"), F.struct(*occasion).alias("key")).alias("occasion")
+    return materialize(salted_join(memberships, sizes, occasion, "inner").select(F.col(item).alias("item"), ranked))
+
+
+def _pair_counts(shared: DataFrame) -> DataFrame:
+    """Count the occasions of each pair. Items get their tile by hash first, so no occasion is ever gathered whole."""
+    tiles = F.ceil(F.col("occasion.size") / ITEMS_PER_TILE)
+    tile = F.pmod(F.xxhash64("item"), tiles)
+    met = shared.withColumn("partner_tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
+    low, high = F.least(tile, "partner_tile"), F.greatest(tile, "partner_tile")
+    sides = (F.collect_list(F.when(tile == side, F.col("item"))) for side in (low, high))
+    return (
+        met.groupBy("occasion", low.alias("low"), high.alias("high"))
+        .agg(*(side.alias(name) for side, name in zip(sides, ("one", "other"))))
+        .withColumn("one", F.explode("one"))
+        .withColumn("other", F.explode("other"))
+        .where((F.col("low") < F.col("high")) | (F.col("one") < F.col("other")))
+        .groupBy(F.least("one", "other").alias("item_a"), F.greatest("one", "other").alias("item_b"))
+        .agg(F.count("*").alias("occasions"))
+    )
+
+
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    def link(item: str, other: str) -> Column:
+        return F.struct(F.col(item).alias("item"), F.col(other).alias("other"))
+
+    return pairs.select(F.inline(F.array(link(*PAIR), link(*PAIR[::-1]))))
+
+
+def _circles(crowds: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each ``circle`` with its ``members`` and ``crowds``, and each item's circle. Sets compare by 128-bit digests."""
+    digest = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), "occasion")) for seed in (1, 2)))
+    sets = materialize(crowds.groupBy("item").agg(F.count("*").alias("crowds"), digest.alias("digest")))
+    same = ["crowds", "digest"]
+    circles = materialize(sets.groupBy(*same).agg(F.min("item").alias("circle"), F.count("*").alias("members")))
+    return circles.drop("digest"), materialize(salted_join(sets, circles, same, "inner").select("item", "circle"))
+
+
+def _with_shared_crowds(pairs: DataFrame, circle_of: DataFrame, circle_crowds: DataFrame) -> DataFrame:
+    """Add how many crowded occasions each pair shares; null for none."""
+    ends = ["circle_a", "circle_b"]
+    for item, circle in zip(PAIR, ends):
+        pairs = pairs.join(circle_of.toDF(item, circle), item, "left")
+    pairs = materialize(pairs)
+    attended_a, attended_b = (circle_crowds.withColumnRenamed("item", circle) for circle in ends)
+    shared = pairs.select(ends).distinct().join(attended_a, "circle_a").join(attended_b, ["circle_b", "occasion"])
+    return salted_join(pairs, shared.groupBy(*ends).agg(F.count("*").alias("shared_crowds")), ends)
