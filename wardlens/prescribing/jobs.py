@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.plans.study import Study
-from wardlens.prescribing import treatment, usage
+from wardlens.prescribing import outpatients, surgery, treatment, usage
 from wardlens.settings import DEFAULT_SETTINGS, StudySettings
 from wardlens.sources.extracts import Extracts
 
@@ -82,3 +82,25 @@ def drug_pairs_same_day(spark: SparkSession, data_dir: str) -> DataFrame:
     ``lift`` compares that with chance.
     """
     return treatment.drug_pairs_same_day(Extracts(spark, data_dir).doses)
+
+
+def surgical_prophylaxis(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Was each operation covered by an antimicrobial, and did the cover stop in time?
+
+    ``timing`` is ``on_time`` for a dose in the hour before the start, ``early`` for one in the day before,
+    ``late`` for one during the operation, else ``none``. ``doses_after`` counts the three days after the end,
+    and ``prolonged`` says whether any of them came after the first.
+    """
+    extracts = Extracts(spark, data_dir)
+    return surgery.surgical_prophylaxis(extracts.theatre, extracts.doses, extracts.orders, settings)
+
+
+def outpatient_treatment_continuity(
+    spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Did outpatients keep getting their medicines when clinics closed?
+
+    Each week's ``patients`` on a drug class have ``started`` it, ``continued`` it from the week before or
+    ``resumed`` it after a gap. ``lapsed`` counts those whose orders ran out the week before.
+    """
+    return outpatients.treatment_continuity(Extracts(spark, data_dir).orders, settings)
