@@ -9,11 +9,15 @@ WITH measured AS (
     FROM ($case_mix_measures)
 ), with_kind AS (
     SELECT {'patient_class': patient_class, 'variable': variable} AS grp, later, value,
-           coalesce(text, rtrim(rtrim(printf('%.6f', value), '0'), '.')) AS level,
-           CASE WHEN variable IN ('male', 'at_least_one_drug_admin', 'theatre_procedure_ever') THEN 'dichotomous'
-                WHEN count(DISTINCT value) OVER (PARTITION BY patient_class, variable) < 10 THEN 'categorical'
+           count(DISTINCT value) OVER same = 2 AND min(value) OVER same = 0 AND max(value) OVER same = 1 AS zero_or_one,
+           CASE WHEN zero_or_one THEN (value = 1)::VARCHAR
+                ELSE coalesce(text, rtrim(rtrim(printf('%.6f', value), '0'), '.')) END AS level,
+           CASE WHEN zero_or_one OR variable IN ('male', 'at_least_one_drug_admin', 'theatre_procedure_ever')
+                THEN 'dichotomous'
+                WHEN count(DISTINCT value) OVER same < 10 THEN 'categorical'
                 ELSE 'continuous' END AS kind
     FROM measured
+    WINDOW same AS (PARTITION BY patient_class, variable)
 ),
 observations AS (SELECT * FROM with_kind WHERE kind = 'continuous'),
 level_observations AS (SELECT * FROM with_kind WHERE kind <> 'continuous'),

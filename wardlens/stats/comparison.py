@@ -10,7 +10,7 @@ from pyspark.sql.types import BooleanType, NumericType
 
 from wardlens.functions.columns import ColumnOrName, as_column, label_of
 from wardlens.functions.display import plain_number
-from wardlens.operators.joins import Lookup, join_null_safe
+from wardlens.operators.joins import join_null_safe
 from wardlens.sources.scratch import materialize
 from wardlens.stats.categorical import describe_levels, independence_test
 from wardlens.stats.continuous import compare_values
@@ -51,10 +51,11 @@ def compare_periods(
 ) -> DataFrame:
     """Compare the periods on columns of any type; one row per stratum, variable, level and period.
 
-    Booleans are ``dichotomous``. Text is ``categorical``, and so is a number with fewer than ten
-    distinct values in its stratum. Other numbers are ``continuous``; ``kinds`` can force either choice
-    for a number. Continuous variables get quartiles and a rank-sum test, the others counts, percentages
-    and a test of independence. Missing values are counted but take no part in the statistics.
+    Booleans are ``dichotomous``, and so is a number with exactly the values 0 and 1 in its stratum. Text is
+    ``categorical``, and so is a number with fewer than ten distinct values. Other numbers are ``continuous``;
+    ``kinds`` can force that or ``categorical`` for a number. Continuous variables get quartiles and a rank-sum
+    test, the others counts, percentages and a test of independence. Missing values are counted but take no
+    part in the statistics. Strata are lines of a printed table, so they must be few.
     """
     keys = [*strata, "variable"]
     observations = rows.where(as_column(is_later).isNotNull()).select(
@@ -65,14 +66,16 @@ def compare_periods(
     counts = materialize(count_by_period(observations, [*keys, "value", "level"], "_is_later"))
 
     fixed_kind = _per_variable({name: _fixed_kind(rows, name, kinds or {}) for name in variables})
-    inferred_kind = F.when(F.count("value") < MIN_CONTINUOUS_VALUES, CATEGORICAL).otherwise(CONTINUOUS)
-    kind = counts.groupBy(*keys).agg(F.coalesce(fixed_kind, inferred_kind).alias("kind"))
-    counts = Lookup(kind, keys).join_to(counts)
+    is_zero_or_one = (F.count("value") == 2) & (F.min("value") == 0) & (F.max("value") == 1)
+    inferred_kind = F.when(is_zero_or_one, DICHOTOMOUS).when(F.count("value") < MIN_CONTINUOUS_VALUES, CATEGORICAL)
+    kind = F.broadcast(counts.groupBy(*keys).agg(F.coalesce(fixed_kind, inferred_kind, F.lit(CONTINUOUS)).alias("kind")))
 
     is_continuous = F.col("kind") == CONTINUOUS
-    continuous = _continuous_rows(compare_values(counts.where(is_continuous), keys), labels)
-    level = F.coalesce("level", plain_number("value")).alias("level")
-    levels = regroup(counts.where(~is_continuous), [*keys, "kind", level])
+    numbers = compare_values(counts.where(F.col("level").isNull()), keys)
+    continuous = _continuous_rows(join_null_safe(numbers, kind, keys).where(is_continuous), labels)
+    as_level = F.when(F.col("kind") == DICHOTOMOUS, (F.col("value") == 1).cast("string")).otherwise(plain_number("value"))
+    level = F.coalesce("level", as_level).alias("level")
+    levels = materialize(regroup(join_null_safe(counts, kind, keys).where(~is_continuous), [*keys, "kind", level]))
     described = describe_levels(levels, [*keys, "kind"], F.col("kind") == DICHOTOMOUS)
     tested = join_null_safe(described, independence_test(levels, keys, yates=yates), keys)
     return (

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.probability import exact_rank_sum_tail, two_sided_normal_tail
 from wardlens.operators.ordered import OrderedGroups, group_sum, running_sum
-from wardlens.sources.scratch import materialize
 from wardlens.stats.counts import PERIODS
 
 QUARTILES = {"p25": 0.25, "median": 0.5, "p75": 0.75}
@@ -26,12 +25,13 @@ def compare_values(counts: DataFrame, keys: Sequence[str], *, bounded: bool = Fa
     ``n_missing`` and linearly interpolated quartiles), the ``statistic`` U of the earlier sample, the
     ``method`` and the two-sided ``p_value``. The last three are null for an empty period or a constant.
 
-    No task holds a whole group unless ``bounded`` promises that groups are small.
+    No task holds a whole group unless ``bounded`` promises that groups are small. Without that promise,
+    ``counts`` are read more than once and should be a stored table.
     """
     if bounded:
         ascending = OrderedGroups.bounded(counts, keys, ["value"])
     else:
-        ascending = OrderedGroups.split(materialize(counts), keys, ["value"])
+        ascending = OrderedGroups.split(counts, keys, ["value"])
     cumulative = {f"through_{period}": running_sum(_known(period)) for period in PERIODS}
     sizes = {f"size_{period}": group_sum(_known(period)) for period in PERIODS}
     ranked = ascending.scan(**cumulative, **sizes).rows

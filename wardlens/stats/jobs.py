@@ -10,6 +10,7 @@ from wardlens.operators.skew import spread_out
 from wardlens.settings import DEFAULT_SETTINGS, StudySettings
 from wardlens.sources.extracts import Extracts
 from wardlens.sources.schemas import ORDER_MODE
+from wardlens.sources.scratch import materialize
 from wardlens.sources.validation import accepted
 from wardlens.stats.categorical import chi_square, describe_levels, fisher_exact
 from wardlens.stats.continuous import QUARTILES, compare_values
@@ -40,7 +41,7 @@ def summary_continuous(spark: SparkSession, data_dir: str, settings: StudySettin
     )
     keys = ["stratum", "variable"]
     values = measures.unpivot(["stratum", "start_datetime"], None, "variable", "value")
-    summary = compare_values(count_by_period(values, [*keys, "value"], _starts_later(settings)), keys)
+    summary = compare_values(materialize(count_by_period(values, [*keys, "value"], _starts_later(settings))), keys)
     observed = one_row_per_period(summary, settings.period_labels).where(F.col("n_total") > 0)
     return observed.select(*keys, "period", "n", "n_missing", *QUARTILES)
 
@@ -76,7 +77,7 @@ def rank_sum_test(spark: SparkSession, data_dir: str, settings: StudySettings =
     orders = accepted(Extracts(spark, data_dir).orders, ["drug_code", "start_datetime", "end_datetime"])
     duration = elapsed("start_datetime", "end_datetime", "second").alias("value")
     counts = count_by_period(orders, ["drug_code", duration], _starts_later(settings))
-    return compare_values(counts, ["drug_code"]).select(
+    return compare_values(materialize(counts), ["drug_code"]).select(
         "drug_code", F.col("before.n").alias("n1"), F.col("after.n").alias("n2"), "statistic", "method", "p_value"
     )
 
