@@ -21,23 +21,42 @@ from wardlens.datasets import linkage
 from wardlens.plans.build import DATASETS, STAGES, input_stamp
 from wardlens.sources import schemas
 from wardlens.sources.extracts import Extracts
+from wardlens.sources.scratch import shared_folder
 from wardlens.sources.store import quarantine_of
 from wardlens.sources.validation import REASON, SchemaError
 
 
 @pytest.fixture(scope="module")
-def built(spark, awkward_dir, tmp_path_factory) -> TableStore:
+def scratch_before(spark) -> list[str]:
+    return shared_folder(spark).names()
+
+
+@pytest.fixture(scope="module")
+def built(spark, awkward_dir, tmp_path_factory, scratch_before) -> TableStore:
     """A build that was stopped halfway, resumed, and then run once more."""
     output = str(tmp_path_factory.mktemp("study"))
-    with interrupted_before_commit("admission_facts"):
-        build_study_datasets(spark, awkward_dir, output)
     store = TableStore(spark, output)
-    assert all(store.commit(dataset) for dataset in STAGES[0]) and not store.commit("admission_facts")
-    for _ in range(2):
-        build_study_datasets(spark, awkward_dir, output)
+    with spark_settings(spark, {"spark.sql.pivotMaxValues": "1"}):
+        with interrupted_before_commit("admission_facts"):
+            build_study_datasets(spark, awkward_dir, output)
+        assert all(store.commit(dataset) for dataset in STAGES[0]) and not store.commit("admission_facts")
+        for _ in range(2):
+            build_study_datasets(spark, awkward_dir, output)
     return store
 
 
+def test_a_build_leaves_no_scratch_table(spark, scratch_before, built):
+    assert shared_folder(spark).names() == scratch_before
+
+
+@pytest.mark.parametrize("dataset", ["admission_day_orders", "admission_administrations"])
+def test_linked_tables_are_saved_by_month_and_describe_their_stays(built, dataset):
+    description = ["adms_id", *linkage.STAY_DESCRIPTION]
+    saved = built.read(dataset)
+    assert set(rows_of(saved, *description)) <= set(rows_of(built.read("clean_admissions"), *description))
+    assert set(linkage.ORDER_DESCRIPTION) <= set(saved.columns) and all("/month=" in file for file in saved.inputFiles())
+
+
 @pytest.mark.parametrize("dataset", DATASETS)
 def test_each_dataset_is_built_once_and_right(built, awkward_dir, dataset):
     expected = by_definition(dataset, awkward_dir)
@@ -94,6 +113,7 @@ def test_nothing_is_written_if_an_input_has_the_wrong_shape(spark, tmp_path):
 def test_the_report_reads_a_finished_build_and_a_rerun_replaces_it(spark, built, awkward_dir, monkeypatch):
     with monkeypatch.context() as patched:
         patched.delattr(linkage, "doses_in_stay")
+        patched.delattr(linkage, "doses_and_empty_days")
         report = study_report(spark, awkward_dir, built.root.path)
     assert_same_table(report.toArrow(), by_definition("study_report", awkward_dir))
     assert len({Path(file).parent for file in report.inputFiles()}) == 4 * 2

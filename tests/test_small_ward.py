@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests import small_ward
 from tests.support import day, rows_of, write_extracts
 from wardlens import DrugRules, Study, StudySettings
+from wardlens.quality import jobs as quality
 from wardlens.reports import rolling, weekly
 
 SETTINGS = StudySettings(min_level_rows=1)
@@ -91,6 +92,22 @@ def test_series_gaps_can_be_filled(study):
     assert admissions == [(20, 1, None), (21, 0, 2 / 3), (22, 1, None)]
 
 
+def test_audits_account_for_every_admission_and_event(spark, ward_dir):
+    fates = rows_of(quality.cohort_attrition(spark, ward_dir).where("admissions > 0"), "fate", "admissions", "patients")
+    assert fates == [("duplicate", 2, 1), ("in_cohort", 3, 3), ("over_25", 1, 1), ("rejected", 1, 0), ("short_repeat", 1, 1)]
+
+    events = quality.event_linkage_audit(spark, ward_dir).where("n_events > 0")
+    # One order precedes the admission on its date, and one dose follows the discharge.
+    assert rows_of(events, "outcome", "n_events") == [("date_only", 1)] * 2 + [("one_stay", n) for n in (3, 4, 5)]
+
+    doses = rows_of(quality.dose_count_reconciliation(spark, ward_dir), "adms_id", "reported", "recorded", "status")
+    assert doses == [(1, 3, 3, "equal"), (3, 2, 0, "more_reported"), (6, 0, 0, "equal")]
+
+
+def test_only_an_operation_that_went_ahead_and_took_time_counts(study):
+    assert rows_of(study.daily_operations) == [(day("2020-03-21"), "Inpatient", 1)]
+
+
 def test_other_settings_give_another_study(spark, ward_dir):
     settings = StudySettings(
         cutoff=day("2020-03-22"),

@@ -25,7 +25,7 @@ SAME_STAY = ["project_id", "start_date", "original_end_date", "tfc_name"]
 # What is needed to place a stay in time and to link events to it.
 CORE_COLUMNS = (
     "adms_id project_id encounter_key start_datetime end_datetime start_date original_end_date "
-    "hosp_days_adms patient_class tfc_name"
+    "hosp_days_adms patient_class tfc_name directorate"
 ).split()
 
 STAY_COLUMNS = (

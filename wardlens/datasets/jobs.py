@@ -11,18 +11,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.datasets import admissions, rates
+from wardlens.datasets.linkage import ORDER_DESCRIPTION, STAY_DESCRIPTION
 from wardlens.plans.build import publish
 from wardlens.plans.study import Study
 from wardlens.settings import DEFAULT_SETTINGS, StudySettings
 from wardlens.sources.extracts import Extracts
 from wardlens.sources.schemas import THERAPEUTIC_CLASS
+from wardlens.sources.scratch import scratch_scope
 from wardlens.sources.store import TableStore
 
 
 def _build(
     dataset: str, spark: SparkSession, data_dir: str, output_dir: str | None, settings: StudySettings
 ) -> DataFrame:
-    return publish(Study(spark, data_dir, settings), TableStore(spark, output_dir), dataset)
+    with scratch_scope(spark, output_dir):
+        return publish(Study(spark, data_dir, settings), TableStore(spark, output_dir), dataset)
 
 
 def clean_orders(
@@ -110,9 +113,22 @@ def admission_day_orders(
     """What was prescribed on each day of each stay.
 
     There is a row per day and order, or one without an order for a day that had none. Each row repeats the
-    stay's surgery total and the patient's sex and age; patients over the age limit are left out.
+    stay's surgery total and the patient's sex and age; patients over the age limit are left out. The saved
+    table also describes the stay and the drug in full.
     """
-    return _build("admission_day_orders", spark, data_dir, output_dir, settings)
+    saved = _build("admission_day_orders", spark, data_dir, output_dir, settings)
+    return saved.drop(*STAY_DESCRIPTION, *ORDER_DESCRIPTION)
+
+
+def cohort_day_orders(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: StudySettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """The study cohort day by day, for questions that its per-stay totals cannot answer.
+
+    These are the rows of ``admission_day_orders`` for the stays of ``study_cohort``, also after the study
+    window, with the stay's directorate, route and problem and the order's drug name and finer classes.
+    """
+    return _build("cohort_day_orders", spark, data_dir, output_dir, settings)
 
 
 def admission_facts(
@@ -132,9 +148,10 @@ def admission_administrations(
     """What was given during each stay.
 
     A dose belongs to a stay only between its admission and discharge times. A day on which the patient had
-    no dose at all is kept as a row with empty drug columns. There is no age limit.
+    no dose at all is kept as a row with empty drug columns. There is no age limit. The saved table also
+    describes the stay in full.
     """
-    return _build("admission_administrations", spark, data_dir, output_dir, settings)
+    return _build("admission_administrations", spark, data_dir, output_dir, settings).drop(*STAY_DESCRIPTION)
 
 
 def daily_administration_rate(
@@ -187,8 +204,9 @@ def pivot_class_indicators(
 
     The matrix's columns depend on the data, so the result describes each row in a fixed shape.
     """
-    matrix = rates.class_indicator_matrix(Study(spark, data_dir, settings).dose_rows, settings)
-    saved = TableStore(spark, output_dir).save("class_indicators", matrix)
+    with scratch_scope(spark, output_dir):
+        matrix = rates.class_indicator_matrix(Study(spark, data_dir, settings).single_dose_rows, settings)
+        saved = TableStore(spark, output_dir).save("class_indicators", matrix)
     names = [name for name in saved.columns if name.startswith(f"{rates.CLASS_PREFIXES[THERAPEUTIC_CLASS]}_")]
     return saved.select(
         "adms_id",

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from wardlens.datasets.admissions import admission_details, hospital_days
 from wardlens.functions.arithmetic import rate, sum_if_complete
-from wardlens.functions.dates import age_in_years, elapsed, on_or_after
+from wardlens.functions.dates import age_in_years, elapsed, midnight, on_or_after
 from wardlens.operators.categories import common_levels, keep_levels
 from wardlens.operators.joins import matched, matched_or_alone, never_broadcast
-from wardlens.operators.skew import salt_hot_keys
+from wardlens.operators.skew import HotKeys, salt, salt_hot_keys
 from wardlens.settings import StudySettings
-from wardlens.sources.schemas import DRUG_CLASSES, THERAPEUTIC_CLASS
+from wardlens.sources.schemas import DRUG_CLASSES, PHARMACEUTICAL_CLASS, PHARMACEUTICAL_SUBCLASS
 from wardlens.sources.scratch import materialize
 
 PATIENT_DAY = ["project_id", "date"]
@@ -31,6 +31,12 @@ DAY_COLUMNS = ["adms_id", "date", "project_id", "patient_class", "tfc_name", *ST
 SURGERY_COLUMNS = ["theatre_performed_per_adms", "theatre_procedure_ever"]
 PATIENT_COLUMNS = ["sex", "age_years"]
 
+# What the saved linked tables say about each stay and order, besides the columns that analyses start from.
+STAY_DESCRIPTION = (
+    "directorate admission_type admission_source principal_problem hosp_days_adms original_end_date"
+).split()
+ORDER_DESCRIPTION = ["drug_name", PHARMACEUTICAL_CLASS, PHARMACEUTICAL_SUBCLASS]
+
 FACT_COLUMNS = (
     "adms_id project_id patient_class tfc_name start_datetime_adms end_datetime_adms original_end_date "
     "hosp_days_adms sex age_years principal_problem admission_type admission_source admission_type_orig "
@@ -39,9 +45,9 @@ FACT_COLUMNS = (
 ).split()
 
 
-def salted(events: DataFrame) -> DataFrame:
-    """Events ready to be joined row by row, however many of them one patient has on one date."""
-    return salt_hot_keys(events, PATIENT_DAY)
+def salted(events: DataFrame, days: DataFrame | None = None) -> DataFrame:
+    """Events ready to be joined row by row, however many of them, or of ``days``, one patient has on one date."""
+    return salt_hot_keys(events, PATIENT_DAY, against=days)
 
 
 def with_demographics(stays: DataFrame, demographics: DataFrame) -> DataFrame:
@@ -119,17 +125,21 @@ def admission_theatre(days: DataFrame, operations: DataFrame) -> DataFrame:
     """Each operation with every stay of its patient that is in progress on its date, at any hour."""
     stay_days = days.select("adms_id", *PATIENT_DAY, "patient_class", "tfc_name")
     details = [name for name in operations.columns if name not in PATIENT_DAY]
-    return matched(stay_days, salted(operations), PATIENT_DAY).select(*stay_days.columns, *details)
+    return matched(stay_days, salted(operations, days), PATIENT_DAY).select(*stay_days.columns, *details)
+
 
+def _described(stays: DataFrame, admissions: DataFrame) -> DataFrame:
+    return stays.join(admission_details(admissions), "adms_id")
 
-def admission_day_orders(stays: DataFrame, orders: DataFrame) -> DataFrame:
+
+def admission_day_orders(stays: DataFrame, orders: DataFrame, admissions: DataFrame) -> DataFrame:
     """One row per hospital day and order written on it; a day without orders appears once, with nulls."""
-    about_the_stay = ["adm_no_drugs", *SURGERY_COLUMNS, *PATIENT_COLUMNS]
-    about_the_order = ["start_datetime_meds", "drug_code", THERAPEUTIC_CLASS, "admins_this_period"]
-    days = hospital_days(stays.withColumn("adm_no_drugs", F.col("total_drugs_ordered") == 0))
+    about_the_stay = ["adm_no_drugs", *SURGERY_COLUMNS, *PATIENT_COLUMNS, *STAY_DESCRIPTION]
+    about_the_order = ["start_datetime_meds", "drug_code", "drug_name", *DRUG_CLASSES, "admins_this_period"]
+    days = hospital_days(_described(stays, admissions).withColumn("adm_no_drugs", F.col("total_drugs_ordered") == 0))
     orders = orders.withColumnsRenamed({"start_date": "date", "start_datetime": "start_datetime_meds"})
-    linked = matched_or_alone(days, salted(orders.select(*PATIENT_DAY, *about_the_order)), PATIENT_DAY)
-    return linked.select(*DAY_COLUMNS, *about_the_order, *about_the_stay)
+    orders = salted(orders.select(*PATIENT_DAY, *about_the_order), hospital_days(stays))
+    return matched_or_alone(days, orders, PATIENT_DAY).select(*DAY_COLUMNS, *about_the_order, *about_the_stay)
 
 
 def _within_stay(moment: Column) -> Column:
@@ -150,30 +160,69 @@ def doses_and_empty_days(days: DataFrame, doses: DataFrame) -> DataFrame:
     return matched_or_alone(days, doses, PATIENT_DAY).where(given.isNull() | _within_stay(given))
 
 
-def _flagged_empty_days(days: DataFrame, doses: DataFrame, last_discharge: Column) -> DataFrame:
-    """The days without any dose, with ``adm_no_drugs`` if no other day of the stay has one within it.
+def _hours_of_the_day(days: DataFrame) -> DataFrame:
+    """Cut each stay's times to the date, which makes all stays that last the whole of it alike."""
+    start, end = map(F.col, STAY_SPAN)
+    dawn, next_dawn = midnight("date"), midnight(F.date_add("date", 1))
+    cut = F.when(start < dawn, dawn).otherwise(start), F.when(end > next_dawn, next_dawn).otherwise(end)
+    return days.withColumns(dict(zip(STAY_SPAN, cut)))
+
+
+def alike_days(days: DataFrame) -> DataFrame:
+    """One row for all ``stays`` of a patient and class that cover the same hours of a date; ``adms_id`` names one.
+
+    Doses that are only to be counted meet these rows instead of the days, so overlapping stays do not
+    multiply them.
+    """
+    alike = _hours_of_the_day(days).groupBy(*PATIENT_DAY, "patient_class", *STAY_SPAN)
+    return alike.agg(F.min("adms_id").alias("adms_id"), F.count("*").alias("stays"))
+
+
+def with_counts(dose_rows: DataFrame) -> DataFrame:
+    """Add what each linked row counts for: ``meds_given``, and ``doses`` unless it is a placeholder."""
+    stays = F.col("stays")
+    return dose_rows.withColumns({"meds_given": stays, "doses": F.when(F.col(DOSE_TIME).isNull(), 0).otherwise(stays)})
+
+
+def doses_per_stay_day(days: DataFrame, doses: DataFrame) -> DataFrame:
+    """The days that have any ``doses`` within their stay, with that number. It is counted once for alike days."""
+    days, hours = _hours_of_the_day(days), [*PATIENT_DAY, *STAY_SPAN]
+    counts = doses_in_stay(days.select(hours).distinct(), doses).groupBy(hours).agg(F.count("*").alias("doses"))
+    return never_broadcast(days).join(counts, hours).drop(*STAY_SPAN)
+
+
+def _dosed_days(days: DataFrame, doses: DataFrame, last_discharge: Column) -> DataFrame:
+    """Each day with its patient's number of ``doses`` on that date, if any, and whether it ``holds_dose``.
 
     A stay of several days is open-ended on at least one side of each of them, once doses after the last
     discharge on record are ignored. So it holds some dose of a day exactly if it holds the first or last.
     """
     in_reach = F.when(F.col(DOSE_TIME) <= last_discharge, F.col(DOSE_TIME))
-    daily = doses.groupBy(*PATIENT_DAY).agg(F.array(F.min(in_reach), F.max(in_reach)).alias("extremes"))
-    first, last = (_within_stay(F.col("extremes")[index]) for index in (0, 1))
-    return (
-        never_broadcast(days)
-        .join(daily, PATIENT_DAY, "left")
-        .withColumn("adm_no_drugs", F.count_if(first | last).over(Window.partitionBy("adms_id")) == 0)
-        .where(F.col("extremes").isNull())
+    daily = doses.groupBy(*PATIENT_DAY).agg(
+        F.count("*").alias("doses"), F.min(in_reach).alias("first"), F.max(in_reach).alias("last")
     )
+    holds_dose = (_within_stay(F.col("first")) | _within_stay(F.col("last"))).alias("holds_dose")
+    return never_broadcast(days).join(daily, PATIENT_DAY, "left").select(*days.columns, "doses", holds_dose)
+
 
+def admission_administrations(
+    stays: DataFrame, doses: DataFrame, demographics: DataFrame, admissions: DataFrame
+) -> DataFrame:
+    """:func:`doses_and_empty_days` with sex and age, and ``adm_no_drugs`` on stays without any dose.
+
+    A first pass over the doses tells which days have none and which make too many rows for one task. The
+    second is the join.
+    """
+    about_the_stay = [*PATIENT_COLUMNS, *STAY_DESCRIPTION]
+    days = hospital_days(_described(with_demographics(stays, demographics), admissions))
+    last_discharge = stays.agg(F.max("end_datetime_adms")).scalar()
+    days = materialize(_dosed_days(days.select(*DAY_COLUMNS, *about_the_stay), doses, last_discharge))
 
-def admission_administrations(stays: DataFrame, doses: DataFrame, demographics: DataFrame) -> DataFrame:
-    """:func:`doses_and_empty_days` with sex and age, and ``adm_no_drugs`` on stays without any dose."""
-    days = hospital_days(with_demographics(stays, demographics))
-    empty_days = _flagged_empty_days(days, doses, stays.agg(F.max("end_datetime_adms")).scalar())
+    dosed = days.where(F.col("doses").isNotNull())
+    no_drugs = F.count_if("holds_dose").over(Window.partitionBy("adms_id")) == 0
     return (
-        doses_in_stay(days, doses)
+        doses_in_stay(dosed, salt(doses, HotKeys.find(dosed, PATIENT_DAY, weight=F.col("doses"))))
         .withColumn("adm_no_drugs", F.lit(False))
-        .unionByName(empty_days, allowMissingColumns=True)
-        .select(*DAY_COLUMNS, DOSE_TIME, "drug_code", "drug_name", *DRUG_CLASSES, "adm_no_drugs", *PATIENT_COLUMNS)
+        .unionByName(days.withColumn("adm_no_drugs", no_drugs).where(F.col("doses").isNull()), allowMissingColumns=True)
+        .select(*DAY_COLUMNS, DOSE_TIME, "drug_code", "drug_name", *DRUG_CLASSES, "adm_no_drugs", *about_the_stay)
     )

@@ -1,11 +1,15 @@
-"""Daily occupancy, and medication use per patient-day."""
+"""Daily occupancy, and medication use per patient-day.
+
+Dose rows here carry weights: each stands for ``stays`` alike stays, ``meds_given`` rows of the linked table
+and ``doses`` real doses. They can therefore be summed further in any number of steps.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlens.datasets.linkage import DOSE_TIME, PATIENT_DAY, STAY_DAY
+from wardlens.datasets.linkage import PATIENT_DAY, STAY_DAY
 from wardlens.functions.arithmetic import rate
 from wardlens.functions.dates import on_or_after
 from wardlens.operators.categories import lump_rare
@@ -43,29 +47,25 @@ def daily_operations(days: DataFrame, operations: DataFrame) -> DataFrame:
     return per_stay.groupBy(*CLASS_DAY).agg(F.sum("count").alias("theatre_encounter"))
 
 
-def daily_administration_rate(dose_rows: DataFrame, patient_days: DataFrame) -> DataFrame:
-    """Dose rows per patient-day; null on an occupied date that has no row at all."""
-    given = dose_rows.groupBy(*CLASS_DAY).agg(F.count("*").alias("meds_given"))
-    return join_null_safe(patient_days, given, CLASS_DAY).select(
-        *CLASS_DAY, "meds_given", "patient_days", rate("meds_given", "patient_days").alias("meds_given_per_pd")
-    )
-
+def dose_totals(dose_rows: DataFrame, *keys: str) -> DataFrame:
+    """The sums of ``meds_given`` and ``doses`` per key."""
+    return dose_rows.groupBy(*keys).agg(F.sum("meds_given").alias("meds_given"), F.sum("doses").alias("doses"))
 
-def daily_doses(stay_doses: DataFrame) -> DataFrame:
-    """The ``doses`` given within stays, per date and patient class."""
-    return stay_doses.groupBy(*CLASS_DAY).agg(F.count("*").alias("doses"))
 
+def exposures(dose_rows: DataFrame, *levels: str) -> DataFrame:
+    """Dose rows summed per stay, date and these levels of the drug classification, and written out."""
+    return materialize(dose_totals(dose_rows, *STAY_DAY, "patient_class", "stays", *levels))
 
-def count_by_therapeutic_class(dose_rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Per key and ``drug_class``, all rows as ``meds_given`` and those that are not placeholders as ``doses``.
 
-    The counts are written out, so that one pass over the doses gives both the class sizes and the result.
-    """
-    classes = dose_rows.groupBy(*keys, F.col(THERAPEUTIC_CLASS).alias("drug_class"))
-    return materialize(classes.agg(F.count("*").alias("meds_given"), F.count(DOSE_TIME).alias("doses")))
+def daily_administration_rate(dose_rows: DataFrame, patient_days: DataFrame) -> DataFrame:
+    """Dose rows per patient-day; null on an occupied date that has no row at all."""
+    return join_null_safe(patient_days, dose_totals(dose_rows, *CLASS_DAY), CLASS_DAY).select(
+        *CLASS_DAY, "meds_given", "patient_days", rate("meds_given", "patient_days").alias("meds_given_per_pd")
+    )
 
 
 def _pool_rare_classes(counts: DataFrame, settings: StudySettings) -> DataFrame:
+    counts = counts.withColumnRenamed(THERAPEUTIC_CLASS, "drug_class")
     return lump_rare(counts, "drug_class", settings.min_level_rows, weight="meds_given", keep_missing=False)
 
 
@@ -100,24 +100,23 @@ def therapeutic_class_rate(daily_counts: DataFrame, patient_days: DataFrame, set
     return _class_rates(pooled, patient_days, DOSES_PER, settings)
 
 
-def therapeutic_class_dot(dose_rows: DataFrame, patient_days: DataFrame, settings: StudySettings) -> DataFrame:
-    """Daily days of therapy of each therapeutic class per 1000 patient-days.
+def _days_of_therapy(dose_rows: DataFrame, patient_days: DataFrame, settings: StudySettings) -> DataFrame:
+    exposed = dose_rows.select(*STAY_DAY, "patient_class", "stays", "drug_class").distinct()
+    counts = materialize(exposed.groupBy(*CLASS_DAY, "drug_class").agg(F.sum("stays").alias("days_of_therapy")))
+    return _class_rates(counts, patient_days, THERAPY_DAYS_PER, settings)
+
+
+def therapeutic_class_dot(class_exposures: DataFrame, patient_days: DataFrame, settings: StudySettings) -> DataFrame:
+    """Daily days of therapy of each therapeutic class per 1000 patient-days, from :func:`exposures`.
 
     A day of therapy is one stay receiving the class on one date, however many doses that took.
     """
-    exposures = _pool_rare_classes(count_by_therapeutic_class(dose_rows, [*STAY_DAY, "patient_class"]), settings)
-    # Only the pooled class can have several rows for one stay and date, so only it is made distinct.
-    is_pooled = F.col("drug_class") == OTHER_LEVEL
-    stays_exposed = F.count_if(~is_pooled) + F.count_distinct(F.when(is_pooled, F.col("adms_id")))
-    counts = materialize(exposures.groupBy(*CLASS_DAY, "drug_class").agg(stays_exposed.alias("days_of_therapy")))
-    return _class_rates(counts, patient_days, THERAPY_DAYS_PER, settings)
+    return _days_of_therapy(_pool_rare_classes(class_exposures, settings), patient_days, settings)
 
 
 def pharmaceutical_class_dot(dose_rows: DataFrame, patient_days: DataFrame, settings: StudySettings) -> DataFrame:
     """Daily days of therapy per 1000 patient-days for every pharmaceutical class; null is a class."""
-    exposures = dose_rows.select(*STAY_DAY, "patient_class", F.col(PHARMACEUTICAL_CLASS).alias("drug_class")).distinct()
-    counts = materialize(exposures.groupBy(*CLASS_DAY, "drug_class").agg(F.count("*").alias("days_of_therapy")))
-    return _class_rates(counts, patient_days, THERAPY_DAYS_PER, settings)
+    return _days_of_therapy(dose_rows.withColumnRenamed(PHARMACEUTICAL_CLASS, "drug_class"), patient_days, settings)
 
 
 def wide_rates(rates: DataFrame, level: str) -> DataFrame:
@@ -127,6 +126,6 @@ def wide_rates(rates: DataFrame, level: str) -> DataFrame:
 
 
 def class_indicator_matrix(dose_rows: DataFrame, settings: StudySettings) -> DataFrame:
-    """One row per hospital day, with a 0/1 column for each therapeutic class."""
-    exposures = _pool_rare_classes(count_by_therapeutic_class(dose_rows, STAY_DAY), settings)
-    return pivot_indicators(exposures, ["adms_id", "date"], "drug_class", CLASS_PREFIXES[THERAPEUTIC_CLASS])
+    """One row per hospital day, with a 0/1 column for each therapeutic class. Each dose row must be of one stay."""
+    pooled = _pool_rare_classes(exposures(dose_rows, THERAPEUTIC_CLASS), settings)
+    return pivot_indicators(pooled, ["adms_id", "date"], "drug_class", CLASS_PREFIXES[THERAPEUTIC_CLASS])

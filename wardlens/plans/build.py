@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.datasets.rates import wide_rates
+from wardlens.functions.dates import month_start
 from wardlens.plans.study import Study
 from wardlens.session import run_together
 from wardlens.settings import DEFAULT_SETTINGS, INPATIENT_MODE, OUTPATIENT_MODE, StudySettings
 from wardlens.sources import schemas
+from wardlens.sources.scratch import scratch_scope
 from wardlens.sources.store import TableStore, quarantine_of
 from wardlens.sources.validation import rejected
 from wardlens.stats.profiling import profile_tables
@@ -23,6 +25,13 @@ Plan = Callable[[Study], DataFrame]
 
 INPUTS = (*schemas.STUDY_EXTRACTS, schemas.HOLIDAYS)
 
+DAILY_RATES = (
+    "therapeutic_class_dot",
+    "pharmaceutical_class_dot",
+    "therapeutic_class_rate",
+    "daily_administration_rate",
+)
+
 # The datasets of one stage depend only on those of earlier stages.
 STAGES = (
     ("clean_administrations", "clean_orders", "clean_admissions", "clean_theatre", "eligible_orders"),
@@ -34,10 +43,19 @@ STAGES = (
         "patient_day_spine",
         "occupancy_by_specialty",
     ),
-    ("therapeutic_class_dot", "pharmaceutical_class_dot", "therapeutic_class_rate", "daily_administration_rate"),
+    DAILY_RATES,
 )
 DATASETS = tuple(dataset for stage in STAGES for dataset in stage)
 
+# The tables with a row per dose or order are saved in a folder per month of these dates.
+MONTH = "month"
+PARTITION_DATES = {
+    "clean_administrations": "start_date",
+    "admission_administrations": "date",
+    "admission_day_orders": "date",
+    "cohort_day_orders": "date",
+}
+
 
 def _quarantined(*extracts: str) -> dict[str, Plan]:
     def rejected_rows(extract: str, study: Study) -> DataFrame:
@@ -88,12 +106,19 @@ def input_stamp(study: Study) -> str:
 def publish(study: Study, store: TableStore, dataset: str, stamp: str = "") -> DataFrame:
     """Save a dataset and the tables that go with it, except those that carry ``stamp``; return it as saved."""
 
+    def save_table(table: str, rows: DataFrame) -> None:
+        if table in PARTITION_DATES:
+            by_month = rows.withColumn(MONTH, month_start(PARTITION_DATES[table]))
+            store.save(table, by_month, partition_by=[MONTH], stamp=stamp)
+        else:
+            store.save(table, rows, stamp=stamp)
+
     def save(plans: dict[str, Plan]) -> None:
         due = [table for table in plans if not stamp or store.stamp(table) != stamp]
-        run_together(store.spark, lambda table: store.save(table, plans[table](study), stamp=stamp), due)
+        run_together(store.spark, lambda table: save_table(table, plans[table](study)), due)
 
     save({dataset: attrgetter(dataset), **INPUT_REPORTS.get(dataset, {})})
-    rows = store.read(dataset)
+    rows = store.read(dataset).drop(MONTH)
     study.use_saved(dataset, rows)
     save(COMPANIONS.get(dataset, {}))
     return rows
@@ -112,9 +137,12 @@ def build_study_datasets(
     The inputs are checked before anything is written. A dataset that an earlier run finished from the
     same files and settings is kept, so a stopped build carries on where it left off.
     """
-    study = Study(spark, data_dir, settings)
+    study = Study(spark, data_dir, settings, sharing=True)
     study.extracts.check(INPUTS)
     store, stamp = TableStore(spark, output_dir), input_stamp(study)
-    for stage in STAGES:
-        run_together(spark, lambda dataset: publish(study, store, dataset, stamp), stage)
+    with scratch_scope(spark, output_dir):
+        for stage in STAGES:
+            if stage == DAILY_RATES and any(store.stamp(dataset) != stamp for dataset in stage):
+                study.sum_dose_rows()
+            run_together(spark, lambda dataset: publish(study, store, dataset, stamp), stage)
     return reduce(DataFrame.unionByName, (_size_of(dataset, store.read(dataset)) for dataset in DATASETS))

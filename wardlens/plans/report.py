@@ -1,17 +1,24 @@
-"""Producing and saving the study report."""
+"""Producing and saving the study report, and restating it after amendments."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardlens.amendments.merge import amended_admissions, quarantine_invalid
 from wardlens.plans.build import input_stamp
 from wardlens.plans.study import Study
 from wardlens.reports import comparisons, rolling
+from wardlens.reports.labels import variable_labels
 from wardlens.session import run_together
 from wardlens.settings import DEFAULT_SETTINGS, StudySettings
-from wardlens.sources.scratch import materialize
+from wardlens.sources.scratch import materialize, scratch_scope
 from wardlens.sources.store import TableStore
 
+REPORT, LABELS = "study_report", "report_labels"
+RESTATED_REPORT, RESTATEMENT = "restated_study_report", "restatement"
+
+REPORT_FOLDERS = ["report_table", "patient_class"]
+
 REPORT_TABLES = (
     "weekly_activity_comparison",
     "case_mix_comparison",
@@ -37,33 +44,69 @@ def reuse_finished_build(study: Study, store: TableStore) -> None:
 
 
 def report_rows(study: Study) -> DataFrame:
-    """The four comparison tables as one tidy result. Orders and doses are linked once for all of them."""
-    spark = study.extracts.spark
-    shared = {
-        "stays_with_activity": lambda: materialize(study.stays_with_activity),
-        # The fourth table needs the counts per drug class anyway, and the first can add those up.
-        "daily_doses": lambda: study.daily_class_doses,
-    }
-    run_together(spark, lambda name: study.use_saved(name, shared[name]()), shared)
-    tables = run_together(spark, lambda name: materialize(getattr(study, name)), REPORT_TABLES)
+    """The four comparison tables as one tidy result. A ``sharing`` study links orders and doses once for all."""
+    tables = run_together(study.extracts.spark, lambda name: materialize(getattr(study, name)), REPORT_TABLES)
     return comparisons.combine_tables(tables, study.settings)
 
 
+def _save_report(study: Study, store: TableStore) -> DataFrame:
+    def save_tables() -> None:
+        rows = report_rows(study)
+        parts = {REPORT: (rows, REPORT_FOLDERS), LABELS: (variable_labels(rows), [])}
+        run_together(store.spark, lambda name: store.save(name, parts[name][0], partition_by=parts[name][1]), parts)
+
+    def save(name: str) -> None:
+        if name in FIGURES:
+            store.save(name, FIGURES[name](study.cohort, study.settings))
+        else:
+            save_tables()
+
+    reuse_finished_build(study, store)
+    run_together(store.spark, save, [REPORT, *FIGURES])
+    return store.read(REPORT)
+
+
 def study_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: StudySettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Compare weekly activity, case mix, specialties and drug classes before and after the cut-off.
 
-    The result is saved in one folder per table and patient class, next to the data of the two figures,
-    and replaces any earlier report. ``settings`` holds the cut-off date and the study window.
+    The result is saved in one folder per table and patient class, next to its labels and the data of the two
+    figures, and replaces any earlier report. ``settings`` holds the cut-off date and the study window.
     """
-    study, store = Study(spark, data_dir, settings), TableStore(spark, output_dir)
-    reuse_finished_build(study, store)
-    rows = report_rows(study)
-    run_together(spark, lambda name: store.save(name, FIGURES[name](study.cohort, settings)), FIGURES)
-    return store.save("study_report", rows, partition_by=["report_table", "patient_class"])
+    with scratch_scope(spark, output_dir):
+        return _save_report(Study(spark, data_dir, settings, sharing=True), TableStore(spark, output_dir))
+
+
+def report_labels(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: StudySettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Save the study report, and return the wording and scale under which to print each of its variables."""
+    store = TableStore(spark, output_dir)
+    study_report(spark, data_dir, store.root.path, settings)
+    return store.read(LABELS)
+
+
+def restate_study_results(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: StudySettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Do late discharges, corrections and withdrawals change what the study reported?
+
+    The whole study is run again on the amended admissions. Each line of either report is shown with its figures
+    before and after, and with whether its significance changed. Both reports and this comparison are saved.
+    """
+    study, store = Study(spark, data_dir, settings, sharing=True), TableStore(spark, output_dir)
+
+    def save_restated() -> DataFrame:
+        amended = study.with_admissions(amended_admissions(study.extracts.admissions, study.extracts.amendments))
+        return store.save(RESTATED_REPORT, report_rows(amended), partition_by=REPORT_FOLDERS)
+
+    with scratch_scope(spark, output_dir):
+        quarantine_invalid(store, study.extracts.amendments)
+        reports = run_together(spark, lambda save: save(), [lambda: _save_report(study, store), save_restated])
+        return store.save(RESTATEMENT, comparisons.restatement(*reports))
 
 
 def merge_summaries(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT_SETTINGS) -> DataFrame:
     """The study report as printable lines, with day cases and inpatients side by side."""
-    return comparisons.side_by_side(report_rows(Study(spark, data_dir, settings)), settings)
+    return comparisons.side_by_side(report_rows(Study(spark, data_dir, settings, sharing=True)), settings)

@@ -13,7 +13,7 @@ from wardlens.reports import cohort, comparisons, weekly
 from wardlens.session import run_together
 from wardlens.settings import DEFAULT_SETTINGS, StudySettings
 from wardlens.sources.extracts import Extracts
-from wardlens.sources.schemas import ADMISSIONS, EPISODES
+from wardlens.sources.schemas import ADMISSIONS, EPISODES, THERAPEUTIC_CLASS
 from wardlens.sources.scratch import materialize
 
 
@@ -33,11 +33,23 @@ class Study:
     Only the extracts that a dataset depends on are opened. The cleaned stays feed nearly everything, so
     they are computed once and written to shared scratch space. A property that is named after a job
     holds that job's table; the others are the steps in between.
+
+    Set ``sharing`` when many results will be computed. The steps that several of them need are then written
+    once too. Without it they stay in each plan, where Spark drops the parts that a single result does not use.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT_SETTINGS) -> None:
+    def __init__(
+        self, spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT_SETTINGS, *, sharing: bool = False
+    ) -> None:
         self.extracts = Extracts(spark, data_dir)
-        self.settings = settings
+        self.settings, self.sharing = settings, sharing
+
+    def with_admissions(self, rows: DataFrame) -> Study:
+        """The same study on other admissions. The work on doses alone is not repeated."""
+        study = Study(self.extracts.spark, self.extracts.folder.path, self.settings, sharing=self.sharing)
+        study.extracts.replace(ADMISSIONS, rows)
+        study.doses = self.doses
+        return study
 
     def prepare(self, *datasets: str) -> list[DataFrame]:
         """Get several datasets at once. The intermediate tables that they need are built side by side."""
@@ -52,6 +64,11 @@ class Study:
         elif dataset == "admission_administrations":
             self.doses_and_empty_days = rows
             self.stay_doses = rows.where(F.col(linkage.DOSE_TIME).isNotNull())
+            self.dose_rows = self.single_dose_rows
+
+    def sum_dose_rows(self) -> None:
+        """Let every daily rate start from one pass over the dose rows."""
+        self.dose_rows = self.class_exposures = rates.exposures(self.dose_rows, *rates.CLASS_PREFIXES)
 
     # Cleaned extracts
 
@@ -67,10 +84,15 @@ class Study:
     def clean_administrations(self) -> DataFrame:
         return medication.clean_administrations(self.extracts.doses, self.extracts.orders, self.settings.drugs)
 
+    @planned_once
+    def medication_doses(self) -> DataFrame:
+        """Doses of real drugs with their classes."""
+        return medication.medication_doses(self.clean_administrations, self.settings.drugs)
+
     @planned_once
     def doses(self) -> DataFrame:
-        """Doses of real drugs with their classes, ready to be joined to hospital days."""
-        return linkage.salted(medication.medication_doses(self.clean_administrations, self.settings.drugs))
+        """The same, ready to be joined to a table with few rows per patient and date."""
+        return linkage.salted(self.medication_doses)
 
     @planned_once
     def clean_theatre(self) -> DataFrame:
@@ -120,6 +142,9 @@ class Study:
     @planned_once
     def paediatric_stays(self) -> DataFrame:
         """The linkable stays within the age limit, with sex and age."""
+        return self.stays_with_activity if self.sharing else self._within_age_limit()
+
+    def _within_age_limit(self) -> DataFrame:
         return linkage.paediatric_stays(*self.prepare("linkable_stays", "demographics"), self.settings)
 
     # Events linked to stays
@@ -127,10 +152,11 @@ class Study:
     @planned_once
     def stays_with_activity(self) -> DataFrame:
         """The paediatric stays with their order and surgery totals."""
-        stays, orders, operations = self.prepare("paediatric_stays", "eligible_orders", "operations")
-        return linkage.with_activity(
-            stays, linkage.order_totals(self.days, orders), linkage.surgery_totals(self.days, operations)
+        days, orders, operations = self.prepare("days", "eligible_orders", "operations")
+        stays = linkage.with_activity(
+            self._within_age_limit(), linkage.order_totals(days, orders), linkage.surgery_totals(days, operations)
         )
+        return materialize(stays) if self.sharing else stays
 
     @planned_once
     def admission_routes(self) -> DataFrame:
@@ -147,28 +173,47 @@ class Study:
 
     @planned_once
     def admission_day_orders(self) -> DataFrame:
-        return linkage.admission_day_orders(self.stays_with_activity, self.eligible_orders)
+        return linkage.admission_day_orders(self.stays_with_activity, self.eligible_orders, self.extracts.admissions)
 
     @planned_once
     def admission_administrations(self) -> DataFrame:
-        return linkage.admission_administrations(*self.prepare("linkable_stays", "doses", "demographics"))
+        inputs = self.prepare("linkable_stays", "medication_doses", "demographics")
+        return linkage.admission_administrations(*inputs, self.extracts.admissions)
+
+    @planned_once
+    def doses_to_pair(self) -> DataFrame:
+        """The doses, ready to be joined to every stay on their date."""
+        return linkage.salted(*self.prepare("medication_doses", "days"))
 
     @planned_once
     def stay_doses(self) -> DataFrame:
         """One row per dose and stay that contains it."""
-        return linkage.doses_in_stay(*self.prepare("days", "doses"))
+        return linkage.doses_in_stay(*self.prepare("days", "doses_to_pair"))
 
     @planned_once
     def doses_and_empty_days(self) -> DataFrame:
         """The stay doses, plus a placeholder for each day without doses."""
-        return linkage.doses_and_empty_days(*self.prepare("days", "doses"))
+        return linkage.doses_and_empty_days(*self.prepare("days", "doses_to_pair"))
+
+    @planned_once
+    def doses_per_stay_day(self) -> DataFrame:
+        """The hospital days that have doses, with their number."""
+        return linkage.doses_per_stay_day(*self.prepare("days", "doses"))
 
     # Daily rates
 
-    @property
+    @planned_once
     def dose_rows(self) -> DataFrame:
-        """The rows that the daily rates count."""
-        return self.doses_and_empty_days if self.settings.count_empty_days else self.stay_doses
+        """The weighted rows that the daily rates count. Overlapping stays share theirs."""
+        days, doses = self.prepare("days", "doses")
+        link = linkage.doses_and_empty_days if self.settings.count_empty_days else linkage.doses_in_stay
+        return linkage.with_counts(link(linkage.alike_days(days), doses))
+
+    @property
+    def single_dose_rows(self) -> DataFrame:
+        """The same, with rows of its own for every stay."""
+        rows = self.doses_and_empty_days if self.settings.count_empty_days else self.stay_doses
+        return linkage.with_counts(rows.withColumn("stays", F.lit(1)))
 
     @planned_once
     def patient_days(self) -> DataFrame:
@@ -178,12 +223,19 @@ class Study:
     @planned_once
     def daily_doses(self) -> DataFrame:
         """The doses given within stays per date and patient class."""
-        return rates.daily_doses(self.stay_doses)
+        if self.sharing:
+            return self.daily_class_doses
+        return rates.dose_totals(self.dose_rows.where(F.col(linkage.DOSE_TIME).isNotNull()), *rates.CLASS_DAY)
 
     @planned_once
     def daily_class_doses(self) -> DataFrame:
         """The same by therapeutic class, with and without placeholders."""
-        return rates.count_by_therapeutic_class(self.dose_rows, rates.CLASS_DAY)
+        return materialize(rates.dose_totals(self.dose_rows, *rates.CLASS_DAY, THERAPEUTIC_CLASS))
+
+    @planned_once
+    def class_exposures(self) -> DataFrame:
+        """The dose rows summed per stay, date and therapeutic class."""
+        return rates.exposures(self.dose_rows, THERAPEUTIC_CLASS)
 
     @planned_once
     def occupancy_by_specialty(self) -> DataFrame:
@@ -203,7 +255,7 @@ class Study:
 
     @planned_once
     def therapeutic_class_dot(self) -> DataFrame:
-        return rates.therapeutic_class_dot(self.dose_rows, self.patient_days, self.settings)
+        return rates.therapeutic_class_dot(*self.prepare("class_exposures", "patient_days"), self.settings)
 
     @planned_once
     def pharmaceutical_class_dot(self) -> DataFrame:
@@ -225,6 +277,12 @@ class Study:
     def study_cohort(self) -> DataFrame:
         return cohort.study_cohort(self.admission_facts, self.settings)
 
+    @planned_once
+    def cohort_day_orders(self) -> DataFrame:
+        stays = materialize(self.cohort_with_activity)
+        days = linkage.admission_day_orders(stays, self.eligible_orders, self.extracts.admissions)
+        return days.select(cohort.DAY_ORDER_COLUMNS)
+
     @planned_once
     def case_mix_measures(self) -> DataFrame:
         return cohort.case_mix_measures(self.study_cohort, self.settings)

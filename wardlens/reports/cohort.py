@@ -20,17 +20,25 @@ COHORT_COLUMNS = (
     "end_year end_week"
 ).split()
 
+DAY_ORDER_COLUMNS = (
+    "adms_id date project_id patient_class tfc_name directorate admission_type admission_source principal_problem "
+    "start_datetime_adms end_datetime_adms hosp_days_adms original_end_date start_datetime_meds drug_code drug_name "
+    "drug_therapeutic_class_name drug_pharmaceutical_class_name drug_pharmaceutical_subclass_name "
+    "admins_this_period adm_no_drugs theatre_performed_per_adms theatre_procedure_ever sex age_years"
+).split()
+
+# The wording of the per-stay measures in the report.
 MEASURE_LABELS = {
-    "age_years": "Age on admission (years)",
+    "age_years": "Age at admission, years",
     "male": "Male",
-    "hosp_days_adms": "Days in hospital",
-    "admission_type": "Type of admission",
-    "admission_source": "Admitted from",
-    "drug_admins_per_hosp_days": "Doses per hospital day",
-    "drug_orders_per_hosp_days": "Orders per hospital day",
-    "drug_orders_per_hosp_days_if_any": "Orders per hospital day, stays with orders only",
-    "at_least_one_drug_admin": "Received medication",
-    "theatre_procedure_ever": "Had surgery",
+    "hosp_days_adms": "Length of stay, days",
+    "admission_type": "Admission type",
+    "admission_source": "Admission source",
+    "drug_admins_per_hosp_days": "Medication administrations per day in hospital",
+    "drug_orders_per_hosp_days": "Medication orders per day in hospital",
+    "drug_orders_per_hosp_days_if_any": "Medication orders per day in hospital, stays with orders only",
+    "at_least_one_drug_admin": "At least one medication administration",
+    "theatre_procedure_ever": "At least one surgical encounter",
 }
 
 

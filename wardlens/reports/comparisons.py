@@ -106,6 +106,23 @@ def combine_tables(tables: Sequence[DataFrame], settings: StudySettings) -> Data
     )
 
 
+def restatement(original: DataFrame, restated: DataFrame) -> DataFrame:
+    """Each line of either report with its figures in both, and whether its significance has changed."""
+
+    def side(is_restated: bool, name: str) -> Column:
+        return F.max(F.when(F.col("is_restated") == is_restated, F.col(name)))
+
+    both = original.withColumn("is_restated", F.lit(False)).unionByName(restated.withColumn("is_restated", F.lit(True)))
+    status = F.when(F.bool_and("is_restated"), "added").when(F.bool_or("is_restated"), "both").otherwise("removed")
+    figures = [
+        figure
+        for name in ("n", "pct", "median", "p_value")
+        for figure in (side(False, name).alias(f"{name}_original"), side(True, name).alias(name))
+    ]
+    changed = (side(False, "significant") != side(True, "significant")).alias("conclusion_changed")
+    return both.groupBy("report_table", *SERIES, "level", "period").agg(status.alias("status"), *figures, changed)
+
+
 def side_by_side(report: DataFrame, settings: StudySettings) -> DataFrame:
     """Lay the report out for print: one line per variable and level, one cell per class and period."""
     cell = F.when(F.col("kind") == CONTINUOUS, median_cell("median", "p25", "p75")).otherwise(count_cell("n", "pct"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardlens.plans.study import Study
 from wardlens.reports import cohort, comparisons, rolling, weekly
 from wardlens.settings import DEFAULT_SETTINGS, StudySettings
-from wardlens.sources.scratch import materialize
+from wardlens.sources.scratch import materialize, scratch_scope
 from wardlens.sources.store import TableStore
 
 _SERIES_COLUMNS = "patient_class variable period n n_missing p25 median p75 statistic p_value".split()
@@ -86,7 +86,7 @@ def rolling_administrations(
 
     All doses of a stay count for the date on which it began.
     """
-    return rolling.rolling_administrations(Study(spark, data_dir, settings).stay_doses, settings)
+    return rolling.rolling_administrations(Study(spark, data_dir, settings).doses_per_stay_day, settings)
 
 
 def rolling_theatre(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -113,8 +113,9 @@ def weekly_activity_comparison(
     Each weekly measure gets its quartiles per period and a rank-sum test. The table is saved per patient
     class.
     """
-    table = Study(spark, data_dir, settings).weekly_activity_comparison.select(_SERIES_COLUMNS)
-    return TableStore(spark, output_dir).save("weekly_activity_comparison", table, partition_by=["patient_class"])
+    with scratch_scope(spark, output_dir):
+        table = Study(spark, data_dir, settings).weekly_activity_comparison.select(_SERIES_COLUMNS)
+        return TableStore(spark, output_dir).save("weekly_activity_comparison", table, partition_by=["patient_class"])
 
 
 def case_mix_comparison(
@@ -125,8 +126,9 @@ def case_mix_comparison(
     Each measure gets the summary and test that suit its type. The table is saved per patient class,
     together with labels, missing counts and test statistics.
     """
-    table = Study(spark, data_dir, settings).case_mix_comparison
-    saved = TableStore(spark, output_dir).save("case_mix_comparison", table, partition_by=["patient_class"])
+    with scratch_scope(spark, output_dir):
+        table = Study(spark, data_dir, settings).case_mix_comparison
+        saved = TableStore(spark, output_dir).save("case_mix_comparison", table, partition_by=["patient_class"])
     return saved.select(comparisons.TABLE_COLUMNS)
 
 
@@ -175,7 +177,7 @@ def headline_changes(spark: SparkSession, data_dir: str, settings: StudySettings
 def key_figures(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT_SETTINGS) -> DataFrame:
     """The study's size and its two headline changes, formatted for quoting in a written account."""
     study = Study(spark, data_dir, settings)
-    members, _ = study.prepare("cohort_with_activity", "stay_doses")
+    members, _ = study.prepare("cohort_with_activity", "daily_doses")
     study.use_saved("cohort_with_activity", materialize(members))
     changes = comparisons.headline_changes(study.weekly_day_case_activity, study.weekly_inpatient_activity, settings)
     return comparisons.key_figures(cohort.cohort_totals(study.cohort_with_activity), changes)

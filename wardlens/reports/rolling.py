@@ -33,13 +33,12 @@ def rolling_admissions_discharges(cohort: DataFrame, settings: StudySettings) ->
     return _smoothed(daily, ["type"], "date", "n", settings)
 
 
-def rolling_administrations(stay_doses: DataFrame, settings: StudySettings) -> DataFrame:
+def rolling_administrations(dosed_days: DataFrame, settings: StudySettings) -> DataFrame:
     """Doses per patient class, dated by the admission of their stay, after the study's first day."""
     daily = (
-        stay_doses.withColumn("start_date", F.to_date("start_datetime_adms"))
-        .where(F.col("start_date") > F.lit(settings.window_start))
+        dosed_days.where(F.col("start_date") > F.lit(settings.window_start))
         .groupBy("patient_class", "start_date")
-        .agg(F.count("*").alias("n"))
+        .agg(F.sum("doses").alias("n"))
     )
     return _smoothed(daily, ["patient_class"], "start_date", "n", settings)
 

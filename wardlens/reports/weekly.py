@@ -13,15 +13,16 @@ from wardlens.settings import DAY_CASE, INPATIENT, StudySettings
 
 BED_DAYS_PER = 1000
 
+# The wording of the weekly measures in the report.
 WEEKLY_LABELS = {
-    "weekly_admissions": "Admissions per week",
-    "weekly_discharges": "Discharges per week",
-    "weekly_bed_nights": "Bed nights per week",
-    "weekly_bed_days": "Bed days per week",
-    "drugs_per_bed_days": "Doses per 1000 bed days",
-    "theatre_encounters_per_bed_days": "Procedures per 1000 bed days",
-    "weekly_drugs_given": "Doses per week",
-    "weekly_theatre": "Procedures per week",
+    "weekly_admissions": "Weekly admissions",
+    "weekly_discharges": "Weekly discharges",
+    "weekly_bed_nights": "Weekly bed nights",
+    "weekly_bed_days": "Weekly bed days",
+    "drugs_per_bed_days": "Weekly medication administrations per patient bed days",
+    "theatre_encounters_per_bed_days": "Weekly surgical encounters per patient bed days",
+    "weekly_drugs_given": "Weekly medication administrations",
+    "weekly_theatre": "Weekly surgical encounters",
 }
 
 
