@@ -66,12 +66,15 @@ def test_two_catch_all_stays_make_one_team_without_listing_its_pairs(spark):
     episodes = spark.range(50_000).select(
         F.lit(1).alias("project_id"), F.explode(stays).alias("encounter_key"), F.col("id").alias("consultant_code")
     )
-    assert rows_of(care_teams(episodes).groupBy("team", "team_size", "partners").count()) == [(0, 50_000, 49_999, 50_000)]
+    teams = care_teams(episodes).groupBy("team", "team_size", "partners").count()
+    assert rows_of(teams) == [(0, 50_000, 49_999, 50_000)]
 
 
+@pytest.mark.usefixtures("with_and_without_splitting")
 def test_components_match_merging_sets(spark):
     draw = random.Random(4)
     links = [(draw.randrange(120), draw.randrange(120)) for _ in range(80)] + [(7, 7), (200, 200)]
+    links += [(350, spoke) for spoke in range(300, 400)]
     team = {node: {node} for link in links for node in link}
     for a, b in links:
         merged = team[a] | team[b]

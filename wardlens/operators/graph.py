@@ -1,7 +1,7 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al., 2014).
 
-Each step is a grouped minimum and a join, so no node's neighbours are ever gathered in one place, and
-the number of steps grows with the logarithm of the longest chain rather than with its length.
+Each step is a grouped minimum and a join in which hubs are salted, so no node's neighbours are ever gathered
+in one place, and the number of steps grows with the logarithm of the longest chain rather than with its length.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.operators.joins import join_null_safe
+from wardlens.operators.skew import HotKeys, salt, task_share
 from wardlens.sources.scratch import materialize
 
 
@@ -17,9 +18,13 @@ def connected_components(links: DataFrame, one_end: str, other_end: str) -> Data
     """Give each linked ``node`` the smallest node of its ``component``; that one itself has no row."""
     downward = F.greatest(one_end, other_end).alias("node"), F.least(one_end, other_end).alias("neighbour")
     edges = materialize(links.where(F.col(one_end) != F.col(other_end)).select(*downward).distinct())
-    while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
-    return edges.withColumnRenamed("neighbour", "component")
+    while True:
+        only_stars, has_hub = _inspect(edges)
+        if only_stars:
+            return edges.withColumnRenamed("neighbour", "component")
+        # The first step gives no node more smaller neighbours than it had, so the hubs are the same for both.
+        hubs = HotKeys.find(_both_ways(edges), ["node"]) if has_hub else None
+        edges = materialize(_small_star(_large_star(edges, hubs), hubs))
 
 
 def _edge(node: str, neighbour: str) -> Column:
@@ -30,24 +35,26 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.select(F.inline(F.array(_edge("node", "neighbour"), _edge("neighbour", "node"))))
 
 
-def _with_smallest_nearby(edges: DataFrame) -> DataFrame:
+def _with_smallest_nearby(edges: DataFrame, hubs: HotKeys | None) -> DataFrame:
     smallest = edges.groupBy("node").agg(F.least(F.min("neighbour"), "node").alias("smallest"))
-    return join_null_safe(edges, smallest, ["node"], "inner")
+    return join_null_safe(salt(edges, hubs, distinct=True), smallest, ["node"], "inner")
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, hubs: HotKeys | None) -> DataFrame:
     """Reconnect each node's larger neighbours to the smallest node in its neighbourhood."""
-    upward = _with_smallest_nearby(_both_ways(edges)).where(F.col("neighbour") > F.col("node"))
+    upward = _with_smallest_nearby(_both_ways(edges), hubs).where(F.col("neighbour") > F.col("node"))
     return upward.select(F.col("neighbour").alias("node"), F.col("smallest").alias("neighbour")).distinct()
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, hubs: HotKeys | None) -> DataFrame:
     """Reconnect each node and its smaller neighbours to the smallest of them."""
     moved = F.inline(F.array(_edge("node", "smallest"), _edge("neighbour", "smallest")))
-    return _with_smallest_nearby(edges).select(moved).where(F.col("node") != F.col("neighbour")).distinct()
+    return _with_smallest_nearby(edges, hubs).select(moved).where(F.col("node") != F.col("neighbour")).distinct()
 
 
-def _only_stars(edges: DataFrame) -> bool:
-    """Whether every node that has a smaller neighbour has no other neighbour."""
+def _inspect(edges: DataFrame) -> tuple[bool, bool]:
+    """Whether every node that has a smaller neighbour has no other, and whether any has too many for one task."""
     is_inner = (F.min("neighbour") < F.col("node")) & (F.count("*") > 1)
-    return _both_ways(edges).groupBy("node").agg(is_inner.alias("is_inner")).where("is_inner").isEmpty()
+    nodes = _both_ways(edges).groupBy("node").agg(is_inner.alias("is_inner"), F.count("*").alias("degree"))
+    any_inner, most, total = nodes.agg(F.bool_or("is_inner"), F.max("degree"), F.sum("degree")).first()
+    return not any_inner, bool(most) and most > task_share(edges, total)

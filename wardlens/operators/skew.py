@@ -30,6 +30,12 @@ def task_count(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_share(rows: DataFrame, total: float) -> float:
+    """How many of ``total`` rows one task should get. A key with more is hot."""
+    min_rows = int(rows.sparkSession.conf.get(MIN_SPLIT_ROWS_SETTING, str(MIN_SPLIT_ROWS)))
+    return max(min_rows, total / task_count(rows), 1)
+
+
 def spread_out(rows: DataFrame, *keys: str) -> DataFrame:
     """Use all tasks for rows that each expand into much work. By their size alone, Spark would use few."""
     return rows.repartition(task_count(rows), *keys)
@@ -54,11 +60,10 @@ class HotKeys:
 
         Counting per slot rather than per key makes this a plain scan with a small result of fixed size.
         """
-        tasks = task_count(rows)
-        min_rows = int(rows.sparkSession.conf.get(MIN_SPLIT_ROWS_SETTING, str(MIN_SPLIT_ROWS)))
-        n_slots = tasks * _SLOTS_PER_TASK
-        sizes = dict(rows.groupBy(_slot(keys, n_slots)).agg(F.count("*") if weight is None else F.sum(weight)).collect())
-        share = max(min_rows, sum(sizes.values()) / tasks, 1)
+        n_slots = task_count(rows) * _SLOTS_PER_TASK
+        size = F.count("*") if weight is None else F.sum(weight)
+        sizes = dict(rows.groupBy(_slot(keys, n_slots)).agg(size).collect())
+        share = task_share(rows, sum(sizes.values()))
         hot = sorted(slot for slot, size in sizes.items() if size > share)
         return cls(list(keys), n_slots, hot, [math.ceil(sizes[slot] / share) for slot in hot]) if hot else None
 
@@ -95,14 +100,16 @@ def salt_hot_keys(rows: DataFrame, keys: Sequence[str], against: DataFrame | Non
     return salt(rows, HotKeys.find(_join_work(rows, against, keys), keys, F.col("work")))
 
 
-def salt(rows: DataFrame, hot: HotKeys | None) -> DataFrame:
+def salt(rows: DataFrame, hot: HotKeys | None, *, distinct: bool = False) -> DataFrame:
     """Deal out the rows of keys that are known to be hot. Without any, the rows come back unchanged.
 
     Identical rows can only be told apart by position, which a retried task might not repeat, so the salted
-    rows are written down.
+    rows are written down. Rows that are promised to be ``distinct`` are dealt by their hash instead.
     """
     if hot is None:
         return rows
+    if distinct:
+        return rows.withColumn(SALT, F.pmod(F.hash(*rows.columns), hot.tasks_needed())).withMetadata(SALT, asdict(hot))
     drawn = F.pmod(F.hash(F.monotonically_increasing_id()), hot.tasks_needed())
     dealt = materialize(rows.where(hot.is_hot()).withColumn(SALT, drawn))
     return rows.where(~hot.is_hot()).withColumn(SALT, F.lit(0)).unionByName(dealt).withMetadata(SALT, asdict(hot))
