@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import argparse
 from collections.abc import Callable, Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,11 +73,15 @@ STAGES: list[tuple[str, Stage]] = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize_only(spark, partial(stage, spark, docs, sf_dir))
-    return docs
+    """Apply all stages to the folder's ``documents``. A stage's table is removed once the next one is written."""
+
+    def after(stages: list[tuple[str, Stage]]) -> DataFrame:
+        if not stages:
+            return read_table(spark, sf_dir, "documents")
+        *earlier, (_, stage) = stages
+        return materialize_only(spark, lambda: stage(spark, after(earlier), sf_dir))
+
+    return after(STAGES)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
