@@ -24,7 +24,8 @@ def parsed(row) -> list[tuple[str, str]]:
 
 
 def test_each_participant_becomes_the_assistant_in_turn(spark):
-    turns = [(1, 0, "system", "Be brief."), (1, 2, "bo", "Hi 😀"), (1, 1, "al", "Hello"), (1, 3, "cy", "Hey"), (1, 4, "bo", "")]
+    turns = [(1, 0, "system", "Be brief."), (1, 2, "bo", "Hi 😀"), (1, 1, "al", "Hello")]
+    turns += [(1, 3, "cy", "Hey"), (1, 4, "bo", "")]
     rendered = render_perspectives(frame(spark, TURNS, turns))
     views = {row.speaker: row for row in rendered.collect()}
     assert set(views) == {"al", "bo", "cy"} and not runs_python(rendered)

@@ -28,7 +28,7 @@ def by_trying_every_alignment(text: str, item: str) -> tuple[int, int, int] | No
     ours, theirs = text.split(), item.split()
     windows = []
     for shift in range(-len(theirs), len(ours)):
-        equal = [at + shift for at, word in enumerate(theirs) if 0 <= at + shift < len(ours) and ours[at + shift] == word]
+        equal = [at for at, word in enumerate(theirs, shift) if 0 <= at < len(ours) and ours[at] == word]
         windows += [[at for at in equal if first <= at < first + WINDOW] for first in equal]
     found = [window for window in windows if len(window) >= max(min(MIN_EQUAL_WORDS, len(theirs)), SEED_WORDS)]
     return (min(map(min, found)), max(map(max, found)), max(map(len, found))) if found else None
@@ -51,7 +51,8 @@ def test_overlaps_match_trying_every_alignment(spark, splitting, broadcast_bytes
         item = draw.choice(items)
         noisy = with_replaced(item, [at for at in range(40) if draw.random() < number % 5 / 10], number).split()
         piece = noisy[draw.choice([0, 0, 2, 9]) :]
-        texts.append(" ".join([prose(number, draw.choice([0, 3, 30])), *piece, prose(-number - 1, draw.choice([0, 30]))]))
+        before, after = prose(number, draw.choice([0, 3, 30])), prose(-number - 1, draw.choice([0, 30]))
+        texts.append(" ".join([before, *piece, after]))
     expected = [
         (doc_id, item_id, *overlap)
         for doc_id, text in enumerate(texts)
@@ -69,7 +70,8 @@ def test_odd_rows_on_both_sides(spark):
     leaks = [(20, f"{ODD_TEXTS[-1]} {item}"), (21, disguised), (21, disguised), (None, item)]
     clean = [*enumerate(ODD_TEXTS), (21, "same id"), (None, "no id"), (22, item[: len(item) // 3])]
     docs = with_clashes(documents(spark, leaks + clean))
-    benchmark = with_clashes(frame(spark, BENCHMARK, [(7, item), (7, item), (8, item), (None, item), (1, None), (2, "")]))
+    items = [(7, item), (7, item), (8, item), (None, item), (1, None), (2, "")]
+    benchmark = with_clashes(frame(spark, BENCHMARK, items))
 
     flagged = flag_contaminated(docs, benchmark).select("doc_id", "contaminated", F.col("overlaps.item_id"))
     expected = [(doc_id, True, [7]) for doc_id, _ in leaks] + [(doc_id, False, []) for doc_id, _ in clean]
@@ -85,5 +87,6 @@ def test_a_passage_split_over_two_documents_is_no_overlap(spark):
 
 
 def test_no_documents_or_no_benchmark(spark):
-    assert flag_contaminated(documents(spark, []), frame(spark, BENCHMARK, [(1, prose(1, 20))])).isEmpty()
-    assert rows_of(flag_contaminated(documents(spark, [(1, prose(1, 20))]), frame(spark, BENCHMARK, []))) == [(1, False, [])]
+    one = [(1, prose(1, 20))]
+    assert flag_contaminated(documents(spark, []), frame(spark, BENCHMARK, one)).isEmpty()
+    assert rows_of(flag_contaminated(documents(spark, one), frame(spark, BENCHMARK, []))) == [(1, False, [])]

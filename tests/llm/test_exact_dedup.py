@@ -36,13 +36,14 @@ def test_only_overfull_buckets_split_and_the_directory_doubles_for_them():
 def test_a_bucket_that_cannot_split_gets_pages_for_several_writers():
     directory = Directory.grow(np.array([2, 35]), capacity=10)
     keys = np.array([0, 1 << (KEY_BITS - 1)])
-    assert [directory.locate(keys, writer)[1].tolist() for writer in range(5)] == [[0, 1], [0, 2], [0, 3], [0, 4], [0, 1]]
+    pages = [directory.locate(keys, writer)[1].tolist() for writer in range(5)]
+    assert pages == [[0, 1], [0, 2], [0, 3], [0, 4], [0, 1]]
 
 
 @pytest.mark.parametrize(("bucket_bytes", "key_bits"), [(40_000, KEY_BITS), (200_000, 2)])
 def test_groups_are_right_with_small_buckets_and_with_colliding_keys(spark, bucket_bytes, key_bits):
-    draw = random.Random(7)
-    texts = [prose(draw.randrange(300), 4).replace(" ", draw.choice([" ", "", "\n", " \t", "\u00a0"])) for _ in range(900)]
+    draw, gaps = random.Random(7), [" ", "", "\n", " \t", "\u00a0"]
+    texts = [prose(draw.randrange(300), 4).replace(" ", draw.choice(gaps)) for _ in range(900)]
     rows = [*enumerate(texts + ODD_TEXTS * 2), (3, texts[3]), (3, "same id"), (None, texts[0]), *[(None, "no id")] * 2]
     found = find_exact_duplicates(with_clashes(documents(spark, rows)), bucket_bytes, key_bits)
     assert rows_of(found, *RESULT) == by_grouping(rows)
@@ -52,11 +53,14 @@ def test_copies_are_combined_before_they_are_shuffled(spark, tmp_path):
     copies = spark.range(60_000, numPartitions=3).select(F.col("id").alias("doc_id"), F.lit("again").alias("text"))
     with task_totals(spark, tmp_path) as totals:
         found = find_exact_duplicates(copies)
-    assert rows_of(found.groupBy("keep_id", "group_size", "kept").count()) == [(0, 60_000, False, 59_999), (0, 60_000, True, 1)]
+    counts = found.groupBy("keep_id", "group_size", "kept").count()
+    assert rows_of(counts) == [(0, 60_000, False, 59_999), (0, 60_000, True, 1)]
     assert totals["shuffled"] < 100
 
 
 def test_one_whole_row_of_each_group_stays(spark):
-    docs = with_clashes(documents(spark, [(1, "a b"), (2, "a  b"), (2, "a  b"), (2, "c"), (3, "A b"), (4, None), (5, "")]))
+    rows = [(1, "a b"), (2, "a  b"), (2, "a  b"), (2, "c"), (3, "A b"), (4, None), (5, "")]
+    docs = with_clashes(documents(spark, rows))
     kept = drop_exact_duplicates(docs)
-    assert kept.columns == docs.columns and rows_of(kept, "doc_id", "text") == [(2, "a  b"), (2, "c"), (3, "A b"), (4, None)]
+    assert kept.columns == docs.columns
+    assert rows_of(kept, "doc_id", "text") == [(2, "a  b"), (2, "c"), (3, "A b"), (4, None)]

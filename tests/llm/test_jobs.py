@@ -43,10 +43,11 @@ def test_empty_tables_give_an_empty_result(spark, empty_corpus, job):
     assert JOBS[job](spark, empty_corpus).collect() == [] and inspect.getdoc(JOBS[job])
 
 
-@pytest.mark.parametrize("job", [jobs.chat_perspectives, jobs.source_mix])
-def test_native_jobs_start_no_python_worker(spark, sample_dir, job):
+@pytest.mark.parametrize("job", [jobs.url_verdicts, jobs.chat_perspectives, jobs.source_mix])
+def test_native_jobs_start_no_python_worker_and_give_each_column_alone(spark, sample_dir, job):
     result = job(spark, sample_dir)
-    assert not result.isEmpty() and not runs_python(result)
+    assert not runs_python(result)
+    assert {result.select(name).toArrow().num_rows for name in result.columns} == {result.count()} != {0}
 
 
 def test_the_command_line_writes_a_result(spark, sample_dir, tmp_path):

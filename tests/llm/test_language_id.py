@@ -22,7 +22,8 @@ QUICK = Training(steps=80)
 @pytest.fixture(scope="module")
 def labelled(spark):
     rows = [(number, prose(number, 30, lang), lang) for number, lang in enumerate(list(SYLLABLES) * 20)]
-    return with_clashes(documents(spark, [*rows, rows[0], (None, "kato", "aa"), (90, None, "dd"), (91, "1", "dd"), (92, "x")]))
+    rows += [rows[0], (None, "kato", "aa"), (90, None, "dd"), (91, "1", "dd"), (92, "x")]
+    return with_clashes(documents(spark, rows))
 
 
 @pytest.fixture(scope="module")
@@ -52,11 +53,13 @@ def test_backpropagation_matches_finite_differences(network):
     for weight, gradient in zip(network.weights, network.gradients(symbols, labels)):
         for _ in range(5):
             change = 1e-5 * random.normal(size=weight.shape)
-            assert (loss_after(weight, change) - loss_after(weight, -change)) / 2 == approx((gradient * change).sum(), 1e-5)
+            measured = (loss_after(weight, change) - loss_after(weight, -change)) / 2
+            assert measured == approx((gradient * change).sum(), 1e-5)
 
 
 def test_a_position_sees_both_sides_and_no_padding(network):
-    plain, other_end, other_start, _ = network.probabilities(lanes(b"abc", b"abx", b"xbc", b"longer")).transpose(2, 0, 1)
+    symbols = lanes(b"abc", b"abx", b"xbc", b"longer")
+    plain, other_end, other_start, _ = network.probabilities(symbols).transpose(2, 0, 1)
     assert plain[1] != approx(other_end[1]) and plain[1] != approx(other_start[1])
     assert plain[:3] == approx(network.probabilities(lanes(b"abc"))[:, :, 0])
 

@@ -38,8 +38,9 @@ def test_the_bands_keep_their_promise(scanner):
 
 
 def test_every_template_is_found_as_itself_wherever_it_stands(scanner):
-    cases = [(name, f"{prose(n, n)} {text} {prose(-n, n % 7 * 20)}") for name, text in common_templates() for n in range(0, 70, 3)]
-    assert licenses_of(scanner, [text for _, text in cases]) == [{name} for name, _ in cases]
+    for name, wording in common_templates():
+        texts = [f"{prose(n, n)} {wording} {prose(-n, n % 7 * 20)}" for n in range(0, 70, 3)]
+        assert licenses_of(scanner, texts) == [{name}] * len(texts)
 
 
 def test_matches_are_those_of_checking_every_window():
@@ -52,8 +53,8 @@ def test_matches_are_those_of_checking_every_window():
         windows = (held[start : start + 2 * stride] for start in range(0, len(held), stride))
         return any(5 * len(wanted.intersection(window)) >= 4 * len(wanted) for window in windows)
 
-    draw, templates = random.Random(9), {f"L{length}": prose(("terms", length), length) for length in (3, 8, 19, 34, 90, 300)}
-    texts = []
+    templates = {f"L{length}": prose(("terms", length), length) for length in (3, 8, 19, 34, 90, 300)}
+    draw, texts = random.Random(9), []
     for number in range(400):
         noisy = with_replaced(draw.choice(list(templates.values())), [at for at in range(300) if draw.random() < 0.07])
         texts.append(f"{prose(number, draw.randint(0, 400))} {noisy} {prose(-number, draw.randint(0, 400))}")
@@ -74,8 +75,10 @@ def test_odd_rows(spark, scanner):
     licensed = [(None, "CC BY-SA 4.0"), (None, "CC BY-SA 4.0"), (50, f"{ODD_TEXTS[-1]} CC BY-SA 4.0 and CC BY-SA 4.0")]
     docs = with_clashes(documents(spark, [*enumerate(ODD_TEXTS), *licensed]))
     scanned = scan_licenses(docs, scanner)
-    expected = [(doc_id, []) for doc_id in range(len(ODD_TEXTS))] + [(doc_id, ["CC-BY-SA-4.0"]) for doc_id, _ in licensed]
-    assert rows_of(scanned, "doc_id", "licenses") == sorted_rows(expected) and scanned.columns == [*docs.columns, "licenses"]
+    expected = [(doc_id, []) for doc_id in range(len(ODD_TEXTS))]
+    expected += [(doc_id, ["CC-BY-SA-4.0"]) for doc_id, _ in licensed]
+    assert rows_of(scanned, "doc_id", "licenses") == sorted_rows(expected)
+    assert scanned.columns == [*docs.columns, "licenses"]
 
 
 def test_the_job_finds_the_notices_in_sample_documents(spark, sample_dir):

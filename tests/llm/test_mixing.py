@@ -22,8 +22,8 @@ def poisson(count: int, rate: float) -> float:
 @pytest.fixture
 def corpus(spark):
     """Ten-byte texts: 16,000 from one source and 4,000 without a source."""
-    source = F.when(F.col("id") % 5 > 0, "large")
-    return spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("x" * 10).alias("text"), source.alias("source"))
+    source = F.when(F.col("id") % 5 > 0, "large").alias("source")
+    return spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("x" * 10).alias("text"), source)
 
 
 def test_rates_follow_the_weights_or_the_root_of_the_size(corpus):
@@ -48,7 +48,8 @@ def test_copies_are_poisson_and_the_order_is_one_repeatable_shuffle(corpus):
     rates = repetition_rates(corpus, {"large": 1, None: 1})
     mixed = mix_sources(corpus, rates)
     rows = mixed.collect()
-    assert not runs_python(mixed) and Counter(row.source for row in rows) == approx({"large": 10_000, None: 10_000}, 0.04)
+    assert not runs_python(mixed)
+    assert Counter(row.source for row in rows) == approx({"large": 10_000, None: 10_000}, 0.04)
 
     copies = Counter(row.doc_id for row in rows if row.source is None)
     frequencies = Counter(copies[doc_id] for doc_id in range(0, 20_000, 5))

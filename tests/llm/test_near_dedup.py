@@ -78,9 +78,9 @@ def test_null_ids_shared_ids_and_repeated_rows(spark):
     rows += [(5, None), (5, None), (6, "")]
     docs = with_clashes(documents(spark, rows))
     found = find_near_duplicates(docs)
-    assert rows_of(found, "doc_id", "component_id", "kept") == sorted_rows(
-        [(None, 3, False), (4, 3, False), (4, 4, True), (6, 6, True)] + [(3, 3, True), (None, None, True), (5, 5, True)] * 2
-    )
+    once = [(None, 3, False), (4, 3, False), (4, 4, True), (6, 6, True)]
+    twice = [(3, 3, True), (None, None, True), (5, 5, True)]
+    assert rows_of(found, "doc_id", "component_id", "kept") == sorted_rows(once + twice * 2)
     kept = survivors(docs, found)
     assert kept.columns == docs.columns
     assert rows_of(kept, "doc_id", "text") == [(3, first), (4, second), (5, None), (6, ""), (None, third)]

@@ -48,7 +48,8 @@ def test_each_stage_removes_its_fault_and_nothing_else(spark, folder):
         assert docs.dtypes == given.dtypes
         assert [doc_id for (doc_id,) in rows_of(docs.where("doc_id >= 40"), "doc_id")] == planted_left[name]
         assert rows_of(docs.where("doc_id < 40 OR doc_id IS NULL"), "doc_id", "text", "lang", "source") == CLEAN
-    assert rows_of(docs.where("doc_id = 50"), "text", "n_chars", "score") == [(prose(50, 40), len(prose(50, 40)), "extra")]
+    shortened = rows_of(docs.where("doc_id = 50"), "text", "n_chars", "score")
+    assert shortened == [(prose(50, 40), len(prose(50, 40)), "extra")]
 
     mixed = rows_of(mix(spark, docs, str(folder)), "doc_id", "text")
     assert len(mixed) > len(set(mixed)) and set(mixed) <= set(rows_of(docs, "doc_id", "text"))

@@ -56,12 +56,13 @@ def render_perspectives(turns: DataFrame, speaker_column: str = "role", part_cha
     participants = F.array_except("turns.speaker", F.lit(["", SYSTEM]))
     views = dialogues.withColumn("speaker", F.explode(participants))
     messages = F.transform("turns", lambda turn: _message(turn, F.col("speaker")))
+    lines = F.transform("messages", lambda message: F.concat(message["header"], message["body"], F.lit("\n")))
     return views.withColumn("messages", messages).select(
         "conv_id",
         "part",
         "speaker",
         F.size("messages").cast("long").alias("n_turns"),
-        F.array_join(F.transform("messages", lambda m: F.concat(m["header"], m["body"], F.lit("\n"))), "").alias("text"),
+        F.array_join(lines, "").alias("text"),
         _loss_spans(F.col("messages")).alias("loss_spans"),
     )
 

@@ -26,6 +26,14 @@ def keyed(documents: DataFrame) -> DataFrame:
     return documents.select(*document_key(), F.struct("*").alias("document"))
 
 
+def with_results(rows: DataFrame) -> DataFrame:
+    """Unfold the struct ``document``, with the fields of the struct ``result`` added to it or replacing its own."""
+    document = F.col("document")
+    for name in rows.schema["result"].dataType.names:
+        document = document.withField(name, F.col("result")[name])
+    return rows.select(document.alias("document")).select("document.*")
+
+
 def survivors(documents: DataFrame, decisions: DataFrame) -> DataFrame:
     """The documents that a deduplication marked as ``kept``. Of rows with the same id and text, one stays.
 

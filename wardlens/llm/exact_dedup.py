@@ -93,7 +93,9 @@ class Directory:
         return buckets, first + writer % (self.page_offsets[buckets + 1] - first)
 
 
-def find_exact_duplicates(documents: DataFrame, bucket_bytes: int = BUCKET_BYTES, key_bits: int = KEY_BITS) -> DataFrame:
+def find_exact_duplicates(
+    documents: DataFrame, bucket_bytes: int = BUCKET_BYTES, key_bits: int = KEY_BITS
+) -> DataFrame:
     """For each row: ``DOCUMENT_KEY``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
     Texts are equal if they are the same without ASCII white space, and ``text_sha256`` is the digest of that

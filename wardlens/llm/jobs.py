@@ -79,8 +79,8 @@ def token_counts(
 ) -> DataFrame:
     """Count each document's bytes and tokens, and flag those that exceed the context length."""
     counted = count_tokens(read_table(spark, input_dir, "documents"), load_vocabulary(model_file))
-    n_bytes = F.octet_length(whole_text()).cast("long")
-    return counted.select("doc_id", n_bytes.alias("n_bytes"), "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
+    n_bytes = F.octet_length(whole_text()).cast("long").alias("n_bytes")
+    return counted.select("doc_id", n_bytes, "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
 
 
 def exact_duplicates(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardlens.llm.documents import with_results
 from wardlens.llm.gru import PAD, ByteGru, lanes_of
 from wardlens.llm.ragged import Ragged, offsets_of, ranges
 from wardlens.llm.tasks import map_texts, struct_of, whole_text
@@ -99,11 +100,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     Only the text is read, and nothing is shuffled. A tie goes to the first language by name. A text that is null
     or has no letter gets ``und`` and 0, as do all texts if the model knows no language.
     """
-    rows = documents.select(
-        F.struct("*").alias("document"), map_texts(model.predict, "lang_pred string, score double", "text").alias("found")
-    )
-    document = F.col("document").withField("lang_pred", F.col("found.lang_pred")).withField("score", F.col("found.score"))
-    return rows.select(document.alias("document")).select("document.*")
+    result = map_texts(model.predict, "lang_pred string, score double", "text")
+    return with_results(documents.select(F.struct("*").alias("document"), result.alias("result")))
 
 
 def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float) -> DataFrame:

@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from wardlens.llm.license_templates import common_templates
 from wardlens.llm.ragged import Ragged, ranges
@@ -29,7 +30,9 @@ SHINGLE_WORDS = 3
 ROWS_PER_BAND = 2
 
 _WINDOWS_AT_ONCE = 128
-_NOTICES = "array<struct<license: string, containment: double, first_word: long, last_word: long>>"
+_NOTICES = pa.list_(
+    pa.struct({"license": pa.string(), "containment": pa.float64(), "first_word": pa.int64(), "last_word": pa.int64()})
+)
 
 
 @dataclass(frozen=True)
@@ -131,8 +134,7 @@ class LicenseScanner:
         for scale in self.scales:
             for row, match in scale.matches(shingles, familiar):
                 matches[row].add(match)
-        fields = {"license": pa.string(), "containment": pa.float64(), "first_word": pa.int64(), "last_word": pa.int64()}
-        return pa.array(list(map(_best_readings, matches)), pa.list_(pa.struct(fields)))
+        return pa.array(list(map(_best_readings, matches)), _NOTICES)
 
 
 def scan_licenses(documents: DataFrame, scanner: LicenseScanner | None = None) -> DataFrame:
@@ -142,7 +144,8 @@ def scan_licenses(documents: DataFrame, scanner: LicenseScanner | None = None) -
     (from 0). Both arrays are empty for a null or empty text. Each row is scanned by itself, whatever its other
     columns hold, and nothing is shuffled.
     """
-    scanned = documents.withColumn("notices", map_texts((scanner or LicenseScanner()).scan, _NOTICES, "text"))
+    scanner = scanner or LicenseScanner()
+    scanned = documents.withColumn("notices", map_texts(scanner.scan, from_arrow_type(_NOTICES).simpleString(), "text"))
     return scanned.withColumn("licenses", F.array_sort(F.array_distinct("notices.license")))
 
 

@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.llm.documents import DOCUMENT_KEY, document_id, document_key, keyed
+from wardlens.llm.documents import DOCUMENT_KEY, document_id, document_key, keyed, with_results
 from wardlens.llm.perfect_hash import PerfectHash, build_levels
 from wardlens.llm.ragged import Ragged, offsets_of
 from wardlens.llm.tasks import WHITESPACE, blocks, map_texts, read_shared, runs, struct_of, tasks_can_open, whole_text
@@ -86,11 +86,7 @@ class LineIndex:
         unknown lines.
         """
         in_place = self.n_bytes <= max_task_bytes and tasks_can_open(self.uri)
-        cleaned = self._probe_in_place(documents) if in_place else self._probe_at_shards(documents)
-        document = F.col("document")
-        for name in ("text", "n_lines", "n_dropped"):
-            document = document.withField(name, F.col("cleaned")[name])
-        return cleaned.select(document.alias("document")).select("document.*")
+        return with_results(self._probe_in_place(documents) if in_place else self._probe_at_shards(documents))
 
     def _probe_in_place(self, documents: DataFrame) -> DataFrame:
         rule, uri, n_shards = self.rule, self.uri, self.n_shards
@@ -101,10 +97,11 @@ class LineIndex:
             arrays = arrays or _Arrays([shard for batch in read_shared(uri) for shard in batch.to_pylist()], rule)
             lines = _Lines(texts)
             at, keys = lines.hashed(rule)
-            return lines.without(at[arrays.must_go(keys, keys[:, 0].view(np.int64) % n_shards, ids.take(lines.rows(at)))])
+            shards = keys[:, 0].view(np.int64) % n_shards
+            return lines.without(at[arrays.must_go(keys, shards, ids.take(lines.rows(at)))])
 
         cleaned = map_texts(clean, _Lines.RESULT, "text", document_id())
-        return documents.select(F.struct("*").alias("document"), cleaned.alias("cleaned"))
+        return documents.select(F.struct("*").alias("document"), cleaned.alias("result"))
 
     def _probe_at_shards(self, documents: DataFrame) -> DataFrame:
         rule = self.rule
@@ -132,7 +129,7 @@ class LineIndex:
         answers = answers.mapInArrow(answer, "doc_id long, text_key long, line long")
         dropped = materialize(answers.groupBy(*DOCUMENT_KEY).agg(F.collect_set("line").alias("dropped")))
         cleaned = map_texts(clean, _Lines.RESULT, "document.text", F.col("dropped"))
-        return salted_join(keyed(documents), dropped, DOCUMENT_KEY).select("document", cleaned.alias("cleaned"))
+        return salted_join(keyed(documents), dropped, DOCUMENT_KEY).select("document", cleaned.alias("result"))
 
 
 def drop_repeated_lines(documents: DataFrame, rule: LineRule = LineRule()) -> DataFrame:

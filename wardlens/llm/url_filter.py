@@ -68,14 +68,8 @@ def judge_urls(
     )
 
     decided = by_path.groupBy("page").agg(F.max(F.try_element_at("stack", F.lit(-1))).alias("best"))
-    return _repeated(decided, F.col("page.rows")).select(
-        F.col("page.id").alias(id_column),
-        "page.url",
-        "page.host",
-        "page.path",
-        "best.rule",
-        F.coalesce("best.verdict", F.lit(default)).alias("verdict"),
-    )
+    verdicts = decided.select("page.*", "best.rule", F.coalesce("best.verdict", F.lit(default)).alias("verdict"))
+    return _repeated(verdicts, F.col("rows")).drop("rows").withColumnRenamed("id", id_column)
 
 
 def _lowered(text: Column) -> Column:
@@ -94,8 +88,10 @@ def _canonical(rules: DataFrame) -> DataFrame:
 
 
 def _repeated(rows: DataFrame, times: Column, at_once: int = 10_000) -> DataFrame:
+    """Each row ``times`` times. Two short arrays stand in for one that might not fit in memory."""
     chunks = rows.withColumn("done", F.explode(F.sequence(F.lit(0), times - 1, F.lit(at_once))))
-    return chunks.withColumn("repeat", F.explode(F.sequence(F.lit(1), F.least(times - F.col("done"), F.lit(at_once)))))
+    in_chunk = F.sequence(F.lit(1), F.least(times - F.col("done"), F.lit(at_once)))
+    return chunks.withColumn("repeat", F.explode(in_chunk)).select(rows.columns)
 
 
 def _sweep(points: DataFrame, prefixes: DataFrame, per_range: int) -> DataFrame:
