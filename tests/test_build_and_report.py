@@ -54,7 +54,8 @@ def test_linked_tables_are_saved_by_month_and_describe_their_stays(built, datase
     description = ["adms_id", *linkage.STAY_DESCRIPTION]
     saved = built.read(dataset)
     assert set(rows_of(saved, *description)) <= set(rows_of(built.read("clean_admissions"), *description))
-    assert set(linkage.ORDER_DESCRIPTION) <= set(saved.columns) and all("/month=" in file for file in saved.inputFiles())
+    assert set(linkage.ORDER_DESCRIPTION) <= set(saved.columns)
+    assert all("/month=" in file for file in saved.inputFiles())
 
 
 @pytest.mark.parametrize("dataset", DATASETS)

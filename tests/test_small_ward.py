@@ -94,7 +94,13 @@ def test_series_gaps_can_be_filled(study):
 
 def test_audits_account_for_every_admission_and_event(spark, ward_dir):
     fates = rows_of(quality.cohort_attrition(spark, ward_dir).where("admissions > 0"), "fate", "admissions", "patients")
-    assert fates == [("duplicate", 2, 1), ("in_cohort", 3, 3), ("over_25", 1, 1), ("rejected", 1, 0), ("short_repeat", 1, 1)]
+    assert fates == [
+        ("duplicate", 2, 1),
+        ("in_cohort", 3, 3),
+        ("over_25", 1, 1),
+        ("rejected", 1, 0),
+        ("short_repeat", 1, 1),
+    ]
 
     events = quality.event_linkage_audit(spark, ward_dir).where("n_events > 0")
     # One order precedes the admission on its date, and one dose follows the discharge.

@@ -21,7 +21,10 @@ def operation(patient: int, start: str) -> dict:
 
 
 def test_an_operation_in_two_stays_or_in_none_counts_once(spark, tmp_path):
-    stays = [(1, "Renal", "2020-03-16 08:00", "2020-03-25 12:00"), (2, "Dental", "2020-03-24 15:00", "2020-03-24 19:00")]
+    stays = [
+        (1, "Renal", "2020-03-16 08:00", "2020-03-25 12:00"),
+        (2, "Dental", "2020-03-24 15:00", "2020-03-24 19:00"),
+    ]
     keys = [{"src_row": n, "encounter_key": n, "project_id": 1, "start_datetime": start} for n, _, start, _ in stays]
     starts = ["2020-03-17 10:00"] * 3 + ["2020-03-24 10:00", "2020-03-24 16:00"]
     tables = {

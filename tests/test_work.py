@@ -78,13 +78,10 @@ def test_one_late_row_costs_no_more_after_ten_times_the_history(spark, tmp_path,
 
 def test_overlapping_stays_do_not_multiply_the_doses_that_are_counted(spark, tmp_path):
     first = at("2020-01-01 10:00")
-    stays = [
-        {"src_row": n, "project_id": 1, "start_datetime": first + timedelta(n % 20), "end_datetime": first + timedelta(30 + n // 20)}
-        for n in range(500)
-    ]
-    doses = [
-        {"project_id": 1, "drug_name": "SALINE", "start_datetime": first + timedelta(21, minutes=n)} for n in range(4000)
-    ]
+    spans = enumerate((first + timedelta(n % 20), first + timedelta(30 + n // 20)) for n in range(500))
+    stays = [{"src_row": n, "project_id": 1, "start_datetime": start, "end_datetime": end} for n, (start, end) in spans]
+    times = (first + timedelta(21, minutes=n) for n in range(4000))
+    doses = [{"project_id": 1, "drug_name": "SALINE", "start_datetime": time} for time in times]
     study = Study(spark, write_extracts(tmp_path, {ADMISSIONS: stays, DOSES: doses}))
     assert study.dose_rows.count() < len(doses) + 200
     assert rows_of(study.daily_doses.agg(F.sum("doses"))) == [(500 * 4000,)]

@@ -98,7 +98,8 @@ def saved_versions(store: TableStore, version: int | None = None) -> DataFrame:
 def quarantine_invalid(store: TableStore, amendments: DataFrame) -> None:
     """Add the invalid amendments to their quarantine, each once."""
     invalid, quarantine = invalid_amendments(amendments), quarantine_of(AMENDMENTS)
-    store.append(quarantine, invalid.subtract(store.read(quarantine)) if store.commit(quarantine) else invalid.distinct())
+    unseen = invalid.subtract(store.read(quarantine)) if store.commit(quarantine) else invalid.distinct()
+    store.append(quarantine, unseen)
 
 
 def merge_amendments(store: TableStore, amendments: DataFrame) -> DataFrame:

@@ -63,7 +63,8 @@ def _changes_of_cover(orders: DataFrame) -> DataFrame:
     covered = F.col("covered_until")
 
     def change(week: Column, by: int, started: Column, resumed: Column) -> Column:
-        return F.struct(week.alias("week"), F.lit(by).alias("change"), started.alias("started"), resumed.alias("resumed"))
+        kind = started.alias("started"), resumed.alias("resumed")
+        return F.struct(week.alias("week"), F.lit(by).alias("change"), *kind)
 
     begins = change(F.greatest("first", covered), 1, covered.isNull(), F.col("first") > covered)
     ends = change(F.col("until"), -1, F.lit(False), F.lit(False))

@@ -28,5 +28,6 @@ def variable_labels(report: DataFrame) -> DataFrame:
         F.when(table == SPECIALTY_TABLE, variable).otherwise(worded).alias("label"),
         F.when((table == WEEKLY_TABLE) & variable.endswith("_per_bed_days"), BED_DAYS_PER).alias("per"),
     )
-    drugs = unique_column_names(variables.where(table == DRUG_TABLE), F.lit(CLASS_PREFIXES[THERAPEUTIC_CLASS]), "variable")
+    prefix = F.lit(CLASS_PREFIXES[THERAPEUTIC_CLASS])
+    drugs = unique_column_names(variables.where(table == DRUG_TABLE), prefix, "variable")
     return measures.unionByName(drugs.drop("column_name").withColumn("per", F.lit(DOSES_PER)))

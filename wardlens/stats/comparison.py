@@ -68,13 +68,14 @@ def compare_periods(
     fixed_kind = _per_variable({name: _fixed_kind(rows, name, kinds or {}) for name in variables})
     is_zero_or_one = (F.count("value") == 2) & (F.min("value") == 0) & (F.max("value") == 1)
     inferred_kind = F.when(is_zero_or_one, DICHOTOMOUS).when(F.count("value") < MIN_CONTINUOUS_VALUES, CATEGORICAL)
-    kind = F.broadcast(counts.groupBy(*keys).agg(F.coalesce(fixed_kind, inferred_kind, F.lit(CONTINUOUS)).alias("kind")))
+    chosen_kind = F.coalesce(fixed_kind, inferred_kind, F.lit(CONTINUOUS))
+    kind = F.broadcast(counts.groupBy(*keys).agg(chosen_kind.alias("kind")))
 
     is_continuous = F.col("kind") == CONTINUOUS
     numbers = compare_values(counts.where(F.col("level").isNull()), keys)
     continuous = _continuous_rows(join_null_safe(numbers, kind, keys).where(is_continuous), labels)
-    as_level = F.when(F.col("kind") == DICHOTOMOUS, (F.col("value") == 1).cast("string")).otherwise(plain_number("value"))
-    level = F.coalesce("level", as_level).alias("level")
+    as_flag = F.when(F.col("kind") == DICHOTOMOUS, (F.col("value") == 1).cast("string"))
+    level = F.coalesce("level", as_flag, plain_number("value")).alias("level")
     levels = materialize(regroup(join_null_safe(counts, kind, keys).where(~is_continuous), [*keys, "kind", level]))
     described = describe_levels(levels, [*keys, "kind"], F.col("kind") == DICHOTOMOUS)
     tested = join_null_safe(described, independence_test(levels, keys, yates=yates), keys)
