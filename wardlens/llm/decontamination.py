@@ -132,7 +132,7 @@ def _seeds(texts: DataFrame, wanted: Callable[[np.ndarray], np.ndarray]) -> Data
     def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in blocks(batch["text"]):
-                yield pa.concat_batches(of_block(batch[rows]))
+                yield from filter(len, of_block(batch[rows]))
 
     return texts.mapInArrow(of_partition, ", ".join([*(f"{name} long" for name in ids), _SEED_COLUMNS]))
 
