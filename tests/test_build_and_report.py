@@ -13,6 +13,7 @@ from tests.support import (
     deliver,
     interrupted_before_commit,
     rows_of,
+    spark_settings,
     write_extracts,
 )
 from wardlens import Study, StudySettings, TableStore, build_study_datasets, study_report

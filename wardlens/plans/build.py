@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from wardlens.datasets.rates import wide_rates
 from wardlens.functions.dates import month_start
+from wardlens.operators.reshape import constant_table
 from wardlens.plans.study import Study
 from wardlens.session import run_together
 from wardlens.settings import DEFAULT_SETTINGS, INPATIENT_MODE, OUTPATIENT_MODE, StudySettings
@@ -25,25 +26,19 @@ Plan = Callable[[Study], DataFrame]
 
 INPUTS = (*schemas.STUDY_EXTRACTS, schemas.HOLIDAYS)
 
-DAILY_RATES = (
-    "therapeutic_class_dot",
-    "pharmaceutical_class_dot",
-    "therapeutic_class_rate",
-    "daily_administration_rate",
-)
-
-# The datasets of one stage depend only on those of earlier stages.
+# The datasets of one stage depend only on those of earlier stages. Each stage pairs large tables with small
+# ones, whose many short steps would leave the cluster idle by themselves.
 STAGES = (
-    ("clean_administrations", "clean_orders", "clean_admissions", "clean_theatre", "eligible_orders"),
+    ("clean_admissions", "clean_administrations", "clean_orders", "clean_theatre", "eligible_orders"),
+    ("admission_administrations", "admission_facts", "admission_theatre", "occupancy_by_specialty"),
     (
-        "admission_administrations",
+        "therapeutic_class_dot",
+        "pharmaceutical_class_dot",
+        "therapeutic_class_rate",
+        "daily_administration_rate",
         "admission_day_orders",
-        "admission_facts",
-        "admission_theatre",
         "patient_day_spine",
-        "occupancy_by_specialty",
     ),
-    DAILY_RATES,
 )
 DATASETS = tuple(dataset for stage in STAGES for dataset in stage)
 
@@ -92,7 +87,10 @@ COMPANIONS: dict[str, dict[str, Plan]] = {
     },
     "admission_theatre": {"daily_operations": attrgetter("daily_operations")},
     "therapeutic_class_dot": _wide("therapeutic_class_dot", schemas.THERAPEUTIC_CLASS),
-    "therapeutic_class_rate": _wide("therapeutic_class_rate", schemas.THERAPEUTIC_CLASS),
+    "therapeutic_class_rate": {
+        **_wide("therapeutic_class_rate", schemas.THERAPEUTIC_CLASS),
+        "daily_class_doses": attrgetter("daily_class_doses"),
+    },
     "pharmaceutical_class_dot": _wide("pharmaceutical_class_dot", schemas.PHARMACEUTICAL_CLASS),
 }
 
@@ -124,9 +122,22 @@ def publish(study: Study, store: TableStore, dataset: str, stamp: str = "") -> D
     return rows
 
 
-def _size_of(dataset: str, rows: DataFrame) -> DataFrame:
-    patients = F.count_distinct("project_id") if "project_id" in rows.columns else F.lit(None).cast("long")
-    return rows.agg(F.lit(dataset).alias("dataset"), F.count("*").alias("row_count"), patients.alias("patients"))
+def _sizes(store: TableStore) -> DataFrame:
+    """The rows and patients of every saved dataset, from one aggregation over all of them."""
+    tables = {dataset: store.read(dataset) for dataset in DATASETS}
+    listing = [(dataset, "project_id" in rows.columns) for dataset, rows in tables.items()]
+    parts = [constant_table(store.spark, "dataset string, has_patients boolean", listing)]
+    for dataset, has_patients in listing:
+        patient = ["project_id"] if has_patients else []
+        parts.append(tables[dataset].select(F.lit(dataset).alias("dataset"), *patient))
+    return (
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+        .groupBy("dataset")
+        .agg(
+            F.count_if(F.col("has_patients").isNull()).alias("row_count"),
+            F.when(F.bool_or("has_patients"), F.count_distinct("project_id")).alias("patients"),
+        )
+    )
 
 
 def build_study_datasets(
@@ -142,7 +153,5 @@ def build_study_datasets(
     store, stamp = TableStore(spark, output_dir), input_stamp(study)
     with scratch_scope(spark, output_dir):
         for stage in STAGES:
-            if stage == DAILY_RATES and any(store.stamp(dataset) != stamp for dataset in stage):
-                study.sum_dose_rows()
             run_together(spark, lambda dataset: publish(study, store, dataset, stamp), stage)
-    return reduce(DataFrame.unionByName, (_size_of(dataset, store.read(dataset)) for dataset in DATASETS))
+    return _sizes(store)

@@ -31,7 +31,7 @@ FIGURES = {
 }
 
 # The saved datasets that spare a report most of its work.
-REUSABLE_DATASETS = ("clean_admissions", "eligible_orders", "admission_administrations", "therapeutic_class_rate")
+REUSABLE_DATASETS = ("clean_admissions", "eligible_orders", "daily_class_doses", "therapeutic_class_rate")
 
 
 def reuse_finished_build(study: Study, store: TableStore) -> None:

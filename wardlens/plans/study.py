@@ -13,7 +13,7 @@ from wardlens.reports import cohort, comparisons, weekly
 from wardlens.session import run_together
 from wardlens.settings import DEFAULT_SETTINGS, StudySettings
 from wardlens.sources.extracts import Extracts
-from wardlens.sources.schemas import ADMISSIONS, EPISODES, THERAPEUTIC_CLASS
+from wardlens.sources.schemas import ADMISSIONS, EPISODES, PHARMACEUTICAL_CLASS, THERAPEUTIC_CLASS
 from wardlens.sources.scratch import materialize
 
 
@@ -43,6 +43,7 @@ class Study:
     ) -> None:
         self.extracts = Extracts(spark, data_dir)
         self.settings, self.sharing = settings, sharing
+        self._has_saved_links = False
 
     def with_admissions(self, rows: DataFrame) -> Study:
         """The same study on other admissions. The work on doses alone is not repeated."""
@@ -64,11 +65,7 @@ class Study:
         elif dataset == "admission_administrations":
             self.doses_and_empty_days = rows
             self.stay_doses = rows.where(F.col(linkage.DOSE_TIME).isNotNull())
-            self.dose_rows = self.single_dose_rows
-
-    def sum_dose_rows(self) -> None:
-        """Let every daily rate start from one pass over the dose rows."""
-        self.dose_rows = self.class_exposures = rates.exposures(self.dose_rows, *rates.CLASS_PREFIXES)
+            self._has_saved_links = True
 
     # Cleaned extracts
 
@@ -204,7 +201,12 @@ class Study:
 
     @planned_once
     def dose_rows(self) -> DataFrame:
-        """The weighted rows that the daily rates count. Overlapping stays share theirs."""
+        """The weighted rows that the daily rates count. Overlapping stays share theirs.
+
+        If the linked doses have been saved, one pass over them is written out for all the rates instead.
+        """
+        if self._has_saved_links:
+            return rates.exposures(self.single_dose_rows, THERAPEUTIC_CLASS, PHARMACEUTICAL_CLASS)
         days, doses = self.prepare("days", "doses")
         link = linkage.doses_and_empty_days if self.settings.count_empty_days else linkage.doses_in_stay
         return linkage.with_counts(link(linkage.alike_days(days), doses))
@@ -223,7 +225,7 @@ class Study:
     @planned_once
     def daily_doses(self) -> DataFrame:
         """The doses given within stays per date and patient class."""
-        if self.sharing:
+        if self.sharing or self._has_saved_links:
             return self.daily_class_doses
         return rates.dose_totals(self.dose_rows.where(F.col(linkage.DOSE_TIME).isNotNull()), *rates.CLASS_DAY)
 
@@ -235,7 +237,7 @@ class Study:
     @planned_once
     def class_exposures(self) -> DataFrame:
         """The dose rows summed per stay, date and therapeutic class."""
-        return rates.exposures(self.dose_rows, THERAPEUTIC_CLASS)
+        return self.dose_rows if self._has_saved_links else rates.exposures(self.dose_rows, THERAPEUTIC_CLASS)
 
     @planned_once
     def occupancy_by_specialty(self) -> DataFrame:
@@ -247,7 +249,7 @@ class Study:
 
     @planned_once
     def daily_administration_rate(self) -> DataFrame:
-        return rates.daily_administration_rate(self.dose_rows, self.patient_days)
+        return rates.daily_administration_rate(*self.prepare("dose_rows", "patient_days"))
 
     @planned_once
     def therapeutic_class_rate(self) -> DataFrame:
@@ -259,7 +261,7 @@ class Study:
 
     @planned_once
     def pharmaceutical_class_dot(self) -> DataFrame:
-        return rates.pharmaceutical_class_dot(self.dose_rows, self.patient_days, self.settings)
+        return rates.pharmaceutical_class_dot(*self.prepare("dose_rows", "patient_days"), self.settings)
 
     # The cohort
 
