@@ -143,7 +143,8 @@ def _link_tiles(tiles: DataFrame, rule: LinkRule) -> DataFrame:
             yield result.filter(passed_on | (~settled & (roots != nodes)))
 
     needed = tiles.select(*columns, "block", "other_block", "payload", "is_settled", "is_probe")
-    ordered = spread_out(needed, *_TILE).sortWithinPartitions(*_TILE, F.desc("is_probe"), F.desc("centrality"))
+    # The order is total, so a task that is run again after the loss of an executor returns the same forest.
+    ordered = spread_out(needed, *_TILE).sortWithinPartitions(*_TILE, F.desc("is_probe"), F.desc("centrality"), "node")
     unchanged = tiles.select(*columns, "payload", "is_settled").schema.toNullable()
     return ordered.mapInArrow(link, unchanged.add("root", "long"))
 
