@@ -2,7 +2,8 @@
 
 A stage takes the session, the documents that the stage before it kept, and the input folder. Its result is
 written as Parquet to the shared checkpoint folder and read again, so no lineage reaches across stages. All but the
-last return the columns that they were given. An empty table passes through as an empty table.
+last return the columns that they were given, whatever their names. Texts of any length are processed whole, rows
+with a null or repeated id are judged by their texts, and an empty table passes through as an empty table.
 """
 
 from __future__ import annotations

@@ -42,7 +42,7 @@ def render_perspectives(turns: DataFrame, speaker_column: str = "role", part_cha
     Neither is a participant, so a conversation of only those gives no row. Turns are ordered by number with
     nulls last, then by speaker and text; a repeated row is one turn. A null text is empty, a null ``conv_id`` is
     an id like any other, and further columns are left out. ``<|`` in a name or a text becomes ``<\\|``, so
-    that no message can pose as a marker.
+    that no message can pose as a marker. An empty table gives an empty result.
     """
     turns = turns.select(
         "conv_id",

@@ -74,7 +74,9 @@ def find_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 def flag_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """For each row: ``doc_id``, whether it is ``contaminated``, and its ``overlaps`` as ``find_overlaps`` has them.
 
-    A null or empty text is clean. Each row is judged by its own text, also if its id is null or repeated.
+    A null or empty text is clean, and a long one is searched to its end. Each row is judged by its own text, also
+    if its id is null or repeated. Further columns are left out. No documents give no rows, and with an empty
+    benchmark all are clean.
     """
     overlap = F.struct("item_id", "first_word", "last_word", "equal_words")
     found = find_overlaps(documents, benchmark).groupBy(*DOCUMENT_KEY)

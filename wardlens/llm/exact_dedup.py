@@ -101,7 +101,7 @@ def find_exact_duplicates(
     Texts are equal if they are the same without ASCII white space, and ``text_sha256`` is the digest of that
     form. Null, empty and blank texts are one group. The row with the most code points stays, then the one with the
     smallest id, where null is the largest. Each of several repeated rows counts, and one of them at most is
-    ``kept``. Further columns are left out.
+    ``kept``. Further columns are left out. Long texts are compared whole, and an empty table gives an empty result.
 
     ``documents`` are read twice. Neither ``bucket_bytes`` nor ``key_bits`` changes the result.
     """

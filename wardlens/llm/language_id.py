@@ -97,8 +97,9 @@ def fit_language_model(documents: DataFrame, training: Training = Training()) ->
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Every row with its most probable language as ``lang_pred``, and that probability as ``score``.
 
-    Only the text is read, and nothing is shuffled. A tie goes to the first language by name. A text that is null
-    or has no letter gets ``und`` and 0, as do all texts if the model knows no language.
+    Only the text is read, all of it, so repeated rows and nulls in other columns make no difference, and nothing is
+    shuffled. A tie goes to the first language by name. A text that is null or has no letter gets ``und`` and 0, as
+    do all texts if the model knows no language. Columns with the two names are replaced; an empty table stays empty.
     """
     result = map_texts(model.predict, "lang_pred string, score double", "text")
     return with_results(documents.select(F.struct("*").alias("document"), result.alias("result")))

@@ -141,8 +141,9 @@ def scan_licenses(documents: DataFrame, scanner: LicenseScanner | None = None) -
     """Every row with its ``notices`` in order of position, and with their distinct ``licenses`` sorted by name.
 
     A notice has the ``license``, the ``containment`` of the template, and its ``first_word`` and ``last_word``
-    (from 0). Both arrays are empty for a null or empty text. Each row is scanned by itself, whatever its other
-    columns hold, and nothing is shuffled.
+    (from 0). Both arrays are empty for a null or empty text. A long text is scanned to its end. Each row is scanned
+    by itself, also a repeated one or one with nulls in other columns, and nothing is shuffled. Columns with the
+    names of the two arrays are replaced, and an empty table stays empty.
     """
     scanner = scanner or LicenseScanner()
     scanned = documents.withColumn("notices", map_texts(scanner.scan, from_arrow_type(_NOTICES).simpleString(), "text"))

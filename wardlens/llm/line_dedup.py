@@ -137,7 +137,8 @@ def drop_repeated_lines(documents: DataFrame, rule: LineRule = LineRule()) -> Da
 
     Texts are split at line feeds, and a null or empty text is one empty line. A repeated line stays, as often as
     it occurs there, only under the largest id that holds it. Each row counts as a document, also a repeated one.
-    A row with a null id keeps no repeated line.
+    A row with a null id keeps no repeated line. Texts and lines may have any length. Other columns stay, except
+    any with the names of the two counts, and an empty table gives an empty result.
     """
     return LineIndex.build(documents, rule).clean(documents)
 

@@ -133,7 +133,8 @@ def count_tokens(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Every row with ``n_tokens``, exactly as ``sentencepiece`` counts its text.
 
     No begin or end token is added, and the names of special tokens are ordinary text. A null or empty text has 0
-    tokens. Each row is counted by itself, whatever its other columns hold, and nothing is shuffled.
+    tokens, and a long one is not truncated. Each row is counted by itself, also a repeated one or one with nulls in
+    other columns, and nothing is shuffled. An existing ``n_tokens`` is replaced, and an empty table stays empty.
     """
     return documents.withColumn("n_tokens", map_texts(lambda texts: pa.array(vocabulary.count(texts)), "long", "text"))
 

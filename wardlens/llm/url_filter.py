@@ -25,7 +25,7 @@ ALLOW, BLOCK = "allow", "block"
 RULE_COLUMNS = "host string, path string, verdict string"
 
 RULES_PER_RANGE = 10_000
-# Only the first key of each range reaches the driver. With more rules the ranges grow instead.
+# Only the first key of each range is fetched. With more rules the ranges grow instead.
 MAX_RANGES = 8192
 
 _LANES_PER_TASK = 4
@@ -48,7 +48,8 @@ def judge_urls(
     The host runs from the first ``://`` to the next ``/``, ``?`` or ``#`` and has A-Z lower-cased; the path runs
     on to ``?`` or ``#``. Both are empty if the URL is null or has no ``://``. Repeated rows and null ids are
     judged like any others, and further columns are left out. A rule given with both verdicts blocks, a null
-    path is empty, and a rule without a host or a known verdict is ignored.
+    path is empty, and a rule without a host or a known verdict is ignored. URLs may have any length. No pages give
+    no rows, and no rules give every page the default.
     """
     rules = materialize(_canonical(rules))
     urls = pages.groupBy(F.col(id_column).alias("id"), "url").agg(F.count("*").alias("rows"))
