@@ -51,14 +51,15 @@ def materialize(rows: DataFrame) -> DataFrame:
 def materialize_only(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
     """Materialize the result of ``compute`` and remove the tables that it wrote on the way."""
     table = scratch_table(spark)
-    with scratch_scope(spark, _scope.get().path if _scope.get() else None):
+    with scratch_scope(spark):
         return _written(compute(), table)
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession, output_dir: str | None = None) -> Iterator[None]:
     """Remove the tables materialized inside the block when it ends. Its results must have been saved by then."""
-    folder = scratch_folder(spark, output_dir)
+    enclosing = _scope.get()
+    folder = scratch_folder(spark, enclosing.path if enclosing else output_dir)
     token = _scope.set(folder)
     try:
         yield
