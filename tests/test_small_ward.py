@@ -12,6 +12,7 @@ from tests.support import day, rows_of, write_extracts
 from wardlens import DrugRules, Study, StudySettings
 from wardlens.quality import jobs as quality
 from wardlens.reports import rolling, weekly
+from wardlens.sources.schemas import ADMISSIONS, ORDERS, THERAPEUTIC_CLASS
 
 SETTINGS = StudySettings(min_level_rows=1)
 
@@ -110,6 +111,18 @@ def test_audits_account_for_every_admission_and_event(spark, ward_dir):
     assert doses == [(1, 3, 3, "equal"), (3, 2, 0, "more_reported"), (6, 0, 0, "equal")]
 
 
+def test_a_second_classification_and_a_stay_within_a_stay_are_reported(spark, tmp_path):
+    tables = {name: list(rows) for name, rows in small_ward.TABLES.items()}
+    tables[ORDERS].append(tables[ORDERS][0] | {THERAPEUTIC_CLASS: "Skin"})
+    inside = {"start_datetime": "2020-03-22 08:00", "end_datetime": "2020-03-22 09:30"}
+    tables[ADMISSIONS].append({"src_row": 9, "project_id": 1, **inside})
+    folder = write_extracts(tmp_path, tables)
+
+    assert rows_of(quality.drug_lookup_conflicts(spark, folder)) == [("d1", 2, 4, 4, 4)]
+    overlaps = quality.overlapping_stays(spark, folder)
+    assert rows_of(overlaps, "adms_id_a", "adms_id_b", "overlap_minutes", "involves_open_stay") == [(1, 9, 90, False)]
+
+
 def test_only_an_operation_that_went_ahead_and_took_time_counts(study):
     assert rows_of(study.daily_operations) == [(day("2020-03-21"), "Inpatient", 1)]
 
