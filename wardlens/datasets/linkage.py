@@ -172,9 +172,9 @@ def alike_days(days: DataFrame) -> DataFrame:
     """One row for all ``stays`` of a patient and class that cover the same hours of a date; ``adms_id`` names one.
 
     Doses that are only to be counted meet these rows instead of the days, so overlapping stays do not
-    multiply them.
+    multiply them. They are grouped in the shuffle that this join needs anyway.
     """
-    alike = _hours_of_the_day(days).groupBy(*PATIENT_DAY, "patient_class", *STAY_SPAN)
+    alike = _hours_of_the_day(days).repartition(*PATIENT_DAY).groupBy(*PATIENT_DAY, "patient_class", *STAY_SPAN)
     return alike.agg(F.min("adms_id").alias("adms_id"), F.count("*").alias("stays"))
 
 
