@@ -40,6 +40,18 @@ def test_a_bucket_that_cannot_split_gets_pages_for_several_writers():
     assert pages == [[0, 1], [0, 2], [0, 3], [0, 4], [0, 1]]
 
 
+@pytest.fixture(params=["tasks open the files", "only Spark opens the files"])
+def either_storage(request, monkeypatch):
+    if request.param == "only Spark opens the files":
+        monkeypatch.setattr("wardlens.llm.exact_dedup.tasks_can_open", lambda uri: False)
+
+
+@pytest.mark.usefixtures("either_storage")
+def test_an_empty_table_has_no_groups(spark):
+    assert find_exact_duplicates(documents(spark, [])).isEmpty()
+
+
+@pytest.mark.usefixtures("either_storage")
 @pytest.mark.parametrize(("bucket_bytes", "key_bits"), [(40_000, KEY_BITS), (200_000, 2)])
 def test_groups_are_right_with_small_buckets_and_with_colliding_keys(spark, bucket_bytes, key_bits):
     draw, gaps = random.Random(7), [" ", "", "\n", " \t", "\u00a0"]

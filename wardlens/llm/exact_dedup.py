@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from wardlens.llm.documents import DOCUMENT_KEY, document_key, survivors
 from wardlens.llm.ragged import offsets_of
-from wardlens.llm.tasks import WHITESPACE, blocks, read_shared, tasks_can_open, whole_text
+from wardlens.llm.tasks import WHITESPACE, blocks, read_shared, streamed_runs, tasks_can_open, whole_text
 from wardlens.operators.joins import never_broadcast
 from wardlens.operators.skew import task_count
 from wardlens.sources.scratch import materialize, materialize_only, scratch_table
@@ -46,6 +46,8 @@ _ENTRY_COLUMNS = (
     "key long, content binary, size long, best_chars long, best_id long, best_key long, "
     "members array<struct<doc_id: long, text_key: long>>"
 )
+_OWNER_COLUMNS = ["entry", "key", "content", "size", "best_chars", "best_id", "best_key"]
+_GROUP_COLUMNS = "entry long, is_best boolean, keep_id long, group_size long, text_sha256 string"
 
 
 @dataclass(frozen=True)
@@ -116,36 +118,47 @@ def drop_exact_duplicates(documents: DataFrame) -> DataFrame:
 def _find(documents: DataFrame, bucket_bytes: int, key_bits: int) -> DataFrame:
     spark = documents.sparkSession
     index = scratch_table(spark)
-    uri = index.uri
-    if not tasks_can_open(uri):
-        raise RuntimeError(f"The index needs a checkpoint folder that Arrow can open, and {uri} is not one")
     texts = documents.select(*document_key(), whole_text().alias("text"))
     directory = _plan_directory(texts, bucket_bytes, key_bits)
-    n_buckets, n_pages = len(directory.page_offsets) - 1, int(directory.page_offsets[-1])
+    n_pages = int(directory.page_offsets[-1])
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entries in _entries(batches, key_bits):
             buckets, pages = directory.locate(entries["key"].to_numpy(), TaskContext.get().partitionId())
             yield entries.append_column("bucket", pa.array(buckets)).append_column("page", pa.array(pages))
 
-    def own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for bucket in (bucket for batch in batches for bucket in batch["id"].to_pylist()):
-            if directory.page_offsets[bucket + 1] > directory.page_offsets[bucket]:
-                yield from _resolve_bucket(f"{uri}/bucket={bucket}")
-
     placed = texts.mapInArrow(place, f"{_ENTRY_COLUMNS}, bucket int, page int")
     pages = placed.repartitionById(max(n_pages, 1), "page").drop("page")
     pages = pages.withColumn("entry", F.monotonically_increasing_id())
     pages.write.parquet(index.path, partitionBy="bucket")
 
-    owners = spark.range(n_buckets, numPartitions=min(n_buckets, task_count(documents)))
-    groups = owners.mapInArrow(own, "entry long, is_best boolean, keep_id long, group_size long, text_sha256 string")
-    members = spark.read.schema(pages.schema).parquet(index.path).select("entry", "members")
+    stored = spark.read.schema(pages.schema).parquet(index.path)
+    groups, members = _resolve_buckets(stored, index.uri, directory), stored.select("entry", "members")
     rows = members.join(never_broadcast(groups), "entry").select("*", F.posexplode("members").alias("rank", "member"))
     kept = F.col("is_best") & (F.col("rank") == 0)
     return rows.select("member.*", "keep_id", "group_size", kept.alias("kept"), "text_sha256")
 
 
+def _resolve_buckets(stored: DataFrame, uri: str, directory: Directory) -> DataFrame:
+    """Owners open their buckets' files. On storage that only Spark can read, Spark brings the pages to them."""
+    has_pages = np.diff(directory.page_offsets) > 0
+    n_owners = min(len(has_pages), task_count(stored))
+
+    def from_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for bucket in (bucket for batch in batches for bucket in batch["id"].to_pylist()):
+            if has_pages[bucket]:
+                yield from _resolve_bucket(read_shared(f"{uri}/bucket={bucket}", _OWNER_COLUMNS))
+
+    def from_shuffle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pages in streamed_runs(batches, ["bucket"]):
+            yield from _resolve_bucket(pages)
+
+    if tasks_can_open(uri):
+        return stored.sparkSession.range(len(has_pages), numPartitions=n_owners).mapInArrow(from_files, _GROUP_COLUMNS)
+    dealt = stored.select("bucket", *_OWNER_COLUMNS).repartitionById(n_owners, "bucket")
+    return dealt.sortWithinPartitions("bucket").mapInArrow(from_shuffle, _GROUP_COLUMNS)
+
+
 def _entries(batches: Iterator[pa.RecordBatch], key_bits: int) -> Iterator[pa.RecordBatch]:
     """One entry for each distinct text of a block, with its members best first."""
     whitespace = WHITESPACE.encode()
@@ -212,24 +225,27 @@ def _link_of(chain: list[_Group], content: bytes) -> _Group:
     return chain[-1]
 
 
-def _resolve_bucket(uri: str) -> Iterator[pa.RecordBatch]:
-    """Tell each entry of a bucket its group. The pages are streamed twice, so only distinct texts are held."""
+def _resolve_bucket(pages: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Tell each entry of a bucket its group. Only distinct texts are held, and sixteen bytes for each entry."""
     chains: dict[int, list[_Group]] = defaultdict(list)
-    for page in read_shared(uri, ["entry", "key", "content", "size", "best_chars", "best_id", "best_key"]):
-        for entry, key, content, size, chars, doc_id, text_key in zip(*page.to_pydict().values()):
+    chained = []
+    for page in pages:
+        groups = []
+        for entry, key, content, size, chars, doc_id, text_key in zip(*map(page.to_pydict().get, _OWNER_COLUMNS)):
             group = _link_of(chains[key], content)
             group.size += size
             rank = (-chars, doc_id is None, doc_id or 0, text_key, entry)
             if rank < group.best:
                 group.best, group.keep_id = rank, doc_id
+            groups.append(group)
+        # A view of the column would keep the whole page in memory.
+        chained.append((page["entry"].to_numpy().copy(), groups))
 
-    for page in read_shared(uri, ["entry", "key", "content"]):
-        entries, keys, contents = page.to_pydict().values()
-        groups = [_link_of(chains[key], content) for key, content in zip(keys, contents)]
+    for entries, groups in chained:
         yield pa.record_batch(
             {
-                "entry": page["entry"],
-                "is_best": [group.best[-1] == entry for group, entry in zip(groups, entries)],
+                "entry": entries,
+                "is_best": entries == [group.best[-1] for group in groups],
                 "keep_id": pa.array([group.keep_id for group in groups], pa.int64()),
                 "group_size": [group.size for group in groups],
                 "text_sha256": [hashlib.sha256(group.content).hexdigest() for group in groups],

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -51,20 +53,22 @@ def struct_of(**fields: pa.Array | np.ndarray) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
-def runs(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    """Regroup batches that are sorted by integer ``keys`` into one batch per key. The caller bounds their size."""
-    pieces, current = [], None
+def _slices(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[list[int], pa.RecordBatch]]:
     for batch in filter(len, batches):
         columns = np.column_stack([batch[key].to_numpy() for key in keys])
         cuts = [0, *(np.flatnonzero((columns[1:] != columns[:-1]).any(axis=1)) + 1).tolist(), len(batch)]
         for start, stop, key in zip(cuts, cuts[1:], columns[cuts[:-1]].tolist()):
-            if pieces and key != current:
-                yield pa.concat_batches(pieces)
-                pieces = []
-            pieces.append(batch.slice(start, stop - start))
-            current = key
-    if pieces:
-        yield pa.concat_batches(pieces)
+            yield key, batch[start:stop]
+
+
+def streamed_runs(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[Iterator[pa.RecordBatch]]:
+    """Split batches that are sorted by integer ``keys`` into one stream per key, to be read in turn."""
+    return (map(itemgetter(1), run) for _, run in groupby(_slices(batches, keys), itemgetter(0)))
+
+
+def runs(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """Each of the ``streamed_runs`` as one batch. The caller bounds their size."""
+    return (pa.concat_batches(list(run)) for run in streamed_runs(batches, keys))
 
 
 def _storage(uri: str) -> tuple[FileSystem, str]:
