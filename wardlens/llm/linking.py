@@ -54,7 +54,7 @@ def spanning_links(members: DataFrame, payloads: DataFrame, rule: LinkRule, narr
     once. ``payloads`` has one ``payload`` per ``node``.
     """
     members = members.withColumn("weight", F.least(F.ceil(F.col("items") / _ITEMS_PER_MEMBER), F.lit(PIVOT_BLOCK)))
-    placed = matched(materialize(_distinct_groups(members)), salt_hot_keys(members, ["group"]), ["group"])
+    placed = matched(_distinct_groups(members), salt_hot_keys(members, ["group"]), ["group"])
     first = materialize(_link_tiles(_pivot_tiles(placed.join(never_broadcast(payloads), "node")), rule))
     links = first.select("node", "root")
 
@@ -136,7 +136,7 @@ def _link_tiles(tiles: DataFrame, rule: LinkRule) -> DataFrame:
             )
             labels = _components(rule.sets(tile["payload"]), int(probes.sum()), settled, rule)
             now_settled = settled.any() & (labels == labels[settled.argmax()])
-            roots = np.where(now_settled, tile["pivot"].to_numpy(), nodes[labels])
+            roots = np.where(now_settled, tile["pivot"].to_numpy(), _smallest_alike(nodes, labels))
             payloads = tile["payload"].take(pa.array(np.arange(len(tile)), mask=~passed_on))
             found = {"payload": payloads, "is_settled": now_settled, "root": roots}
             result = pa.record_batch({name: tile[name] for name in columns} | found)
@@ -149,6 +149,13 @@ def _link_tiles(tiles: DataFrame, rule: LinkRule) -> DataFrame:
     return ordered.mapInArrow(link, unchanged.add("root", "long"))
 
 
+def _smallest_alike(nodes: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """The smallest node under each one's label. Stars around these are what ``connected_components`` ends with."""
+    smallest = nodes.copy()
+    np.minimum.at(smallest, labels, nodes)
+    return smallest[labels]
+
+
 def _components(sets: Ragged, n_probes: int, settled: np.ndarray, rule: LinkRule) -> np.ndarray:
     """Label each member by a member of its component. Each of the first ``n_probes`` meets all later members."""
     labels = np.where(settled, settled.argmax(), np.arange(len(sets)))

@@ -31,8 +31,7 @@ from wardlens.llm.ragged import Ragged, offsets_of, ranges
 from wardlens.llm.tasks import map_texts, struct_of, whole_text
 from wardlens.llm.words import Words
 from wardlens.operators.graph import connected_components
-from wardlens.operators.joins import Lookup, matched, never_broadcast, salted_join
-from wardlens.operators.skew import salt_hot_keys
+from wardlens.operators.joins import Lookup, never_broadcast, salted_join
 from wardlens.sources.scratch import materialize, materialize_only
 
 
@@ -165,8 +164,8 @@ def _distinct_sets(sketched: DataFrame) -> DataFrame:
 
 def _shared_values(postings: DataFrame) -> DataFrame:
     """Per ``node``, as ``shared``, the ``count`` and ``value`` of those that others have too, rarest first."""
-    repeated = materialize(postings.groupBy("value").count().where(F.col("count") > 1))
-    shared = matched(repeated, salt_hot_keys(postings, ["value"]), ["value"]).groupBy("node")
+    repeated = postings.groupBy("value").count().where(F.col("count") > 1)
+    shared = salted_join(postings, repeated, ["value"], "inner").groupBy("node")
     return shared.agg(F.sort_array(F.collect_list(F.struct("count", "value"))).alias("shared"))
 
 
@@ -240,10 +239,10 @@ def _groups(links: DataFrame) -> DataFrame:
 
 def _decide(sketched: DataFrame, nodes: DataFrame, groups: DataFrame) -> DataFrame:
     linked = materialize(nodes.select("node", "digest", "first").join(never_broadcast(groups), "node"))
-    firsts = materialize(linked.groupBy("group").agg(F.min("first").alias("first")))
-    candidates = matched(firsts, salt_hot_keys(linked.select("group", "digest"), ["group"]), ["group"]).drop("group")
+    firsts = linked.groupBy("group").agg(F.min("first").alias("first"))
+    candidates = salted_join(linked.select("group", "digest"), firsts, ["group"], "inner").drop("group")
     candidates = candidates.unionByName(nodes.where(F.col("copies") > 1).select("digest", "first"))
-    winners = materialize(candidates.groupBy("digest").agg(F.min("first").alias("winner")))
+    winners = candidates.groupBy("digest").agg(F.min("first").alias("winner"))
 
     is_alone = F.col("winner").isNull()
     has_won = F.col("winner.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("winner.text_key") == F.col("text_key"))
