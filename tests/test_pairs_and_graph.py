@@ -41,6 +41,14 @@ def test_repeated_partners(spark, catch_all):
     assert rows_of(repeated_partners(memberships(spark, baskets), ["occasion"], "item")) == expected
 
 
+@pytest.mark.usefixtures("splitting")
+def test_a_hub_keeps_all_its_partners_when_its_pairs_are_dealt_out(spark):
+    spokes = [item for item in range(120) if item != 60]
+    baskets = [range(100), *([60, spoke] for spoke in spokes), *([60, spoke] for spoke in spokes[::7])]
+    expected = sorted(pair for pair, n in shared_occasions(baskets).items() if n > 1)
+    assert rows_of(repeated_partners(memberships(spark, baskets), ["occasion"], "item")) == expected
+
+
 def test_a_catch_all_occasion_is_never_expanded(spark):
     # Its five billion pairs could not be listed in the time that this test takes.
     baskets = [range(100_000), [1, 2], [3, 100_001]]

@@ -59,11 +59,9 @@ def repeated_partners(memberships: DataFrame, occasion: Sequence[str], item: str
 
     for own, other in (PAIR, PAIR[::-1]):
         attends = shared.select(F.col("item").alias(other), "occasion", F.lit(1).alias("attends"))
-        candidates = (
-            candidates.join(largest.withColumnRenamed("item", own), own)
-            .join(attends, [other, "occasion"], "left")
-            .select(*PAIR, (F.col("occasions") + F.zeroifnull("attends")).alias("occasions"))
-        )
+        with_largest = _join_pairs(candidates, largest.withColumnRenamed("item", own), [own], "inner")
+        checked = _join_pairs(with_largest, attends, [other, "occasion"], "left")
+        candidates = checked.select(*PAIR, (F.col("occasions") + F.zeroifnull("attends")).alias("occasions"))
     return candidates.where(F.col("occasions") > 1).select(PAIR)
 
 
@@ -84,7 +82,8 @@ def partner_links(memberships: DataFrame, occasion: Sequence[str], item: str) ->
     circle_crowds = materialize(crowds.join(circles.select(F.col("circle").alias("item")), "item"))
     between = _both_ways(repeated_partners(circle_crowds, ["occasion"], "item"))
     within = circles.where(F.col("crowds") > 1).select(F.col("circle").alias("item"), F.col("circle").alias("other"))
-    reached = materialize(between.unionByName(within).join(circles, F.col("other") == F.col("circle")))
+    sizes = circles.select(F.col("circle").alias("other"), "members")
+    reached = materialize(_join_pairs(between.unionByName(within), sizes, ["other"], "inner"))
     # A circle that reaches any other also reaches itself, and an item is not its own partner.
     reach = reached.groupBy(F.col("item").alias("circle")).agg((F.sum("members") - 1).alias("partners"))
     through_circles = salted_join(circle_of, reach, ["circle"], "inner").withColumnRenamed("circle", "other")
@@ -99,6 +98,11 @@ def partner_links(memberships: DataFrame, occasion: Sequence[str], item: str) ->
     )
 
 
+def _join_pairs(pairs: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join pairs by one of their ends. A hub can be in most of them, so they are computed once and salted."""
+    return salted_join(materialize(pairs), table, keys, how)
+
+
 def _shared_occasions(memberships: DataFrame, occasion: Sequence[str], item: str) -> DataFrame:
     """Rows of ``item`` and ``occasion`` where that has two or more. It is a struct that starts with its ``size``."""
     sizes = memberships.groupBy(*occasion).agg(F.count("*").alias("_size")).where(F.col("_size") > 1)
@@ -144,8 +148,9 @@ def _with_shared_crowds(pairs: DataFrame, circle_of: DataFrame, circle_crowds: D
     """Add how many crowded occasions each pair shares; null for none."""
     ends = ["circle_a", "circle_b"]
     for item, circle in zip(PAIR, ends):
-        pairs = pairs.join(circle_of.toDF(item, circle), item, "left")
+        pairs = _join_pairs(pairs, circle_of.toDF(item, circle), [item], "left")
     pairs = materialize(pairs)
     attended_a, attended_b = (circle_crowds.withColumnRenamed("item", circle) for circle in ends)
-    shared = pairs.select(ends).distinct().join(attended_a, "circle_a").join(attended_b, ["circle_b", "occasion"])
+    of_first = _join_pairs(pairs.select(ends).dropna().distinct(), attended_a, ["circle_a"], "inner")
+    shared = _join_pairs(of_first, attended_b, ["circle_b", "occasion"], "inner")
     return salted_join(pairs, shared.groupBy(*ends).agg(F.count("*").alias("shared_crowds")), ends)
