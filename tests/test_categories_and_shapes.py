@@ -65,6 +65,13 @@ def test_column_names_match_taking_them_one_by_one(spark):
     assert rows_of(named) == [(name, x, x[4:].replace("_", " ").capitalize()) for name, x in zip(names, taken)]
 
 
+def test_a_large_family_of_names_without_latin_letters_is_numbered_in_order(spark):
+    names = [chr(0x20000 + number) for number in range(30_000)]
+    named = unique_column_names(frame(spark, "name string", zip(names)), F.lit("dtc"), "name")
+    expected = ["dtc", *(f"dtc_{rank}" for rank in range(2, len(names) + 1))]
+    assert rows_of(named, "name", "column_name") == list(zip(names, expected))
+
+
 def test_indicator_columns_for_awkward_levels(spark):
     rows = frame(spark, "id int, level string", [(1, "a.b"), (1, "a.b"), (1, None), (2, "A`B"), (2, "id")])
     wide = pivot_indicators(rows, ["id"], "level", "x")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -35,8 +35,9 @@ def unique_column_names(levels: DataFrame, prefix: Column, level: str) -> DataFr
     """Give each distinct level a unique snake-case ``column_name`` and a readable ``label``.
 
     Levels choose in code-point order. One whose name is taken gets the first free suffix of ``_2``,
-    ``_3`` and so on. Names can clash only if they differ in nothing but such suffixes, so each family
-    of spellings is settled on its own.
+    ``_3`` and so on. That is mostly its rank among the levels with the same name, which a sort gives. Ranked
+    names can clash only within a family that differs in nothing but such suffixes. Only a family in which
+    they do is gathered, for its members to choose one by one.
     """
 
     def claim(taken: Column, member: Column) -> Column:
@@ -47,9 +48,17 @@ def unique_column_names(levels: DataFrame, prefix: Column, level: str) -> DataFr
 
     others = [name for name in levels.columns if name != level]
     words = F.translate(F.substr("column_name", F.length(prefix) + 2), "_", " ")
+    rank = F.row_number().over(Window.partitionBy("_family", "_base").orderBy(level))
+    has_no_clash = F.max("_claims").over(Window.partitionBy("_family")) == 1
     return (
         levels.withColumn("_base", snake_case(F.concat_ws("_", prefix, F.coalesce(level, F.lit(MISSING_MARK)))))
-        .groupBy(F.regexp_replace("_base", "(_[0-9]+)+$", ""))
+        .withColumn("_family", F.regexp_replace("_base", "(_[0-9]+)+$", ""))
+        .repartition("_family")
+        .withColumn("_ranked", F.concat_ws("_", "_base", F.when(rank > 1, rank)))
+        .withColumn("_claims", F.count("*").over(Window.partitionBy("_family", "_ranked")))
+        .withColumn("_settled", F.when(has_no_clash, F.col("_ranked")))
+        .withColumn("_base", F.coalesce("_settled", "_base"))
+        .groupBy("_family", "_settled")
         .agg(F.sort_array(F.collect_list(F.struct(level, "_base", *others))).alias("_member"))
         .withColumn("column_name", F.aggregate("_member", F.array().cast("array<string>"), claim))
         .select(F.inline(F.arrays_zip("_member", "column_name")))
