@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.operators.skew import SALT, salt_hot_keys, with_matching_salts
@@ -40,6 +40,15 @@ def _size_in_bytes(table: DataFrame) -> int:
     return table.agg(F.sum(row)).first()[0] or 0
 
 
+def _broadcast_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(MAX_BROADCAST_BYTES_SETTING, str(MAX_BROADCAST_BYTES)))
+
+
+def broadcast_rows(spark: SparkSession, columns: int) -> int:
+    """How many rows a table with this many numeric columns may have and still be broadcast."""
+    return _broadcast_bytes(spark) // (_BYTES_PER_FIELD * columns)
+
+
 class Lookup:
     """A table to join to large ones, derived from data and therefore of unknown size.
 
@@ -49,8 +58,7 @@ class Lookup:
 
     def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:
         self.table, self.keys = materialize(table), keys
-        limit = int(table.sparkSession.conf.get(MAX_BROADCAST_BYTES_SETTING, str(MAX_BROADCAST_BYTES)))
-        self.is_small = _size_in_bytes(self.table) <= limit
+        self.is_small = _size_in_bytes(self.table) <= _broadcast_bytes(table.sparkSession)
 
     def join_to(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Join with ``rows`` on the left."""
