@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.llm.documents import DOCUMENT_KEY, document_key, keyed
+from wardlens.llm.documents import DOCUMENT_KEY, DocumentLookup, document_key, keyed
 from wardlens.llm.ragged import Ragged
 from wardlens.llm.tasks import blocks, whole_text
 from wardlens.llm.words import Words, hash_at
@@ -90,7 +90,7 @@ def flag_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows, with all their columns, that ``flag_contaminated`` finds clean."""
-    contaminated = Lookup(find_overlaps(documents, benchmark).select(*DOCUMENT_KEY).distinct(), DOCUMENT_KEY)
+    contaminated = DocumentLookup(find_overlaps(documents, benchmark).select(*DOCUMENT_KEY).distinct())
     return contaminated.join_to(keyed(documents), "left_anti").select("document.*")
 
 

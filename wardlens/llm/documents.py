@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+from functools import cached_property, reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.llm.tasks import whole_text
-from wardlens.operators.joins import Lookup
+from wardlens.operators.joins import Lookup, broadcast_rows
+from wardlens.sources.scratch import materialize
 
 # Together these tell a document from any other, even one with the same id or without one.
 DOCUMENT_KEY = ["doc_id", "text_key"]
 
+# A key sets three of the 64 bits in one cell of a filter. At this load, about one in six other keys passes too.
+MAX_KEYS_PER_CELL = 16
+_BIT_SHIFTS = (46, 52, 58)
+
 
 def document_id() -> Column:
     return F.col("doc_id").cast("long").alias("doc_id")
@@ -34,13 +41,49 @@ def with_results(rows: DataFrame) -> DataFrame:
     return rows.select(document.alias("document")).select("document.*")
 
 
+class DocumentLookup(Lookup):
+    """A table about some of the documents, by ``DOCUMENT_KEY``, that is joined without moving the other texts.
+
+    If it is too large to broadcast, a Bloom filter of its keys is broadcast within the same limit, and only the
+    documents that pass it are shuffled. All are shuffled if there are too many keys even for that. The join itself
+    decides in each case, so the result is the same.
+    """
+
+    def __init__(self, table: DataFrame) -> None:
+        super().__init__(table, DOCUMENT_KEY)
+        self._n_cells = broadcast_rows(table.sparkSession, columns=2)
+
+    def join_to(self, rows: DataFrame, how: str = "left") -> DataFrame:
+        if self.is_small or self._filter is None:
+            return super().join_to(rows, how)
+        cell, bits = self._cell_and_bits()
+        probed = rows.join(F.broadcast(self._filter), cell == F.col("_cell"), "left")
+        passes = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+        candidates, others = (probed.where(side).drop("_cell", "_bits") for side in (passes, ~passes))
+        joined = super().join_to(candidates, how)
+        return joined if how in ("inner", "left_semi") else joined.unionByName(others, allowMissingColumns=True)
+
+    @cached_property
+    def _filter(self) -> DataFrame | None:
+        if self.table.count() > self._n_cells * MAX_KEYS_PER_CELL:
+            return None
+        cell, bits = self._cell_and_bits()
+        return materialize(self.table.groupBy(cell.alias("_cell")).agg(F.bit_or(bits).alias("_bits")))
+
+    def _cell_and_bits(self) -> tuple[Column, Column]:
+        hashed, one = F.xxhash64(*DOCUMENT_KEY), F.lit(1).cast("long")
+        places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in _BIT_SHIFTS)
+        bits = (F.call_function("shiftleft", one, place) for place in places)
+        return F.pmod(hashed, F.lit(self._n_cells)), reduce(lambda some, more: some.bitwiseOR(more), bits)
+
+
 def survivors(documents: DataFrame, decisions: DataFrame) -> DataFrame:
     """The documents that a deduplication marked as ``kept``. Of rows with the same id and text, one stays.
 
-    Only the keys of the exceptions are looked up. While they fit a broadcast, no text is shuffled.
+    Only the keys of the exceptions are looked up, so the other texts can stay where they are.
     """
     verdicts = decisions.groupBy(*DOCUMENT_KEY).agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
-    exceptions = Lookup(verdicts.where(~F.col("kept") | (F.col("rows") > 1)).drop("rows"), DOCUMENT_KEY)
+    exceptions = DocumentLookup(verdicts.where(~F.col("kept") | (F.col("rows") > 1)).drop("rows"))
     staying = exceptions.join_to(keyed(documents), "left_anti")
     if not exceptions.table.where("kept").isEmpty():
         repeated = exceptions.join_to(keyed(documents), "inner").where("kept").drop("kept")

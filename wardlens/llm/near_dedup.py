@@ -26,12 +26,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.llm import linking
-from wardlens.llm.documents import DOCUMENT_KEY, document_key, survivors
+from wardlens.llm.documents import DOCUMENT_KEY, DocumentLookup, document_key, survivors
 from wardlens.llm.ragged import Ragged, offsets_of, ranges
 from wardlens.llm.tasks import map_texts, struct_of, whole_text
 from wardlens.llm.words import Words
 from wardlens.operators.graph import connected_components
-from wardlens.operators.joins import Lookup, never_broadcast, salted_join
+from wardlens.operators.joins import never_broadcast, salted_join
 from wardlens.sources.scratch import materialize, materialize_only
 
 
@@ -133,7 +133,7 @@ def _find(documents: DataFrame, similarity: Similarity) -> DataFrame:
 
     details = listed.select("node", "first.*", F.col("n_shingles").alias("items"), "centrality")
     neighbours = materialize(_groups(likely).join(never_broadcast(details), "node"))
-    wanted = Lookup(neighbours.select(*DOCUMENT_KEY, "node"), DOCUMENT_KEY)
+    wanted = DocumentLookup(neighbours.select(*DOCUMENT_KEY, "node"))
     texts = wanted.join_to(documents.select(*document_key(), whole_text().alias("payload")), "inner")
     texts = texts.select("node", "payload").dropDuplicates(["node"])
     confirmed = linking.spanning_links(neighbours, texts, similarity, partial(_narrow_by_counting, similarity))
