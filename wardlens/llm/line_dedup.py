@@ -21,11 +21,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.llm.documents import DOCUMENT_KEY, document_id, document_key, keyed, with_results
+from wardlens.llm.documents import DOCUMENT_KEY, DocumentLookup, document_id, document_key, keyed, with_results
 from wardlens.llm.perfect_hash import PerfectHash, build_levels
 from wardlens.llm.ragged import Ragged, offsets_of
 from wardlens.llm.tasks import WHITESPACE, blocks, map_texts, read_shared, runs, struct_of, tasks_can_open, whole_text
-from wardlens.operators.joins import salted_join
 from wardlens.operators.skew import salt_hot_keys, spread_out, task_count, with_matching_salts
 from wardlens.sources.scratch import materialize, scratch_scope, scratch_table
 
@@ -127,9 +126,9 @@ class LineIndex:
         together = spread_out(probes.unionByName(shards, allowMissingColumns=True), *lane)
         answers = together.sortWithinPartitions(*lane, F.col("levels").isNull())
         answers = answers.mapInArrow(answer, "doc_id long, text_key long, line long")
-        dropped = materialize(answers.groupBy(*DOCUMENT_KEY).agg(F.collect_set("line").alias("dropped")))
+        dropped = DocumentLookup(answers.groupBy(*DOCUMENT_KEY).agg(F.collect_set("line").alias("dropped")))
         cleaned = map_texts(clean, _Lines.RESULT, "document.text", F.col("dropped"))
-        return salted_join(keyed(documents), dropped, DOCUMENT_KEY).select("document", cleaned.alias("result"))
+        return dropped.join_to(keyed(documents)).select("document", cleaned.alias("result"))
 
 
 def drop_repeated_lines(documents: DataFrame, rule: LineRule = LineRule()) -> DataFrame:
