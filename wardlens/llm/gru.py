@@ -2,6 +2,9 @@
 
 Sequences are columns of a matrix of steps by lanes, filled up with ``PAD``. Both directions advance in the same
 array operations, so arrays have an axis of two directions before their lanes.
+
+The gates are hard sigmoids (Courbariaux et al., 2015) and the candidate is a softsign (Glorot and Bengio, 2010).
+They need only plain arithmetic, whereas the logistic function and tanh would be the dearest part of each step.
 """
 
 from __future__ import annotations
@@ -34,7 +37,9 @@ class ByteGru:
             return random.normal(0, scale, shape).astype(dtype)
 
         inputs, scale = drawn(0.3, 3, 2 * _SYMBOLS, units), 0.5 / units**0.5
-        inputs[_UPDATE] += 0.5
+        inputs[:_CANDIDATE] *= 0.5
+        inputs[_RESET] += 0.5
+        inputs[_UPDATE] += 0.75
         inputs[_UPDATE, [PAD, _SYMBOLS + PAD]] = _HOLD
         return cls(inputs, drawn(scale, 3, 2, units, units), drawn(scale, 2, labels, units), drawn(0, labels, 1))
 
@@ -49,15 +54,12 @@ class ByteGru:
         scores = np.empty((steps, 2, len(self.bias), lanes), state.dtype)
         for step, read in enumerate(_both_directions(symbols)):
             gates, recalled = self.inputs.take(read, axis=1), state @ self.recurrent
-            # The logistic function is written through tanh, which is faster and cannot overflow.
             switches = gates[:_CANDIDATE]
             switches += recalled[:_CANDIDATE]
-            np.tanh(switches, out=switches)
-            switches += 1
-            switches *= 0.5
+            switches.clip(0, 1, out=switches)
             reset, update, candidate = gates
             candidate += reset * recalled[_CANDIDATE]
-            np.tanh(candidate, out=candidate)
+            candidate /= np.abs(candidate) + 1
             previous, state = state, state - candidate
             state *= update
             state += candidate
@@ -85,9 +87,9 @@ class ByteGru:
             previous, (reset, update, candidate), recalled, state = tape[step]
             d_outputs += by_direction[step] @ state
             d_state += by_direction[step].swapaxes(1, 2) @ self.outputs
-            d_candidate = d_state * (1 - update) * (1 - candidate * candidate)
-            d_gates[step, _RESET] = d_candidate * recalled * 2 * reset * (1 - reset)
-            d_gates[step, _UPDATE] = d_state * (previous - candidate) * 2 * update * (1 - update)
+            d_candidate = d_state * (1 - update) * np.square(1 - np.abs(candidate))
+            d_gates[step, _RESET] = d_candidate * recalled * _is_between_bounds(reset)
+            d_gates[step, _UPDATE] = d_state * (previous - candidate) * _is_between_bounds(update)
             d_gates[step, _CANDIDATE] = d_candidate
             d_recalled = d_gates[step].copy()
             d_recalled[_CANDIDATE] *= reset
@@ -113,6 +115,11 @@ class ByteGru:
                 weight -= rate * mean / (np.sqrt(square) + 1e-8)
 
 
+def _is_between_bounds(gate: np.ndarray) -> np.ndarray:
+    """The slope of a hard sigmoid, given its value."""
+    return (gate > 0) & (gate < 1)
+
+
 def _both_directions(symbols: np.ndarray) -> np.ndarray:
     """Step by direction by lane: the rows of ``inputs`` that are read."""
     return np.stack([symbols, symbols[::-1] + _SYMBOLS], axis=1)
