@@ -18,7 +18,7 @@ WHITESPACE = " \t\n\v\f\r"
 # Names that the operators use for their own working and result columns.
 CLASHING_NAMES = (
     "key count rows row document text_key kept rank rate copies copy score n_lines n_tokens notices seed "
-    "node group part speaker host page shard entry _salt"
+    "node group part speaker host page shard entry _salt token_ids decoded depth digest position slot"
 ).split()
 
 SYLLABLES = {"aa": "ka to mi ru na se", "bb": "ber gung sch lich tz ö", "cc": "eau oi que ç ain eux"}

@@ -24,6 +24,9 @@ JOBS = {
         jobs.exact_duplicates,
         jobs.license_notices,
         jobs.language_predictions,
+        jobs.byte_bpe_round_trip,
+        jobs.token_alignment,
+        jobs.conversation_prefixes,
     )
 }
 
@@ -33,7 +36,7 @@ def run(spark: SparkSession, job: str, input_dir: str, output_dir: str) -> None:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    listing = "\n".join(f"  {name:22}{inspect.getdoc(job)}" for name, job in JOBS.items())
+    listing = "\n".join(f"  {name:23}{inspect.getdoc(job)}" for name, job in JOBS.items())
     parser = argparse.ArgumentParser(
         prog="wardlens.llm", description=__doc__, epilog=listing, formatter_class=argparse.RawDescriptionHelpFormatter
     )

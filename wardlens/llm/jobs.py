@@ -7,6 +7,9 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlens.llm import digests
+from wardlens.llm.alignment import GroupColumn, TokenizerPair, align_tokenizers
+from wardlens.llm.byte_bpe import decode_ids, encode_texts, load_ranks
 from wardlens.llm.chat_format import render_perspectives
 from wardlens.llm.decontamination import flag_contaminated
 from wardlens.llm.exact_dedup import find_exact_duplicates
@@ -15,6 +18,7 @@ from wardlens.llm.licenses import scan_licenses
 from wardlens.llm.line_dedup import drop_repeated_lines
 from wardlens.llm.mixing import mix_sources, repetition_rates
 from wardlens.llm.near_dedup import Similarity, find_near_duplicates
+from wardlens.llm.prefix_trie import PrefixTrie, build_prefix_trie
 from wardlens.llm.tasks import whole_text
 from wardlens.llm.token_counts import count_tokens, load_vocabulary
 from wardlens.llm.url_filter import ALLOW, BLOCK, RULE_COLUMNS, judge_urls
@@ -31,6 +35,8 @@ URL_RULES = [
 ]
 NEAR_COPIES = Similarity(shingle_words=3, min_percent=85)
 TOKENIZER_MODEL = "piece_bpe_32k.model"
+BYTE_BPE_RANKS = "byte_bpe_50k.tiktoken"
+BYTE_BPE_TOKENIZER = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 4096
 FOLDS, HELD_OUT_FOLD = 4, 2
 
@@ -101,3 +107,34 @@ def language_predictions(spark: SparkSession, input_dir: str) -> DataFrame:
     documents = documents.withColumn("held_out", fold.eqNullSafe(HELD_OUT_FOLD))
     model = fit_language_model(documents.where(~F.col("held_out")))
     return identify_languages(documents, model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def byte_bpe_round_trip(spark: SparkSession, input_dir: str, rank_file: str = BYTE_BPE_RANKS) -> DataFrame:
+    """Encode each document with a byte-level BPE and decode it again, and give digests of the ids and the bytes."""
+    vocabulary = load_ranks(rank_file)
+    encoded = encode_texts(read_table(spark, input_dir, "documents").select("doc_id", "text"), vocabulary)
+    return decode_ids(encoded, vocabulary).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.arrow_udf(digests.of_ids, "string")("token_ids").alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def token_alignment(
+    spark: SparkSession, input_dir: str, a_file: str = BYTE_BPE_TOKENIZER, b_file: str = TOKENIZER_MODEL
+) -> DataFrame:
+    """Align each document's tokens under two tokenizers, and say how common its links are in the corpus."""
+    digest = GroupColumn("groups_sha256", "string", digests.of_groups)
+    return align_tokenizers(read_table(spark, input_dir, "documents"), TokenizerPair(a_file, b_file), digest)
+
+
+def conversation_prefixes(spark: SparkSession, input_dir: str) -> DataFrame:
+    """List every distinct opening of the conversations, with its members and what sharing it would save."""
+    return prefix_report(build_prefix_trie(read_table(spark, input_dir, "conversations")))
+
+
+def prefix_report(trie: PrefixTrie) -> DataFrame:
+    """One row per node, with a digest of the conversations that end there. A byte of text counts as a token."""
+    counts = "n_convs", "n_children", "n_leaves", F.col("saved_bytes").alias("saved_tokens")
+    return trie.with_end_digests().select("conv_id", "depth", "parent_conv_id", *counts, "ends_sha256")

@@ -64,6 +64,15 @@ class Ragged:
         """The same sequences with only the marked values."""
         return Ragged(self.values[keep], offsets_of(keep)[self.offsets])
 
+    def take(self, rows: np.ndarray) -> Ragged:
+        """The sequences with these numbers, in this order."""
+        lengths = self.lengths[rows]
+        return Ragged(self.values[ranges(self.starts[rows], lengths)], offsets_of(lengths))
+
+    def joined(self, firsts: np.ndarray) -> Ragged:
+        """Runs of consecutive sequences as one each. ``firsts`` has the first of each run, then the number of all."""
+        return Ragged(self.values, self.offsets[firsts])
+
     def heads(self, count: int) -> Ragged:
         """The first ``count`` values of each sequence."""
         lengths = np.minimum(self.lengths, count)
@@ -89,6 +98,10 @@ class Ragged:
     def to_lists(self) -> pa.ListArray:
         return pa.ListArray.from_arrays(self.offsets.astype(np.int32), self.values)
 
+    def to_binaries(self) -> pa.LargeBinaryArray:
+        """Sequences of bytes as binary values. Nothing is copied."""
+        return self.to_strings().view(pa.large_binary())
+
     def to_strings(self) -> pa.LargeStringArray:
         """Sequences of UTF-8 bytes as strings. Nothing is copied."""
         return pa.LargeStringArray.from_buffers(len(self), pa.py_buffer(self.offsets), pa.py_buffer(self.values))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import groupby
 from operator import itemgetter
 
@@ -21,6 +21,8 @@ WHITESPACE = " \t\n\v\f\r"
 
 # Working arrays are many times the size of their text, so tasks take this much text at a time.
 BLOCK_BYTES = 1 << 20
+# Work that gains from seeing many texts together, such as merging each distinct word once, takes this much.
+SHARD_BYTES = 8 << 20
 
 
 def whole_text(column: ColumnOrName = "text") -> Column:
@@ -49,6 +51,37 @@ def map_texts(function: Callable[..., pa.Array], result_type: str, text: ColumnO
     return F.arrow_udf(by_block, result_type).asNondeterministic()(whole_text(text), *others)
 
 
+def shards(batches: Iterable[pa.RecordBatch], max_bytes: int = SHARD_BYTES) -> Iterator[pa.RecordBatch]:
+    """Regroup batches with a ``text`` into ones of up to ``max_bytes``, or of one block if that is longer."""
+    pieces = (batch[rows] for batch in batches for rows in blocks(batch["text"], min(max_bytes, BLOCK_BYTES)))
+    return gathered(pieces, max_bytes)
+
+
+def gathered(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Join consecutive batches as long as they stay within ``max_bytes``."""
+    waiting, size = [], 0
+    for batch in filter(len, batches):
+        if waiting and size + batch.nbytes > max_bytes:
+            yield pa.concat_batches(waiting)
+            waiting, size = [], 0
+        waiting.append(batch)
+        size += batch.nbytes
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
+def map_shards(
+    function: Callable[[pa.Array], pa.Array], result_type: str, text: ColumnOrName, max_bytes: int = SHARD_BYTES
+) -> Column:
+    """Apply a function to Arrow arrays of texts, shard by shard, however few rows Spark sends at a time."""
+
+    def by_shard(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for shard in shards((pa.record_batch({"text": texts}) for texts in arrays), max_bytes):
+            yield function(shard["text"])
+
+    return F.arrow_udf(by_shard, result_type).asNondeterministic()(whole_text(text))
+
+
 def struct_of(**fields: pa.Array | np.ndarray) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
