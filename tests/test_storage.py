@@ -91,8 +91,21 @@ def test_only_the_result_of_a_computation_is_left(spark):
     assert files and not any(Location(spark, file).exists() for file in files)
 
 
-def test_the_shared_folder_is_the_setting_or_the_output_or_the_warehouse():
-    session = SimpleNamespace(conf={WAREHOUSE_SETTING: "warehouse"}, sparkContext=SimpleNamespace(getCheckpointDir=str))
+def session_on(spark, master: str) -> SimpleNamespace:
+    context = SimpleNamespace(getCheckpointDir=str, master=master)
+    settings = {WAREHOUSE_SETTING: "warehouse"}
+    return SimpleNamespace(conf=settings, sparkContext=context, _jvm=spark._jvm, _jsc=spark._jsc)
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_is_not_given_a_local_warehouse_as_scratch_space(spark, master):
+    with pytest.raises(ValueError, match=CHECKPOINT_SETTING):
+        shared_folder(session_on(spark, master))
+    assert shared_folder(session_on(spark, master), "output").path == "output"
+
+
+def test_the_shared_folder_is_the_setting_or_the_output_or_the_warehouse(spark):
+    session = session_on(spark, "local[8]")
     assert shared_folder(session).path == "warehouse"
     assert shared_folder(session, "output").path == "output"
     session.conf[CHECKPOINT_SETTING] = "checkpoints"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
@@ -10,6 +11,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from wardlens.sources.scratch import CHECKPOINT_SETTING
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -44,6 +47,17 @@ def build_session(master: str | None = None, options: Mapping[str, str] | None =
     return apply_defaults(builder.getOrCreate())
 
 
+def add_session_options(parser: ArgumentParser) -> None:
+    """Let a command line say where Spark runs and where intermediate tables go."""
+    parser.add_argument("--master", help="Spark master, such as local[8]; not needed under spark-submit")
+    parser.add_argument("--scratch", help=f"folder that all executors share; default: {CHECKPOINT_SETTING}")
+
+
+def session_from(options: Namespace) -> SparkSession:
+    """Start the session that the options of ``add_session_options`` describe."""
+    return build_session(options.master, {CHECKPOINT_SETTING: options.scratch} if options.scratch else None)
+
+
 def run_together(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit independent Spark jobs side by side, so that small ones do not leave the cluster idle."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:

@@ -6,6 +6,7 @@ loss of any executor, and Spark knows its true size when it decides whether to b
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -21,9 +22,15 @@ _scope: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession, output_dir: str | None = None) -> Location:
-    """A folder that all executors can reach: the checkpoint folder, else the job's output, else the warehouse."""
-    checkpoints = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    return Location(spark, checkpoints or output_dir or spark.conf.get(WAREHOUSE_SETTING))
+    """A folder that all executors can reach: the checkpoint folder, else the job's output, else the warehouse.
+
+    A warehouse on the local file system, which is Spark's default, is refused unless Spark runs in one process.
+    """
+    chosen = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir() or output_dir
+    folder = Location(spark, chosen or spark.conf.get(WAREHOUSE_SETTING))
+    if not chosen and folder.uri.startswith("file:") and not re.fullmatch(r"local(\[.*])?", spark.sparkContext.master):
+        raise ValueError(f"Executors may not share {folder.path}; set {CHECKPOINT_SETTING} or give --scratch")
+    return folder
 
 
 def scratch_folder(spark: SparkSession, output_dir: str | None = None) -> OwnFolder:
