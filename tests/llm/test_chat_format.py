@@ -9,7 +9,7 @@ import pytest
 
 from tests.llm.corpora import prose, runs_python, with_clashes
 from tests.support import frame, rows_of
-from wardlens.llm.chat_format import END, render_perspectives
+from wardlens.llm.chat_format import END, PART_CHARS, render_perspectives
 
 TURNS = "conv_id long, turn long, role string, text string"
 
@@ -39,21 +39,47 @@ def test_each_participant_becomes_the_assistant_in_turn(spark):
     assert trained_on(views["bo"]) == [f"Hi 😀{END}", END] and trained_on(views["cy"]) == [f"Hey{END}"]
 
 
+def by_plain_rendering(said: list[tuple[str, str]]) -> dict[str, tuple[str, list[tuple[int, int]]]]:
+    views = {}
+    for assistant in {speaker for speaker, _ in said} - {"system", ""}:
+        text, spans = "", []
+        for speaker, words in said:
+            role = {assistant: "assistant", "system": "system", "": "user"}.get(speaker, f"user name={speaker}")
+            text += f"<|im_start|>{role}\n"
+            spans += [(len(text), len(text + words + END))] * (speaker == assistant)
+            text += f"{words}{END}\n"
+        views[assistant] = text, spans
+    return views
+
+
+def joined_parts(rows, conv_id: int | None) -> dict[str, tuple[str, list[tuple[int, int]]]]:
+    views = {}
+    for row in sorted((row for row in rows if row.conv_id == conv_id), key=lambda row: row.part):
+        text, spans = views.get(row.speaker, ("", []))
+        views[row.speaker] = text + row.text, spans + [(len(text) + at, len(text) + end) for at, end in row.loss_spans]
+    return views
+
+
 @pytest.mark.usefixtures("splitting")
-def test_a_long_conversation_survives_a_round_trip_through_its_parts(spark):
-    draw = random.Random(2)
-    said = [(draw.choice(["al", "bo", "user", "assistant"]), f"{prose(n, draw.randint(0, 9))}\né") for n in range(600)]
-    said[300] = ("al", prose("speech", 20_000))
-    turns = [(1, number, *turn) for number, turn in enumerate(said)] + [(2, 0, "al", "short")]
-    rows = render_perspectives(frame(spark, TURNS, turns * 2), part_chars=2000).collect()
-    assert [(row.part, parsed(row)) for row in rows if row.conv_id == 2] == [(0, [("al", "short")])]
-
-    parts = {}
-    for row in (row for row in rows if row.conv_id == 1):
-        assert parts.setdefault(row.part, parsed(row)) == parsed(row) and row.n_turns == len(parsed(row)) <= 40
-        assert trained_on(row) == [text + END for speaker, text in parsed(row) if speaker == row.speaker]
-    assert [turn for part in sorted(parts) for turn in parts[part]] == said
-    assert len(rows) - 1 == sum(len({speaker for speaker, _ in part}) for part in parts.values())
+@pytest.mark.parametrize("part_chars", [1, 2000, PART_CHARS])
+def test_each_participants_parts_join_into_a_plain_rendering(spark, part_chars):
+    draw, speakers = random.Random(2), ["al", "bo", "user", "assistant", "system", ""]
+    said = [(draw.choice(speakers), f"{prose(n, draw.randint(0, 9))}\né") for n in range(600)]
+    said[300], said[599] = ("al", prose("speech", 20_000)), ("latecomer", "bye")
+    dialogues = {1: said, 2: [("al", "short")], None: said[:90]}
+    turns = [(conv_id, number, *turn) for conv_id, said in dialogues.items() for number, turn in enumerate(said)]
+    rendered = render_perspectives(frame(spark, TURNS, turns * 2), part_chars=part_chars)
+    rows = rendered.collect()
+    for conv_id, said in dialogues.items():
+        assert joined_parts(rows, conv_id) == by_plain_rendering(said)
+    assert all(row.n_turns == len(parsed(row)) <= max(part_chars // 50, 1) for row in rows)
+    assert not runs_python(rendered)
+
+
+def test_an_answer_keeps_its_overlong_question(spark):
+    said = [("system", "Be brief."), ("user", "why " * PART_CHARS), ("assistant", "Because.")]
+    rows = render_perspectives(frame(spark, TURNS, [(1, number, *turn) for number, turn in enumerate(said)])).collect()
+    assert len(rows) == 4 and joined_parts(rows, 1) == by_plain_rendering(said)
 
 
 def test_nulls_ties_repeats_and_forged_markers(spark):

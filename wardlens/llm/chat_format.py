@@ -21,6 +21,7 @@ from wardlens.sources.scratch import materialize
 
 START, END = "<|im_start|>", "<|im_end|>"
 SYSTEM = "system"
+_NO_PARTICIPANTS = ["", SYSTEM]
 
 PART_CHARS = 500_000
 # What a turn counts for besides its text, so that a part also has a bounded number of empty turns.
@@ -35,8 +36,9 @@ def render_perspectives(turns: DataFrame, speaker_column: str = "role", part_cha
     Returns ``conv_id``, ``part``, ``speaker``, ``n_turns``, the rendered ``text``, and ``loss_spans``: the
     ``start`` and exclusive ``end``, in code points, of each of the speaker's messages with its end marker.
 
-    Nothing is cut off. A conversation goes on in a further ``part`` with the first turn that starts past
-    each multiple of ``part_chars``, and a part is rendered for those who speak in it.
+    To bound the size of a row, a conversation goes on in a further ``part`` with the first turn that starts past
+    each multiple of ``part_chars``. Every participant gets every part, also one in which they are silent, so their
+    texts in order of ``part`` always join into the whole dialogue. Spans count from the start of their part.
 
     ``system`` turns are shown as such to everyone, and turns with a null or empty speaker as a nameless user.
     Neither is a participant, so a conversation of only those gives no row. Turns are ordered by number with
@@ -51,10 +53,7 @@ def render_perspectives(turns: DataFrame, speaker_column: str = "role", part_cha
         whole_text(speaker_column).alias("speaker"),
         whole_text().alias("text"),
     )
-    in_order = F.sort_array(F.collect_set(F.struct(*_TURN_ORDER)))
-    dialogues = _with_part(turns, part_chars).groupBy("conv_id", "part").agg(in_order.alias("turns"))
-    participants = F.array_except("turns.speaker", F.lit(["", SYSTEM]))
-    views = dialogues.withColumn("speaker", F.explode(participants))
+    views = _views(turns, part_chars)
     messages = F.transform("turns", lambda turn: _message(turn, F.col("speaker")))
     lines = F.transform("messages", lambda message: F.concat(message["header"], message["body"], F.lit("\n")))
     return views.withColumn("messages", messages).select(
@@ -67,18 +66,32 @@ def render_perspectives(turns: DataFrame, speaker_column: str = "role", part_cha
     )
 
 
-def _with_part(turns: DataFrame, part_chars: int) -> DataFrame:
-    """Only overlong conversations need a running total, and for those it is spread over many tasks."""
+def _views(turns: DataFrame, part_chars: int) -> DataFrame:
+    """The ``turns`` of each ``part``, once for each ``speaker`` who takes part anywhere in the conversation.
+
+    Only overlong conversations need a running total and a table of speakers, and both are spread over many tasks.
+    """
     chars = F.length("text").cast("long") + _TURN_CHARS
     totals = turns.groupBy("conv_id").agg(F.sum(chars).alias("chars"))
     overlong = Lookup(totals.where(F.col("chars") > part_chars).select("conv_id"), ["conv_id"])
-    first_part = F.lit(0).cast("long")
     if overlong.table.isEmpty():
-        return turns.withColumn("part", first_part)
+        return _views_of_one_part(turns)
     long_turns = materialize(overlong.join_to(turns, "left_semi").distinct())
     summed = OrderedGroups.split(long_turns, ["conv_id"], _TURN_ORDER).scan(chars_so_far=running_sum(chars)).rows
-    parted = summed.withColumn("part", F.floor((F.col("chars_so_far") - chars) / part_chars)).drop("chars_so_far")
-    return overlong.join_to(turns, "left_anti").withColumn("part", first_part).unionByName(parted)
+    parts = _gathered(summed, F.floor((F.col("chars_so_far") - chars) / part_chars))
+    speakers = long_turns.select("conv_id", "speaker").where(~F.col("speaker").isin(_NO_PARTICIPANTS)).distinct()
+    long_views = Lookup(speakers, ["conv_id"]).join_to(parts, "inner")
+    return _views_of_one_part(overlong.join_to(turns, "left_anti")).unionByName(long_views)
+
+
+def _views_of_one_part(turns: DataFrame) -> DataFrame:
+    speakers = F.array_except("turns.speaker", F.lit(_NO_PARTICIPANTS))
+    return _gathered(turns, F.lit(0).cast("long")).withColumn("speaker", F.explode(speakers))
+
+
+def _gathered(turns: DataFrame, part: Column) -> DataFrame:
+    in_order = F.sort_array(F.collect_set(F.struct(*_TURN_ORDER)))
+    return turns.withColumn("part", part).groupBy("conv_id", "part").agg(in_order.alias("turns"))
 
 
 def _escaped(text: Column) -> Column:
