@@ -15,6 +15,7 @@ from wardlens.llm.decontamination import (
     SEED_MASKS,
     SEED_WORDS,
     WINDOW,
+    BenchmarkIndex,
     drop_contaminated,
     find_overlaps,
     flag_contaminated,
@@ -30,7 +31,7 @@ def by_trying_every_alignment(text: str, item: str) -> tuple[int, int, int] | No
     for shift in range(-len(theirs), len(ours)):
         equal = [at for at, word in enumerate(theirs, shift) if 0 <= at < len(ours) and ours[at] == word]
         windows += [[at for at in equal if first <= at < first + WINDOW] for first in equal]
-    found = [window for window in windows if len(window) >= max(min(MIN_EQUAL_WORDS, len(theirs)), SEED_WORDS)]
+    found = [window for window in windows if len(window) >= min(MIN_EQUAL_WORDS, len(theirs))]
     return (min(map(min, found)), max(map(max, found)), max(map(len, found))) if found else None
 
 
@@ -45,7 +46,8 @@ def test_some_mask_fits_whichever_words_are_replaced():
 @pytest.mark.parametrize("broadcast_bytes", ["32000000", "0"])
 def test_overlaps_match_trying_every_alignment(spark, splitting, broadcast_bytes):
     draw = random.Random(3)
-    items = [prose(("item", length), length) for length in (3, 6, 9, 12, 14, 16, 25, 40)]
+    items = [prose(("item", length), length) for length in (1, 3, 5, 6, 9, 12, 14, 16, 25, 40)]
+    items += [f"{prose('task', shared)} {prose(('case', case), 12)}" for shared in (8, 30) for case in range(3)]
     texts = []
     for number in range(250):
         item = draw.choice(items)
@@ -61,7 +63,9 @@ def test_overlaps_match_trying_every_alignment(spark, splitting, broadcast_bytes
     ]
     with spark_settings(spark, {MAX_BROADCAST_BYTES_SETTING: broadcast_bytes}):
         found = find_overlaps(documents(spark, enumerate(texts)), frame(spark, BENCHMARK, enumerate(items)))
-        assert rows_of(found.drop("text_key")) == expected and 40 < len(expected) < 200
+        assert rows_of(found.drop("text_key")) == expected
+    assert 40 < len({doc_id for doc_id, *_ in expected}) < 220
+    assert {row[1] for row in expected} == set(range(len(items)))
 
 
 def test_odd_rows_on_both_sides(spark):
@@ -74,12 +78,29 @@ def test_odd_rows_on_both_sides(spark):
     benchmark = with_clashes(frame(spark, BENCHMARK, items))
 
     flagged = flag_contaminated(docs, benchmark).select("doc_id", "contaminated", F.col("overlaps.item_id"))
-    expected = [(doc_id, True, [7]) for doc_id, _ in leaks] + [(doc_id, False, []) for doc_id, _ in clean]
+    expected = [(doc_id, True, [None, 7, 8]) for doc_id, _ in leaks] + [(doc_id, False, []) for doc_id, _ in clean]
     assert rows_of(flagged) == sorted_rows(expected)
     kept = drop_contaminated(docs, benchmark)
     assert kept.columns == docs.columns and rows_of(kept, "doc_id", "text") == sorted_rows(clean)
 
 
+def test_the_wording_of_a_task_is_matched_once_and_leads_to_all_its_items(spark):
+    task = prose("task", 60)
+    benchmark = frame(spark, BENCHMARK, [(case, f"{task} {prose(case, 10)}") for case in range(300)])
+    docs = documents(spark, [(1, " ".join(task.split()[:30]))])
+    assert rows_of(BenchmarkIndex(benchmark).find_passages(docs), "first_word", "last_word") == [(0, 29)]
+    assert rows_of(find_overlaps(docs, benchmark), "item_id", "last_word") == [(case, 29) for case in range(300)]
+
+
+def test_short_items_and_scripts_without_spaces(spark):
+    problem, question = "小明有五个苹果，他给了小红两个，现在他还剩下几个苹果？", "Who wrote the Blue Kettle?"
+    texts = [f"练习{problem}答案", problem.replace("五", "六").replace("，", ", "), f"Quiz: {question} Nobody.", question]
+    clean = ["小明有五个苹果。", "Who wrote the Red Kettle?"]
+    docs, benchmark = documents(spark, enumerate(texts + clean)), frame(spark, BENCHMARK, [(1, problem), (2, question)])
+    expected = [(0, 1, 2, 25, 16), (1, 1, 0, 23, 16), (2, 2, 1, 5, 5), (3, 2, 0, 4, 5)]
+    assert rows_of(find_overlaps(docs, benchmark).drop("text_key")) == expected
+
+
 def test_a_passage_split_over_two_documents_is_no_overlap(spark):
     item = prose("item", 20).split()
     halves = frame(spark, "doc_id long, text string", [(1, " ".join(item[:10])), (2, " ".join(item[10:]))]).coalesce(1)

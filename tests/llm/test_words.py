@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import plain_words
-from wardlens.llm.tasks import blocks, runs
+from wardlens.llm.tasks import blocks, runs, shards
 from wardlens.llm.words import Words
 
 TEXTS = st.lists(st.text("aAbÉé漢 \t\n\x0b\x00\x1c", max_size=60), max_size=6)
@@ -36,7 +36,12 @@ def test_long_words_differ_in_any_byte_and_in_the_order_of_their_parts():
 
 def test_alphanumeric_words_ignore_case_and_punctuation():
     hashes = Words.alphanumeric(pa.array(["¿ÉTÉ—“it’s”\u00a02.0。漢字", "été it s 2 0 漢字"])).hashes
-    assert len(hashes[0]) == 6 and np.array_equal(hashes[0], hashes[1])
+    assert len(hashes[0]) == 7 and np.array_equal(hashes[0], hashes[1])
+
+
+def test_each_character_of_an_unspaced_script_is_a_word():
+    hashes = Words.alphanumeric(pa.array(["ab漢12かな，ไทย𠀀한국어", "ab 漢 12 か な ไ ท ย 𠀀 한국어"])).hashes
+    assert len(hashes[0]) == 10 and np.array_equal(hashes[0], hashes[1])
 
 
 def test_blocks_cover_every_row_within_the_size():
@@ -44,6 +49,13 @@ def test_blocks_cover_every_row_within_the_size():
     assert [(rows.start, rows.stop) for rows in cut] == [(0, 3), (3, 4), (4, 5)]
 
 
+def test_shards_join_small_batches_and_cut_large_ones():
+    texts = [["a" * 100], [], ["b" * 100], ["c" * 100, "d" * 900, "e" * 100]]
+    batches = (pa.record_batch({"text": pa.array(batch, pa.string())}) for batch in texts)
+    initials = ["".join(text[0] for text in shard["text"].to_pylist()) for shard in shards(batches, 250)]
+    assert initials == ["ab", "c", "d", "e"]
+
+
 def test_runs_join_up_across_batches():
     batches = [pa.record_batch({"key": pa.array(keys, pa.int64())}) for keys in ([1, 1, 2], [], [2], [2, 3], [4])]
     assert [run["key"].to_pylist() for run in runs(iter(batches), ["key"])] == [[1, 1], [2, 2, 2], [3], [4]]

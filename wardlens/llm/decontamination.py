@@ -3,11 +3,14 @@
 A seed hashes the words under the ones of a mask and ignores those under its zeros, so it still matches when
 words have been replaced. Seeds of the benchmark and of the documents are joined on their hashes. Each carries
 the words around it, so a hit is verified where it is found and no text is shuffled.
+
+A passage that many items share, such as the wording of a task, is matched once. The passages of one set of items
+form a class, and a table of members leads from the class to each of them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -29,54 +32,81 @@ MIN_EQUAL_WORDS = 12
 # However 4 of 16 words are replaced, one of these masks fits somewhere on the 12 others.
 SEED_MASKS = ["111111", "111001101", "1100101101", "11010000111", "11010011001", "1101000100011"]
 SEED_WORDS = 6
+# An item with fewer words is its own seed.
+_WHOLE_ITEM_MASKS = {n_words: "1" * n_words for n_words in range(1, SEED_WORDS)}
 
 # The windows that contain a seed start up to this many words before it.
 _LEAD = WINDOW - SEED_WORDS
 _CONTEXT = range(-_LEAD, WINDOW)
-_SEED_COLUMNS = "seed long, position long, n_words long, context array<int>"
+_PASSAGE = ["seed", "item_context", "needed"]
+_SEED_COLUMNS = "seed long, span long, position long, n_words long, context array<int>"
+
+
+class BenchmarkIndex:
+    """The distinct passages around the seeds of a benchmark's items (``item_id``, ``text``)."""
+
+    def __init__(self, benchmark: DataFrame) -> None:
+        items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text"))
+        seeds = _seeds(items, [*SEED_MASKS, *_WHOLE_ITEM_MASKS.values()], _every_position)
+        seeds = seeds.where(F.col("span") >= F.least("n_words", F.lit(SEED_WORDS)))
+        needed = F.least("n_words", F.lit(MIN_EQUAL_WORDS)).alias("needed")
+        self._item_seeds = seeds.select("seed", F.col("context").alias("item_context"), needed, "item_id").distinct()
+        holders = F.bit_xor(F.xxhash64("item_id")).alias("passage_class")
+        self._passages = Lookup(self._item_seeds.groupBy(*_PASSAGE).agg(holders), ["seed"])
+
+    def members(self) -> DataFrame:
+        """Each ``passage_class`` with every ``item_id`` that has its passages."""
+        classed = salted_join(self._item_seeds, self._passages.table, _PASSAGE, "inner")
+        return classed.select("passage_class", "item_id").distinct()
+
+    def find_passages(self, documents: DataFrame) -> DataFrame:
+        """What ``find_overlaps`` returns, but per ``passage_class`` instead of per item."""
+        known = self._passages
+        short = known.table.where(F.col("needed") < SEED_WORDS).select("needed").distinct().collect()
+        masks = [*SEED_MASKS, *(_WHOLE_ITEM_MASKS[n_words] for (n_words,) in short)]
+        texts = documents.select(*document_key(), whole_text().alias("text"))
+        seeds = _seeds(texts, masks, _SeedFilter.of(known.table).passing)
+        hits = known.join_to(seeds if known.is_small else materialize(seeds), "inner")
+        hits = hits.withColumn("equal", _equal_places())
+
+        windows = [F.col("equal").bitwiseAND(((1 << WINDOW) - 1) << shift) for shift in range(_LEAD + 1)]
+        verified = [F.when(F.bit_count(window) >= F.col("needed"), window).otherwise(0) for window in windows]
+        # As a filter this would be pushed into the join, with the comparison spelled out again for every window.
+        hits = hits.withColumn("verified", F.explode(F.array_remove(F.array(_any_bits(verified)), 0)))
+
+        def word_at_top_bit(bits: Column) -> Column:
+            return F.col("position") - _LEAD + F.length(F.bin(bits)) - 1
+
+        return hits.groupBy(*DOCUMENT_KEY, "passage_class").agg(
+            F.min(word_at_top_bit(F.col("verified").bitwiseAND(-F.col("verified")))).alias("first_word"),
+            F.max(word_at_top_bit(F.col("verified"))).alias("last_word"),
+            F.max(F.greatest(*map(F.bit_count, windows))).alias("equal_words"),
+        )
 
 
 def find_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per document and benchmark item (``item_id``, ``text``) that overlap.
 
     They overlap if at least 12 of 16 consecutive words are the same, place by place; none is missed. Case, spacing
-    and punctuation play no part. An item of 6 to 11 words must appear whole. A shorter, empty or null one
-    matches nothing, as it could not be told from chance. Where several items have the very same passage, the
-    smallest id stands for them.
+    and punctuation play no part, and in scripts without spaces each character is a word. An item of fewer than 12
+    words must appear whole, however short it is, so leave out any that is an everyday phrase. Only an item without
+    a word matches nothing.
 
     Returns ``DOCUMENT_KEY``, ``item_id``, the ``first_word`` and ``last_word`` (from 0) of the document that are
     part of an overlap, and the most ``equal_words`` in a window. Rows with the same id and text count once.
     """
-    item_seeds = _seeds(benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text")), _every_position)
-    needed = F.least("n_words", F.lit(MIN_EQUAL_WORDS)).alias("needed")
-    passages = item_seeds.groupBy("seed", F.col("context").alias("item_context"), needed)
-    known = Lookup(passages.agg(F.min("item_id").alias("item_id")), ["seed"])
-
-    texts = documents.select(*document_key(), whole_text().alias("text"))
-    seeds = _seeds(texts, _SeedFilter.of(known.table).passing)
-    hits = known.join_to(seeds if known.is_small else materialize(seeds), "inner").withColumn("equal", _equal_places())
-
-    windows = [F.col("equal").bitwiseAND(((1 << WINDOW) - 1) << shift) for shift in range(_LEAD + 1)]
-    verified = [F.when(F.bit_count(window) >= F.col("needed"), window).otherwise(0) for window in windows]
-    # As a filter this would be pushed into the join, with the comparison spelled out again for every window.
-    hits = hits.withColumn("verified", F.explode(F.array_remove(F.array(_any_bits(verified)), 0)))
-
-    def word_at_top_bit(bits: Column) -> Column:
-        return F.col("position") - _LEAD + F.length(F.bin(bits)) - 1
-
-    return hits.groupBy(*DOCUMENT_KEY, "item_id").agg(
-        F.min(word_at_top_bit(F.col("verified").bitwiseAND(-F.col("verified")))).alias("first_word"),
-        F.max(word_at_top_bit(F.col("verified"))).alias("last_word"),
-        F.max(F.greatest(*map(F.bit_count, windows))).alias("equal_words"),
-    )
+    index = BenchmarkIndex(benchmark)
+    links = Lookup(index.members(), ["passage_class"]).join_to(materialize(index.find_passages(documents)), "inner")
+    extremes = {"first_word": F.min, "last_word": F.max, "equal_words": F.max}
+    return links.groupBy(*DOCUMENT_KEY, "item_id").agg(*(pick(name).alias(name) for name, pick in extremes.items()))
 
 
 def flag_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """For each row: ``doc_id``, whether it is ``contaminated``, and its ``overlaps`` as ``find_overlaps`` has them.
 
-    A null or empty text is clean, and a long one is searched to its end. Each row is judged by its own text, also
-    if its id is null or repeated. Further columns are left out. No documents give no rows, and with an empty
-    benchmark all are clean.
+    A null or empty text is clean, and a long one is searched to its end, for which a task needs some twenty times
+    its size. Each row is judged by its own text, also if its id is null or repeated. Further columns are left out. No
+    documents give no rows, and with an empty benchmark all are clean.
     """
     overlap = F.struct("item_id", "first_word", "last_word", "equal_words")
     found = find_overlaps(documents, benchmark).groupBy(*DOCUMENT_KEY)
@@ -90,7 +120,7 @@ def flag_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows, with all their columns, that ``flag_contaminated`` finds clean."""
-    contaminated = DocumentLookup(find_overlaps(documents, benchmark).select(*DOCUMENT_KEY).distinct())
+    contaminated = DocumentLookup(BenchmarkIndex(benchmark).find_passages(documents).select(*DOCUMENT_KEY).distinct())
     return contaminated.join_to(keyed(documents), "left_anti").select("document.*")
 
 
@@ -109,15 +139,15 @@ def _every_position(hashes: np.ndarray) -> np.ndarray:
     return np.arange(len(hashes))
 
 
-def _seeds(texts: DataFrame, wanted: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+def _seeds(texts: DataFrame, masks: Sequence[str], wanted: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
     """Replace ``text`` by the seeds that ``wanted`` picks. In a context, 0 stands for no word."""
     ids = [name for name in texts.columns if name != "text"]
 
     def of_block(block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         words = Words.alphanumeric(block["text"]).hashes
         padded = words.padded(WINDOW)
-        for number, mask in enumerate(SEED_MASKS):
-            hashes = hash_at(padded.values, [place for place, bit in enumerate(mask) if bit == "1"]) + number
+        for mask in masks:
+            hashes = hash_at(padded.values, [place for place, bit in enumerate(mask) if bit == "1"]) + int(mask, 2)
             at = wanted(hashes)
             at = at[(padded.values[at] != 0) & (padded.values[at + len(mask) - 1] != 0)]
             rows = padded.rows_at(at)
@@ -125,6 +155,7 @@ def _seeds(texts: DataFrame, wanted: Callable[[np.ndarray], np.ndarray]) -> Data
             context = Ragged(around.astype(np.int32) | (around != 0), np.arange(len(at) + 1) * len(_CONTEXT))
             found = {
                 "seed": hashes[at].view(np.int64),
+                "span": np.full(len(at), len(mask)),
                 "position": at - padded.starts[rows],
                 "n_words": words.lengths[rows],
                 "context": context.to_lists(),

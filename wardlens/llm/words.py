@@ -16,6 +16,27 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _FIRST_MIXER = np.uint64(0xBF58476D1CE4E5B9)
 _SECOND_MIXER = np.uint64(0x94D049BB133111EB)
 
+# Latin-1 signs, and general, CJK and full-width punctuation, as first and last code points.
+PUNCTUATION = [
+    (0x0080, 0x00BF),
+    (0x2000, 0x207F),
+    (0x3000, 0x303F),
+    (0xFF00, 0xFF0F),
+    (0xFF1A, 0xFF20),
+    (0xFF3B, 0xFF40),
+    (0xFF5B, 0xFF65),
+]
+# Scripts that put no spaces between words: Thai to Myanmar, Khmer, the kana and the Han characters.
+UNSPACED_SCRIPTS = [
+    (0x0E00, 0x109F),
+    (0x1780, 0x17FF),
+    (0x3040, 0x30FF),
+    (0x3400, 0x9FFF),
+    (0xF900, 0xFAFF),
+    (0xFF66, 0xFF9F),
+    (0x20000, 0x3FFFF),
+]
+
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -44,15 +65,13 @@ def _hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return hashes
 
 
-def _in_alphanumeric_word(data: np.ndarray) -> np.ndarray:
-    inside = (data - np.uint8(ord("a")) < 26) | (data - np.uint8(ord("0")) < 10) | (data >= 0x80)
-    leads = np.flatnonzero((data == 0xC2) | (data == 0xE2) | (data == 0xE3))
-    first, second = data[leads], data[leads + 1]
-    latin_signs = leads[first == 0xC2]
-    punctuation = leads[((first == 0xE2) & (second <= 0x81)) | ((first == 0xE3) & (second == 0x80))]
-    inside[latin_signs[:, None] + np.arange(2)] = False
-    inside[punctuation[:, None] + np.arange(3)] = False
-    return inside
+def _characters_of(data: np.ndarray, code_points: Sequence[tuple[int, int]]) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and lengths of the characters in these ranges beyond ASCII. UTF-8 sorts as code points do."""
+    bounds = [chr(code).encode().ljust(4, b"\0") for first, last in code_points for code in (first, last + 1)]
+    fours = np.ndarray(len(data), ">u4", np.append(data, np.zeros(4, np.uint8)), strides=(1,))
+    leads = np.flatnonzero(data >= bounds[0][0])
+    leads = leads[np.searchsorted(list(map(int.from_bytes, bounds)), fours[leads], side="right") % 2 == 1]
+    return leads, 2 + (data[leads] >= 0xE0) + (data[leads] >= 0xF0)
 
 
 @dataclass(frozen=True)
@@ -71,17 +90,21 @@ class Words:
     def alphanumeric(cls, texts: pa.Array) -> Words:
         """Words without regard to case, spacing or punctuation.
 
-        They end at any ASCII character but a letter or digit, at Latin-1 signs (U+0080 to U+00BF), and at
-        general and CJK punctuation (U+2000 to U+207F, U+3000 to U+303F).
+        They end at any ASCII character but a letter or digit, and at other ``PUNCTUATION``. In the
+        ``UNSPACED_SCRIPTS`` every character is a word.
         """
         text = Ragged.of_bytes(pc.utf8_lower(texts))
-        return cls._where(text, _in_alphanumeric_word(text.values))
+        data = text.values
+        inside = (data - np.uint8(ord("a")) < 26) | (data - np.uint8(ord("0")) < 10) | (data >= 0x80)
+        inside[ranges(*_characters_of(data, PUNCTUATION))] = False
+        starts, lengths = _characters_of(data, UNSPACED_SCRIPTS)
+        return cls._where(text, inside, starts, starts + lengths)
 
     @classmethod
-    def _where(cls, text: Ragged, inside: np.ndarray) -> Words:
+    def _where(cls, text: Ragged, inside: np.ndarray, *cuts: np.ndarray) -> Words:
         continues = np.zeros(len(inside) + 1, bool)
         np.logical_and(inside[1:], inside[:-1], out=continues[1:-1])
-        continues[text.offsets] = False
+        continues[np.concatenate([text.offsets, *cuts])] = False
         starts, ends = np.flatnonzero(inside & ~continues[:-1]), np.flatnonzero(inside & ~continues[1:]) + 1
         return cls(Ragged(_hash_spans(text.values, starts, ends), np.searchsorted(starts, text.offsets)))
 
