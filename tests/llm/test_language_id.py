@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import zlib
+from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -12,9 +14,11 @@ from pytest import approx
 
 from tests.llm.corpora import ODD_TEXTS, SYLLABLES, documents, prose, with_clashes
 from tests.support import rows_of
-from wardlens.llm import jobs, language_id
-from wardlens.llm.gru import PAD, ByteGru, lanes_of
-from wardlens.llm.language_id import Training, fit_language_model, identify_languages, keep_identified
+from wardlens.llm import jobs, language_id, segments
+from wardlens.llm.gru import MAX_GATE, PAD, ByteGru, lanes_of
+from wardlens.llm.language_id import LanguageModel, Training, fit_language_model, identify_languages, keep_identified
+from wardlens.llm.ragged import Ragged
+from wardlens.llm.spelling import learn_spelling
 
 QUICK = Training(steps=80)
 
@@ -53,6 +57,8 @@ def test_backpropagation_matches_finite_differences(network):
     for weight, gradient in zip(network.weights, network.gradients(symbols, labels)):
         for _ in range(5):
             change = 1e-5 * random.normal(size=weight.shape)
+            if weight is network.inputs:
+                change[:, [PAD, -1]] = 0
             measured = (loss_after(weight, change) - loss_after(weight, -change)) / 2
             assert measured == approx((gradient * change).sum(), 1e-5)
 
@@ -64,6 +70,57 @@ def test_a_position_sees_both_sides_and_no_padding(network):
     assert plain[:3] == approx(network.probabilities(lanes(b"abc"))[:, :, 0])
 
 
+def by_one_plain_pass(network: ByteGru, text: bytes) -> np.ndarray:
+    logits = np.tile(network.bias.T, (len(text), 1)).astype(float)
+    for direction, positions in enumerate([range(len(text)), reversed(range(len(text)))]):
+        state = np.zeros(network.inputs.shape[-1])
+        for at in positions:
+            given = network.inputs[:, direction * (PAD + 1) + text[at]]
+            recalled = state @ network.recurrent[:, direction]
+            reset, update = np.clip(given[:2] + recalled[:2], 0, MAX_GATE)
+            candidate = given[2] + reset * recalled[2]
+            state = update * state + (1 - update) * candidate / (1 + abs(candidate))
+            logits[at] += network.outputs[direction] @ state
+    return (np.exp(logits) / np.exp(logits).sum(axis=1, keepdims=True)).mean(axis=0)
+
+
+@pytest.mark.parametrize("segment_bytes", [1, 7, 128, 1024, 10**6])
+def test_any_segment_size_gives_the_scores_of_one_plain_pass(model, network, segment_bytes):
+    texts = ["a", f"{prose(1, 150, 'bb')} {prose(2, 90, 'cc')}", "é", "z" * 900, prose(3, 20)]
+    # With strong feedback, this network remembers how a text began for as long as it lasts.
+    network.recurrent[2], network.inputs[0, :PAD], network.inputs[0, PAD + 1 : -1] = 20 * np.eye(3), 5, 5
+    for each in (model.network, network):
+        pooled = segments.pooled_probabilities(each, Ragged.of_bytes(pa.array(texts)), segment_bytes)
+        assert pooled == approx(np.array([by_one_plain_pass(each, text.encode()) for text in texts]), abs=2e-5)
+
+
+def test_a_trained_network_reads_nearly_every_segment_once(model):
+    text = np.frombuffer(prose(1, 20_000, "bb").encode(), np.uint8)[: 100 * segments.SEGMENT_BYTES]
+    assert sum(len(lanes) for lanes, _ in segments._passes(model.network, text.reshape(100, -1).astype(int))) <= 110
+
+
+def test_a_tie_goes_to_the_first_language_by_name(model):
+    undecided = replace(model.network, outputs=model.network.outputs * 0, bias=model.network.bias * 0)
+    (found,) = LanguageModel(model.languages, undecided).predict(pa.array(["bergung"])).to_pylist()
+    assert found == {"lang_pred": "aa", "score": approx(1 / 3)}
+
+
+def test_the_spelling_fit_matches_counting_trigrams(spark):
+    def trigrams(text: str) -> list[bytes]:
+        data = f" {text.lower()} ".replace("\n", " ").encode()
+        runs = (data[at : at + 3] for at in range(len(data) - 2))
+        return [run for run in runs if any(byte > 127 or chr(byte).isalpha() for byte in run)]
+
+    rows = [(number, prose(number, 4, "bb"), "bb") for number in range(39)] + [(None, "z" * 9000, "bb")]
+    others = [(50, "kato", "aa"), (51, None, "cc"), (52, "zzz", None), (53, "zzz", "dd")]
+    spelling = learn_spelling(with_clashes(documents(spark, rows + others)), ["aa", "bb", "cc"], min_share=0.25)
+    holders = Counter(trigram for _, text, _ in rows for trigram in set(trigrams(text)))
+    texts = [prose("new", 30, "bb"), f"1234 BERGUNG\n{prose(1, 5)}", "zzzz", "ö"]
+    expected = [np.mean([holders[trigram] >= 10 for trigram in trigrams(text)]) for text in texts]
+    assert spelling.fit(pa.array(texts), pa.array(["bb"] * 4)) == approx(expected) and 0 == expected[2] < expected[1]
+    assert spelling.fit(pa.array(["kato"] * 3 + [""]), pa.array(["aa", "cc", "dd", "aa"])).tolist() == [1, 0, 0, 0]
+
+
 def test_every_byte_counts_towards_the_score(model):
     opening, rest = prose(1, 300, "aa"), prose(2, 900, "cc")
     (found,) = model.predict(pa.array([f"{opening} {rest}"])).to_pylist()
@@ -71,7 +128,7 @@ def test_every_byte_counts_towards_the_score(model):
     assert found == {"lang_pred": "cc", "score": approx(share, abs=0.03)}
 
 
-def test_odd_rows(spark, model):
+def test_odd_rows(spark, labelled, model):
     rows = [*enumerate(ODD_TEXTS), (20, "12 + 3 😀"), *[(None, prose("new", 9, "bb"), "aa")] * 2]
     docs = with_clashes(documents(spark, rows))
     found = identify_languages(docs, model)
@@ -80,7 +137,10 @@ def test_odd_rows(spark, model):
     assert [row for row in results if row[1] == "und"] == [(doc_id, "und", 0) for doc_id in (0, 1, 2, 20)]
     assert [row[:2] for row in results[-4:]] == [(8, "aa"), (20, "und"), (None, "bb"), (None, "bb")]
     assert all(0 <= score <= 1 for *_, score in results)
-    assert rows_of(keep_identified(docs, model, 0.9), "doc_id") == [row[:1] for row in results if row[2] >= 0.9]
+    spelling = learn_spelling(labelled, model.languages)
+    confident = keep_identified(docs, model, spelling, min_score=0.9, min_fit=0)
+    assert rows_of(confident, "doc_id") == [row[:1] for row in results if row[2] >= 0.9]
+    assert rows_of(keep_identified(docs, model, spelling, 0, min_fit=0.5), "doc_id") == [(8,), (None,), (None,)]
 
 
 def test_the_fit_does_not_depend_on_partitions(labelled, model):
@@ -91,16 +151,23 @@ def test_the_fit_does_not_depend_on_partitions(labelled, model):
 def test_the_sample_is_bounded_and_keeps_a_rare_language(spark):
     lang = F.when(F.col("id") < 5, "rare").otherwise("common")
     docs = spark.range(20_000).select(F.col("id").alias("doc_id"), F.md5(F.bin("id")).alias("text"), lang.alias("lang"))
-    sample = language_id._sample(docs, Training(sample_rows=100, excerpt_chars=20)).to_pydict()
+    sample = language_id._sample(docs, Training(sample_rows=100)).to_pydict()
     assert sample["lang"].count("rare") == 5 and 30 < len(sample["lang"]) <= 100
-    assert set(map(len, sample["excerpt"])) == {20}
+
+
+def test_crops_are_drawn_from_the_whole_of_a_text(spark):
+    text = "".join(letter * 10_000 for letter in "abcdefghij")
+    (crops,) = language_id._sample(documents(spark, [(1, text, "aa")]), QUICK)["crops"].to_pylist()
+    initials = Counter(crop[0] for crop in crops)
+    assert len(crops) == QUICK.steps * QUICK.batch_size
+    assert list(initials.values()) == approx([len(crops) / 10] * 10, 0.2)
 
 
 def test_without_labels_nothing_is_identified(spark):
     docs = documents(spark, [(1, "kato"), (2, "42")])
     unlearned = fit_language_model(docs)
     assert rows_of(identify_languages(docs, unlearned), "lang_pred", "score") == [("und", 0)] * 2
-    assert rows_of(keep_identified(docs, unlearned, 0.5), "doc_id") == [(1,)]
+    assert rows_of(keep_identified(docs, unlearned, learn_spelling(docs, []), 0.5, 0.5), "doc_id") == [(1,)]
 
 
 def test_held_out_accuracy_when_the_held_out_labels_are_false(spark, sample_dir, tmp_path):

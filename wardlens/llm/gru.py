@@ -1,7 +1,8 @@
 """A bidirectional gated recurrent network that labels every byte of a sequence (Cho et al., 2014).
 
-Sequences are columns of a matrix of steps by lanes, filled up with ``PAD``. Both directions advance in the same
-array operations, so arrays have an axis of two directions before their lanes.
+Sequences lie in the columns of a matrix of steps by lanes. ``PAD`` clears the state, so it both fills up a lane
+and parts two sequences in one. Both directions advance in the same array operations, so arrays have an axis of two
+directions before their lanes.
 
 The gates are hard sigmoids (Courbariaux et al., 2015) and the candidate is a softsign (Glorot and Bengio, 2010).
 They need only plain arithmetic, whereas the logistic function and tanh would be the dearest part of each step.
@@ -16,10 +17,16 @@ import numpy as np
 
 PAD = 256
 
+# Gates never open fully, and training bounds the spectral norm of the recurrent weights. The network therefore
+# forgets (Miller and Hardt, 2019), which lets it follow a change of language and run on many parts of a text at once.
+MAX_GATE = 0.875
+MAX_GAIN = 0.5
+
 _SYMBOLS = PAD + 1
 _RESET, _UPDATE, _CANDIDATE = range(3)
-# An input this large holds the update gate at exactly 1, so padding leaves the state alone and has no gradient.
-_HOLD = 1e4
+_PADS = [PAD, _SYMBOLS + PAD]
+# An input this low holds a gate at exactly 0.
+_SHUT = -1e4
 
 
 @dataclass(frozen=True)
@@ -40,23 +47,40 @@ class ByteGru:
         inputs[:_CANDIDATE] *= 0.5
         inputs[_RESET] += 0.5
         inputs[_UPDATE] += 0.75
-        inputs[_UPDATE, [PAD, _SYMBOLS + PAD]] = _HOLD
+        inputs[:_CANDIDATE, _PADS], inputs[_CANDIDATE, _PADS] = _SHUT, 0
         return cls(inputs, drawn(scale, 3, 2, units, units), drawn(scale, 2, labels, units), drawn(0, labels, 1))
 
     @property
     def weights(self) -> list[np.ndarray]:
         return [self.inputs, self.recurrent, self.outputs, self.bias]
 
+    def clear_state(self, lanes: int) -> np.ndarray:
+        """Direction by lane by unit."""
+        return np.zeros((2, lanes, self.inputs.shape[-1]), self.inputs.dtype)
+
     def probabilities(self, symbols: np.ndarray, tape: list | None = None) -> np.ndarray:
         """Step by label by lane. What the backward pass needs of each step is added to ``tape``."""
-        steps, lanes = symbols.shape
-        state = np.zeros((2, lanes, self.inputs.shape[-1]), self.inputs.dtype)
-        scores = np.empty((steps, 2, len(self.bias), lanes), state.dtype)
-        for step, read in enumerate(_both_directions(symbols)):
+        return self.resume(symbols, self.clear_state(symbols.shape[1]), tape)[0]
+
+    def resume(self, symbols: np.ndarray, state: np.ndarray, tape: list | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """The ``probabilities`` if each direction enters the lanes in this state, and the state in which it leaves."""
+        scores, state = self._advance(_rows_read(symbols, symbols), state, tape)
+        logits = scores[:, 0] + scores[::-1, 1] + self.bias
+        logits -= logits.max(axis=1, keepdims=True)
+        odds = np.exp(logits, out=logits)
+        return np.divide(odds, odds.sum(axis=1, keepdims=True), out=odds), state
+
+    def state_after_last(self, steps: int, symbols: np.ndarray) -> np.ndarray:
+        """The state in which each direction leaves the lanes if it reads only the last ``steps`` on its way."""
+        return self._advance(_rows_read(symbols[-steps:], symbols[:steps]), self.clear_state(symbols.shape[1]), None)[1]
+
+    def _advance(self, rows: np.ndarray, state: np.ndarray, tape: list | None) -> tuple[np.ndarray, np.ndarray]:
+        scores = np.empty((len(rows), 2, len(self.bias), rows.shape[-1]), state.dtype)
+        for step, read in enumerate(rows):
             gates, recalled = self.inputs.take(read, axis=1), state @ self.recurrent
             switches = gates[:_CANDIDATE]
             switches += recalled[:_CANDIDATE]
-            switches.clip(0, 1, out=switches)
+            switches.clip(0, MAX_GATE, out=switches)
             reset, update, candidate = gates
             candidate += reset * recalled[_CANDIDATE]
             candidate /= np.abs(candidate) + 1
@@ -66,13 +90,13 @@ class ByteGru:
             np.matmul(self.outputs, state.swapaxes(1, 2), out=scores[step])
             if tape is not None:
                 tape.append((previous, gates, recalled[_CANDIDATE], state))
-        logits = scores[:, 0] + scores[::-1, 1] + self.bias
-        logits -= logits.max(axis=1, keepdims=True)
-        odds = np.exp(logits, out=logits)
-        return np.divide(odds, odds.sum(axis=1, keepdims=True), out=odds)
+        return scores, state
 
     def gradients(self, symbols: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
-        """Backpropagate through time the mean cross-entropy of all positions, given one label per lane."""
+        """Backpropagate through time the mean cross-entropy of all positions, given one label per lane.
+
+        The inputs for ``PAD`` are constants and get no gradient.
+        """
         tape: list = []
         is_byte = (symbols != PAD)[:, None]
         errors = self.probabilities(symbols, tape)
@@ -96,10 +120,11 @@ class ByteGru:
             d_recurrent += previous.swapaxes(1, 2) @ d_recalled
             d_state = d_state * update + (d_recalled @ self.recurrent.swapaxes(2, 3)).sum(axis=0)
 
-        read = _both_directions(symbols).ravel()
+        read = _rows_read(symbols, symbols).ravel()
         by_weight = d_gates.transpose(1, 4, 0, 2, 3).reshape(-1, len(read))
         d_inputs = np.array([np.bincount(read, row, 2 * _SYMBOLS) for row in by_weight])
         d_inputs = d_inputs.reshape(3, -1, 2 * _SYMBOLS).swapaxes(1, 2)
+        d_inputs[:, _PADS] = 0
         return [d_inputs, d_recurrent, d_outputs, errors.sum(axis=(0, 2))[:, None]]
 
     def train(self, next_batch: Callable[[], tuple[np.ndarray, np.ndarray]], steps: int, learning_rate: float) -> None:
@@ -113,16 +138,18 @@ class ByteGru:
                 mean += 0.1 * (gradient / clipping - mean)
                 square += 0.01 * (np.square(gradient / clipping) - square)
                 weight -= rate * mean / (np.sqrt(square) + 1e-8)
+            gains = np.linalg.norm(self.recurrent, 2, axis=(2, 3), keepdims=True)
+            np.divide(self.recurrent, np.maximum(gains / MAX_GAIN, 1), out=self.recurrent)
 
 
 def _is_between_bounds(gate: np.ndarray) -> np.ndarray:
     """The slope of a hard sigmoid, given its value."""
-    return (gate > 0) & (gate < 1)
+    return (gate > 0) & (gate < MAX_GATE)
 
 
-def _both_directions(symbols: np.ndarray) -> np.ndarray:
-    """Step by direction by lane: the rows of ``inputs`` that are read."""
-    return np.stack([symbols, symbols[::-1] + _SYMBOLS], axis=1)
+def _rows_read(forward: np.ndarray, backward: np.ndarray) -> np.ndarray:
+    """Step by direction by lane: the rows of ``inputs`` for the symbols that each direction goes through."""
+    return np.stack([forward, backward[::-1] + _SYMBOLS], axis=1).astype(np.intp, order="C")
 
 
 def lanes_of(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

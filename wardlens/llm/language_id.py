@@ -1,7 +1,9 @@
 """Language identification with a recurrent network over bytes.
 
-The network is fitted on a bounded sample that Spark draws evenly from the labelled languages. It then labels
-every byte of every text in the tasks, and a document's probabilities are the mean over its bytes.
+The network is fitted on a bounded sample of rows that Spark draws evenly from the labelled languages. It then
+labels every byte of every text in the tasks, and a document's probabilities are the mean over its bytes.
+
+These probabilities only rank the known languages. Whether a text is in any of them is a matter of its spelling.
 """
 
 from __future__ import annotations
@@ -11,31 +13,31 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.llm.documents import with_results
-from wardlens.llm.gru import PAD, ByteGru, lanes_of
-from wardlens.llm.ragged import Ragged, offsets_of, ranges
+from wardlens.llm.gru import ByteGru, lanes_of
+from wardlens.llm.ragged import Ragged, offsets_of
+from wardlens.llm.segments import pooled_probabilities
+from wardlens.llm.spelling import Spelling
 from wardlens.llm.tasks import map_texts, struct_of, whole_text
 from wardlens.operators.joins import Lookup
 
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
 
-# A text is read in consecutive segments of this many bytes, so a long one fills many lanes instead of many steps.
-SEGMENT_BYTES = 128
-_LANES = 256
-
 _DRAWS = 1 << 53
 
 
 @dataclass(frozen=True)
 class Training:
-    """At most ``sample_rows`` labelled rows are learned from, each through an excerpt of ``excerpt_chars``."""
+    """At most ``sample_rows`` labelled rows are learned from.
+
+    Each of the ``steps`` backpropagates through ``batch_size`` crops of ``crop_bytes``, from anywhere in their texts.
+    """
 
     sample_rows: int = 4000
-    excerpt_chars: int = 1000
     units: int = 16
     steps: int = 300
     batch_size: int = 48
@@ -54,40 +56,26 @@ class LanguageModel:
         labels, scores = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
         readable = np.flatnonzero(pc.match_substring_regex(texts, LETTER))
         if self.languages and len(readable):
-            pooled = self._pooled(Ragged.of_bytes(texts.take(readable)))
+            pooled = pooled_probabilities(self.network, Ragged.of_bytes(texts.take(readable)))
             labels[readable], scores[readable] = pooled.argmax(axis=1), pooled.max(axis=1)
         return struct_of(lang_pred=pa.array([*self.languages, UNDETERMINED]).take(labels), score=scores)
 
-    def _pooled(self, texts: Ragged) -> np.ndarray:
-        segments = -(-texts.lengths // SEGMENT_BYTES)
-        rows = np.repeat(np.arange(len(texts)), segments)
-        starts = texts.starts[rows] + SEGMENT_BYTES * ranges(np.zeros_like(segments), segments)
-        lengths = np.minimum(texts.offsets[rows + 1] - starts, SEGMENT_BYTES)
-        totals = np.zeros((len(texts), len(self.languages)))
-        for first in range(0, len(rows), _LANES):
-            lanes = slice(first, first + _LANES)
-            symbols = lanes_of(texts.values, starts[lanes], lengths[lanes])
-            by_position = self.network.probabilities(symbols)
-            by_position *= (symbols != PAD)[:, None]
-            np.add.at(totals, rows[lanes], by_position.sum(axis=0).T)
-        return totals / totals.sum(axis=1, keepdims=True)
-
 
 def fit_language_model(documents: DataFrame, training: Training = Training()) -> LanguageModel:
     """Learn from the rows that have a ``lang`` and a letter in their text. Without any, no language is known."""
-    sample = _sample(documents, training).sort_by([("lang", "ascending"), ("excerpt", "ascending")])
+    sample = _sample(documents, training).sort_by([("lang", "ascending"), ("draw", "ascending")])
     languages, sizes = np.unique(np.asarray(sample["lang"]), return_counts=True)
-    excerpts, firsts = Ragged.of_bytes(sample["excerpt"].combine_chunks()), offsets_of(sizes)
+    by_row = sample["crops"].combine_chunks()
+    drawn, firsts = Ragged.of_bytes(by_row.flatten()), offsets_of(np.asarray(by_row.value_lengths()))[offsets_of(sizes)]
     random = np.random.default_rng(training.seed)
 
     def crops() -> tuple[np.ndarray, np.ndarray]:
         """All languages equally often, and a quarter of the crops shorter so that short texts are learned too."""
         labels = random.integers(len(languages), size=training.batch_size)
-        rows = firsts[labels] + random.integers(sizes[labels])
-        wanted = np.minimum(random.integers(1, 4 * training.crop_bytes, len(rows)), training.crop_bytes)
-        lengths = np.minimum(wanted, excerpts.lengths[rows])
-        starts = excerpts.starts[rows] + random.integers(excerpts.lengths[rows] - lengths + 1)
-        return lanes_of(excerpts.values, starts, lengths), labels
+        picked = random.integers(firsts[labels], firsts[labels + 1])
+        lengths = np.minimum(random.integers(1, 4 * training.crop_bytes, len(picked)), drawn.lengths[picked])
+        starts = drawn.starts[picked] + random.integers(drawn.lengths[picked] - lengths + 1)
+        return lanes_of(drawn.values, starts, lengths), labels
 
     network = ByteGru.untrained(training.units, len(languages), random)
     network.train(crops, training.steps if len(languages) else 0, training.learning_rate)
@@ -97,37 +85,53 @@ def fit_language_model(documents: DataFrame, training: Training = Training()) ->
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Every row with its most probable language as ``lang_pred``, and that probability as ``score``.
 
-    Only the text is read, all of it, so repeated rows and nulls in other columns make no difference, and nothing is
-    shuffled. A tie goes to the first language by name. A text that is null or has no letter gets ``und`` and 0, as
-    do all texts if the model knows no language. Columns with the two names are replaced; an empty table stays empty.
+    Only the text is read, so repeated rows and nulls in other columns make no difference, and nothing is shuffled.
+    Both directions run through all of it, for which a task needs some ten times its size. A tie goes to the first
+    language by name. A text that is null or has no letter gets ``und`` and 0, as do all texts if the model knows no
+    language. Columns with the two names are replaced; an empty table stays empty.
     """
     result = map_texts(model.predict, "lang_pred string, score double", "text")
     return with_results(documents.select(F.struct("*").alias("document"), result.alias("result")))
 
 
-def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float) -> DataFrame:
-    """The rows, unchanged, whose language is known with at least ``min_score``.
+def keep_identified(
+    documents: DataFrame, model: LanguageModel, spelling: Spelling, min_score: float, min_fit: float
+) -> DataFrame:
+    """The rows, unchanged, whose language has at least ``min_score`` and whose spelling fits it by ``min_fit``.
 
-    A model that knows no language can reject only the texts without a letter.
+    Texts that are null or have no letter go. A model that knows no language can reject only those.
     """
-    has_letter = whole_text().rlike(LETTER)
     if not model.languages:
-        return documents.where(has_letter)
-    score = map_texts(lambda texts: model.predict(texts).field("score"), "double", "text")
-    return documents.where(has_letter & (score >= min_score))
+        return documents.where(whole_text().rlike(LETTER))
+
+    def is_identified(texts: pa.Array) -> pa.Array:
+        languages, scores = model.predict(texts).flatten()
+        scores, fits = scores.to_numpy(), spelling.fit(texts, languages)
+        return pa.array((scores > 0) & (scores >= min_score) & (fits >= min_fit))
+
+    return documents.where(map_texts(is_identified, "boolean", "text"))
 
 
 def _sample(documents: DataFrame, training: Training) -> pa.Table:
-    """About equally many rows of each language, or all that a language has. The draw is a hash of the row."""
+    """About equally many rows of each language, or all that a language has. The ``draw`` is a hash of the row.
+
+    Each row gives its share of the ``crops`` that training will ask for, so no whole text leaves its task.
+    """
     labelled = documents.select("doc_id", F.col("lang").cast("string").alias("lang"), whole_text().alias("text"))
     labelled = labelled.where(F.col("lang").isNotNull())
     sizes = Lookup(labelled.groupBy("lang").count(), ["lang"])
-    quota = training.sample_rows / max(sizes.table.count(), 1)
+    n_languages = max(sizes.table.count(), 1)
+    quota, crops_wanted = training.sample_rows / n_languages, max(training.steps * training.batch_size / n_languages, 1)
 
     draw = F.pmod(F.xxhash64(F.lit(training.seed), "doc_id", "text"), F.lit(_DRAWS))
-    start = F.pmod(draw, F.greatest(F.length("text") - training.excerpt_chars + 1, F.lit(1))).cast("int") + 1
-    expected_rank = draw / float(_DRAWS) * F.col("count")
-    drawn = sizes.join_to(labelled, "inner").where((expected_rank < quota) & F.col("text").rlike(LETTER))
-    excerpt = F.col("text").substr(start, F.lit(training.excerpt_chars))
-    excerpts = drawn.select("lang", excerpt.alias("excerpt"), expected_rank.alias("rank")).distinct()
-    return excerpts.orderBy("rank", "lang", "excerpt").limit(training.sample_rows).toArrow()
+    expected_rank = F.col("draw") / float(_DRAWS) * F.col("count")
+    drawn = sizes.join_to(labelled, "inner").withColumns({"draw": draw, "bytes": F.col("text").cast("binary")})
+    drawn = drawn.where((expected_rank < quota) & F.col("text").rlike(LETTER))
+
+    def crop(number: Column) -> Column:
+        start = F.pmod(F.xxhash64("draw", number), F.greatest(F.length("bytes") - training.crop_bytes + 1, F.lit(1)))
+        return F.col("bytes").substr(start.cast("int") + 1, F.lit(training.crop_bytes))
+
+    crops = F.transform(F.sequence(F.lit(1), F.ceil(crops_wanted / F.least("count", F.lit(quota)))), crop)
+    rows = drawn.select("lang", "draw", expected_rank.alias("rank"), crops.alias("crops")).distinct()
+    return rows.orderBy("rank", "lang", "draw").limit(training.sample_rows).toArrow()
