@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 import random
+import re
+import textwrap
 
 import pyarrow as pa
 import pytest
@@ -11,7 +13,7 @@ import pytest
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashes, with_replaced
 from tests.support import rows_of, sorted_rows
 from wardlens.llm import jobs
-from wardlens.llm.license_templates import ALL_RIGHTS_RESERVED, common_templates
+from wardlens.llm.license_templates import ALL_RIGHTS_RESERVED, common_templates, license_text
 from wardlens.llm.licenses import ROWS_PER_BAND, LicenseScanner, scan_licenses
 
 NOTICES = {
@@ -22,6 +24,19 @@ NOTICES = {
     "All rights reserved.": ALL_RIGHTS_RESERVED,
 }
 
+LONG_TEXTS = (
+    "Apache-2.0 Artistic-1.0-Perl CC0-1.0 GFDL-1.2 GFDL-1.3 GPL-1.0 GPL-2.0 GPL-3.0 LGPL-2.0 LGPL-2.1 LGPL-3.0 "
+    "MPL-1.1 MPL-2.0"
+).split()
+SHORT_TEXTS = ["MIT", "MIT-0", "ISC", "0BSD", "BSD-2-Clause", "BSD-3-Clause", "BSD-4-Clause", "Zlib"]
+
+
+def whole_text_of(license_id: str) -> str:
+    """A licence as a made-up holder would issue it."""
+    wording = max((each.wording for each in common_templates() if each.license == license_id), key=len)
+    wording = re.sub("THE COPYRIGHT HOLDERS?|of the copyright holder", "Quillfeather Widget Works Ltd", wording)
+    return f"Copyright (c) 2011 Quillfeather Widget Works Ltd. All rights reserved.\n\n{wording}"
+
 
 @pytest.fixture(scope="module")
 def scanner() -> LicenseScanner:
@@ -38,11 +53,71 @@ def test_the_bands_keep_their_promise(scanner):
 
 
 def test_every_template_is_found_as_itself_wherever_it_stands(scanner):
-    for name, wording in common_templates():
-        texts = [f"{prose(n, n)} {wording} {prose(-n, n % 7 * 20)}" for n in range(0, 70, 3)]
+    for name, wording, _ in common_templates():
+        lead_ins = range(0, 70, 3) if len(wording) < 2000 else (0, 900, 7000)
+        texts = [f"{prose(n, n)} {wording} {prose(-n, n % 7 * 20)}" for n in lead_ins]
         assert licenses_of(scanner, texts) == [{name}] * len(texts)
 
 
+@pytest.mark.parametrize("license_id", LONG_TEXTS + SHORT_TEXTS)
+def test_a_whole_licence_gets_its_own_id_and_not_those_that_it_mentions(scanner, license_id):
+    text = whole_text_of(license_id)
+    rewrapped = textwrap.fill(text, 40, break_long_words=False)
+    texts = [text, rewrapped, textwrap.indent(rewrapped, " * "), text.partition("END OF TERMS")[0]]
+    assert licenses_of(scanner, texts) == [{license_id}] * 4
+
+
+def test_a_bundle_of_related_licences_gives_each_in_its_place(scanner):
+    for seed in range(3):
+        bundle = random.Random(seed).sample(LONG_TEXTS + SHORT_TEXTS * 2, len(LONG_TEXTS + SHORT_TEXTS * 2))
+        (notices,) = scanner.scan(pa.array(["\n\n".join(map(whole_text_of, bundle))])).to_pylist()
+        assert [notice["license"] for notice in notices] == bundle
+
+
+def test_corrupted_licences_are_found_as_by_exact_containment(scanner):
+    def shingles(text: str) -> set[tuple]:
+        split = re.findall("[a-z0-9]+", text.lower())
+        return set(zip(split, split[1:], split[2:]))
+
+    draw, found = random.Random(4), []
+    for license_id in LONG_TEXTS * 6:
+        text, rate = license_text(license_id), draw.choice([0.005, 0.02, 0.05, 0.2])
+        corrupted = with_replaced(text, [at for at in range(6000) if draw.random() < rate])
+        if len(shingles(corrupted) & shingles(text)) >= 0.8 * len(shingles(text)):
+            found.append(licenses_of(scanner, [corrupted]) == [{license_id}])
+    assert len(found) > 40 and sum(found) >= 0.9 * len(found)
+
+
+@pytest.mark.parametrize(
+    ("kind", "version", "expected"),
+    [
+        ("", "2", {"GPL-2.0"}),
+        ("", "3", {"GPL-3.0"}),
+        ("Lesser", "2", {"LGPL-2.0"}),
+        ("Library", "2", {"LGPL-2.0"}),
+        ("Lesser", "2.1", {"LGPL-2.1"}),
+        ("Affero", "3", {"AGPL-3.0"}),
+        ("Affero", "2", set()),
+        ("Greater", "2", set()),
+        ("", "4", set()),
+    ],
+)
+def test_one_word_decides_between_notices(scanner, kind, version, expected):
+    notice = f"""# This library is free software; you can redistribute it and/or modify it under the terms of the
+        # GNU {kind} General Public License as published by the Free Software Foundation; either
+        # version {version} of the License, or (at your option) any later version.
+        # This library is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even
+        # the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.
+        # See the GNU {kind} General Public License for more details."""
+    assert licenses_of(scanner, [notice, notice.partition(", or")[0]]) == [expected] * 2
+
+
+def test_a_tie_goes_to_the_first_name_and_a_longer_match_beats_a_shorter():
+    terms = prose("terms", 12)
+    scanner = LicenseScanner([("B", terms), ("A", terms), ("C", terms), ("D", f"{terms} and more")], min_containment=1)
+    assert licenses_of(scanner, [terms, f"{terms} and more"]) == [{"A"}, {"D"}]
+
+
 def test_matches_are_those_of_checking_every_window():
     def shingles(text: str) -> list[tuple]:
         return list(zip(*(text.split()[start:] for start in range(3))))

@@ -1,10 +1,12 @@
-"""Finding licence notices anywhere in a text, by MinHash bands over overlapping windows.
+"""Finding licence texts and notices anywhere in a text, by MinHash bands over overlapping windows.
 
 A notice is a small part of its document, so the two are not similar as wholes. Templates are therefore sorted
 by length into scales, and each scale looks at windows twice as long as its templates, overlapping by half. A
 notice then lies wholly inside some window, and the similarity of the two has a known lower bound. From that
 bound each scale takes as many bands as make a miss less likely than asked. A window that shares a band with a
-template is verified by counting the template's shingles in it.
+template is verified by counting the template's shingles where they line up, and must hold its deciding phrases.
+
+Licences borrow from and mention one another, so of the templates that claim the same words only the best counts.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from wardlens.llm.license_templates import common_templates
+from wardlens.llm.license_templates import ALL_RIGHTS_RESERVED, Template, common_templates
 from wardlens.llm.ragged import Ragged, ranges
 from wardlens.llm.tasks import map_texts
 from wardlens.llm.words import Words, mix
@@ -29,133 +31,188 @@ SHINGLE_WORDS = 3
 # Two 32-bit minima make a band, which is then one 64-bit key.
 ROWS_PER_BAND = 2
 
-_WINDOWS_AT_ONCE = 128
+# "All rights reserved" is only the copyright line of a licence that has this many words and begins within as many.
+GRANT_WORDS = 30
+
+_CELL_BITS = 20
+_SHINGLES_AT_ONCE = 256
 _NOTICES = pa.list_(
     pa.struct({"license": pa.string(), "containment": pa.float64(), "first_word": pa.int64(), "last_word": pa.int64()})
 )
 
 
 @dataclass(frozen=True)
-class _Template:
-    license: str
-    shingles: frozenset[int]
-    needed: int
-
-
-@dataclass(frozen=True, order=True)
 class _Match:
-    containment: float
-    shared: int
     license: str
-    positions: tuple[int, ...]
+    shared: int
+    missing: int
+    first_word: int
+    last_word: int
+
+    @property
+    def n_words(self) -> int:
+        return self.last_word - self.first_word + 1
+
+
+class _Shingled:
+    """A template's distinct shingles, ascending, with the ``places`` at which each first occurs in it."""
+
+    def __init__(self, template: Template, min_containment: float) -> None:
+        words = Words.alphanumeric(pa.array([template.wording, *template.deciding]))
+        if words.hashes.lengths.min() < SHINGLE_WORDS:
+            raise ValueError(f"A wording of {template.license} has fewer than {SHINGLE_WORDS} words")
+        in_order = words.shingles(SHINGLE_WORDS)
+        self.license, self.length = template.license, len(in_order[0])
+        self.shingles, self.places = np.unique(in_order[0], return_index=True)
+        self.deciding = in_order.values[self.length :]
+        self.needed = math.ceil(round(min_containment * len(self.shingles), 9))
+
+    def verify(self, window: np.ndarray, first_word: int) -> Iterator[_Match]:
+        """Every copy in a window, which starts at this word of its text."""
+        numbers = np.searchsorted(self.shingles, window)
+        hits = np.flatnonzero(self.shingles.take(numbers, mode="clip") == window)
+        while np.count_nonzero(np.bincount(numbers[hits])) >= max(self.needed, 1):
+            copy = self._lined_up(hits, hits - self.places[numbers[hits]])
+            shared = np.count_nonzero(np.bincount(numbers[copy]))
+            if shared < self.needed:
+                return
+            first, last = _densest(copy)
+            if np.isin(self.deciding, window[copy]).all():
+                span = first_word + first, first_word + last + SHINGLE_WORDS - 1
+                yield _Match(self.license, shared, len(self.shingles) - shared, *span)
+            hits = hits[(hits < first) | (hits > last)]
+
+    def _lined_up(self, hits: np.ndarray, origins: np.ndarray) -> np.ndarray:
+        """The hits of the copy on whose start most agree. Added or missing words may shift it by a quarter."""
+        origins = np.sort(origins)
+        ends = np.searchsorted(origins, origins + self.length // 4, side="right")
+        best = np.argmax(ends - np.arange(len(origins)))
+        return hits[(hits >= origins[best]) & (hits < origins[ends[best] - 1] + self.length)]
+
+
+def _densest(hits: np.ndarray) -> tuple[int, int]:
+    """The first and last hit of the stretch in which hits outnumber other positions the most."""
+    lead = 2 * np.arange(len(hits)) - hits
+    last = np.argmax(lead - np.minimum.accumulate(lead))
+    return int(hits[np.argmin(lead[: last + 1])]), int(hits[last])
 
 
 class Scale:
     """The bands of the templates that are at most ``stride`` shingles long."""
 
-    def __init__(self, stride: int, templates: Sequence[_Template], miss_probability: float) -> None:
+    def __init__(self, stride: int, templates: Sequence[_Shingled], miss_probability: float) -> None:
         self.stride, self.templates = stride, templates
         self.min_similarity = min(each.needed / (2 * stride + len(each.shingles) - each.needed) for each in templates)
         self.bands = math.ceil(math.log(miss_probability) / math.log1p(-(self.min_similarity**ROWS_PER_BAND)))
+        self._least_needed = min(each.needed for each in templates)
         self._multipliers = mix(np.arange(1, self.bands * ROWS_PER_BAND + 1, dtype=np.uint64)).astype(np.uint32) | 1
-        filled = [np.resize(np.fromiter(each.shingles, np.uint64), stride) for each in templates]
-        keys = self._band_keys(np.array(filled)).ravel()
+        keys = np.concatenate([self._band_keys(each.shingles) for each in templates])
         order = np.argsort(keys)
-        self._keys, self._owners = keys[order], order // self.bands
-
-    def _band_keys(self, windows: np.ndarray) -> np.ndarray:
-        minima = np.full((len(windows), len(self._multipliers)), np.iinfo(np.uint32).max, np.uint32)
-        for shingles in windows.astype(np.uint32).T | 1:
-            np.minimum(minima, shingles[:, None] * self._multipliers, out=minima)
-        return minima.view(np.uint64)
-
-    def _retrieve(self, windows: np.ndarray) -> set[tuple[int, int]]:
-        """The windows and templates, by number, that agree in a band."""
-        keys = self._band_keys(windows).ravel()
-        first = np.searchsorted(self._keys, keys)
-        hits = np.flatnonzero(self._keys.take(first, mode="clip") == keys)
-        counts = np.searchsorted(self._keys, keys[hits], side="right") - first[hits]
-        templates = self._owners[ranges(first[hits], counts)]
-        return set(zip(np.repeat(hits // self.bands, counts).tolist(), templates.tolist()))
+        self._keys, self._owners = keys[order], (order // self.bands).astype(np.int32)
+
+    def _band_keys(self, shingles: np.ndarray) -> np.ndarray:
+        values = shingles.astype(np.uint32)[:, None] | 1
+        parts = (values[start : start + _SHINGLES_AT_ONCE] for start in range(0, len(values), _SHINGLES_AT_ONCE))
+        return np.min([(part * self._multipliers).min(axis=0) for part in parts], axis=0).view(np.uint64)
+
+    def _retrieve(self, window: np.ndarray) -> list[_Shingled]:
+        """The templates that agree with a window in a band."""
+        keys = np.sort(self._band_keys(window))
+        first, end = np.searchsorted(self._keys, keys), np.searchsorted(self._keys, keys, side="right")
+        return [self.templates[number] for number in set(self._owners[ranges(first, end - first)].tolist())]
 
     def matches(self, shingles: Ragged, familiar: np.ndarray) -> Iterator[tuple[int, _Match]]:
         """Verified matches with their rows.
 
-        A window without any ``familiar`` position, one whose shingle some template has, cannot share a minimum
-        with a template, so it needs no signature.
+        ``familiar`` has at least the positions whose shingle one of the templates has. A window with too few of
+        them to be verified needs no signature.
         """
         text_starts = shingles.starts[shingles.rows_at(familiar)]
         later = familiar - (familiar - text_starts) % self.stride
-        all_starts = np.union1d(later, np.maximum(later - self.stride, text_starts))
-        for done in range(0, len(all_starts), _WINDOWS_AT_ONCE):
-            starts = all_starts[done : done + _WINDOWS_AT_ONCE]
-            rows = shingles.rows_at(starts)
-            places = np.minimum(starts[:, None] + np.arange(2 * self.stride), shingles.offsets[rows + 1, None] - 1)
-            windows, positions = shingles.values[places], places - shingles.starts[rows, None]
-            for window, number in self._retrieve(windows):
-                template, held = self.templates[number], windows[window].tolist()
-                shared = template.shingles.intersection(held)
-                if len(shared) >= template.needed:
-                    at = {position for position, value in zip(positions[window].tolist(), held) if value in shared}
-                    containment = len(shared) / len(template.shingles)
-                    yield rows[window], _Match(containment, len(shared), template.license, tuple(sorted(at)))
+        starts = np.union1d(later, np.maximum(later - self.stride, text_starts))
+        rows = shingles.rows_at(starts)
+        stops = np.minimum(starts + 2 * self.stride, shingles.offsets[rows + 1])
+        has_enough = np.searchsorted(familiar, stops) - np.searchsorted(familiar, starts) >= self._least_needed
+        for row, start, stop in np.column_stack([rows, starts, stops])[has_enough].tolist():
+            window = shingles.values[start:stop]
+            for template in self._retrieve(window):
+                yield from ((row, match) for match in template.verify(window, start - int(shingles.starts[row])))
 
 
 class LicenseScanner:
-    """Finds the ``templates``, pairs of a licence and a wording, of which a window holds ``min_containment``.
+    """Finds the ``templates`` of whose shingles a passage holds ``min_containment``, with their deciding phrases.
 
-    Such a window is missed with at most ``miss_probability``. Case, spacing and punctuation play no part. A
-    wording needs three words. The scanner travels to every task, at about 6 KB a template.
+    Such a passage is missed with at most ``miss_probability``. Case, spacing and punctuation play no part. A
+    wording or a phrase needs three words. The scanner travels to every task, which takes 5 MB for the common licences.
     """
 
     def __init__(
         self,
-        templates: Iterable[tuple[str, str]] | None = None,
+        templates: Iterable[Template | tuple[str, str]] | None = None,
         min_containment: float = 0.8,
         miss_probability: float = 1e-6,
     ) -> None:
-        by_stride, known = defaultdict(list), set()
-        for name, wording in common_templates() if templates is None else templates:
-            words = Words.alphanumeric(pa.array([wording]))
-            if len(words.hashes.values) < SHINGLE_WORDS:
-                raise ValueError(f"A wording of {name} has fewer than {SHINGLE_WORDS} words")
-            shingles = words.shingles(SHINGLE_WORDS).values.tolist()
-            needed = math.ceil(round(min_containment * len(set(shingles)), 9))
-            by_stride[1 << (len(shingles) - 1).bit_length()].append(_Template(name, frozenset(shingles), needed))
-            known.update(shingles)
+        by_stride = defaultdict(list)
+        for template in common_templates() if templates is None else templates:
+            shingled = _Shingled(Template(*template), min_containment)
+            by_stride[1 << (shingled.length - 1).bit_length()].append(shingled)
         self.scales = [Scale(stride, group, miss_probability) for stride, group in sorted(by_stride.items())]
-        self._known = np.array([*sorted(known), np.iinfo(np.uint64).max], np.uint64)
+        # For each cell of shingle hashes, a bit for every scale that has a shingle there.
+        self._scales_at = np.zeros(1 << _CELL_BITS, np.min_scalar_type(1 << len(self.scales)))
+        for number, scale in enumerate(self.scales):
+            self._scales_at[_cells(np.concatenate([each.shingles for each in scale.templates]))] |= 1 << number
 
     def scan(self, texts: pa.Array) -> pa.Array:
         """The notices of each text. None may be null."""
         shingles = Words.alphanumeric(texts).shingles(SHINGLE_WORDS)
-        familiar = np.flatnonzero(self._known[np.searchsorted(self._known, shingles.values)] == shingles.values)
+        scale_bits = self._scales_at[_cells(shingles.values)]
+        familiar = np.flatnonzero(scale_bits)
         matches = [set() for _ in range(len(texts))]
-        for scale in self.scales:
-            for row, match in scale.matches(shingles, familiar):
+        for number, scale in enumerate(self.scales):
+            for row, match in scale.matches(shingles, familiar[scale_bits[familiar] >> number & 1 == 1]):
                 matches[row].add(match)
-        return pa.array(list(map(_best_readings, matches)), _NOTICES)
+        return pa.array([_notices(_best_readings(found)) if found else [] for found in matches], _NOTICES)
 
 
 def scan_licenses(documents: DataFrame, scanner: LicenseScanner | None = None) -> DataFrame:
     """Every row with its ``notices`` in order of position, and with their distinct ``licenses`` sorted by name.
 
     A notice has the ``license``, the ``containment`` of the template, and its ``first_word`` and ``last_word``
-    (from 0). Both arrays are empty for a null or empty text. A long text is scanned to its end. Each row is scanned
-    by itself, also a repeated one or one with nulls in other columns, and nothing is shuffled. Columns with the
-    names of the two arrays are replaced, and an empty table stays empty.
+    (from 0). A licence that is only named inside the text of another is no notice. Of templates that fit the same
+    words equally well, the first by name counts.
+
+    Both arrays are empty for a null or empty text. A long text is scanned to its end, for which a task needs some
+    twenty times its size. Each row is scanned by itself, also a repeated one or one with nulls in other columns, and
+    nothing is shuffled. Columns with the names of the two arrays are replaced, and an empty table stays empty.
     """
     scanner = scanner or LicenseScanner()
     scanned = documents.withColumn("notices", map_texts(scanner.scan, from_arrow_type(_NOTICES).simpleString(), "text"))
     return scanned.withColumn("licenses", F.array_sort(F.array_distinct("notices.license")))
 
 
-def _best_readings(matches: set[_Match]) -> list[tuple[str, float, int, int]]:
-    """Where templates claim mostly the same words, the fullest match wins, then the longest, then the last name."""
-    claimed, notices = set(), []
-    for match in sorted(matches, reverse=True):
-        if 2 * len(claimed.intersection(match.positions)) <= len(match.positions):
-            claimed.update(match.positions)
-            last_word = match.positions[-1] + SHINGLE_WORDS - 1
-            notices.append((match.license, match.containment, match.positions[0], last_word))
-    return sorted(notices, key=lambda notice: notice[2:])
+def _cells(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> 64 - _CELL_BITS).view(np.int64)
+
+
+def _best_readings(matches: set[_Match]) -> list[_Match]:
+    """Where templates claim mostly the same words, the one that explains most wins. A missing shingle counts half."""
+    claimed, readings = np.zeros(max(match.last_word for match in matches) + 1, bool), []
+    for match in sorted(matches, key=lambda each: (each.missing - 2 * each.shared, each.license, each.first_word)):
+        words = claimed[match.first_word : match.last_word + 1]
+        if 2 * np.count_nonzero(words) <= len(words):
+            words[:] = True
+            readings.append(match)
+    return sorted(readings, key=lambda match: match.first_word)
+
+
+def _notices(readings: Sequence[_Match]) -> list[tuple[str, float, int, int]]:
+    """The readings without the reservations that only head a licence, of which each holder may have one."""
+    notices, grant_begins = [], math.inf
+    for match in reversed(readings):
+        heads_a_grant = match.license == ALL_RIGHTS_RESERVED and grant_begins - match.last_word <= GRANT_WORDS
+        if heads_a_grant or match.n_words >= GRANT_WORDS:
+            grant_begins = match.first_word
+        if not heads_a_grant:
+            containment = match.shared / (match.shared + match.missing)
+            notices.append((match.license, containment, match.first_word, match.last_word))
+    return notices[::-1]
