@@ -1,8 +1,9 @@
 from __future__ import annotations
 
-import os
+import base64
 import random
 from pathlib import Path
+from unittest import mock
 
 import pyarrow as pa
 import pytest
@@ -12,15 +13,17 @@ from sentencepiece import SentencePieceProcessor
 
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashes
 from tests.support import rows_of, sorted_rows
-from wardlens.llm import jobs
-from wardlens.llm.token_counts import FOLDER_VARIABLE, MAX_STEPPED_SYMBOLS, count_tokens, load_vocabulary
+from wardlens.llm import jobs, token_counts
+from wardlens.llm.license_templates import license_text
+from wardlens.llm.merges import tokenizer_path, without_overlaps
+from wardlens.llm.token_counts import count_tokens, load_vocabulary
 
 FRAGMENTS = [" ", "  ", "▁", "\n", "the", "in", "a", "é", "漢", "😀", "<s>", "<0x41>", "1", ".", "=", "\x00"]
 
 
 @pytest.fixture(scope="module")
 def model_path() -> Path:
-    return Path(os.environ[FOLDER_VARIABLE], jobs.TOKENIZER_MODEL)
+    return tokenizer_path(jobs.TOKENIZER_MODEL)
 
 
 @pytest.fixture(scope="module")
@@ -40,14 +43,41 @@ def test_counts_match_the_library(vocabulary, library_count, texts):
     assert vocabulary.count(pa.array(texts, pa.string())).tolist() == list(map(library_count, texts))
 
 
-def test_runs_and_unbroken_texts_on_both_sides_of_the_stepping_limit(vocabulary, library_count):
-    draw, lengths = random.Random(8), [*range(1, 70), MAX_STEPPED_SYMBOLS - 1, MAX_STEPPED_SYMBOLS, 5000]
+def test_runs_and_unbroken_texts(vocabulary, library_count):
+    draw, lengths = random.Random(8), [*range(1, 70), 511, 512, 5000]
     texts = [f"{fill * length}x" for fill in (" ", "=", "a", "ab") for length in lengths]
     texts += [prose(length, length).replace(" ", "") for length in lengths]
     texts += ["".join(draw.choices(FRAGMENTS[3:], k=length)) for length in lengths]
     assert vocabulary.count(pa.array(texts)).tolist() == list(map(library_count, texts))
 
 
+def test_every_piece_between_two_others(vocabulary, library_count, model_path):
+    draw, model = random.Random(1), SentencePieceProcessor(model_file=str(model_path))
+    pieces = list(map(model.id_to_piece, range(len(model))))
+    texts = [draw.choice(pieces) + piece + draw.choice(pieces).lstrip("▁") for piece in pieces]
+    assert vocabulary.count(pa.array(texts)).tolist() == list(map(library_count, texts))
+
+
+UNSPACED = {
+    "letters": "".join(filter(str.isalpha, license_text("GPL-3.0").lower())),
+    "base64": base64.b64encode(random.Random(2).randbytes(20_000)).decode(),
+    "bases": "".join(random.Random(3).choices("ACGT", k=20_000)),
+    "han": "".join(map(chr, random.Random(4).choices(range(0x4E00, 0x5E00), k=20_000))),
+    "one letter": "z" * 20_001,
+    "spaces": " " * 20_001,
+}
+
+
+@pytest.mark.parametrize("kind", UNSPACED)
+def test_ten_times_the_unspaced_text_takes_hardly_more_steps(vocabulary, library_count, kind):
+    def steps(text: str) -> int:
+        with mock.patch.object(token_counts, "without_overlaps", wraps=without_overlaps) as step:
+            assert vocabulary.count(pa.array([text])).tolist() == [library_count(text)]
+        return step.call_count
+
+    assert steps(UNSPACED[kind] * 10) <= steps(UNSPACED[kind]) + 20 < 500
+
+
 def test_odd_rows(spark, vocabulary, library_count):
     rows = [*enumerate(ODD_TEXTS), (None, "twice"), (None, "twice")]
     docs = with_clashes(documents(spark, rows))

@@ -1,58 +1,61 @@
 """Counting the tokens of a SentencePiece BPE model by merging many sequences in step.
 
 No piece reaches from one word into the space before the next, so texts are cut there into pre-tokens. The
-distinct pre-tokens of a block lie in one ragged array. In each step every one of them merges its own pair of
-lowest rank, those without a pair retire, and the symbols that survive are the tokens.
+distinct pre-tokens of a block lie in one ragged array. In each step every sequence merges its own pair of lowest
+rank, wherever that occurs in it. Those without a pair retire, and the symbols that survive are the tokens.
+
+A sequence also falls apart between any two symbols that no piece has side by side, as nothing can ever merge across
+them. So text without spaces, such as Chinese or base64, soon consists of short sequences like any other.
 """
 
 from __future__ import annotations
 
-import heapq
-import os
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
+from wardlens.llm.merges import SPACE_MARK, last_merge, tokenizer_path, without_overlaps
 from wardlens.llm.ragged import Ragged, offsets_of, ranges
 from wardlens.llm.tasks import map_texts
 
-FOLDER_VARIABLE = "TOKENIZER_DIR"
-SPACE_MARK = "▁"
-
-# A sequence takes a step per merge, so its cost is the square of its length. Longer ones use a heap instead.
-MAX_STEPPED_SYMBOLS = 512
-
 _NO_RANK = 1 << 30
+# What stands in place of a pair's number where a sequence ends, and where the pair has to be looked up again.
+_CUT, _STALE = -1, -2
 
 # Texts on which other normalisation rules or other handling of white space would show.
-_PROBES = ["  two  spaces ", "tab\tand\nline", "ﬁ Ａ ½   \U000e0041", " "]
+_PROBES = ["  two  spaces ", "tab\tand\nline", "ﬁ Ａ ½   \U000e0041", *(" " * n + "a " for n in range(300))]
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A model as sorted arrays. Each ends in an entry that stands for "not found".
+    """A model as arrays. Each ends in an entry that stands for "not found".
 
-    ``pairs`` holds ``left * width + right`` for every two pieces that join into a third.
+    ``pairs`` numbers ``left * width + right`` for every two pieces that lie side by side in a third. Those that
+    merge have a rank. One is ``simultaneous`` if its result merges only at later ranks, so that no occurrence can
+    get in the way of the next. A run of spaces gives a token every ``space_period`` spaces.
     """
 
     code_points: np.ndarray
     symbols: np.ndarray
     width: int
-    pairs: np.ndarray
+    pairs: pd.Index
     ranks: np.ndarray
     merged: np.ndarray
+    simultaneous: np.ndarray
+    space_period: int
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens of each text. None may be null."""
         pre_tokens, offsets = _pre_tokens(texts)
         encoded = pre_tokens.dictionary_encode()
         sequences, fallback_bytes = self._characters(encoded.dictionary)
-        counts = self._surviving(sequences) + fallback_bytes
+        counts = self._surviving(sequences, self._cuts_in_spaces(encoded.dictionary, sequences)) + fallback_bytes
         return Ragged(counts[encoded.indices.to_numpy()], offsets).sums()
 
     def _characters(self, words: pa.Array) -> tuple[Ragged, np.ndarray]:
@@ -60,40 +63,42 @@ class Vocabulary:
         text = Ragged.of_bytes(words).values.tobytes().decode()
         code_points = np.frombuffer(text.encode("utf-32-le"), "<u4")
         offsets = offsets_of(pc.utf8_length(words).to_numpy())
-        symbols = self.symbols[_find(self.code_points, code_points)]
+        at = np.searchsorted(self.code_points, code_points)
+        symbols = self.symbols[np.where(self.code_points[at] == code_points, at, -1)]
         further = (symbols == self.symbols[-1]) * sum(code_points >= limit for limit in (0x80, 0x800, 0x10000))
         return Ragged(symbols, offsets), Ragged(further, offsets).sums()
 
-    def _merges(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        return _find(self.pairs, left * self.width + right)
-
-    def _surviving(self, sequences: Ragged) -> np.ndarray:
-        counts = sequences.lengths
-        active, overlong = np.flatnonzero(counts <= MAX_STEPPED_SYMBOLS), np.flatnonzero(counts > MAX_STEPPED_SYMBOLS)
-        lengths = counts[active]
-        symbols = sequences.values[ranges(sequences.starts[active], lengths)]
-        merges = self._merges(symbols, np.roll(symbols, -1))
-        merges[np.cumsum(lengths) - 1] = -1
-
-        while len(active):
-            offsets = offsets_of(lengths)
-            # With the position in the low bits, the minimum is the leftmost pair of lowest rank.
-            best = np.minimum.reduceat(self.ranks[merges] << 32 | np.arange(len(symbols)), offsets[:-1])
-            goes_on = best >> 32 < _NO_RANK
-            at = best[goes_on] & 0xFFFFFFFF
-            symbols[at], merges[at] = self.merged[merges[at]], -1
-            with_left, with_right = at[at > offsets[:-1][goes_on]], at[at + 2 < offsets[1:][goes_on]]
-            merges[with_left - 1] = self._merges(symbols[with_left - 1], symbols[with_left])
-            merges[with_right] = self._merges(symbols[with_right], symbols[with_right + 2])
-
-            stays = np.repeat(goes_on, lengths)
-            stays[at + 1] = False
-            symbols, merges, active, lengths = symbols[stays], merges[stays], active[goes_on], lengths[goes_on] - 1
-            counts[active] -= 1
-
-        if len(overlong):
-            table = dict(zip(self.pairs.tolist(), zip(self.ranks.tolist(), self.merged.tolist())))
-            counts[overlong] = [_surviving_by_heap(sequences[row].tolist(), table, self.width) for row in overlong]
+    def _cuts_in_spaces(self, words: pa.Array, sequences: Ragged) -> np.ndarray:
+        """Where the tokens of leading spaces end, up to a whole period before the rest of the word."""
+        spaces = sequences.lengths - pc.utf8_length(pc.ascii_ltrim(words, " ")).to_numpy()
+        n_cuts = np.maximum(spaces // self.space_period - 1, 0)
+        return np.repeat(sequences.starts, n_cuts) + self.space_period * ranges(np.ones_like(n_cuts), n_cuts)
+
+    def _surviving(self, sequences: Ragged, cuts: np.ndarray) -> np.ndarray:
+        symbols, counts = sequences.values.copy(), sequences.lengths
+        owners = np.repeat(np.arange(len(sequences), dtype=np.int32), counts)
+        pairs = np.full(len(symbols), _STALE, np.int32)
+        pairs[np.append(cuts, sequences.offsets[1:]) - 1] = _CUT
+
+        while len(symbols):
+            stale = np.flatnonzero(pairs == _STALE)
+            pairs[stale] = self.pairs.get_indexer(symbols[stale].astype(np.int64) * self.width + symbols[stale + 1])
+            offsets, ranks = np.append(0, np.flatnonzero(pairs == _CUT) + 1), self.ranks[pairs]
+            lowest = np.repeat(np.minimum.reduceat(ranks, offsets[:-1]), np.diff(offsets))
+            stays = lowest < _NO_RANK
+
+            at = np.flatnonzero(stays & (ranks == lowest))
+            singly = np.flatnonzero(~self.simultaneous[pairs[at]])
+            is_later = np.diff(np.searchsorted(offsets, at[singly], side="right"), prepend=0) == 0
+            at = np.delete(at, singly[is_later])
+            at = without_overlaps(at, at + 1)
+
+            np.subtract.at(counts, owners[at], 1)
+            symbols[at], stays[at + 1] = self.merged[pairs[at]], False
+            pairs[at] = np.where(pairs[at + 1] == _CUT, _CUT, _STALE)
+            pairs[at - 1] = np.where(pairs[at - 1] == _CUT, _CUT, _STALE)
+            kept = np.flatnonzero(stays)
+            symbols, pairs, owners = symbols[kept], pairs[kept], owners[kept]
         return counts
 
 
@@ -103,25 +108,19 @@ def load_vocabulary(model_file: str, folder: str | None = None) -> Vocabulary:
     It must be a BPE model with byte fallback that leaves text as it is and adds a leading space. Any other is
     refused. The ``sentencepiece`` package is needed only here, not in the tasks.
     """
-    path = Path(folder or os.environ.get(FOLDER_VARIABLE, ""), model_file)
+    path = tokenizer_path(model_file, folder)
     model = SentencePieceProcessor(model_file=str(path))
     special = (model.is_control, model.is_unknown, model.is_byte, model.is_unused)
     ordinary = (number for number in range(len(model)) if not any(test(number) for test in special))
     ids = {model.id_to_piece(number).replace(SPACE_MARK, " "): number for number in ordinary}
-    scores = sorted({model.get_score(number) for number in ids.values()}, reverse=True)
-    rank_of = {score: rank for rank, score in enumerate(scores)}
+    _, by_score = np.unique([-model.get_score(number) for number in ids.values()], return_inverse=True)
+    rank_of = dict(zip(ids, by_score.tolist()))
 
     unknown, width = len(model), len(model) + 1
     characters = sorted((ord(piece), number) for piece, number in ids.items() if len(piece) == 1)
-    merges = sorted(
-        (ids[piece[:cut]] * width + ids[piece[cut:]], rank_of[model.get_score(number)], number)
-        for piece, number in ids.items()
-        for cut in range(1, len(piece))
-        if piece[:cut] in ids and piece[cut:] in ids
-    )
-    code_points, symbols = np.array([*characters, (0x110000, unknown)]).T.copy()
-    pairs, ranks, merged = np.array([*merges, (width * width, _NO_RANK, unknown)]).T.copy()
-    vocabulary = Vocabulary(code_points, symbols, width, pairs, ranks, merged)
+    code_points, symbols = np.array([*characters, (0x110000, unknown)], np.int32).T.copy()
+    space_period = len(model.encode(" " * 4 * max(map(len, ids)) + "a", out_type=str)[0])
+    vocabulary = Vocabulary(code_points, symbols, width, *_pair_table(ids, rank_of, width), space_period)
 
     probes = [*_PROBES, *ids]
     if vocabulary.count(pa.array(probes)).tolist() != [len(tokens) for tokens in model.encode(probes, num_threads=1)]:
@@ -132,17 +131,36 @@ def load_vocabulary(model_file: str, folder: str | None = None) -> Vocabulary:
 def count_tokens(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Every row with ``n_tokens``, exactly as ``sentencepiece`` counts its text.
 
-    No begin or end token is added, and the names of special tokens are ordinary text. A null or empty text has 0
-    tokens, and a long one is not truncated. Each row is counted by itself, also a repeated one or one with nulls in
-    other columns, and nothing is shuffled. An existing ``n_tokens`` is replaced, and an empty table stays empty.
+    No begin or end token is added, and the names of special tokens are ordinary text. Of pairs with the same rank the
+    leftmost merges first. A null or empty text has 0 tokens. A long one is not truncated; a task needs up to some
+    eighty times its size. Each row is counted by itself, also a repeated one or one with nulls in other columns, and
+    nothing is shuffled. An existing ``n_tokens`` is replaced, and an empty table stays empty.
     """
     return documents.withColumn("n_tokens", map_texts(lambda texts: pa.array(vocabulary.count(texts)), "long", "text"))
 
 
-def _find(ascending: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """The index of each value, or -1. The last element must be greater than all that are wanted."""
-    at = np.searchsorted(ascending, wanted)
-    return np.where(ascending[at] == wanted, at, -1)
+def _pair_table(
+    ids: Mapping[str, int], rank_of: Mapping[str, int], width: int
+) -> tuple[pd.Index, np.ndarray, np.ndarray, np.ndarray]:
+    pairs = pd.Index(sorted({left * width + right for piece in ids for left, right in _side_by_side(piece, ids)}))
+    made = ((piece, last_merge(piece, rank_of)) for piece in ids)
+    merges = [(*map(ids.get, parts), ids[piece], rank_of[piece]) for piece, parts in made if parts]
+    lefts, rights, results, merge_ranks = np.array([merge for merge in merges if None not in merge]).T
+
+    first_use = np.full(width, _NO_RANK)
+    for parts in (lefts, rights):
+        np.minimum.at(first_use, parts, merge_ranks)
+    ranks, merged = np.full(len(pairs) + 1, _NO_RANK, np.int32), np.zeros(len(pairs) + 1, np.int32)
+    at = pairs.get_indexer(lefts * width + rights)
+    ranks[at], merged[at] = merge_ranks, results
+    return pairs, ranks, merged, ~np.isin(ranks, merge_ranks[first_use[results] <= merge_ranks])
+
+
+def _side_by_side(piece: str, ids: Mapping[str, int]) -> Iterator[tuple[int, int]]:
+    for cut in range(1, len(piece)):
+        lefts = [ids[part] for start in range(cut) if (part := piece[start:cut]) in ids]
+        rights = [ids[part] for stop in range(cut, len(piece)) if (part := piece[cut : stop + 1]) in ids]
+        yield from ((left, right) for left in lefts for right in rights)
 
 
 def _pre_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -156,31 +174,3 @@ def _pre_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     is_start[offsets[:-1][has_text]] = True
     starts = np.flatnonzero(is_start)
     return Ragged(data, np.append(starts, len(data))).to_strings(), np.searchsorted(starts, offsets)
-
-
-def _surviving_by_heap(symbols: list[int], table: dict[int, tuple[int, int]], width: int) -> int:
-    """The same merges in the same order for one long sequence, which is held as a linked list."""
-    count = end = len(symbols)
-    before, after = list(range(-1, end)), list(range(1, end + 1))
-    waiting: list[tuple[int, int, int]] = []
-
-    def pair_at(left: int) -> int | None:
-        is_pair = left >= 0 and after[left] < end
-        return symbols[left] * width + symbols[after[left]] if is_pair else None
-
-    def offer(left: int) -> None:
-        if (pair := pair_at(left)) in table:
-            heapq.heappush(waiting, (table[pair][0], left, pair))
-
-    for position in range(end):
-        offer(position)
-    while waiting:
-        _, left, pair = heapq.heappop(waiting)
-        if pair_at(left) == pair:
-            right = after[left]
-            symbols[left], after[left], after[right] = table[pair][1], after[right], end
-            before[after[left]] = left
-            count -= 1
-            offer(before[left])
-            offer(left)
-    return count
