@@ -7,12 +7,14 @@ import numpy as np
 import pytest
 
 from tests.llm.corpora import ODD_TEXTS, WHITESPACE, documents, lower_ascii, plan_of, prose, with_clashes
-from tests.support import frame, rows_of, sorted_rows
-from wardlens.llm.line_dedup import MAX_TASK_INDEX_BYTES, LineIndex, LineRule
+from tests.support import frame, rows_of, sorted_rows, spark_settings, task_totals
+from wardlens.llm import line_dedup
+from wardlens.llm.line_dedup import HashedLines, LineIndex, LineRule, drop_repeated_lines
 from wardlens.llm.perfect_hash import PerfectHash, build_levels
+from wardlens.operators.joins import MAX_BROADCAST_BYTES_SETTING
+from wardlens.sources.scratch import materialize
 
 RESULT = ["doc_id", "text", "n_lines", "n_dropped"]
-BOTH_WAYS = (MAX_TASK_INDEX_BYTES, -1)
 
 
 def by_counting_lines(rows: list[tuple], rule: LineRule) -> list[tuple]:
@@ -32,19 +34,21 @@ def by_counting_lines(rows: list[tuple], rule: LineRule) -> list[tuple]:
     return sorted_rows((doc_id, "\n".join(left), len(lines), len(lines) - len(left)) for doc_id, lines, left in kept)
 
 
-def test_the_hash_is_minimal_perfect_and_small():
-    sizes = [1, 0, 50_000, 2, 777]
-    keys = np.random.default_rng(0).integers(0, 2**64, (sum(sizes), 2), np.uint64)
+@pytest.mark.parametrize("size", [0, 1, 2, 777, 50_000])
+def test_the_hash_is_minimal_perfect_and_small(size):
+    keys = np.random.default_rng(0).integers(0, 2**64, (size, 2), np.uint64)
     keys[100:200, 0] = keys[200:300, 1] = 7
-    shards = np.repeat(np.arange(len(sizes)), sizes)
-    levels = [build_levels(keys[shards == shard]) for shard in range(len(sizes))]
-    slots = PerfectHash(levels).slots(keys, shards)
-    assert sorted(slots) == list(range(len(keys))) and (shards[np.argsort(slots)] == shards).all()
-    assert 8 * sum(map(len, levels[2])) < 3.5 * sizes[2]
+    levels = build_levels(keys)
+    assert sorted(PerfectHash(levels).slots(keys)) == list(range(size))
+    assert 8 * sum(map(len, levels)) <= 3.5 * size or size < 1000
 
 
-@pytest.mark.parametrize("rule", [LineRule(), LineRule(min_chars=0, min_documents=260)])
-def test_both_ways_of_probing_match_counting_lines(spark, splitting, rule):
+@pytest.mark.parametrize(
+    ("rule", "broadcast_bytes"), [(LineRule(), "0"), (LineRule(min_chars=0, min_documents=260), "32000000")]
+)
+def test_many_shards_and_blocks_match_counting_lines(spark, splitting, monkeypatch, rule, broadcast_bytes):
+    monkeypatch.setattr(line_dedup, "LINES_PER_SHARD", 2500)
+    monkeypatch.setattr(line_dedup, "HASH_BLOCK_BYTES", 3000)
     draw = random.Random(6)
     pool = [prose(number, draw.randint(1, 5)) for number in range(400)] + ["é" * 19, "é" * 20, "É" * 20, ""] * 10
 
@@ -56,25 +60,35 @@ def test_both_ways_of_probing_match_counting_lines(spark, splitting, rule):
     rows = [(n - 150, "\n".join([*(line() for _ in range(draw.randint(0, 8))), footer, footer])) for n in range(300)]
     rows += [*enumerate(ODD_TEXTS), (None, footer), (5, f"{footer}\n" * 30_000), *[(None, "x" * 30), (7, "y" * 30)] * 3]
     docs = with_clashes(documents(spark, rows))
-    index = LineIndex.build(docs, rule)
-    for max_task_bytes in BOTH_WAYS:
-        cleaned = index.clean(docs, max_task_bytes)
+    settings = {MAX_BROADCAST_BYTES_SETTING: broadcast_bytes, "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
+    with spark_settings(spark, settings):
+        cleaned = drop_repeated_lines(docs, rule)
         assert rows_of(cleaned, *RESULT) == by_counting_lines(rows, rule)
-        assert cleaned.columns == [*docs.columns, "n_dropped"]
+    assert cleaned.columns == [*docs.columns, "n_dropped"]
+
+
+def test_lines_travel_in_packs_and_texts_stay_where_they_are(spark, tmp_path):
+    def page(number: int) -> str:
+        return "\n".join(f"made-up line {line} of page {number * (line > 0)}" for line in range(500))
+
+    docs = materialize(documents(spark, [(number, page(number)) for number in range(100)]))
+    with task_totals(spark, tmp_path) as totals:
+        cleaned = drop_repeated_lines(docs)
+        assert rows_of(cleaned, "n_dropped") == [(0,)] + [(1,)] * 99
+    assert totals["shuffled"] < 500 and "hashpartitioning" not in plan_of(cleaned)
 
 
 def test_an_index_is_compact_and_rejects_lines_that_it_never_saw(spark):
     common = "\n".join(f"a made-up common line, number {number}" for number in range(300))
     unique = "\n".join(f"a made-up unique line, number {number}" for number in range(20_000))
-    index = LineIndex.build(documents(spark, [(1, common), (2, common), (3, common), (4, unique)]))
-    assert index.n_bytes < 6 * 20_300
+    index = LineIndex.build(HashedLines.of(documents(spark, [(1, common), (2, common), (3, common), (4, unique)])))
+    assert sum(len(b"".join([*levels, *arrays])) for _, levels, *arrays in index.shards.collect()) < 6 * 20_300
     unseen = unique.replace("unique", "unseen")
-    cleaned = index.clean(frame(spark, "doc_id long, text string", [(9, f"{unseen}\n{common}")]))
-    assert rows_of(cleaned) == [(9, unseen, 20_300, 300)] and "Exchange" not in plan_of(cleaned)
+    cleaned = index.clean(HashedLines.of(frame(spark, "doc_id long, text string", [(9, f"{unseen}\n{common}")])))
+    assert rows_of(cleaned) == [(9, unseen, 20_300, 300)]
 
 
-@pytest.mark.parametrize("rows", [[], [(1, "short\n")]])
+@pytest.mark.parametrize("rows", [[], [(1, "short\n")], [(1, "a made-up line that no shard has seen\n")]])
 def test_an_empty_index(spark, rows):
-    index = LineIndex.build(documents(spark, rows))
-    for max_task_bytes in BOTH_WAYS:
-        assert rows_of(index.clean(documents(spark, rows), max_task_bytes), *RESULT) == [(*row, 2, 0) for row in rows]
+    index = LineIndex.build(HashedLines.of(documents(spark, [])))
+    assert rows_of(index.clean(HashedLines.of(documents(spark, rows))), *RESULT) == [(*row, 2, 0) for row in rows]

@@ -1,38 +1,45 @@
 """Removing lines that many documents share, such as menus, notices and signatures.
 
-The distinct lines of the corpus are counted once and stored in shards on shared storage. In a shard a minimal
-perfect hash gives every line a slot in an array of fingerprints and an array of counts, which takes under six
-bytes a line. Documents probe these arrays, so no line is joined and no line's text is shuffled.
+The distinct lines of the corpus are counted once and stored in shards. In a shard a minimal perfect hash gives
+every line a slot in an array of fingerprints and an array of counts, which takes under six bytes a line.
 
-While the index fits a task, each task reads it and cleans its documents where they lie. A larger index stays in
-its shards, and the documents send their probes there. The result is the same.
+Documents probe these arrays a block at a time. A block sends each shard one packed array of its distinct line hashes
+and gets back those that are repeated. No line is joined and no line's text is shuffled. A task holds one shard or
+one block, and a line that every document has is one probe per block, so this works alike at any size.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.llm.documents import DOCUMENT_KEY, DocumentLookup, document_id, document_key, keyed, with_results
+from wardlens.llm.documents import DOCUMENT_KEY, DocumentLookup, document_key, keyed, with_results
 from wardlens.llm.perfect_hash import PerfectHash, build_levels
 from wardlens.llm.ragged import Ragged, offsets_of
-from wardlens.llm.tasks import WHITESPACE, blocks, map_texts, read_shared, runs, struct_of, tasks_can_open, whole_text
-from wardlens.operators.skew import salt_hot_keys, spread_out, task_count, with_matching_salts
-from wardlens.sources.scratch import materialize, scratch_scope, scratch_table
+from wardlens.llm.tasks import WHITESPACE, blocks, gathered, map_texts, runs, streamed_runs, struct_of, whole_text
+from wardlens.operators.skew import spread_out, task_count
+from wardlens.sources.scratch import materialize
 
 LINES_PER_SHARD = 1_000_000
-# No task loads more of the index than this.
-MAX_TASK_INDEX_BYTES = 64 * 1024 * 1024
+# The hashed lines of a block of documents take about this much.
+HASH_BLOCK_BYTES = 8 << 20
 
 _SHARD_COLUMNS = "shard int, levels array<binary>, fingerprints binary, counts binary, keepers binary"
+
+_KEY = np.dtype("S16")
+# A line with the number of documents that hold it and the largest of their ids.
+_TALLY = np.dtype([("key", _KEY), ("documents", "<i8"), ("keeper", "<i8")])
+_PROBE = np.dtype([("key", _KEY)])
+_ANSWER = np.dtype([("key", _KEY), ("keeper", "<i8")])
 _NO_KEEPER = np.iinfo(np.int64).min
 
 
@@ -47,88 +54,108 @@ class LineRule:
     min_documents: int = 3
 
 
+@dataclass(frozen=True)
+class HashedLines:
+    """``documents``, and a stored ``table`` with the ``block``, ``lines`` and ``keys`` of each that has lines to count.
+
+    Keys are 128-bit hashes, and the numbers of the blocks hold because they are written down.
+    """
+
+    documents: DataFrame
+    rule: LineRule
+    table: DataFrame
+
+    @classmethod
+    def of(cls, documents: DataFrame, rule: LineRule = LineRule()) -> HashedLines:
+        def hashed(block: pa.RecordBatch) -> pa.RecordBatch:
+            numbers, keys = _Lines(block["text"]).hashed(rule)
+            found = {"lines": numbers.to_lists(), "keys": _packed(keys, numbers.offsets)}
+            return pa.record_batch({name: block[name] for name in DOCUMENT_KEY} | found).filter(numbers.lengths > 0)
+
+        def in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            pieces = (hashed(batch[rows]) for batch in batches for rows in blocks(batch["text"]))
+            for number, block in enumerate(gathered(pieces, HASH_BLOCK_BYTES), TaskContext.get().partitionId() << 32):
+                yield block.append_column("block", pa.repeat(number, len(block)))
+
+        texts = documents.select(*document_key(), whole_text().alias("text"))
+        columns = "doc_id long, text_key long, lines array<int>, keys binary, block long"
+        return cls(documents, rule, materialize(texts.mapInArrow(in_blocks, columns)))
+
+    def packs(self, n_shards: int, fields: np.dtype) -> DataFrame:
+        """For each ``block`` and ``shard``, these fields of the tallies of its distinct lines as one ``pack``."""
+
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in runs(batches, ["block"]):
+                tallies = _tallies_of(block)
+                shards = (_halves(tallies["key"])[:, 0] % n_shards).astype(np.int32)
+                order = np.argsort(shards, kind="stable")
+                numbers, packs = _packed_by(shards[order], tallies[list(fields.names)].astype(fields)[order])
+                asking = pa.repeat(block["block"][0], len(packs))
+                yield pa.record_batch({"shard": numbers, "block": asking, "pack": packs})
+
+        return self.table.select("block", "doc_id", "keys").mapInArrow(pack, "shard int, block long, pack binary")
+
+
 @dataclass(frozen=True)
 class LineIndex:
     """The stored shards of a corpus's distinct lines."""
 
     rule: LineRule
     shards: DataFrame
-    uri: str
     n_shards: int
-    n_bytes: int
 
     @classmethod
-    def build(cls, documents: DataFrame, rule: LineRule = LineRule()) -> LineIndex:
-        """Count in how many rows each key occurs, and index the keys by their 128-bit hashes."""
-        spark = documents.sparkSession
-        table = scratch_table(spark)
-
-        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (_packed_shard(lines, rule) for lines in runs(batches, ["shard"]))
+    def build(cls, lines: HashedLines) -> LineIndex:
+        """Count in how many rows each key occurs, and index the keys."""
+        rule, n_lines = lines.rule, lines.table.agg(F.sum(F.size("lines"))).first()[0] or 0
+        n_shards = max(task_count(lines.table), math.ceil(n_lines / LINES_PER_SHARD))
 
-        with scratch_scope(spark):
-            holders = _hashed_lines(documents, rule).where("is_first").groupBy("high", "low")
-            counted = materialize(holders.agg(F.count("*").alias("documents"), F.max("doc_id").alias("keeper")))
-            n_shards = max(task_count(documents), math.ceil(counted.count() / LINES_PER_SHARD))
-            dealt = counted.withColumn("shard", _shard(n_shards)).repartitionById(n_shards, "shard")
-            dealt.sortWithinPartitions("shard").mapInArrow(pack, _SHARD_COLUMNS).write.parquet(table.path)
+        def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for packs in runs(batches, ["shard"]):
+                arrays = _shard_arrays(_summed(_unpacked(packs["pack"], _TALLY).values), rule)
+                yield pa.record_batch({"shard": packs["shard"][:1], **arrays})
 
-        shards = spark.read.schema(_SHARD_COLUMNS).parquet(table.path)
-        arrays = F.concat("levels", F.array("fingerprints", "counts", "keepers"))
-        n_bytes = shards.select(F.explode(arrays).alias("array")).agg(F.sum(F.length("array"))).first()[0]
-        return cls(rule, shards, table.uri, n_shards, n_bytes or 0)
+        dealt = lines.packs(n_shards, _TALLY).repartitionById(n_shards, "shard").sortWithinPartitions("shard")
+        return cls(rule, materialize(dealt.mapInArrow(index, _SHARD_COLUMNS)), n_shards)
 
-    def clean(self, documents: DataFrame, max_task_bytes: int = MAX_TASK_INDEX_BYTES) -> DataFrame:
+    def clean(self, lines: HashedLines) -> DataFrame:
         """Drop the indexed corpus's repeated lines from these documents, as ``drop_repeated_lines`` describes.
 
-        They may be other documents than the indexed ones. A fingerprint then fails to reject one in four billion
-        unknown lines.
+        They may be other documents than the indexed ones, hashed by the same rule. A fingerprint then fails to reject
+        one in four billion unknown lines.
         """
-        in_place = self.n_bytes <= max_task_bytes and tasks_can_open(self.uri)
-        return with_results(self._probe_in_place(documents) if in_place else self._probe_at_shards(documents))
 
-    def _probe_in_place(self, documents: DataFrame) -> DataFrame:
-        rule, uri, n_shards = self.rule, self.uri, self.n_shards
-        arrays = None
+        def without(texts: pa.Array, dropped: pa.Array) -> pa.Array:
+            return _Lines(texts).without(Ragged.of_lists(dropped))
 
-        def clean(texts: pa.Array, ids: pa.Array) -> pa.Array:
-            nonlocal arrays
-            arrays = arrays or _Arrays([shard for batch in read_shared(uri) for shard in batch.to_pylist()], rule)
-            lines = _Lines(texts)
-            at, keys = lines.hashed(rule)
-            shards = keys[:, 0].view(np.int64) % n_shards
-            return lines.without(at[arrays.must_go(keys, shards, ids.take(lines.rows(at)))])
+        answered = spread_out(lines.table.unionByName(self._answers(lines), allowMissingColumns=True), "block")
+        dropped = answered.sortWithinPartitions("block").mapInArrow(
+            _lines_to_drop, "doc_id long, text_key long, dropped array<int>"
+        )
+        documents = DocumentLookup(dropped.distinct()).join_to(keyed(lines.documents))
+        cleaned = map_texts(without, _Lines.RESULT, "document.text", F.col("dropped"))
+        return with_results(documents.select("document", cleaned.alias("result")))
 
-        cleaned = map_texts(clean, _Lines.RESULT, "text", document_id())
-        return documents.select(F.struct("*").alias("document"), cleaned.alias("result"))
-
-    def _probe_at_shards(self, documents: DataFrame) -> DataFrame:
+    def _answers(self, lines: HashedLines) -> DataFrame:
+        """For each ``block``, packs of its repeated lines with their keepers. A shard arrives before its probes."""
         rule = self.rule
 
         def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            arrays = None
-            for batch in filter(len, batches):
-                arrivals = np.flatnonzero(batch["levels"].is_valid()).tolist()
-                for start, stop in zip([-1, *arrivals], [*arrivals, len(batch)]):
-                    arrays = _Arrays(batch.slice(start, 1).to_pylist(), rule) if start >= 0 else arrays
-                    if arrays:
-                        asked = batch[start + 1 : stop]
-                        must_go = arrays.must_go(_keys(asked), asked["shard"].to_numpy(), asked["doc_id"])
-                        yield asked.select([*DOCUMENT_KEY, "line"]).filter(must_go)
-
-        def clean(texts: pa.Array, dropped: pa.Array) -> pa.Array:
-            lines, numbers = _Lines(texts), Ragged.of_lists(dropped)
-            return lines.without(numbers.values + np.repeat(lines.offsets[:-1], numbers.lengths))
-
-        probes = _hashed_lines(documents, rule).drop("is_first").withColumn("shard", _shard(self.n_shards))
-        probes = salt_hot_keys(materialize(probes), ["shard"])
-        shards, lane = with_matching_salts(self.shards, probes, ["shard"])
-        together = spread_out(probes.unionByName(shards, allowMissingColumns=True), *lane)
-        answers = together.sortWithinPartitions(*lane, F.col("levels").isNull())
-        answers = answers.mapInArrow(answer, "doc_id long, text_key long, line long")
-        dropped = DocumentLookup(answers.groupBy(*DOCUMENT_KEY).agg(F.collect_set("line").alias("dropped")))
-        cleaned = map_texts(clean, _Lines.RESULT, "document.text", F.col("dropped"))
-        return dropped.join_to(keyed(documents)).select("document", cleaned.alias("result"))
+            for run in streamed_runs(batches, ["shard"]):
+                shard = None
+                for batch in run:
+                    if batch["levels"][0].is_valid:
+                        shard, batch = _Shard(batch[:1].to_pylist()[0], rule), batch[1:]
+                    if shard:
+                        probes = _unpacked(batch["pack"], _PROBE)
+                        at, found = shard.repeated(probes.values["key"])
+                        asking = batch["block"].to_numpy()[probes.rows_at(at)]
+                        yield pa.record_batch(list(_packed_by(asking, found)), ["block", "pack"])
+
+        together = self.shards.unionByName(lines.packs(self.n_shards, _PROBE), allowMissingColumns=True)
+        dealt = together.repartitionById(self.n_shards, "shard")
+        ordered = dealt.sortWithinPartitions("shard", F.asc_nulls_first("block"))
+        return ordered.mapInArrow(answer, "block long, pack binary")
 
 
 def drop_repeated_lines(documents: DataFrame, rule: LineRule = LineRule()) -> DataFrame:
@@ -136,14 +163,16 @@ def drop_repeated_lines(documents: DataFrame, rule: LineRule = LineRule()) -> Da
 
     Texts are split at line feeds, and a null or empty text is one empty line. A repeated line stays, as often as
     it occurs there, only under the largest id that holds it. Each row counts as a document, also a repeated one.
-    A row with a null id keeps no repeated line. Texts and lines may have any length. Other columns stay, except
-    any with the names of the two counts, and an empty table gives an empty result.
+    A row with a null id keeps no repeated line. Texts and lines may have any length; a task needs some fifteen times
+    that of a text. Other columns stay, except any with the names of the two counts, and an empty table gives an empty
+    result.
     """
-    return LineIndex.build(documents, rule).clean(documents)
+    lines = HashedLines.of(documents, rule)
+    return LineIndex.build(lines).clean(lines)
 
 
 class _Lines:
-    """The lines of a block of texts, numbered through the block."""
+    """The lines of some texts."""
 
     RESULT = "text string, n_lines long, n_dropped long"
 
@@ -151,97 +180,108 @@ class _Lines:
         split = pc.split_pattern(texts, "\n")
         self.lines, self.offsets = split.flatten(), offsets_of(split.value_lengths().to_numpy())
 
-    def rows(self, lines: np.ndarray) -> np.ndarray:
-        return np.searchsorted(self.offsets, lines, side="right") - 1
-
-    def hashed(self, rule: LineRule) -> tuple[np.ndarray, np.ndarray]:
-        """The lines that are long enough to count, and the hashes of their keys."""
+    def hashed(self, rule: LineRule) -> tuple[Ragged, np.ndarray]:
+        """The numbers of each text's lines that are long enough to count, and the hashes of their keys."""
         keys = pc.ascii_lower(pc.ascii_trim(self.lines, WHITESPACE))
-        at = np.flatnonzero(pc.utf8_length(keys).to_numpy() >= rule.min_chars)
-        digests = b"".join(map(xxhash.xxh3_128_digest, np.asarray(keys.take(at).cast(pa.large_binary()))))
-        return at, np.frombuffer(digests, np.uint64).reshape(-1, 2)
+        counts = pc.utf8_length(keys).to_numpy() >= rule.min_chars
+        digests = b"".join(map(xxhash.xxh3_128_digest, np.asarray(keys.filter(counts).cast(pa.large_binary()))))
+        numbers = np.arange(len(keys)) - np.repeat(self.offsets[:-1], np.diff(self.offsets))
+        return Ragged(numbers.astype(np.int32), self.offsets).where(counts), np.frombuffer(digests, _KEY)
 
-    def without(self, dropped: np.ndarray) -> pa.Array:
+    def without(self, dropped: Ragged) -> pa.Array:
         stays = np.ones(len(self.lines), bool)
-        stays[dropped] = False
+        stays[dropped.values + np.repeat(self.offsets[:-1], dropped.lengths)] = False
         offsets = offsets_of(stays)[self.offsets]
         kept = pa.LargeListArray.from_arrays(offsets, self.lines.filter(stays))
         text, n_lines = pc.binary_join(kept, pa.scalar("\n", self.lines.type)), np.diff(self.offsets)
         return struct_of(text=text, n_lines=n_lines, n_dropped=n_lines - np.diff(offsets))
 
 
-def _hashed_lines(documents: DataFrame, rule: LineRule) -> DataFrame:
-    """One row per line that is long enough. ``is_first`` marks one line of each key in a document."""
+def _packed(records: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    return Ragged(records.view(np.uint8), offsets * records.itemsize).to_binaries().cast(pa.binary())
+
+
+def _packed_by(ascending: np.ndarray, records: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """The distinct numbers, and for each the records that go with it."""
+    numbers, counts = np.unique(ascending, return_counts=True)
+    return numbers, _packed(records, offsets_of(counts))
+
+
+def _unpacked(packs: pa.Array, fields: np.dtype) -> Ragged:
+    data = Ragged.of_bytes(packs)
+    return Ragged(data.values.view(fields), data.offsets // fields.itemsize)
 
-    def hash_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in (batch[rows] for batch in batches for rows in blocks(batch["text"])):
-            lines = _Lines(block["text"])
-            at, keys = lines.hashed(rule)
-            rows, (high, low) = lines.rows(at), keys.view(np.int64).T
-            order = np.lexsort((low, high, rows))
-            is_first = np.ones(len(at), bool)
-            is_first[order[1:]] = np.diff(np.stack([rows, high, low])[:, order]).any(axis=0)
-            found = {"line": at - lines.offsets[rows], "high": high, "low": low, "is_first": is_first}
-            yield pa.record_batch({name: block[name].take(rows) for name in DOCUMENT_KEY} | found)
 
-    texts = documents.select(*document_key(), whole_text().alias("text"))
-    return texts.mapInArrow(hash_lines, "doc_id long, text_key long, line long, high long, low long, is_first boolean")
+def _halves(keys: np.ndarray) -> np.ndarray:
+    return np.frombuffer(keys.tobytes(), "<u8").reshape(-1, 2)
 
 
-def _shard(n_shards: int) -> Column:
-    return F.pmod("high", F.lit(n_shards)).cast("int")
+def _tallies_of(block: pa.RecordBatch) -> np.ndarray:
+    """The distinct lines of a block. A document counts once for a line, however often it has it."""
+    keys = _unpacked(block["keys"], _KEY).as_sets()
+    tallies = np.ones(len(keys.values), _TALLY)
+    tallies["key"] = keys.values
+    tallies["keeper"] = np.repeat(block["doc_id"].fill_null(_NO_KEEPER).to_numpy(), keys.lengths)
+    return _summed(tallies)
 
 
-def _keys(lines: pa.RecordBatch) -> np.ndarray:
-    return np.column_stack([lines["high"].to_numpy(), lines["low"].to_numpy()]).view(np.uint64)
+def _summed(tallies: np.ndarray) -> np.ndarray:
+    keys, places = np.unique(tallies["key"], return_inverse=True)
+    sums = np.zeros(len(keys), _TALLY)
+    sums["key"], sums["keeper"] = keys, _NO_KEEPER
+    np.add.at(sums["documents"], places, tallies["documents"])
+    np.maximum.at(sums["keeper"], places, tallies["keeper"])
+    return sums
 
 
-def _fingerprints(keys: np.ndarray) -> np.ndarray:
-    return keys[:, 1].astype(np.uint32)
+def _fingerprints(halves: np.ndarray) -> np.ndarray:
+    return halves[:, 1].astype(np.uint32)
 
 
-def _packed_shard(lines: pa.RecordBatch, rule: LineRule) -> pa.RecordBatch:
+def _shard_arrays(tallies: np.ndarray, rule: LineRule) -> dict[str, list]:
     """Counts stop at the rule's threshold, and only the lines that reach it have their keeper stored."""
-    keys = _keys(lines)
-    levels = build_levels(keys)
-    by_slot = np.argsort(PerfectHash([levels]).slots(keys, np.zeros(len(keys), int)))
-    counts = np.minimum(lines["documents"].to_numpy()[by_slot], rule.min_documents)
-    keepers = lines["keeper"].fill_null(_NO_KEEPER).to_numpy()[by_slot]
-    return pa.record_batch(
-        {
-            "shard": lines["shard"][:1],
-            "levels": [levels],
-            "fingerprints": [_fingerprints(keys)[by_slot].tobytes()],
-            "counts": [counts.astype(np.min_scalar_type(rule.min_documents)).tobytes()],
-            "keepers": [keepers[counts == rule.min_documents].tobytes()],
-        }
-    )
-
-
-class _Arrays:
-    """Some or all of the shards, loaded for probing."""
-
-    def __init__(self, shards: Sequence[dict], rule: LineRule) -> None:
-        shards = sorted(shards, key=lambda shard: shard["shard"])
-
-        def joined(name: str, dtype: np.dtype) -> np.ndarray:
-            return np.frombuffer(b"".join(shard[name] for shard in shards), dtype)
-
-        self._threshold = rule.min_documents
-        self._numbers = np.array([shard["shard"] for shard in shards], int)
-        self._hash = PerfectHash([shard["levels"] for shard in shards])
-        self._fingerprints = joined("fingerprints", np.uint32)
-        self._counts = joined("counts", np.min_scalar_type(rule.min_documents))
-        self._keepers = joined("keepers", np.int64)
-        self._slots_with_keeper = np.flatnonzero(self._counts >= self._threshold)
-
-    def must_go(self, keys: np.ndarray, shards: np.ndarray, ids: pa.Array) -> np.ndarray:
-        """Whether each line, given with its shard and its document's id, is repeated and kept elsewhere."""
-        at = np.flatnonzero(np.isin(shards, self._numbers))
-        slots = self._hash.slots(keys[at], np.searchsorted(self._numbers, shards[at]))
-        at, slots = at[slots >= 0], slots[slots >= 0]
-        repeated = (self._fingerprints[slots] == _fingerprints(keys[at])) & (self._counts[slots] >= self._threshold)
-        keepers = self._keepers[np.searchsorted(self._slots_with_keeper, slots[repeated])]
-        result = np.zeros(len(keys), bool)
-        result[at[repeated]] = pc.not_equal(ids.take(at[repeated]), keepers).fill_null(True)
-        return result
+    halves = _halves(tallies["key"])
+    levels = build_levels(halves)
+    by_slot = np.argsort(PerfectHash(levels).slots(halves))
+    counts = np.minimum(tallies["documents"][by_slot], rule.min_documents)
+    return {
+        "levels": [levels],
+        "fingerprints": [_fingerprints(halves)[by_slot].tobytes()],
+        "counts": [counts.astype(np.min_scalar_type(rule.min_documents)).tobytes()],
+        "keepers": [tallies["keeper"][by_slot][counts == rule.min_documents].tobytes()],
+    }
+
+
+class _Shard:
+    """A shard's arrays, loaded for probing."""
+
+    def __init__(self, stored: dict, rule: LineRule) -> None:
+        self._hash = PerfectHash(stored["levels"])
+        self._fingerprints = np.frombuffer(stored["fingerprints"], np.uint32)
+        counts = np.frombuffer(stored["counts"], np.min_scalar_type(rule.min_documents))
+        self._is_repeated = counts >= rule.min_documents
+        self._keepers, self._keepers_before = np.frombuffer(stored["keepers"], np.int64), offsets_of(self._is_repeated)
+
+    def repeated(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the keys are those of repeated lines, and the answers for them."""
+        halves = _halves(keys)
+        slots = self._hash.slots(halves)
+        is_known = (slots >= 0) & (self._fingerprints[slots] == _fingerprints(halves))
+        at = np.flatnonzero(is_known & self._is_repeated[slots])
+        answers = np.empty(len(at), _ANSWER)
+        answers["key"], answers["keeper"] = keys[at], self._keepers[self._keepers_before[slots[at]]]
+        return at, answers
+
+
+def _lines_to_drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From each block's documents and answers, the documents that have repeated lines which another one keeps."""
+    for block in runs(batches, ["block"]):
+        answers = np.sort(_unpacked(block["pack"].drop_null(), _ANSWER).values, order="key")
+        if len(answers):
+            block = block.filter(block["keys"].is_valid())
+            keys = _unpacked(block["keys"], _KEY)
+            nearest = answers.take(np.searchsorted(answers["key"], keys.values), mode="clip")
+            ids = block["doc_id"].take(np.repeat(np.arange(len(block)), keys.lengths))
+            is_keeper = np.asarray(pc.equal(ids, pa.array(nearest["keeper"].copy())).fill_null(False))
+            dropped = Ragged.of_lists(block["lines"]).where((nearest["key"] == keys.values) & ~is_keeper)
+            yield block.select(DOCUMENT_KEY).append_column("dropped", dropped.to_lists()).filter(dropped.lengths > 0)

@@ -1,4 +1,4 @@
-"""Sharded minimal perfect hashing of 128-bit keys (Limasset, Rizk, Chikhi and Peterlongo, 2017).
+"""Minimal perfect hashing of 128-bit keys (Limasset, Rizk, Chikhi and Peterlongo, 2017).
 
 A level is a bit array twice as long as the keys that reach it. A key that is alone in its cell sets that bit, and
 the others go on to the next level. A key's slot is the number of set bits before its own, so n keys get the
@@ -34,23 +34,18 @@ def build_levels(keys: np.ndarray) -> list[bytes]:
 
 
 class PerfectHash:
-    """The levels of several shards laid end to end, so that keys of all of them are looked up at once."""
-
-    def __init__(self, shards: Sequence[Sequence[bytes]]) -> None:
-        self._sizes = np.zeros((len(shards), max(map(len, shards), default=0)), np.uint64)
-        for shard, levels in enumerate(shards):
-            self._sizes[shard, : len(levels)] = [8 * len(level) for level in levels]
-        self._starts = offsets_of(self._sizes.ravel())[:-1].reshape(self._sizes.shape)
-        self._words = np.frombuffer(b"".join(level for levels in shards for level in levels), "<u8")
+    """The levels of one shard, loaded for looking up many keys at once."""
+
+    def __init__(self, levels: Sequence[bytes]) -> None:
+        self._sizes = np.array([8 * len(level) for level in levels], np.uint64)
+        self._words = np.frombuffer(b"".join(levels), "<u8")
         self._set_before = offsets_of(np.bitwise_count(self._words))
 
-    def slots(self, keys: np.ndarray, shards: np.ndarray) -> np.ndarray:
-        """The slot of each key, counted through all shards. A key that was not built in gets any slot, or -1."""
+    def slots(self, keys: np.ndarray) -> np.ndarray:
+        """The slot of each key. A key that was not built in gets any slot, or -1."""
         slots, waiting = np.full(len(keys), -1), np.arange(len(keys))
-        for level in range(self._sizes.shape[1]):
-            waiting = waiting[self._sizes[shards[waiting], level] > 0]
-            where = shards[waiting], level
-            word, bit = np.divmod(self._starts[where] + _cells(keys[waiting], level, self._sizes[where]), _WORD_BITS)
+        for level, (start, size) in enumerate(zip(offsets_of(self._sizes), self._sizes)):
+            word, bit = np.divmod(start + _cells(keys[waiting], level, size), _WORD_BITS)
             own = np.uint64(1) << bit.view(np.uint64)
             is_set = self._words[word] & own != 0
             slots[waiting[is_set]] = (self._set_before[word] + np.bitwise_count(self._words[word] & own - 1))[is_set]
