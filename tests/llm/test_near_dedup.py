@@ -6,13 +6,15 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_TEXTS, documents, plain_words, prose, with_clashes, with_replaced, words
-from tests.support import rows_of, sorted_rows
-from wardlens.llm import linking, near_dedup
+from tests.support import frame, rows_of, sorted_rows
+from wardlens.llm import crowds, linking, near_dedup
 from wardlens.llm.documents import survivors
 from wardlens.llm.near_dedup import Similarity, find_near_duplicates
 from wardlens.llm.ragged import Ragged
+from wardlens.sources.scratch import materialize
 
 RESULT = ["doc_id", "n_shingles", "component_id", "kept"]
 
@@ -45,10 +47,12 @@ def mixed_corpus() -> list[str | None]:
     return texts
 
 
-@pytest.mark.parametrize(("similarity", "narrow_above"), [(Similarity(3, 85), 0), (Similarity(), 1000)])
-def test_components_match_comparing_all_pairs(spark, monkeypatch, similarity, narrow_above):
-    for name, value in {"PIVOT_BLOCK": 8, "CROSS_BLOCK": 32, "NARROW_ABOVE_BLOCKS": narrow_above}.items():
+@pytest.mark.parametrize(("similarity", "crowd_above"), [(Similarity(3, 85), 0), (Similarity(), 1000)])
+def test_components_match_comparing_all_pairs(spark, monkeypatch, similarity, crowd_above):
+    for name, value in {"PIVOT_BLOCK": 8, "CROSS_BLOCK": 32, "CROWD_ABOVE_BLOCKS": crowd_above}.items():
         monkeypatch.setattr(linking, name, value)
+    monkeypatch.setattr(crowds, "MAX_OPEN", 40)
+    monkeypatch.setattr(crowds, "PAIRS_PER_COPY", 0)
     texts = mixed_corpus()
     found = find_near_duplicates(documents(spark, enumerate(texts)), similarity)
     assert rows_of(found, *RESULT) == by_comparing_all_pairs(texts, similarity)
@@ -63,13 +67,83 @@ def test_a_crowd_of_near_copies_is_settled_by_its_pivot_alone(spark, monkeypatch
     assert rows_of(found.groupBy("component_id", "kept").count()) == [(0, False, 2999), (0, True, 1)]
 
 
-def test_twins_among_pages_of_one_template_are_found_without_pairing_blocks(spark, monkeypatch):
-    monkeypatch.delattr(linking, "_cross_tiles")
-    monkeypatch.setattr(linking, "NARROW_ABOVE_BLOCKS", 0)
+@pytest.fixture
+def tiles(monkeypatch) -> list:
+    """The tables of members that are sent to meet other blocks."""
+    made, cross_tiles = [], linking._cross_tiles
+
+    def noted(members):
+        made.append(cross_tiles(members).toArrow())
+        return cross_tiles(members)
+
+    monkeypatch.setattr(linking, "_cross_tiles", noted)
+    return made
+
+
+def filled_forms(count: int) -> tuple[list[str], np.ndarray]:
+    """Made-up pages of 300 words, of which 16 take one of 16 values. Two link if they agree in half of those."""
+    form, values = words("form", 300), np.random.default_rng(count).integers(16, size=(count, 16))
+    values[-50:, :8] = values[:50, :8]
+    filled = ({10 + 18 * slot: f"field{slot}is{value}" for slot, value in enumerate(row)} for row in values)
+    return [" ".join(fields.get(at, word) for at, word in enumerate(form)) for fields in filled], values
+
+
+def smallest_connected(count: int, links) -> list[int]:
+    labels = np.arange(count)
+    for one, other in links:
+        labels[labels == max(labels[one], labels[other])] = min(labels[one], labels[other])
+    return labels.tolist()
+
+
+def test_a_crowd_just_below_the_threshold_is_linked_exactly_by_a_few_copies_of_its_hashes(spark, tiles):
+    texts, values = filled_forms(6000)
+    links = [(page, other) for page, row in enumerate(values) for other in np.flatnonzero((values == row).sum(1) >= 8)]
+    found = find_near_duplicates(documents(spark, enumerate(texts)), Similarity(3, 85))
+    assert rows_of(found, "doc_id", "component_id") == list(enumerate(smallest_connected(len(texts), links)))
+    assert sum(map(len, tiles)) <= 9 * len(texts) and all(pa.types.is_struct(tile["payload"].type) for tile in tiles)
+
+
+def test_four_times_the_crowd_is_divided_into_four_times_the_members(spark):
+    def members(count: int) -> int:
+        sets = Similarity(3, 85).sets(pa.array(filled_forms(count)[0]))
+        crowd = pa.table({"node": np.arange(count), "values": sets.to_lists(), "need": 2 * 85 * sets.lengths})
+        crowd = spark.createDataFrame(crowd).withColumns({"group": F.lit(0).cast("long"), "is_open": F.lit(True)})
+        division = crowds.divide(crowd, 185)
+        assert division.indivisible.isEmpty()
+        return division.parts.count()
+
+    assert members(16_000) <= 4.05 * members(4000)
+
+
+def test_dividing_again_and_again_loses_no_link_and_adds_none(spark, monkeypatch):
+    monkeypatch.setattr(crowds, "MAX_OPEN", 12)
+    monkeypatch.setattr(crowds, "PAIRS_PER_COPY", 0)
+    monkeypatch.setattr(linking, "CROSS_BLOCK", 2)
+    draw = random.Random(7)
+    fields = [{100 * slot + draw.randrange(9) for slot in range(1, 7)} for _ in range(500)] + [{1, 2, 3}] * 30
+    sets = [own | {-value for value in range(1, 31) if draw.random() > 0.01} for own in [*fields, set(), {100}]]
+    pairs = combinations(enumerate(sets), 2)
+    links = [(one, other) for (one, its), (other, theirs) in pairs if 100 * len(its & theirs) >= 89 * len(its | theirs)]
+
+    rows = [(0, node, True, sorted(values), 2 * 89 * len(values)) for node, values in enumerate(sets)]
+    columns = "group long, node long, is_open boolean, values array<long>, need long"
+    division = crowds.divide(frame(spark, columns, rows), 189)
+    parts = division.parts.unionByName(division.indivisible)
+    parts = materialize(parts.withColumns({"payload": F.struct("values", "need"), "items": F.size("values")}))
+    found = rows_of(linking.open_links(parts, crowds.EnoughShared(189)).unionByName(division.links))
+    expected = smallest_connected(len(sets), links)
+    assert smallest_connected(len(sets), found) == expected and 200 < len(set(expected)) < 450
+    assert parts.select("group").distinct().count() > 100
+
+
+def test_twins_among_pages_of_one_template_meet_only_each_other(spark, monkeypatch, tiles):
+    monkeypatch.setattr(linking, "CROWD_ABOVE_BLOCKS", 0)
+    monkeypatch.setattr(crowds, "MAX_OPEN", 100)
     pages = [f"{prose('template', 100)} {prose(number, 25)}" for number in range(1500)]
     twins = [f"{page} again" for page in pages[:500]]
     found = find_near_duplicates(documents(spark, enumerate(pages + twins)))
     assert rows_of(found, "doc_id", "component_id") == [(doc_id, doc_id % 1500) for doc_id in range(2000)]
+    assert sum(map(len, tiles)) <= 2 * len(twins)
 
 
 def test_null_ids_shared_ids_and_repeated_rows(spark):

@@ -4,7 +4,7 @@ A task compares the sets of one tile of bounded size and returns only a spanning
 group is one tile. A large one is dealt into blocks that each get a copy of its most central member, the pivot;
 whatever connects to the pivot there is settled. For a crowd of near copies that is all the work, and it is
 linear. The members that are still open then meet every other block, so no connection is lost. That costs a copy
-of the group per open block, so where many are open the caller first gets to narrow them down.
+of the group per open block, so a group with many open is handed back to the caller as a crowd, to be divided.
 """
 
 from __future__ import annotations
@@ -27,27 +27,28 @@ from wardlens.sources.scratch import materialize
 # larger, as a member is sent once for every block.
 PIVOT_BLOCK = 128
 CROSS_BLOCK = 512
-NARROW_ABOVE_BLOCKS = 4
+CROWD_ABOVE_BLOCKS = 4
 
-# A member with a larger set counts as several.
+# A member with a larger set counts as several. Where no text is sent, a small one counts as a part of one.
 _ITEMS_PER_MEMBER = 512
+_LEAST_WEIGHT = 0.25
 
 _TILE = ["group", "block", "other_block"]
 
-# Takes members with ``pivot``, ``payload``, ``is_settled`` and ``is_open``. Returns links, and the same members with
-# fewer open, such that every link which is still missing has an open member.
-Narrowing = Callable[[DataFrame], tuple[DataFrame, DataFrame]]
+# Takes the members of crowds, with ``group``, ``node``, ``payload`` and ``is_open``. Returns rows of ``node`` and
+# ``root`` that connect what their links do.
+CrowdLinker = Callable[[DataFrame], DataFrame]
 
 
 class LinkRule(Protocol):
     def sets(self, payloads: pa.Array) -> Ragged:
-        """The sorted, non-empty set that each payload stands for."""
+        """The non-empty set that each payload stands for."""
 
     def linked(self, sets: Ragged, probe: int, others: np.ndarray, overlaps: np.ndarray) -> np.ndarray:
         """Those of ``others`` that link with ``probe``, given how many items each has in common with it."""
 
 
-def spanning_links(members: DataFrame, payloads: DataFrame, rule: LinkRule, narrow: Narrowing | None) -> DataFrame:
+def spanning_links(members: DataFrame, payloads: DataFrame, rule: LinkRule, link_crowds: CrowdLinker) -> DataFrame:
     """Rows of ``node`` and ``root`` that connect exactly what the links inside the groups connect.
 
     ``members`` has ``group``, ``node``, the ``items`` in its set and its ``centrality``, and is read more than
@@ -60,23 +61,40 @@ def spanning_links(members: DataFrame, payloads: DataFrame, rule: LinkRule, narr
 
     large = first.where("is_passed_on").withColumn("is_open", ~F.col("is_settled"))
     unfinished = _unfinished(large)
-    costly = unfinished.where(F.col("open_blocks") > NARROW_ABOVE_BLOCKS).select("group")
-    if narrow and not costly.isEmpty():
-        found, narrowed = narrow(materialize(salted_join(large, costly, ["group"], "left_semi")))
-        large = materialize(salted_join(large, costly, ["group"], "left_anti").unionByName(narrowed))
-        links, unfinished = links.unionByName(found), _unfinished(large)
-    if not unfinished.isEmpty():
-        tiles = _cross_tiles(matched(unfinished, salt_hot_keys(large, ["group"]), ["group"]))
-        links = links.unionByName(_link_tiles(tiles, rule).select("node", "root"))
+    is_crowd = F.col("open_blocks") > CROWD_ABOVE_BLOCKS
+    if not unfinished.where(is_crowd).isEmpty():
+        crowds = salted_join(large, unfinished.where(is_crowd).select("group"), ["group"], "left_semi")
+        links = links.unionByName(link_crowds(crowds.select("group", "node", "payload", "is_open")))
+    if not unfinished.where(~is_crowd).isEmpty():
+        links = links.unionByName(_cross_links(large, unfinished.where(~is_crowd), rule))
     return links
 
 
+def open_links(members: DataFrame, rule: LinkRule) -> DataFrame:
+    """Rows of ``node`` and ``root`` that connect what the links of each group's open members connect.
+
+    ``members`` has ``group``, ``node``, ``is_open``, a compact ``payload`` and its ``items``, and is read repeatedly.
+    """
+    weight = F.greatest(F.least(F.col("items") / _ITEMS_PER_MEMBER, F.lit(PIVOT_BLOCK)), F.lit(_LEAST_WEIGHT))
+    without_pivot = {"pivot": F.col("node"), "is_settled": F.lit(False), "centrality": F.lit(0.0)}
+    members = members.withColumns({"weight": weight, **without_pivot})
+    return _cross_links(members, _unfinished(members), rule)
+
+
+def _cross_links(members: DataFrame, unfinished: DataFrame, rule: LinkRule) -> DataFrame:
+    tiles = _cross_tiles(matched(unfinished, salt_hot_keys(members, ["group"]), ["group"]))
+    return _link_tiles(tiles, rule).select("node", "root")
+
+
 def _unfinished(members: DataFrame) -> DataFrame:
-    """The groups that have open members, with the blocks that these and the others fill."""
-    blocks = [
-        F.ceil(F.sum(F.when(F.col("is_open") == is_open, F.col("weight"))) / CROSS_BLOCK).alias(name)
-        for name, is_open in (("open_blocks", True), ("closed_blocks", False))
-    ]
+    """The groups that have open members, with the blocks that these and the others fill.
+
+    The others get a block even if there are none, as the members of an open block meet one another beside a later one.
+    """
+    open_blocks, closed_blocks = (
+        F.ceil(F.sum(F.when(F.col("is_open") == is_open, F.col("weight"))) / CROSS_BLOCK) for is_open in (True, False)
+    )
+    blocks = open_blocks.alias("open_blocks"), F.greatest(closed_blocks, F.lit(1)).alias("closed_blocks")
     return materialize(members.groupBy("group").agg(*blocks).where(F.col("open_blocks") > 0))
 
 

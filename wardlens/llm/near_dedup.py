@@ -9,8 +9,9 @@
    connected by high enough estimates form a neighbourhood.
 4. Within a neighbourhood, the exact Jaccard similarity of the full sets decides. Only these texts are shuffled.
 
-Pages made from one template pass the estimate in crowds without being duplicates. Such a crowd is thinned by
-counting its shingles, which shows exactly which members have too little in common with the rest to link.
+A list or a neighbourhood can be a crowd, such as the pages of one template, whose members are alike without being
+duplicates. It is first divided by signatures of several values (see ``crowds``), which loses no link. The step's
+own test then runs on the parts, and on hashes instead of texts.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.llm import linking
+from wardlens.llm import crowds, linking
 from wardlens.llm.documents import DOCUMENT_KEY, DocumentLookup, document_key, survivors
 from wardlens.llm.ragged import Ragged, offsets_of, ranges
 from wardlens.llm.tasks import map_texts, struct_of, whole_text
@@ -129,14 +130,14 @@ def _find(documents: DataFrame, similarity: Similarity) -> DataFrame:
     lists = listed.select(F.explode("rarest").alias("group"), "node", F.col("retained").alias("items"), "centrality")
     estimate = _UnionSketchFilter(similarity.sketch_size, similarity.max_mismatches(), similarity.min_percent)
     sketches = nodes.select("node", F.col("sketch").alias("payload"))
-    likely = linking.spanning_links(lists, sketches, estimate, _leave_to_verification)
+    likely = linking.spanning_links(lists, sketches, estimate, partial(_estimate_in_crowds, estimate, sketches))
 
     details = listed.select("node", "first.*", F.col("n_shingles").alias("items"), "centrality")
     neighbours = materialize(_groups(likely).join(never_broadcast(details), "node"))
     wanted = DocumentLookup(neighbours.select(*DOCUMENT_KEY, "node"))
     texts = wanted.join_to(documents.select(*document_key(), whole_text().alias("payload")), "inner")
     texts = texts.select("node", "payload").dropDuplicates(["node"])
-    confirmed = linking.spanning_links(neighbours, texts, similarity, partial(_narrow_by_counting, similarity))
+    confirmed = linking.spanning_links(neighbours, texts, similarity, partial(_verify_in_crowds, similarity))
 
     return _decide(sketched, nodes, _groups(confirmed))
 
@@ -195,39 +196,31 @@ def _with_rarest_values(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _leave_to_verification(members: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The estimate only saves work, so a list on which it would cost too much passes whole."""
-    return members.select("node", F.col("pivot").alias("root")), members.withColumn("is_open", F.lit(False))
+def _estimate_in_crowds(estimate: _UnionSketchFilter, sketches: DataFrame, members: DataFrame) -> DataFrame:
+    """Divide crowded lists by the values that two sketches must share to pass, and apply the estimate to the parts.
 
-
-def _narrow_by_counting(similarity: Similarity, members: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Link the members that share a shingle which is rare in their group, and close those that can have no other link.
-
-    Any other pair overlaps in common shingles only. Its shorter member then has enough of those for a link with a
-    set of its own size, and each member enough for the other. This is the positional filter of Xiao et al. (2008).
+    Members that their sketches cannot tell apart in this way are connected, so that their full sets decide.
     """
+    scale = 100 + estimate.min_percent
+    if_whole, if_sampled = 2 * estimate.min_percent * F.size("payload"), estimate.sketch_size - estimate.max_mismatches
+    members = members.withColumn("need", F.least(if_whole, F.lit(scale * if_sampled)).cast("long"))
+    division = crowds.divide(members.withColumnRenamed("payload", "values"), scale)
+    parts = division.parts.join(never_broadcast(sketches), "node").withColumn("items", F.size("payload"))
+    parts = materialize(parts.select("group", "node", "is_open", "payload", "items"))
+    roots = division.indivisible.groupBy("group").agg(F.min("node").alias("root"))
+    alike = salted_join(division.indivisible.select("group", "node"), roots, ["group"], "inner").drop("group")
+    return division.links.unionByName(alike).unionByName(linking.open_links(parts, estimate))
+
+
+def _verify_in_crowds(similarity: Similarity, members: DataFrame) -> DataFrame:
+    """Divide crowded neighbourhoods by the shingles that two texts must share to link, and count those exactly."""
+    scale = 100 + similarity.min_percent
     shingles = map_texts(lambda texts: similarity.sets(texts).to_lists(), "array<long>", "payload")
-    sets = materialize(members.select("group", "node", "centrality", "is_settled", shingles.alias("shingles")))
-    postings = sets.select("node", "group", F.explode("shingles").alias("shingle"))
-    shared = _shared_values(postings.select("node", F.xxhash64("group", "shingle").alias("value")))
-
-    items, percent = F.col("items"), similarity.min_percent
-    rare = F.filter("shared", lambda value: value["count"] <= linking.PIVOT_BLOCK)["value"]
-    to_list = F.floor(items * (100 - percent) / 100) + 1 - (items - F.size("shared"))
-    counted = sets.withColumn("items", F.size("shingles").cast("long")).join(never_broadcast(shared), "node")
-    counted = materialize(
-        counted.withColumn("common", (F.size("shared") - F.size(rare)).cast("long"))
-        .withColumn("rarest", F.slice(rare, 1, F.greatest(to_list, F.lit(0)).cast("int")))
-        .drop("shingles", "shared")
-    )
-    lists = counted.select(F.explode("rarest").alias("group"), "node", "items", "centrality")
-    links = linking.spanning_links(lists, members.select("node", "payload"), similarity, narrow=None)
-
-    shortest = counted.where("is_settled").groupBy("group").agg(F.min("items").alias("shortest_settled"))
-    can_link = F.col("common") * (100 + percent) >= percent * (items + F.least(items, "shortest_settled"))
-    verdicts = salted_join(counted, shortest, ["group"]).select("node", can_link.alias("can_link"))
-    narrowed = members.join(never_broadcast(verdicts), "node", "left")
-    return links, narrowed.withColumn("is_open", F.col("is_open") & F.col("can_link").eqNullSafe(True)).drop("can_link")
+    need = 2 * similarity.min_percent * F.size("values").cast("long")
+    division = crowds.divide(members.withColumn("values", shingles).withColumn("need", need), scale)
+    parts = division.parts.unionByName(division.indivisible).withColumn("items", F.size("values"))
+    parts = parts.withColumn("payload", F.struct("values", "need"))
+    return division.links.unionByName(linking.open_links(parts, crowds.EnoughShared(scale)))
 
 
 def _groups(links: DataFrame) -> DataFrame:
