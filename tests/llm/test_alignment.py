@@ -17,7 +17,8 @@ from wardlens.llm import jobs, pair_counts
 from wardlens.llm.alignment import TokenizerPair, align_tokenizers
 from wardlens.llm.merges import tokenizer_path
 
-FRAGMENTS = [" ", "  ", "\n", "\u00a0", "\u2003", "the", "a", "'s", "é", "漢", "😀", "<|endoftext|>", "<s>", "<0x41>", "10"]
+FRAGMENTS = [" ", "  ", "\n", "\u00a0", "\u2003", "the", "a", "'s", "é", "漢", "😀", "10"]
+FRAGMENTS += ["<|endoftext|>", "<s>", "<0x41>"]
 
 
 class ByteByByte:

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
@@ -26,6 +27,26 @@ def corpus(spark):
     return spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("x" * 10).alias("text"), source)
 
 
+def test_each_documents_copies_match_inverting_the_distribution_by_hand(spark, corpus):
+    def copies(hashed: int, rate: float) -> int:
+        uniform, count = (hashed % 2**64 >> 11) / 2**53, 0
+        while uniform >= poisson(count, rate):
+            uniform, count = uniform - poisson(count, rate), count + 1
+        return count
+
+    rates, seed = {"large": 0.7, None: 12.5}, 3
+    draws = rows_of(corpus, "doc_id", "source", F.xxhash64(F.lit(seed), "doc_id", F.xxhash64("text"), F.expr("1L")))
+    expected = [(doc_id, copy) for doc_id, source, hashed in draws for copy in range(copies(hashed, rates[source]))]
+    assert rows_of(mix_sources(corpus, frame(spark, RATES, rates.items()), seed), "doc_id", "copy") == expected
+
+
+def test_copies_with_equal_keys_all_stay_side_by_side(spark, monkeypatch, corpus):
+    monkeypatch.setattr(mixing, "_uniform", lambda hashed: F.lit(0.5) + F.pmod(hashed, F.lit(3)) / 16)
+    mixed = mix_sources(corpus, frame(spark, RATES, [(None, 2.0)])).select("shuffle_key", "doc_id").collect()
+    assert [key for key, _ in groupby(key for key, _ in mixed)] == [0.5, 0.5625, 0.625]
+    assert Counter(doc_id for _, doc_id in mixed) == dict.fromkeys(range(0, 20_000, 5), 2)
+
+
 def test_rates_follow_the_weights_or_the_root_of_the_size(corpus):
     assert rows_of(repetition_rates(corpus, {"large": 1, None: 3, "absent": 9}, epochs=2)) == [
         ("large", 160_000, 0.25, 0.625),

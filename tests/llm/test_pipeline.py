@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpora import SYLLABLES, documents, prose, with_clashes, with_replaced
-from tests.support import frame, rows_of
+from tests.llm.corpora import ODD_TEXTS, SYLLABLES, documents, prose, with_clashes, with_replaced
+from tests.support import frame, rows_of, sorted_rows
+from wardlens.llm import jobs
 from wardlens.sources.scratch import materialize
 
 ITEM, FOOTER, ORIGINAL = prose("item", 30), prose("footer", 8), prose("original", 200)
@@ -55,6 +58,60 @@ def test_each_stage_removes_its_fault_and_nothing_else(spark, folder):
     assert len(mixed) > len(set(mixed)) and set(mixed) <= set(rows_of(docs, "doc_id", "text"))
 
 
+ODD_ROWS = [(doc_id, text, "aa", "s0") for doc_id, text in enumerate(ODD_TEXTS)]
+ODD_ROWS += [(20, ORIGINAL, "aa", None), (21, ITEM, None, None), (None, prose("no id", 30), None, "s1")] * 2
+
+
+@pytest.mark.parametrize(
+    ("name", "kept_ids"),
+    [
+        ("language_id", [4, 5, 8, 20, 20, 21, 21, None, None]),
+        ("line_dedup", [3, 4, 5, 6, 7, 8, 20, 20, 21, 21, None, None]),
+        ("near_dedup", [0, 1, 2, 3, 4, 6, 7, 8, 20, 21, None]),
+        ("decontamination", [*range(9), 20, 20, None, None]),
+    ],
+)
+def test_a_filter_alone_on_odd_rows(spark, folder, name, kept_ids):
+    docs = materialize(with_clashes(documents(spark, ODD_ROWS)))
+    kept, by_id = dict(corpus_pipeline.STAGES)[name](spark, docs, str(folder)), {row[0]: row for row in ODD_ROWS}
+    assert kept.dtypes == docs.dtypes
+    assert rows_of(kept, "doc_id", "text", "lang", "source") == [by_id[doc_id] for doc_id in kept_ids]
+
+
+def test_mixing_alone_on_odd_rows(spark, folder):
+    rows = ODD_ROWS + ODD_ROWS[:3] * 20
+    mixed = corpus_pipeline.mix(spark, materialize(with_clashes(documents(spark, rows))), str(folder)).collect()
+    assert set(ODD_ROWS[:3] + ODD_ROWS[-3:]) <= {tuple(row[:4]) for row in mixed} <= set(rows)
+    assert [row.shuffle_key for row in mixed] == sorted({row.shuffle_key for row in mixed})
+
+
+def test_unknown_scripts_and_junk_go_whatever_their_label_and_prose_stays(spark, sample_dir):
+    strangers = [
+        "هذا نص قصير مكتوب باللغة العربية لاختبار المرشح.",
+        "这是一段用来测试过滤器的中文文本。",
+        "Αυτό είναι ένα σύντομο ελληνικό κείμενο για τη δοκιμή.",
+        "Это короткий русский текст для проверки фильтра.",
+        random.Random(1).randbytes(300).hex(" "),
+        random.Random(2).randbytes(300).hex(),
+        "z" * 500,
+    ]
+    added = documents(spark, [(-1, text * 5, lang) for text in strangers for lang in (None, "fr")])
+    sample = jobs.read_table(spark, sample_dir, "documents")
+    kept = set(rows_of(corpus_pipeline.filter_language(spark, sample.unionByName(added), sample_dir), "doc_id"))
+    good = rows_of(jobs.read_table(spark, sample_dir, "labels").where("quality = 1"), "doc_id")
+    assert (-1,) not in kept and len(kept) >= 0.97 * sample.count() and len(kept.intersection(good)) >= 0.99 * len(good)
+
+
+def test_a_run_on_sample_documents_leaves_no_copy_and_no_leak(spark, sample_dir):
+    mixed = corpus_pipeline.run(spark, sample_dir)
+    texts = [text for _, text in sorted_rows(set(rows_of(mixed, "doc_id", "text")))]
+    items = [item for (item,) in rows_of(jobs.read_table(spark, sample_dir, "benchmark"), "text")]
+    given = [text for (text,) in rows_of(jobs.read_table(spark, sample_dir, "documents"), "text")]
+    assert len(set(given)) < len(given) and any(item in text for item in items for text in given)
+    assert 0.4 * len(given) < len(set(texts)) == len(texts) < mixed.count()
+    assert not any(item in text for item in items for text in texts)
+
+
 def test_an_empty_corpus_passes_through_all_stages(spark, folder):
     docs = documents(spark, [])
     docs.write.parquet(str(folder / "documents.parquet"))

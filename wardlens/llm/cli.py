@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from wardlens.llm import jobs
-from wardlens.session import build_session
+from wardlens.session import add_session_options, session_from
 
 JOBS = {
     job.__name__: job
@@ -43,7 +43,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("job", choices=JOBS, metavar="job", help="one of the jobs listed below")
     parser.add_argument("--input", required=True, help="folder with the tables")
     parser.add_argument("--output", required=True, help="new folder in which to write the result")
-    parser.add_argument("--master", help="Spark master, such as local[8]; not needed under spark-submit")
+    add_session_options(parser)
     options = parser.parse_args(arguments)
-    with build_session(options.master) as spark:
+    with session_from(options) as spark:
         run(spark, options.job, options.input, options.output)

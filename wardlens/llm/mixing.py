@@ -61,9 +61,10 @@ def mix_sources(documents: DataFrame, rates: DataFrame, seed: int = 0) -> DataFr
     """Repeat each document a Poisson number of times with its source's ``rate`` as the mean, and shuffle them all.
 
     Adds ``copy`` (from 0) and ``shuffle_key`` (0 to 1), by which the result is sorted within and across
-    partitions. A source that ``rates`` lacks is left out. Every row draws for itself, whether its id is null or
-    repeated or its text is null, empty or very long. All columns are carried along, except any with the names of the
-    two new ones. An empty table gives an empty mix.
+    partitions. Two copies share a key with probability ``2 ** -53``; both then stay, side by side in either order.
+    A source that ``rates`` lacks is left out. Every row draws for itself, whether its id is null or repeated or its
+    text is null, empty or very long. All columns are carried along, except any with the names of the two new ones.
+    An empty table gives an empty mix.
     """
     # Under these names the input's columns cannot clash with the working ones.
     carried = {name: f"column_{place}" for place, name in enumerate(documents.columns)}
