@@ -20,21 +20,25 @@ from wardlens.llm.language_id import fit_language_model, keep_identified
 from wardlens.llm.line_dedup import drop_repeated_lines
 from wardlens.llm.mixing import mix_sources, repetition_rates
 from wardlens.llm.near_dedup import drop_near_duplicates
-from wardlens.session import build_session
+from wardlens.llm.spelling import learn_spelling
+from wardlens.session import add_session_options, session_from
 from wardlens.sources.scratch import materialize_only
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
-# Below one half, so that a text which quotes another language at length still passes.
+# Both are below one half, so that a text which quotes another language at length still passes.
 MIN_LANGUAGE_SCORE = 0.4
+MIN_SPELLING_FIT = 0.4
 
 
 def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents in a language that the labelled ones teach.
 
-    Texts that are null, have no letter or fit no language well go. A null ``lang`` is no reason to go.
+    A text goes if it is null or has no letter, if no language stands out, or if it is not spelled like the one that
+    does, as with unknown scripts and junk. A null ``lang`` is no reason to go.
     """
-    return keep_identified(docs, fit_language_model(docs), MIN_LANGUAGE_SCORE)
+    model = fit_language_model(docs)
+    return keep_identified(docs, model, learn_spelling(docs, model.languages), MIN_LANGUAGE_SCORE, MIN_SPELLING_FIT)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,17 +54,26 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group linked by 80% of their five-word shingles, and one of repeated rows."""
+    """Keep the smallest id of each group linked by 80% of their five-word shingles, and one of repeated rows.
+
+    Null and empty texts link with nothing and stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the folder's ``benchmark``. Null and empty texts hold none."""
+    """Drop the documents that hold a passage of the folder's ``benchmark``.
+
+    Null and empty texts hold none. Repeated rows all stay or all go.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and shuffle, so that each source's share follows the root of its size. Null is a source too."""
+    """Repeat and shuffle, so that each source's share follows the root of its size. Null is a source too.
+
+    Every row draws for itself, also a repeated one or one without text. Copies with equal keys stay, in either order.
+    """
     return mix_sources(docs, repetition_rates(docs))
 
 
@@ -89,9 +102,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("--input", required=True, help="folder with documents.parquet and benchmark.parquet")
     parser.add_argument("--output", required=True, help="new folder in which to write the mix as Parquet")
-    parser.add_argument("--master", help="Spark master, such as local[8]; not needed under spark-submit")
+    add_session_options(parser)
     options = parser.parse_args(arguments)
-    with build_session(options.master) as spark:
+    with session_from(options) as spark:
         run(spark, options.input).write.parquet(options.output)
 
 
