@@ -14,7 +14,8 @@ from wardlens.functions.arithmetic import rate, sum_if_complete
 from wardlens.functions.dates import age_in_years, elapsed, midnight, on_or_after
 from wardlens.operators.categories import common_levels, keep_levels
 from wardlens.operators.joins import matched, matched_or_alone, never_broadcast
-from wardlens.operators.skew import HotKeys, salt, salt_hot_keys
+from wardlens.operators.lanes import IS_FIRST_COPY, LANE, Lanes
+from wardlens.operators.skew import salt_hot_keys
 from wardlens.settings import StudySettings
 from wardlens.sources.schemas import DRUG_CLASSES, PHARMACEUTICAL_CLASS, PHARMACEUTICAL_SUBCLASS
 from wardlens.sources.scratch import materialize
@@ -191,18 +192,33 @@ def doses_per_stay_day(days: DataFrame, doses: DataFrame) -> DataFrame:
     return never_broadcast(days).join(counts, hours).drop(*STAY_SPAN)
 
 
-def _dosed_days(days: DataFrame, doses: DataFrame, last_discharge: Column) -> DataFrame:
-    """Each day with its patient's number of ``doses`` on that date, if any, and whether it ``holds_dose``.
+def _stay_months(stays: DataFrame, doses: DataFrame) -> DataFrame:
+    """Per stay and ``month``, its ``dates`` and the ``work`` of linking them, and whether the stay ``has_doses``.
 
-    A stay of several days is open-ended on at least one side of each of them, once doses after the last
-    discharge on record are ignored. So it holds some dose of a day exactly if it holds the first or last.
+    That is needed only for a stay with an empty date, so any other date of it is one of several. The stay is then
+    open-ended on at least one side of that date, once doses after the last discharge on record are ignored, and holds
+    some dose of it exactly if it holds the first or last.
     """
-    in_reach = F.when(F.col(DOSE_TIME) <= last_discharge, F.col(DOSE_TIME))
+    in_reach = F.when(F.col(DOSE_TIME) <= stays.agg(F.max("end_datetime_adms")).scalar(), F.col(DOSE_TIME))
     daily = doses.groupBy(*PATIENT_DAY).agg(
         F.count("*").alias("doses"), F.min(in_reach).alias("first"), F.max(in_reach).alias("last")
     )
-    holds_dose = (_within_stay(F.col("first")) | _within_stay(F.col("last"))).alias("holds_dose")
-    return never_broadcast(days).join(daily, PATIENT_DAY, "left").select(*days.columns, "doses", holds_dose)
+    days = never_broadcast(hospital_days(stays)).join(daily, PATIENT_DAY, "left")
+    days = days.withColumn("holds_dose", _within_stay(F.col("first")) | _within_stay(F.col("last")))
+    return (
+        days.repartition("adms_id")
+        .groupBy("adms_id", "project_id", _month_number())
+        .agg(
+            F.collect_list(F.struct("date", F.col("doses").isNull().alias("is_empty"))).alias("dates"),
+            F.sum(F.coalesce("doses", F.lit(1))).alias("work"),
+            F.count_if("holds_dose").alias("has_doses"),
+        )
+        .withColumn("has_doses", F.sum("has_doses").over(Window.partitionBy("adms_id")) > 0)
+    )
+
+
+def _month_number() -> Column:
+    return (12 * F.year("date") + F.month("date")).alias("month")
 
 
 def admission_administrations(
@@ -210,19 +226,19 @@ def admission_administrations(
 ) -> DataFrame:
     """:func:`doses_and_empty_days` with sex and age, and ``adm_no_drugs`` on stays without any dose.
 
-    A first pass over the doses tells which days have none and which make too many rows for one task. The
-    second is the join.
+    A first pass, on ids and times alone, tells which days have doses and how many. The second is the join, dealt by
+    month and patient. A stay's description is therefore shuffled once a month and only then repeated for its days,
+    and a task that saves the result by month writes a file or two instead of one for every month.
     """
     about_the_stay = [*PATIENT_COLUMNS, *STAY_DESCRIPTION]
-    days = hospital_days(_described(with_demographics(stays, demographics), admissions))
-    last_discharge = stays.agg(F.max("end_datetime_adms")).scalar()
-    days = materialize(_dosed_days(days.select(*DAY_COLUMNS, *about_the_stay), doses, last_discharge))
-
-    dosed = days.where(F.col("doses").isNotNull())
-    no_drugs = F.count_if("holds_dose").over(Window.partitionBy("adms_id")) == 0
+    months = materialize(_stay_months(stays, doses))
+    lanes = Lanes.plan(months, "month", "project_id", F.col("work"))
+    described = _described(with_demographics(stays, demographics), admissions)
+    days = lanes.with_copies(described.join(months.drop("project_id"), "adms_id")).select("*", F.inline("dates"))
     return (
-        doses_in_stay(dosed, salt(doses, HotKeys.find(dosed, PATIENT_DAY, weight=F.col("doses"))))
-        .withColumn("adm_no_drugs", F.lit(False))
-        .unionByName(days.withColumn("adm_no_drugs", no_drugs).where(F.col("doses").isNull()), allowMissingColumns=True)
+        never_broadcast(days)
+        .join(lanes.dealt(doses.select("*", _month_number())), [LANE, *PATIENT_DAY], "left")
+        .where((F.col("is_empty") & F.col(IS_FIRST_COPY)) | _within_stay(F.col(DOSE_TIME)))
+        .withColumn("adm_no_drugs", F.col("is_empty") & ~F.col("has_doses"))
         .select(*DAY_COLUMNS, DOSE_TIME, "drug_code", "drug_name", *DRUG_CLASSES, "adm_no_drugs", *about_the_stay)
     )
