@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from datetime import timedelta
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.sql import DataFrame
@@ -13,10 +15,12 @@ from pyspark.sql import functions as F
 from tests.support import at, rows_of, task_totals, write_extracts
 from wardlens import Study, TableStore
 from wardlens.amendments.merge import merge_amendments, save_base
+from wardlens.datasets import linkage
 from wardlens.datasets.linkage import PATIENT_DAY, salted
 from wardlens.operators.skew import SALT
 from wardlens.sources.extracts import Extracts
 from wardlens.sources.schemas import ADMISSIONS, AMENDMENTS, DOSES, ORDER_MODE, ORDERS, SCHEMAS
+from wardlens.sources.scratch import scratch_scope
 from wardlens.streaming.amended_activity import AmendedActivityTracker
 from wardlens.streaming.courses import CourseTracker
 from wardlens.streaming.dose_counts import ClassDoseTracker, StayDoseTracker
@@ -76,6 +80,44 @@ def test_one_late_row_costs_no_more_after_ten_times_the_history(spark, tmp_path,
     assert long["read"] <= 2 * short["read"]
 
 
+@pytest.mark.parametrize("job", ["stay totals", "courses"])
+def test_a_batch_of_scattered_patients_does_not_read_their_past(spark, tmp_path, job):
+    patients = 50_000
+
+    def visits(table: str, count: int, hour: int) -> DataFrame:
+        """The same patients, with ids all over the range, have come every 120 days."""
+        rows = records(spark, table, 0, count * patients, hour)
+        earlier = F.make_dt_interval((F.floor(F.col("project_id") / patients) * 120).cast("int"))
+        times = {name: F.col(name) - earlier for name in ("start_datetime", "end_datetime")}
+        return rows.withColumns({**times, "project_id": F.col("project_id") % patients * 7919})
+
+    def rows_read(count: int) -> int:
+        store, stays = TableStore(spark, str(tmp_path / str(count))), visits(ADMISSIONS, count, 8)
+        if job == "courses":
+            tracker = CourseTracker(store, "t", visits(ORDERS, 1, 8).limit(1))
+        else:
+            tracker = StayDoseTracker(store, "t", stays.withColumn("adms_id", F.xxhash64("src_row")))
+        tracker.take_in(visits(DOSES, count, 8), 0)
+        with task_totals(spark, tmp_path) as totals:
+            tracker.take_in(visits(DOSES, 1, 9), 1)
+        saved = tracker.courses if job == "courses" else tracker.totals
+        assert saved.read().where("doses = 2").count() == patients
+        return totals["read"]
+
+    # Parquet is read by the page, and the first page of the batch's dates may begin before them.
+    assert rows_read(20) <= 1.1 * rows_read(2)
+
+
+def test_linked_doses_are_saved_in_few_files_and_no_description_is_written_twice(spark, sample_dir, tmp_path):
+    with scratch_scope(spark), mock.patch.object(linkage, "materialize", wraps=linkage.materialize) as written:
+        linked = Study(spark, sample_dir).admission_administrations
+        plan = linked._jdf.queryExecution().executedPlan().toString()
+        linked.withColumn("month", F.trunc("date", "month")).write.parquet(str(tmp_path / "t"), partitionBy="month")
+    assert all("principal_problem" not in call.args[0].columns for call in written.call_args_list)
+    assert not re.search(r"Exchange hashpartitioning\(_lane", plan)
+    assert len(list(tmp_path.glob("t/*/*.parquet"))) < len(list(tmp_path.glob("t/month=*"))) + 8
+
+
 def test_overlapping_stays_do_not_multiply_the_doses_that_are_counted(spark, tmp_path):
     first = at("2020-01-01 10:00")
     spans = enumerate((first + timedelta(n % 20), first + timedelta(30 + n // 20)) for n in range(500))

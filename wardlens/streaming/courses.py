@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlens.functions.dates import week_start
 from wardlens.operators.intervals import merge_intervals
 from wardlens.operators.joins import Lookup
 from wardlens.prescribing.treatment import PATIENT_DRUG, identified
-from wardlens.sources.clustering import by_key
+from wardlens.sources.clustering import by_date
 from wardlens.sources.scratch import materialize
 from wardlens.sources.store import TableStore
 from wardlens.streaming.tables import KeyedTable
@@ -23,7 +24,9 @@ REVIEW_AFTER = timedelta(hours=72)
 class CourseTracker(Tracker):
     """Groups a patient's doses of each of ``drugs`` into courses. A late dose may extend one or join two.
 
-    A course is all that needs remembering of its doses: new ones merge with it as intervals of no length.
+    A course is all that needs remembering of its doses: new ones merge with it as intervals of no length. It is
+    remembered under each week that it lasts, in ``<name>_by_week``, and a batch reads only the weeks within reach of
+    its doses. So it does not read the past of its patients, however many they are or however late one dose is.
     """
 
     SCHEMA = (
@@ -40,20 +43,31 @@ class CourseTracker(Tracker):
         review_after: timedelta = REVIEW_AFTER,
     ) -> None:
         self.drugs = Lookup(drugs.select("drug_code").distinct(), ["drug_code"])
-        self.courses = KeyedTable(store, name, self.SCHEMA, [*PATIENT_DRUG, "first_dose"], by_key("project_id"))
+        keys = [*PATIENT_DRUG, "first_dose"]
+        self.courses = KeyedTable(store, name, self.SCHEMA, keys)
+        weekly = f"{self.SCHEMA}, week date"
+        self.by_week = KeyedTable(store, f"{name}_by_week", weekly, [*keys, "week"], by_date("week"))
         self.max_gap, self.review_after = max_gap, review_after
 
     def take_in(self, rows: DataFrame, batch: int) -> None:
-        if self.courses.has(batch):
+        if self.by_week.has(batch):
             return
         given = F.col("start_datetime")
         as_course = [given.alias("first_dose"), given.alias("last_dose"), F.lit(1).alias("doses")]
         doses = materialize(self.drugs.join_to(identified(rows), "left_semi").select(*PATIENT_DRUG, *as_course))
-        known = materialize(self.courses.matching(doses.select(PATIENT_DRUG).distinct()).drop("needs_review"))
+        first, last, gap = F.col("first_dose"), F.col("last_dose"), F.lit(self.max_gap)
+        in_reach = doses.select(*PATIENT_DRUG, _each_week(first - gap, last + gap)).distinct()
+        known = materialize(self.by_week.matching(in_reach).select(doses.columns).distinct())
 
         pieces = known.unionByName(doses)
         merged = merge_intervals(pieces, PATIENT_DRUG, "first_dose", "last_dose", {"doses": F.sum}, self.max_gap)
-        needs_review = F.col("last_dose") >= F.col("first_dose") + F.lit(self.review_after)
-        courses = materialize(merged.withColumn("needs_review", needs_review))
+        courses = materialize(merged.withColumn("needs_review", last >= first + F.lit(self.review_after)))
         changed = courses.join(known, known.columns, "left_anti")
-        self.courses.upsert(changed, batch, removed=known.join(courses, self.courses.keys, "left_anti"))
+        absorbed = known.join(courses, self.courses.keys, "left_anti")
+        self.courses.upsert(changed, batch, removed=absorbed)
+        weeks = _each_week(first, last)
+        self.by_week.upsert(changed.select("*", weeks), batch, removed=absorbed.select("*", weeks))
+
+
+def _each_week(start: Column, end: Column) -> Column:
+    return F.explode(F.sequence(week_start(start), week_start(end), F.expr("INTERVAL 7 DAYS"))).alias("week")

@@ -9,7 +9,7 @@ from wardlens.datasets.linkage import PATIENT_DAY
 from wardlens.operators.intervals import explode_days
 from wardlens.operators.joins import Lookup, join_null_safe, locate_events
 from wardlens.operators.skew import salt_hot_keys
-from wardlens.sources.clustering import by_date, by_key, clustered, in_buckets_of
+from wardlens.sources.clustering import by_date, clustered, in_buckets_of
 from wardlens.sources.schemas import DOSES, SCHEMAS, THERAPEUTIC_CLASS
 from wardlens.sources.scratch import materialize
 from wardlens.sources.store import TableStore
@@ -53,49 +53,46 @@ class ClassDoseTracker(Tracker):
 class StayDoseTracker(Tracker):
     """Totals the doses within each stay, and sets aside those within none.
 
-    Each saved row lists its dosed ``dates``, so that a late dose on a known date does not count it again.
+    Each saved row lists its dosed ``dates``, so that a late dose on a known date does not count it again. A batch
+    reads only the stays in progress on its dates, and the totals of stays ``admitted`` on the same dates as those, so
+    it does not read the past of its patients however many they are.
     """
 
     SCHEMA = (
         "adms_id long, doses long, dosed_days long, first_dose timestamp_ntz, last_dose timestamp_ntz, "
-        "dates array<date>"
+        "dates array<date>, admitted timestamp_ntz"
     )
 
     def __init__(self, store: TableStore, name: str, stays: DataFrame) -> None:
-        self.totals = KeyedTable(store, name, self.SCHEMA, ["adms_id"], by_key("adms_id"))
+        self.totals = KeyedTable(store, name, self.SCHEMA, ["adms_id"], by_date("admitted"))
         self.unlinked = BatchTable(store, f"{name}_unlinked_doses", SCHEMAS[DOSES])
         spans = stays.withColumnsRenamed({"start_datetime": "admitted", "end_datetime": "discharged"})
         spans = spans.select("adms_id", "project_id", "admitted", "discharged")
-        self.spans = materialize(clustered(spans, by_key("project_id")))
+        days = explode_days(spans, F.to_date("admitted"), F.to_date("discharged"))
+        self.stay_days = materialize(clustered(days, by_date("date")))
 
     def take_in(self, rows: DataFrame, batch: int) -> None:
         if self.totals.has(batch):
             return
-        doses, stay_dates = rows.withColumn("date", F.to_date("start_datetime")), self._dates_in_hospital(rows)
+        doses = rows.withColumn("date", F.to_date("start_datetime"))
+        stay_dates = in_buckets_of(self.stay_days, doses, by_date("date"))
         in_stay = F.col("start_datetime").between(F.col("admitted"), F.col("discharged"))
         located = locate_events(salt_hot_keys(doses, PATIENT_DAY, against=stay_dates), stay_dates, PATIENT_DAY, in_stay)
-        located = materialize(located.select("adms_id", *rows.columns))
-        self.unlinked.append(located.where(F.col("adms_id").isNull()).drop("adms_id"), batch)
+        located = materialize(located.select("adms_id", "admitted", *rows.columns))
+        self.unlinked.append(located.where(F.col("adms_id").isNull()).select(rows.columns), batch)
         self.totals.upsert(self._new_totals(located.where(F.col("adms_id").isNotNull())), batch)
 
-    def _dates_in_hospital(self, doses: DataFrame) -> DataFrame:
-        """The days of only these patients' stays, from each one's first dose in the batch to their last."""
-        given = F.to_date("start_datetime")
-        patients = doses.groupBy("project_id").agg(F.min(given).alias("since"), F.max(given).alias("until"))
-        spans = in_buckets_of(self.spans, doses, by_key("project_id")).join(patients, "project_id")
-        first, last = F.greatest(F.to_date("admitted"), "since"), F.least(F.to_date("discharged"), "until")
-        return explode_days(spans, first, last).select("adms_id", *PATIENT_DAY, "admitted", "discharged")
-
     def _new_totals(self, linked: DataFrame) -> DataFrame:
-        arrived = linked.groupBy("adms_id").agg(
+        arrived = linked.groupBy("adms_id", "admitted").agg(
             F.count("*").alias("doses"),
             F.min("start_datetime").alias("first_dose"),
             F.max("start_datetime").alias("last_dose"),
             F.collect_set(F.to_date("start_datetime")).alias("dates"),
         )
+        known = self.totals.matching(linked.select("adms_id", "admitted").distinct())
         return (
-            arrived.unionByName(self.totals.matching(linked.select("adms_id").distinct()).drop("dosed_days"))
-            .groupBy("adms_id")
+            arrived.unionByName(known.drop("dosed_days"))
+            .groupBy("adms_id", "admitted")
             .agg(
                 F.sum("doses").alias("doses"),
                 F.min("first_dose").alias("first_dose"),

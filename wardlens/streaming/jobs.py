@@ -81,7 +81,7 @@ def stream_stay_dose_totals(
     with scratch_scope(spark, output_dir):
         tracker = StayDoseTracker(feeds.store, "stay_dose_totals", Study(spark, data_dir, settings).detailed_stays)
         feeds.run(tracker.follow(feeds.read(DOSES), output_dir), "stay_dose_totals")
-    return tracker.totals.read().drop("dates")
+    return tracker.totals.read().drop("dates", "admitted")
 
 
 def stream_rolling_admissions(

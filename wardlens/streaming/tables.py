@@ -67,7 +67,7 @@ class BatchTable:
 class KeyedTable(BatchTable):
     """A table with one row per key. A batch saves only the rows it changes, and reading takes the latest.
 
-    The ``locator`` may depend on the keys only, so that all versions of a row lie in the same bucket.
+    The ``locator`` must be the same for a key at all times, so that all versions of a row lie in the same bucket.
     """
 
     def __init__(
