@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlens.activity import beds, history, workload
+from wardlens.activity import beds, history, look_back, workload
 from wardlens.datasets.admissions import hospital_days, with_last_date
 from wardlens.datasets.medication import drug_orders
 from wardlens.plans.study import Study
@@ -76,6 +76,21 @@ def readmission_rates(spark: SparkSession, data_dir: str, settings: StudySetting
     return beds.readmission_rates(Study(spark, data_dir, settings).stays, settings)
 
 
+def patient_history_at_admission(
+    spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Were the patients admitted after the cut-off sicker?
+
+    Each cleaned stay gets its patient's stays, hospital days, operations, doses and different drugs of the 90 dates
+    before it, and the days since their last discharge in either record system. ``full_look_back`` is false where
+    those dates reach back beyond the start of the current records, so that the counts may be too low.
+    """
+    study = Study(spark, data_dir, settings)
+    return look_back.history_at_admission(
+        study.stays, study.operations, study.extracts.doses, study.extracts.legacy_admissions, settings
+    )
+
+
 def approx_stay_quantiles(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT_SETTINGS) -> DataFrame:
     """A quick view of how long stays last, per service and period.
 

@@ -13,6 +13,7 @@ from wardlens.amendments import jobs as amendments
 from wardlens.datasets import jobs as datasets
 from wardlens.models import jobs as models
 from wardlens.plans.build import build_study_datasets
+from wardlens.plans.release import release_study_cohort
 from wardlens.plans.report import merge_summaries, report_labels, restate_study_results, study_report
 from wardlens.prescribing import jobs as prescribing
 from wardlens.quality import jobs as quality
@@ -33,6 +34,7 @@ def _jobs_in(module: ModuleType) -> list[Job]:
 JOB_GROUPS: dict[str, list[Job]] = {
     "Loading": [ingest_csv_extracts, parse_admission_csv],
     "Whole study": [build_study_datasets, study_report, report_labels, merge_summaries, restate_study_results],
+    "Sharing": [release_study_cohort],
     "Datasets": _jobs_in(datasets),
     "Cohort, series and comparison tables": _jobs_in(reports),
     "Summaries and tests": _jobs_in(stats),

@@ -11,7 +11,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.catalog import JOB_GROUPS, JOBS
-from wardlens.session import build_session
+from wardlens.plans.release import MIN_PATIENTS
+from wardlens.session import add_session_options, session_from
 from wardlens.settings import DEFAULT_SETTINGS
 from wardlens.sources.csv_files import write_csv
 from wardlens.sources.store import TableStore
@@ -43,7 +44,7 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
     parser.add_argument("--input", required=True, help="folder with the extracts")
     parser.add_argument("--output", help="folder in which to save tables")
     parser.add_argument("--csv", help="new folder in which to write the result as CSV")
-    parser.add_argument("--master", help="Spark master, such as local[8]; not needed under spark-submit")
+    add_session_options(parser)
 
     study = parser.add_argument_group("study settings")
     for name, parse in _SETTINGS.items():
@@ -55,6 +56,9 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
     loading.add_argument("--single-line", action="store_true", help="no CSV field holds a line break")
     loading.add_argument("--files-per-batch", type=int, default=DEFAULT_FEED.files_per_batch)
     loading.add_argument("--poll-interval", help="keep a stream running, for example '5 minutes'")
+
+    sharing = parser.add_argument_group("sharing")
+    sharing.add_argument("--min-patients", type=int, default=MIN_PATIENTS, help="who must share the traits released")
     return parser.parse_args(arguments)
 
 
@@ -67,6 +71,7 @@ def run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         "feed": FeedOptions(options.files_per_batch, options.poll_interval),
         "multiline": not options.single_line,
         "add_row_position": options.add_row_position,
+        "min_patients": options.min_patients,
     }
     wanted = inspect.signature(job).parameters
     result = job(spark, options.input, **{name: value for name, value in offered.items() if name in wanted})
@@ -79,5 +84,5 @@ def run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = parse_arguments(arguments)
-    with build_session(options.master) as spark:
+    with session_from(options) as spark:
         run(spark, options).show(50, truncate=40)

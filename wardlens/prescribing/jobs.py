@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.plans.study import Study
-from wardlens.prescribing import outpatients, surgery, treatment, usage
+from wardlens.prescribing import outpatients, pathways, surgery, treatment, usage
 from wardlens.settings import DEFAULT_SETTINGS, StudySettings
 from wardlens.sources.extracts import Extracts
 
@@ -75,6 +75,18 @@ def therapy_courses(spark: SparkSession, data_dir: str, settings: StudySettings
     return treatment.therapy_courses(Study(spark, data_dir, settings).stay_doses)
 
 
+def antimicrobial_pathways(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT_SETTINGS) -> DataFrame:
+    """In what order do stays start, combine and switch antimicrobials?
+
+    A pathway such as ``Penicillins > Aminoglycosides + Penicillins`` lists the classes of each treated date, without
+    immediate repeats. Each is counted among the cohort's stays of a class and period, which shows whether treatment
+    became broader or changed more often after the cut-off.
+    """
+    return pathways.treatment_pathways(
+        *Study(spark, data_dir, settings).prepare("cohort", "medication_doses"), settings.drugs.antimicrobial_class
+    )
+
+
 def drug_pairs_same_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drugs that tend to be given together.
 
