@@ -11,7 +11,6 @@ from tests.support import frame, rows_of, sorted_rows, spark_settings, task_tota
 from wardlens.llm import line_dedup
 from wardlens.llm.line_dedup import HashedLines, LineIndex, LineRule, drop_repeated_lines
 from wardlens.llm.perfect_hash import PerfectHash, build_levels
-from wardlens.operators.joins import MAX_BROADCAST_BYTES_SETTING
 from wardlens.sources.scratch import materialize
 
 RESULT = ["doc_id", "text", "n_lines", "n_dropped"]
@@ -43,10 +42,8 @@ def test_the_hash_is_minimal_perfect_and_small(size):
     assert 8 * sum(map(len, levels)) <= 3.5 * size or size < 1000
 
 
-@pytest.mark.parametrize(
-    ("rule", "broadcast_bytes"), [(LineRule(), "0"), (LineRule(min_chars=0, min_documents=260), "32000000")]
-)
-def test_many_shards_and_blocks_match_counting_lines(spark, splitting, monkeypatch, rule, broadcast_bytes):
+@pytest.mark.parametrize("rule", [LineRule(), LineRule(min_chars=0, min_documents=260)])
+def test_many_shards_and_blocks_match_counting_lines(spark, splitting, monkeypatch, rule):
     monkeypatch.setattr(line_dedup, "LINES_PER_SHARD", 2500)
     monkeypatch.setattr(line_dedup, "HASH_BLOCK_BYTES", 3000)
     draw = random.Random(6)
@@ -60,14 +57,13 @@ def test_many_shards_and_blocks_match_counting_lines(spark, splitting, monkeypat
     rows = [(n - 150, "\n".join([*(line() for _ in range(draw.randint(0, 8))), footer, footer])) for n in range(300)]
     rows += [*enumerate(ODD_TEXTS), (None, footer), (5, f"{footer}\n" * 30_000), *[(None, "x" * 30), (7, "y" * 30)] * 3]
     docs = with_clashes(documents(spark, rows))
-    settings = {MAX_BROADCAST_BYTES_SETTING: broadcast_bytes, "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
-    with spark_settings(spark, settings):
+    with spark_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
         cleaned = drop_repeated_lines(docs, rule)
         assert rows_of(cleaned, *RESULT) == by_counting_lines(rows, rule)
     assert cleaned.columns == [*docs.columns, "n_dropped"]
 
 
-def test_lines_travel_in_packs_and_texts_stay_where_they_are(spark, tmp_path):
+def test_lines_travel_in_packs_and_not_as_rows(spark, tmp_path):
     def page(number: int) -> str:
         return "\n".join(f"made-up line {line} of page {number * (line > 0)}" for line in range(500))
 
@@ -75,7 +71,7 @@ def test_lines_travel_in_packs_and_texts_stay_where_they_are(spark, tmp_path):
     with task_totals(spark, tmp_path) as totals:
         cleaned = drop_repeated_lines(docs)
         assert rows_of(cleaned, "n_dropped") == [(0,)] + [(1,)] * 99
-    assert totals["shuffled"] < 500 and "hashpartitioning" not in plan_of(cleaned)
+    assert totals["shuffled"] < 100 * 500 / 50 and "Broadcast" not in plan_of(cleaned)
 
 
 def test_an_index_is_compact_and_rejects_lines_that_it_never_saw(spark):

@@ -4,8 +4,9 @@ The distinct lines of the corpus are counted once and stored in shards. In a sha
 every line a slot in an array of fingerprints and an array of counts, which takes under six bytes a line.
 
 Documents probe these arrays a block at a time. A block sends each shard one packed array of its distinct line hashes
-and gets back those that are repeated. No line is joined and no line's text is shuffled. A task holds one shard or
-one block, and a line that every document has is one probe per block, so this works alike at any size.
+and gets back those that are repeated. No line is joined; each document moves once, to the numbers of its lines to drop.
+A task holds one shard or one block, and a line that every document has is one probe per block, so this works alike
+at any size.
 """
 
 from __future__ import annotations
@@ -22,11 +23,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.llm.documents import DOCUMENT_KEY, DocumentLookup, document_key, keyed, with_results
+from wardlens.llm.documents import DOCUMENT_KEY, document_key, keyed, with_results
 from wardlens.llm.perfect_hash import PerfectHash, build_levels
 from wardlens.llm.ragged import Ragged, offsets_of
 from wardlens.llm.tasks import WHITESPACE, blocks, gathered, map_texts, runs, streamed_runs, struct_of, whole_text
-from wardlens.operators.skew import spread_out, task_count
+from wardlens.operators.joins import join_null_safe, never_broadcast
+from wardlens.operators.skew import salt_hot_keys, spread_out, task_count
 from wardlens.sources.scratch import materialize
 
 LINES_PER_SHARD = 1_000_000
@@ -132,7 +134,9 @@ class LineIndex:
         dropped = answered.sortWithinPartitions("block").mapInArrow(
             _lines_to_drop, "doc_id long, text_key long, dropped array<int>"
         )
-        documents = DocumentLookup(dropped.distinct()).join_to(keyed(lines.documents))
+        # Most documents of a crawl lose a line, so this list grows with the corpus and is not broadcast.
+        documents = salt_hot_keys(keyed(lines.documents), ["doc_id"])
+        documents = join_null_safe(documents, never_broadcast(dropped.distinct()), DOCUMENT_KEY)
         cleaned = map_texts(without, _Lines.RESULT, "document.text", F.col("dropped"))
         return with_results(documents.select("document", cleaned.alias("result")))
 
