@@ -84,7 +84,7 @@ def by_one_plain_pass(network: ByteGru, text: bytes) -> np.ndarray:
     return (np.exp(logits) / np.exp(logits).sum(axis=1, keepdims=True)).mean(axis=0)
 
 
-@pytest.mark.parametrize("segment_bytes", [1, 7, 128, 1024, 10**6])
+@pytest.mark.parametrize("segment_bytes", [1, 7, 128, segments.SEGMENT_BYTES, 10**6])
 def test_any_segment_size_gives_the_scores_of_one_plain_pass(model, network, segment_bytes):
     texts = ["a", f"{prose(1, 150, 'bb')} {prose(2, 90, 'cc')}", "é", "z" * 900, prose(3, 20)]
     # With strong feedback, this network remembers how a text began for as long as it lasts.

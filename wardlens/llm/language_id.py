@@ -126,7 +126,8 @@ def _sample(documents: DataFrame, training: Training) -> pa.Table:
     draw = F.pmod(F.xxhash64(F.lit(training.seed), "doc_id", "text"), F.lit(_DRAWS))
     expected_rank = F.col("draw") / float(_DRAWS) * F.col("count")
     drawn = sizes.join_to(labelled, "inner").withColumns({"draw": draw, "bytes": F.col("text").cast("binary")})
-    drawn = drawn.where((expected_rank < quota) & F.col("text").rlike(LETTER))
+    # As a condition of its own, the search for a letter would be pushed down to every row.
+    drawn = drawn.where(F.when(expected_rank < quota, F.col("text")).rlike(LETTER))
 
     def crop(number: Column) -> Column:
         start = F.pmod(F.xxhash64("draw", number), F.greatest(F.length("bytes") - training.crop_bytes + 1, F.lit(1)))

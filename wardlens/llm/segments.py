@@ -16,7 +16,7 @@ import numpy as np
 from wardlens.llm.gru import PAD, ByteGru
 from wardlens.llm.ragged import Ragged, ranges
 
-SEGMENT_BYTES = 1024
+SEGMENT_BYTES = 2048
 # States, whose units lie between -1 and 1, count as equal if they differ by no more than rounding.
 TOLERANCE = 1e-5
 
