@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from wardlens.llm.merges import last_merge, tokenizer_path, without_overlaps
 from wardlens.llm.ragged import Ragged, offsets_of
-from wardlens.llm.tasks import SHARD_BYTES, map_shards
+from wardlens.llm.tasks import SHARD_BYTES, blocks_by_size, map_shards
 
 # How GPT-2 and the vocabularies that follow it split a text into words.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -199,6 +199,7 @@ def decode_ids(encoded: DataFrame, vocabulary: ByteBpe) -> DataFrame:
     """
 
     def decode(id_lists: pa.Array) -> pa.Array:
-        return vocabulary.decode(id_lists).cast(pa.binary())
+        sizes = id_lists.value_lengths().fill_null(0).to_numpy() * np.int64(id_lists.type.value_type.byte_width)
+        return pa.concat_arrays([vocabulary.decode(id_lists[rows]).cast(pa.binary()) for rows in blocks_by_size(sizes)])
 
     return encoded.withColumn("decoded", F.arrow_udf(decode, "binary")("token_ids"))

@@ -32,7 +32,12 @@ def whole_text(column: ColumnOrName = "text") -> Column:
 
 def blocks(texts: pa.Array, max_bytes: int = BLOCK_BYTES) -> Iterator[slice]:
     """Cut an array into runs of rows with at most ``max_bytes`` together. A longer text is a run by itself."""
-    ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
+    return blocks_by_size(pc.binary_length(texts).to_numpy(), max_bytes)
+
+
+def blocks_by_size(sizes: np.ndarray, max_bytes: int = BLOCK_BYTES) -> Iterator[slice]:
+    """The same for any rows, given their sizes in bytes."""
+    ends = np.cumsum(sizes, dtype=np.int64)
     start = 0
     while start < len(ends):
         done = ends[start - 1] if start else 0
