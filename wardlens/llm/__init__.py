@@ -9,5 +9,5 @@ import sys
 
 from pyspark import cloudpickle
 
-# Task code travels with each job, so executors need NumPy, Arrow and xxhash but not this library.
+# Task code travels with each job, so executors need this library's dependencies but not the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
