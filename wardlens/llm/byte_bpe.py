@@ -183,7 +183,7 @@ def load_ranks(rank_file: str, folder: str | None = None, pattern: str = SPLIT_P
 def encode_texts(documents: DataFrame, vocabulary: ByteBpe, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """Every row with the ``token_ids`` of its text, exactly as ``tiktoken`` gives them without special tokens.
 
-    A null or empty text has no ids, and a long one is not truncated. A task needs up to some fifty times
+    A null or empty text has no ids, and a long one is not truncated. A task needs up to some sixty times
     ``shard_bytes``, or of a longer text. Each row is encoded by itself, also a repeated one or one with nulls in other
     columns. Of equal pairs the leftmost merges first. An existing ``token_ids`` is replaced, and an empty table stays
     empty.

@@ -111,8 +111,8 @@ def find_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     with nothing. ``component_id`` is the smallest id that links reach, and that document is ``kept``.
 
     Every row is linked by its own text. Null ids rank last, and a tie between texts under one id goes to the
-    smaller ``text_key``. Repeated rows get the same result. Further columns are left out. Long texts count whole,
-    and an empty table gives an empty result.
+    smaller ``text_key``. Repeated rows get the same result. Further columns are left out. A long text counts whole,
+    for which a task needs some fifteen times its size. An empty table gives an empty result.
     """
     return materialize_only(documents.sparkSession, lambda: _find(documents, similarity))
 
