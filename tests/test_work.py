@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import at, rows_of, task_totals, write_extracts
+from tests.support import at, rows_of, spark_settings, task_totals, write_extracts
 from wardlens import Study, TableStore
 from wardlens.amendments.merge import merge_amendments, save_base
 from wardlens.datasets import linkage
@@ -104,8 +104,9 @@ def test_a_batch_of_scattered_patients_does_not_read_their_past(spark, tmp_path,
         assert saved.read().where("doses = 2").count() == patients
         return totals["read"]
 
-    # Parquet is read by the page, and the first page of the batch's dates may begin before them.
-    assert rows_read(20) <= 1.1 * rows_read(2)
+    # In each file, the first page of the batch's dates may begin before them. Pages are as small as the tables are.
+    with spark_settings(spark, {"parquet.page.row.count.limit": "1000"}):
+        assert rows_read(10) <= 1.05 * rows_read(1)
 
 
 def test_linked_doses_are_saved_in_few_files_and_no_description_is_written_twice(spark, sample_dir, tmp_path):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wardlens.datasets.admissions import admission_details, hospital_days
 from wardlens.functions.arithmetic import rate, sum_if_complete
-from wardlens.functions.dates import age_in_years, elapsed, midnight, on_or_after
+from wardlens.functions.dates import age_in_years, elapsed, midnight, month_start, on_or_after
 from wardlens.operators.categories import common_levels, keep_levels
 from wardlens.operators.joins import matched, matched_or_alone, never_broadcast
 from wardlens.operators.lanes import IS_FIRST_COPY, LANE, Lanes
@@ -218,7 +218,7 @@ def _stay_months(stays: DataFrame, doses: DataFrame) -> DataFrame:
 
 
 def _month_number() -> Column:
-    return (12 * F.year("date") + F.month("date")).alias("month")
+    return F.unix_date(month_start("date")).alias("month")
 
 
 def admission_administrations(

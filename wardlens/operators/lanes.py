@@ -8,13 +8,16 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import partial
 from itertools import accumulate
+from operator import call
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.columns import nested_constant
 from wardlens.operators.skew import SALT, HotKeys, salt, task_share
+from wardlens.session import run_together
 
 LANE, IS_FIRST_COPY = "_lane", "_is_first_copy"
 
@@ -37,28 +40,30 @@ class Lanes:
     @classmethod
     def plan(cls, rows: DataFrame, period: str, key: str, work: Column) -> Lanes:
         """From a stored table of the ``work`` for periods and keys. The periods must be few, as months are."""
-        sizes = dict(sorted(rows.groupBy(period).agg(F.sum(work)).collect()))
+        by_period = rows.groupBy(period).agg(F.sum(work))
+        measures = by_period.collect, partial(HotKeys.find, rows, [period, key], work)
+        sizes, hot = run_together(rows.sparkSession, call, measures)
+        sizes = dict(sorted(sizes))
         total = max(sum(sizes.values()), 1)
         count = math.ceil(total / task_share(rows, total))
         lengths = [count * size / total for size in sizes.values()]
         runs = dict(zip(sizes, zip(accumulate(lengths, initial=0.0), lengths)))
-        return cls(period, key, count, runs, HotKeys.find(rows, [period, key], work) if count > 1 else None)
+        return cls(period, key, count, runs, hot)
 
     def dealt(self, events: DataFrame) -> DataFrame:
-        """Each row in one ``LANE``. Those of a period without work are left out."""
-        return self._sent(salt(events.where(self._run().isNotNull()), self.hot))
+        """Each row in one ``LANE``. Those of a period without work are hashed over all lanes."""
+        return self._sent(salt(events, self.hot))
 
     def with_copies(self, rows: DataFrame) -> DataFrame:
         """Each row in every ``LANE`` that gets events of its period and key. ``IS_FIRST_COPY`` marks one copy."""
         salts = F.explode(F.sequence(F.lit(0), self.hot.tasks_needed() - 1)) if self.hot else F.lit(0)
         return self._sent(rows.withColumn(SALT, salts).withColumn(IS_FIRST_COPY, F.col(SALT) == 0))
 
-    def _run(self) -> Column:
-        periods = nested_constant(list(self.runs), "array<int>")
-        runs = nested_constant(list(self.runs.values()), "array<array<double>>")
-        return F.map_from_arrays(periods, runs)[F.col(self.period)]
-
     def _sent(self, rows: DataFrame) -> DataFrame:
-        home = self._run()[0] + self._run()[1] * F.pmod(F.xxhash64(self.key), F.lit(_DRAWS)) / _DRAWS
-        lane = (home.cast("int") + (F.col(SALT) if self.hot else 0)) % self.count
+        periods = nested_constant(list(self.runs), "array<int>")
+        run = F.map_from_arrays(periods, nested_constant(list(self.runs.values()), "array<array<double>>"))
+        run, draw = run[F.col(self.period)], F.pmod(F.xxhash64(self.key), F.lit(_DRAWS)) / _DRAWS
+        home = F.coalesce(run[0] + run[1] * draw, self.count * draw).cast("int")
+        # If the lane could be null, the join would work it out once more for a filter.
+        lane = F.coalesce((home + (F.col(SALT) if self.hot else 0)) % self.count, F.lit(0))
         return rows.withColumn(LANE, lane).drop(SALT, self.period).repartitionById(self.count, LANE)
