@@ -17,6 +17,8 @@ from wardlens import Study, TableStore
 from wardlens.amendments.merge import merge_amendments, save_base
 from wardlens.datasets import linkage
 from wardlens.datasets.linkage import PATIENT_DAY, salted
+from wardlens.functions.dates import month_start
+from wardlens.operators.lanes import LANE, Lanes
 from wardlens.operators.skew import SALT
 from wardlens.sources.extracts import Extracts
 from wardlens.sources.schemas import ADMISSIONS, AMENDMENTS, DOSES, ORDER_MODE, ORDERS, SCHEMAS
@@ -27,6 +29,7 @@ from wardlens.streaming.dose_counts import ClassDoseTracker, StayDoseTracker
 from wardlens.streaming.first_dose import FirstDoseTracker, orders_and_doses
 
 PATIENTS_PER_DAY = 1000
+LINKED_DATASETS = {"admission_administrations": DOSES, "admission_day_orders": ORDERS}
 
 
 def records(spark, table: str, first: int, count: int, hour: int) -> DataFrame:
@@ -109,16 +112,39 @@ def test_a_batch_of_scattered_patients_does_not_read_their_past(spark, tmp_path,
         assert rows_read(10) <= 1.05 * rows_read(1)
 
 
-def test_linked_doses_are_saved_in_few_files_and_no_description_is_written_twice(spark, sample_dir, tmp_path):
+@pytest.mark.parametrize("dataset", LINKED_DATASETS)
+def test_linked_rows_are_saved_in_few_files_and_no_description_is_written_twice(spark, sample_dir, tmp_path, dataset):
     with scratch_scope(spark), mock.patch.object(linkage, "materialize", wraps=linkage.materialize) as written:
-        linked = Study(spark, sample_dir).admission_administrations
+        linked = getattr(Study(spark, sample_dir), dataset)
         plan = linked._jdf.queryExecution().executedPlan().toString()
         linked.withColumn("month", F.trunc("date", "month")).write.parquet(str(tmp_path / "t"), partitionBy="month")
     assert all("principal_problem" not in call.args[0].columns for call in written.call_args_list)
-    assert not re.search(r"Exchange hashpartitioning\(_lane", plan)
+    assert not re.search(r"Exchange hashpartitioning\(.*_lane", plan)
     assert len(list(tmp_path.glob("t/*/*.parquet"))) < len(list(tmp_path.glob("t/month=*"))) + 8
 
 
+@pytest.mark.parametrize("dataset", LINKED_DATASETS)
+def test_linked_rows_leave_the_join_in_order_of_month(spark, sample_dir, dataset):
+    def sorts(rows: DataFrame) -> int:
+        return rows._jdf.queryExecution().executedPlan().toString().count("Sort [")
+
+    linked = getattr(Study(spark, sample_dir), dataset).withColumn("month", month_start("date"))
+    assert sorts(linked.sortWithinPartitions("month")) == sorts(linked) < sorts(linked.sortWithinPartitions("sex"))
+
+
+@pytest.mark.parametrize(("dataset", "table"), LINKED_DATASETS.items())
+@pytest.mark.usefixtures("splitting")
+def test_the_events_of_a_patient_without_a_stay_are_spread_over_the_tasks(spark, tmp_path, dataset, table):
+    folder = write_extracts(tmp_path, {ADMISSIONS: records(spark, ADMISSIONS, 0, 10, hour=8).toArrow()})
+    events = records(spark, table, 0, 8000, hour=9).withColumn("drug_name", F.lit("SALINE"))
+    events = events.withColumn("project_id", F.lit(-1).cast("long"))
+    events.write.parquet(f"{folder}/{table}.parquet", mode="append")
+    with mock.patch.object(Lanes, "dealt", autospec=True, side_effect=Lanes.dealt) as dealing:
+        getattr(Study(spark, folder), dataset)
+    sizes = [size for _, size in rows_of(Lanes.dealt(*dealing.call_args.args).groupBy(LANE).count())]
+    assert sum(sizes) == 8000 and max(sizes) < 1500
+
+
 def test_overlapping_stays_do_not_multiply_the_doses_that_are_counted(spark, tmp_path):
     first = at("2020-01-01 10:00")
     spans = enumerate((first + timedelta(n % 20), first + timedelta(30 + n // 20)) for n in range(500))

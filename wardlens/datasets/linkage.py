@@ -13,6 +13,7 @@ from wardlens.datasets.admissions import admission_details, hospital_days
 from wardlens.functions.arithmetic import rate, sum_if_complete
 from wardlens.functions.dates import age_in_years, elapsed, midnight, month_start, on_or_after
 from wardlens.operators.categories import common_levels, keep_levels
+from wardlens.operators.intervals import explode_days
 from wardlens.operators.joins import matched, matched_or_alone, never_broadcast
 from wardlens.operators.lanes import IS_FIRST_COPY, LANE, Lanes
 from wardlens.operators.skew import salt_hot_keys
@@ -26,7 +27,7 @@ PATIENT_DAY = ["project_id", "date"]
 STAY_DAY = [*PATIENT_DAY, "adms_id"]
 
 STAY_SPAN = ["start_datetime_adms", "end_datetime_adms"]
-DOSE_TIME = "start_datetime_meds_given"
+ORDER_TIME, DOSE_TIME = "start_datetime_meds", "start_datetime_meds_given"
 
 DAY_COLUMNS = ["adms_id", "date", "project_id", "patient_class", "tfc_name", *STAY_SPAN]
 SURGERY_COLUMNS = ["theatre_performed_per_adms", "theatre_procedure_ever"]
@@ -133,14 +134,59 @@ def _described(stays: DataFrame, admissions: DataFrame) -> DataFrame:
     return stays.join(admission_details(admissions), "adms_id")
 
 
+def _month_number() -> Column:
+    return F.unix_date(month_start("date")).alias("month")
+
+
+def _stay_months(stays: DataFrame, daily: DataFrame, *measures: Column) -> DataFrame:
+    """Per stay and ``month``: its range of dates, a bit for each of its ``empty_days``, and the ``work`` of linking.
+
+    ``daily`` has the number of ``events`` per patient and date. Those outside every stay are work too, under a null
+    stay. All rows of a stay have one ``owner``, by which the result is partitioned.
+    """
+    days = never_broadcast(hospital_days(stays)).join(daily, PATIENT_DAY, "full")
+    empty_day = F.call_function("shiftleft", F.col("events").isNull().cast("long"), F.day("date"))
+    return (
+        days.withColumn("owner", F.coalesce("adms_id", "project_id"))
+        .repartition("owner")
+        .groupBy("owner", "adms_id", "project_id", _month_number())
+        .agg(
+            F.min("date").alias("from_date"),
+            F.max("date").alias("to_date"),
+            F.bit_or(empty_day).alias("empty_days"),
+            F.sum(F.coalesce("events", F.lit(1))).alias("work"),
+            *measures,
+        )
+    )
+
+
+def _linked_by_month(stays: DataFrame, months: DataFrame, events: DataFrame, belongs: Column) -> DataFrame:
+    """Each day of the :func:`_stay_months` with every event that ``belongs`` to it, or alone if it is an empty one.
+
+    The join is dealt by month and patient. A stay's columns are therefore shuffled once a month and only then repeated
+    for its days. Each task ends up with a month or two, already in order, and can save them without sorting again.
+    """
+    months = materialize(months.drop("owner"))
+    lanes = Lanes.plan(months, "month", "project_id", F.col("work"))
+    days = explode_days(lanes.with_copies(stays.join(months.drop("project_id"), "adms_id")), "from_date", "to_date")
+    theirs = {key: f"_event_{key}" for key in (*PATIENT_DAY, LANE)}
+    events = lanes.dealt(events.select("*", _month_number())).withColumnsRenamed(theirs)
+    same_month = month_start("date") == month_start(theirs["date"])
+    matches = [same_month, *(F.col(key) == F.col(other) for key, other in theirs.items())]
+    is_placeholder = F.col(IS_FIRST_COPY) & (F.getbit("empty_days", F.day("date")) == 1)
+    return never_broadcast(days).join(events, matches, "left").where(is_placeholder | belongs)
+
+
 def admission_day_orders(stays: DataFrame, orders: DataFrame, admissions: DataFrame) -> DataFrame:
     """One row per hospital day and order written on it; a day without orders appears once, with nulls."""
     about_the_stay = ["adm_no_drugs", *SURGERY_COLUMNS, *PATIENT_COLUMNS, *STAY_DESCRIPTION]
-    about_the_order = ["start_datetime_meds", "drug_code", "drug_name", *DRUG_CLASSES, "admins_this_period"]
-    days = hospital_days(_described(stays, admissions).withColumn("adm_no_drugs", F.col("total_drugs_ordered") == 0))
-    orders = orders.withColumnsRenamed({"start_date": "date", "start_datetime": "start_datetime_meds"})
-    orders = salted(orders.select(*PATIENT_DAY, *about_the_order), hospital_days(stays))
-    return matched_or_alone(days, orders, PATIENT_DAY).select(*DAY_COLUMNS, *about_the_order, *about_the_stay)
+    about_the_order = [ORDER_TIME, "drug_code", "drug_name", *DRUG_CLASSES, "admins_this_period"]
+    orders = orders.withColumnsRenamed({"start_date": "date", "start_datetime": ORDER_TIME})
+    orders = orders.select(*PATIENT_DAY, *about_the_order)
+    months = _stay_months(stays, orders.groupBy(*PATIENT_DAY).agg(F.count("*").alias("events")))
+    described = _described(stays, admissions).withColumn("adm_no_drugs", F.col("total_drugs_ordered") == 0)
+    linked = _linked_by_month(described, months, orders, F.col(ORDER_TIME).isNotNull())
+    return linked.select(*DAY_COLUMNS, *about_the_order, *about_the_stay)
 
 
 def _within_stay(moment: Column) -> Column:
@@ -192,8 +238,8 @@ def doses_per_stay_day(days: DataFrame, doses: DataFrame) -> DataFrame:
     return never_broadcast(days).join(counts, hours).drop(*STAY_SPAN)
 
 
-def _stay_months(stays: DataFrame, doses: DataFrame) -> DataFrame:
-    """Per stay and ``month``, its ``dates`` and the ``work`` of linking them, and whether the stay ``has_doses``.
+def _dosed_months(stays: DataFrame, doses: DataFrame) -> DataFrame:
+    """The :func:`_stay_months` of doses, with whether the stay ``has_doses``.
 
     That is needed only for a stay with an empty date, so any other date of it is one of several. The stay is then
     open-ended on at least one side of that date, once doses after the last discharge on record are ignored, and holds
@@ -201,24 +247,11 @@ def _stay_months(stays: DataFrame, doses: DataFrame) -> DataFrame:
     """
     in_reach = F.when(F.col(DOSE_TIME) <= stays.agg(F.max("end_datetime_adms")).scalar(), F.col(DOSE_TIME))
     daily = doses.groupBy(*PATIENT_DAY).agg(
-        F.count("*").alias("doses"), F.min(in_reach).alias("first"), F.max(in_reach).alias("last")
+        F.count("*").alias("events"), F.min(in_reach).alias("first"), F.max(in_reach).alias("last")
     )
-    days = never_broadcast(hospital_days(stays)).join(daily, PATIENT_DAY, "left")
-    days = days.withColumn("holds_dose", _within_stay(F.col("first")) | _within_stay(F.col("last")))
-    return (
-        days.repartition("adms_id")
-        .groupBy("adms_id", "project_id", _month_number())
-        .agg(
-            F.collect_list(F.struct("date", F.col("doses").isNull().alias("is_empty"))).alias("dates"),
-            F.sum(F.coalesce("doses", F.lit(1))).alias("work"),
-            F.count_if("holds_dose").alias("has_doses"),
-        )
-        .withColumn("has_doses", F.sum("has_doses").over(Window.partitionBy("adms_id")) > 0)
-    )
-
-
-def _month_number() -> Column:
-    return F.unix_date(month_start("date")).alias("month")
+    dosed_days = F.count_if(_within_stay(F.col("first")) | _within_stay(F.col("last")))
+    months = _stay_months(stays, daily, dosed_days.alias("has_doses"))
+    return months.withColumn("has_doses", F.sum("has_doses").over(Window.partitionBy("owner", "adms_id")) > 0)
 
 
 def admission_administrations(
@@ -226,19 +259,13 @@ def admission_administrations(
 ) -> DataFrame:
     """:func:`doses_and_empty_days` with sex and age, and ``adm_no_drugs`` on stays without any dose.
 
-    A first pass, on ids and times alone, tells which days have doses and how many. The second is the join, dealt by
-    month and patient. A stay's description is therefore shuffled once a month and only then repeated for its days,
-    and a task that saves the result by month writes a file or two instead of one for every month.
+    A first pass, on ids and times alone, tells which days have doses and how many. Only the second, which is the join,
+    carries the descriptions of stays and drugs.
     """
-    about_the_stay = [*PATIENT_COLUMNS, *STAY_DESCRIPTION]
-    months = materialize(_stay_months(stays, doses))
-    lanes = Lanes.plan(months, "month", "project_id", F.col("work"))
+    about_the_stay, given = [*PATIENT_COLUMNS, *STAY_DESCRIPTION], F.col(DOSE_TIME)
     described = _described(with_demographics(stays, demographics), admissions)
-    days = lanes.with_copies(described.join(months.drop("project_id"), "adms_id")).select("*", F.inline("dates"))
     return (
-        never_broadcast(days)
-        .join(lanes.dealt(doses.select("*", _month_number())), [LANE, *PATIENT_DAY], "left")
-        .where((F.col("is_empty") & F.col(IS_FIRST_COPY)) | _within_stay(F.col(DOSE_TIME)))
-        .withColumn("adm_no_drugs", F.col("is_empty") & ~F.col("has_doses"))
+        _linked_by_month(described, _dosed_months(stays, doses), doses, _within_stay(given))
+        .withColumn("adm_no_drugs", given.isNull() & ~F.col("has_doses"))
         .select(*DAY_COLUMNS, DOSE_TIME, "drug_code", "drug_name", *DRUG_CLASSES, "adm_no_drugs", *about_the_stay)
     )
