@@ -16,11 +16,12 @@ from wardlens.operators.categories import lump_rare
 from wardlens.operators.joins import join_null_safe, matched
 from wardlens.operators.reshape import columns_for_levels, pivot_indicators, pivot_wide
 from wardlens.operators.series import repeat_per_level
-from wardlens.settings import StudySettings
+from wardlens.settings import OTHER_LEVEL, StudySettings
 from wardlens.sources.schemas import PHARMACEUTICAL_CLASS, THERAPEUTIC_CLASS
 from wardlens.sources.scratch import materialize
 
 CLASS_DAY = ["date", "patient_class"]
+_THERAPY_DAY = [*STAY_DAY, "patient_class", "stays", "drug_class"]
 
 # Column prefixes of the wide tables, by the level of the drug classification.
 CLASS_PREFIXES = {THERAPEUTIC_CLASS: "dtc", PHARMACEUTICAL_CLASS: "dpc"}
@@ -52,9 +53,9 @@ def dose_totals(dose_rows: DataFrame, *keys: str) -> DataFrame:
     return dose_rows.groupBy(*keys).agg(F.sum("meds_given").alias("meds_given"), F.sum("doses").alias("doses"))
 
 
-def exposures(dose_rows: DataFrame, *levels: str) -> DataFrame:
-    """Dose rows summed per stay, date and these levels of the drug classification, and written out."""
-    return materialize(dose_totals(dose_rows, *STAY_DAY, "patient_class", "stays", *levels))
+def exposures(dose_rows: DataFrame) -> DataFrame:
+    """The ``meds_given`` per stay, date and therapeutic class, written out."""
+    return materialize(dose_totals(dose_rows, *STAY_DAY, "patient_class", "stays", THERAPEUTIC_CLASS).drop("doses"))
 
 
 def daily_administration_rate(dose_rows: DataFrame, patient_days: DataFrame) -> DataFrame:
@@ -100,8 +101,7 @@ def therapeutic_class_rate(daily_counts: DataFrame, patient_days: DataFrame, set
     return _class_rates(pooled, patient_days, DOSES_PER, settings)
 
 
-def _days_of_therapy(dose_rows: DataFrame, patient_days: DataFrame, settings: StudySettings) -> DataFrame:
-    exposed = dose_rows.select(*STAY_DAY, "patient_class", "stays", "drug_class").distinct()
+def _days_of_therapy(exposed: DataFrame, patient_days: DataFrame, settings: StudySettings) -> DataFrame:
     counts = materialize(exposed.groupBy(*CLASS_DAY, "drug_class").agg(F.sum("stays").alias("days_of_therapy")))
     return _class_rates(counts, patient_days, THERAPY_DAYS_PER, settings)
 
@@ -109,14 +109,19 @@ def _days_of_therapy(dose_rows: DataFrame, patient_days: DataFrame, settings: St
 def therapeutic_class_dot(class_exposures: DataFrame, patient_days: DataFrame, settings: StudySettings) -> DataFrame:
     """Daily days of therapy of each therapeutic class per 1000 patient-days, from :func:`exposures`.
 
-    A day of therapy is one stay receiving the class on one date, however many doses that took.
+    A day of therapy is one stay receiving the class on one date, however many doses that took. Only pooling can
+    repeat such a day, so the rows of the common classes are counted where they lie.
     """
-    return _days_of_therapy(_pool_rare_classes(class_exposures, settings), patient_days, settings)
+    pooled = _pool_rare_classes(class_exposures, settings).select(_THERAPY_DAY)
+    is_other = F.col("drug_class") == OTHER_LEVEL
+    exposed = pooled.where(is_other).distinct().unionByName(pooled.where(~is_other))
+    return _days_of_therapy(exposed, patient_days, settings)
 
 
 def pharmaceutical_class_dot(dose_rows: DataFrame, patient_days: DataFrame, settings: StudySettings) -> DataFrame:
     """Daily days of therapy per 1000 patient-days for every pharmaceutical class; null is a class."""
-    return _days_of_therapy(dose_rows.withColumnRenamed(PHARMACEUTICAL_CLASS, "drug_class"), patient_days, settings)
+    exposed = dose_rows.withColumnRenamed(PHARMACEUTICAL_CLASS, "drug_class").select(_THERAPY_DAY).distinct()
+    return _days_of_therapy(exposed, patient_days, settings)
 
 
 def wide_rates(rates: DataFrame, level: str) -> DataFrame:
@@ -127,5 +132,5 @@ def wide_rates(rates: DataFrame, level: str) -> DataFrame:
 
 def class_indicator_matrix(dose_rows: DataFrame, settings: StudySettings) -> DataFrame:
     """One row per hospital day, with a 0/1 column for each therapeutic class. Each dose row must be of one stay."""
-    pooled = _pool_rare_classes(exposures(dose_rows, THERAPEUTIC_CLASS), settings)
+    pooled = _pool_rare_classes(exposures(dose_rows), settings)
     return pivot_indicators(pooled, ["adms_id", "date"], "drug_class", CLASS_PREFIXES[THERAPEUTIC_CLASS])

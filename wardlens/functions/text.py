@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from functools import reduce
 from operator import or_
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,7 +30,8 @@ def field_value(field: ColumnOrName) -> Column:
 
 def snake_case(text: ColumnOrName) -> Column:
     """Lower-case ASCII words joined by single underscores, with no underscore at the end."""
-    return F.regexp_replace(F.lower(F.regexp_replace(text, "[^A-Za-z0-9]+", "_")), "_$", "")
+    words = F.regexp_replace(F.translate(text, ascii_uppercase, ascii_lowercase), "[^a-z0-9]+", "_")
+    return F.regexp_replace(words, "_$", "")
 
 
 def sentence_case(text: ColumnOrName) -> Column:
@@ -39,4 +41,4 @@ def sentence_case(text: ColumnOrName) -> Column:
 
 def upper_ascii(text: ColumnOrName) -> Column:
     """Capitalise a-z only, so that symbols such as the micro sign in a strength keep their meaning."""
-    return F.translate(text, "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
+    return F.translate(text, ascii_lowercase, ascii_uppercase)

@@ -69,7 +69,7 @@ def unique_column_names(levels: DataFrame, prefix: Column, level: str) -> DataFr
 
 def columns_for_levels(rows: DataFrame, column: str, prefix: str) -> dict[str, str | None]:
     """Map a clean column name to each level found in ``column``, sorted by name. They make a table's schema."""
-    named = unique_column_names(rows.select(column).distinct(), F.lit(prefix), column).collect()
+    named = unique_column_names(rows.select(column).distinct(), F.lit(prefix), column).drop("label").collect()
     return {row["column_name"]: row[column] for row in sorted(named, key=lambda row: row["column_name"])}
 
 

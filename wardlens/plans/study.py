@@ -13,7 +13,7 @@ from wardlens.reports import cohort, comparisons, weekly
 from wardlens.session import run_together
 from wardlens.settings import DEFAULT_SETTINGS, StudySettings
 from wardlens.sources.extracts import Extracts
-from wardlens.sources.schemas import ADMISSIONS, EPISODES, PHARMACEUTICAL_CLASS, THERAPEUTIC_CLASS
+from wardlens.sources.schemas import ADMISSIONS, EPISODES, THERAPEUTIC_CLASS
 from wardlens.sources.scratch import materialize
 
 
@@ -203,10 +203,10 @@ class Study:
     def dose_rows(self) -> DataFrame:
         """The weighted rows that the daily rates count. Overlapping stays share theirs.
 
-        If the linked doses have been saved, one pass over them is written out for all the rates instead.
+        If the linked doses have been saved, each rate reads its few columns of that table instead.
         """
         if self._has_saved_links:
-            return rates.exposures(self.single_dose_rows, THERAPEUTIC_CLASS, PHARMACEUTICAL_CLASS)
+            return self.single_dose_rows
         days, doses = self.prepare("days", "doses")
         link = linkage.doses_and_empty_days if self.settings.count_empty_days else linkage.doses_in_stay
         return linkage.with_counts(link(linkage.alike_days(days), doses))
@@ -237,7 +237,7 @@ class Study:
     @planned_once
     def class_exposures(self) -> DataFrame:
         """The dose rows summed per stay, date and therapeutic class."""
-        return self.dose_rows if self._has_saved_links else rates.exposures(self.dose_rows, THERAPEUTIC_CLASS)
+        return rates.exposures(self.dose_rows)
 
     @planned_once
     def occupancy_by_specialty(self) -> DataFrame:
