@@ -12,11 +12,12 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpora import ODD_TEXTS, documents, plan_of, prose, with_clashes
+from tests.llm.corpora import ODD_TEXTS, SYLLABLES, documents, plan_of, prose, with_clashes
 from tests.support import frame, rows_of, sorted_rows
 from wardlens.llm import jobs
 from wardlens.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, decode_ids, encode_texts, load_ranks
 from wardlens.llm.merges import tokenizer_path
+from wardlens.llm.tasks import blocks
 
 FRAGMENTS = [" ", "  ", "\n", "\u00a0", "\x1c", "the", "a", "'s", "'LL", "é", "漢", "😀", "<|endoftext|>", "0", "½", "="]
 BYTES = {bytes([byte]): byte for byte in range(256)}
@@ -71,6 +72,12 @@ def test_every_character_is_a_letter_a_number_or_a_sign_as_the_library_has_it():
     assert_round_trip(ByteBpe.of(ranks), library_of(ranks), ["".join(texts)])
 
 
+def test_blocks_with_different_words_share_one_replay(vocabulary, library):
+    texts = ["", *(prose(lang, 150_000, lang) for lang in SYLLABLES), "", prose("short", 20), ""]
+    assert len(list(blocks(pa.array(texts)))) > 3
+    assert_round_trip(vocabulary, library, texts)
+
+
 def test_a_token_that_no_merge_makes_is_used_for_a_whole_word_only():
     ranks = BYTES | {b"ab": 256, b"xyz": 300}
     assert_round_trip(ByteBpe.of(ranks), library_of(ranks), ["xyz", "xyzab", "ab.xyz"])

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from wardlens.llm.merges import last_merge, tokenizer_path, without_overlaps
 from wardlens.llm.ragged import Ragged, offsets_of
-from wardlens.llm.tasks import SHARD_BYTES, blocks_by_size, map_shards
+from wardlens.llm.tasks import SHARD_BYTES, blocks, blocks_by_size, map_shards
 
 # How GPT-2 and the vocabularies that follow it split a text into words.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -39,6 +39,8 @@ _NEWER_CHARACTER = "[" + regex.sub(r"(\w+) ?", r"\\x{\1}", _NEWER_CODE_POINTS) +
 _SYMBOL = "\ufffd"
 
 _NONE = -1
+# The index is first filled in steps, as looking pairs up takes several times the memory of keeping them.
+_PAIRS_PER_STEP = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -74,11 +76,16 @@ class ByteBpe:
         return cls(tokens, pattern, byte_ids, width, pairs, merged.astype(np.int32))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The token ids of each text. None may be null."""
-        words, first_words = self._split(texts)
-        numbered = words.dictionary_encode()
-        distinct = _Replay(self, self._spelled(numbered.dictionary)).run()
-        return distinct.take(numbered.indices.to_numpy()).joined(first_words).to_lists()
+        """The token ids of each text. None may be null.
+
+        The merges are replayed once for all texts. Splitting them and laying out their ids takes far more memory than
+        that, and so goes a block at a time.
+        """
+        words, first_words = zip(*(self._split(texts[rows]) for rows in [*blocks(texts)] or [slice(0)]))
+        numbered = pa.chunked_array(words).unify_dictionaries().chunks
+        distinct = _Replay(self, self._spelled(numbered[0].dictionary)).run()
+        ids = (distinct.take(block.indices.to_numpy()).joined(firsts) for block, firsts in zip(numbered, first_words))
+        return pa.concat_arrays([block.to_lists() for block in ids])
 
     def decode(self, id_lists: pa.ListArray) -> pa.LargeBinaryArray:
         """The bytes of each list of ids; null if the list is null or holds anything but ids of the vocabulary."""
@@ -97,7 +104,7 @@ class ByteBpe:
         at[self.pairs[at] != wanted] = _NONE
         return self.merged[at]
 
-    def _split(self, texts: pa.Array) -> tuple[pa.LargeBinaryArray, np.ndarray]:
+    def _split(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
         """All matches of the pattern, and where each text's begin."""
         find, counts = regex.compile(self.pattern).findall, []
 
@@ -112,7 +119,8 @@ class ByteBpe:
         character_starts = np.flatnonzero(np.append(data & 0xC0 != 0x80, True))
         if word_starts[-1] != len(character_starts) - 1:
             raise ValueError("The split pattern must match every character")
-        return Ragged(data, character_starts[word_starts]).to_binaries(), offsets_of(np.array(counts, np.int64))
+        words = Ragged(data, character_starts[word_starts]).to_binaries()
+        return words.dictionary_encode(), offsets_of(np.array(counts, np.int64))
 
     def _spelled(self, words: pa.LargeBinaryArray) -> Ragged:
         """Each word as the tokens of its bytes, or as its own token if it has one."""
@@ -135,7 +143,8 @@ class _Replay:
         self._merge_at = np.full(len(positions), _NONE, np.int32)
         self._index: dict[int, list[np.ndarray]] = {}
         self._due: list[int] = []
-        self._enter_pairs(positions[self._symbols != self._word_end])
+        for start in range(0, len(positions), _PAIRS_PER_STEP):
+            self._enter_pairs(positions[start : start + _PAIRS_PER_STEP])
 
     def run(self) -> Ragged:
         """Apply every merge in order of rank, and return the words as tokens."""

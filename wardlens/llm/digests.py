@@ -17,7 +17,7 @@ def _sha256(sequences: Ragged) -> pa.Array:
 def of_ids(id_lists: pa.Array) -> pa.Array:
     """Of each list of token ids, written as little-endian 32-bit integers."""
     ids = Ragged.of_lists(id_lists)
-    return _sha256(Ragged(ids.values.astype("<u4"), ids.offsets))
+    return _sha256(Ragged(ids.values.astype("<i4", copy=False), ids.offsets))
 
 
 def of_groups(groups: pa.ListArray) -> pa.Array:
