@@ -12,6 +12,7 @@ from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashes, with_re
 from tests.support import frame, rows_of, sorted_rows, spark_settings
 from wardlens.llm.decontamination import (
     MIN_EQUAL_WORDS,
+    PASSAGES_PER_SEED,
     SEED_MASKS,
     SEED_WORDS,
     WINDOW,
@@ -43,8 +44,10 @@ def test_some_mask_fits_whichever_words_are_replaced():
         assert any(placing.isdisjoint(replaced) for placing in placings)
 
 
-@pytest.mark.parametrize("broadcast_bytes", ["32000000", "0"])
-def test_overlaps_match_trying_every_alignment(spark, splitting, broadcast_bytes):
+@pytest.mark.parametrize(
+    ("broadcast_bytes", "passages_per_seed"), [("32000000", PASSAGES_PER_SEED), ("32000000", 0), ("0", 1)]
+)
+def test_overlaps_match_trying_every_alignment(spark, splitting, broadcast_bytes, passages_per_seed):
     draw = random.Random(3)
     items = [prose(("item", length), length) for length in (1, 3, 5, 6, 9, 12, 14, 16, 25, 40)]
     items += [f"{prose('task', shared)} {prose(('case', case), 12)}" for shared in (8, 30) for case in range(3)]
@@ -61,9 +64,9 @@ def test_overlaps_match_trying_every_alignment(spark, splitting, broadcast_bytes
         for item_id, item in enumerate(items)
         if (overlap := by_trying_every_alignment(text, item))
     ]
+    docs, benchmark = documents(spark, enumerate(texts)), frame(spark, BENCHMARK, enumerate(items))
     with spark_settings(spark, {MAX_BROADCAST_BYTES_SETTING: broadcast_bytes}):
-        found = find_overlaps(documents(spark, enumerate(texts)), frame(spark, BENCHMARK, enumerate(items)))
-        assert rows_of(found.drop("text_key")) == expected
+        assert rows_of(find_overlaps(docs, benchmark, passages_per_seed).drop("text_key")) == expected
     assert 40 < len({doc_id for doc_id, *_ in expected}) < 220
     assert {row[1] for row in expected} == set(range(len(items)))
 
@@ -92,6 +95,17 @@ def test_the_wording_of_a_task_is_matched_once_and_leads_to_all_its_items(spark)
     assert rows_of(find_overlaps(docs, benchmark), "item_id", "last_word") == [(case, 29) for case in range(300)]
 
 
+def test_a_stock_phrase_is_not_compared_with_every_item_that_has_it(spark):
+    phrase = prose("phrase", 9)
+    items = [f"{prose(('before', case), 10)} {phrase} {prose(('after', case), 10)}" for case in range(300)]
+    clean = [(doc_id, f"{prose(doc_id, 20)} {phrase} {prose(-doc_id, 20)}") for doc_id in range(1, 201)]
+    docs = documents(spark, [(0, with_replaced(items[7], [3, 9, 19, 25])), *clean])
+    index = BenchmarkIndex(frame(spark, BENCHMARK, enumerate(items)))
+    assert index.candidates(docs).where("doc_id > 0").count() < len(items) * len(clean) / 10
+    found = index.find_passages(docs).join(index.members(), "passage_class")
+    assert set(rows_of(found, "doc_id", "item_id")) == {(0, 7)}
+
+
 def test_short_items_and_scripts_without_spaces(spark):
     problem, question = "小明有五个苹果，他给了小红两个，现在他还剩下几个苹果？", "Who wrote the Blue Kettle?"
     texts = [f"练习{problem}答案", problem.replace("五", "六").replace("，", ", "), f"Quiz: {question} Nobody.", question]

@@ -5,7 +5,8 @@ words have been replaced. Seeds of the benchmark and of the documents are joined
 the words around it, so a hit is verified where it is found and no text is shuffled.
 
 A passage that many items share, such as the wording of a task, is matched once. The passages of one set of items
-form a class, and a table of members leads from the class to each of them.
+form a class, and a table of members leads from the class to each of them. A stock phrase is a seed of many different
+passages. Those are listed under their rarer words too, so a document that has only the phrase meets none of them.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.llm.documents import DOCUMENT_KEY, DocumentLookup, document_key, keyed
@@ -34,6 +35,8 @@ SEED_MASKS = ["111111", "111001101", "1100101101", "11010000111", "11010011001",
 SEED_WORDS = 6
 # An item with fewer words is its own seed.
 _WHOLE_ITEM_MASKS = {n_words: "1" * n_words for n_words in range(1, SEED_WORDS)}
+# A seed with more passages than this is crowded. The number decides how much is compared, never what is found.
+PASSAGES_PER_SEED = 32
 
 # The windows that contain a seed start up to this many words before it.
 _LEAD = WINDOW - SEED_WORDS
@@ -45,30 +48,38 @@ _SEED_COLUMNS = "seed long, span long, position long, n_words long, context arra
 class BenchmarkIndex:
     """The distinct passages around the seeds of a benchmark's items (``item_id``, ``text``)."""
 
-    def __init__(self, benchmark: DataFrame) -> None:
+    def __init__(self, benchmark: DataFrame, passages_per_seed: int = PASSAGES_PER_SEED) -> None:
         items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text"))
         seeds = _seeds(items, [*SEED_MASKS, *_WHOLE_ITEM_MASKS.values()], _every_position)
         seeds = seeds.where(F.col("span") >= F.least("n_words", F.lit(SEED_WORDS)))
         needed = F.least("n_words", F.lit(MIN_EQUAL_WORDS)).alias("needed")
         self._item_seeds = seeds.select("seed", F.col("context").alias("item_context"), needed, "item_id").distinct()
         holders = F.bit_xor(F.xxhash64("item_id")).alias("passage_class")
-        self._passages = Lookup(self._item_seeds.groupBy(*_PASSAGE).agg(holders), ["seed"])
+        self._passages = materialize(self._item_seeds.groupBy(*_PASSAGE).agg(holders))
+        sizes = self._passages.groupBy("seed").agg((F.count("*") > passages_per_seed).alias("is_crowded"))
+        self._crowded = Lookup(sizes.where("is_crowded"), ["seed"])
+        by_seed = self._crowded.join_to(self._passages, "left_anti").withColumn("key", F.col("seed"))
+        by_word = _under_rarer_words(self._crowded.join_to(self._passages, "left_semi"))
+        self._listed = Lookup(by_seed.unionByName(by_word).drop("seed"), ["key"])
 
     def members(self) -> DataFrame:
         """Each ``passage_class`` with every ``item_id`` that has its passages."""
-        classed = salted_join(self._item_seeds, self._passages.table, _PASSAGE, "inner")
+        classed = salted_join(self._item_seeds, self._passages, _PASSAGE, "inner")
         return classed.select("passage_class", "item_id").distinct()
 
-    def find_passages(self, documents: DataFrame) -> DataFrame:
-        """What ``find_overlaps`` returns, but per ``passage_class`` instead of per item."""
-        known = self._passages
-        short = known.table.where(F.col("needed") < SEED_WORDS).select("needed").distinct().collect()
+    def candidates(self, documents: DataFrame) -> DataFrame:
+        """Each seed of a document with every passage that it must be compared with."""
+        short = self._passages.where(F.col("needed") < SEED_WORDS).select("needed").distinct().collect()
         masks = [*SEED_MASKS, *(_WHOLE_ITEM_MASKS[n_words] for (n_words,) in short)]
         texts = documents.select(*document_key(), whole_text().alias("text"))
-        seeds = _seeds(texts, masks, _SeedFilter.of(known.table).passing)
-        hits = known.join_to(seeds if known.is_small else materialize(seeds), "inner")
-        hits = hits.withColumn("equal", _equal_places())
+        seeds = _seeds(texts, masks, _SeedFilter.of(self._passages).passing)
+        seeds = self._crowded.join_to(seeds if self._listed.is_small else materialize(seeds))
+        keys = F.when(F.col("is_crowded"), F.transform("context", _word_key)).otherwise(F.array("seed"))
+        return self._listed.join_to(seeds.withColumn("key", F.explode(keys)), "inner")
 
+    def find_passages(self, documents: DataFrame) -> DataFrame:
+        """What ``find_overlaps`` returns, but per ``passage_class`` instead of per item."""
+        hits = self.candidates(documents).withColumn("equal", _equal_places())
         windows = [F.col("equal").bitwiseAND(((1 << WINDOW) - 1) << shift) for shift in range(_LEAD + 1)]
         verified = [F.when(F.bit_count(window) >= F.col("needed"), window).otherwise(0) for window in windows]
         # As a filter this would be pushed into the join, with the comparison spelled out again for every window.
@@ -84,7 +95,7 @@ class BenchmarkIndex:
         )
 
 
-def find_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+def find_overlaps(documents: DataFrame, benchmark: DataFrame, passages_per_seed: int = PASSAGES_PER_SEED) -> DataFrame:
     """One row per document and benchmark item (``item_id``, ``text``) that overlap.
 
     They overlap if at least 12 of 16 consecutive words are the same, place by place; none is missed. Case, spacing
@@ -95,7 +106,7 @@ def find_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     Returns ``DOCUMENT_KEY``, ``item_id``, the ``first_word`` and ``last_word`` (from 0) of the document that are
     part of an overlap, and the most ``equal_words`` in a window. Rows with the same id and text count once.
     """
-    index = BenchmarkIndex(benchmark)
+    index = BenchmarkIndex(benchmark, passages_per_seed)
     links = Lookup(index.members(), ["passage_class"]).join_to(materialize(index.find_passages(documents)), "inner")
     extremes = {"first_word": F.min, "last_word": F.max, "equal_words": F.max}
     return links.groupBy(*DOCUMENT_KEY, "item_id").agg(*(pick(name).alias(name) for name, pick in extremes.items()))
@@ -124,6 +135,27 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     return contaminated.join_to(keyed(documents), "left_anti").select("document.*")
 
 
+def _word_key(word: Column, place: Column) -> Column:
+    return F.xxhash64("seed", place, word)
+
+
+def _under_rarer_words(passages: DataFrame) -> DataFrame:
+    """Each passage under the ``key`` of enough of its words that every overlap with it has one of them.
+
+    An overlap has ``needed`` words of a window, so each window can leave out one fewer than that. It leaves out those
+    that most passages of the seed share, and of equally common ones those nearest the seed.
+    """
+    word, place = F.col("word"), F.col("place")
+    words = passages.select("*", F.posexplode("item_context").alias("place", "word")).where(word != 0)
+    words = words.withColumn("key", _word_key(word, place))
+    counted = salted_join(words, words.groupBy("key").count(), ["key"], "inner").repartition(*_PASSAGE)
+    starts = F.sequence(F.greatest(place - (WINDOW - 1), F.lit(0)), F.least(place, F.lit(_LEAD)))
+    distance = F.abs(place - (_LEAD + SEED_WORDS // 2))
+    commonest_first = Window.partitionBy(*_PASSAGE, "start").orderBy(F.desc("count"), distance, place)
+    ranked = counted.withColumn("start", F.explode(starts)).withColumn("rank", F.row_number().over(commonest_first))
+    return ranked.where(F.col("rank") >= F.col("needed")).select(*passages.columns, "key").distinct()
+
+
 def _any_bits(values: Iterable[Column]) -> Column:
     return reduce(lambda bits, more: bits.bitwiseOR(more), values)
 
