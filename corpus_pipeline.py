@@ -46,7 +46,8 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A document goes if nothing but white space is left of it, or if its text is null.
     """
-    cleaned = drop_repeated_lines(docs.select("doc_id", "text", F.struct("*").alias("row")))
+    without_text = F.struct("*").withField("text", F.lit(""))
+    cleaned = drop_repeated_lines(docs.select("doc_id", "text", without_text.alias("row")))
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         row = row.withField("n_chars", F.length("text").cast("long"))
