@@ -11,6 +11,7 @@ from wardlens.functions.dates import elapsed, hour_from_number, hour_number, on_
 from wardlens.operators.intervals import INSTANT, closed_at_latest, explode_days, interval_census, merge_intervals
 from wardlens.operators.joins import join_null_safe
 from wardlens.operators.ordered import join_as_of, last_row_per_key
+from wardlens.operators.skew import salt_hot_keys
 from wardlens.settings import INPATIENT, StudySettings
 from wardlens.sources.validation import accepted
 
@@ -72,7 +73,7 @@ def _periods_of_care(episodes: DataFrame) -> DataFrame:
 
 def episode_bed_days(stays: DataFrame, episodes: DataFrame) -> DataFrame:
     """Weekly bed days by the admitting specialty and by the one treating the patient on each day."""
-    cared_for = join_null_safe(with_last_date(stays), _periods_of_care(episodes), ENCOUNTER)
+    cared_for = join_null_safe(salt_hot_keys(with_last_date(stays), ENCOUNTER), _periods_of_care(episodes), ENCOUNTER)
     return (
         explode_days(cared_for, F.greatest("start_date", "since"), F.least("last_date", "until"))
         .withColumnRenamed("tfc_name", "admitting_tfc_name")

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlens.operators.joins import Lookup
 from wardlens.operators.ordered import last_row_per_key, number_rows
 from wardlens.sources.clustering import BUCKET, by_key, clustered, in_buckets_of
 from wardlens.sources.extracts import Extracts
@@ -73,7 +74,8 @@ def amended_admissions(admissions: DataFrame, amendments: DataFrame) -> DataFram
     winners = materialize(amended_versions(amendments))
     added = number_rows(remaining_stays(winners), "src_row", [STAY_KEY])
     added = added.withColumn("src_row", F.col("src_row") + (admissions.agg(F.max("src_row")).first()[0] or 0))
-    return materialize(admissions.join(winners, STAY_KEY, "left_anti").unionByName(added.drop("amendment_id")))
+    untouched = Lookup(winners.select(STAY_KEY), [STAY_KEY]).join_to(admissions, "left_anti")
+    return materialize(untouched.unionByName(added.drop("amendment_id")))
 
 
 def _arranged(versions: DataFrame) -> DataFrame:

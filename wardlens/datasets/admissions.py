@@ -12,7 +12,7 @@ from wardlens.operators.categories import lump_top_n
 from wardlens.operators.intervals import closed_at_latest, explode_days
 from wardlens.operators.joins import join_null_safe
 from wardlens.operators.ordered import first_row_per_key
-from wardlens.operators.skew import salt_hot_keys
+from wardlens.operators.skew import SALT, HotKeys, salt_by, salt_hot_keys, with_matching_salts
 from wardlens.settings import DAY_CASE, INPATIENT, StudySettings
 from wardlens.sources.validation import accepted
 
@@ -124,10 +124,22 @@ def admission_details(admissions: DataFrame) -> DataFrame:
     )
 
 
-def with_number_of_stays(stays: DataFrame, admissions: DataFrame) -> DataFrame:
+def frequent_patients(admissions: DataFrame) -> HotKeys | None:
+    """The patients with more admissions than one task should get, such as the id under which strangers are booked."""
+    return HotKeys.find(accepted(admissions), ["project_id"])
+
+
+def with_patient_columns(stays: DataFrame, patients: DataFrame, frequent: HotKeys | None) -> DataFrame:
+    """Add a table with one row per patient to screened stays. Those of ``frequent`` patients go to several tasks."""
+    dealt = salt_by(stays, frequent, SAME_STAY)
+    patients, keys = with_matching_salts(patients, dealt, ["project_id"])
+    return dealt.join(patients, keys, "left").drop(SALT)
+
+
+def with_number_of_stays(stays: DataFrame, admissions: DataFrame, frequent: HotKeys | None) -> DataFrame:
     """Add how many admissions the patient has on record, including those that cleaning removes."""
     per_patient = accepted(admissions).groupBy("project_id").agg(F.count("*").alias("number_of_stays"))
-    return join_null_safe(stays, per_patient, ["project_id"])
+    return with_patient_columns(stays, per_patient, frequent).select(*stays.columns, "number_of_stays")
 
 
 def occupies_a_bed() -> Column:

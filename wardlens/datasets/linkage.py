@@ -9,14 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlens.datasets.admissions import admission_details, hospital_days
+from wardlens.datasets.admissions import admission_details, hospital_days, with_patient_columns
 from wardlens.functions.arithmetic import rate, sum_if_complete
 from wardlens.functions.dates import age_in_years, elapsed, midnight, month_start, on_or_after
 from wardlens.operators.categories import common_levels, keep_levels
 from wardlens.operators.intervals import explode_days
 from wardlens.operators.joins import matched, matched_or_alone, never_broadcast
 from wardlens.operators.lanes import IS_FIRST_COPY, LANE, Lanes
-from wardlens.operators.skew import salt_hot_keys
+from wardlens.operators.skew import HotKeys, salt_hot_keys
 from wardlens.settings import StudySettings
 from wardlens.sources.schemas import DRUG_CLASSES, PHARMACEUTICAL_CLASS, PHARMACEUTICAL_SUBCLASS
 from wardlens.sources.scratch import materialize
@@ -52,19 +52,21 @@ def salted(events: DataFrame, days: DataFrame | None = None) -> DataFrame:
     return salt_hot_keys(events, PATIENT_DAY, against=days)
 
 
-def with_demographics(stays: DataFrame, demographics: DataFrame) -> DataFrame:
+def with_demographics(stays: DataFrame, demographics: DataFrame, frequent: HotKeys | None) -> DataFrame:
     """Add ``sex`` and ``age_years`` at admission; null for an unknown patient."""
     return (
-        stays.join(demographics, "project_id", "left")
+        with_patient_columns(stays, demographics, frequent)
         .withColumn("age_years", age_in_years("date_of_birth", "start_date"))
         .drop("date_of_birth")
     )
 
 
-def paediatric_stays(stays: DataFrame, demographics: DataFrame, settings: StudySettings) -> DataFrame:
+def paediatric_stays(
+    stays: DataFrame, demographics: DataFrame, frequent: HotKeys | None, settings: StudySettings
+) -> DataFrame:
     """Stays of patients known to be within the age limit. ``covid`` marks those of the later period."""
     return (
-        with_demographics(stays, demographics)
+        with_demographics(stays, demographics, frequent)
         .where(F.col("age_years") <= settings.max_age_years)
         .withColumn("covid", on_or_after("start_date", settings.cutoff))
     )
@@ -255,7 +257,7 @@ def _dosed_months(stays: DataFrame, doses: DataFrame) -> DataFrame:
 
 
 def admission_administrations(
-    stays: DataFrame, doses: DataFrame, demographics: DataFrame, admissions: DataFrame
+    stays: DataFrame, doses: DataFrame, demographics: DataFrame, frequent: HotKeys | None, admissions: DataFrame
 ) -> DataFrame:
     """:func:`doses_and_empty_days` with sex and age, and ``adm_no_drugs`` on stays without any dose.
 
@@ -263,7 +265,7 @@ def admission_administrations(
     carries the descriptions of stays and drugs.
     """
     about_the_stay, given = [*PATIENT_COLUMNS, *STAY_DESCRIPTION], F.col(DOSE_TIME)
-    described = _described(with_demographics(stays, demographics), admissions)
+    described = _described(with_demographics(stays, demographics, frequent), admissions)
     return (
         _linked_by_month(described, _dosed_months(stays, doses), doses, _within_stay(given))
         .withColumn("adm_no_drugs", given.isNull() & ~F.col("has_doses"))

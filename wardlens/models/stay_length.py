@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardlens.datasets.admissions import frequent_patients
 from wardlens.datasets.linkage import with_demographics
 from wardlens.functions.dates import on_or_after, period_label
 from wardlens.models.features import age_band
@@ -45,7 +46,8 @@ def long_stay_risk(stays: DataFrame, demographics: DataFrame, settings: StudySet
     """
     is_closed, is_later = F.col("original_end_date").isNotNull(), on_or_after("start_date", settings.cutoff)
     long_stay = F.when(F.col("hosp_days_adms") > LONG_STAY_DAYS, True).when(is_closed, False)
-    stays = with_demographics(stays, demographics).select("*", age_band(), long_stay.alias("long_stay"))
+    stays = with_demographics(stays, demographics, frequent_patients(stays))
+    stays = stays.select("*", age_band(), long_stay.alias("long_stay"))
 
     training = stays.where(is_closed & ~is_later)
     model = fit_logistic(training, "long_stay", [], KNOWN_AT_ADMISSION, penalty=RISK_PENALTY)

@@ -109,12 +109,19 @@ def salt(rows: DataFrame, hot: HotKeys | None, *, distinct: bool = False) -> Dat
     if hot is None:
         return rows
     if distinct:
-        return rows.withColumn(SALT, F.pmod(F.hash(*rows.columns), hot.tasks_needed())).withMetadata(SALT, asdict(hot))
+        return salt_by(rows, hot, rows.columns)
     drawn = F.pmod(F.hash(F.monotonically_increasing_id()), hot.tasks_needed())
     dealt = materialize(rows.where(hot.is_hot()).withColumn(SALT, drawn))
     return rows.where(~hot.is_hot()).withColumn(SALT, F.lit(0)).unionByName(dealt).withMetadata(SALT, asdict(hot))
 
 
+def salt_by(rows: DataFrame, hot: HotKeys | None, columns: Sequence[str]) -> DataFrame:
+    """Deal out the rows of hot keys by ``columns`` that tell them apart, and that a retried task would repeat."""
+    if hot is None:
+        return rows
+    return rows.withColumn(SALT, F.pmod(F.hash(*columns), hot.tasks_needed())).withMetadata(SALT, asdict(hot))
+
+
 def with_matching_salts(rows: DataFrame, salted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
     """Repeat the other side of the join for each salt of its key; return it with the keys to join on."""
     if SALT not in salted.columns:

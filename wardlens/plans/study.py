@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.datasets import admissions, linkage, medication, rates, theatre
+from wardlens.operators.skew import HotKeys
 from wardlens.reports import cohort, comparisons, weekly
 from wardlens.session import run_together
 from wardlens.settings import DEFAULT_SETTINGS, StudySettings
@@ -110,9 +111,15 @@ class Study:
         self.extracts.check([ADMISSIONS, EPISODES])
         return admissions.clean_stays(self.extracts.admissions, self.extracts.episodes, self.settings)
 
+    @planned_once
+    def frequent_patients(self) -> HotKeys | None:
+        """Whose stays to spread out in joins by patient. They are found while the stays are being cleaned."""
+        return admissions.frequent_patients(self.extracts.admissions)
+
     @planned_once
     def clean_admissions(self) -> DataFrame:
-        counted = admissions.with_number_of_stays(self.detailed_stays, self.extracts.admissions)
+        stays, frequent = self.prepare("detailed_stays", "frequent_patients")
+        counted = admissions.with_number_of_stays(stays, self.extracts.admissions, frequent)
         return counted.withColumns(admissions.calendar_features(self.settings))
 
     # Stays and their days
@@ -142,7 +149,8 @@ class Study:
         return self.stays_with_activity if self.sharing else self._within_age_limit()
 
     def _within_age_limit(self) -> DataFrame:
-        return linkage.paediatric_stays(*self.prepare("linkable_stays", "demographics"), self.settings)
+        inputs = self.prepare("linkable_stays", "demographics", "frequent_patients")
+        return linkage.paediatric_stays(*inputs, self.settings)
 
     # Events linked to stays
 
@@ -174,7 +182,7 @@ class Study:
 
     @planned_once
     def admission_administrations(self) -> DataFrame:
-        inputs = self.prepare("linkable_stays", "medication_doses", "demographics")
+        inputs = self.prepare("linkable_stays", "medication_doses", "demographics", "frequent_patients")
         return linkage.admission_administrations(*inputs, self.extracts.admissions)
 
     @planned_once

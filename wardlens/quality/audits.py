@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlens.datasets.admissions import occupies_a_bed
+from wardlens.datasets.admissions import frequent_patients, occupies_a_bed
 from wardlens.datasets.linkage import DOSE_TIME, PATIENT_DAY, STAY_DAY, salted, with_demographics
 from wardlens.functions.arithmetic import rate
 from wardlens.functions.dates import elapsed
@@ -45,7 +45,7 @@ def cohort_attrition(
     )
     unusable = rejected(admissions).select("project_id", F.lit("rejected").alias("fate"), F.lit(1).alias("entries"))
     counts = (
-        with_demographics(screened, demographics)
+        with_demographics(screened, demographics, frequent_patients(admissions))
         .select("project_id", F.inline(outcomes))
         .where(F.col("entries") > 0)
         .unionByName(unusable)
