@@ -133,7 +133,10 @@ def spark_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator
 
 @contextmanager
 def task_totals(spark: SparkSession, folder: Path) -> Iterator[Counter]:
-    """The rows that the tasks of a block ``read``, ``shuffled`` and ``wrote``, from an event log of that block."""
+    """The rows that the tasks of a block ``read``, ``shuffled`` and ``wrote``, from an event log of that block.
+
+    Also their ``shuffled_bytes``, and for a single task the ``most_memory`` and the ``most_received`` rows.
+    """
     context, jvm, name = spark.sparkContext._jsc.sc(), spark._jvm, f"events-{uuid4().hex}"
     plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
     log = jvm.org.apache.spark.scheduler.EventLoggingListener(
@@ -154,6 +157,9 @@ def task_totals(spark: SparkSession, folder: Path) -> Iterator[Counter]:
             totals["read"] += metrics["Input Metrics"]["Records Read"]
             totals["shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
             totals["wrote"] += metrics["Output Metrics"]["Records Written"]
+            totals["shuffled_bytes"] += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+            received = metrics["Shuffle Read Metrics"]["Total Records Read"]
+            totals |= Counter(most_received=received, most_memory=metrics["Peak Execution Memory"])
 
 
 class Interrupted(Exception):

@@ -81,10 +81,10 @@ def classify_stays(stays: DataFrame) -> DataFrame:
 
 
 def with_admitting_specialty(stays: DataFrame, episodes: DataFrame) -> DataFrame:
-    """Attach the specialty of each stay's first consultant episode."""
+    """Attach the specialty of each stay's first consultant episode. The stays may be salted on ``ENCOUNTER``."""
     order = ["start_datetime", "src_row"]
     first = first_row_per_key(accepted(episodes).select(*ENCOUNTER, *order, *SPECIALTY), ENCOUNTER, order)
-    return join_null_safe(salt_hot_keys(stays, ENCOUNTER), first.drop(*order), ENCOUNTER)
+    return join_null_safe(stays, first.drop(*order), ENCOUNTER)
 
 
 def screen_repeats(admissions: DataFrame, episodes: DataFrame, settings: StudySettings) -> DataFrame:
@@ -93,9 +93,14 @@ def screen_repeats(admissions: DataFrame, episodes: DataFrame, settings: StudySe
     A short entry is a false start if the patient has any other entry that day. If exactly one entry
     remains after those, it is the stay and the row shows its columns. If several remain, none can be
     trusted. Deciding on counts lets any number of copies collapse inside each task, and the window that
-    follows sees one row per end date and specialty.
+    follows sees one row per end date and specialty. Where no patient is frequent there is little to collapse,
+    and one shuffle by patient serves both steps and any join by patient after them.
     """
-    stays = with_admitting_specialty(close_open_stays(recorded_stays(admissions)), episodes)
+    stays = close_open_stays(recorded_stays(admissions))
+    if frequent_patients(admissions):
+        stays = with_admitting_specialty(salt_hot_keys(stays, ENCOUNTER), episodes)
+    else:
+        stays = with_admitting_specialty(stays, episodes).repartition("project_id")
     is_short = F.col("end_datetime") < F.col("start_datetime") + F.lit(timedelta(minutes=settings.short_stay_minutes))
     entries_that_day = F.sum("entries").over(Window.partitionBy("project_id", "start_date"))
     screened = (

@@ -13,6 +13,7 @@ from wardlens.datasets.admissions import admission_details, hospital_days, with_
 from wardlens.functions.arithmetic import rate, sum_if_complete
 from wardlens.functions.dates import age_in_years, elapsed, midnight, month_start, on_or_after
 from wardlens.operators.categories import common_levels, keep_levels
+from wardlens.operators.codebook import Codebook
 from wardlens.operators.intervals import explode_days
 from wardlens.operators.joins import matched, matched_or_alone, never_broadcast
 from wardlens.operators.lanes import IS_FIRST_COPY, LANE, Lanes
@@ -140,16 +141,17 @@ def _month_number() -> Column:
     return F.unix_date(month_start("date")).alias("month")
 
 
-def _stay_months(stays: DataFrame, daily: DataFrame, *measures: Column) -> DataFrame:
+def _stay_months(stays: DataFrame, daily: DataFrame, **counted: Column) -> DataFrame:
     """Per stay and ``month``: its range of dates, a bit for each of its ``empty_days``, and the ``work`` of linking.
 
     ``daily`` has the number of ``events`` per patient and date. Those outside every stay are work too, under a null
-    stay. All rows of a stay have one ``owner``, by which the result is partitioned.
+    stay. All rows of a stay have one ``owner``, by which the result is partitioned. Each ``counted`` condition adds
+    the number of days that meet it.
     """
     days = never_broadcast(hospital_days(stays)).join(daily, PATIENT_DAY, "full")
     empty_day = F.call_function("shiftleft", F.col("events").isNull().cast("long"), F.day("date"))
     return (
-        days.withColumn("owner", F.coalesce("adms_id", "project_id"))
+        days.withColumns({"owner": F.coalesce("adms_id", "project_id"), **counted})
         .repartition("owner")
         .groupBy("owner", "adms_id", "project_id", _month_number())
         .agg(
@@ -157,29 +159,32 @@ def _stay_months(stays: DataFrame, daily: DataFrame, *measures: Column) -> DataF
             F.max("date").alias("to_date"),
             F.bit_or(empty_day).alias("empty_days"),
             F.sum(F.coalesce("events", F.lit(1))).alias("work"),
-            *measures,
+            *(F.count_if(name).alias(name) for name in counted),
         )
     )
 
 
-def _linked_by_month(stays: DataFrame, months: DataFrame, events: DataFrame, belongs: Column) -> DataFrame:
+def _linked_by_month(
+    stays: DataFrame, months: DataFrame, events: DataFrame, drugs: Codebook, belongs: Column
+) -> DataFrame:
     """Each day of the :func:`_stay_months` with every event that ``belongs`` to it, or alone if it is an empty one.
 
     The join is dealt by month and patient. A stay's columns are therefore shuffled once a month and only then repeated
     for its days. Each task ends up with a month or two, already in order, and can save them without sorting again.
+    An event's drug is shuffled and sorted as its number among the ``drugs``.
     """
     months = materialize(months.drop("owner"))
     lanes = Lanes.plan(months, "month", "project_id", F.col("work"))
     days = explode_days(lanes.with_copies(stays.join(months.drop("project_id"), "adms_id")), "from_date", "to_date")
     theirs = {key: f"_event_{key}" for key in (*PATIENT_DAY, LANE)}
-    events = lanes.dealt(events.select("*", _month_number())).withColumnsRenamed(theirs)
+    events = lanes.dealt(drugs.encode(events).select("*", _month_number())).withColumnsRenamed(theirs)
     same_month = month_start("date") == month_start(theirs["date"])
     matches = [same_month, *(F.col(key) == F.col(other) for key, other in theirs.items())]
     is_placeholder = F.col(IS_FIRST_COPY) & (F.getbit("empty_days", F.day("date")) == 1)
-    return never_broadcast(days).join(events, matches, "left").where(is_placeholder | belongs)
+    return drugs.decode(never_broadcast(days).join(events, matches, "left").where(is_placeholder | belongs))
 
 
-def admission_day_orders(stays: DataFrame, orders: DataFrame, admissions: DataFrame) -> DataFrame:
+def admission_day_orders(stays: DataFrame, orders: DataFrame, admissions: DataFrame, drugs: Codebook) -> DataFrame:
     """One row per hospital day and order written on it; a day without orders appears once, with nulls."""
     about_the_stay = ["adm_no_drugs", *SURGERY_COLUMNS, *PATIENT_COLUMNS, *STAY_DESCRIPTION]
     about_the_order = [ORDER_TIME, "drug_code", "drug_name", *DRUG_CLASSES, "admins_this_period"]
@@ -187,7 +192,7 @@ def admission_day_orders(stays: DataFrame, orders: DataFrame, admissions: DataFr
     orders = orders.select(*PATIENT_DAY, *about_the_order)
     months = _stay_months(stays, orders.groupBy(*PATIENT_DAY).agg(F.count("*").alias("events")))
     described = _described(stays, admissions).withColumn("adm_no_drugs", F.col("total_drugs_ordered") == 0)
-    linked = _linked_by_month(described, months, orders, F.col(ORDER_TIME).isNotNull())
+    linked = _linked_by_month(described, months, orders, drugs, F.col(ORDER_TIME).isNotNull())
     return linked.select(*DAY_COLUMNS, *about_the_order, *about_the_stay)
 
 
@@ -251,13 +256,17 @@ def _dosed_months(stays: DataFrame, doses: DataFrame) -> DataFrame:
     daily = doses.groupBy(*PATIENT_DAY).agg(
         F.count("*").alias("events"), F.min(in_reach).alias("first"), F.max(in_reach).alias("last")
     )
-    dosed_days = F.count_if(_within_stay(F.col("first")) | _within_stay(F.col("last")))
-    months = _stay_months(stays, daily, dosed_days.alias("has_doses"))
+    months = _stay_months(stays, daily, has_doses=_within_stay(F.col("first")) | _within_stay(F.col("last")))
     return months.withColumn("has_doses", F.sum("has_doses").over(Window.partitionBy("owner", "adms_id")) > 0)
 
 
 def admission_administrations(
-    stays: DataFrame, doses: DataFrame, demographics: DataFrame, frequent: HotKeys | None, admissions: DataFrame
+    stays: DataFrame,
+    doses: DataFrame,
+    demographics: DataFrame,
+    frequent: HotKeys | None,
+    drugs: Codebook,
+    admissions: DataFrame,
 ) -> DataFrame:
     """:func:`doses_and_empty_days` with sex and age, and ``adm_no_drugs`` on stays without any dose.
 
@@ -267,7 +276,7 @@ def admission_administrations(
     about_the_stay, given = [*PATIENT_COLUMNS, *STAY_DESCRIPTION], F.col(DOSE_TIME)
     described = _described(with_demographics(stays, demographics, frequent), admissions)
     return (
-        _linked_by_month(described, _dosed_months(stays, doses), doses, _within_stay(given))
+        _linked_by_month(described, _dosed_months(stays, doses), doses, drugs, _within_stay(given))
         .withColumn("adm_no_drugs", given.isNull() & ~F.col("has_doses"))
         .select(*DAY_COLUMNS, DOSE_TIME, "drug_code", "drug_name", *DRUG_CLASSES, "adm_no_drugs", *about_the_stay)
     )

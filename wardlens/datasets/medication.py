@@ -100,6 +100,11 @@ def drug_classifications(orders: DataFrame, rules: DrugRules) -> DataFrame:
     return drug_orders(orders, rules).groupBy("drug_code", *DRUG_CLASSES).agg(F.count("*").alias("n_orders"))
 
 
+def drug_descriptions(orders: DataFrame, rules: DrugRules) -> DataFrame:
+    """The code, name and classes of each ordered drug, as they appear in the linked tables."""
+    return impute_nutrition(drug_orders(orders, rules), rules).select("drug_code", "drug_name", *DRUG_CLASSES)
+
+
 def clean_administrations(doses: DataFrame, orders: DataFrame, rules: DrugRules) -> DataFrame:
     """Accepted doses with their dates and with the classes that the orders give their drug.
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.datasets import admissions, linkage, medication, rates, theatre
+from wardlens.operators.codebook import Codebook
 from wardlens.operators.skew import HotKeys
 from wardlens.reports import cohort, comparisons, weekly
 from wardlens.session import run_together
@@ -92,6 +93,11 @@ class Study:
         """The same, ready to be joined to a table with few rows per patient and date."""
         return linkage.salted(self.medication_doses)
 
+    @planned_once
+    def drug_codebook(self) -> Codebook:
+        """Numbers that stand for the descriptions of drugs while orders and doses are shuffled."""
+        return Codebook(medication.drug_descriptions(self.extracts.orders, self.settings.drugs))
+
     @planned_once
     def clean_theatre(self) -> DataFrame:
         return theatre.clean_theatre(self.extracts.theatre, self.extracts.holidays)
@@ -178,11 +184,14 @@ class Study:
 
     @planned_once
     def admission_day_orders(self) -> DataFrame:
-        return linkage.admission_day_orders(self.stays_with_activity, self.eligible_orders, self.extracts.admissions)
+        stays, drugs = self.prepare("stays_with_activity", "drug_codebook")
+        return linkage.admission_day_orders(stays, self.eligible_orders, self.extracts.admissions, drugs)
 
     @planned_once
     def admission_administrations(self) -> DataFrame:
-        inputs = self.prepare("linkable_stays", "medication_doses", "demographics", "frequent_patients")
+        inputs = self.prepare(
+            "linkable_stays", "medication_doses", "demographics", "frequent_patients", "drug_codebook"
+        )
         return linkage.admission_administrations(*inputs, self.extracts.admissions)
 
     @planned_once
@@ -290,7 +299,7 @@ class Study:
     @planned_once
     def cohort_day_orders(self) -> DataFrame:
         stays = materialize(self.cohort_with_activity)
-        days = linkage.admission_day_orders(stays, self.eligible_orders, self.extracts.admissions)
+        days = linkage.admission_day_orders(stays, self.eligible_orders, self.extracts.admissions, self.drug_codebook)
         return days.select(cohort.DAY_ORDER_COLUMNS)
 
     @planned_once

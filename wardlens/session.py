@@ -21,6 +21,8 @@ MAX_CONCURRENT_JOBS = 6
 JOB_DEFAULTS = {
     # Split the partitions of a hot join key even when the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Keep a file open per month when saving by month. Otherwise each task sorts, and spills, all that it writes.
+    "spark.sql.maxConcurrentOutputFileWriters": "36",
 }
 
 STARTUP_DEFAULTS = {

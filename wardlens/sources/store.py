@@ -24,6 +24,10 @@ from wardlens.sources.scratch import scratch_folder
 # This many appended pieces of similar age are merged into one, so n appends leave about log n pieces.
 MERGE_FACTOR = 8
 
+# How saved tables are compressed. The session setting overrides it.
+CODEC = "zstd"
+CODEC_SETTING = "spark.sql.parquet.compression.codec"
+
 _COMMITS = "_commits"
 
 
@@ -159,7 +163,8 @@ class TableStore:
         version = self._latest_version(table) + 1
         folder = OwnFolder(self.root / table, f"v{version}")
         self._own_folders[table].append(folder)
-        rows.write.parquet(folder.path, partitionBy=list(partition_by) or None)
+        codec = self.spark.conf.get(CODEC_SETTING, None) or CODEC
+        rows.write.parquet(folder.path, partitionBy=list(partition_by) or None, compression=codec)
         commit = Commit(version, [*kept, folder.name], rows.schema.jsonValue(), stamp, self.origin)
         self._commit_file(table, version).publish_text(json.dumps(asdict(commit)))
         return self._rows(table, commit)
