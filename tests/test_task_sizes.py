@@ -2,11 +2,19 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
+import pytest
 from pyspark.sql import functions as F
 
-from tests.support import rows_of
+from tests.support import assert_same_table, at, by_definition, rows_of, spark_settings, task_totals, write_extracts
+from wardlens.catalog import JOBS
+from wardlens.operators import skew
+from wardlens.sources import schemas
 from wardlens.sources.csv_files import read_csv_text, write_csv
 
+PATIENTS, DOSES_EACH, TASK_ROWS = 800, 80, 2000
+
 
 def largest_task(rows) -> int:
     return max(size for _, size in rows.groupBy(F.spark_partition_id()).count().collect())
@@ -19,3 +27,49 @@ def test_what_one_task_writes_as_csv_is_read_by_several(spark, tmp_path):
     text = read_csv_text(spark, path, rows.schema)
     assert largest_task(text) < count / 2
     assert rows_of(text.groupBy("note").agg(F.count("*"), F.count_distinct("id"))) == [(note, count, count)]
+
+
+@pytest.fixture(scope="module")
+def busy_ward(tmp_path_factory) -> str:
+    """Day cases who each get many drugs of twenty classes. The first stay is withdrawn."""
+    starts = {patient: at("2020-01-01 08:00") + timedelta(patient % 200) for patient in range(PATIENTS)}
+    drugs = [{"drug_code": str(number), "drug_name": "SALINE"} for number in range(DOSES_EACH)]
+    stays = [
+        {"src_row": n, "project_id": n, "encounter_key": n, "start_datetime": start} for n, start in starts.items()
+    ]
+    withdrawal = {"amendment_id": 1, "changed_at": "2020-09-01 00:00", "change_type": "delete", "encounter_key": 0}
+    tables = {
+        schemas.ADMISSIONS: [{**stay, "end_datetime": stay["start_datetime"] + timedelta(hours=9)} for stay in stays],
+        schemas.DEMOGRAPHICS: [{"project_id": n, "sex": "F", "date_of_birth": "2010-01-01"} for n in starts],
+        schemas.ORDERS: [
+            {"project_id": 0, "start_datetime": starts[0], schemas.THERAPEUTIC_CLASS: f"class {number % 20}", **drug}
+            for number, drug in enumerate(drugs)
+        ],
+        schemas.DOSES: [{"project_id": n, "start_datetime": starts[n], **drug} for n in starts for drug in drugs],
+        schemas.AMENDMENTS: [withdrawal],
+    }
+    return write_extracts(tmp_path_factory.mktemp("busy_ward"), tables)
+
+
+@pytest.fixture
+def small_tasks(spark):
+    with spark_settings(spark, {"spark.wardlens.maxTaskRows": str(TASK_ROWS)}):
+        yield
+
+
+@pytest.mark.usefixtures("small_tasks")
+@pytest.mark.parametrize("job", ["patient_history_at_admission"])
+def test_no_task_gets_much_more_than_its_rows(spark, busy_ward, tmp_path, job):
+    with task_totals(spark, tmp_path) as totals:
+        result = JOBS[job](spark, busy_ward).toArrow()
+    assert_same_table(result, by_definition(job, busy_ward))
+    assert totals["most_received"] < 2.5 * TASK_ROWS
+
+
+@pytest.mark.usefixtures("small_tasks")
+def test_the_copies_of_a_hot_key_are_combined_before_they_meet(spark, tmp_path):
+    rows = spark.range(30_000).select(F.when(F.col("id") % 2 == 1, F.col("id")).alias("key"))
+    with task_totals(spark, tmp_path) as totals:
+        counted = rows_of(skew.count_copies(rows, ["key"]))
+    assert counted == [*((key, 1) for key in range(1, 30_000, 2)), (None, 15_000)]
+    assert totals["most_received"] < 2.5 * TASK_ROWS

@@ -2,7 +2,10 @@
 
 Joining stays to the events before them would make pairs. Instead every event is turned into two changes: it enters
 the look-back of later admissions on the next date and leaves it again when that has passed. The history on any date
-is then a running sum over one row per patient and date, so the calendar bounds the work for even the busiest patient.
+is then a running sum over one row per patient and date.
+
+The events are shuffled by patient before they become changes. A busy patient's are first counted per date and drug,
+so the calendar and the list of drugs bound the work for even the busiest.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ from wardlens.datasets.admissions import hospital_days, with_last_date
 from wardlens.datasets.linkage import PATIENT_DAY
 from wardlens.functions.dates import on_or_after
 from wardlens.operators.joins import salted_join
+from wardlens.operators.skew import count_copies
 from wardlens.settings import StudySettings
 from wardlens.sources.validation import accepted
 
@@ -24,6 +28,11 @@ LOOK_BACK_DAYS = 90
 
 COUNTS = ["prior_stays", "prior_operations", "prior_doses", "prior_drugs", "prior_hospital_days"]
 
+_STAY, _OPERATION, _BED_DAY, _DOSE, _DISCHARGE = range(5)
+
+# The steps of an event through the look-back, each given as the sign with which it changes the counts.
+_HAPPENS, _ENTERS, _LEAVES = 0, 1, -1
+
 
 def history_at_admission(
     stays: DataFrame,
@@ -35,17 +44,16 @@ def history_at_admission(
 ) -> DataFrame:
     """Each cleaned stay with the ``COUNTS`` of the ``days`` dates before its own, and ``days_since_discharge``."""
     admissions = stays.select("adms_id", "project_id", F.col("start_date").alias("date"))
-    bed_dates = hospital_days(with_last_date(stays)).select(PATIENT_DAY).distinct()
-    one, expiry = F.lit(1), F.date_add("date", days + 1)
-    timeline = [
-        admissions.select(*PATIENT_DAY, F.lit(True).alias("admits")),
-        _changes(admissions, prior_stays=(one, expiry)),
-        _changes(operations, prior_operations=(one, expiry)),
-        _changes(bed_dates, prior_hospital_days=(one, expiry)),
-        _dose_changes(doses, expiry),
-        _discharges([stays.where(F.col("original_end_date").isNotNull()), legacy_stays]),
-    ]
-    daily = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), timeline).groupBy(PATIENT_DAY)
+    sources = {
+        _STAY: admissions.select(PATIENT_DAY),
+        _OPERATION: operations.select(PATIENT_DAY),
+        _BED_DAY: hospital_days(with_last_date(stays)).select(PATIENT_DAY),
+        _DOSE: accepted(doses).select("project_id", F.to_date("start_datetime").alias("date"), "drug_code"),
+        _DISCHARGE: _discharges([stays.where(F.col("original_end_date").isNotNull()), legacy_stays]),
+    }
+    kinds = (rows.withColumn("kind", F.lit(kind)) for kind, rows in sources.items())
+    events = count_copies(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), kinds), ["project_id"])
+    daily = _changes(events, days).groupBy(PATIENT_DAY)
     sums = (F.sum(name).alias(name) for name in COUNTS)
     daily = daily.agg(*sums, F.max("discharged").alias("discharged"), F.bool_or("admits").alias("admits"))
     so_far = Window.partitionBy("project_id").orderBy("date")
@@ -65,32 +73,43 @@ def history_at_admission(
     )
 
 
-def _changes(events: DataFrame, **counts: tuple[Column, Column]) -> DataFrame:
-    """For each count, given as an amount and a date: up by that amount on the day after, and down on that date."""
-
-    def change(name: str, amount: Column, date: Column) -> Column:
-        amounts = ((amount if other == name else F.lit(0)).cast("long").alias(other) for other in counts)
-        return F.struct(date.alias("date"), *amounts)
-
-    ups = [change(name, amount, F.date_add("date", 1)) for name, (amount, _) in counts.items()]
-    downs = [change(name, -amount, expiry) for name, (amount, expiry) in counts.items()]
-    return events.select("project_id", F.inline(F.array(*ups, *downs)))
-
-
-def _dose_changes(doses: DataFrame, expiry: Column) -> DataFrame:
-    """A drug counts through its latest date alone: each date hands over to the next, unless it expires before."""
-    daily = accepted(doses).groupBy("project_id", "drug_code", F.to_date("start_datetime").alias("date")).count()
-    handover = F.date_add(F.lead("date").over(Window.partitionBy("project_id", "drug_code").orderBy("date")), 1)
-    return _changes(
-        daily.withColumn("handover", handover),
-        prior_doses=(F.col("count"), expiry),
-        prior_drugs=(F.col("drug_code").isNotNull().cast("int"), F.least("handover", expiry)),
+def _changes(events: DataFrame, days: int) -> DataFrame:
+    """What the events add to each count on the day after them, and take off again when they expire.
+
+    A drug counts from the first date of a run to the expiry of its last. A run lasts while each of its dates enters
+    the look-back by the time the one before leaves it.
+    """
+    kind, copies, step = F.col("kind"), F.col("copies"), F.col("step")
+    same_drug = Window.partitionBy("project_id", "kind", "drug_code").orderBy("date")
+    runs = {
+        "opens_run": F.coalesce(F.datediff("date", F.lag("date").over(same_drug)) > days, F.lit(True)),
+        "closes_run": F.coalesce(F.datediff(F.lead("date").over(same_drug), "date") > days, F.lit(True)),
+    }
+    steps = (
+        F.when(kind == _STAY, F.lit([_HAPPENS, _ENTERS, _LEAVES]))
+        .when(kind == _DISCHARGE, F.lit([_ENTERS]))
+        .otherwise(F.lit([_ENTERS, _LEAVES]))
+    )
+    bounds_run = F.when(step == _ENTERS, F.col("opens_run")).otherwise(F.col("closes_run"))
+    return (
+        events.withColumns(runs)
+        .withColumn("step", F.explode(steps))
+        .select(
+            "project_id",
+            F.date_add("date", F.when(step == _LEAVES, days + 1).otherwise(step)).alias("date"),
+            F.when(kind == _STAY, step * copies).alias("prior_stays"),
+            F.when(kind == _OPERATION, step * copies).alias("prior_operations"),
+            F.when(kind == _DOSE, step * copies).alias("prior_doses"),
+            F.when(F.col("drug_code").isNotNull() & bounds_run, step).alias("prior_drugs"),
+            F.when(kind == _BED_DAY, step).alias("prior_hospital_days"),
+            F.when(kind == _DISCHARGE, F.col("date")).alias("discharged"),
+            (step == _HAPPENS).alias("admits"),
+        )
     )
 
 
 def _discharges(tables: Sequence[DataFrame]) -> DataFrame:
-    """Each date ``discharged`` under the first ``date`` on which it lies in the past."""
+    """The patient and ``date`` of each discharge that does not precede its admission."""
     spans = (rows.select("project_id", "start_datetime", "end_datetime") for rows in tables)
-    discharged = F.to_date("end_datetime")
     ended = accepted(reduce(DataFrame.unionByName, spans)).where(F.col("end_datetime") >= F.col("start_datetime"))
-    return ended.select("project_id", F.date_add(discharged, 1).alias("date"), discharged.alias("discharged"))
+    return ended.select("project_id", F.to_date("end_datetime").alias("date"))

@@ -1,4 +1,4 @@
-"""Finding hot keys, and salting them for a join.
+"""Sizing tasks by their rows: finding hot keys, salting them for a join, and bounding what a task gets.
 
 Adaptive execution judges skew by compressed bytes. Copies of one row compress to almost nothing, so it
 can overlook a key that holds a third of the rows. The operators here count rows instead.
@@ -20,6 +20,10 @@ from wardlens.sources.scratch import materialize
 MIN_SPLIT_ROWS = 10_000
 MIN_SPLIT_ROWS_SETTING = "spark.wardlens.minSplitRows"
 
+# Steps that hold their rows in memory give a task about this many at most. The session setting overrides it.
+MAX_TASK_ROWS = 500_000
+MAX_TASK_ROWS_SETTING = "spark.wardlens.maxTaskRows"
+
 SALT = "_salt"
 
 _SLOTS_PER_TASK = 16
@@ -41,6 +45,19 @@ def spread_out(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(task_count(rows), *keys)
 
 
+def in_bounded_tasks(rows: DataFrame, keys: Sequence[str], total: float) -> DataFrame:
+    """Partition by ``keys``, none of them hot, into as many tasks as a step on ``total`` rows needs.
+
+    Spark fills a task by compressed bytes, and narrow rows take twenty times as much in a sort or a hash table.
+    Aggregates on these keys then also run after the shuffle alone, instead of first holding all of a scan's rows.
+    """
+    spark = rows.sparkSession
+    tasks = math.ceil(total / int(spark.conf.get(MAX_TASK_ROWS_SETTING, str(MAX_TASK_ROWS))))
+    if tasks <= 1:
+        return rows.repartition(*keys)
+    return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), *keys)
+
+
 def _slot(keys: Sequence[str], slots: int) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(slots)).cast("int")
 
@@ -60,12 +77,21 @@ class HotKeys:
 
         Counting per slot rather than per key makes this a plain scan with a small result of fixed size.
         """
+        return cls.find_with_total(rows, keys, weight)[0]
+
+    @classmethod
+    def find_with_total(
+        cls, rows: DataFrame, keys: Sequence[str], weight: Column | None = None
+    ) -> tuple[HotKeys | None, float]:
+        """:meth:`find`, and from the same scan the number or weight of all rows."""
         n_slots = task_count(rows) * _SLOTS_PER_TASK
         size = F.count("*") if weight is None else F.sum(weight)
         sizes = dict(rows.groupBy(_slot(keys, n_slots)).agg(size).collect())
-        share = task_share(rows, sum(sizes.values()))
+        total = sum(sizes.values())
+        share = task_share(rows, total)
         hot = sorted(slot for slot, size in sizes.items() if size > share)
-        return cls(list(keys), n_slots, hot, [math.ceil(sizes[slot] / share) for slot in hot]) if hot else None
+        tasks = [math.ceil(sizes[slot] / share) for slot in hot]
+        return cls(list(keys), n_slots, hot, tasks) if hot else None, total
 
     @property
     def total_tasks(self) -> int:
@@ -82,6 +108,22 @@ class HotKeys:
         return self.tasks_needed() > 1
 
 
+def count_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each distinct row with its number of ``copies``, :func:`in_bounded_tasks` by ``keys``.
+
+    This is for rows that mostly differ. Only those of hot keys are combined before they are shuffled.
+    """
+
+    def combined(counted: DataFrame) -> DataFrame:
+        return counted.groupBy(rows.columns).agg(F.sum("copies").alias("copies"))
+
+    hot, total = HotKeys.find_with_total(rows, keys)
+    counted = rows.withColumn("copies", F.lit(1))
+    if hot:
+        counted = combined(counted.where(hot.is_hot())).unionByName(counted.where(~hot.is_hot()))
+    return combined(in_bounded_tasks(counted, keys, total))
+
+
 def _join_work(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key, the ``work`` of joining: its rows times those of the other side that each of them meets."""
     sides = rows.select(*keys, F.lit(True).alias("_own")).unionByName(other.select(*keys, F.lit(False).alias("_own")))
