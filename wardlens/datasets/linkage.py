@@ -17,7 +17,7 @@ from wardlens.operators.codebook import Codebook
 from wardlens.operators.intervals import explode_days
 from wardlens.operators.joins import matched, matched_or_alone, never_broadcast
 from wardlens.operators.lanes import IS_FIRST_COPY, LANE, Lanes
-from wardlens.operators.skew import HotKeys, salt_hot_keys
+from wardlens.operators.skew import SALT, HotKeys, in_bounded_tasks, salt_hot_keys
 from wardlens.settings import StudySettings
 from wardlens.sources.schemas import DRUG_CLASSES, PHARMACEUTICAL_CLASS, PHARMACEUTICAL_SUBCLASS
 from wardlens.sources.scratch import materialize
@@ -53,6 +53,11 @@ def salted(events: DataFrame, days: DataFrame | None = None) -> DataFrame:
     return salt_hot_keys(events, PATIENT_DAY, against=days)
 
 
+def dealt_by_day(events: DataFrame, size: int) -> DataFrame:
+    """:func:`salted` events in enough tasks for a join of ``size`` rows, and for grouping its result by day."""
+    return in_bounded_tasks(events, [*PATIENT_DAY, SALT] if SALT in events.columns else PATIENT_DAY, size)
+
+
 def with_demographics(stays: DataFrame, demographics: DataFrame, frequent: HotKeys | None) -> DataFrame:
     """Add ``sex`` and ``age_years`` at admission; null for an unknown patient."""
     return (
@@ -222,13 +227,14 @@ def _hours_of_the_day(days: DataFrame) -> DataFrame:
     return days.withColumns(dict(zip(STAY_SPAN, cut)))
 
 
-def alike_days(days: DataFrame) -> DataFrame:
+def alike_days(days: DataFrame, size: int) -> DataFrame:
     """One row for all ``stays`` of a patient and class that cover the same hours of a date; ``adms_id`` names one.
 
     Doses that are only to be counted meet these rows instead of the days, so overlapping stays do not
-    multiply them. They are grouped in the shuffle that this join needs anyway.
+    multiply them. They are grouped in the shuffle that this join, of ``size`` rows, needs anyway.
     """
-    alike = _hours_of_the_day(days).repartition(*PATIENT_DAY).groupBy(*PATIENT_DAY, "patient_class", *STAY_SPAN)
+    days = in_bounded_tasks(_hours_of_the_day(days), PATIENT_DAY, size)
+    alike = days.groupBy(*PATIENT_DAY, "patient_class", *STAY_SPAN)
     return alike.agg(F.min("adms_id").alias("adms_id"), F.count("*").alias("stays"))
 
 

@@ -132,5 +132,6 @@ def wide_rates(rates: DataFrame, level: str) -> DataFrame:
 
 def class_indicator_matrix(dose_rows: DataFrame, settings: StudySettings) -> DataFrame:
     """One row per hospital day, with a 0/1 column for each therapeutic class. Each dose row must be of one stay."""
-    pooled = _pool_rare_classes(exposures(dose_rows), settings)
-    return pivot_indicators(pooled, ["adms_id", "date"], "drug_class", CLASS_PREFIXES[THERAPEUTIC_CLASS])
+    exposed, day = exposures(dose_rows), ["adms_id", "date"]
+    pooled = _pool_rare_classes(exposed, settings)
+    return pivot_indicators(pooled, day, "drug_class", CLASS_PREFIXES[THERAPEUTIC_CLASS], size=exposed.count())

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from wardlens.functions.columns import nested_constant
 from wardlens.functions.text import MISSING_MARK, sentence_case, snake_case
+from wardlens.operators.skew import in_bounded_tasks
 
 
 def constant_table(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
@@ -88,6 +89,14 @@ def pivot_wide(
     return wide if fill is None else wide.fillna(fill, list(levels))
 
 
-def pivot_indicators(rows: DataFrame, keys: Sequence[str], column: str, prefix: str) -> DataFrame:
-    """One 0/1 column per level found in the data, saying whether the key has a row of that level."""
-    return pivot_wide(rows, keys, column, columns_for_levels(rows, column, prefix), F.max(F.lit(1)), fill=0)
+def pivot_indicators(
+    rows: DataFrame, keys: Sequence[str], column: str, prefix: str, *, size: int | None = None
+) -> DataFrame:
+    """One 0/1 column per level found in the data, saying whether the key has a row of that level.
+
+    For many keys with few rows each, give the number of rows as ``size``. They are then shuffled once, while they are
+    narrow, and a task widens only a bounded number of them.
+    """
+    levels = columns_for_levels(rows, column, prefix)
+    dealt = rows if size is None else in_bounded_tasks(rows, keys, size)
+    return pivot_wide(dealt, keys, column, levels, F.max(F.lit(1)), fill=0)

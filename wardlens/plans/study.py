@@ -194,10 +194,16 @@ class Study:
         )
         return linkage.admission_administrations(*inputs, self.extracts.admissions)
 
+    @planned_once
+    def dose_join_size(self) -> int:
+        """About how many rows go into a join of the days with the doses."""
+        return self.extracts.doses.count() + self.days.count()
+
     @planned_once
     def doses_to_pair(self) -> DataFrame:
         """The doses, ready to be joined to every stay on their date."""
-        return linkage.salted(*self.prepare("medication_doses", "days"))
+        doses, days, size = self.prepare("medication_doses", "days", "dose_join_size")
+        return linkage.dealt_by_day(linkage.salted(doses, days), size)
 
     @planned_once
     def stay_doses(self) -> DataFrame:
@@ -224,9 +230,9 @@ class Study:
         """
         if self._has_saved_links:
             return self.single_dose_rows
-        days, doses = self.prepare("days", "doses")
+        days, doses, size = self.prepare("days", "doses", "dose_join_size")
         link = linkage.doses_and_empty_days if self.settings.count_empty_days else linkage.doses_in_stay
-        return linkage.with_counts(link(linkage.alike_days(days), doses))
+        return linkage.with_counts(link(linkage.alike_days(days, size), doses))
 
     @property
     def single_dose_rows(self) -> DataFrame:
