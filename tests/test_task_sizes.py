@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from wardlens.catalog import JOBS
 from wardlens.operators import skew
 from wardlens.sources import schemas
 from wardlens.sources.csv_files import read_csv_text, write_csv
+from wardlens.streaming import dose_counts
 
 PATIENTS, DOSES_EACH, TASK_ROWS = 800, 80, 2000
 
@@ -73,3 +75,17 @@ def test_the_copies_of_a_hot_key_are_combined_before_they_meet(spark, tmp_path):
         counted = rows_of(skew.count_copies(rows, ["key"]))
     assert counted == [*((key, 1) for key in range(1, 30_000, 2)), (None, 15_000)]
     assert totals["most_received"] < 2.5 * TASK_ROWS
+
+
+@pytest.mark.usefixtures("small_tasks")
+def test_a_large_batch_of_doses_loses_its_copies_in_small_tasks(spark, busy_ward):
+    sizes, materialize = [], dose_counts.materialize
+
+    def measured(rows):
+        sizes.append(largest_task(rows))
+        return materialize(rows)
+
+    with mock.patch.object(dose_counts, "materialize", measured):
+        counts = JOBS["stream_daily_class_doses"](spark, busy_ward).toArrow()
+    assert_same_table(counts, by_definition("stream_daily_class_doses", busy_ward))
+    assert max(sizes) < 2.5 * TASK_ROWS

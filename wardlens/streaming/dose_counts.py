@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardlens.datasets.linkage import PATIENT_DAY
 from wardlens.operators.intervals import explode_days
 from wardlens.operators.joins import Lookup, join_null_safe, locate_events
-from wardlens.operators.skew import salt_hot_keys
+from wardlens.operators.skew import count_copies, salt_hot_keys
 from wardlens.sources.clustering import by_date, clustered, in_buckets_of
 from wardlens.sources.schemas import DOSES, SCHEMAS, THERAPEUTIC_CLASS
 from wardlens.sources.scratch import materialize
@@ -22,7 +22,7 @@ class ClassDoseTracker(Tracker):
     """Counts distinct doses per date and therapeutic class, each under every class that its drug has.
 
     A dose may be delivered again at any distance, so every dose ever seen must be remembered. As a table
-    that history needs no room on the executors, and copies collapse before they are shuffled.
+    that history needs no room on the executors, and a batch of any size loses its copies in bounded tasks.
     """
 
     def __init__(self, store: TableStore, name: str, drug_orders: DataFrame) -> None:
@@ -36,8 +36,8 @@ class ClassDoseTracker(Tracker):
         if self.doses_seen.has(batch):
             return
         given, arrived = F.col("start_datetime"), accepted(rows)
-        unseen = join_null_safe(arrived.distinct(), self.doses_seen.read(near=arrived), rows.columns, "left_anti")
-        unseen = materialize(unseen)
+        distinct = count_copies(arrived, rows.columns).select(rows.columns)
+        unseen = materialize(join_null_safe(distinct, self.doses_seen.read(near=arrived), rows.columns, "left_anti"))
         counted = self.classes.join_to(unseen).select(
             F.to_date(given).alias("date"), "drug_class", F.lit(1).alias("doses"), F.lit(True).alias("is_new")
         )
