@@ -60,7 +60,7 @@ def small_tasks(spark):
 
 
 @pytest.mark.usefixtures("small_tasks")
-@pytest.mark.parametrize("job", ["patient_history_at_admission", "pivot_class_indicators"])
+@pytest.mark.parametrize("job", ["patient_history_at_admission", "pivot_class_indicators", "dose_count_reconciliation"])
 def test_no_task_gets_much_more_than_its_rows(spark, busy_ward, tmp_path, job):
     with task_totals(spark, tmp_path) as totals:
         result = JOBS[job](spark, busy_ward).toArrow()

@@ -112,10 +112,10 @@ def event_linkage_audit(events: Mapping[str, DataFrame], stays: DataFrame) -> Da
 def dose_count_reconciliation(stays: DataFrame, stay_doses: DataFrame) -> DataFrame:
     """Per stay, the doses that its orders report against the dose rows recorded during it."""
     recorded = (
-        stay_doses.groupBy(*STAY_DAY)
-        .agg(F.count("*").alias("rows"), F.count_distinct(F.struct("drug_code", DOSE_TIME)).alias("doses"))
+        stay_doses.groupBy(*STAY_DAY, "drug_code", DOSE_TIME)
+        .agg(F.count("*").alias("rows"))
         .groupBy("adms_id")
-        .agg(F.sum("rows").alias("recorded"), F.sum("doses").alias("recorded_distinct"))
+        .agg(F.sum("rows").alias("recorded"), F.count("*").alias("recorded_distinct"))
     )
     difference = F.col("recorded") - F.col("reported")
     status = F.when(difference > 0, "more_recorded").when(difference < 0, "more_reported").otherwise("equal")
