@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_table, at, by_definition, rows_of, spark_settings, task_totals, write_extracts
 from wardlens.catalog import JOBS
+from wardlens.datasets import linkage
 from wardlens.operators import skew
 from wardlens.sources import schemas
 from wardlens.sources.csv_files import read_csv_text, write_csv
@@ -89,3 +90,10 @@ def test_a_large_batch_of_doses_loses_its_copies_in_small_tasks(spark, busy_ward
         counts = JOBS["stream_daily_class_doses"](spark, busy_ward).toArrow()
     assert_same_table(counts, by_definition("stream_daily_class_doses", busy_ward))
     assert max(sizes) < 2.5 * TASK_ROWS
+
+
+def test_a_restatement_links_the_doses_once_for_both_reports(spark, busy_ward):
+    with mock.patch.object(linkage, "doses_and_empty_days", wraps=linkage.doses_and_empty_days) as linking:
+        restated = JOBS["restate_study_results"](spark, busy_ward).toArrow()
+    assert_same_table(restated, by_definition("restate_study_results", busy_ward))
+    assert linking.call_count == 1

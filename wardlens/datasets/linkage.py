@@ -227,15 +227,16 @@ def _hours_of_the_day(days: DataFrame) -> DataFrame:
     return days.withColumns(dict(zip(STAY_SPAN, cut)))
 
 
-def alike_days(days: DataFrame, size: int) -> DataFrame:
+def alike_days(days: DataFrame, size: int, *counts: Column) -> DataFrame:
     """One row for all ``stays`` of a patient and class that cover the same hours of a date; ``adms_id`` names one.
 
     Doses that are only to be counted meet these rows instead of the days, so overlapping stays do not
     multiply them. They are grouped in the shuffle that this join, of ``size`` rows, needs anyway.
+    ``counts`` are further aggregates over the days that are alike.
     """
     days = in_bounded_tasks(_hours_of_the_day(days), PATIENT_DAY, size)
     alike = days.groupBy(*PATIENT_DAY, "patient_class", *STAY_SPAN)
-    return alike.agg(F.min("adms_id").alias("adms_id"), F.count("*").alias("stays"))
+    return alike.agg(F.min("adms_id").alias("adms_id"), F.count("*").alias("stays"), *counts)
 
 
 def with_counts(dose_rows: DataFrame) -> DataFrame:

@@ -6,10 +6,12 @@ and ``doses`` real doses. They can therefore be summed further in any number of
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlens.datasets.linkage import PATIENT_DAY, STAY_DAY
+from wardlens.datasets.linkage import DOSE_TIME, PATIENT_DAY, STAY_DAY, with_counts
 from wardlens.functions.arithmetic import rate
 from wardlens.functions.dates import on_or_after
 from wardlens.operators.categories import lump_rare
@@ -53,6 +55,15 @@ def dose_totals(dose_rows: DataFrame, *keys: str) -> DataFrame:
     return dose_rows.groupBy(*keys).agg(F.sum("meds_given").alias("meds_given"), F.sum("doses").alias("doses"))
 
 
+def dose_totals_by_weight(linked: DataFrame, weights: Sequence[str], *keys: str) -> list[DataFrame]:
+    """The :func:`dose_totals` with each of the ``weights`` as a row's number of stays, from one pass over the rows."""
+    # Placeholders are summed apart, and one time of each group is enough to tell which kind it is.
+    groups = linked.groupBy(*keys, F.isnull(DOSE_TIME).alias("is_placeholder"))
+    sums = materialize(groups.agg(F.min(DOSE_TIME).alias(DOSE_TIME), *(F.sum(name).alias(name) for name in weights)))
+    weighted = (sums.withColumnRenamed(name, "stays").where(F.col("stays") > 0) for name in weights)
+    return [dose_totals(with_counts(rows), *keys) for rows in weighted]
+
+
 def exposures(dose_rows: DataFrame) -> DataFrame:
     """The ``meds_given`` per stay, date and therapeutic class, written out."""
     return materialize(dose_totals(dose_rows, *STAY_DAY, "patient_class", "stays", THERAPEUTIC_CLASS).drop("doses"))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import partial
+from operator import call
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.amendments.merge import amended_admissions, quarantine_invalid
@@ -61,7 +64,6 @@ def _save_report(study: Study, store: TableStore) -> DataFrame:
         else:
             save_tables()
 
-    reuse_finished_build(study, store)
     run_together(store.spark, save, [REPORT, *FIGURES])
     return store.read(REPORT)
 
@@ -74,8 +76,10 @@ def study_report(
     The result is saved in one folder per table and patient class, next to its labels and the data of the two
     figures, and replaces any earlier report. ``settings`` holds the cut-off date and the study window.
     """
+    study, store = Study(spark, data_dir, settings, sharing=True), TableStore(spark, output_dir)
     with scratch_scope(spark, output_dir):
-        return _save_report(Study(spark, data_dir, settings, sharing=True), TableStore(spark, output_dir))
+        reuse_finished_build(study, store)
+        return _save_report(study, store)
 
 
 def report_labels(
@@ -97,13 +101,19 @@ def restate_study_results(
     """
     study, store = Study(spark, data_dir, settings, sharing=True), TableStore(spark, output_dir)
 
-    def save_restated() -> DataFrame:
-        amended = study.with_admissions(amended_admissions(study.extracts.admissions, study.extracts.amendments))
+    def save_restated(amended: Study) -> DataFrame:
         return store.save(RESTATED_REPORT, report_rows(amended), partition_by=REPORT_FOLDERS)
 
     with scratch_scope(spark, output_dir):
-        quarantine_invalid(store, study.extracts.amendments)
-        reports = run_together(spark, lambda save: save(), [lambda: _save_report(study, store), save_restated])
+        reuse_finished_build(study, store)
+        groundwork = [
+            partial(amended_admissions, study.extracts.admissions, study.extracts.amendments),
+            partial(quarantine_invalid, store, study.extracts.amendments),
+            partial(study.prepare, "doses", "days"),
+        ]
+        amended = study.with_admissions(run_together(spark, call, groundwork)[0])
+        study.count_doses_with(amended)
+        reports = run_together(spark, call, [partial(_save_report, study, store), partial(save_restated, amended)])
         return store.save(RESTATEMENT, comparisons.restatement(*reports))
 
 

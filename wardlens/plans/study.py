@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from wardlens.datasets import admissions, linkage, medication, rates, theatre
 from wardlens.operators.codebook import Codebook
-from wardlens.operators.skew import HotKeys
+from wardlens.operators.skew import HotKeys, salt
 from wardlens.reports import cohort, comparisons, weekly
 from wardlens.session import run_together
 from wardlens.settings import DEFAULT_SETTINGS, StudySettings
 from wardlens.sources.extracts import Extracts
 from wardlens.sources.schemas import ADMISSIONS, EPISODES, THERAPEUTIC_CLASS
 from wardlens.sources.scratch import materialize
+from wardlens.sources.validation import accepted
 
 
 class planned_once(cached_property):
@@ -29,6 +30,28 @@ class planned_once(cached_property):
             return super().__get__(study, owner)
 
 
+def _linked(days: DataFrame, doses: DataFrame, settings: StudySettings) -> DataFrame:
+    link = linkage.doses_and_empty_days if settings.count_empty_days else linkage.doses_in_stay
+    return link(days, doses)
+
+
+class _JointDoseCounts:
+    """The daily class doses of studies that differ only in their stays. A day that they share meets its doses once."""
+
+    def __init__(self, *studies: Study) -> None:
+        self.studies = studies
+
+    @planned_once
+    def by_study(self) -> dict[Study, DataFrame]:
+        first, weights = self.studies[0], [f"stays_{number}" for number in range(len(self.studies))]
+        days = (study.days.withColumn("study", F.lit(number)) for number, study in enumerate(self.studies))
+        counts = (F.count_if(F.col("study") == number).alias(name) for number, name in enumerate(weights))
+        alike = linkage.alike_days(reduce(DataFrame.unionByName, days), first.dose_join_size, *counts)
+        linked = _linked(alike.drop("stays"), first.doses, first.settings)
+        totals = rates.dose_totals_by_weight(linked, weights, *rates.CLASS_DAY, THERAPEUTIC_CLASS)
+        return dict(zip(self.studies, totals))
+
+
 class Study:
     """Every dataset of one study. Each is planned on first use and then shared by all that need it.
 
@@ -46,6 +69,7 @@ class Study:
         self.extracts = Extracts(spark, data_dir)
         self.settings, self.sharing = settings, sharing
         self._has_saved_links = False
+        self._joint_counts: _JointDoseCounts | None = None
 
     def with_admissions(self, rows: DataFrame) -> Study:
         """The same study on other admissions. The work on doses alone is not repeated."""
@@ -54,6 +78,10 @@ class Study:
         study.doses = self.doses
         return study
 
+    def count_doses_with(self, other: Study) -> None:
+        """Let this study and one made by :meth:`with_admissions` get their daily dose counts from a single join."""
+        self._joint_counts = other._joint_counts = _JointDoseCounts(self, other)
+
     def prepare(self, *datasets: str) -> list[DataFrame]:
         """Get several datasets at once. The intermediate tables that they need are built side by side."""
         return run_together(self.extracts.spark, lambda name: getattr(self, name), datasets)
@@ -90,8 +118,12 @@ class Study:
 
     @planned_once
     def doses(self) -> DataFrame:
-        """The same, ready to be joined to a table with few rows per patient and date."""
-        return linkage.salted(self.medication_doses)
+        """The same, ready to be joined to a table with few rows per patient and date.
+
+        Crowded days are looked for before cleaning, which takes two columns and no matching of names.
+        """
+        given = accepted(self.extracts.doses).withColumn("date", F.to_date("start_datetime"))
+        return salt(self.medication_doses, HotKeys.find(given, linkage.PATIENT_DAY))
 
     @planned_once
     def drug_codebook(self) -> Codebook:
@@ -231,8 +263,7 @@ class Study:
         if self._has_saved_links:
             return self.single_dose_rows
         days, doses, size = self.prepare("days", "doses", "dose_join_size")
-        link = linkage.doses_and_empty_days if self.settings.count_empty_days else linkage.doses_in_stay
-        return linkage.with_counts(link(linkage.alike_days(days, size), doses))
+        return linkage.with_counts(_linked(linkage.alike_days(days, size), doses, self.settings))
 
     @property
     def single_dose_rows(self) -> DataFrame:
@@ -255,6 +286,8 @@ class Study:
     @planned_once
     def daily_class_doses(self) -> DataFrame:
         """The same by therapeutic class, with and without placeholders."""
+        if self._joint_counts:
+            return materialize(self._joint_counts.by_study[self])
         return materialize(rates.dose_totals(self.dose_rows, *rates.CLASS_DAY, THERAPEUTIC_CLASS))
 
     @planned_once
